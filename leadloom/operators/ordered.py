@@ -1,0 +1,176 @@
+"""Window functions that stay parallel when one group holds much of the data.
+
+A Spark window sorts each group in a single task. Here a sample first finds the groups that are
+larger than one task's fair share. All others get an ordinary window. The hot ones are range
+partitioned into chunks; each chunk is windowed alone and then corrected by a one-row summary of
+the chunks around it. The result is the same whichever way a group goes.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leadloom.functions.sql import named, one_of, struct
+from leadloom.operators.joins import join_on_equal
+from leadloom.session import checkpoint, shuffle_partitions
+
+# The session setting for the size below which no group is worth splitting, and its default.
+MIN_HOT_ROWS = "spark.leadloom.minHotGroupRows"
+_DEFAULT_MIN_HOT_ROWS = 100_000
+
+# How many rows the sample is expected to hold of the smallest group that can be hot.
+_SAMPLED_ROWS = 100
+
+
+@dataclass(frozen=True)
+class WindowFunction:
+    """A window function in four parts, each the text of a SQL expression.
+
+    ``within`` is its value inside a chunk. ``summary`` aggregates a chunk to ``{summary}``, ``across``
+    turns the summaries of a group's other chunks into ``{across}``, and ``merged`` gives the value
+    over the whole group from that and ``{within}``.
+    """
+
+    within: str
+    summary: str
+    across: str
+    merged: str
+
+
+_ADDED = "coalesce({within} + {across}, {within}, {across})"
+
+
+def position() -> WindowFunction:
+    """The row's number in its group, from 1."""
+    return WindowFunction("CAST(row_number() OVER {ordered} AS BIGINT)", "count(*)", "sum({summary}) OVER {before}", _ADDED)
+
+
+def _running(function: str, value: str, merged: str) -> WindowFunction:
+    aggregate = f"{function}({value})"
+    return WindowFunction(aggregate + " OVER {so_far}", aggregate, function + "({summary}) OVER {before}", merged)
+
+
+def running_sum(value: str) -> WindowFunction:
+    """The sum over this row and all before it."""
+    return _running("sum", value, _ADDED)
+
+
+def running_min(value: str) -> WindowFunction:
+    return _running("min", value, "least({within}, {across})")
+
+
+def running_max(value: str) -> WindowFunction:
+    return _running("max", value, "greatest({within}, {across})")
+
+
+def remaining_sum(value: str) -> WindowFunction:
+    """The sum over this row and all after it."""
+    return WindowFunction(f"sum({value}) OVER {{from_here}}", f"sum({value})", "sum({summary}) OVER {after}", _ADDED)
+
+
+def group_sum(value: str) -> WindowFunction:
+    """The sum over the whole group."""
+    return WindowFunction(f"sum({value}) OVER {{whole}}", f"sum({value})", "sum({summary}) OVER {whole}", "coalesce({across}, {within})")
+
+
+def _neighbour(shift: str, edge: str, value: str) -> WindowFunction:
+    boxed = f"named_struct('value', {value})"
+    return WindowFunction(
+        f"{shift}({boxed}) OVER {{ordered}}",
+        f"{edge}({boxed}, {{order}})",
+        shift + "({summary}) OVER {ordered}",
+        "coalesce({within}, {across}).value",
+    )
+
+
+def previous(value: str) -> WindowFunction:
+    """The value in the row before, null in a group's first row."""
+    return _neighbour("lag", "max_by", value)
+
+
+def following(value: str) -> WindowFunction:
+    """The value in the row after, null in a group's last row."""
+    return _neighbour("lead", "min_by", value)
+
+
+def _windows(keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:
+    group = f"PARTITION BY {', '.join(keys)}"
+    forward = f"{group} ORDER BY {', '.join(order)}"
+    # Spark computes a frame that runs to the end of the group anew for each row, so those look back in reverse.
+    backward = f"{group} ORDER BY {', '.join(f'{column} DESC' for column in order)}"
+    return {
+        "order": struct(*order),
+        "whole": f"({group})",
+        "ordered": f"({forward})",
+        "so_far": f"({forward} ROWS UNBOUNDED PRECEDING)",
+        "before": f"({forward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        "from_here": f"({backward} ROWS UNBOUNDED PRECEDING)",
+        "after": f"({backward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    }
+
+
+@dataclass(frozen=True)
+class Groups:
+    """The key columns of some groups, and the hashes of those that are too large for one task.
+
+    ``Groups(keys)`` suits groups of a known small size, such as one row per calendar day.
+    """
+
+    keys: Sequence[str]
+    hot: Sequence[int] = ()
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+        """Find the hot groups of ``rows``. There cannot be more of them than shuffle partitions.
+
+        Only the keys are read, so pass the stored table rather than something costly made from it.
+        """
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+        partitions = shuffle_partitions(spark)
+        fraction = min(1.0, _SAMPLED_ROWS / min_rows)
+        sample = rows.sample(fraction, seed=0).selectExpr(f"{cls(keys)._hash} AS hash")
+        sizes = sample.groupBy("hash").count().where(f"count >= {min_rows * fraction}")
+        largest = sizes.orderBy("count", ascending=False).take(partitions)
+        fair_share = sample.count() / partitions if largest else 0
+        return cls(keys, [group["hash"] for group in largest if group["count"] > fair_share])
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
+
+    def scan(self, rows: DataFrame, order: Sequence[str], **functions: WindowFunction) -> DataFrame:
+        """Add a column per function, over each group in ascending ``order``, which must have no ties."""
+        if not self.hot:
+            return self._scan_whole(rows, order, functions)
+        is_hot = one_of(self._hash, self.hot)
+        ordinary = self._scan_whole(rows.where(f"NOT {is_hot}"), order, functions)
+        return ordinary.unionByName(self._scan_in_chunks(rows.where(is_hot), order, functions))
+
+    def _scan_whole(self, rows: DataFrame, order: Sequence[str], functions: dict[str, WindowFunction]) -> DataFrame:
+        windows = _windows(self.keys, order)
+        columns = (
+            f"{function.merged.format(within=function.within.format(**windows), across='NULL')} AS {name}"
+            for name, function in functions.items()
+        )
+        return rows.selectExpr("*", *columns)
+
+    def _scan_in_chunks(self, rows: DataFrame, order: Sequence[str], functions: dict[str, WindowFunction]) -> DataFrame:
+        # Range bounds come from a sample. The checkpoint fixes them for both readers of the chunks.
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+        chunks = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _chunk"))
+        chunk_keys = [*self.keys, "_chunk"]
+        inside, outside = _windows(chunk_keys, order), _windows(self.keys, ["_chunk"])
+
+        summaries, across, merged = {}, [], []
+        for name, function in functions.items():
+            carried = f"_{name}"
+            summaries[carried] = function.summary.format(**inside)
+            across.append(f"{function.across.format(summary=carried, **outside)} AS {carried}")
+            merged.append(f"{function.merged.format(within=function.within.format(**inside), across=carried)} AS {name}")
+
+        # One row per chunk and hot group in it: at most twice the number of shuffle partitions.
+        corrections = chunks.groupBy(*chunk_keys).agg(*named(**summaries)).selectExpr(*chunk_keys, *across)
+        return join_on_equal(chunks, F.broadcast(corrections), chunk_keys).selectExpr(*rows.columns, *merged)
