@@ -42,6 +42,12 @@ def number_text(record: str, key: str, text: str) -> str:
     return f"IF(contains({text}, 'E') AND {is_unquoted(record, key, text)}, {plain_number(text)}, {text})"
 
 
+def member_texts(record: str, members: str) -> str:
+    """The values of a record parsed as a map of texts, with ``number_text`` applied where it may matter."""
+    plain = f"transform_values({members}, (key, text) -> {number_text(record, 'key', 'text')})"
+    return rf"map_values(IF({record} RLIKE r'E-?\d+[,}}]', {plain}, {members}))"
+
+
 def list_items(record: str, key: str, text: str) -> str:
     """The elements of a field that holds a list, as text; null if it holds anything else."""
     return f"IF(startswith({text}, '[') AND {is_unquoted(record, key, text)}, from_json({text}, 'ARRAY<STRING>'), NULL)"

@@ -6,6 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A dollar sign is escaped because Spark substitutes ${variables} even inside string literals.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: str | float | date | None) -> str:
     """A Python value as a SQL literal. A datetime is a wall time."""
@@ -16,7 +19,7 @@ def literal(value: str | float | date | None) -> str:
     if isinstance(value, date):
         return f"DATE '{value}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return repr(value)
 
 

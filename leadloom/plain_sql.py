@@ -7,7 +7,7 @@ names. A file's ``-- uses:`` line names the other files that it reads as tables.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def statement(name: str) -> str:
@@ -15,7 +15,7 @@ def statement(name: str) -> str:
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = _FILES[part].read_text(encoding="utf-8")
+        text = FILES[part].read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
             for used in line.split(", "):
                 add(used)

@@ -23,6 +23,7 @@ class Location:
     """A path on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -34,13 +34,11 @@ def _text(name: str, among: str = "_names") -> str:
 
 
 def column(name: str, kind: str) -> Field:
-    """A declared column. Times lose their offset, and an amount sent as a number keeps plain digits."""
+    """A declared column. Times lose their offset."""
     text = _text(name)
     if any(word in name for word in json.TIME_KEY_WORDS):
         clipped = json.clip_time(text)
         text = f"IF({json.is_unquoted('record', _key(name), text)}, {text}, {clipped})" if kind == TEXT else clipped
-    elif name == "opportunity":
-        text = json.number_text("record", _key(name), text)
     return typed_field(name, text, kind)
 
 
@@ -74,7 +72,7 @@ def _with_members(records: DataFrame) -> DataFrame:
         "* EXCEPT (_members)",
         "reverse(map_keys(_members)) AS _keys",
         "reverse(transform(map_keys(_members), key -> lower(key))) AS _names",
-        "reverse(map_values(_members)) AS _values",
+        f"reverse({json.member_texts('record', '_members')}) AS _values",
     )
 
 

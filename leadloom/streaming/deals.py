@@ -11,7 +11,7 @@ from leadloom.operators.versions import latest_versions
 from leadloom.run import Run
 from leadloom.schemas import DATE, LONG, TEXT, TIME, TableSpec
 from leadloom.sinks.tables import KeyedTable
-from leadloom.streaming.streams import catch_up, first_arrivals, read_stream
+from leadloom.streaming.streams import catch_up, catch_up_distinct, read_stream
 
 # A lead or a deal as far as matching is concerned. A lead has no ``deal_id``.
 _SIGHTING = {"project_id": TEXT, "lead_id": LONG, "deal_id": LONG, "created": TIME}
@@ -63,5 +63,5 @@ def stream_lead_deal_match(spark: SparkSession, data_dir: str, max_days: int = 3
         old = sightings.written_before(label).where(f"day BETWEEN {literal(first)} AND {literal(last)}")
         matches.append(pairs(new, old.union(new)).union(pairs(old, new)), label)
 
-    catch_up(run, MATCHES.name, first_arrivals(both, list(_SIGHTING)), apply)
+    catch_up_distinct(run, sightings, both, apply)
     return matches.read()

@@ -11,7 +11,7 @@ from leadloom.operators.moves import DEAL_KEY, last_moves, usable_events
 from leadloom.run import Run
 from leadloom.schemas import DATE, LONG, STAGE_EVENT, TEXT, TIME, TableSpec, pick
 from leadloom.sinks.tables import KeyedTable
-from leadloom.streaming.streams import catch_up, first_arrivals, read_stream
+from leadloom.streaming.streams import catch_up, catch_up_distinct, read_stream
 
 _COUNT_KEY = {"project_id": TEXT, "category_id": TEXT, "day": DATE}
 _COUNTED = {
@@ -33,8 +33,7 @@ def stream_stage_history_dedup(spark: SparkSession, data_dir: str, **options) ->
     """Append each stage event to the final table when its first copy arrives, so that it needs no rebuild."""
     run = Run(spark, data_dir, **options)
     events = run.table(LIVE_EVENTS)
-    arrivals = first_arrivals(read_stream(run, schemas.DEAL_EVENTS_STAGING), list(STAGE_EVENT))
-    catch_up(run, LIVE_EVENTS.name, arrivals, events.append)
+    catch_up_distinct(run, events, read_stream(run, schemas.DEAL_EVENTS_STAGING).select(*STAGE_EVENT), events.append)
     return events.read()
 
 
@@ -43,14 +42,13 @@ def stream_stage_counts(spark: SparkSession, data_dir: str, **options) -> DataFr
     run = Run(spark, data_dir, **options)
     sums = {name: f"sum({name})" for name in _COUNTED}
     counts = KeyedTable(run.table(STAGE_COUNTS), lambda rows: rows.groupBy(*_COUNT_KEY).agg(*named(**sums)))
-    dated = read_stream(run, schemas.DEAL_EVENTS_STAGING).where(filled("created_time"))
-    arrivals = first_arrivals(dated, list(STAGE_EVENT)).selectExpr(
-        "project_id",
-        "category_id",
-        f"{day_of('created_time')} AS day",
-        *(f"IF({condition}, 1, 0) AS {name}" for name, condition in _COUNTED.items()),
-    )
-    catch_up(run, STAGE_COUNTS.name, arrivals, counts.upsert)
+    flags = [f"IF({condition}, 1, 0) AS {name}" for name, condition in _COUNTED.items()]
+
+    def apply(batch: DataFrame, label: str) -> None:
+        counts.upsert(batch.selectExpr("project_id", "category_id", f"{day_of('created_time')} AS day", *flags), label)
+
+    dated = read_stream(run, schemas.DEAL_EVENTS_STAGING).where(filled("created_time")).select(*STAGE_EVENT)
+    catch_up_distinct(run, counts.table, dated, apply)
     return counts.read()
 
 

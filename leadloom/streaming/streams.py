@@ -7,7 +7,7 @@ result is the same however the input is split and ordered.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,7 @@ from leadloom.run import Run
 from leadloom.schemas import TableSpec, ddl
 from leadloom.session import apply_defaults
 from leadloom.sinks.folders import Location
+from leadloom.sinks.tables import Table
 from leadloom.sources.inputs import input_path, read_input
 
 # A backlog is taken in this many batches, or in more if these would exceed the most files per batch.
@@ -51,7 +52,6 @@ def read_stream(run: Run, spec: TableSpec) -> DataFrame:
 
 def catch_up(run: Run, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
     """Pass each batch of all that has arrived to ``apply``, with a label that is the same on a replay."""
-    apply_defaults(run.spark, _STATE_DEFAULTS)
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
@@ -62,16 +62,25 @@ def catch_up(run: Run, name: str, stream: DataFrame, apply: Callable[[DataFrame,
     query.awaitTermination()
 
 
-def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of ``columns``, in the batch in which it first arrives.
+def catch_up_distinct(run: Run, target: Table, stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
+    """``catch_up`` with each distinct row only in the batch of its first copy. ``apply`` writes to ``target``.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them first,
     and a row is new for as long as only one batch time has been seen for it.
     """
-    return (
-        stream.selectExpr(*columns, "current_timestamp() AS batch_time")
-        .groupBy(*columns)
+    first_arrivals = (
+        stream.selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy(*stream.columns)
         .agg(*named(is_new="min(batch_time) = max(batch_time)"))
         .where("is_new")
         .drop("is_new")
     )
+
+    def apply_and_remember(batch: DataFrame, label: str) -> None:
+        if target.holds(label):
+            # A replayed batch is not written again, but only computing it brings the state up to date.
+            batch.write.format("noop").mode("append").save()
+        apply(batch, label)
+
+    apply_defaults(run.spark, _STATE_DEFAULTS)
+    catch_up(run, target.spec.name, first_arrivals, apply_and_remember)
