@@ -6,8 +6,8 @@ from leadloom import feeds, schemas
 from leadloom.functions.money import total, total_spend
 from leadloom.functions.sql import filled, named
 from leadloom.operators.ad_history import refetched_days
+from leadloom.operators.groups import Groups, following
 from leadloom.operators.joins import broadcast_if_small
-from leadloom.operators.ordered import Groups, following
 from leadloom.run import Run
 from leadloom.schemas import AD_ACCOUNT, AD_DAY
 from leadloom.session import checkpoint
@@ -52,7 +52,7 @@ def ad_last_day_restatement(spark: SparkSession, data_dir: str, **options) -> Da
         WHEN old_clicks = new_clicks AND old_spend = new_spend THEN 'same'
         ELSE 'restated' END"""
     return (
-        sides.join(broadcast_if_small(days, days), days.columns, "left_semi")
+        sides.join(broadcast_if_small(days), days.columns, "left_semi")
         .distinct()
         .groupBy(*AD_ACCOUNT, "ad_id", "date")
         .agg(

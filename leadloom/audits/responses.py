@@ -53,7 +53,7 @@ def crm_request_audit(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def ad_request_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Judge each ad report request by its last good page: ``failed``, ``at_limit``, ``bad_records``, ``empty`` or ``ok``."""
+    """Judge each ad request's last good page: ``failed``, ``at_limit``, ``bad_records``, ``empty`` or ``ok``."""
     request = [*AD_ACCOUNT, "request_id"]
     pages = Run(spark, data_dir, **options).read(schemas.AD_PAGES)
     attempts = (
@@ -105,7 +105,9 @@ def crm_field_profile(spark: SparkSession, data_dir: str, **options) -> DataFram
     profiled = (feeds.DEALS, feeds.LEADS)
     pages = Run(spark, data_dir, **options).read(schemas.CRM_PAGES)
     fields = crm_records.unpivot_record(crm_records.raw_objects(pages, profiled, ["project_id", "feed", "fetched_at"]))
-    is_loaded = " OR ".join(f"(feed = {literal(feed.name)} AND {one_of('field', feed.final.columns)})" for feed in profiled)
+    is_loaded = " OR ".join(
+        f"(feed = {literal(feed.name)} AND {one_of('field', feed.final.columns)})" for feed in profiled
+    )
     return (
         fields.selectExpr("project_id", "feed", "lower(field) AS field", "field AS spelling", "json_type", "fetched_at")
         .groupBy("project_id", "feed", "field", "json_type")

@@ -9,9 +9,9 @@ from leadloom import feeds, schemas
 from leadloom.feeds import Feed
 from leadloom.functions.sql import filled, literal, named
 from leadloom.functions.times import day_of, seconds_between
+from leadloom.operators.groups import Groups, by_group, previous, running_max
 from leadloom.operators.joins import join_on_equal
 from leadloom.operators.moves import last_moves, usable_events
-from leadloom.operators.ordered import Groups, previous, running_max
 from leadloom.operators.versions import ENTITY, holding_both_maxima, latest_versions
 from leadloom.run import Run
 
@@ -19,8 +19,16 @@ from leadloom.run import Run
 _RELATIONS = {
     "deal_lead": (schemas.DEALS_STAGING, "string(lead_id)", schemas.LEADS_STAGING),
     "event_deal": (schemas.DEAL_EVENTS_STAGING, "owner_id", schemas.DEALS_STAGING),
-    "task_deal": (schemas.TASKS_STAGING, "IF(startswith(ufcrmtask, 'D_'), substr(ufcrmtask, 3), NULL)", schemas.DEALS_STAGING),
-    "task_lead": (schemas.TASKS_STAGING, "IF(startswith(ufcrmtask, 'L_'), substr(ufcrmtask, 3), NULL)", schemas.LEADS_STAGING),
+    "task_deal": (
+        schemas.TASKS_STAGING,
+        "IF(startswith(ufcrmtask, 'D_'), substr(ufcrmtask, 3), NULL)",
+        schemas.DEALS_STAGING,
+    ),
+    "task_lead": (
+        schemas.TASKS_STAGING,
+        "IF(startswith(ufcrmtask, 'L_'), substr(ufcrmtask, 3), NULL)",
+        schemas.LEADS_STAGING,
+    ),
     "history_task": (schemas.TASK_HISTORY, "string(task_id)", schemas.TASKS_STAGING),
 }
 
@@ -31,7 +39,7 @@ def _per_entity(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
 
 
 def version_rule_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Show for every deal and lead id whether a rebuild by both maxima has it ``lost``, ``displaced`` or ``doubled``."""
+    """Show for each deal and lead id whether the two-maxima rule has it ``lost``, ``displaced`` or ``doubled``."""
     run = Run(spark, data_dir, **options)
     verdict = """CASE
         WHEN survivors IS NULL THEN 'lost'
@@ -42,7 +50,9 @@ def version_rule_audit(spark: SparkSession, data_dir: str, **options) -> DataFra
     def audit(feed: Feed) -> DataFrame:
         staging = run.read(feed.table)
         ids = staging.where(filled("id")).groupBy("id").agg(
-            *named(newest_change="max(date_modify)", newest_load="max(insert_date)", projects="count(DISTINCT project_id)")
+            *named(
+                newest_change="max(date_modify)", newest_load="max(insert_date)", projects="count(DISTINCT project_id)"
+            )
         )
         kept = holding_both_maxima(staging, feed.final.columns).groupBy("id").agg(
             *named(survivors="count(*)", surviving_projects="count(DISTINCT project_id)")
@@ -106,12 +116,14 @@ def staging_load_report(spark: SparkSession, data_dir: str, **options) -> DataFr
     run = Run(spark, data_dir, **options)
     staged = _per_entity(lambda feed: run.read(feed.table).select(*ENTITY, "ingest_seq", "date_modify", "insert_date"))
     is_usable = filled("id", "date_modify")
-    usable = staged.where(is_usable)
-    entities = Groups.sampled(usable, ["entity", *ENTITY])
-    by_load = entities.scan(usable, ["ingest_seq"], newest_so_far=running_max("date_modify"))
-    by_change = entities.scan(by_load, ["date_modify", "ingest_seq"], change_before=previous("date_modify"))
+
+    def compare(usable: DataFrame, entities: Groups) -> DataFrame:
+        by_load = entities.scan(usable, ["ingest_seq"], newest_so_far=running_max("date_modify"))
+        return entities.scan(by_load, ["date_modify", "ingest_seq"], change_before=previous("date_modify"))
+
     return (
-        by_change.unionByName(staged.where(f"NOT ({is_usable})"), allowMissingColumns=True)
+        by_group(staged.where(is_usable), ["entity", *ENTITY], compare)
+        .unionByName(staged.where(f"NOT ({is_usable})"), allowMissingColumns=True)
         .groupBy("entity", "project_id", *named(load_date=day_of("insert_date")))
         .agg(
             *named(

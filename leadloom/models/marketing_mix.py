@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import feeds
 from leadloom.functions.sql import literal, literal_rows, named, ratio, struct
-from leadloom.operators.ordered import Groups, following
+from leadloom.operators.groups import Groups, following
 from leadloom.operators.versions import greatest_rows
 from leadloom.reports.marketing import daily_funnel
 from leadloom.run import Run
@@ -40,9 +40,16 @@ def fit_marketing_mix(funnel: DataFrame, max_shift_percent: int = 20) -> DataFra
     project's budget, moves at most ``max_shift_percent`` of it, and is the one with the most revenue,
     then the most leads, then the least change. ``r_squared`` says how far to trust it.
     """
-    funnel = checkpoint(funnel.selectExpr("project_name", "platform", "day", "double(spend) AS spend", "leads", "revenue"))
+    funnel = checkpoint(
+        funnel.selectExpr("project_name", "platform", "day", "double(spend) AS spend", "leads", "revenue")
+    )
     worth = funnel.groupBy("project_name").agg(
-        *named(**{f"worth_{name}": f"coalesce({ratio(_sum_of('revenue', name), _sum_of('leads', name))}, 0)" for name in _PLATFORMS})
+        *named(
+            **{
+                f"worth_{name}": f"coalesce({ratio(_sum_of('revenue', name), _sum_of('leads', name))}, 0)"
+                for name in _PLATFORMS
+            }
+        )
     )
     proposals = _best_split(_best_fit(_calendar(funnel)).join(worth, "project_name"), max_shift_percent)
 
@@ -79,21 +86,32 @@ def _leads_from(platform: str, spend: str) -> str:
 
 def _calendar(funnel: DataFrame) -> DataFrame:
     """Every day from a project's first to its last, with its leads and each platform's mean and carried spend."""
-    days = funnel.groupBy("project_name", "day").agg(*named(leads="sum(leads)", **{name: _sum_of("spend", name) for name in _PLATFORMS}))
+    days = funnel.groupBy("project_name", "day").agg(
+        *named(leads="sum(leads)", **{name: _sum_of("spend", name) for name in _PLATFORMS})
+    )
     filled_in = (
         Groups(["project_name"])
         .scan(days, ["day"], next_day=following("day"))
         .selectExpr("*", "explode(sequence(0, coalesce(datediff(next_day, day), 1) - 1)) AS later")
-        .selectExpr("project_name", "day + later AS day", *(f"IF(later = 0, {name}, 0) AS {name}" for name in ("leads", *_PLATFORMS)))
+        .selectExpr(
+            "project_name",
+            "day + later AS day",
+            *(f"IF(later = 0, {name}, 0) AS {name}" for name in ("leads", *_PLATFORMS)),
+        )
     )
     recent = f"OVER (PARTITION BY project_name ORDER BY day ROWS {CARRY_DAYS - 1} PRECEDING)"
-    carried = "transform(array{decays}, decay -> aggregate({spends}, double(0), (held, spend) -> decay * held + (1 - decay) * spend))"
+
+    def carried(platform: str) -> str:
+        step = "(held, spend) -> decay * held + (1 - decay) * spend"
+        decays = f"CAST(array{DECAYS} AS ARRAY<DOUBLE>)"
+        return f"transform({decays}, decay -> aggregate(recent_{platform}, double(0), {step})) AS carried_{platform}"
+
     return filled_in.selectExpr(
         "project_name",
         "leads",
         *(f"avg({name}) OVER (PARTITION BY project_name) AS mean_{name}" for name in _PLATFORMS),
         *(f"collect_list({name}) {recent} AS recent_{name}" for name in _PLATFORMS),
-    ).selectExpr("*", *(f"{carried.format(decays=DECAYS, spends=f'recent_{name}')} AS carried_{name}" for name in _PLATFORMS))
+    ).selectExpr("*", *map(carried, _PLATFORMS))
 
 
 def _best_fit(calendar: DataFrame) -> DataFrame:
@@ -107,7 +125,13 @@ def _best_fit(calendar: DataFrame) -> DataFrame:
         .groupBy("project_name", f"mean_{_ONE}", f"mean_{_OTHER}", *_SHAPE)
         .agg(
             *named(days="count(*)", x="avg(x)", y="avg(y)", leads="avg(leads)", variance="var_pop(leads)"),
-            *named(xx="var_pop(x)", yy="var_pop(y)", xy="covar_pop(x, y)", xl="covar_pop(x, leads)", yl="covar_pop(y, leads)"),
+            *named(
+                xx="var_pop(x)",
+                yy="var_pop(y)",
+                xy="covar_pop(x, y)",
+                xl="covar_pop(x, leads)",
+                yl="covar_pop(y, leads)",
+            ),
         )
     )
     # The best non-negative solution uses both platforms, one of them or neither.
@@ -126,15 +150,20 @@ def _best_fit(calendar: DataFrame) -> DataFrame:
         "leads - a * x - b * y AS baseline_leads",
         f"coalesce({ratio('a * xl + b * yl', 'variance')}, 0) AS r_squared",
     )
-    return greatest_rows(fits, ["project_name"], ["round(r_squared, 9)", *(f"-{name}" for name in _SHAPE)], fits.columns)
+    return greatest_rows(
+        fits, ["project_name"], ["round(r_squared, 9)", *(f"-{name}" for name in _SHAPE)], fits.columns
+    )
 
 
 def _best_split(fits: DataFrame, max_shift_percent: int) -> DataFrame:
     """Try moving each whole percentage of the budget, and keep the best proposal per project."""
     moved = f"least(greatest((mean_{_ONE} + mean_{_OTHER}) * shift / 100, -mean_{_ONE}), mean_{_OTHER})"
-    proposals = fits.selectExpr("*", f"explode(sequence(-{max_shift_percent}, {max_shift_percent})) AS shift").selectExpr(
+    shifts = fits.selectExpr("*", f"explode(sequence(-{max_shift_percent}, {max_shift_percent})) AS shift")
+    proposals = shifts.selectExpr(
         "*", f"mean_{_ONE} + {moved} AS proposed_{_ONE}", f"mean_{_OTHER} - {moved} AS proposed_{_OTHER}"
     )
     leads = [_leads_from(name, f"proposed_{name}") for name in _PLATFORMS]
     revenue = " + ".join(f"{gained} * worth_{name}" for gained, name in zip(leads, _PLATFORMS))
-    return greatest_rows(proposals, ["project_name"], [revenue, " + ".join(leads), "-abs(shift)", "shift"], proposals.columns)
+    return greatest_rows(
+        proposals, ["project_name"], [revenue, " + ".join(leads), "-abs(shift)", "shift"], proposals.columns
+    )

@@ -72,7 +72,9 @@ def _scored(labelled: DataFrame, features: Mapping[str, str], test_from: date, *
         ELSE 'test' END"""
     kept = [*ENTITY, "split", "label", *carried]
     rows, seen = checkpoint_with(
-        labelled.selectExpr(*ENTITY, f"{split} AS split", "label", *carried, *(f"{sql} AS {name}" for name, sql in features.items())),
+        labelled.selectExpr(
+            *ENTITY, f"{split} AS split", "label", *carried, *(f"{sql} AS {name}" for name, sql in features.items())
+        ),
         examples="count_if(split = 'train')",
         successes="count_if(split = 'train' AND label = 1)",
     )
@@ -81,6 +83,8 @@ def _scored(labelled: DataFrame, features: Mapping[str, str], test_from: date, *
         return rows.selectExpr(*kept, f"double({smoothed_rate}) AS probability")
 
     hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
-    regression = LogisticRegression(regParam=_PRIOR_PRECISION / seen["examples"], standardization=False, maxIter=40, tol=1e-4)
+    regression = LogisticRegression(
+        regParam=_PRIOR_PRECISION / seen["examples"], standardization=False, maxIter=40, tol=1e-4
+    )
     model = regression.fit(hashed.where("split = 'train'"))
     return model.transform(hashed).select(*kept, vector_to_array("probability")[1].alias("probability"))

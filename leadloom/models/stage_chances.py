@@ -23,7 +23,13 @@ def stage_win_probability(spark: SparkSession, data_dir: str, **options) -> Data
     exits = (
         moves.where(is_open())
         .groupBy(*_STAGE, *named(target=f"IF({is_open('next_semantic')}, next_stage, NULL)"))
-        .agg(*named(moves="count(next_stage)", wins=f"count_if(next_semantic = '{WON}')", losses=f"count_if(next_semantic = '{LOST}')"))
+        .agg(
+            *named(
+                moves="count(next_stage)",
+                wins=f"count_if(next_semantic = '{WON}')",
+                losses=f"count_if(next_semantic = '{LOST}')",
+            )
+        )
     )
     return absorption_chances(exits)
 
@@ -76,18 +82,22 @@ def _solve_stepwise(exits: DataFrame) -> DataFrame:
     )
     totals = checkpoint(totals.fillna(0.0))
     shares = checkpoint(
-        join_on_equal(exits.where(filled("target")), totals, _STAGE).selectExpr(*_STAGE, "target", "moves / transitions AS share")
+        join_on_equal(exits.where(filled("target")), totals, _STAGE).selectExpr(
+            *_STAGE, "target", "moves / transitions AS share"
+        )
     )
     chances = totals.selectExpr("*", "win AS win_probability", "loss AS loss_probability")
     while True:
         ahead = chances.selectExpr("project_id", "stage_id AS target", "win", "loss")
         further = join_on_equal(shares, ahead, ["project_id", "target"]).groupBy(*_STAGE)
-        step = chances.drop("win", "loss").join(further.agg(*named(win="sum(share * win)", loss="sum(share * loss)")), _STAGE, "left")
-        chances, added = checkpoint_with(
-            step.fillna(0.0).selectExpr(
-                *_STAGE, "transitions", "win", "loss", "win_probability + win AS win_probability", "loss_probability + loss AS loss_probability"
-            ),
-            most="max(win + loss)",
+        step = chances.drop("win", "loss").join(
+            further.agg(*named(win="sum(share * win)", loss="sum(share * loss)")), _STAGE, "left"
+        )
+        summed = step.fillna(0.0).selectExpr(
+            "* EXCEPT (win_probability, loss_probability)",
+            "win_probability + win AS win_probability",
+            "loss_probability + loss AS loss_probability",
         )
+        chances, added = checkpoint_with(summed, most="max(win + loss)")
         if added["most"] < _TOLERANCE:
             return chances.drop("win", "loss")

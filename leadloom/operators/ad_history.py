@@ -1,10 +1,12 @@
 """Bringing a daily ad history up to date."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import literal, named
+from leadloom.operators.groups import by_group
 from leadloom.schemas import AD_ACCOUNT, AD_DAY
 from leadloom.sources.pages import IS_GOOD_PAGE
 
@@ -14,6 +16,11 @@ def distinct_ad_days(history: DataFrame) -> DataFrame:
     return history.groupBy(*AD_DAY).agg(*named(ingest_seq="min(ingest_seq)"))
 
 
+def summarise_ad_days(history: DataFrame, keys: Sequence[str], summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summary`` of the distinct rows, in a single shuffle, if all that it groups by includes ``keys``."""
+    return by_group(history, keys, lambda rows, _: summary(distinct_ad_days(rows)))
+
+
 def refetched_days(marks: DataFrame, records: DataFrame) -> DataFrame:
     """Each account's ``mark``, as ``date``, if a good page was asked for that day.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from leadloom.feeds import ALL_FEEDS, Feed
 from leadloom.functions.parsing import service_value
 from leadloom.functions.sql import named
-from leadloom.operators.ordered import Groups, following, position, previous, running_min, running_sum
+from leadloom.operators.groups import Groups, by_group, following, position, previous, running_min, running_sum
 from leadloom.operators.versions import greatest_rows
 from leadloom.schemas import LONG
 from leadloom.session import checkpoint, checkpoint_with
@@ -32,18 +32,18 @@ def walk_chains(pages: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFram
     Nearly always a page points to the next landed offset, and a scan in offset order settles a chain
     of any length. Only requests whose chain jumps over a landed page have their pointers followed.
     """
-    requests = Groups.sampled(pages, REQUEST)
-    walked, found = checkpoint_with(_follow_neighbours(_links(pages, feeds), requests), jumps="count_if(jumps)")
+    scanned = by_group(_links(pages, feeds), REQUEST, _follow_neighbours, sized_by=pages)
+    walked, found = checkpoint_with(scanned, jumps="count_if(jumps)")
     if not found["jumps"]:
         return walked.drop("jumps")
 
     jumping = walked.where("jumps").select(*REQUEST)
     links = walked.join(jumping, REQUEST, "left_semi").select(*REQUEST, "page_start", *_LINK, "landings")
     reached = _reachable(links)
-    chains = _follow_neighbours(links.join(reached, reached.columns, "left_semi"), requests).drop("jumps")
+    chains = by_group(links.join(reached, reached.columns, "left_semi"), REQUEST, _follow_neighbours, sized_by=reached)
     strays = links.join(reached, reached.columns, "left_anti").selectExpr("*", "false AS on_chain")
-    settled = walked.join(jumping, REQUEST, "left_anti").drop("jumps")
-    return checkpoint(settled.unionByName(chains).unionByName(strays, allowMissingColumns=True))
+    settled = walked.join(jumping, REQUEST, "left_anti")
+    return checkpoint(settled.unionByName(chains).unionByName(strays, allowMissingColumns=True).drop("jumps"))
 
 
 def newest_complete_chains(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -55,7 +55,7 @@ def newest_complete_chains(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame
 
 def _links(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     good = open_pages(pages, {feed.name: feed.record_path for feed in feeds}).where("records IS NOT NULL")
-    described = good.selectExpr(
+    return good.selectExpr(
         *REQUEST,
         "page_start",
         "page_id",
@@ -63,8 +63,8 @@ def _links(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         f"{service_value('total', LONG)} AS total",
         f"{service_value('next', LONG)} AS next",
         "next IS NULL AS is_last",
+        "1 AS landings",
     )
-    return greatest_rows(described, [*REQUEST, "page_start"], ["page_id"], _LINK, landings="count(*)")
 
 
 def _follow_neighbours(links: DataFrame, requests: Groups) -> DataFrame:
@@ -73,6 +73,7 @@ def _follow_neighbours(links: DataFrame, requests: Groups) -> DataFrame:
     Negative offsets, which no chain can reach, are sorted to the end.
     """
     order = ["is_negative", "page_start"]
+    links = greatest_rows(links, [*REQUEST, "page_start"], ["page_id"], _LINK, landings="sum(landings)")
     linked = requests.scan(
         links.selectExpr("*", "page_start < 0 AS is_negative"),
         order,

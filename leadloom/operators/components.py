@@ -43,7 +43,9 @@ def smallest_connected(edges: DataFrame, edges_per_task: int = 2_000_000) -> Dat
 
 def _unsettled_projects(edges: DataFrame) -> DataFrame:
     """The projects whose edges are not yet stars: some node points to a lower one and has a further edge."""
-    ends = edges.selectExpr("project_id", "inline(array(struct(id, true AS points), struct(lower_id AS id, false AS points)))")
+    ends = edges.selectExpr(
+        "project_id", "inline(array(struct(id, true AS points), struct(lower_id AS id, false AS points)))"
+    )
     nodes = ends.groupBy(*_NODE).agg(*named(is_inner="bool_or(points) AND count(*) > 1"))
     return nodes.where("is_inner").select("project_id").distinct()
 
@@ -59,7 +61,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy(*_NODE).agg(*named(smallest="min(lower_id)"))
     linked = join_on_equal(edges, smallest, _NODE)
-    return linked.selectExpr("project_id", "IF(lower_id = smallest, id, lower_id) AS id", "smallest AS lower_id").distinct()
+    return linked.selectExpr(
+        "project_id", "IF(lower_id = smallest, id, lower_id) AS id", "smallest AS lower_id"
+    ).distinct()
 
 
 def _portions(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:

@@ -1,12 +1,13 @@
-"""Window functions that stay parallel when one group holds much of the data.
+"""Work on groups of rows that stays parallel when one group holds much of the data.
 
-A Spark window sorts each group in a single task. Here a sample first finds the groups that are
-larger than one task's fair share. All others get an ordinary window. The hot ones are range
-partitioned into chunks; each chunk is windowed alone and then corrected by a one-row summary of
-the chunks around it. The result is the same whichever way a group goes.
+A Spark window sorts each group in a single task. ``by_group`` therefore first finds, from a sample,
+the groups that are larger than one task's fair share. All others are shuffled once, and every
+aggregate and window over them then runs in place. The hot ones are aggregated the usual way, with
+map-side combining, and their windows run over range-partitioned chunks, each corrected by a one-row
+summary of the chunks around it. The result is the same whichever way a group goes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named, one_of, struct
 from leadloom.operators.joins import join_on_equal
-from leadloom.session import checkpoint, shuffle_partitions
+from leadloom.session import checkpoint, scan_tasks, shuffle_partitions
 
 # The session setting for the size below which no group is worth splitting, and its default.
 MIN_HOT_ROWS = "spark.leadloom.minHotGroupRows"
@@ -38,13 +39,18 @@ class WindowFunction:
     across: str
     merged: str
 
+    def value(self, windows: dict[str, str], across: str) -> str:
+        return self.merged.format(within=self.within.format(**windows), across=across)
+
 
 _ADDED = "coalesce({within} + {across}, {within}, {across})"
 
 
 def position() -> WindowFunction:
     """The row's number in its group, from 1."""
-    return WindowFunction("CAST(row_number() OVER {ordered} AS BIGINT)", "count(*)", "sum({summary}) OVER {before}", _ADDED)
+    return WindowFunction(
+        "CAST(row_number() OVER {ordered} AS BIGINT)", "count(*)", "sum({summary}) OVER {before}", _ADDED
+    )
 
 
 def _running(function: str, value: str, merged: str) -> WindowFunction:
@@ -72,7 +78,9 @@ def remaining_sum(value: str) -> WindowFunction:
 
 def group_sum(value: str) -> WindowFunction:
     """The sum over the whole group."""
-    return WindowFunction(f"sum({value}) OVER {{whole}}", f"sum({value})", "sum({summary}) OVER {whole}", "coalesce({across}, {within})")
+    return WindowFunction(
+        f"sum({value}) OVER {{whole}}", f"sum({value})", "sum({summary}) OVER {whole}", "coalesce({across}, {within})"
+    )
 
 
 def _neighbour(shift: str, edge: str, value: str) -> WindowFunction:
@@ -113,64 +121,78 @@ def _windows(keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Groups:
-    """The key columns of some groups, and the hashes of those that are too large for one task.
-
-    ``Groups(keys)`` suits groups of a known small size, such as one row per calendar day.
-    """
+    """Groups that each fit into one task, such as those with at most one row per calendar day."""
 
     keys: Sequence[str]
-    hot: Sequence[int] = ()
-
-    @classmethod
-    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
-        """Find the hot groups of ``rows``. There cannot be more of them than shuffle partitions.
-
-        Only the keys are read, so pass the stored table rather than something costly made from it.
-        """
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-        partitions = shuffle_partitions(spark)
-        fraction = min(1.0, _SAMPLED_ROWS / min_rows)
-        sample = rows.sample(fraction, seed=0).selectExpr(f"{cls(keys)._hash} AS hash")
-        sizes = sample.groupBy("hash").count().where(f"count >= {min_rows * fraction}")
-        largest = sizes.orderBy("count", ascending=False).take(partitions)
-        fair_share = sample.count() / partitions if largest else 0
-        return cls(keys, [group["hash"] for group in largest if group["count"] > fair_share])
-
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(self.keys)})"
 
     def scan(self, rows: DataFrame, order: Sequence[str], **functions: WindowFunction) -> DataFrame:
         """Add a column per function, over each group in ascending ``order``, which must have no ties."""
-        if not self.hot:
-            return self._scan_whole(rows, order, functions)
-        is_hot = one_of(self._hash, self.hot)
-        ordinary = self._scan_whole(rows.where(f"NOT {is_hot}"), order, functions)
-        return ordinary.unionByName(self._scan_in_chunks(rows.where(is_hot), order, functions))
-
-    def _scan_whole(self, rows: DataFrame, order: Sequence[str], functions: dict[str, WindowFunction]) -> DataFrame:
         windows = _windows(self.keys, order)
-        columns = (
-            f"{function.merged.format(within=function.within.format(**windows), across='NULL')} AS {name}"
-            for name, function in functions.items()
-        )
-        return rows.selectExpr("*", *columns)
+        return rows.selectExpr("*", *(f"{each.value(windows, 'NULL')} AS {name}" for name, each in functions.items()))
 
-    def _scan_in_chunks(self, rows: DataFrame, order: Sequence[str], functions: dict[str, WindowFunction]) -> DataFrame:
+
+class HotGroups(Groups):
+    """A few groups that are each too large for one task."""
+
+    def scan(self, rows: DataFrame, order: Sequence[str], **functions: WindowFunction) -> DataFrame:
         # Range bounds come from a sample. The checkpoint fixes them for both readers of the chunks.
         ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
         chunks = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _chunk"))
         chunk_keys = [*self.keys, "_chunk"]
         inside, outside = _windows(chunk_keys, order), _windows(self.keys, ["_chunk"])
 
-        summaries, across, merged = {}, [], []
+        summaries, across, values = {}, [], []
         for name, function in functions.items():
             carried = f"_{name}"
             summaries[carried] = function.summary.format(**inside)
             across.append(f"{function.across.format(summary=carried, **outside)} AS {carried}")
-            merged.append(f"{function.merged.format(within=function.within.format(**inside), across=carried)} AS {name}")
+            values.append(f"{function.value(inside, carried)} AS {name}")
 
         # One row per chunk and hot group in it: at most twice the number of shuffle partitions.
         corrections = chunks.groupBy(*chunk_keys).agg(*named(**summaries)).selectExpr(*chunk_keys, *across)
-        return join_on_equal(chunks, F.broadcast(corrections), chunk_keys).selectExpr(*rows.columns, *merged)
+        one_per_task = chunks.repartitionById(shuffle_partitions(rows.sparkSession), "_chunk")
+        return join_on_equal(one_per_task, F.broadcast(corrections), chunk_keys).selectExpr(*rows.columns, *values)
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The key hashes of the groups above one task's fair share: at most one per shuffle partition."""
+    spark = rows.sparkSession
+    configured = spark.conf.get(MIN_HOT_ROWS, None)
+    if configured is None and scan_tasks(rows) <= 1:
+        return []
+    min_rows, partitions = int(configured or _DEFAULT_MIN_HOT_ROWS), shuffle_partitions(spark)
+    fraction = min(1.0, _SAMPLED_ROWS / min_rows)
+    sample = rows.sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS hash")
+    sizes = sample.groupBy("hash").count().where(f"count >= {min_rows * fraction}")
+    largest = sizes.orderBy("count", ascending=False).take(partitions)
+    fair_share = sample.count() / partitions if largest else 0
+    return [group["hash"] for group in largest if group["count"] > fair_share]
+
+
+def by_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame, Groups], DataFrame],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Apply ``work``, which must treat each group on its own, to the ordinary and to the hot groups.
+
+    Where ``rows`` are costly to compute, give the stored table that they come from as ``sized_by``.
+    """
+    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    if not hot:
+        return work(rows.repartition(*keys), Groups(keys))
+    is_hot = one_of(_key_hash(keys), hot)
+    ordinary = work(rows.where(f"NOT {is_hot}").repartition(*keys), Groups(keys))
+    return ordinary.unionByName(work(rows.where(is_hot), HotGroups(keys)))
+
+
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Number each group's rows from 1, without gaps, in a column ``name``."""
+    return by_group(rows, keys, lambda part, groups: groups.scan(part, order, **{name: position()}), sized_by)
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

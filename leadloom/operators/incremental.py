@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from leadloom.feeds import SOCIAL
 from leadloom.functions.sql import literal, named
-from leadloom.operators.ordered import Groups, position
+from leadloom.operators.groups import numbered
 from leadloom.schemas import AD_ACCOUNT
 from leadloom.settings import AD_BACKFILL_START
 
@@ -24,7 +24,10 @@ def crm_marks(projects: DataFrame, changes: DataFrame) -> DataFrame:
     ``changes`` holds the ``project_id``, ``feed`` and ``change_time`` of the staged rows.
     """
     staged = changes.groupBy("project_id", "feed").agg(*named(_rows="count(*)", _newest="max(change_time)"))
-    source = "CASE WHEN _newest IS NOT NULL THEN 'staging' WHEN start_date IS NOT NULL THEN 'registry' ELSE 'default' END"
+    source = """CASE
+        WHEN _newest IS NOT NULL THEN 'staging'
+        WHEN start_date IS NOT NULL THEN 'registry'
+        ELSE 'default' END"""
     return projects.join(staged, ["project_id", "feed"], "left").selectExpr(
         "* EXCEPT (_rows, _newest)",
         "coalesce(_rows, 0) AS staged_rows",
@@ -75,6 +78,5 @@ def in_load_order(records: DataFrame, stored: DataFrame) -> DataFrame:
     stride = last_position + 1
     if max(top, 0) + (last_page - first_page + 1) * stride <= _MAX_LONG:
         return records.selectExpr("*", f"(page_id - ({first_page})) * {stride} + position + {top + 1} AS ingest_seq")
-    batch = records.selectExpr("*", "0 AS _batch")
-    counted = Groups.sampled(batch, ["_batch"]).scan(batch, ["page_id", "position"], _place=position())
+    counted = numbered(records.selectExpr("*", "true AS _all"), ["_all"], ["page_id", "position"], "_place")
     return counted.selectExpr(*records.columns, f"_place + {top} AS ingest_seq")

@@ -23,11 +23,11 @@ def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return joined.drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame, no_more_than: DataFrame) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if ``no_more_than``, which bounds their number, is small.
+def broadcast_if_small(rows: DataFrame, no_more_than: DataFrame | None = None) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if they are few, or if ``no_more_than``, which bounds them, are.
 
     Spark takes an aggregate of a large table for large, and would shuffle the other side before it
     learns better. Beyond the bound the rows come back unmarked, for an ordinary shuffled join.
     """
-    is_small = no_more_than.selectExpr("true").offset(MAX_BROADCAST_ROWS).isEmpty()
+    is_small = (rows if no_more_than is None else no_more_than).count() <= MAX_BROADCAST_ROWS
     return F.broadcast(rows) if is_small else rows

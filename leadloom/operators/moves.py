@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from leadloom.functions.parsing import service_value
 from leadloom.functions.sql import filled
 from leadloom.functions.times import seconds_between
-from leadloom.operators.ordered import Groups, following
+from leadloom.operators.groups import Groups, by_group, following
 from leadloom.operators.versions import greatest_rows
 from leadloom.schemas import LONG
 
@@ -26,12 +26,12 @@ def last_moves(usable: DataFrame) -> DataFrame:
 
 def moves_with_next(events: DataFrame) -> DataFrame:
     """Each move with ``next_stage``, ``next_semantic`` and the ``seconds`` until then; null in a last move."""
-    paired = Groups.sampled(events, DEAL_KEY).scan(
-        usable_events(events).distinct(),
-        MOVE_ORDER,
-        next_move=following("struct(created_time, stage_id, stage_semantic_id)"),
-    )
-    return paired.selectExpr(
+
+    def pair(usable: DataFrame, deals: Groups) -> DataFrame:
+        later = following("struct(created_time, stage_id, stage_semantic_id)")
+        return deals.scan(usable.distinct(), MOVE_ORDER, next_move=later)
+
+    return by_group(usable_events(events), DEAL_KEY, pair, sized_by=events.where(filled(*DEAL_KEY))).selectExpr(
         *DEAL_KEY,
         *MOVE_ORDER,
         "next_move.stage_id AS next_stage",

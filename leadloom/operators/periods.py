@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import struct
-from leadloom.operators.ordered import Groups, following, group_sum, position, previous
+from leadloom.operators.groups import Groups, following, group_sum, position, previous
 
 
 def periods(observations: DataFrame, groups: Groups, time: str, tracked: Sequence[str]) -> DataFrame:

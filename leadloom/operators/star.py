@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import named
+from leadloom.operators.groups import numbered
 from leadloom.operators.joins import join_on_equal
-from leadloom.operators.ordered import Groups, position
 from leadloom.operators.versions import least_rows
 
 SCOPE = ("project_name", "platform")
@@ -20,8 +20,8 @@ def _first_seen(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def ad_dimension(history: DataFrame) -> DataFrame:
     """One row per project, platform and ad, as first stored. ``cons_ad_id`` numbers them from 0 in that order."""
-    numbered = Groups.sampled(history, SCOPE).scan(_first_seen(history, ["ingest_seq"]), ["ingest_seq"], place=position())
-    return numbered.selectExpr(*SCOPE, "place - 1 AS cons_ad_id", "ad_id", *ATTRIBUTES)
+    ads = numbered(_first_seen(history, ["ingest_seq"]), SCOPE, ["ingest_seq"], "place", sized_by=history)
+    return ads.selectExpr(*SCOPE, "place - 1 AS cons_ad_id", "ad_id", *ATTRIBUTES)
 
 
 def new_dimension_rows(dimension: DataFrame, records: DataFrame) -> DataFrame:
@@ -29,8 +29,7 @@ def new_dimension_rows(dimension: DataFrame, records: DataFrame) -> DataFrame:
     order = ["page_id", "position"]
     unknown = join_on_equal(_first_seen(records, order), dimension.select(*AD_KEY), AD_KEY, "left_anti")
     used = dimension.groupBy(*SCOPE).agg(*named(last_key="max(cons_ad_id)"))
-    numbered = Groups.sampled(records, SCOPE).scan(unknown, order, place=position())
-    return join_on_equal(numbered, used, SCOPE, "left").selectExpr(
+    return join_on_equal(numbered(unknown, SCOPE, order, "place", sized_by=records), used, SCOPE, "left").selectExpr(
         *SCOPE, "coalesce(last_key, -1) + place AS cons_ad_id", "ad_id", *ATTRIBUTES
     )
 

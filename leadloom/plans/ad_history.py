@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom import feeds, schemas
 from leadloom.feeds import Platform
 from leadloom.operators import ad_history
+from leadloom.operators.groups import numbered
 from leadloom.operators.incremental import ad_marks, in_load_order
 from leadloom.operators.joins import broadcast_if_small
-from leadloom.operators.ordered import Groups, position
 from leadloom.operators.star import SCOPE
 from leadloom.run import Run
 from leadloom.schemas import AD_ACCOUNT, AD_DAY, INT, TEXT, TableSpec
-from leadloom.session import cached, concurrently
+from leadloom.session import cached, checkpoint, concurrently
 from leadloom.sinks.files import read_csv, write_csv
 from leadloom.sinks.folders import OutputFolder
 from leadloom.sources.ad_records import CONTEXT, ad_records
@@ -34,16 +34,15 @@ def refresh_history(run: Run, platform: Platform) -> DataFrame:
         return table.read()
     accounts, history = run.read(schemas.AD_ACCOUNTS), run.read_ad_history(platform)
     pages = registered_ad_pages(run.read(schemas.AD_PAGES), accounts)
-    with (
-        cached(ad_records(pages, platform, context=[*CONTEXT, "slice_start", "slice_end"])) as records,
-        cached(ad_marks(registered_ad_accounts(accounts), history).select(*AD_ACCOUNT, "mark")) as all_marks,
-    ):
-        fetched, marks, _ = concurrently(
-            run.spark,
-            lambda: in_load_order(well_formed(records), history),
-            lambda: broadcast_if_small(all_marks, accounts),
-            lambda: run.quarantine(records, label),
+    records = ad_records(pages, platform, context=[*CONTEXT, "slice_start", "slice_end"])
+    all_marks = ad_marks(registered_ad_accounts(accounts), history).select(*AD_ACCOUNT, "mark")
+    with cached(records):
+        marks, _ = concurrently(
+            run.spark, lambda: broadcast_if_small(
+                checkpoint(all_marks), accounts
+            ), lambda: run.quarantine(records, label)
         )
+        fetched = in_load_order(well_formed(records), history)
         refetched = broadcast_if_small(ad_history.refetched_days(marks, records), accounts)
         kept, added = ad_history.without_days(history, refetched), ad_history.since_mark(fetched, marks, run.today)
         table.replace(ad_history.extended_history(kept, added), label)
@@ -52,7 +51,9 @@ def refresh_history(run: Run, platform: Platform) -> DataFrame:
 
 def write_history_files(folder: OutputFolder, history: DataFrame, columns: schemas.Schema, label: str) -> str:
     """Write comma-separated files per project and platform whose names and lines are in stored order."""
-    lines = history.selectExpr("project_name AS project", "platform", "ingest_seq", *schemas.without(columns, "platform"))
+    lines = history.selectExpr(
+        "project_name AS project", "platform", "ingest_seq", *schemas.without(columns, "platform")
+    )
     with folder.writing(label) as path:
         write_csv(lines, path, ["project", "platform"], order_by="ingest_seq")
     return path
@@ -69,7 +70,9 @@ def read_history_files(spark: SparkSession, path: str, columns: schemas.Schema =
 
 
 def export_history(run: Run, platform: Platform, history: DataFrame) -> str:
-    return write_history_files(run.folder(f"ad_history_{platform.name}_csv"), history, platform.columns, run.label("export"))
+    return write_history_files(
+        run.folder(f"ad_history_{platform.name}_csv"), history, platform.columns, run.label("export")
+    )
 
 
 def _refresh_and_export(run: Run, platform: Platform) -> DataFrame:
@@ -93,24 +96,16 @@ def ad_history_rewrite(spark: SparkSession, data_dir: str, **options) -> DataFra
     run = Run(spark, data_dir, **options)
     history = run.read_ad_history()
     distinct = ad_history.distinct_ad_days(history)
-    path, histories = concurrently(
-        spark,
-        lambda: write_history_files(run.folder("ad_history_csv"), distinct, AD_DAY, run.label("rewrite")),
-        lambda: Groups.sampled(history, SCOPE),
-    )
-    numbered = histories.scan(read_history_files(spark, path), ["file_no", "line_order"], row_no=position())
-    return numbered.select(*SCOPE, "row_no", *schemas.without(AD_DAY, *SCOPE))
+    path = write_history_files(run.folder("ad_history_csv"), distinct, AD_DAY, run.label("rewrite"))
+    lines = numbered(read_history_files(spark, path), SCOPE, ["file_no", "line_order"], "row_no", sized_by=history)
+    return lines.select(*SCOPE, "row_no", *schemas.without(AD_DAY, *SCOPE))
 
 
 def import_archive(run: Run, files: DataFrame) -> DataFrame:
     """Store the readable lines of archived files as a typed history, and the others as rejected lines."""
     with cached(archive_lines(files)) as lines:
-        imported, _ = concurrently(
-            run.spark,
-            lambda: run.publish(IMPORTED_HISTORY, lines.where("reason IS NULL")),
-            lambda: run.publish(REJECTED_LINES, lines.where("reason IS NOT NULL")),
-        )
-    return imported
+        run.publish(REJECTED_LINES, lines.where("reason IS NOT NULL"))
+        return run.publish(IMPORTED_HISTORY, lines.where("reason IS NULL"))
 
 
 def ad_csv_import(spark: SparkSession, data_dir: str, **options) -> DataFrame:

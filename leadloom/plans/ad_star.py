@@ -10,10 +10,11 @@ from leadloom.feeds import Platform
 from leadloom.functions.money import total, total_spend
 from leadloom.functions.sql import literal, named
 from leadloom.operators import star
+from leadloom.operators.joins import broadcast_if_small
 from leadloom.plans.ad_history import export_history, refresh_history
 from leadloom.run import Run
 from leadloom.schemas import AD_DAY, LONG, TEXT, Schema, TableSpec, pick
-from leadloom.session import cached, concurrently
+from leadloom.session import cached, checkpoint, concurrently
 from leadloom.sinks.files import read_csv, read_parquet, write_csv, write_parquet
 from leadloom.sources.ad_records import ad_records
 from leadloom.sources.pages import well_formed
@@ -44,9 +45,9 @@ def _write_per_project(rows: DataFrame, path: str, columns: Schema, file_format:
 def publish_star(run: Run, platform: Platform, history: DataFrame, file_format: str = "parquet") -> Star:
     """Publish a platform's ``dim_ad`` and ``fact_marketing`` in one commit, since keys hold within a build."""
     fact_columns = _KEY | pick(AD_DAY, "date", *platform.fact_measures, "project_name", "source_id")
-    folder = run.folder(f"ad_star_{platform.name}")
-    with cached(star.ad_dimension(history)) as dimension, folder.writing(run.label("star")) as path:
-        fact = star.marketing_fact(history, dimension)
+    dimension = checkpoint(star.ad_dimension(history))
+    fact = star.marketing_fact(history, broadcast_if_small(dimension))
+    with run.folder(f"ad_star_{platform.name}").writing(run.label("star")) as path:
         written = concurrently(
             run.spark,
             partial(_write_per_project, dimension, f"{path}/dim_ad", DIM_AD, file_format),
@@ -100,7 +101,9 @@ def ads_full_run(spark: SparkSession, data_dir: str, file_format: str = "parquet
     def run_platform(platform: Platform) -> DataFrame:
         history = refresh_history(run, platform)
         published, _ = concurrently(
-            spark, partial(publish_star, run, platform, history, file_format), partial(export_history, run, platform, history)
+            spark, partial(publish_star, run, platform, history, file_format), partial(
+                export_history, run, platform, history
+            )
         )
         return _describe_star(published, platform)
 

@@ -25,7 +25,9 @@ def export_tables(run: Run, tables: Mapping[str, DataFrame]) -> str:
     folders = registered_projects(run.read(schemas.CRM_ACCOUNTS)).select("project_id", "folder")
     with run.folder(EXPORTS).writing(run.label("export")) as path:
         for name, rows in tables.items():
-            placed = rows.join(folders, "project_id").selectExpr(*rows.columns, "folder", f"{literal(name)} AS table_name")
+            placed = rows.join(folders, "project_id").selectExpr(
+                *rows.columns, "folder", f"{literal(name)} AS table_name"
+            )
             write_csv(placed, path, list(_LAYOUT), separator=";")
     return path
 

@@ -19,7 +19,7 @@ from leadloom.operators.tasks import TASK_KEY, never_closed
 from leadloom.plans.crm_tables import rebuild
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
-from leadloom.session import cached, concurrently
+from leadloom.session import concurrently
 from leadloom.sinks.tables import Table
 from leadloom.sources.crm_records import columns, crm_records, task_change_records, unpivot_record
 from leadloom.sources.pages import Field, well_formed
@@ -52,7 +52,9 @@ def landed_pages(run: Run, *wanted: Feed) -> DataFrame:
 def staged_changes(run: Run, wanted: Sequence[Feed]) -> DataFrame:
     """The ``project_id``, ``feed`` and ``change_time`` of every staged row of some delta feeds."""
     changes = (
-        run.read(feed.table).selectExpr("project_id", f"{literal(feed.name)} AS feed", f"{feed.change_time} AS change_time")
+        run.read(feed.table).selectExpr(
+            "project_id", f"{literal(feed.name)} AS feed", f"{feed.change_time} AS change_time"
+        )
         for feed in wanted
     )
     return reduce(DataFrame.union, changes)
@@ -65,13 +67,9 @@ def load_label(run: Run, spec: TableSpec) -> str:
 def _load(run: Run, spec: TableSpec, records: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> Table:
     """Quarantine the bad records and append ``shape`` of the well-formed ones."""
     table, label = run.table(spec), load_label(run, spec)
-
-    def append() -> None:
-        if not table.holds(label):
+    if not table.holds(label):
+        with run.screened(records, label):
             table.append(shape(well_formed(records)), label)
-
-    with cached(records):
-        concurrently(run.spark, append, partial(run.quarantine, records, label))
     return table
 
 

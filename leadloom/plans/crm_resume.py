@@ -56,7 +56,9 @@ def crm_load_resume(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def load_progress(run: Run) -> DataFrame:
     """Per project and feed: the first gap, the requests loaded and held, and the rows and time loaded."""
     progress = run.read(HELD_REQUESTS).selectExpr(*_FEED, "'held' AS kind", "gap_start AS time")
-    progress = progress.union(run.read(LOADED_PAGES).where("page_start = 0").selectExpr(*_FEED, "'loaded'", "slice_end"))
+    progress = progress.union(
+        run.read(LOADED_PAGES).where("page_start = 0").selectExpr(*_FEED, "'loaded'", "slice_end")
+    )
     batches = [batch.label for batch in run.folder(LOADED_PAGES.name).commits()]
     for feed in feeds.CORE_DELTA_FEEDS:
         rows = run.table(feed.table).written_by(*batches)
@@ -105,4 +107,6 @@ def _stage_batches(run: Run, feed: Feed) -> None:
             pages = run.read(schemas.CRM_PAGES).join(page_ids, "page_id", "left_semi")
             with cached(well_formed(crm_records(pages, feed))) as records:
                 is_ordered = "ingest_seq" in feed.table.columns
-                staging.append(run.stamped(in_load_order(records, staging.read()) if is_ordered else records), batch.label)
+                staging.append(
+                    run.stamped(in_load_order(records, staging.read()) if is_ordered else records), batch.label
+                )

@@ -6,7 +6,7 @@ from leadloom import feeds, schemas
 from leadloom.feeds import Feed
 from leadloom.functions.sql import filled, literal
 from leadloom.operators import versions
-from leadloom.operators.ordered import Groups, position
+from leadloom.operators.groups import Groups, by_group, numbered
 from leadloom.operators.periods import periods
 from leadloom.run import Run
 from leadloom.schemas import BY_PROJECT, INT, LONG, TEXT, TIME, TableSpec, pick
@@ -34,7 +34,9 @@ DEAL_PERIODS = TableSpec(
 )
 DEAL_CHANGES = TableSpec(
     "deal_changes",
-    schemas.PROJECT | {"change_no": LONG} | pick(schemas.DEALS_STAGING.columns, "id", "date_modify", "stage_id", "ingest_seq"),
+    schemas.PROJECT | {"change_no": LONG} | pick(
+        schemas.DEALS_STAGING.columns, "id", "date_modify", "stage_id", "ingest_seq"
+    ),
     BY_PROJECT,
 )
 
@@ -115,9 +117,12 @@ def deals_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def deal_version_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each deal's validity periods: one per real change of stage, amount, lead, category or source."""
     run = Run(spark, data_dir, **options)
-    staging = run.read(schemas.DEALS_STAGING)
-    deals = Groups.sampled(staging.where(filled("id")), versions.ENTITY)
-    return run.publish(DEAL_PERIODS, periods(versions.distinct_changes(staging, _TRACKED), deals, "date_modify", _TRACKED))
+
+    def history(staged: DataFrame, deals: Groups) -> DataFrame:
+        return periods(versions.distinct_changes(staged, _TRACKED), deals, "date_modify", _TRACKED)
+
+    staging = run.read(schemas.DEALS_STAGING).where(filled("id"))
+    return run.publish(DEAL_PERIODS, by_group(staging, versions.ENTITY, history))
 
 
 def deal_changes_ordered(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -131,5 +136,5 @@ def deal_changes_ordered(spark: SparkSession, data_dir: str, **options) -> DataF
         .selectExpr(*schemas.without(DEAL_CHANGES.columns, "change_no"), "id IS NULL AS lacks_id")
     )
     order = ["date_modify", "lacks_id", "id", "ingest_seq"]
-    numbered = Groups.sampled(staging, BY_PROJECT).scan(changes, order, change_no=position())
-    return run.publish(DEAL_CHANGES, numbered, order_by="change_no")
+    feed = numbered(changes, BY_PROJECT, order, "change_no", sized_by=staging)
+    return run.publish(DEAL_CHANGES, feed, order_by="change_no")

@@ -5,6 +5,7 @@ the project's entries as they were.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,22 +39,25 @@ def _refresh(
     """Replace the rows that meet ``replaces`` in every project that has a complete fetch."""
     table, label = run.table(feed.table), run.label(f"refresh-{feed.name}")
     pages = enabled_pages(run.read(schemas.DICTIONARY_PAGES), run.read(schemas.CRM_ACCOUNTS), feed)
-
-    def replace() -> None:
-        chains = newest_complete_chains(pages, [feed])
+    with cached(read(pages)) as records:
+        chains, _ = concurrently(
+            run.spark, partial(newest_complete_chains, pages, [feed]), partial(run.quarantine, records, label)
+        )
         refreshed = chains.selectExpr("project_id", "true AS is_replaced").distinct()
-        stored = table.read().selectExpr("*", f"{replaces} AS is_replaced")
-        kept = stored.join(refreshed, refreshed.columns, "left_anti")
+        kept = (
+            table.read()
+            .selectExpr("*", f"{replaces} AS is_replaced")
+            .join(refreshed, refreshed.columns, "left_anti")
+        )
         fresh = shape(records.join(chains.select("page_id"), "page_id", "left_semi"))
         table.replace(kept.select(*feed.table.columns).union(fresh.select(*feed.table.columns)), label)
-
-    with cached(read(pages)) as records:
-        concurrently(run.spark, replace, lambda: run.quarantine(records, label))
     return table
 
 
 def refresh_dictionary(run: Run, feed: Feed) -> Table:
-    return _refresh(run, feed, lambda pages: crm_records(pages, feed), lambda records: run.stamped(well_formed(records)))
+    return _refresh(
+        run, feed, lambda pages: crm_records(pages, feed), lambda records: run.stamped(well_formed(records))
+    )
 
 
 def refresh_enum_dimensions(run: Run, fields: EnumFields = feeds.ENUM_FIELDS) -> Table:

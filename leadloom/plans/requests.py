@@ -27,7 +27,12 @@ REGISTRY_PROBLEMS = TableSpec("registry_problems", schemas.CRM_ACCOUNTS.columns
 
 # What a client is told about a request. For an ad report, the feed is the platform.
 REQUEST = (
-    schemas.CRM_REQUEST | AD_ACCOUNT | {"host": TEXT, "endpoint": TEXT, "params": "MAP<STRING, STRING>", "record_path": TEXT}
+    schemas.CRM_REQUEST | AD_ACCOUNT | {
+        "host": TEXT,
+        "endpoint": TEXT,
+        "params": "MAP<STRING, STRING>",
+        "record_path": TEXT,
+    }
 )
 
 
@@ -89,22 +94,22 @@ def crm_requests(run: Run, wanted: Sequence[Feed]) -> DataFrame:
     """A request per slice of each delta feed, per dictionary, and per open task for task histories."""
     accounts = run.read(schemas.CRM_ACCOUNTS)
     planned = [no_rows(run.spark, REQUEST)]
-    for feed in wanted:
-        params = {"entityTypeId": literal(feed.entity_type_id)} if feed.entity_type_id else {}
-        if feed.load_mode == "delta":
-            rows = _crm_slices(run, [feed])
+    for mode in dict.fromkeys(feed.load_mode for feed in wanted):
+        alike, params = [feed for feed in wanted if feed.load_mode == mode], {"'entityTypeId'": "entity_type_id"}
+        if mode == "delta":
+            rows = _crm_slices(run, alike)
             params |= {
-                f"filter[>={feed.delta_field}]": time_text("slice_start"),
-                f"filter[<={feed.delta_field}]": time_text("slice_end"),
-                f"order[{feed.delta_field}]": "'ASC'",
-                "order[ID]": "'ASC'",
+                "concat('filter[>=', delta_field, ']')": time_text("slice_start"),
+                "concat('filter[<=', delta_field, ']')": time_text("slice_end"),
+                "concat('order[', delta_field, ']')": "'ASC'",
+                "'order[ID]'": "'ASC'",
             }
-        elif feed.load_mode == "per_task":
-            rows = _open_tasks(run).join(enabled_feeds(accounts, [feed]), "project_id")
-            params |= {"taskId": "task_id"}
+        elif mode == "per_task":
+            rows = _open_tasks(run).join(enabled_feeds(accounts, alike), "project_id")
+            params |= {"'taskId'": "task_id"}
         else:
-            rows = enabled_feeds(accounts, [feed])
-        planned.append(_as_requests(rows, params, host="url", record_path=literal(feed.record_path)))
+            rows = enabled_feeds(accounts, alike)
+        planned.append(_as_requests(rows, params, host="url"))
     return reduce(DataFrame.union, planned)
 
 
@@ -129,7 +134,7 @@ def ad_requests(run: Run) -> DataFrame:
     planned = (
         _as_requests(
             slices.where(one_of("platform", [platform.name])),
-            params,
+            {literal(name): value for name, value in params.items()},
             feed="platform",
             endpoint=endpoint,
             record_path=literal(platform.record_path),
@@ -164,8 +169,12 @@ def remote_page_fetch(
 
     def land_crm() -> DataFrame:
         # One after the other, as both go to the same portals.
-        changes = land(schemas.CRM_PAGES, crm_requests(run, [feed for feed in crm_feeds if feed.load_mode != "replace"]))
-        whole = land(schemas.DICTIONARY_PAGES, crm_requests(run, [feed for feed in crm_feeds if feed.load_mode == "replace"]))
+        changes = land(
+            schemas.CRM_PAGES, crm_requests(run, [feed for feed in crm_feeds if feed.load_mode != "replace"])
+        )
+        whole = land(
+            schemas.DICTIONARY_PAGES, crm_requests(run, [feed for feed in crm_feeds if feed.load_mode == "replace"])
+        )
         return changes.unionByName(whole, allowMissingColumns=True)
 
     crm, ads = concurrently(spark, land_crm, partial(land, schemas.AD_PAGES, ad_requests(run)))
@@ -187,7 +196,11 @@ def _open_tasks(run: Run) -> DataFrame:
 
 
 def _as_requests(rows: DataFrame, params: dict[str, str], **given: str) -> DataFrame:
-    """Shape rows as requests: each column is ``given``, else taken from the rows, else null."""
-    pairs = ", ".join(f"{literal(name)}, string({value})" for name, value in params.items())
-    values = {name: name for name in rows.columns} | given | {"params": f"map({pairs})"}
+    """Shape rows as requests: each column is ``given``, else taken from the rows, else null.
+
+    The names and values of ``params`` are both expressions. Null parameters are left out.
+    """
+    pairs = ", ".join(f"{name}, string({value})" for name, value in params.items())
+    values = {name: name for name in rows.columns} | given
+    values["params"] = f"map_filter(map({pairs}), (name, value) -> value IS NOT NULL)"
     return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in REQUEST.items()))

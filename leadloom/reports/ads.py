@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.functions.money import total, total_spend
-from leadloom.functions.sql import filled, named, ratio
+from leadloom.functions.sql import filled, named, ratio, struct
 from leadloom.functions.times import month_of
-from leadloom.operators.ad_history import distinct_ad_days
+from leadloom.operators.ad_history import summarise_ad_days
 from leadloom.operators.star import AD_KEY, SCOPE
 from leadloom.run import Run
 from leadloom.session import checkpoint
@@ -13,63 +13,68 @@ from leadloom.session import checkpoint
 _TOTALS = {"impressions": total("impressions"), "clicks": total("clicks"), "spend": total_spend()}
 
 
-def _ad_days(spark: SparkSession, data_dir: str, options: dict) -> DataFrame:
-    return distinct_ad_days(Run(spark, data_dir, **options).read_ad_history())
-
-
 def campaign_daily_performance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily campaign figures with click rate, click cost, trailing seven-day spend and spend to date."""
+    history = Run(spark, data_dir, **options).read_ad_history()
     campaign = [*SCOPE, "campaign_id"]
     calendar = f"PARTITION BY {', '.join(campaign)} ORDER BY unix_date(date)"
-    return (
-        _ad_days(spark, data_dir, options)
-        .where(filled("date"))
-        .groupBy(*campaign, "date")
-        .agg(*named(ads="count(DISTINCT ad_id)", **_TOTALS))
-        .selectExpr(
+
+    def daily(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy(*campaign, "date").agg(*named(ads="count(DISTINCT ad_id)", **_TOTALS))
+        return days.selectExpr(
             "*",
             f"{ratio('clicks', 'impressions')} AS ctr",
             f"{ratio('spend', 'clicks')} AS cpc",
             f"CAST(sum(spend) OVER ({calendar} RANGE 6 PRECEDING) AS DECIMAL(29,6)) AS spend_7d",
             f"CAST(sum(spend) OVER ({calendar} ROWS UNBOUNDED PRECEDING) AS DECIMAL(29,6)) AS spend_to_date",
         )
-    )
+
+    return summarise_ad_days(history.where(filled("date")), campaign, daily)
 
 
 def ad_spend_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Agency-wide totals (``depth`` 0) with subtotals by project, platform, account and month (1 to 4)."""
+    history = Run(spark, data_dir, **options).read_ad_history()
     levels = [*SCOPE, "account_id", "month"]
-    per_ad = (
-        _ad_days(spark, data_dir, options)
-        .selectExpr("*", f"{month_of('date')} AS month")
-        .groupBy(*levels, "ad_id")
-        .agg(*named(ad_platform="platform", **_TOTALS))
-    )
-    depth = f"{len(levels)} - bit_count(grouping_id())"
-    return (
-        per_ad.rollup(*levels)
-        .agg(*named(depth=depth, ads="count(DISTINCT ad_platform, ad_id)", **_TOTALS))
-        .select("depth", *levels, "ads", *_TOTALS)
-    )
+
+    def per_ad(rows: DataFrame) -> DataFrame:
+        """Each ad's share of every subtotal, so that counting these rows counts distinct ads."""
+        months = rows.groupBy(*AD_KEY, "account_id", *named(month=month_of("date"))).agg(*named(**_TOTALS))
+        subtotal = struct(*(f"IF(depth > {place}, {name}, NULL) AS {name}" for place, name in enumerate(levels)))
+        return (
+            months.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
+            .groupBy("platform", "ad_id", "depth", *named(subtotal=subtotal))
+            .agg(*named(**_TOTALS))
+        )
+
+    shares = summarise_ad_days(history, ["platform", "ad_id"], per_ad).select("depth", "subtotal.*", "ad_id", *_TOTALS)
+    # The grand total exists even when the history is empty.
+    shares = shares.unionByName(spark.sql("SELECT 0 AS depth"), allowMissingColumns=True)
+    return shares.groupBy("depth", *levels).agg(*named(ads="count(ad_id)", **_TOTALS))
 
 
 def top_ads_monthly(spark: SparkSession, data_dir: str, places: int = 10, **options) -> DataFrame:
     """The most expensive ads per project, platform and month, with their first name and share of spend."""
+    history = Run(spark, data_dir, **options).read_ad_history()
     board = [*SCOPE, "month"]
-    ads = (
-        _ad_days(spark, data_dir, options)
-        .where(filled(*AD_KEY, "date"))
-        .groupBy(*AD_KEY, *named(month=month_of("date")))
-        .agg(*named(spend=total_spend(), clicks=total("clicks"), first_row="min(struct(ingest_seq, ad_name))"))
-    )
-    ads = checkpoint(ads)
+
+    def monthly(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*AD_KEY, *named(month=month_of("date")))
+            .agg(*named(spend=total_spend(), clicks=total("clicks"), first="min(struct(ingest_seq, ad_name))"))
+            .selectExpr("* EXCEPT (first)", f"(min(first) OVER (PARTITION BY {', '.join(AD_KEY)})).ad_name AS ad_name")
+        )
+
+    ads = checkpoint(summarise_ad_days(history.where(filled("ad_id", "date")), AD_KEY, monthly))
     # Spark keeps only the leading rows of each input partition before it shuffles for a limited rank.
     place = f"row_number() OVER (PARTITION BY {', '.join(board)} ORDER BY spend DESC, ad_id)"
-    leaders = ads.selectExpr("*", f"{place} AS place").where(f"place <= {places}")
     return (
-        leaders.join(ads.groupBy(*board).agg(*named(all_spend="sum(spend)")), board)
-        .join(ads.groupBy(*AD_KEY).agg(*named(ad_name="min(first_row).ad_name")), list(AD_KEY))
-        .selectExpr(*board, "place", "ad_id", "ad_name", "spend", "clicks", f"{ratio('spend', 'all_spend')} AS spend_share")
+        ads.selectExpr("*", f"{place} AS place")
+        .where(f"place <= {places}")
+        .join(ads.groupBy(*board).agg(*named(all_spend="sum(spend)")), board)
+        .selectExpr(
+            *board, "place", "ad_id", "ad_name", "spend", "clicks", f"{ratio('spend', 'all_spend')} AS spend_share"
+        )
     )
 
 
@@ -80,16 +85,21 @@ def ad_spend_anomalies(
 
     Days without a row are no zeros, and at least ``min_days`` must be present.
     """
-    before = f"PARTITION BY {', '.join(AD_KEY)} ORDER BY unix_date(date) RANGE BETWEEN {window_days} PRECEDING AND 1 PRECEDING"
+    history = Run(spark, data_dir, **options).read_ad_history()
+    calendar = f"PARTITION BY {', '.join(AD_KEY)} ORDER BY unix_date(date)"
+    baseline = f"collect_list(spend) OVER ({calendar} RANGE BETWEEN {window_days} PRECEDING AND 1 PRECEDING)"
+
+    def with_baseline(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*AD_KEY, "date").agg(*named(spend=total_spend())).selectExpr("*", f"{baseline} AS baseline")
+
+    # Twice the median stays decimal, so the comparison is exact.
+    middle_sum = "get(sorted, int((baseline_days - 1) / 2)) + get(sorted, int(baseline_days / 2))"
     return (
-        _ad_days(spark, data_dir, options)
-        .where(filled("ad_id", "date", "spend"))
-        .groupBy(*AD_KEY, "date")
-        .agg(*named(spend=total_spend()))
-        .selectExpr("*", f"collect_list(spend) OVER ({before}) AS baseline")
+        summarise_ad_days(history.where(filled("ad_id", "date", "spend")), AD_KEY, with_baseline)
         .where(f"size(baseline) >= {min_days} AND spend > {factor} * array_min(baseline)")
         .selectExpr("* EXCEPT (baseline)", "size(baseline) AS baseline_days", "sort_array(baseline) AS sorted")
-        .selectExpr("* EXCEPT (sorted)", "get(sorted, int((baseline_days - 1) / 2)) + get(sorted, int(baseline_days / 2)) AS middle_sum")
+        .selectExpr("* EXCEPT (sorted)", f"{middle_sum} AS middle_sum")
         .where(f"middle_sum > 0 AND 2 * spend > {factor} * middle_sum")
-        .selectExpr("* EXCEPT (middle_sum)", "double(middle_sum) / 2 AS median_spend", f"{ratio('spend', 'median_spend')} AS ratio")
+        .selectExpr("* EXCEPT (middle_sum)", "double(middle_sum) / 2 AS median_spend")
+        .selectExpr("*", f"{ratio('spend', 'median_spend')} AS ratio")
     )

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom import schemas
 from leadloom.functions.sql import filled, literal, named
 from leadloom.functions.times import month_of, seconds_between, time_text
+from leadloom.operators.groups import Groups, by_group, previous
 from leadloom.operators.medians import median_seconds
-from leadloom.operators.ordered import Groups, previous
 from leadloom.operators.periods import periods
 from leadloom.operators.star import AD_KEY
 from leadloom.operators.tasks import IS_CLOSING, IS_STATUS_CHANGE, TASK_KEY
@@ -19,8 +19,11 @@ def ad_name_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The dated periods in which each ad had one ad name and campaign name."""
     names = ["ad_name", "campaign_name"]
     history = Run(spark, data_dir, **options).read_ad_history().where(filled("ad_id", "date", *names))
-    days = greatest_rows(history, [*AD_KEY, "date"], ["ingest_seq"], names)
-    return periods(days, Groups(AD_KEY), "date", names).withColumnRenamed("observations", "days_seen")
+
+    def renames(rows: DataFrame, _: Groups) -> DataFrame:
+        return periods(greatest_rows(rows, [*AD_KEY, "date"], ["ingest_seq"], names), Groups(AD_KEY), "date", names)
+
+    return by_group(history, AD_KEY, renames).withColumnRenamed("observations", "days_seen")
 
 
 def lead_field_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -28,19 +31,23 @@ def lead_field_changes(spark: SparkSession, data_dir: str, **options) -> DataFra
     staging = Run(spark, data_dir, **options).read(schemas.LEADS_STAGING)
     edit = [*ENTITY, "date_modify", "modify_by_id"]
     fields = schemas.without(schemas.LEAD, *edit)
-    texts = (time_text(name, "T") if kind == schemas.TIME else f"string({name})" for name, kind in fields.items())
-    versions = distinct_changes(staging, schemas.LEAD).selectExpr(*edit, f"array({', '.join(texts)}) AS new")
-    compared = f"inline(arrays_zip(array({', '.join(map(literal, fields))}), old, new)) AS (field, old_value, new_value)"
+    texts = [time_text(name, "T") if kind == schemas.TIME else f"string({name})" for name, kind in fields.items()]
+    names = ", ".join(map(literal, fields))
+    compared = f"inline(arrays_zip(array({names}), old, new)) AS (field, old_value, new_value)"
+
+    def with_previous(staged: DataFrame, leads: Groups) -> DataFrame:
+        versions = distinct_changes(staged, schemas.LEAD).selectExpr(*edit, f"array({', '.join(texts)}) AS new")
+        return leads.scan(versions, ["date_modify"], old=previous("new"))
+
     return (
-        Groups.sampled(staging.where(filled("id")), ENTITY)
-        .scan(versions, ["date_modify"], old=previous("new"))
+        by_group(staging.where(filled("id")), ENTITY, with_previous)
         .selectExpr(*ENTITY, "date_modify", compared, "modify_by_id")
         .where("NOT old_value <=> new_value")
     )
 
 
 def task_cycle_times(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Per project and starting month: how many tasks closed and reopened, and the exact mean and median time to close."""
+    """Per project and starting month: tasks closed and reopened, and the exact mean and median time to close."""
     cohort = ["project_id", "month"]
     changes = Run(spark, data_dir, **options).read(schemas.TASK_HISTORY)
     tasks = checkpoint(
@@ -60,6 +67,11 @@ def task_cycle_times(spark: SparkSession, data_dir: str, **options) -> DataFrame
         )
     )
     counts = tasks.groupBy(*cohort).agg(
-        *named(tasks="count(*)", closed_tasks="count(seconds)", reopened_tasks="count_if(is_reopened)", mean_seconds="avg(seconds)")
+        *named(
+            tasks="count(*)",
+            closed_tasks="count(seconds)",
+            reopened_tasks="count_if(is_reopened)",
+            mean_seconds="avg(seconds)",
+        )
     )
     return counts.join(median_seconds(tasks, cohort), cohort, "left")

@@ -9,8 +9,8 @@ from leadloom.functions.money import amount, total_amount
 from leadloom.functions.sql import filled, literal, named, one_of
 from leadloom.functions.text import joined
 from leadloom.functions.times import day_of, month_of
+from leadloom.operators.groups import Groups, by_group, following
 from leadloom.operators.joins import join_on_equal
-from leadloom.operators.ordered import Groups, following
 from leadloom.operators.tasks import IS_CLOSING, TASK_KEY
 from leadloom.operators.versions import ENTITY, VERSION_RANK, greatest_rows, latest_versions
 from leadloom.plans.dictionaries import EnumFields, newest_dictionary_pages
@@ -81,11 +81,14 @@ def deals_month_end_snapshots(
         .selectExpr("*", f"greatest({month_of('date_modify')}, {month_of(literal(first_month))}) AS month")
         .where(f"month <= {last_month}")
     )
-    standing = greatest_rows(changes, [*ENTITY, "month"], VERSION_RANK, ["stage_id", "opportunity"])
     months = f"sequence(month, coalesce(add_months(next_month, -1), {last_month}), INTERVAL 1 MONTH)"
+
+    def stays(rows: DataFrame, _: Groups) -> DataFrame:
+        standing = greatest_rows(rows, [*ENTITY, "month"], VERSION_RANK, ["stage_id", "opportunity"])
+        return Groups(ENTITY).scan(standing, ["month"], next_month=following("month"))
+
     return (
-        Groups(ENTITY)
-        .scan(standing, ["month"], next_month=following("month"))
+        by_group(changes, ENTITY, stays)
         .selectExpr("project_id", "stage_id", f"{amount()} AS amount", f"explode({months}) AS month")
         .groupBy("project_id", *named(month_end="last_day(month)"), "stage_id")
         .agg(*named(deals="count(*)", total_amount=total_amount()))
@@ -97,15 +100,22 @@ def deal_enum_attributes(spark: SparkSession, data_dir: str, fields: EnumFields
     run = Run(spark, data_dir, **options)
     wanted = list(dict.fromkeys(field.lower() for group in fields.values() for field in group))
     choices = ", ".join(
-        f"transform({crm_records.item_ids(field)}, item -> struct({literal(field)} AS field, item AS item))" for field in wanted
+        f"transform({crm_records.item_ids(field)}, item -> struct({literal(field)} AS field, item AS item))"
+        for field in wanted
     )
     typed = {name: kind for name, kind in feeds.DEALS.fields.items() if kind != TEXT}
     records = crm_records.crm_records(
         run.read(schemas.CRM_PAGES), feeds.DEALS, crm_records.columns(typed) | {"choices": Field(f"concat({choices})")}
     )
-    newest = greatest_rows(well_formed(records).where(filled("id")), ENTITY, ["date_modify", "page_id", "position"], ["choices"])
-    items = crm_records.enum_items(crm_records.field_metadata_records(newest_dictionary_pages(run, feeds.CUSTOM_FIELDS)))
-    labels = items.selectExpr("project_id", "lower(uf_id) AS field", "id AS item", "name").where(one_of("field", wanted))
+    newest = greatest_rows(
+        well_formed(records).where(filled("id")), ENTITY, ["date_modify", "page_id", "position"], ["choices"]
+    )
+    items = crm_records.enum_items(
+        crm_records.field_metadata_records(newest_dictionary_pages(run, feeds.CUSTOM_FIELDS))
+    )
+    labels = items.selectExpr(
+        "project_id", "lower(uf_id) AS field", "id AS item", "name"
+    ).where(one_of("field", wanted))
 
     # The labels gathered for a deal are those of a single record.
     def label_list(group: tuple[str, ...]) -> str:
@@ -137,7 +147,12 @@ def deal_task_summary(spark: SparkSession, data_dir: str, **options) -> DataFram
         .distinct()
     )
     per_deal = join_on_equal(links, tasks, TASK_KEY, "left").groupBy("project_id", "link").agg(
-        *named(tasks="count(*)", open_tasks="count_if(closed IS NULL)", deadline_changes="sum(moved)", last_closed="max(closed)")
+        *named(
+            tasks="count(*)",
+            open_tasks="count_if(closed IS NULL)",
+            deadline_changes="sum(moved)",
+            last_closed="max(closed)",
+        )
     )
     return (
         latest_versions(run.read(schemas.DEALS_STAGING), ["stage_id"])

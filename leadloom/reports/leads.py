@@ -8,8 +8,8 @@ from leadloom.functions.sql import filled, named
 from leadloom.functions.stages import is_won
 from leadloom.functions.text import tidy
 from leadloom.functions.times import week_of
+from leadloom.operators.groups import Groups, by_group, remaining_sum, running_max, running_min, running_sum
 from leadloom.operators.joins import join_on_equal
-from leadloom.operators.ordered import Groups, remaining_sum, running_max, running_min, running_sum
 from leadloom.operators.versions import latest_versions
 from leadloom.run import Run
 from leadloom.session import checkpoint
@@ -90,24 +90,28 @@ def deal_touch_attribution(spark: SparkSession, data_dir: str, **options) -> Dat
         f"coalesce({tidy('utm_source')}, 'none') AS source",
     )
     won = join_on_equal(deals_from_leads(run).where("is_won AND amount IS NOT NULL"), leads, LEAD_KEY)
-    touches = leads.selectExpr(*person, "date_create AS time", "false AS is_deal", "lead_id AS id", "source", "NULL AS amount")
+    touches = leads.selectExpr(
+        *person, "date_create AS time", "false AS is_deal", "lead_id AS id", "source", "NULL AS amount"
+    )
     sales = won.selectExpr(*person, "deal_created", "true", "deal_id", "NULL", "amount")
     timeline = checkpoint(touches.union(sales).where(filled("time")))
 
-    people, order = Groups.sampled(timeline, person), ["time", "is_deal", "id"]
-    touch = "IF(is_deal, NULL, struct(time, id, source))"
-    looked_back = people.scan(
-        timeline, order, earlier=running_sum("IF(is_deal, 0, 1)"), first=running_min(touch), last=running_max(touch)
-    )
-    looked_ahead = people.scan(
-        looked_back.where("earlier > 0"),
-        order,
-        later=remaining_sum("IF(is_deal, 1, 0)"),
-        share=remaining_sum("CAST(amount AS DOUBLE) / earlier"),
-    )
+    def look_both_ways(rows: DataFrame, people: Groups) -> DataFrame:
+        order, touch = ["time", "is_deal", "id"], "IF(is_deal, NULL, struct(time, id, source))"
+        back = people.scan(
+            rows, order, earlier=running_sum("int(NOT is_deal)"), first=running_min(touch), last=running_max(touch)
+        )
+        return people.scan(
+            back.where("earlier > 0"),
+            order,
+            later=remaining_sum("int(is_deal)"),
+            share=remaining_sum("double(amount) / earlier"),
+        )
+
     credits = "IF(is_deal, map('first', first.source, 'last', last.source), map('share', source))"
     return (
-        looked_ahead.where("later > 0")
+        by_group(timeline, person, look_both_ways)
+        .where("later > 0")
         .selectExpr("project_id", "amount", "later", "share", f"explode({credits}) AS (rule, source)")
         .groupBy("project_id", "source")
         .agg(
@@ -123,7 +127,9 @@ def deal_touch_attribution(spark: SparkSession, data_dir: str, **options) -> Dat
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find the search terms behind about 1% or more of a project's leads. The long tail stays in a sketch."""
-    terms = current_leads(Run(spark, data_dir, **options), "utm_term").selectExpr("project_id", f"{tidy('utm_term')} AS term")
+    terms = current_leads(Run(spark, data_dir, **options), "utm_term").selectExpr(
+        "project_id", f"{tidy('utm_term')} AS term"
+    )
     top = f"approx_top_k(term, {int(1 / _FREQUENT_SHARE) * 2}, {_TRACKED_TERMS})"
     return (
         terms.where(filled("term"))

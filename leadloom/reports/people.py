@@ -6,8 +6,8 @@ from leadloom import schemas
 from leadloom.functions.sql import filled, named
 from leadloom.functions.text import tidy
 from leadloom.operators.components import smallest_connected
+from leadloom.operators.groups import by_group, running_min, running_sum
 from leadloom.operators.joins import join_on_equal
-from leadloom.operators.ordered import Groups, running_min, running_sum
 from leadloom.operators.versions import ENTITY, latest_versions
 from leadloom.run import Run
 from leadloom.session import checkpoint
@@ -34,7 +34,10 @@ def earlier_namesakes(leads: DataFrame) -> DataFrame:
       meet in every such file, so they are taken off again once per letter.
     """
     people = leads.selectExpr(
-        *ENTITY, f"{tidy('name')} AS name", "nullif(left(birthdate, 10), '') AS born", f"{tidy('last_name')} AS last_name"
+        *ENTITY,
+        f"{tidy('name')} AS name",
+        "nullif(left(birthdate, 10), '') AS born",
+        f"{tidy('last_name')} AS last_name",
     ).where(filled("name", "born", "last_name"))
     shared = people.groupBy(*_NAMESAKES).count().where("count > 1").drop("count")
     candidates = checkpoint(join_on_equal(people, shared, _NAMESAKES, "left_semi"))
@@ -51,13 +54,14 @@ def earlier_namesakes(leads: DataFrame) -> DataFrame:
     filed = candidates.selectExpr("*", f"{shortened} AS shortened").selectExpr(
         *_NAMESAKES, "id", "size(shortened) AS letters", f"inline({files})"
     )
-    counted = Groups.sampled(filed, [*_NAMESAKES, "spelling", "gap"]).scan(
-        filed,
-        ["id"],
-        seen=running_sum("1"),
-        first_seen=running_min("id"),
-        wholes=running_sum("int(is_whole)"),
-        first_whole=running_min("IF(is_whole, id, NULL)"),
+    counts = {
+        "seen": running_sum("1"),
+        "first_seen": running_min("id"),
+        "wholes": running_sum("int(is_whole)"),
+        "first_whole": running_min("IF(is_whole, id, NULL)"),
+    }
+    counted = by_group(
+        filed, [*_NAMESAKES, "spelling", "gap"], lambda rows, groups: groups.scan(rows, ["id"], **counts)
     )
     matches = "CASE WHEN is_whole THEN seen - 1 - letters * (wholes - 1) WHEN gap = 0 THEN wholes ELSE seen - 1 END"
     return (

@@ -9,10 +9,10 @@ from leadloom.functions.money import amount
 from leadloom.functions.sql import filled, literal, named, ratio, struct
 from leadloom.functions.stages import WON, is_open
 from leadloom.functions.times import day_of, month_of
+from leadloom.operators.groups import Groups, by_group, following, running_max, running_sum
 from leadloom.operators.medians import median_seconds
 from leadloom.operators.moves import DEAL_KEY, MOVE_ORDER, moves_with_next, usable_events
-from leadloom.operators.ordered import Groups, following, running_max, running_sum
-from leadloom.operators.versions import distinct_changes, greatest_rows
+from leadloom.operators.versions import VERSION_RANK, greatest_rows
 from leadloom.run import Run
 from leadloom.session import checkpoint
 from leadloom.settings import CRM_BACKFILL_START
@@ -54,7 +54,9 @@ def stage_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         deals.selectExpr("project_id", "cohort", "is_won", "posexplode(stages) AS (place, stage_id)")
         .groupBy("project_id", "cohort", "stage_id")
         .agg(*named(deals_reached="count(*)", deals_won="count_if(is_won)", counted_here="count_if(place = 0)"))
-        .selectExpr("* EXCEPT (counted_here)", "sum(counted_here) OVER (PARTITION BY project_id, cohort) AS cohort_deals")
+        .selectExpr(
+            "* EXCEPT (counted_here)", "sum(counted_here) OVER (PARTITION BY project_id, cohort) AS cohort_deals"
+        )
         .selectExpr("*", f"{ratio('deals_reached', 'cohort_deals')} AS reach_rate")
     )
 
@@ -70,12 +72,15 @@ def open_deals_daily(
     run = Run(spark, data_dir, **options)
     first, last = literal(first_day), literal(run.today)
     events = usable_events(run.read(schemas.DEAL_EVENTS_STAGING)).selectExpr("*", f"{day_of('created_time')} AS day")
-    standing = greatest_rows(events.where(f"day <= {last}"), [*DEAL_KEY, "day"], MOVE_ORDER, ["stage_id", "stage_semantic_id"])
     arrival = f"struct(greatest(day, {first}) AS day, 1 AS change, day >= {first} AS is_entry)"
     departure = f"struct(coalesce(next_day, {last} + 1) AS day, -1 AS change, false AS is_entry)"
+
+    def stays(rows: DataFrame, _: Groups) -> DataFrame:
+        standing = greatest_rows(rows, [*DEAL_KEY, "day"], MOVE_ORDER, ["stage_id", "stage_semantic_id"])
+        return Groups(DEAL_KEY).scan(standing, ["day"], next_day=following("day"))
+
     changes = (
-        Groups(DEAL_KEY)
-        .scan(standing, ["day"], next_day=following("day"))
+        by_group(events.where(f"day <= {last}"), DEAL_KEY, stays)
         .where(f"{is_open()} AND (next_day IS NULL OR next_day > {first})")
         .selectExpr("project_id", "stage_id", f"inline(array({arrival}, {departure}))")
         .groupBy("project_id", "stage_id", "day")
@@ -85,7 +90,9 @@ def open_deals_daily(
         Groups(["project_id", "stage_id"])
         .scan(changes, ["day"], open_deals=running_sum("change"), next_day=following("day"))
         .where("open_deals > 0")
-        .selectExpr("project_id", "stage_id", "open_deals", "entered", "posexplode(sequence(day, next_day - 1)) AS (age, day)")
+        .selectExpr(
+            "project_id", "stage_id", "open_deals", "entered", "posexplode(sequence(day, next_day - 1)) AS (age, day)"
+        )
         .selectExpr("project_id", "day", "stage_id", "open_deals", "IF(age = 0, entered, 0) AS entered_today")
     )
 
@@ -97,21 +104,31 @@ def stage_moves_with_amount(spark: SparkSession, data_dir: str, **options) -> Da
     than one version.
     """
     run = Run(spark, data_dir, **options)
-    events, staging = run.read(schemas.DEAL_EVENTS_STAGING), run.read(schemas.DEALS_STAGING)
-    versions = distinct_changes(staging, ["opportunity"]).selectExpr(
+    moves = usable_events(run.read(schemas.DEAL_EVENTS_STAGING)).selectExpr("*", "1 AS moves")
+    versions = run.read(schemas.DEALS_STAGING).where(filled("id", "date_modify")).selectExpr(
         "project_id",
         "string(id) AS owner_id",
         "date_modify AS created_time",
         "0 AS moves",
-        f"struct(date_modify AS version_time, {amount()} AS amount) AS version",
+        f"{struct(*VERSION_RANK, f'{amount()} AS amount')} AS version",
     )
-    timeline = usable_events(events).distinct().selectExpr("*", "1 AS moves").unionByName(versions, allowMissingColumns=True)
-    deals = Groups.sampled(events.select(*DEAL_KEY).union(staging.selectExpr("project_id", "string(id)")), DEAL_KEY)
     order = ["created_time", "moves", *MOVE_ORDER[1:]]
+
+    def follow(rows: DataFrame, deals: Groups) -> DataFrame:
+        timeline = rows.groupBy(*DEAL_KEY, *order).agg(*named(version="max(version)"))
+        return deals.scan(timeline, order, move_no=running_sum("moves"), in_force=running_max("version"))
+
     return (
-        deals.scan(timeline, order, move_no=running_sum("moves"), in_force=running_max("version"))
+        by_group(moves.unionByName(versions, allowMissingColumns=True), DEAL_KEY, follow)
         .where("moves = 1")
-        .selectExpr(*DEAL_KEY, "CAST(move_no AS INT) AS move_no", "created_time", "stage_id", "in_force.*")
+        .selectExpr(
+            *DEAL_KEY,
+            "CAST(move_no AS INT) AS move_no",
+            "created_time",
+            "stage_id",
+            "in_force.date_modify AS version_time",
+            "in_force.amount",
+        )
     )
 
 
@@ -121,8 +138,15 @@ def approx_stage_duration_quantiles(spark: SparkSession, data_dir: str, **option
         moves_with_next(_events(spark, data_dir, options))
         .where(filled("seconds"))
         .groupBy("project_id", "stage_id")
-        .agg(*named(stays="count(*)", quantiles=f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"))
+        .agg(
+            *named(
+                stays="count(*)", quantiles=f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+            )
+        )
         .selectExpr(
-            "* EXCEPT (quantiles)", "quantiles[0] AS p50_seconds", "quantiles[1] AS p90_seconds", "quantiles[2] AS p99_seconds"
+            "* EXCEPT (quantiles)",
+            "quantiles[0] AS p50_seconds",
+            "quantiles[1] AS p90_seconds",
+            "quantiles[2] AS p99_seconds",
         )
     )

@@ -1,6 +1,8 @@
 """What every job is given: its inputs, its output root and the time of the run."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from leadloom import schemas
 from leadloom.feeds import PLATFORMS, Platform
 from leadloom.functions.sql import literal, one_of
 from leadloom.schemas import TableSpec
-from leadloom.session import apply_defaults, shared_folder
+from leadloom.session import apply_defaults, cached, shared_folder
 from leadloom.settings import DEFAULT_RUN_TIME, SETTLING_TIME
 from leadloom.sinks.folders import OutputFolder
 from leadloom.sinks.tables import Table
@@ -96,6 +98,13 @@ class Run:
         names = {"platform": "feed", "project_id": "project", "project_name": "project"}
         self.table(schemas.QUARANTINE).append(self.stamped(rejects.withColumnsRenamed(names)), label)
 
+    @contextmanager
+    def screened(self, records: DataFrame, label: str) -> Iterator[DataFrame]:
+        """Parse ``records`` once: ``quarantine`` the bad ones, and keep them all cached for the block."""
+        with cached(records):
+            self.quarantine(records, label)
+            yield records
+
     def _table(self, spec: TableSpec) -> Table:
         path = f"{self.output}/{spec.name}"
         return Table(self.spark, path, spec, lambda: read_input(self.spark, self.data_dir, spec))

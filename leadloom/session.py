@@ -1,5 +1,6 @@
 """Session settings, the shared scratch folder, and helpers for reusing and overlapping work."""
 
+import math
 import sys
 import tempfile
 import threading
@@ -23,6 +24,7 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _SCRATCH_LOCK = threading.Lock()
 
 
@@ -47,6 +49,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """The most tasks that Spark would use to read the files behind ``rows``, judging by their size."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return math.ceil(stored_bytes / _SMALLEST_SPLIT_BYTES)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if their files are too small to be split that far.
+
+    Compressed documents take far longer to parse than to read. A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if not rows.isStreaming and scan_tasks(rows) < cores else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -71,7 +71,9 @@ class OutputFolder:
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         markers = filter(None, map(_MARKER.fullmatch, Location(self.spark, f"{self.path}/_commits").names()))
-        return sorted(Commit(int(each["number"]), each["mode"], each["label"], self._folder(each[0])) for each in markers)
+        return sorted(
+            Commit(int(each["number"]), each["mode"], each["label"], self._folder(each[0])) for each in markers
+        )
 
     def current(self) -> list[Commit]:
         """The writes that make up the content: the last replacement and the appends since."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom import schemas
 from leadloom.functions.parsing import archive_value
 from leadloom.functions.sql import literal, struct
+from leadloom.session import spread
 from leadloom.sources.pages import evaluated_once
 
 FILE = ("file_id", "project_name", "platform")
@@ -60,7 +61,8 @@ def archive_cells(files: DataFrame) -> DataFrame:
         WHEN size(cells) != width THEN 'cell_count' END"""
     texts = (f"nullif({_unquoted(f'get(cells, places.{name})')}, '') AS {name}" for name in LINE_COLUMNS)
     return (
-        files.selectExpr(*FILE, f"{lines} AS lines")
+        spread(files)
+        .selectExpr(*FILE, f"{lines} AS lines")
         .selectExpr("*", f"transform({_cells(header)}, cell -> {_unquoted('cell')}) AS header")
         .selectExpr(*FILE, "lines", "size(header) AS width", f"{places} AS places")
         .selectExpr(*FILE, "width", "places", "posexplode_outer(lines) AS (line_no, line)")
@@ -78,6 +80,8 @@ def archive_lines(files: DataFrame) -> DataFrame:
     return (
         archive_cells(files)
         .selectExpr("*", f"explode(array({values})) AS typed")
-        .selectExpr(*FILE, "line_no", "typed.*", f"coalesce(reason, IF({unreadable}, 'bad_value', NULL)) AS reason", "raw")
+        .selectExpr(
+            *FILE, "line_no", "typed.*", f"coalesce(reason, IF({unreadable}, 'bad_value', NULL)) AS reason", "raw"
+        )
         .selectExpr("* EXCEPT (raw)", "IF(reason IS NULL, NULL, raw) AS raw")
     )

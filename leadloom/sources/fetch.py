@@ -53,7 +53,9 @@ class FetchPolicy:
     lanes: int = 8
 
 
-def fetch_pages(requests: DataFrame, connect: Callable[[], Client], columns: Schema, policy: FetchPolicy, first_id: int) -> DataFrame:
+def fetch_pages(
+    requests: DataFrame, connect: Callable[[], Client], columns: Schema, policy: FetchPolicy, first_id: int
+) -> DataFrame:
     """One row of ``columns`` per attempt, with ids from ``first_id``. Each task calls ``connect`` once."""
     tasks = shuffle_partitions(requests.sparkSession)
     schema = StructType.fromDDL(ddl(columns))

@@ -19,6 +19,7 @@ from leadloom.functions import json
 from leadloom.functions.parsing import service_value
 from leadloom.functions.sql import literal, one_of, struct
 from leadloom.schemas import TEXT
+from leadloom.session import spread
 
 HTTP_OK = 200
 WELL_FORMED = "position >= 0 AND reason IS NULL"
@@ -82,7 +83,8 @@ def open_pages(pages: DataFrame, record_paths: Mapping[str, str], feed_column: s
         WHEN records IS NULL THEN IF({json.is_valid("body")}, 'no_records', 'invalid_json') END"""
     spent = ", ".join(f"_parsed_{number}" for number in range(len(paths)))
     return (
-        pages.selectExpr("*", *parsed)
+        spread(pages)
+        .selectExpr("*", *parsed)
         .selectExpr(f"* EXCEPT ({spent})", evaluated_once(f"CASE {' '.join(contents)} END"))
         .selectExpr("*", f"{failure} AS failure")
     )

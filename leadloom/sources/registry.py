@@ -42,6 +42,7 @@ def enabled_feeds(accounts: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             "target_table": feed.table.name,
             "delta_field": feed.delta_field,
             "endpoint": feed.endpoint,
+            "record_path": feed.record_path,
             "entity_type_id": feed.entity_type_id,
         }
         for feed in feeds

@@ -20,7 +20,14 @@ LIVE_DEALS = TableSpec("live_deals", schemas.DEALS_STAGING.columns | {"versions_
 SIGHTINGS = TableSpec("lead_and_deal_sightings", _SIGHTING | {"day": DATE})
 MATCHES = TableSpec(
     "lead_deal_matches",
-    {"project_id": TEXT, "deal_id": LONG, "lead_id": LONG, "lead_created": TIME, "deal_created": TIME, "wait_seconds": LONG},
+    {
+        "project_id": TEXT,
+        "deal_id": LONG,
+        "lead_id": LONG,
+        "lead_created": TIME,
+        "deal_created": TIME,
+        "wait_seconds": LONG,
+    },
 )
 
 
@@ -44,7 +51,11 @@ def stream_lead_deal_match(spark: SparkSession, data_dir: str, max_days: int = 3
     run = Run(spark, data_dir, **options)
     sightings, matches = run.table(SIGHTINGS), run.table(MATCHES)
     leads = read_stream(run, schemas.LEADS_STAGING).selectExpr("project_id", "id", "bigint(NULL)", "date_create")
-    deals = read_stream(run, schemas.DEALS_STAGING).where(filled("id")).select("project_id", "lead_id", "id", "date_create")
+    deals = (
+        read_stream(run, schemas.DEALS_STAGING)
+        .where(filled("id"))
+        .select("project_id", "lead_id", "id", "date_create")
+    )
     both = leads.union(deals).toDF(*_SIGHTING).where(filled("project_id", "lead_id", "created"))
 
     def pairs(with_deals: DataFrame, with_leads: DataFrame) -> DataFrame:

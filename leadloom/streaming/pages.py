@@ -42,9 +42,8 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, **options) -> DataFra
     }
 
     def ingest(feed: Feed, pages: DataFrame, label: str) -> None:
-        with cached(crm_records(pages, feed)) as records:
-            append = partial(tables[feed.name].append, run.stamped(well_formed(records)), label)
-            concurrently(spark, append, partial(run.quarantine, records, f"{label}-{feed.name}"))
+        with run.screened(crm_records(pages, feed), f"{label}-{feed.name}") as records:
+            tables[feed.name].append(run.stamped(well_formed(records)), label)
 
     def apply(batch: DataFrame, label: str) -> None:
         with cached(enabled_pages(batch, run.read(schemas.CRM_ACCOUNTS), *feeds.CORE_DELTA_FEEDS)) as pages:
@@ -69,9 +68,8 @@ def _upsert_records(run: Run, table: KeyedTable, start: DataFrame, records: Data
     table.table.start(lambda: start.selectExpr("*", "NULL AS page_id", "NULL AS position"))
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            upsert = partial(table.upsert, well_formed(batch).where(is_usable), label)
-            concurrently(run.spark, upsert, partial(run.quarantine, batch, label))
+        with run.screened(batch, label):
+            table.upsert(well_formed(batch).where(is_usable), label)
 
     catch_up(run, table.table.spec.name, records, apply)
     return table.read().drop("position")
@@ -93,7 +91,9 @@ def stream_social_day_upsert(spark: SparkSession, data_dir: str, **options) -> D
     last_landed = partial(greatest_rows, keys=_AD_DAY_KEY, rank=list(RECORD_PLACE), columns=LIVE_SOCIAL_DAYS.columns)
     pages = registered_ad_pages(read_stream(run, schemas.AD_PAGES), run.read(schemas.AD_ACCOUNTS))
     history = run.read_ad_history(feeds.SOCIAL).where(filled(*_AD_DAY_KEY))
-    stored = greatest_rows(history, _AD_DAY_KEY, ["ingest_seq"], schemas.without(LIVE_SOCIAL_DAYS.columns, *RECORD_PLACE))
+    stored = greatest_rows(
+        history, _AD_DAY_KEY, ["ingest_seq"], schemas.without(LIVE_SOCIAL_DAYS.columns, *RECORD_PLACE)
+    )
     table = KeyedTable(run.table(LIVE_SOCIAL_DAYS), last_landed)
     return _upsert_records(run, table, stored, ad_records(pages, feeds.SOCIAL), filled(*_AD_DAY_KEY))
 

@@ -24,9 +24,13 @@ _COUNTED = {
 LIVE_EVENTS = TableSpec("live_stage_events", STAGE_EVENT)
 STAGE_COUNTS = TableSpec("live_stage_counts", _COUNT_KEY | dict.fromkeys(_COUNTED, LONG))
 LAST_MOVES = TableSpec(
-    "live_last_moves", pick(STAGE_EVENT, *DEAL_KEY, "created_time", "stage_id", "stage_semantic_id") | {"event_no": LONG}
+    "live_last_moves", pick(
+        STAGE_EVENT, *DEAL_KEY, "created_time", "stage_id", "stage_semantic_id"
+    ) | {"event_no": LONG}
+)
+STALLED_DEALS = TableSpec(
+    "stalled_deals", pick(STAGE_EVENT, *DEAL_KEY, "stage_id") | {"since": TIME, "idle_seconds": LONG}
 )
-STALLED_DEALS = TableSpec("stalled_deals", pick(STAGE_EVENT, *DEAL_KEY, "stage_id") | {"since": TIME, "idle_seconds": LONG})
 
 
 def stream_stage_history_dedup(spark: SparkSession, data_dir: str, **options) -> DataFrame:

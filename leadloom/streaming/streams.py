@@ -47,7 +47,11 @@ def read_stream(run: Run, spec: TableSpec) -> DataFrame:
         path = portions.commits()[0].path
     files = len(run.spark.read.schema(ddl(spec.columns)).parquet(path).inputFiles())
     per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return run.spark.readStream.schema(ddl(spec.columns)).options(maxFilesPerTrigger=per_batch, maxFileAge="36500d").parquet(path)
+    return (
+        run.spark.readStream.schema(ddl(spec.columns))
+        .options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+        .parquet(path)
+    )
 
 
 def catch_up(run: Run, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:

@@ -21,7 +21,9 @@ AMOUNTS = ["100", "2.5", "-3.75", "1.234", "", "on request", "12 500,00", "5\n",
 LAST_NAMES = ["anna", "ana", "Anna ", "annna", "anno", "nna", "a", "b", "аnna", "an🚗a", "hanna", ""]
 LINKS = ["D_1", "D_2", "D_02", "D_99", "L_1", "L_77", "C_1", " D_1", "D_", "DX1", ""]
 TIMES = [
-    datetime(2023, 6, 10, 12), datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 1, 1), datetime(2023, 1, 31, 23, 59, 59),
+    datetime(2023, 6, 10, 12), datetime(
+        2022, 12, 31, 23, 59, 59
+    ), datetime(2023, 1, 1), datetime(2023, 1, 31, 23, 59, 59),
     datetime(2023, 2, 1), datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 11, 2, 30), datetime(2023, 5, 11, 12),
     datetime(2023, 5, 27, 12), datetime(2023, 6, 3, 12), datetime(2023, 6, 10, 11, 59, 59), datetime(2023, 6, 10, 3),
 ]
@@ -31,10 +33,26 @@ FETCHED_TIMES = [
 ]
 BAD_TIMES = ["", None, "2023-02-30T00:00:00", "2023-06-20", "2023-06-20 10:00:00", 20230620, "2023-6-20T10:00:000"]
 BAD_INTEGERS = ["", None, "n/a", " 1", "1.0", 1.5, True, [1], "+1", "9223372036854775808", "-4", "007", "1\n"]
-ANY_JSON = [0, 0.0, 12.5, 12345678.5, "0", "false", " ", True, False, None, [], {}, [1, "x"], {"z": 1, "a": [None]}, "[]"]
+ANY_JSON = [
+    0,
+    0.0,
+    12.5,
+    12345678.5,
+    "0",
+    "false",
+    " ",
+    True,
+    False,
+    None,
+    [],
+    {},
+    [1, "x"],
+    {"z": 1, "a": [None]},
+    "[]",
+]
 DAMAGED_BODIES = [
-    None, "", " ", "null", "5", '{"error":"INTERNAL"}', '{"result":"[]"}', '[{"result":[]}]', "<html>", '{"result":[]}x',
-    "{'result':[]}", '{"result":[],"total":', '{"result":[]}{"result":[]}',
+    None, "", " ", "null", "5", '{"error":"INTERNAL"}', '{"result":"[]"}', '[{"result":[]}]', "<html>",
+    '{"result":[]}x', "{'result':[]}", '{"result":[],"total":', '{"result":[]}{"result":[]}',
 ]
 
 
@@ -148,7 +166,9 @@ class _Maker:
         }
 
     def loose_integer(self, values):
-        return self.random.choice(BAD_INTEGERS) if self.chance(0.06) else self.random.choice([int, str])(self.pick(values, 0))
+        return self.random.choice(BAD_INTEGERS) if self.chance(0.06) else self.random.choice([int, str])(
+            self.pick(values, 0)
+        )
 
     def loose_time(self):
         return self.random.choice(BAD_TIMES if self.chance(0.06) else FETCHED_TIMES)
@@ -173,7 +193,11 @@ class _Maker:
             self.random.choice(["LAST_NAME", "UTM_SOURCE", "BIRTHDATE", "TIME_SPENT"]): self.random.choice(ANY_JSON),
         }
         if feed.startswith("fact"):
-            record |= {"DATE_MODIFY": self.loose_time(), "DATE_CREATE": self.loose_time(), "STAGE_ID": self.pick(STAGES)}
+            record |= {
+                "DATE_MODIFY": self.loose_time(),
+                "DATE_CREATE": self.loose_time(),
+                "STAGE_ID": self.pick(STAGES),
+            }
             record |= {"LEAD_ID": self.loose_integer([1, 2]), "OPPORTUNITY": self.pick([*AMOUNTS, 12345678.5, "1.0E7"])}
             record |= {f"UF_CRM_{number}": item() for number in self.random.sample([101, 102, 103, 116, 123, 124], 3)}
             if self.chance(0.5):
@@ -184,20 +208,43 @@ class _Maker:
             links = self.pick([["D_1", "D_1", "L_2"], [7, None], [], False, '["D_1"]', {"a": 1}])
             record |= {"changedDate": self.loose_time(), "ufCrmTask": links}
         elif feed == "tasks_history":
-            times = ["10.06.2023 12:00:00", "2.3.2023 4:5:6", "12.03.2023 02:30:00", "31.02.2023 00:00:00", "2023-06-10", ""]
+            times = [
+                "10.06.2023 12:00:00",
+                "2.3.2023 4:5:6",
+                "12.03.2023 02:30:00",
+                "31.02.2023 00:00:00",
+                "2023-06-10",
+                "",
+            ]
             value = self.pick([{"from": "", "to": "2"}, {"to": 5}, {"from": [1], "to": None}, "text", {}])
-            return self.loose_record({"createdDate": self.pick(times), "value": value, "field": self.pick(["STATUS", 7])}, False)
+            return self.loose_record(
+                {"createdDate": self.pick(times), "value": value, "field": self.pick(["STATUS", 7])}, False
+            )
         else:
-            record |= {"ID": self.loose_integer([0, 2]), "SORT": self.loose_integer([10]), "STATUS_ID": self.pick(STAGES)}
-            record |= {"ENTITY_ID": self.pick(["DEAL_STAGE", "DEAL_STAGE_2", "STATUS"]), "NAME": self.random.choice(TEXTS)}
-            record |= {"entityTypeId": self.pick([2, 2, 2, 2**31]), "UF_DEPARTMENT": self.pick([[3, "1", None, 3], [None], [], "[1]"])}
+            record |= {
+                "ID": self.loose_integer([0, 2]),
+                "SORT": self.loose_integer([10]),
+                "STATUS_ID": self.pick(STAGES),
+            }
+            record |= {
+                "ENTITY_ID": self.pick(["DEAL_STAGE", "DEAL_STAGE_2", "STATUS"]),
+                "NAME": self.random.choice(TEXTS),
+            }
+            record |= {
+                "entityTypeId": self.pick([2, 2, 2, 2**31]),
+                "UF_DEPARTMENT": self.pick([[3, "1", None, 3], [None], [], "[1]"]),
+            }
         return self.loose_record(record)
 
     def crm_content(self, feed: str):
         if feed == "dim_custom_fields":
             item = lambda: {"ID": self.pick(["1", 2]), "VALUE": self.pick(TEXTS)} if self.chance(0.9) else None
-            metadata = lambda: self.pick([{"items": self.some(item, 4)}, {"items": self.some(item, 4)}, {}, {"items": 3}])
-            return {f"UF_CRM_{number}": metadata() for number in self.random.sample([101, 102, 103, 116, 123, 124, 300], 5)}
+            metadata = lambda: self.pick(
+                [{"items": self.some(item, 4)}, {"items": self.some(item, 4)}, {}, {"items": 3}]
+            )
+            return {
+                f"UF_CRM_{number}": metadata() for number in self.random.sample([101, 102, 103, 116, 123, 124, 300], 5)
+            }
         records = self.some(lambda: self.crm_record(feed), 9)
         return {"items": records} if "stage" in feed else {"categories": records} if "categories" in feed else records
 
@@ -213,13 +260,19 @@ class _Maker:
         """The pages of a request. Some land twice, and some point past a page, backwards or at nothing."""
         start = datetime(2023, 6, self.random.randint(10, 16))
         request = {"request_id": self.next_id(), "feed": feed, "project_id": self.pick(PROJECTS, 0)}
-        request |= {"task_id": self.pick(range(1, 15)), "slice_start": self.pick([start]), "slice_end": start + timedelta(1)}
+        request |= {
+            "task_id": self.pick(range(1, 15)),
+            "slice_start": self.pick([start]),
+            "slice_end": start + timedelta(1),
+        }
         pages = []
         for offset in range(length):
             for _ in range(self.pick([1, 1, 2], 0)):
                 body = {"result": self.crm_content(feed), "total": self.pick([2, 3, "x"])}
                 if offset < length - 1 or self.chance(0.1):
-                    body["next"] = self.pick([offset + 2, offset, 99, "x", 1.5], 0.2) if self.chance(0.15) else offset + 1
+                    body["next"] = self.pick(
+                        [offset + 2, offset, 99, "x", 1.5], 0.2
+                    ) if self.chance(0.15) else offset + 1
                 pages.append(request | self.attempt(body) | {"page_start": -1 if self.chance(0.02) else offset})
         return pages
 
@@ -228,13 +281,17 @@ class _Maker:
         return [page for feed in feeds * requests for page in self.crm_request(feed, self.pick(lengths, 0))]
 
     def ad_record(self, platform: str):
-        day = self.pick(["2023-06-10", "2023-06-09", "2023-06-11", "2023-06-30", "2023-07-01", "2023-06-31", "2023-6-9", ""])
+        day = self.pick(
+            ["2023-06-10", "2023-06-09", "2023-06-11", "2023-06-30", "2023-07-01", "2023-06-31", "2023-6-9", ""]
+        )
         ad, campaign = {"id": self.loose_integer(range(1, 20)), "name": self.pick(TEXTS)}, {"id": 3, "name": "Spring"}
         counts = {"impressions": self.loose_integer([100]), "clicks": self.loose_integer([0, 1])}
         if platform == "search":
             metrics = counts | {"engagements": 5, "cost_micros": self.loose_integer([1000000, 1, 2**63 - 1])}
             segments = self.pick([{"date": day}, {"date": day}, {"date": day}, {}, "2023-06-10"])
-            return self.loose_record({"ad_group": ad, "campaign": campaign, "metrics": metrics, "segments": segments}, False)
+            return self.loose_record(
+                {"ad_group": ad, "campaign": campaign, "metrics": metrics, "segments": segments}, False
+            )
         spend = self.pick(["1", "1.0", 3, 0.0005, "0.0000005", "1e3", "5.0E-4", "10000000000000", ""])
         named = {"ad_id": ad["id"], "ad_name": ad["name"], "campaign_id": "3", "campaign_name": "Spring", "AD_ID": "x"}
         return self.loose_record(named | counts | {"date_start": day, "reach": "5", "spend": spend}, False)
@@ -243,10 +300,16 @@ class _Maker:
         pages = []
         for _ in range(requests):
             start = self.pick([date(2023, 6, 3), date(2023, 6, 10), date(2023, 6, 11), date(2022, 1, 1)], 0)
-            request = self.ad_account() | {"request_id": self.next_id(), "slice_start": start, "slice_end": start + timedelta(7)}
+            request = self.ad_account() | {
+                "request_id": self.next_id(),
+                "slice_start": start,
+                "slice_end": start + timedelta(7),
+            }
             for _ in range(self.pick([1, 2], 0)):
                 records = self.some(lambda: self.ad_record(request["platform"]), 6) * self.pick([1, 2], 0)
-                pages.append(request | self.attempt({"results" if request["platform"] == "search" else "data": records}))
+                pages.append(
+                    request | self.attempt({"results" if request["platform"] == "search" else "data": records})
+                )
         return pages
 
 
@@ -264,18 +327,33 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "crm_accounts": [
             first,
             first,
-            {"project_id": "7", "project_name": PROJECT_NAMES[1], "exception_tables": " fact_ leads,users,", "export_directory": ""},
-            {"project_id": "007", "project_name": PROJECT_NAMES[1], "start_date": TIMES[0], "export_directory": "../a b"},
+            {
+                "project_id": "7",
+                "project_name": PROJECT_NAMES[1],
+                "exception_tables": " fact_ leads,users,",
+                "export_directory": "",
+            },
+            {
+                "project_id": "007",
+                "project_name": PROJECT_NAMES[1],
+                "start_date": TIMES[0],
+                "export_directory": "../a b",
+            },
             {"project_id": "2", "project_name": PROJECT_NAMES[2]},
             {"project_id": "2", "project_name": PROJECT_NAMES[2], "url": "crm.two.example"},
-            {"project_id": "new", "project_name": "New", "start_date": datetime(2023, 6, 28, 15), "exception_tables": "FACT_DEALS"},
+            {
+                "project_id": "new",
+                "project_name": "New",
+                "start_date": datetime(2023, 6, 28, 15),
+                "exception_tables": "FACT_DEALS",
+            },
             {"project_id": "future", "project_name": "Future", "start_date": datetime(2023, 7, 10)},
             {"project_id": "nameless"},
             {"project_name": "Draft"},
         ],
         "ad_accounts": ad_accounts,
         "crm_pages": make.crm_pages(change_feeds, 25),
-        "dictionary_pages": make.crm_pages(["dim_status", "dim_deals_categories", "users", "dim_custom_fields"], 20),
+        "dictionary_pages": make.crm_pages(["dim_status", "dim_deals_categories", "users", "dim_custom_fields"], 30),
         "ad_pages": make.ad_pages(80),
         "deals_staging": make.table(make.deal, 500, make.loaded),
         "leads_staging": make.table(make.lead, 600, make.loaded),

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from leadloom.operators.ordered import MIN_HOT_ROWS
+from leadloom.operators.groups import MIN_HOT_ROWS
 from leadloom.session import apply_defaults, build_session
 from tests.awkward_data import awkward_tables
 from tests.helpers import write_inputs

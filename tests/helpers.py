@@ -61,7 +61,13 @@ def project(project_id: str, **cells) -> dict:
 def page(page_id: int, body: object, feed: str = "fact_deals", **cells) -> dict:
     """A landed CRM page of project 1. A body that is not text is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    defaults = {"request_id": page_id, "project_id": "1", "page_start": 0, "fetched_at": datetime(2023, 6, 30), "status": 200}
+    defaults = {
+        "request_id": page_id,
+        "project_id": "1",
+        "page_start": 0,
+        "fetched_at": datetime(2023, 6, 30),
+        "status": 200,
+    }
     return defaults | {"page_id": page_id, "feed": feed, "body": text} | cells
 
 
@@ -105,7 +111,9 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the inputs as views."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        connection.execute(
+            f"CREATE VIEW {path.stem} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'"
+        )
     return connection
 
 

@@ -22,7 +22,13 @@ def report(*days: tuple, ad_id: int = 5) -> dict:
 
 def stored(*rows: tuple) -> list[dict]:
     return [
-        AD_ACCOUNT | {"ingest_seq": n, "account_id": account, "ad_id": 5, "date": date(2023, 6, day), "spend": Decimal(spend)}
+        AD_ACCOUNT | {
+            "ingest_seq": n,
+            "account_id": account,
+            "ad_id": 5,
+            "date": date(2023, 6, day),
+            "spend": Decimal(spend),
+        }
         for n, (account, day, spend) in enumerate(rows)
     ]
 
@@ -46,8 +52,17 @@ def test_each_refresh_replaces_only_a_refetched_last_day_and_keeps_the_order(spa
         return [(int(line["account_id"]), int(line["date"][-2:]), Decimal(line["spend"])) for line in lines]
 
     failed = ad_page(2, report((2, 1)), account_id=2, status=500)
-    assert refresh(3, ad_page(1, report((2, 9), (3, 4), (3, 4))), failed) == [(1, 1, 10), (2, 2, 7), (1, 2, 9), (1, 3, 4)]
-    assert refresh(4, ad_page(3, report((2, 0), (3, 6))), ad_page(4, report(), account_id=2)) == [(1, 1, 10), (1, 2, 9), (1, 3, 6)]
+    assert refresh(3, ad_page(1, report((2, 9), (3, 4), (3, 4))), failed) == [
+        (1, 1, 10),
+        (2, 2, 7),
+        (1, 2, 9),
+        (1, 3, 4),
+    ]
+    assert refresh(4, ad_page(3, report((2, 0), (3, 6))), ad_page(4, report(), account_id=2)) == [
+        (1, 1, 10),
+        (1, 2, 9),
+        (1, 3, 6),
+    ]
 
 
 def test_a_star_leaves_the_other_platform_alone(spark, awkward_dir, tmp_path):
@@ -56,7 +71,14 @@ def test_a_star_leaves_the_other_platform_alone(spark, awkward_dir, tmp_path):
     search_star_build(spark, awkward_dir, output=tmp_path)
     assert (rows_of(social), sorted((tmp_path / "ad_star_social").rglob("*"))) == before
     (dimension,) = (tmp_path / "ad_star_social").glob("*/dim_ad")
-    assert spark.read.parquet(str(dimension)).columns == ["cons_ad_id", "ad_id", "ad_name", "campaign_name", "source_id", "project_name"]
+    assert spark.read.parquet(str(dimension)).columns == [
+        "cons_ad_id",
+        "ad_id",
+        "ad_name",
+        "campaign_name",
+        "source_id",
+        "project_name",
+    ]
 
 
 def test_published_keys_never_change(spark, tmp_path):

@@ -36,7 +36,10 @@ def test_a_full_run_that_is_stopped_at_each_step_ends_like_an_unbroken_one(spark
 
 
 def test_the_next_load_starts_at_the_mark_and_leaves_earlier_files_alone(spark, tmp_path):
-    pages = [page(1, {"result": [deal(1, 10), deal(2, 20), deal("x", 20), deal(3, 30, hour=16)]}), page(2, None, status=503)]
+    pages = [
+        page(1, {"result": [deal(1, 10), deal(2, 20), deal("x", 20), deal(3, 30, hour=16)]}),
+        page(2, None, status=503),
+    ]
     inputs = write_inputs(tmp_path / "inputs", crm_accounts=[project("1")], crm_pages=pages)
     deals_delta_load(spark, inputs, output=tmp_path)
     files = {path: path.read_bytes() for path in (tmp_path / feeds.DEALS.table.name).rglob("*.parquet")}
@@ -53,12 +56,20 @@ def test_the_next_load_starts_at_the_mark_and_leaves_earlier_files_alone(spark,
 def test_only_a_complete_fetch_replaces_a_dictionary_even_an_empty_one(spark, tmp_path):
     def refresh(run_time: datetime, **bodies: dict) -> list[tuple]:
         pages = [page(n, body, "dim_status", project_id=name) for n, (name, body) in enumerate(bodies.items())]
-        inputs = write_inputs(tmp_path / f"{run_time:%d}", crm_accounts=list(map(project, "abcd")), dictionary_pages=pages)
-        return rows_of(status_dictionary_refresh(spark, inputs, output=tmp_path, run_time=run_time), "project_id", "name")
+        inputs = write_inputs(
+            tmp_path / f"{run_time:%d}", crm_accounts=list(map(project, "abcd")), dictionary_pages=pages
+        )
+        return rows_of(
+            status_dictionary_refresh(spark, inputs, output=tmp_path, run_time=run_time), "project_id", "name"
+        )
 
     old, new = {"result": [{"NAME": "old"}]}, {"result": [{"NAME": "new"}]}
     refresh(datetime(2023, 6, 30), a=old, b=old, c=old, d=old)
-    assert refresh(NEXT_DAY, a=new, b={"result": []}, c=new | {"next": 50}) == [("a", "new"), ("c", "old"), ("d", "old")]
+    assert refresh(NEXT_DAY, a=new, b={"result": []}, c=new | {"next": 50}) == [
+        ("a", "new"),
+        ("c", "old"),
+        ("d", "old"),
+    ]
 
 
 def test_an_enumeration_refresh_leaves_other_dimensions_alone(spark, tmp_path):
@@ -113,7 +124,10 @@ def test_task_changes_that_are_stored_already_are_not_added(spark, awkward_dir,
 
 def test_an_export_has_one_folder_per_project_and_no_stale_or_empty_files(spark, tmp_path):
     def export(name: str, accounts: list[dict]) -> set[str]:
-        staged = [{"project_id": each, "id": n, "date_modify": NEXT_DAY, "insert_date": NEXT_DAY} for n, each in enumerate("12")]
+        staged = [
+            {"project_id": each, "id": n, "date_modify": NEXT_DAY, "insert_date": NEXT_DAY}
+            for n, each in enumerate("12")
+        ]
         inputs = write_inputs(tmp_path / name, crm_accounts=accounts, deals_staging=staged, leads_staging=staged[:1])
         project_csv_export(spark, inputs, output=tmp_path)
         root = Path(Run(spark, inputs, tmp_path).folder(EXPORTS).current()[0].path)

@@ -49,7 +49,9 @@ def readable_lines(content: str):
 
 @pytest.fixture
 def damaged_dir(tmp_path):
-    files = [{"file_id": n, "project_name": "A/B", "platform": "social", "content": text} for n, text in enumerate(CONTENTS)]
+    files = [
+        {"file_id": n, "project_name": "A/B", "platform": "social", "content": text} for n, text in enumerate(CONTENTS)
+    ]
     return write_inputs(tmp_path / "inputs", ad_history_files=files)
 
 

@@ -42,7 +42,11 @@ def test_pages_are_followed_failures_retried_and_the_landing_can_be_loaded(spark
 
         def answer(request, place):
             if request["feed"] == "social":
-                return Response(200, json.dumps({"data": [{"ad_name": place, "date_start": "2023-06-30"}]}), None if place else "more")
+                return Response(
+                    200,
+                    json.dumps({"data": [{"ad_name": place, "date_start": "2023-06-30"}]}),
+                    None if place else "more",
+                )
             response = (200, '{"results":[]}') if request["feed"] == "search" else next(scripts[request["host"]])
             if response is None:
                 raise TimeoutError
@@ -74,7 +78,10 @@ def test_a_fault_in_the_client_fails_the_job(spark, tmp_path):
 
 def test_requests_carry_their_range_order_and_entity_type(spark, tmp_path):
     manifest = fetch_manifest(spark, registries(tmp_path, "crm.one.example"))
-    planned = {feed: (endpoint, json.loads(params)) for feed, endpoint, params in rows_of(manifest, "feed", "endpoint", "params")}
+    planned = {
+        feed: (endpoint, json.loads(params))
+        for feed, endpoint, params in rows_of(manifest, "feed", "endpoint", "params")
+    }
     assert len(planned) == manifest.count() == len(feeds.ALL_FEEDS) + len(feeds.PLATFORMS)
     assert planned["leads_stage_history"][1] == {
         "entityTypeId": "1",

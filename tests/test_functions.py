@@ -16,7 +16,13 @@ CASES = {
     ),
     "decimals round half up": (
         parsing.service_value("x", schemas.SPEND),
-        {"1": Decimal(1), "0.0000005": Decimal("0.000001"), "-0.0000005": Decimal("-0.000001"), "1e3": None, "1" * 14: None},
+        {
+            "1": Decimal(1),
+            "0.0000005": Decimal("0.000001"),
+            "-0.0000005": Decimal("-0.000001"),
+            "1e3": None,
+            "1" * 14: None,
+        },
     ),
     "dates": (
         parsing.service_value("x", schemas.DATE),

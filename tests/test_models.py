@@ -52,7 +52,8 @@ def test_outcomes_are_ranked_well_on_later_months(spark, data_root, model, size,
 def test_every_row_is_labelled_split_and_scored(spark, awkward_dir, model, table, label):
     expected = duck(awkward_dir).sql(f"""
         SELECT project_id, id, {label} AS label,
-               CASE WHEN label IS NULL OR created IS NULL THEN 'score' WHEN created < '2023-05-01' THEN 'train' ELSE 'test' END, true
+               CASE WHEN label IS NULL OR created IS NULL THEN 'score'
+                    WHEN created < '2023-05-01' THEN 'train' ELSE 'test' END, true
         FROM ({plain_sql.statement(f"latest_{table}")})
         JOIN (SELECT project_id, id, first(date_create ORDER BY date_modify NULLS LAST, ingest_seq) AS created
               FROM {table}_staging GROUP BY ALL) USING (project_id, id)""")
@@ -62,8 +63,12 @@ def test_every_row_is_labelled_split_and_scored(spark, awkward_dir, model, table
 
 def test_clicks_are_predicted_far_better_than_by_the_general_rate(spark, data_root):
     days = ad_click_model(spark, data_root / "sf0.01").toArrow().to_pandas()
-    ((rate,),) = duck(data_root / "sf0.01").sql(f"SELECT sum(clicks) / sum(impressions) FROM {AD_DAYS} WHERE date < '{JUNE}'").fetchall()
-    assert (days.predicted_clicks - days.clicks).abs().sum() <= 0.6 * (days.impressions * rate - days.clicks).abs().sum()
+    ((rate,),) = duck(data_root / "sf0.01").sql(
+        f"SELECT sum(clicks) / sum(impressions) FROM {AD_DAYS} WHERE date < '{JUNE}'"
+    ).fetchall()
+    assert (days.predicted_clicks - days.clicks).abs().sum() <= 0.6 * (
+        days.impressions * rate - days.clicks
+    ).abs().sum()
 
 
 def test_the_forecast_beats_the_four_week_mean(spark, data_root):
@@ -75,23 +80,31 @@ def test_the_forecast_beats_the_four_week_mean(spark, data_root):
 def test_predictions_cover_the_right_rows_and_ignore_what_was_not_yet_known(spark, awkward_dir, tmp_path):
     later = {"spend": Decimal(500), "clicks": 77}
     history = [
-        row | {name: value for name, value in later.items() if row[name] is not None} if (row["date"] or JUNE) >= JUNE else row
+        row | {
+            name: value for name, value in later.items() if row[name] is not None
+        } if (row["date"] or JUNE) >= JUNE else row
         for row in awkward_tables(seed=1)["ad_history"]
     ]
     altered = write_inputs(tmp_path, ad_history=history)
     account = ("project_name", "platform", "account_id", "date")
     forecast = account_spend_forecast(spark, awkward_dir)
-    assert_same_rows(rows_of(account_spend_forecast(spark, altered), *account, "forecast"), rows_of(forecast, *account, "forecast"))
+    assert_same_rows(
+        rows_of(account_spend_forecast(spark, altered), *account, "forecast"), rows_of(forecast, *account, "forecast")
+    )
     expected = duck(awkward_dir).sql(f"""
         SELECT project_name, platform, account_id, day, coalesce(sum(spend) FILTER (date = day), 0),
-               CAST(sum(coalesce(spend, 0)) FILTER (date BETWEEN '2023-05-04' AND '2023-05-31') AS DOUBLE) / 28 AS mean, true
+               CAST(sum(coalesce(spend, 0)) FILTER (date BETWEEN '2023-05-04' AND '2023-05-31') AS DOUBLE)
+                   / 28 AS mean, true
         FROM (SELECT *, DATE '{JUNE}' + CAST(unnest(range(7)) AS INTEGER) AS day FROM {AD_DAYS})
         GROUP BY ALL HAVING mean IS NOT NULL""")
     assert_same_rows(rows_of(forecast, *account, "actual_spend", "baseline", "forecast >= 0"), expected.fetchall())
 
     ad = ("project_name", "platform", "ad_id", "date")
     clicks = ad_click_model(spark, awkward_dir)
-    rates = (rows_of(each.where(f"date = '{JUNE}'"), *ad, "predicted_clicks / impressions") for each in (clicks, ad_click_model(spark, altered)))
+    rates = (
+        rows_of(each.where(f"date = '{JUNE}'"), *ad, "predicted_clicks / impressions")
+        for each in (clicks, ad_click_model(spark, altered))
+    )
     assert_same_rows(*rates)
     expected = duck(awkward_dir).sql(f"""
         SELECT project_name, platform, ad_id, date, sum(impressions), sum(clicks), true FROM {AD_DAYS}
@@ -105,7 +118,8 @@ def test_segments_are_tight_and_settled(spark, awkward_dir, data_root, data):
     ads = rows_of(ad_segments(spark, data_dir))
     expected = duck(data_dir).sql(f"""
         SELECT project_name, platform, ad_id, ln(1 + sum(impressions) / count(DISTINCT date)),
-               ln((sum(clicks) + 1) / (sum(impressions) + 1)), ln(1 + 1000 * CAST(sum(spend) AS DOUBLE) / sum(impressions))
+               ln((sum(clicks) + 1) / (sum(impressions) + 1)),
+               ln(1 + 1000 * CAST(sum(spend) AS DOUBLE) / sum(impressions))
         FROM {AD_DAYS} WHERE ad_id IS NOT NULL AND date IS NOT NULL AND impressions >= 0 AND clicks >= 0 AND spend >= 0
         GROUP BY ALL HAVING sum(impressions) > 0""")
     assert_same_rows([row[:-1] for row in ads], expected.fetchall())
@@ -126,7 +140,9 @@ def test_stage_chances_equal_those_of_a_very_long_walk(spark, awkward_dir):
     for _ in range(500):
         for (project_id, stage), onward in exits.items():
             if onward:
-                chances[project_id, stage] = np.mean([endings.get(kind) or chances[project_id, to] for kind, to in onward], axis=0)
+                chances[project_id, stage] = np.mean(
+                    [endings.get(kind) or chances[project_id, to] for kind, to in onward], axis=0
+                )
     expected = [(*stage, len(exits[stage]), *map(float, chances[stage])) for stage in exits]
     assert_same_rows(rows_of(stage_win_probability(spark, awkward_dir)), expected)
 
@@ -161,7 +177,9 @@ def test_the_mix_model_recovers_a_planted_response_and_moves_budget_towards_it(s
             carried = decay * carried + (1 - decay) * spend
             leads = round(10 + ceiling * carried / (carried + 200) + rng.gauss(0, 1))
             rows.append(("One", platform, JUNE + timedelta(day), spend, leads, 50 * leads))
-    funnel = frame(spark, "project_name STRING, platform STRING, day DATE, spend DOUBLE, leads BIGINT, revenue DOUBLE", rows)
+    funnel = frame(
+        spark, "project_name STRING, platform STRING, day DATE, spend DOUBLE, leads BIGINT, revenue DOUBLE", rows
+    )
     search, social = sorted(fit_marketing_mix(funnel).collect())
     assert (social.decay, search.decay) == (0.5, 0.0)
     assert (social.lead_ceiling, search.lead_ceiling, social.baseline_leads) == pytest.approx((400, 100, 20), rel=0.15)

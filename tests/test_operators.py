@@ -8,12 +8,11 @@ from itertools import groupby
 import pytest
 
 from leadloom import schemas
-from leadloom.operators import ordered, versions
+from leadloom.operators import groups, versions
 from leadloom.operators.chains import walk_chains
 from leadloom.operators.components import smallest_connected
 from leadloom.operators.incremental import ad_slices, daily_slices, in_load_order
 from leadloom.operators.medians import median_seconds
-from leadloom.operators.ordered import Groups
 from leadloom.operators.star import ad_dimension, marketing_fact
 from leadloom.reports.people import earlier_namesakes
 from tests.helpers import AD_ACCOUNT, frame, in_order, page, rows_of
@@ -22,12 +21,14 @@ from tests.helpers import AD_ACCOUNT, frame, in_order, page, rows_of
 @pytest.mark.parametrize("is_split", [False, True])
 def test_window_functions_are_the_same_whether_or_not_a_group_is_split(spark, splitting_spark, is_split):
     rng = random.Random(1)
-    rows = [(rng.choice([None, None, "hot", "hot", f"k{n % 40}"]), n, rng.choice([None, None, n % 7])) for n in range(600)]
+    rows = [
+        (rng.choice([None, None, "hot", "hot", f"k{n % 40}"]), n, rng.choice([None, None, n % 7])) for n in range(600)
+    ]
     rows = [(key, n or None, None if n < 200 else value) for key, n, value in rows]
     table = frame(splitting_spark if is_split else spark, "key STRING, n BIGINT, value BIGINT", rows)
-    groups = Groups.sampled(table, ["key"])
     names = ["running_sum", "running_min", "running_max", "remaining_sum", "group_sum", "previous", "following"]
-    scanned = groups.scan(table, ["n"], place=ordered.position(), **{name: getattr(ordered, name)("value") for name in names})
+    functions = {"place": groups.position()} | {name: getattr(groups, name)("value") for name in names}
+    scanned = groups.by_group(table, ["key"], lambda part, keyed: keyed.scan(part, ["n"], **functions))
 
     def over(function, values):
         known = [value for value in values if value is not None]
@@ -39,8 +40,18 @@ def test_window_functions_are_the_same_whether_or_not_a_group_is_split(spark, sp
         values = [value for *_, value in members]
         for i, row in enumerate(members):
             running = [over(function, values[: i + 1]) for function in (sum, min, max)]
-            expected.append((*row, i + 1, *running, over(sum, values[i:]), over(sum, values), [None, *values][i], [*values, None][i + 1]))
-    assert len(groups.hot) == (2 if is_split else 0)
+            expected.append(
+                (
+                    *row,
+                    i + 1,
+                    *running,
+                    over(sum, values[i:]),
+                    over(sum, values),
+                    [None, *values][i],
+                    [*values, None][i + 1],
+                )
+            )
+    assert len(groups.hot_groups(table, ["key"])) == (2 if is_split else 0)
     assert rows_of(scanned) == expected
 
 
@@ -85,7 +96,9 @@ def test_namesakes_agree_with_comparing_all_pairs(splitting_spark):
 
 
 def test_a_long_chain_is_followed_past_stray_pages_that_form_a_chain_of_their_own(spark):
-    pages = [page(n, {"result": [{}], "next": n + 2 if n < 40 else None}, request_id=1, page_start=n) for n in range(45)]
+    pages = [
+        page(n, {"result": [{}], "next": n + 2 if n < 40 else None}, request_id=1, page_start=n) for n in range(45)
+    ]
     chain = walk_chains(frame(spark, schemas.CRM_PAGES.columns, pages)).where("on_chain")
     assert rows_of(chain, "step", "page_start", "records_before", "outcome") == [
         (step, 2 * step, step, "end" if step == 20 else "more") for step in range(21)
@@ -124,7 +137,9 @@ def test_the_two_version_rules_on_late_loads_ties_and_shared_ids(spark):
 )
 def test_daily_slices(spark, cutoff, expected):
     slices = daily_slices(frame(spark, "mark TIMESTAMP_NTZ", [(datetime(2024, 1, 1, 10),)]), datetime(2024, 1, *cutoff))
-    assert [tuple((time.day, time.hour) for time in row) for row in rows_of(slices, "slice_start", "slice_end")] == expected
+    assert [
+        tuple((time.day, time.hour) for time in row) for row in rows_of(slices, "slice_start", "slice_end")
+    ] == expected
 
 
 def test_ad_slices(spark):
@@ -151,4 +166,6 @@ def test_the_first_name_wins_and_an_ad_under_a_second_account_gets_no_key(spark)
     history = frame(spark, schemas.AD_HISTORY.columns, rows)
     dimension = ad_dimension(history)
     assert rows_of(dimension, "cons_ad_id", "ad_name") == [(0, "old"), (1, "x"), (2, "unknown")]
-    assert rows_of(marketing_fact(history, dimension), "ingest_seq", "cons_ad_id") == list(enumerate([0, 1, 0, None, 2]))
+    assert rows_of(
+        marketing_fact(history, dimension), "ingest_seq", "cons_ad_id"
+    ) == list(enumerate([0, 1, 0, None, 2]))

@@ -25,14 +25,21 @@ def data_dir(tmp_path_factory):
         tables["deals_staging"].append(row | {"id": rng.randrange(30_000)})
         tables["leads_staging"].append(row | {"id": n, "utm_term": term})
         tables["stage_history_staging"].append(
-            row | {"id": str(n), "owner_id": str(n % 999), "created_time": time, "stage_id": "NEW", "stage_semantic_id": "P"}
+            row | {
+                "id": str(n),
+                "owner_id": str(n % 999),
+                "created_time": time,
+                "stage_id": "NEW",
+                "stage_semantic_id": "P",
+            }
         )
     return write_inputs(tmp_path_factory.mktemp("large"), **tables)
 
 
 def test_active_deals(spark, data_dir):
     exact = duck(data_dir).sql("""
-        WITH days AS (SELECT DISTINCT project_id, id, CAST(date_modify AS DATE) AS day FROM deals_staging WHERE id IS NOT NULL)
+        WITH days AS (SELECT DISTINCT project_id, id, CAST(date_modify AS DATE) AS day
+                      FROM deals_staging WHERE id IS NOT NULL)
         SELECT d.project_id, d.day, count(DISTINCT id) FILTER (c.day = d.day), count(DISTINCT id)
         FROM (SELECT DISTINCT project_id, day FROM days) d
         JOIN days c ON c.project_id = d.project_id AND c.day BETWEEN d.day - 27 AND d.day
@@ -46,18 +53,24 @@ def test_stage_duration_quantiles(spark, data_dir):
     stays = duck(data_dir).sql(f"""
         SELECT project_id, stage_id, list(seconds ORDER BY seconds) FROM ({plain_sql.statement("moves")})
         WHERE seconds IS NOT NULL GROUP BY ALL ORDER BY ALL""")
-    for row, (*stage, seconds) in zip(rows_of(approx_stage_duration_quantiles(spark, data_dir)), stays.fetchall(), strict=True):
+    for row, (*stage, seconds) in zip(
+        rows_of(approx_stage_duration_quantiles(spark, data_dir)), stays.fetchall(), strict=True
+    ):
         size = len(seconds)
         assert row[:3] == (*stage, size)
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
-            assert estimate in seconds[max(math.floor((share - 0.005) * size) - 1, 0) : math.ceil((share + 0.005) * size)]
+            assert estimate in seconds[
+                max(math.floor((share - 0.005) * size) - 1, 0) : math.ceil((share + 0.005) * size)
+            ]
 
 
 def test_frequent_terms(spark, data_dir):
     exact = duck(data_dir).sql(f"""
         SELECT project_id, lower(trim(utm_term, ' ')) AS term, count(*), sum(count(*)) OVER (PARTITION BY project_id)
         FROM ({plain_sql.statement("latest_leads")}) WHERE term <> '' GROUP BY project_id, term""")
-    reported = {(project_id, term): leads for project_id, term, leads in rows_of(approx_frequent_terms(spark, data_dir))}
+    reported = {
+        (project_id, term): leads for project_id, term, leads in rows_of(approx_frequent_terms(spark, data_dir))
+    }
     for project_id, term, leads, all_leads in exact.fetchall():
         estimate = reported.pop((project_id, term), None)
         if estimate is None:

@@ -43,7 +43,11 @@ def test_the_last_key_of_a_name_wins_even_if_it_is_null_or_spelled_alike(spark):
 
 
 def test_offsets_are_dropped_and_other_values_become_compact_json(spark):
-    record = {"DATE_MODIFY": "2024-01-02T03:04:05+06:00", "STAGE_ID": {"z": [1, "x"], "a": True}, "OPPORTUNITY": 25000000.5}
+    record = {
+        "DATE_MODIFY": "2024-01-02T03:04:05+06:00",
+        "STAGE_ID": {"z": [1, "x"], "a": True},
+        "OPPORTUNITY": 25000000.5,
+    }
     records = deal_records(spark, page(1, {"result": [record | {"PROJECT_ID": "9"}]}))
     assert rows_of(records, "date_modify", "stage_id", "opportunity", "project_id") == [
         (datetime(2024, 1, 2, 3, 4, 5), '{"z":[1,"x"],"a":true}', "25000000.5", "1")
@@ -51,7 +55,9 @@ def test_offsets_are_dropped_and_other_values_become_compact_json(spark):
 
 
 def test_unpivot_tells_types_apart_and_marks_repeated_keys(spark):
-    records = frame(spark, "n INT, record STRING", [(1, '{"a":"0","b":0,"a":{"k":1,"k":2},"c":null,"d":"[]"}'), (2, "{}")])
+    records = frame(
+        spark, "n INT, record STRING", [(1, '{"a":"0","b":0,"a":{"k":1,"k":2},"c":null,"d":"[]"}'), (2, "{}")]
+    )
     assert rows_of(unpivot_record(records), "field", "value", "json_type", "is_overridden") == [
         ("a", "0", "string", True),
         ("a", '{"k":1,"k":2}', "object", False),
@@ -62,7 +68,14 @@ def test_unpivot_tells_types_apart_and_marks_repeated_keys(spark):
 
 
 def test_registry_rows_that_conflict_or_lack_something_are_reported(spark):
-    rows = [project("1"), project("1"), project("2"), project("2", url="x"), {"project_id": "3"}, {"project_name": "Draft"}]
+    rows = [
+        project("1"),
+        project("1"),
+        project("2"),
+        project("2", url="x"),
+        {"project_id": "3"},
+        {"project_name": "Draft"},
+    ]
     accounts = frame(spark, schemas.CRM_ACCOUNTS.columns, [*rows, project("4", exception_tables="users, fact_deal")])
     assert rows_of(registered_projects(accounts), "project_id") == [("1",), ("4",)]
     assert rows_of(registry_problems(accounts), "project_id", "problem") == [
