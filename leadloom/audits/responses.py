@@ -94,12 +94,21 @@ def ad_request_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def crm_quarantine(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Quarantine every failed page and malformed record of all projects, and return them with their reasons."""
     run = Run(spark, data_dir, **options)
-    label = run.label("validate")
+    label = run.label("validate-crm")
     run.quarantine(crm_records.crm_rejects(run.read(schemas.CRM_PAGES), _RECORD_FEEDS), label)
     rejects = run.table(schemas.QUARANTINE).written_by(label)
     return rejects.selectExpr("page_id", "position", "feed", "project AS project_id", "reason", "bad_columns")
 
 
+def ad_quarantine(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Quarantine every failed report page and malformed row of all ad accounts, and return them with their reasons."""
+    run = Run(spark, data_dir, **options)
+    label = run.label("validate-ads")
+    run.quarantine(ad_records.ad_records(run.read(schemas.AD_PAGES), *feeds.PLATFORMS), label)
+    rejects = run.table(schemas.QUARANTINE).written_by(label)
+    return rejects.selectExpr("page_id", "position", "feed AS platform", "project AS project_name", "reason")
+
+
 def crm_field_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count the keys and JSON types in raw deals and leads, to show schema drift and fields that no load takes."""
     profiled = (feeds.DEALS, feeds.LEADS)

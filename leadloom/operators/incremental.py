@@ -15,7 +15,9 @@ from leadloom.schemas import AD_ACCOUNT
 from leadloom.settings import AD_BACKFILL_START
 
 SOCIAL_SLICE_DAYS = 7
-_MAX_LONG = 2**63 - 1
+
+# The most sequence numbers that one load may use up: a 64-bit sequence lasts for 65,536 such loads.
+_MAX_SEQUENCE_SPAN = 2**47
 
 
 def crm_marks(projects: DataFrame, changes: DataFrame) -> DataFrame:
@@ -65,18 +67,17 @@ def ad_slices(marks: DataFrame, today: date) -> DataFrame:
     )
 
 
-def in_load_order(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give new records an ``ingest_seq`` above all ``stored`` ones that rises with page and position.
+def in_load_order(records: DataFrame, stored: DataFrame, page: str = "page_id", place: str = "position") -> DataFrame:
+    """Give new records an ``ingest_seq`` above all ``stored`` ones that rises with their page and place on it.
 
-    The sequence may have gaps, so it is arithmetic on page and position and needs no shuffle. Only
-    page ids too far apart for that are sorted and counted.
+    The sequence may have gaps, so it is arithmetic on the two and needs no shuffle. Only page ids too
+    far apart for that are sorted and counted.
     """
-    new = records.selectExpr("NULL AS ingest_seq", "page_id", "position")
-    old = stored.selectExpr("ingest_seq", "NULL AS page_id", "NULL AS position")
-    extremes = new.union(old).selectExpr("max(ingest_seq)", "min(page_id)", "max(page_id)", "max(position)").first()
-    top, first_page, last_page, last_position = (value or 0 for value in extremes)
-    stride = last_position + 1
-    if max(top, 0) + (last_page - first_page + 1) * stride <= _MAX_LONG:
-        return records.selectExpr("*", f"(page_id - ({first_page})) * {stride} + position + {top + 1} AS ingest_seq")
-    counted = numbered(records.selectExpr("*", "true AS _all"), ["_all"], ["page_id", "position"], "_place")
-    return counted.selectExpr(*records.columns, f"_place + {top} AS ingest_seq")
+    both = records.selectExpr("NULL AS ingest_seq", page, place).union(stored.selectExpr("ingest_seq", "NULL", "NULL"))
+    extremes = both.selectExpr("max(ingest_seq)", f"min({page})", f"max({page})", f"max({place})").first()
+    top, first_page, last_page, last_place = (value or 0 for value in extremes)
+    stride = last_place + 1
+    if (last_page - first_page + 1) * stride <= _MAX_SEQUENCE_SPAN:
+        return records.selectExpr("*", f"({page} - ({first_page})) * {stride} + {place} + {top + 1} AS ingest_seq")
+    counted = numbered(records.selectExpr("*", "true AS _all"), ["_all"], [page, place], "_count")
+    return counted.selectExpr(*records.columns, f"_count + {top} AS ingest_seq")

@@ -1,13 +1,16 @@
 """Jobs that keep the daily ad histories: refresh, rewrite and import."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import feeds, schemas
 from leadloom.feeds import Platform
+from leadloom.functions.sql import filled, literal, named
 from leadloom.operators import ad_history
-from leadloom.operators.groups import numbered
+from leadloom.operators.groups import Groups, running_sum
 from leadloom.operators.incremental import ad_marks, in_load_order
-from leadloom.operators.joins import broadcast_if_small
+from leadloom.operators.joins import broadcast_if_small, join_on_equal
 from leadloom.operators.star import SCOPE
 from leadloom.run import Run
 from leadloom.schemas import AD_ACCOUNT, AD_DAY, INT, TEXT, TableSpec
@@ -15,7 +18,7 @@ from leadloom.session import cached, checkpoint, concurrently
 from leadloom.sinks.files import read_csv, write_csv
 from leadloom.sinks.folders import OutputFolder
 from leadloom.sources.ad_records import CONTEXT, ad_records
-from leadloom.sources.csv_archive import FILE, archive_lines
+from leadloom.sources.csv_archive import FILE, archive_lines, read_archive_folder
 from leadloom.sources.pages import well_formed
 from leadloom.sources.registry import registered_ad_accounts, registered_ad_pages
 
@@ -60,12 +63,20 @@ def write_history_files(folder: OutputFolder, history: DataFrame, columns: schem
 
 
 def read_history_files(spark: SparkSession, path: str, columns: schemas.Schema = AD_DAY) -> DataFrame:
-    """Read ``write_history_files`` back. Rows sort into stored order by ``file_no`` and ``line_order``."""
+    """Read ``write_history_files`` back, with each line's place in its history as ``row_no``, from 1.
+
+    A file is read whole and in order by one task, so its lines get consecutive ids, the same in every
+    scan. Only the files are sorted and counted; the lines are not shuffled.
+    """
     rows = read_csv(spark, path, schemas.without(columns, "platform") | {"project": TEXT, "platform": TEXT})
-    return rows.selectExpr(
-        *(columns | {"platform": TEXT}),
-        "CAST(split_part(_metadata.file_name, '-', 2) AS INT) AS file_no",
-        "monotonically_increasing_id() AS line_order",
+    file = ["project", "platform", "file_no"]
+    lines = rows.selectExpr(
+        "*", "int(split_part(_metadata.file_name, '-', 2)) AS file_no", "monotonically_increasing_id() AS line_id"
+    )
+    sizes = lines.groupBy(*file).agg(*named(size="count(*)", last_id="max(line_id)"))
+    ends = checkpoint(Groups(["project", "platform"]).scan(sizes, ["file_no"], last_row=running_sum("size")))
+    return join_on_equal(lines, broadcast_if_small(ends), file).selectExpr(
+        *SCOPE, "last_row - (last_id - line_id) AS row_no", *schemas.without(columns, *SCOPE)
     )
 
 
@@ -94,21 +105,42 @@ def search_history_refresh(spark: SparkSession, data_dir: str, **options) -> Dat
 def ad_history_rewrite(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Write every history as ordered CSV without repeated rows, and return the files with each ``row_no``."""
     run = Run(spark, data_dir, **options)
-    history = run.read_ad_history()
-    distinct = ad_history.distinct_ad_days(history)
+    distinct = ad_history.distinct_ad_days(run.read_ad_history())
     path = write_history_files(run.folder("ad_history_csv"), distinct, AD_DAY, run.label("rewrite"))
-    lines = numbered(read_history_files(spark, path), SCOPE, ["file_no", "line_order"], "row_no", sized_by=history)
-    return lines.select(*SCOPE, "row_no", *schemas.without(AD_DAY, *SCOPE))
+    return read_history_files(spark, path)
+
 
+def import_archive(run: Run, archive: str | None = None) -> DataFrame:
+    """Store the readable lines of archived files as a typed history, and the others as rejected lines.
 
-def import_archive(run: Run, files: DataFrame) -> DataFrame:
-    """Store the readable lines of archived files as a typed history, and the others as rejected lines."""
+    The files are those in the project folders below ``archive``, or else the rows of ``ad_history_files``.
+    """
+    files = read_archive_folder(run.spark, archive) if archive else run.read(schemas.AD_HISTORY_FILES)
     with cached(archive_lines(files)) as lines:
         run.publish(REJECTED_LINES, lines.where("reason IS NOT NULL"))
         return run.publish(IMPORTED_HISTORY, lines.where("reason IS NULL"))
 
 
-def ad_csv_import(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ad_csv_import(spark: SparkSession, data_dir: str, archive: str | None = None, **options) -> DataFrame:
     """Import archived history files with differing headers, and return their readable lines."""
+    return import_archive(Run(spark, data_dir, **options), archive).drop("line_no")
+
+
+def ad_history_backfill(spark: SparkSession, data_dir: str, archive: str | None = None, **options) -> DataFrame:
+    """Import archived files and merge them into the histories that the refresh keeps, and return those.
+
+    Only days that an account has no stored row for are taken, so the archive never overrides a later
+    restatement. They go behind the stored rows in file and line order, so no ad's key changes.
+    """
     run = Run(spark, data_dir, **options)
-    return import_archive(run, run.read(schemas.AD_HISTORY_FILES)).drop("line_no")
+    lines = import_archive(run, archive).where(filled("account_id"))
+    account_day = [*AD_ACCOUNT, "date"]
+
+    def backfill(platform: Platform) -> DataFrame:
+        history = run.read_ad_history(platform)
+        own = in_load_order(lines.where(f"platform = {literal(platform.name)}"), history, "file_id", "line_no")
+        added = join_on_equal(own, history.select(*account_day).distinct(), account_day, "left_anti")
+        return run.publish(platform.history, ad_history.extended_history(history, added))
+
+    social, search = concurrently(spark, partial(backfill, feeds.SOCIAL), partial(backfill, feeds.SEARCH))
+    return social.union(search).drop("ingest_seq")

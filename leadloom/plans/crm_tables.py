@@ -23,7 +23,6 @@ DEFAULT_RULE = "both_maxima"
 _TRACKED = ("stage_id", "opportunity", "lead_id", "category_id", "utm_source")
 
 CURRENT_DEALS = TableSpec("current_deals", schemas.DEAL | {"action": TEXT})
-LATEST_LEADS = TableSpec("latest_leads", schemas.LEAD | {"staged_rows": LONG}, BY_PROJECT)
 DEAL_PERIODS = TableSpec(
     "deal_version_history",
     pick(schemas.DEAL, *versions.ENTITY)
@@ -58,6 +57,12 @@ def rebuild(run: Run, feed: Feed, rule: str = DEFAULT_RULE) -> Table:
     return table
 
 
+def publish_latest(run: Run, feed: Feed) -> DataFrame:
+    snapshot = TableSpec(f"latest_{feed.name}", feed.final.columns | {"staged_rows": LONG}, BY_PROJECT)
+    latest = versions.latest_versions(run.read(feed.table), feed.final.columns, staged_rows="count(*)")
+    return run.publish(snapshot, latest)
+
+
 def compact_staging(run: Run, feed: Feed) -> DataFrame:
     """Replace deal or lead staging by one row per distinct version, and return these with their ``copies``.
 
@@ -82,11 +87,14 @@ def stage_history_rebuild(spark: SparkSession, data_dir: str, **options) -> Data
     return rebuild(Run(spark, data_dir, **options), feeds.DEAL_EVENTS).read()
 
 
+def deals_latest_version(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Publish exactly one current row per project and deal, with its number of staged rows."""
+    return publish_latest(Run(spark, data_dir, **options), feeds.DEALS)
+
+
 def leads_latest_version(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish exactly one current row per project and lead, with its number of staged rows."""
-    run = Run(spark, data_dir, **options)
-    latest = versions.latest_versions(run.read(schemas.LEADS_STAGING), schemas.LEAD, staged_rows="count(*)")
-    return run.publish(LATEST_LEADS, latest)
+    return publish_latest(Run(spark, data_dir, **options), feeds.LEADS)
 
 
 def staging_compaction(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -94,6 +102,11 @@ def staging_compaction(spark: SparkSession, data_dir: str, **options) -> DataFra
     return compact_staging(Run(spark, data_dir, **options), feeds.DEALS)
 
 
+def lead_staging_compaction(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Shrink lead staging by removing refetched copies, without changing anything built from it."""
+    return compact_staging(Run(spark, data_dir, **options), feeds.LEADS)
+
+
 def deals_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Merge landed deal versions into the table of current deals, which starts from staging.
 

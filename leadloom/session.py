@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.functions.sql import named
 
 SQL_DEFAULTS = {
-    # Split the hot keys of a join even where that costs the following step a shuffle.
+    # Split a join's partition once it is twice the median, even where that costs the next step a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small result is still one file per project, which several tasks write sooner than one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a few dozen project folders does not need a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # The JVM never compiles a longer method, so Spark should split the code for a wide record instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM's own lower-casing spares every executor the seconds it takes to load ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # A JSON object that repeats a key is valid input.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -72,13 +78,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _SCRATCH_LOCK:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None:
-                if context.master.partition("[")[0] != "local":
-                    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-                folder = tempfile.mkdtemp(prefix="leadloom-")
-            context.setCheckpointDir(folder)
+        named_folder, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if named_folder and (in_use is None or urlsplit(named_folder).path.strip("./") not in in_use):
+            context.setCheckpointDir(named_folder)
+        elif in_use is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="leadloom-"))
         return context.getCheckpointDir()
 
 

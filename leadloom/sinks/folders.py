@@ -34,6 +34,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.schemas import TableSpec
 from leadloom.sinks.files import read_parquet, write_parquet
-from leadloom.sinks.folders import APPEND, REPLACE, Commit, OutputFolder
+from leadloom.sinks.folders import APPEND, REPLACE, Commit, Location, OutputFolder
 
 
 class Table:
@@ -70,18 +70,22 @@ class KeyedTable:
 
     ``fold`` reduces any rows of the table to one per key, in whatever order and portions it meets
     them. An upsert writes only its own folded rows and a reader folds the pieces, so the cost of an
-    upsert follows the batch. The pieces are rewritten as one when there are more than ``max_pieces``.
+    upsert follows the batch. Every ``check_every`` upserts, the pieces are rewritten as one if the later
+    ones have outgrown the first. All rewriting thus costs a fixed multiple of what was upserted.
     """
 
-    def __init__(self, table: Table, fold: Callable[[DataFrame], DataFrame], max_pieces: int = 16):
+    def __init__(self, table: Table, fold: Callable[[DataFrame], DataFrame], check_every: int = 16):
         self.table = table
         self._fold = fold
-        self._max_pieces = max_pieces
+        self._check_every = check_every
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         self.table.append(self._fold(rows), label)
-        if len(self.table.folder.current()) > self._max_pieces:
-            self.table.replace(self.read(), f"{label}-folded")
+        pieces = self.table.folder.current()
+        if len(pieces) % self._check_every == 0:
+            first, *later = (Location(self.table.spark, piece.path).size() for piece in pieces)
+            if sum(later) >= first:
+                self.table.replace(self.read(), f"{label}-folded")
 
     def read(self) -> DataFrame:
         return self._fold(self.table.read()).selectExpr(*self.table.spec.columns)

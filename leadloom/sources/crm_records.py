@@ -23,14 +23,21 @@ from leadloom.sources.pages import (
 CONTEXT = ("page_id", "feed", "project_id")
 
 
+def _last(name: str, among: str = "_names") -> str:
+    """The index of a record's last key that equals ``name`` when lower-cased; past the end if it has none."""
+    return f"size(_keys) - int(array_position({among}, {literal(name)}))"
+
+
 def _key(name: str) -> str:
-    """The spelling of a record's last key that equals ``name`` when lower-cased."""
-    return f"get(_keys, CAST(array_position(_names, {literal(name)}) AS INT) - 1)"
+    return f"get(_keys, {_last(name)})"
+
+
+def _text(name: str) -> str:
+    return f"get(_values, {_last(name)})"
 
 
-def _text(name: str, among: str = "_names") -> str:
-    """The value under that key; with ``_keys``, under the last key spelled exactly so."""
-    return f"get(_values, CAST(array_position({among}, {literal(name)}) AS INT) - 1)"
+def _exact_text(key: str) -> str:
+    return f"get(_values, {_last(key, among='reverse(_keys)')})"
 
 
 def column(name: str, kind: str) -> Field:
@@ -53,7 +60,7 @@ def item_ids(name: str) -> str:
 
 # The two columns that are not a plain field of their record. Task links need their key in exact case.
 _LIST_COLUMNS = {
-    TASKS.name: {"ufcrmtask": Field(json.list_items("record", "'ufCrmTask'", _text("ufCrmTask", among="_keys")))},
+    TASKS.name: {"ufcrmtask": Field(json.list_items("record", "'ufCrmTask'", _exact_text("ufCrmTask")))},
     USERS.name: {
         "uf_department": Field(joined(json.list_items("record", _key("uf_department"), _text("uf_department")), ","))
     },
@@ -66,13 +73,13 @@ def _split(pages: DataFrame, feeds: Sequence[Feed], context: Sequence[str]) -> D
 
 
 def _with_members(records: DataFrame) -> DataFrame:
-    """Add each record's keys, lower-cased keys and values, last first, so that a search finds the last."""
+    """Add each record's keys and values, and its lower-cased keys last first, so that a search finds the last."""
     members = f"IF({json.is_object('record')}, from_json(record, 'MAP<STRING, STRING>'), NULL)"
     return records.selectExpr("*", f"{members} AS _members").selectExpr(
         "* EXCEPT (_members)",
-        "reverse(map_keys(_members)) AS _keys",
+        "map_keys(_members) AS _keys",
+        f"{json.member_texts('record', '_members')} AS _values",
         "reverse(transform(map_keys(_members), key -> lower(key))) AS _names",
-        f"reverse({json.member_texts('record', '_members')}) AS _values",
     )
 
 

@@ -1,15 +1,19 @@
 """Streams of staged deal stage events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import schemas
 from leadloom.functions.sql import filled, named
 from leadloom.functions.stages import LOST, WON, is_open
 from leadloom.functions.times import day_of, seconds_between
-from leadloom.operators.joins import join_on_equal
-from leadloom.operators.moves import DEAL_KEY, last_moves, usable_events
+from leadloom.operators.joins import broadcast_if_small, join_on_equal
+from leadloom.operators.moves import DEAL_KEY, MOVE_ORDER, usable_events
+from leadloom.operators.versions import greatest_rows
 from leadloom.run import Run
-from leadloom.schemas import DATE, LONG, STAGE_EVENT, TEXT, TIME, TableSpec, pick
+from leadloom.schemas import DATE, LONG, STAGE_EVENT, TEXT, TableSpec, pick
+from leadloom.session import checkpoint
 from leadloom.sinks.tables import KeyedTable
 from leadloom.streaming.streams import catch_up, catch_up_distinct, read_stream
 
@@ -23,14 +27,8 @@ _COUNTED = {
 
 LIVE_EVENTS = TableSpec("live_stage_events", STAGE_EVENT)
 STAGE_COUNTS = TableSpec("live_stage_counts", _COUNT_KEY | dict.fromkeys(_COUNTED, LONG))
-LAST_MOVES = TableSpec(
-    "live_last_moves", pick(
-        STAGE_EVENT, *DEAL_KEY, "created_time", "stage_id", "stage_semantic_id"
-    ) | {"event_no": LONG}
-)
-STALLED_DEALS = TableSpec(
-    "stalled_deals", pick(STAGE_EVENT, *DEAL_KEY, "stage_id") | {"since": TIME, "idle_seconds": LONG}
-)
+_MOVE = pick(STAGE_EVENT | {"event_no": LONG}, *DEAL_KEY, *MOVE_ORDER)
+DEAL_ALERTS = TableSpec("deal_alerts", _MOVE | {"is_stalled": "BOOLEAN"})
 
 
 def stream_stage_history_dedup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -59,19 +57,29 @@ def stream_stage_counts(spark: SparkSession, data_dir: str, **options) -> DataFr
 def stream_stalled_deals(spark: SparkSession, data_dir: str, idle_days: int = 14, **options) -> DataFrame:
     """Keep a list of the open deals whose last move is over ``idle_days`` older than their project's newest.
 
-    Time is told by the events, so a project whose feed has stopped raises no false alerts.
+    Time is told by the events, so a project whose feed has stopped raises no false alerts. A batch
+    writes only its own moves and those stored ones that its clock has just made too old. The newest
+    move of a deal decides, which is what clears an alert.
     """
     run = Run(spark, data_dir, **options)
-    standing, alerts = KeyedTable(run.table(LAST_MOVES), last_moves), run.table(STALLED_DEALS)
+    rank = [*MOVE_ORDER, "is_stalled"]
+    alerts = KeyedTable(run.table(DEAL_ALERTS), partial(greatest_rows, keys=DEAL_KEY, rank=rank, columns=rank))
+
+    def is_stalled(clock: str) -> str:
+        return f"({is_open()} AND created_time < {clock} - INTERVAL {24 * idle_days} HOURS)"
 
     def apply(batch: DataFrame, label: str) -> None:
-        standing.upsert(batch, label)
-        clocks = standing.table.read().groupBy("project_id").agg(*named(clock="max(created_time)"))
-        stalled = join_on_equal(standing.read().where(is_open()), clocks, ["project_id"]).where(
-            f"created_time < clock - INTERVAL {24 * idle_days} HOURS"
+        moves = alerts.table.read().selectExpr(*_MOVE, "false AS is_new").union(batch.selectExpr(*_MOVE, "true"))
+        clocks = moves.groupBy("project_id").agg(
+            *named(clock="max(created_time)", clock_before="max(created_time) FILTER (WHERE NOT is_new)")
+        )
+        changed = moves.join(broadcast_if_small(checkpoint(clocks)), "project_id").where(
+            f"is_new OR ({is_stalled('clock')} AND NOT {is_stalled('clock_before')})"
         )
-        idle = seconds_between("created_time", "clock")
-        alerts.replace(stalled.selectExpr("*", "created_time AS since", f"{idle} AS idle_seconds"), label)
+        alerts.upsert(changed.selectExpr(*_MOVE, f"{is_stalled('clock')} AS is_stalled"), label)
 
-    catch_up(run, STALLED_DEALS.name, usable_events(read_stream(run, schemas.DEAL_EVENTS_STAGING)), apply)
-    return alerts.read()
+    catch_up(run, DEAL_ALERTS.name, usable_events(read_stream(run, schemas.DEAL_EVENTS_STAGING)), apply)
+    now = alerts.table.read().groupBy("project_id").agg(*named(clock="max(created_time)"))
+    return join_on_equal(alerts.read().where("is_stalled"), now, ["project_id"]).selectExpr(
+        *DEAL_KEY, "stage_id", "created_time AS since", f"{seconds_between('created_time', 'clock')} AS idle_seconds"
+    )

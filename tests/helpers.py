@@ -85,6 +85,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted with nulls first. Floats count last, since they may differ in their final digits."""
 

@@ -3,16 +3,19 @@
 import csv
 import io
 import re
+from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from leadloom import schemas
-from leadloom.plans.ad_history import REJECTED_LINES, ad_csv_import
+from leadloom.plans.ad_history import REJECTED_LINES, ad_csv_import, ad_history_backfill
+from leadloom.plans.ad_star import ad_dimension_publish
+from leadloom.plans.scans import scan_history_text
 from leadloom.run import Run
-from leadloom.sources.csv_archive import LINE_COLUMNS, archive_cells, read_archive_folder
-from tests.helpers import assert_same_rows, duck, rows_of, write_inputs
+from leadloom.sources.csv_archive import LINE_COLUMNS
+from tests.helpers import AD_ACCOUNT, assert_same_rows, duck, rows_of, write_inputs
 
 CONTENTS = [
     'ad_id,ad_name,spend,extra\r\n1,"a, ""b""\r\nc",5e-05,x\r\n\r\n2.0, NA ,,\r\n3,back\\,1.0000005,"\\"',
@@ -24,7 +27,7 @@ CONTENTS = [
 ]
 
 
-def typed(cell: str | None, kind: str):
+def typed(cell: str, kind: str):
     if not cell or kind == schemas.TEXT:
         return cell or None
     if kind == schemas.LONG and re.fullmatch(r"-?\d+(\.0)?", cell) and -(2**63) <= int(Decimal(cell)) < 2**63:
@@ -36,15 +39,18 @@ def typed(cell: str | None, kind: str):
     raise ValueError(cell)
 
 
-def readable_lines(content: str):
+def whole_lines(content: str):
     # A line whose quote stays open swallows the marker, and is dropped in its place.
     header, *lines = [line for line in csv.reader(io.StringIO(content + "\nmarker", newline="")) if line]
-    for line in lines[:-1]:
-        try:
-            cells = dict(zip(header, line, strict=True))
-            yield tuple(typed(cells.get(name), kind) for name, kind in LINE_COLUMNS.items())
-        except (ValueError, ArithmeticError):
-            continue
+    for number, line in enumerate(lines[:-1], start=1):
+        if len(line) == len(header):
+            yield number, [dict(zip(header, line)).get(name, "") for name in LINE_COLUMNS]
+
+
+def readable_lines(content: str):
+    for _, cells in whole_lines(content):
+        with suppress(ValueError, ArithmeticError):
+            yield tuple(map(typed, cells, LINE_COLUMNS.values()))
 
 
 @pytest.fixture
@@ -61,6 +67,8 @@ def test_import_agrees_with_a_csv_reader(spark, damaged_dir, data_root, data):
     files = duck(data_dir).sql("FROM ad_history_files").fetchall()
     expected = [(*file, *line) for *file, content in files for line in readable_lines(content)]
     assert_same_rows(rows_of(ad_csv_import(spark, data_dir)), expected)
+    as_text = [(*file, number, *cells) for *file, content in files for number, cells in whole_lines(content)]
+    assert_same_rows(rows_of(scan_history_text(spark, data_dir)), as_text)
 
 
 def test_bad_lines_are_kept_with_their_file_and_reason(spark, damaged_dir, tmp_path):
@@ -75,9 +83,18 @@ def test_bad_lines_are_kept_with_their_file_and_reason(spark, damaged_dir, tmp_p
     ]
 
 
-def test_files_in_project_folders_can_be_read_as_text(spark, tmp_path):
-    folder = tmp_path / "A + B" / "search"
+def test_files_in_project_folders_fill_only_missing_days_and_change_no_key(spark, tmp_path):
+    folder = tmp_path / "archive" / "A + B" / "social"
     folder.mkdir(parents=True)
-    (folder / "history.csv").write_text("﻿ad_id,clicks\n007,many\n", encoding="utf-8")
-    cells = archive_cells(read_archive_folder(spark, str(tmp_path)))
-    assert rows_of(cells, "project_name", "platform", "ad_id", "clicks") == [("A + B", "search", "007", "many")]
+    lines = ["account_id,source_id,ad_id,date", "1,1,9,2022-01-01", "1,1,9,2022-01-01", "1,1,8,2022-01-02", ",1,7,"]
+    (folder / "first.csv").write_text("\n".join([*lines, "1,1,3,2022-01-01"]), encoding="utf-8-sig")
+    (folder / "second.csv").write_text("date,ad_id,account_id,source_id\n2021-12-31,5,1,1\n")
+    stored = AD_ACCOUNT | {"project_name": "A + B", "ingest_seq": 40, "ad_id": 5, "date": date(2022, 1, 2)}
+    inputs = write_inputs(tmp_path / "inputs", ad_history=[stored])
+
+    for _ in range(2):
+        history = ad_history_backfill(spark, inputs, str(tmp_path / "archive"), output=tmp_path)
+        assert rows_of(history, "ad_id", "day(date)") == [(3, 1), (5, 2), (5, 31), (9, 1)]
+    assert rows_of(
+        ad_dimension_publish(spark, inputs, output=tmp_path), "cons_ad_id", "ad_id"
+    ) == [(0, 5), (1, 9), (2, 3)]

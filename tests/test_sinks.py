@@ -57,7 +57,7 @@ def test_a_stopped_write_is_never_seen(table, numbers, monkeypatch):
 
 
 def test_a_keyed_table_folds_its_pieces_and_still_knows_their_labels(table, numbers):
-    sums = KeyedTable(table, lambda rows: rows.groupBy("project_id").agg(*named(n="sum(n)")), max_pieces=2)
+    sums = KeyedTable(table, lambda rows: rows.groupBy("project_id").agg(*named(n="sum(n)")), check_every=3)
     for label in ["a", "b", "c", "a", "d"]:
         sums.upsert(numbers(("1", 1), ("1", 1)), label)
     assert rows_of(sums.read()) == [("1", 8)]
@@ -65,7 +65,7 @@ def test_a_keyed_table_folds_its_pieces_and_still_knows_their_labels(table, numb
 
 
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
-    pieces = ['"', ";", ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "Ё", "🚗", " ", "﻿", "null"]
+    pieces = ['"', ";", ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "Ё", "🚗", "\u2028", "\ufeff", "null"]
     rng = random.Random(0)
     texts = [*pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(2000)), "x\n" * 20000]
     columns = {"first": TEXT, "n": LONG, "time": TIME, "last": TEXT, "folder": TEXT}

@@ -18,7 +18,7 @@ STREAMS = {
     deals.stream_lead_deal_match: (["deals_staging", "leads_staging"], deals.MATCHES.name),
     stages.stream_stage_history_dedup: (["stage_history_staging"], stages.LIVE_EVENTS.name),
     stages.stream_stage_counts: (["stage_history_staging"], stages.STAGE_COUNTS.name),
-    stages.stream_stalled_deals: (["stage_history_staging"], stages.STALLED_DEALS.name),
+    stages.stream_stalled_deals: (["stage_history_staging"], stages.DEAL_ALERTS.name),
 }
 
 
