@@ -30,20 +30,40 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that only count when a session starts. A run compiles several hundred expressions.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# On one machine, inputs and tasks are small.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SCRATCH_LOCK = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Under ``spark-submit``, leave ``master`` to the launcher."""
-    builder = SparkSession.builder.appName("leadloom")
+    builder = SparkSession.builder.appName("leadloom").config(map=_STARTUP_SETTINGS)
     if master:
-        builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false"} | (settings or {})).getOrCreate()
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if _is_local(master) else {})
+    spark = builder.config(map=settings or {}).getOrCreate()
     apply_defaults(spark)
     return spark
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> None:
     """Give a session those of the settings that its owner has left unset."""
     for key, value in defaults.items():
@@ -82,7 +102,7 @@ def shared_folder(spark: SparkSession) -> str:
         if named_folder and (in_use is None or urlsplit(named_folder).path.strip("./") not in in_use):
             context.setCheckpointDir(named_folder)
         elif in_use is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="leadloom-"))
         return context.getCheckpointDir()
