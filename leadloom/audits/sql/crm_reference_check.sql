@@ -1,8 +1,10 @@
 WITH pointers AS (
     SELECT 'deal_lead' AS relation, 'lead' AS target, project_id, CAST(lead_id AS VARCHAR) AS id FROM deals_staging
     UNION ALL SELECT 'event_deal', 'deal', project_id, owner_id FROM stage_history_staging
-    UNION ALL SELECT 'task_deal', 'deal', project_id, ufcrmtask[3:] FROM tasks_staging WHERE starts_with(ufcrmtask, 'D_')
-    UNION ALL SELECT 'task_lead', 'lead', project_id, ufcrmtask[3:] FROM tasks_staging WHERE starts_with(ufcrmtask, 'L_')
+    UNION ALL SELECT 'task_deal', 'deal', project_id, ufcrmtask[3:] FROM tasks_staging
+    WHERE starts_with(ufcrmtask, 'D_')
+    UNION ALL SELECT 'task_lead', 'lead', project_id, ufcrmtask[3:] FROM tasks_staging
+    WHERE starts_with(ufcrmtask, 'L_')
     UNION ALL SELECT 'history_task', 'task', project_id, CAST(task_id AS VARCHAR) FROM task_history_staging
 ), present AS (
     SELECT 'deal' AS target, project_id, CAST(id AS VARCHAR) AS id FROM deals_staging

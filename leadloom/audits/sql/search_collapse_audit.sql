@@ -5,7 +5,8 @@ WITH answers AS (
     GROUP BY project_name, account_id, source_id, request_id
 ), copies AS (
     SELECT *, row_number() OVER (PARTITION BY project_name, account_id, source_id, ad_id, ad_name, campaign_id,
-                                              campaign_name, date, impressions, clicks, engagements, spend) > 1 AS is_surplus
+                                              campaign_name, date, impressions, clicks, engagements, spend) > 1
+                                                  AS is_surplus
     FROM judged_ad_records SEMI JOIN answers USING (page_id)
     WHERE is_well_formed
 )

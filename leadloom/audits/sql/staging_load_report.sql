@@ -3,9 +3,11 @@ WITH staged AS (
     UNION ALL SELECT 'lead', project_id, id, ingest_seq, date_modify, insert_date FROM leads_staging
 ), compared AS (
     SELECT s.*, s.id IS NOT NULL AND s.date_modify IS NOT NULL AS is_usable,
-           bool_or(e.date_modify = s.date_modify) AS is_refetched, bool_or(e.date_modify > s.date_modify) AS is_out_of_order
+           bool_or(e.date_modify = s.date_modify) AS is_refetched,
+           bool_or(e.date_modify > s.date_modify) AS is_out_of_order
     FROM staged s
-    LEFT JOIN staged e ON e.entity = s.entity AND e.project_id = s.project_id AND e.id = s.id AND e.ingest_seq < s.ingest_seq
+    LEFT JOIN staged e ON e.entity = s.entity AND e.project_id = s.project_id AND e.id = s.id
+        AND e.ingest_seq < s.ingest_seq
     GROUP BY ALL
 )
 SELECT entity, project_id, CAST(insert_date AS DATE) AS load_date, count(*) AS staged_rows,

@@ -8,4 +8,5 @@ WITH candidates AS (
 )
 SELECT project_name, platform, row_number() OVER (PARTITION BY project_name, platform ORDER BY place) - 1 AS cons_ad_id,
        ad_id, ad_name, campaign_name, account_id, source_id, is_new
-FROM (SELECT * FROM candidates QUALIFY row_number() OVER (PARTITION BY project_name, platform, ad_id ORDER BY place) = 1)
+FROM (SELECT * FROM candidates
+      QUALIFY row_number() OVER (PARTITION BY project_name, platform, ad_id ORDER BY place) = 1)

@@ -8,8 +8,10 @@ WITH days AS (
               lag((ad_name, campaign_name)) OVER (PARTITION BY project_name, platform, ad_id ORDER BY date) AS is_start
     FROM days
 ), periods AS (
-    SELECT project_name, platform, ad_id, version_no, ad_name, campaign_name, min(date) AS valid_from, count(*) AS days_seen
-    FROM (SELECT *, CAST(count_if(is_start) OVER (PARTITION BY project_name, platform, ad_id ORDER BY date) AS INTEGER) AS version_no
+    SELECT project_name, platform, ad_id, version_no, ad_name, campaign_name, min(date) AS valid_from,
+           count(*) AS days_seen
+    FROM (SELECT *, CAST(count_if(is_start) OVER (PARTITION BY project_name, platform, ad_id ORDER BY date) AS INTEGER)
+                     AS version_no
           FROM flagged)
     GROUP BY ALL
 )

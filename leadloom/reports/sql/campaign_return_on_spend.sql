@@ -3,7 +3,8 @@ WITH owners AS (
     SELECT project_name, platform AS source, lower(trim(campaign_name, ' ')) AS tag, min(campaign_id) AS campaign_id
     FROM ad_days GROUP BY ALL
 ), credited AS (
-    SELECT project_name, source AS platform, campaign_id, count(*) AS leads, sum(won_deals) AS won_deals, sum(revenue) AS revenue
+    SELECT project_name, source AS platform, campaign_id, count(*) AS leads, sum(won_deals) AS won_deals,
+           sum(revenue) AS revenue
     FROM lead_outcomes JOIN registered_projects USING (project_id) JOIN owners USING (project_name, source, tag)
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 -- uses: latest_leads
 WITH RECURSIVE links AS (
-    SELECT project_id, id, min(id) OVER (PARTITION BY project_id, contact_id) AS other FROM latest_leads WHERE contact_id <> ''
+    SELECT project_id, id, min(id) OVER (PARTITION BY project_id, contact_id) AS other FROM latest_leads
+    WHERE contact_id <> ''
     UNION
     SELECT project_id, id, min(id) OVER (PARTITION BY project_id, company_id) FROM latest_leads WHERE company_id <> ''
 ), reached AS (

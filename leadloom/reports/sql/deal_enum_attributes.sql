@@ -2,7 +2,8 @@
 WITH newest AS (
     SELECT project_id, id, feed, page_id, position FROM deal_records
     WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY project_id, id ORDER BY date_modify DESC NULLS LAST, page_id DESC, position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY project_id, id
+                               ORDER BY date_modify DESC NULLS LAST, page_id DESC, position DESC) = 1
 ), labels AS (
     SELECT DISTINCT c.feed, page_id, position, dim_name, i.name
     FROM (SELECT *, unnest(CASE WHEN json_type = 'ARRAY' THEN text ->> '$[*]' ELSE [text] END) AS item FROM crm_cells) c

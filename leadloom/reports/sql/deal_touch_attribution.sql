@@ -5,7 +5,8 @@ WITH pairs AS (
     FROM latest_deals d
     JOIN latest_leads l ON l.project_id = d.project_id AND l.id = d.lead_id
     JOIN latest_leads t ON t.project_id = l.project_id AND t.date_create <= d.date_create
-                       AND coalesce('c' || nullif(t.contact_id, ''), 'l' || t.id) = coalesce('c' || nullif(l.contact_id, ''), 'l' || l.id)
+                       AND coalesce('c' || nullif(t.contact_id, ''),
+                                    'l' || t.id) = coalesce('c' || nullif(l.contact_id, ''), 'l' || l.id)
     WHERE d.is_won AND d.amount IS NOT NULL
     WINDOW deal AS (PARTITION BY d.project_id, d.id)
 )

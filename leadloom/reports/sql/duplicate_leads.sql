@@ -1,7 +1,8 @@
 -- uses: latest_leads
 -- DuckDB's levenshtein counts bytes, so one edit is spelled out here by code points.
 WITH people AS (
-    SELECT project_id, id, lower(trim(name, ' ')) AS given, left(birthdate, 10) AS born, lower(trim(last_name, ' ')) AS family
+    SELECT project_id, id, lower(trim(name, ' ')) AS given, left(birthdate, 10) AS born,
+           lower(trim(last_name, ' ')) AS family
     FROM latest_leads
     WHERE given <> '' AND born <> '' AND family <> ''
 )

@@ -1,6 +1,7 @@
 -- uses: ad_days, lead_outcomes, registered_projects
 SELECT project_name, platform, day, CAST(coalesce(spend, 0) AS DECIMAL(29, 6)) AS spend,
-       CAST(coalesce(clicks, 0) AS BIGINT) AS clicks, coalesce(leads, 0) AS leads, CAST(coalesce(deals, 0) AS BIGINT) AS deals,
+       CAST(coalesce(clicks, 0) AS BIGINT) AS clicks, coalesce(leads, 0) AS leads,
+       CAST(coalesce(deals, 0) AS BIGINT) AS deals,
        CAST(coalesce(won_deals, 0) AS BIGINT) AS won_deals, CAST(coalesce(revenue, 0) AS DECIMAL(28, 2)) AS revenue,
        CAST(coalesce(spend, 0) AS DOUBLE) / leads AS cost_per_lead
 FROM (SELECT project_name, platform, date AS day, sum(spend) AS spend, sum(clicks) AS clicks

@@ -6,8 +6,10 @@ WITH tasks AS (
           FROM task_history_staging)
     GROUP BY ALL
 )
-SELECT project_id, CAST(date_trunc('month', started) AS DATE) AS month, count(*) AS tasks, count(closed) AS closed_tasks,
+SELECT project_id, CAST(date_trunc('month', started) AS DATE) AS month, count(*) AS tasks,
+       count(closed) AS closed_tasks,
        count(*) FILTER (is_reopened) AS reopened_tasks,
-       avg(date_sub('second', started, closed)) AS mean_seconds, median(date_sub('second', started, closed)) AS median_seconds
+       avg(date_sub('second', started, closed)) AS mean_seconds,
+       median(date_sub('second', started, closed)) AS median_seconds
 FROM tasks
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH elements AS (
     WHERE is_good
 ), texts AS (
     SELECT *, if(platform = 'social',
-                 json_extract_string(record, ['$.ad_id', '$.ad_name', '$.campaign_id', '$.campaign_name', '$.date_start',
+                 json_extract_string(record,
+                                     ['$.ad_id', '$.ad_name', '$.campaign_id', '$.campaign_name', '$.date_start',
                                               '$.impressions', '$.clicks', '$.reach', '$.spend']),
                  json_extract_string(record, ['$.ad_group.id', '$.ad_group.name', '$.campaign.id', '$.campaign.name',
                                               '$.segments.date', '$.metrics.impressions', '$.metrics.clicks',

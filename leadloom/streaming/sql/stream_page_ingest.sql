@@ -1,6 +1,7 @@
 -- uses: deal_records, lead_records, event_records, enabled_feeds
 SELECT *
-FROM (SELECT page_id, position, feed, project_id, CAST(id AS VARCHAR) AS id, date_modify AS change_time, stage_id AS stage
+FROM (SELECT page_id, position, feed, project_id, CAST(id AS VARCHAR) AS id, date_modify AS change_time,
+             stage_id AS stage
       FROM deal_records
       UNION ALL
       SELECT page_id, position, feed, project_id, CAST(id AS VARCHAR), date_modify, status_id FROM lead_records
