@@ -38,15 +38,12 @@ def refresh_history(run: Run, platform: Platform) -> DataFrame:
     accounts, history = run.read(schemas.AD_ACCOUNTS), run.read_ad_history(platform)
     pages = registered_ad_pages(run.read(schemas.AD_PAGES), accounts)
     records = ad_records(pages, platform, context=[*CONTEXT, "slice_start", "slice_end"])
-    all_marks = ad_marks(registered_ad_accounts(accounts), history).select(*AD_ACCOUNT, "mark")
+    marks = ad_marks(registered_ad_accounts(accounts), history).select(*AD_ACCOUNT, "mark")
     with cached(records):
-        marks, _ = concurrently(
-            run.spark, lambda: broadcast_if_small(
-                checkpoint(all_marks), accounts
-            ), lambda: run.quarantine(records, label)
-        )
+        marks, _ = concurrently(run.spark, partial(checkpoint, marks), partial(run.quarantine, records, label))
+        marks = broadcast_if_small(marks)
         fetched = in_load_order(well_formed(records), history)
-        refetched = broadcast_if_small(ad_history.refetched_days(marks, records), accounts)
+        refetched = broadcast_if_small(ad_history.refetched_days(marks, records), no_more_than=marks)
         kept, added = ad_history.without_days(history, refetched), ad_history.since_mark(fetched, marks, run.today)
         table.replace(ad_history.extended_history(kept, added), label)
     return table.read()

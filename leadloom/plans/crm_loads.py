@@ -84,7 +84,7 @@ def load_delta(run: Run, feed: Feed) -> Table:
         if "ingest_seq" in feed.table.columns:
             records = in_load_order(records, run.read(feed.table))
         marks = crm_marks(enabled_feeds(accounts, [feed]), staged_changes(run, [feed])).select("project_id", "mark")
-        changed = records.join(broadcast_if_small(marks, accounts), "project_id").where(
+        changed = records.join(broadcast_if_small(marks, no_more_than=accounts), "project_id").where(
             f"{feed.change_time} BETWEEN mark AND {literal(run.cutoff)}"
         )
         if feed == feeds.TASKS:

@@ -106,7 +106,5 @@ def _stage_batches(run: Run, feed: Feed) -> None:
             page_ids = ledger.written_by(batch.label).where(f"feed = {literal(feed.name)}").select("page_id")
             pages = run.read(schemas.CRM_PAGES).join(page_ids, "page_id", "left_semi")
             with cached(well_formed(crm_records(pages, feed))) as records:
-                is_ordered = "ingest_seq" in feed.table.columns
-                staging.append(
-                    run.stamped(in_load_order(records, staging.read()) if is_ordered else records), batch.label
-                )
+                rows = in_load_order(records, staging.read()) if "ingest_seq" in feed.table.columns else records
+                staging.append(run.stamped(rows), batch.label)
