@@ -8,9 +8,14 @@ from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
 
+from pyspark.sql import SparkSession
+
 from leadloom.jobs import all_jobs, summary
 from leadloom.run import Run
 from leadloom.session import build_session
+from leadloom.sinks.folders import Location, OutputFolder
+
+OUTPUTS = "outputs"
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -31,8 +36,10 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     add = parser.add_argument
-    add("job", choices=jobs, metavar="JOB")
-    add("--inputs", required=True, help="the folder with the registries and any landed pages or inherited tables")
+    add(
+        "job", choices=[*jobs, OUTPUTS], metavar="JOB", help=f"a job, or '{OUTPUTS}' to list the folders written so far"
+    )
+    add("--inputs", help="the folder with the registries and any landed pages or inherited tables")
     add("--output", required=True, help="the folder below which tables, exports and progress are kept")
     add("--run-time", type=datetime.fromisoformat, help="now if left out; repeat a stopped run's time to resume it")
     add("--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
@@ -43,9 +50,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _list_outputs(spark: SparkSession, output: str) -> None:
+    """Print the folders that make up each table or export now, and those that are no longer needed."""
+    for name in sorted(Location(spark, output).names()):
+        folder = OutputFolder(spark, f"{output}/{name}")
+        for commit in folder.current():
+            print(name, "current", commit.path, sep="\t")
+        for path in folder.superseded():
+            print(name, "superseded", path, sep="\t")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
+    if given.job == OUTPUTS:
+        _list_outputs(build_session(given.master), given.output)
+        return
+    if given.inputs is None:
+        parser.error(f"{given.job} needs --inputs")
     job, options = all_jobs()[given.job], dict(given.option)
     if "connect" in inspect.signature(job).parameters:
         if given.client is None:
@@ -58,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = job(run.spark, run.data_dir, output=run.output, run_time=run.time, **options)
     if given.save:
-        with run.folder(f"results/{given.job}").writing(run.label("result")) as path:
+        with run.folder(f"result_of_{given.job}").writing(run.label("result")) as path:
             result.write.parquet(path)
         print(f"saved to {path}")
         result = run.spark.read.parquet(path)

@@ -1,169 +1,159 @@
 """How each platform's spend drives a project's leads and revenue, and how to split its budget.
 
-A day's leads are a baseline plus one response per platform. Spend carries over into later days with
-a daily ``decay``, and the response to the carried spend x is ``ceiling * x / (x + half_spend)``. For
-every combination of decays and half-way points on a fixed grid, the two ceilings follow in closed
-form from covariances over the project's days. The combination with the least error is kept.
+Spend carries over into later days with a daily ``decay``. A platform's leads of a day are
+``baseline_leads + lead_ceiling * x / (x + half_spend)`` for the carried spend x, so they saturate. For
+every decay and half-way point on a grid, baseline and ceiling follow in closed form from a few averages
+over the days. The grid point with the least squared error is kept, and refined on a finer grid.
+
+All windows here run over one project's calendar or over a fixed number of budget steps.
 """
 
-from itertools import product
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom import feeds
-from leadloom.functions.sql import literal, literal_rows, named, ratio, struct
-from leadloom.operators.groups import Groups, following
-from leadloom.operators.versions import greatest_rows
+from leadloom.functions.sql import named, ratio, struct
+from leadloom.operators.star import SCOPE
+from leadloom.operators.versions import least_rows
 from leadloom.reports.marketing import daily_funnel
 from leadloom.run import Run
 from leadloom.session import checkpoint
 
-DECAYS = (0.0, 0.3, 0.5, 0.7)
+DECAYS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 # The carried spend at which a platform gives half its ceiling, in multiples of its mean daily spend.
-HALF_POINTS = (0.5, 2.0, 8.0)
-CARRY_DAYS = 14
+HALF_POINTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
+REFINEMENTS = tuple(round(2 ** (eighths / 8), 3) for eighths in range(-7, 8))
+CARRY_DAYS = 21
+# One week in this many is left out of the fit, to judge it by.
+HELD_OUT_WEEK = 5
 
-_ONE, _OTHER = _PLATFORMS = [platform.name for platform in feeds.PLATFORMS]
-_SHAPE = [f"{setting}_{name}" for name in _PLATFORMS for setting in ("decay", "half")]
+_PER_PLATFORM = f"PARTITION BY {', '.join(SCOPE)}"
 
 
 def marketing_mix_model(spark: SparkSession, data_dir: str, max_shift_percent: int = 20, **options) -> DataFrame:
-    """Fit each registered project's response to both platforms, and propose a split of its daily budget."""
+    """Fit each registered project's response to each platform, and propose a split of its daily budget."""
     return fit_marketing_mix(daily_funnel(Run(spark, data_dir, **options)), max_shift_percent)
 
 
 def fit_marketing_mix(funnel: DataFrame, max_shift_percent: int = 20) -> DataFrame:
     """One row per project and platform, from their ``spend``, ``leads`` and ``revenue`` per ``day``.
 
-    ``daily_leads`` and ``daily_revenue`` are what the model credits to the platform's present
-    ``daily_spend``; a lead is worth the platform's mean revenue per lead. The proposal keeps the
-    project's budget, moves at most ``max_shift_percent`` of it, and is the one with the most revenue,
-    then the most leads, then the least change. ``r_squared`` says how far to trust it.
+    ``daily_leads`` and ``daily_revenue`` are what the model credits to the present ``daily_spend``; a
+    lead is worth the platform's mean revenue per lead. The proposal keeps the project's budget and
+    changes no platform's share by more than ``max_shift_percent`` points. ``held_out_r_squared`` is
+    the share of a constant's squared error that the model removes on days it has not seen.
     """
-    funnel = checkpoint(
-        funnel.selectExpr("project_name", "platform", "day", "double(spend) AS spend", "leads", "revenue")
-    )
-    worth = funnel.groupBy("project_name").agg(
-        *named(
-            **{
-                f"worth_{name}": f"coalesce({ratio(_sum_of('revenue', name), _sum_of('leads', name))}, 0)"
-                for name in _PLATFORMS
-            }
+    calendar = checkpoint(_calendar(funnel.repartition("project_name")))
+    with_decays = calendar.selectExpr("*", f"explode(CAST(array{DECAYS} AS ARRAY<DOUBLE>)) AS decay")
+    rough = _best_fit(with_decays, "daily_spend", HALF_POINTS).selectExpr(*SCOPE, "decay", "half_spend AS rough_half")
+    proposals = _best_split(_best_fit(calendar.join(rough, list(SCOPE)), "rough_half", REFINEMENTS), max_shift_percent)
+    outcomes = (
+        f"{expression} AS {case}_{name}"
+        for case in ("daily", "proposed")
+        for name, expression in (
+            ("spend", f"{case}_spend"),
+            ("leads", _leads_from(f"{case}_spend")),
+            ("revenue", f"lead_worth * {_leads_from(f'{case}_spend')}"),
         )
     )
-    proposals = _best_split(_best_fit(_calendar(funnel)).join(worth, "project_name"), max_shift_percent)
-
-    def described(name: str) -> str:
-        now, proposed = _leads_from(name, f"mean_{name}"), _leads_from(name, f"proposed_{name}")
-        return struct(
-            f"{literal(name)} AS platform",
-            f"decay_{name} AS decay",
-            f"half_{name} AS half_spend",
-            f"ceiling_{name} AS lead_ceiling",
-            f"mean_{name} AS daily_spend",
-            f"{now} AS daily_leads",
-            f"{now} * worth_{name} AS daily_revenue",
-            f"proposed_{name} AS proposed_spend",
-            f"{proposed} AS proposed_leads",
-            f"{proposed} * worth_{name} AS proposed_revenue",
-        )
-
-    platforms = f"inline(array({described(_ONE)}, {described(_OTHER)}))"
-    return proposals.selectExpr("project_name", platforms, "baseline_leads", "days", "r_squared")
+    fit = ("days", "decay", "half_spend", "lead_ceiling", "baseline_leads", "held_out_r_squared")
+    return proposals.selectExpr(*SCOPE, *fit, *outcomes)
 
 
-def _sum_of(column: str, platform: str) -> str:
-    return f"sum(IF(platform = {literal(platform)}, {column}, 0))"
+def _saturated(spend: str) -> str:
+    return f"IF({spend} > 0 AND half_spend > 0, ({spend}) / ({spend} + half_spend), 0)"
 
 
-def _saturated(spend: str, half: str) -> str:
-    return f"IF({spend} > 0 AND {half} > 0, {spend} / ({spend} + {half}), 0)"
-
-
-def _leads_from(platform: str, spend: str) -> str:
-    return f"ceiling_{platform} * {_saturated(spend, f'half_{platform}')}"
+def _leads_from(spend: str) -> str:
+    return f"lead_ceiling * {_saturated(spend)}"
 
 
 def _calendar(funnel: DataFrame) -> DataFrame:
-    """Every day from a project's first to its last, with its leads and each platform's mean and carried spend."""
-    days = funnel.groupBy("project_name", "day").agg(
-        *named(leads="sum(leads)", **{name: _sum_of("spend", name) for name in _PLATFORMS})
-    )
-    filled_in = (
-        Groups(["project_name"])
-        .scan(days, ["day"], next_day=following("day"))
-        .selectExpr("*", "explode(sequence(0, coalesce(datediff(next_day, day), 1) - 1)) AS later")
+    """Each platform's days without gaps, with their leads and the ``recent`` spends that carry into them.
+
+    The days after a project's last lead are left out: their leads have not been loaded yet.
+    """
+    last_lead = "max(IF(leads > 0, day, NULL)) OVER (PARTITION BY project_name)"
+    until_next = f"coalesce(datediff(lead(day) OVER ({_PER_PLATFORM} ORDER BY day), day), 1)"
+    worth = ratio(f"sum(revenue) OVER ({_PER_PLATFORM})", f"sum(leads) OVER ({_PER_PLATFORM})")
+    return (
+        funnel.selectExpr("*", f"{last_lead} AS last_lead", f"{until_next} AS span", f"{worth} AS worth")
+        .selectExpr("*", "explode(sequence(0, span - 1)) AS later")
+        .where("last_lead IS NULL OR day + later <= last_lead")
         .selectExpr(
-            "project_name",
+            *SCOPE,
             "day + later AS day",
-            *(f"IF(later = 0, {name}, 0) AS {name}" for name in ("leads", *_PLATFORMS)),
+            "double(IF(later = 0, spend, 0)) AS spend",
+            "double(IF(later = 0, leads, 0)) AS y",
+            "coalesce(worth, 0) AS lead_worth",
+        )
+        .selectExpr(
+            "*",
+            f"pmod(weekofyear(day), {HELD_OUT_WEEK}) = 0 AS is_held_out",
+            f"greatest(avg(spend) OVER ({_PER_PLATFORM}), 0) AS daily_spend",
+            f"collect_list(spend) OVER ({_PER_PLATFORM} ORDER BY day ROWS {CARRY_DAYS - 1} PRECEDING) AS recent",
         )
     )
-    recent = f"OVER (PARTITION BY project_name ORDER BY day ROWS {CARRY_DAYS - 1} PRECEDING)"
-
-    def carried(platform: str) -> str:
-        step = "(held, spend) -> decay * held + (1 - decay) * spend"
-        decays = f"CAST(array{DECAYS} AS ARRAY<DOUBLE>)"
-        return f"transform({decays}, decay -> aggregate(recent_{platform}, double(0), {step})) AS carried_{platform}"
-
-    return filled_in.selectExpr(
-        "project_name",
-        "leads",
-        *(f"avg({name}) OVER (PARTITION BY project_name) AS mean_{name}" for name in _PLATFORMS),
-        *(f"collect_list({name}) {recent} AS recent_{name}" for name in _PLATFORMS),
-    ).selectExpr("*", *map(carried, _PLATFORMS))
-
-
-def _best_fit(calendar: DataFrame) -> DataFrame:
-    """Per project, the grid point and non-negative ceilings that explain most of the variance of daily leads."""
-    shapes = list(product(range(len(DECAYS)), HALF_POINTS))
-    grid = literal_rows(dict(zip(_SHAPE, one + other)) for one, other in product(shapes, shapes))
-    x, y = (_saturated(f"carried_{name}[decay_{name}]", f"half_{name} * mean_{name}") for name in _PLATFORMS)
-    moments = (
-        calendar.selectExpr("*", f"inline({grid})")
-        .selectExpr("*", f"{x} AS x", f"{y} AS y")
-        .groupBy("project_name", f"mean_{_ONE}", f"mean_{_OTHER}", *_SHAPE)
+
+
+def _best_fit(days: DataFrame, spend: str, multiples: Sequence[float]) -> DataFrame:
+    """Per platform, the best non-negative line for any ``decay`` of its days and any half-way multiple of ``spend``."""
+
+    def means(condition: str) -> str:
+        products = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+        return struct(*(f"avg(IF({condition}, {product}, NULL)) AS {name}" for name, product in products.items()))
+
+    def error(on: str, baseline: str = "baseline_leads", ceiling: str = "lead_ceiling") -> str:
+        """The mean of (y - baseline - ceiling * x) squared, multiplied out."""
+        squares = f"{on}.yy + pow({baseline}, 2) + pow({ceiling}, 2) * {on}.xx"
+        return f"({squares} - 2 * ({baseline} * {on}.y + {ceiling} * {on}.xy - {baseline} * {ceiling} * {on}.x))"
+
+    carried = "aggregate(recent, double(0), (held, spent) -> decay * held + (1 - decay) * spent)"
+    slope = "(seen.xy - seen.x * seen.y) / IF(seen.xx - seen.x * seen.x > 1e-9, seen.xx - seen.x * seen.x, NULL)"
+    # The best non-negative line is the least-squares one, or else goes through the origin, or is flat.
+    lines = f"""array(
+        struct(seen.y - {slope} * seen.x AS baseline_leads, {slope} AS lead_ceiling),
+        struct(0 AS baseline_leads, try_divide(seen.xy, seen.xx) AS lead_ceiling),
+        struct(coalesce(seen.y, 0) AS baseline_leads, 0 AS lead_ceiling))"""
+    fits = (
+        days.selectExpr("* EXCEPT (recent)", f"{carried} AS carried")
+        .selectExpr(
+            "*", f"explode(array({', '.join(f'{multiple} * {spend}' for multiple in multiples)})) AS half_spend"
+        )
+        .selectExpr("*", f"{_saturated('carried')} AS x")
+        .groupBy(*SCOPE, "daily_spend", "lead_worth", "decay", "half_spend")
         .agg(
-            *named(days="count(*)", x="avg(x)", y="avg(y)", leads="avg(leads)", variance="var_pop(leads)"),
-            *named(
-                xx="var_pop(x)",
-                yy="var_pop(y)",
-                xy="covar_pop(x, y)",
-                xl="covar_pop(x, leads)",
-                yl="covar_pop(y, leads)",
-            ),
+            *named(days="datediff(max(day), min(day)) + 1", seen=means("NOT is_held_out"), unseen=means("is_held_out"))
+        )
+        .selectExpr("*", f"inline({lines})")
+        .where("baseline_leads >= 0 AND lead_ceiling >= 0")
+        .selectExpr(
+            "* EXCEPT (seen, unseen)",
+            f"round({error('seen')}, 9) AS error",
+            f"1 - {ratio(error('unseen'), error('unseen', 'seen.y', '0'))} AS held_out_r_squared",
         )
     )
-    # The best non-negative solution uses both platforms, one of them or neither.
-    determinant = "IF(xy * xy < 0.9999 * xx * yy, xx * yy - xy * xy, NULL)"
-    solutions = f"""array(
-        struct((xl * yy - yl * xy) / {determinant} AS a, (yl * xx - xl * xy) / {determinant} AS b),
-        struct(try_divide(xl, xx) AS a, 0 AS b), struct(0 AS a, try_divide(yl, yy) AS b), struct(0 AS a, 0 AS b))"""
-    fits = moments.selectExpr("*", f"inline({solutions})").where("a >= 0 AND b >= 0").selectExpr(
-        "project_name",
-        "days",
-        *(f"mean_{name}" for name in _PLATFORMS),
-        *(f"double(array{DECAYS}[decay_{name}]) AS decay_{name}" for name in _PLATFORMS),
-        *(f"half_{name} * mean_{name} AS half_{name}" for name in _PLATFORMS),
-        f"a AS ceiling_{_ONE}",
-        f"b AS ceiling_{_OTHER}",
-        "leads - a * x - b * y AS baseline_leads",
-        f"coalesce({ratio('a * xl + b * yl', 'variance')}, 0) AS r_squared",
-    )
-    return greatest_rows(
-        fits, ["project_name"], ["round(r_squared, 9)", *(f"-{name}" for name in _SHAPE)], fits.columns
-    )
+    return least_rows(fits, SCOPE, ["error", "lead_ceiling > 0", "decay", "half_spend"], fits.columns)
 
 
 def _best_split(fits: DataFrame, max_shift_percent: int) -> DataFrame:
-    """Try moving each whole percentage of the budget, and keep the best proposal per project."""
-    moved = f"least(greatest((mean_{_ONE} + mean_{_OTHER}) * shift / 100, -mean_{_ONE}), mean_{_OTHER})"
-    shifts = fits.selectExpr("*", f"explode(sequence(-{max_shift_percent}, {max_shift_percent})) AS shift")
-    proposals = shifts.selectExpr(
-        "*", f"mean_{_ONE} + {moved} AS proposed_{_ONE}", f"mean_{_OTHER} - {moved} AS proposed_{_OTHER}"
-    )
-    leads = [_leads_from(name, f"proposed_{name}") for name in _PLATFORMS]
-    revenue = " + ".join(f"{gained} * worth_{name}" for gained, name in zip(leads, _PLATFORMS))
-    return greatest_rows(
-        proposals, ["project_name"], [revenue, " + ".join(leads), "-abs(shift)", "shift"], proposals.columns
+    """Add each platform's ``proposed_spend``.
+
+    Budget moves in steps of one percent. The steps that platforms could give up are pooled and handed
+    out again by the revenue, then the leads, that each adds. As returns diminish, that is the optimum.
+    """
+    start = "daily_spend + step * unit"
+    gain = f"{_leads_from(f'{start} + unit')} - {_leads_from(start)}"
+    order = "is_possible DESC, lead_worth * gain DESC, gain DESC, step, platform"
+    steps = (
+        fits.selectExpr("*", "sum(daily_spend) OVER (PARTITION BY project_name) / 100 AS unit")
+        .selectExpr("*", f"explode(sequence(-{max_shift_percent}, {max_shift_percent})) AS step")
+        .selectExpr("*", f"{start} >= 0 AND step < {max_shift_percent} AS is_possible", f"{gain} AS gain")
+        .selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY project_name ORDER BY {order}) AS place",
+            "count_if(is_possible AND step < 0) OVER (PARTITION BY project_name) AS pool",
+        )
     )
+    moved = "count_if(place <= pool) - count_if(is_possible AND step < 0)"
+    return steps.groupBy(*fits.columns, "unit").agg(*named(proposed_spend=f"daily_spend + unit * ({moved})"))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import literal, named
 from leadloom.operators.groups import by_group
+from leadloom.operators.incremental import in_load_order
+from leadloom.operators.joins import broadcast_if_small
 from leadloom.schemas import AD_ACCOUNT, AD_DAY
-from leadloom.sources.pages import IS_GOOD_PAGE
+from leadloom.sources.pages import IS_GOOD_PAGE, well_formed
 
 
 def distinct_ad_days(history: DataFrame) -> DataFrame:
@@ -31,16 +33,31 @@ def refetched_days(marks: DataFrame, records: DataFrame) -> DataFrame:
     return covered.selectExpr(*AD_ACCOUNT, "mark AS date").distinct()
 
 
-def without_days(history: DataFrame, days: DataFrame) -> DataFrame:
-    return history.join(days, [*AD_ACCOUNT, "date"], "left_anti")
-
-
-def since_mark(records: DataFrame, marks: DataFrame, today: date) -> DataFrame:
-    """The records of the marked accounts from their mark to today, both included."""
-    return records.join(marks, list(AD_ACCOUNT)).where(f"date BETWEEN mark AND {literal(today)}")
-
-
 def extended_history(kept: DataFrame, added: DataFrame) -> DataFrame:
     """Kept rows, then added ones, without repeats. Rows of one ad and day that differ all stay."""
     columns = ("ingest_seq", *AD_DAY)
     return distinct_ad_days(kept.selectExpr(*columns).union(added.selectExpr(*columns)))
+
+
+def refreshed_history(
+    history: DataFrame, marks: DataFrame, records: DataFrame, today: date, is_distinct: bool
+) -> DataFrame:
+    """The history without its refetched days, and with the marked accounts' records from their mark to today.
+
+    A new row can only repeat a stored one of its account's last day. If the history ``is_distinct``
+    already, all other days therefore pass through without a shuffle.
+    """
+    account_day = [*AD_ACCOUNT, "date"]
+    marks = broadcast_if_small(marks)
+    added = (
+        in_load_order(well_formed(records), history)
+        .join(marks, list(AD_ACCOUNT))
+        .where(f"date BETWEEN mark AND {literal(today)}")
+    )
+    refetched = broadcast_if_small(refetched_days(marks, records), no_more_than=marks)
+    kept = history.join(refetched, account_day, "left_anti")
+    if not is_distinct:
+        return extended_history(kept, added)
+    last_days = marks.withColumnRenamed("mark", "date")
+    settled = history.join(last_days, account_day, "left_anti")
+    return settled.unionByName(extended_history(kept.join(last_days, account_day, "left_semi"), added))

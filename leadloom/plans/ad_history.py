@@ -41,11 +41,8 @@ def refresh_history(run: Run, platform: Platform) -> DataFrame:
     marks = ad_marks(registered_ad_accounts(accounts), history).select(*AD_ACCOUNT, "mark")
     with cached(records):
         marks, _ = concurrently(run.spark, partial(checkpoint, marks), partial(run.quarantine, records, label))
-        marks = broadcast_if_small(marks)
-        fetched = in_load_order(well_formed(records), history)
-        refetched = broadcast_if_small(ad_history.refetched_days(marks, records), no_more_than=marks)
-        kept, added = ad_history.without_days(history, refetched), ad_history.since_mark(fetched, marks, run.today)
-        table.replace(ad_history.extended_history(kept, added), label)
+        is_distinct = bool(table.folder.commits())
+        table.replace(ad_history.refreshed_history(history, marks, records, run.today, is_distinct), label)
     return table.read()
 
 

@@ -43,10 +43,12 @@ _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "2m",
     "spark.sql.ui.explainMode": "simple",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark reads up to this much in a single task, however many cores are idle.
+SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_PARSER = 64 << 10
+
 _SCRATCH_LOCK = threading.Lock()
 
 
@@ -75,20 +77,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scan_tasks(rows: DataFrame) -> int:
-    """The most tasks that Spark would use to read the files behind ``rows``, judging by their size."""
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, which Spark knows without running a job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    return math.ceil(stored_bytes / _SMALLEST_SPLIT_BYTES)
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files are too small to be split that far.
+    """Deal rows out to more cores if their files are too small to be split that far.
 
     Compressed documents take far longer to parse than to read. A large input is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if not rows.isStreaming and scan_tasks(rows) < cores else rows
+    if rows.isStreaming:
+        return rows
+    size = stored_bytes(rows)
+    tasks = min(size // _BYTES_WORTH_A_PARSER, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > math.ceil(size / SMALLEST_SPLIT_BYTES) else rows
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -90,7 +90,7 @@ def _attempts(client: Client, request: dict, policy: FetchPolicy, page_ids: Iter
             time.sleep(policy.retry_seconds if failures < policy.attempts else policy.pause_seconds)
             continue
         time.sleep(policy.pause_seconds)
-        if response.cursor is not None:
+        if response.cursor not in (None, place):
             # Each page of an ad report counts as a request of its own.
             request_id, place, failures = None, response.cursor, 0
         elif isinstance(content.get("next"), int) and content["next"] > offset:

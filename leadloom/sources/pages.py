@@ -1,4 +1,4 @@
-"""From landed responses to typed records, without a shuffle and without leaving the JVM.
+"""From landed responses to typed records, by built-in expressions alone.
 
 Every feed is read in the same three steps: ``open_pages``, ``split_records``, ``type_records``. The
 result accounts for the whole input, so that one pass serves both a load and its quarantine:

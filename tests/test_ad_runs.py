@@ -63,6 +63,8 @@ def test_each_refresh_replaces_only_a_refetched_last_day_and_keeps_the_order(spa
         (1, 2, 9),
         (1, 3, 6),
     ]
+    repeat_outside_its_slice = ad_page(5, report((3, 6), (5, 1)), slice_start=date(2023, 6, 4))
+    assert refresh(5, repeat_outside_its_slice) == [(1, 1, 10), (1, 2, 9), (1, 3, 6), (1, 5, 1)]
 
 
 def test_a_star_leaves_the_other_platform_alone(spark, awkward_dir, tmp_path):

@@ -9,9 +9,11 @@ from leadloom.session import shared_folder
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, awkward_dir, tmp_path, capsys):
     places = ["--inputs", awkward_dir, "--output", str(tmp_path)]
     cli.main(["open_deals_daily", *places, "--run-time", "2023-06-12", "--option", "first_day=2023-06-11", "--save"])
-    (saved,) = (tmp_path / "results" / "open_deals_daily").glob("commit=*")
+    (saved,) = (tmp_path / "result_of_open_deals_daily").glob("commit=*")
     assert {row.day.day for row in spark.read.parquet(str(saved)).collect()} == {11, 12}
     assert "entered_today" in capsys.readouterr().out
+    cli.main(["outputs", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.split() == ["result_of_open_deals_daily", "current", str(saved)]
 
 
 def test_a_fetch_needs_a_client(capsys):
