@@ -28,7 +28,7 @@ def refetched_days(marks: DataFrame, records: DataFrame) -> DataFrame:
 
     A last stored day is often unfinished. It may only be given up when its replacement has landed.
     """
-    slices = records.where(IS_GOOD_PAGE).select(*AD_ACCOUNT, "slice_start", "slice_end")
+    slices = records.where(IS_GOOD_PAGE).select(*AD_ACCOUNT, "slice_start", "slice_end").distinct()
     covered = slices.join(marks, list(AD_ACCOUNT)).where("mark BETWEEN slice_start AND slice_end")
     return covered.selectExpr(*AD_ACCOUNT, "mark AS date").distinct()
 

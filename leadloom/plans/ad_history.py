@@ -19,7 +19,6 @@ from leadloom.sinks.files import read_csv, write_csv
 from leadloom.sinks.folders import OutputFolder
 from leadloom.sources.ad_records import CONTEXT, ad_records
 from leadloom.sources.csv_archive import FILE, archive_lines, read_archive_folder
-from leadloom.sources.pages import well_formed
 from leadloom.sources.registry import registered_ad_accounts, registered_ad_pages
 
 _FILE = schemas.pick(schemas.AD_HISTORY_FILES.columns, *FILE)

@@ -10,7 +10,7 @@ from leadloom.plans.crm_tables import DEFAULT_RULE, final_rows
 from leadloom.run import Run
 from leadloom.schemas import Schema
 from leadloom.sinks.files import read_csv, write_csv
-from leadloom.sources.registry import registered_projects
+from leadloom.sources.registry import with_project
 
 EXPORTS = "exports"
 _LAYOUT = {"folder": schemas.TEXT, "table_name": schemas.TEXT}
@@ -22,13 +22,11 @@ def export_tables(run: Run, tables: Mapping[str, DataFrame]) -> str:
     Every export has a new path, so no file of an earlier one can linger in it. A project gets no
     files for a table in which it has no rows.
     """
-    folders = registered_projects(run.read(schemas.CRM_ACCOUNTS)).select("project_id", "folder")
+    accounts = run.read(schemas.CRM_ACCOUNTS)
     with run.folder(EXPORTS).writing(run.label("export")) as path:
         for name, rows in tables.items():
-            placed = rows.join(folders, "project_id").selectExpr(
-                *rows.columns, "folder", f"{literal(name)} AS table_name"
-            )
-            write_csv(placed, path, list(_LAYOUT), separator=";")
+            placed = with_project(rows, accounts, "folder", f"{literal(name)} AS table_name")
+            write_csv(placed.selectExpr(*rows.columns, *_LAYOUT), path, list(_LAYOUT), separator=";")
     return path
 
 

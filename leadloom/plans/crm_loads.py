@@ -14,7 +14,7 @@ from leadloom.feeds import Feed
 from leadloom.functions import json
 from leadloom.functions.sql import filled, literal, one_of
 from leadloom.operators.incremental import crm_marks, in_load_order
-from leadloom.operators.joins import broadcast_if_small, join_on_equal
+from leadloom.operators.joins import join_on_equal
 from leadloom.operators.tasks import TASK_KEY, never_closed
 from leadloom.plans.crm_tables import rebuild
 from leadloom.run import Run
@@ -23,7 +23,7 @@ from leadloom.session import concurrently
 from leadloom.sinks.tables import Table
 from leadloom.sources.crm_records import columns, crm_records, task_change_records, unpivot_record
 from leadloom.sources.pages import Field, well_formed
-from leadloom.sources.registry import enabled_feeds, enabled_pages, registered_projects
+from leadloom.sources.registry import broadcast_with_registry, enabled_feeds, enabled_pages, with_project
 
 ATTRIBUTE = {
     "feed": TEXT,
@@ -84,7 +84,7 @@ def load_delta(run: Run, feed: Feed) -> Table:
         if "ingest_seq" in feed.table.columns:
             records = in_load_order(records, run.read(feed.table))
         marks = crm_marks(enabled_feeds(accounts, [feed]), staged_changes(run, [feed])).select("project_id", "mark")
-        changed = records.join(broadcast_if_small(marks, no_more_than=accounts), "project_id").where(
+        changed = records.join(broadcast_with_registry(marks, accounts), "project_id").where(
             f"{feed.change_time} BETWEEN mark AND {literal(run.cutoff)}"
         )
         if feed == feeds.TASKS:
@@ -115,12 +115,8 @@ def load_attributes(run: Run, feed: Feed) -> Table:
     context = schemas.without(ATTRIBUTE, "field", "value")
 
     def shape(readable: DataFrame) -> DataFrame:
-        projects = registered_projects(accounts).selectExpr(
-            "project_id", "load_start", "url AS domain", "CAST(account_id AS STRING) AS user_name"
-        )
-        wanted = readable.join(projects, "project_id").where(
-            f"{filled('id')} AND date_modify BETWEEN load_start AND {literal(run.cutoff)}"
-        )
+        placed = with_project(readable, accounts, "load_start", "url AS domain", "string(account_id) AS user_name")
+        wanted = placed.where(f"{filled('id')} AND date_modify BETWEEN load_start AND {literal(run.cutoff)}")
         value = f"""CASE
             WHEN json_type = 'number' THEN {json.plain_number("value")}
             WHEN json_type = 'string' AND {json.is_time_key("field")} THEN {json.clip_time("value")}

@@ -14,7 +14,7 @@ from leadloom.session import cached, concurrently
 from leadloom.sinks.tables import Table
 from leadloom.sources.crm_records import crm_records
 from leadloom.sources.pages import well_formed
-from leadloom.sources.registry import enabled_pages, registered_projects
+from leadloom.sources.registry import enabled_pages, with_project
 
 # How a rebuild picks the current version of a deal or lead; see ``operators.versions``.
 VERSION_RULES = {"both_maxima": versions.holding_both_maxima, "latest": versions.latest_versions}
@@ -142,9 +142,8 @@ def deal_changes_ordered(spark: SparkSession, data_dir: str, **options) -> DataF
     """Publish each registered project's staged deal changes as a feed numbered by change time and id."""
     run = Run(spark, data_dir, **options)
     staging = run.read(schemas.DEALS_STAGING)
-    projects = registered_projects(run.read(schemas.CRM_ACCOUNTS)).select("project_id", "load_start")
     changes = (
-        staging.join(projects, "project_id")
+        with_project(staging, run.read(schemas.CRM_ACCOUNTS), "load_start")
         .where(f"date_modify BETWEEN load_start AND {literal(run.cutoff)}")
         .selectExpr(*schemas.without(DEAL_CHANGES.columns, "change_no"), "id IS NULL AS lacks_id")
     )

@@ -21,7 +21,13 @@ from leadloom.session import concurrently
 from leadloom.sources.ad_records import REPORT_FIELDS
 from leadloom.sources.fetch import Client, FetchPolicy, fetch_pages
 from leadloom.sources.inputs import no_rows
-from leadloom.sources.registry import enabled_feeds, registered_ad_accounts, registered_projects, registry_problems
+from leadloom.sources.registry import (
+    broadcast_with_registry,
+    enabled_feeds,
+    registered_ad_accounts,
+    registered_projects,
+    registry_problems,
+)
 
 REGISTRY_PROBLEMS = TableSpec("registry_problems", schemas.CRM_ACCOUNTS.columns | {"problem": TEXT})
 
@@ -105,7 +111,9 @@ def crm_requests(run: Run, wanted: Sequence[Feed]) -> DataFrame:
                 "'order[ID]'": "'ASC'",
             }
         elif mode == "per_task":
-            rows = _open_tasks(run).join(enabled_feeds(accounts, alike), "project_id")
+            rows = _open_tasks(run).join(
+                broadcast_with_registry(enabled_feeds(accounts, alike), accounts), "project_id"
+            )
             params |= {"'taskId'": "task_id"}
         else:
             rows = enabled_feeds(accounts, alike)

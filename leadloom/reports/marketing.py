@@ -14,24 +14,24 @@ from leadloom.operators.ad_history import distinct_ad_days
 from leadloom.operators.star import SCOPE
 from leadloom.reports.leads import LEAD_KEY, current_leads, deals_from_leads
 from leadloom.run import Run
-from leadloom.sources.registry import registered_projects
+from leadloom.sources.registry import broadcast_with_registry, registered_projects, with_project
 
 
 def lead_outcomes(run: Run, *columns: str) -> DataFrame:
     """The current leads of registered projects, with ``project_name``, ``platform`` and what their deals came to."""
-    projects = registered_projects(run.read(schemas.CRM_ACCOUNTS)).select("project_id", "project_name")
     outcomes = deals_from_leads(run).groupBy(*LEAD_KEY).agg(
         *named(deals="count(*)", won_deals="count_if(is_won)", revenue="sum(amount) FILTER (WHERE is_won)")
     )
-    leads = current_leads(run, "utm_source", *columns).join(outcomes, LEAD_KEY, "left").join(projects, "project_id")
-    return leads.selectExpr(
+    leads = current_leads(run, "utm_source", *columns).join(outcomes, LEAD_KEY, "left")
+    return with_project(leads, run.read(schemas.CRM_ACCOUNTS), "project_name").selectExpr(
         "project_name", f"{tidy('utm_source')} AS platform", *columns, "1 AS leads", "deals", "won_deals", "revenue"
     )
 
 
 def daily_funnel(run: Run) -> DataFrame:
     """Spend, clicks, leads, deals and revenue per registered project, platform and day."""
-    projects = registered_projects(run.read(schemas.CRM_ACCOUNTS)).select("project_name")
+    accounts = run.read(schemas.CRM_ACCOUNTS)
+    projects = broadcast_with_registry(registered_projects(accounts).select("project_name"), accounts)
     ads = distinct_ad_days(run.read_ad_history().join(projects, "project_name", "left_semi"))
     leads = lead_outcomes(run, "date_create").selectExpr("*", f"{day_of('date_create')} AS day")
     return (

@@ -33,6 +33,7 @@ SQL_DEFAULTS = {
 # Settings that only count when a session starts. A run compiles several hundred expressions.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -115,7 +116,8 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # With new column ids the result can be joined to what it came from; Spark cannot always tell them apart.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -3,16 +3,28 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.feeds import ALL_FEEDS, PLATFORMS, Feed
 from leadloom.functions.sql import filled, literal, literal_rows, named, one_of, struct
 from leadloom.functions.text import comma_list
+from leadloom.session import stored_bytes
 from leadloom.settings import CRM_BACKFILL_START, DEFAULT_EXPORT_DIRECTORY
 
+MAX_BROADCAST_REGISTRY_BYTES = 1 << 20
+
 _PROJECT_ROW = struct(*schemas.without(schemas.CRM_ACCOUNTS.columns, "project_id"))
 
 
+def broadcast_with_registry(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Mark ``rows``, which are a few per row of a registry, for broadcast if the registry's files are small.
+
+    A shuffle by project or account would be badly skewed. A registry beyond the bound gets one all the same.
+    """
+    return F.broadcast(rows) if stored_bytes(accounts) <= MAX_BROADCAST_REGISTRY_BYTES else rows
+
+
 def registered_projects(accounts: DataFrame) -> DataFrame:
     """One row per project whose registry rows agree and name it.
 
@@ -33,6 +45,12 @@ def registered_projects(accounts: DataFrame) -> DataFrame:
     )
 
 
+def with_project(rows: DataFrame, accounts: DataFrame, *columns: str) -> DataFrame:
+    """The rows of registered projects, with some columns of ``registered_projects`` or expressions over them."""
+    projects = registered_projects(accounts).selectExpr("project_id", *columns)
+    return rows.join(broadcast_with_registry(projects, accounts), "project_id")
+
+
 def enabled_feeds(accounts: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per registered project and feed that its ``exception_tables`` does not name."""
     described = literal_rows(
@@ -57,7 +75,8 @@ def enabled_feeds(accounts: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def enabled_pages(pages: DataFrame, accounts: DataFrame, *feeds: Feed) -> DataFrame:
     """The pages of ``feeds`` whose project is registered and enabled for their feed."""
     wanted = pages.where(one_of("feed", (feed.name for feed in feeds)))
-    return wanted.join(enabled_feeds(accounts, feeds), ["project_id", "feed"], "left_semi")
+    enabled = broadcast_with_registry(enabled_feeds(accounts, feeds), accounts)
+    return wanted.join(enabled, ["project_id", "feed"], "left_semi")
 
 
 def registry_problems(accounts: DataFrame) -> DataFrame:
@@ -87,4 +106,5 @@ def registered_ad_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def registered_ad_pages(pages: DataFrame, accounts: DataFrame) -> DataFrame:
-    return pages.join(registered_ad_accounts(accounts), list(schemas.AD_ACCOUNT), "left_semi")
+    registered = broadcast_with_registry(registered_ad_accounts(accounts), accounts)
+    return pages.join(registered, list(schemas.AD_ACCOUNT), "left_semi")

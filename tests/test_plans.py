@@ -13,6 +13,7 @@ from leadloom.run import Run
 from leadloom.session import apply_defaults
 from leadloom.sources.crm_records import crm_records
 from leadloom.sources.pages import well_formed
+from leadloom.sources.registry import broadcast_with_registry
 from tests.helpers import plan_of
 
 
@@ -61,3 +62,9 @@ def test_only_a_counted_side_is_marked_for_broadcast(spark):
 
     assert is_marked(joins.MAX_BROADCAST_ROWS)
     assert not is_marked(joins.MAX_BROADCAST_ROWS + 1)
+
+
+def test_only_a_small_registry_is_marked_for_broadcast(spark, awkward_dir):
+    rows = spark.range(1)
+    assert broadcast_with_registry(rows, Run(spark, awkward_dir).read(schemas.CRM_ACCOUNTS)) is not rows
+    assert broadcast_with_registry(rows, spark.range(10**6)) is rows
