@@ -20,7 +20,7 @@ def page_chain_walk(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def crm_request_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Judge each CRM request: ``failed``, ``cut_short``, ``count_mismatch`` with its announced total, or ``ok``."""
+    """Classify each CRM request: ``failed``, ``cut_short``, ``count_mismatch`` with its announced total, or ``ok``."""
     pages = Run(spark, data_dir, **options).read(schemas.CRM_PAGES)
     answers = walk_chains(pages).groupBy(*REQUEST).agg(
         *named(
@@ -53,7 +53,7 @@ def crm_request_audit(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def ad_request_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Judge each ad request's last good page: ``failed``, ``at_limit``, ``bad_records``, ``empty`` or ``ok``."""
+    """Classify each ad request's last good page: ``failed``, ``at_limit``, ``bad_records``, ``empty`` or ``ok``."""
     request = [*AD_ACCOUNT, "request_id"]
     pages = Run(spark, data_dir, **options).read(schemas.AD_PAGES)
     attempts = (

@@ -1,4 +1,4 @@
--- uses: judged_ad_records
+-- uses: checked_ad_records
 WITH days AS (
     SELECT project_name, platform, account_id, source_id, date
     FROM (SELECT project_name, platform, account_id, source_id, max(date) AS date FROM ad_history GROUP BY ALL)
@@ -8,7 +8,7 @@ WITH days AS (
     SELECT * EXCLUDE (ingest_seq), false AS is_new FROM ad_history
     UNION BY NAME
     SELECT * EXCLUDE (page_id, request_id, position, is_well_formed), true AS is_new
-    FROM judged_ad_records WHERE is_well_formed
+    FROM checked_ad_records WHERE is_well_formed
 ), sums AS (
     SELECT project_name, platform, account_id, source_id, ad_id, date,
            CAST(sum(coalesce(clicks, 0)) FILTER (NOT is_new) AS BIGINT) AS old_clicks,

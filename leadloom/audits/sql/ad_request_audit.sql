@@ -1,4 +1,4 @@
--- uses: judged_ad_records
+-- uses: checked_ad_records
 SELECT project_name, platform, account_id, source_id, request_id, attempts, failed_attempts,
        coalesce(found, 0) AS records, coalesce(bad, 0) AS malformed,
        CASE WHEN page_id IS NULL THEN 'failed' WHEN platform = 'social' AND found >= 1000 THEN 'at_limit'
@@ -8,5 +8,5 @@ FROM (SELECT project_name, platform, account_id, source_id, request_id, count(*)
       FROM opened_ad_pages
       GROUP BY ALL)
 LEFT JOIN (SELECT page_id, count(*) AS found, count(*) FILTER (NOT is_well_formed) AS bad
-           FROM judged_ad_records
+           FROM checked_ad_records
            GROUP BY ALL) USING (page_id)

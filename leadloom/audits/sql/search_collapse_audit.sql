@@ -1,4 +1,4 @@
--- uses: judged_ad_records
+-- uses: checked_ad_records
 WITH answers AS (
     SELECT max(page_id) AS page_id FROM opened_ad_pages
     WHERE platform = 'search' AND is_good
@@ -7,7 +7,7 @@ WITH answers AS (
     SELECT *, row_number() OVER (PARTITION BY project_name, account_id, source_id, ad_id, ad_name, campaign_id,
                                               campaign_name, date, impressions, clicks, engagements, spend) > 1
                                                   AS is_surplus
-    FROM judged_ad_records SEMI JOIN answers USING (page_id)
+    FROM checked_ad_records SEMI JOIN answers USING (page_id)
     WHERE is_well_formed
 )
 SELECT project_name, account_id, source_id, date, count(*) AS records, count(*) FILTER (NOT is_surplus) AS kept_rows,

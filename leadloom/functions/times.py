@@ -1,8 +1,5 @@
 """Wall-time arithmetic and formatting that does not depend on the session's time zone."""
 
-HOUR = 3600
-DAY = 24 * HOUR
-
 
 def seconds_between(start: str, end: str) -> str:
     return f"CAST({end} - {start} AS BIGINT)"

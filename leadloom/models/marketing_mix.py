@@ -24,7 +24,7 @@ DECAYS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 HALF_POINTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
 REFINEMENTS = tuple(round(2 ** (eighths / 8), 3) for eighths in range(-7, 8))
 CARRY_DAYS = 21
-# One week in this many is left out of the fit, to judge it by.
+# One week in this many is left out of the fit, to test it on.
 HELD_OUT_WEEK = 5
 
 _PER_PLATFORM = f"PARTITION BY {', '.join(SCOPE)}"

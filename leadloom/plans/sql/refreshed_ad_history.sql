@@ -1,4 +1,4 @@
--- uses: judged_ad_records, registered_ad_accounts
+-- uses: checked_ad_records, registered_ad_accounts
 -- place sorts kept rows by ingest_seq, then added rows by page and position.
 WITH marks AS (
     SELECT project_name, platform, account_id, source_id, coalesce(max(date), DATE '2022-01-01') AS mark
@@ -14,7 +14,7 @@ WITH marks AS (
     WHERE platform IN ('social', 'search')
     UNION ALL BY NAME
     SELECT [1, page_id, position] AS place, * EXCLUDE (page_id, request_id, position, is_well_formed, mark)
-    FROM judged_ad_records JOIN marks USING (project_name, platform, account_id, source_id)
+    FROM checked_ad_records JOIN marks USING (project_name, platform, account_id, source_id)
     WHERE is_well_formed AND date BETWEEN mark AND DATE '2023-06-30'
 )
 SELECT min(place) AS place, * EXCLUDE (place) FROM together GROUP BY ALL

@@ -46,7 +46,7 @@ REPORT_FIELDS = {platform: tuple(paths.values()) for platform, paths in _PATHS.i
 
 
 def ad_records(pages: DataFrame, *platforms: Platform, context: Sequence[str] = CONTEXT) -> DataFrame:
-    """The judged records on some platforms' pages. The account comes from the page, not from the record."""
+    """The checked records on some platforms' pages. The account comes from the page, not from the record."""
     return reduce(DataFrame.union, (_platform_records(pages, platform, context) for platform in platforms))
 
 

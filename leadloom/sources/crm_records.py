@@ -86,7 +86,7 @@ def _with_members(records: DataFrame) -> DataFrame:
 def crm_records(
     pages: DataFrame, feed: Feed, fields: Mapping[str, Field] | None = None, context: Sequence[str] = CONTEXT
 ) -> DataFrame:
-    """The judged records on a feed's pages, with the feed's columns or else with ``fields``."""
+    """The checked records on a feed's pages, with the feed's columns or else with ``fields``."""
     if fields is None:
         fields = columns(feed.fields) | _LIST_COLUMNS.get(feed.name, {})
     return type_records(_with_members(_split(pages, [feed], context)), context, fields)
@@ -99,12 +99,12 @@ def crm_rejects(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     for name, field in columns(typed).items():
         applies = one_of("feed", (feed.name for feed in feeds if feed.fields.get(name, TEXT) != TEXT))
         fields[name] = Field(field.value, f"{applies} AND {field.unreadable}")
-    judged = type_records(_with_members(_split(pages, feeds, CONTEXT)), CONTEXT, fields)
-    return judged.where("reason IS NOT NULL").drop(*fields)
+    checked = type_records(_with_members(_split(pages, feeds, CONTEXT)), CONTEXT, fields)
+    return checked.where("reason IS NOT NULL").drop(*fields)
 
 
 def task_change_records(pages: DataFrame) -> DataFrame:
-    """The judged records on task history pages. Their keys are in exact case, and they need a time."""
+    """The checked records on task history pages. Their keys are in exact case, and they need a time."""
     context = (*CONTEXT, "task_id")
     shape = "createdDate STRING, field STRING, value STRUCT<from: STRING, to: STRING>"
     records = _split(pages, [TASK_CHANGES], context).selectExpr("*", f"from_json(record, '{shape}') AS _change")
@@ -118,7 +118,7 @@ def task_change_records(pages: DataFrame) -> DataFrame:
 
 
 def field_metadata_records(pages: DataFrame) -> DataFrame:
-    """One judged record per field described on custom-field pages: ``uf_id`` and its ``items``, if any."""
+    """One checked record per field described on custom-field pages: ``uf_id`` and its ``items``, if any."""
     records = _split(pages, [CUSTOM_FIELDS], CONTEXT).selectExpr(
         "*", "from_json(record, 'key STRING, value STRING') AS _member"
     )

@@ -19,23 +19,24 @@ def input_path(data_dir: str, spec: TableSpec, suffix: str = "parquet") -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """The rows that a table starts with, from the file or folder ``<name>.parquet``.
+    """The rows that a table starts with, from the file or folder ``<name>.parquet``, or else ``<name>.csv``.
 
-    A registry may be a sheet saved as ``<name>.csv`` instead, and must exist. Any other input may be
-    absent, as before a first run, and is then empty. An input that is there but unreadable fails.
+    A registry must exist. Any other input may be absent, as before a first run, and is then empty. An
+    input that is there but unreadable fails.
     """
     if spec.starts_from is None:
         return no_rows(spark, spec.columns)
-    if Location(spark, input_path(data_dir, spec)).exists():
-        return spark.read.schema(ddl(spec.columns)).parquet(input_path(data_dir, spec))
-    if spec in _REGISTRIES:
-        return read_sheet(spark, input_path(data_dir, spec, "csv"), spec.columns)
+    table, sheet = input_path(data_dir, spec), input_path(data_dir, spec, "csv")
+    if Location(spark, table).exists():
+        return spark.read.schema(ddl(spec.columns)).parquet(table)
+    if spec in _REGISTRIES or Location(spark, sheet).exists():
+        return read_sheet(spark, sheet, spec.columns)
     if not Location(spark, data_dir).exists():
         raise FileNotFoundError(f"there is no input folder {data_dir}")
     return no_rows(spark, spec.columns)
 
 
 def read_sheet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The declared columns of a hand-kept sheet, found by name. Others, such as tokens, are left behind."""
+    """The declared columns of a sheet or database dump, by name. Others, such as tokens, are left behind."""
     sheet = spark.read.csv(path, header=True, escape='"', multiLine=True)
     return sheet.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))

@@ -107,7 +107,7 @@ def split_records(opened: DataFrame, context: Sequence[str]) -> DataFrame:
 
 
 def type_records(records: DataFrame, context: Sequence[str], fields: Mapping[str, Field]) -> DataFrame:
-    """Read ``fields`` from split records and judge each, adding ``reason``, ``bad_columns`` and ``raw``."""
+    """Read ``fields`` from split records and check each, adding ``reason``, ``bad_columns`` and ``raw``."""
     checks = [
         f"IF({fields[name].unreadable}, {literal(name)}, NULL)" for name in sorted(fields) if fields[name].unreadable
     ]

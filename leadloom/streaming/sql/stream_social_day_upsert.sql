@@ -1,8 +1,8 @@
--- uses: judged_ad_records, registered_ad_accounts
+-- uses: checked_ad_records, registered_ad_accounts
 SELECT project_name, account_id, source_id, ad_id, date, ad_name, impressions, reach, clicks, spend, page_id
 FROM (SELECT * FROM ad_history
       UNION ALL BY NAME
-      SELECT * FROM judged_ad_records SEMI JOIN registered_ad_accounts USING (project_name, platform, account_id,
+      SELECT * FROM checked_ad_records SEMI JOIN registered_ad_accounts USING (project_name, platform, account_id,
                                                                               source_id)
       WHERE is_well_formed)
 WHERE platform = 'social' AND source_id IS NOT NULL AND ad_id IS NOT NULL AND date IS NOT NULL

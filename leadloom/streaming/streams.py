@@ -6,7 +6,6 @@ after a crash changes nothing. No job has an event-time watermark: rows may be a
 result is the same however the input is split and ordered.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,14 +13,14 @@ from pyspark.sql import DataFrame
 from leadloom.functions.sql import named
 from leadloom.run import Run
 from leadloom.schemas import TableSpec, ddl
-from leadloom.session import apply_defaults
+from leadloom.session import apply_defaults, stored_bytes
 from leadloom.sinks.folders import Location
 from leadloom.sinks.tables import Table
 from leadloom.sources.inputs import input_path, read_input
 
-# A backlog is taken in this many batches, or in more if these would exceed the most files per batch.
+# A backlog is taken in about this many batches, or in more if these would exceed the most bytes per batch.
 BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
+MAX_BYTES_PER_BATCH = 128 << 30
 
 # State is kept on the executors' disks, since remembering every distinct row would outgrow their heaps.
 _STATE_DEFAULTS = {
@@ -45,13 +44,11 @@ def read_stream(run: Run, spec: TableSpec) -> DataFrame:
             with portions.writing("cut") as folder:
                 read_input(run.spark, run.data_dir, spec).repartition(BACKLOG_BATCHES).write.parquet(folder)
         path = portions.commits()[0].path
-    files = len(run.spark.read.schema(ddl(spec.columns)).parquet(path).inputFiles())
-    per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return (
-        run.spark.readStream.schema(ddl(spec.columns))
-        .options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
-        .parquet(path)
-    )
+    backlog = stored_bytes(run.spark.read.schema(ddl(spec.columns)).parquet(path))
+    per_batch = min(backlog // BACKLOG_BATCHES + 1, MAX_BYTES_PER_BATCH)
+    # A file that is moved in with an old modification time must not be ignored.
+    reader = run.spark.readStream.options(maxBytesPerTrigger=per_batch, maxFileAge="36500d")
+    return reader.schema(ddl(spec.columns)).parquet(path)
 
 
 def catch_up(run: Run, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
