@@ -118,7 +118,7 @@ ENUM_FIELDS = {
 
 @dataclass(frozen=True)
 class Platform:
-    """An advertising platform: where its reports keep their rows, and the measures they carry."""
+    """An advertising platform: where its reports keep their rows, the measure it ``lacks`` and those of its fact."""
 
     name: str
     record_path: str

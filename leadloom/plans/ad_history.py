@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom import feeds, schemas
 from leadloom.feeds import Platform
@@ -26,6 +27,11 @@ IMPORTED_HISTORY = TableSpec("imported_ad_history", _FILE | {"line_no": INT} | A
 REJECTED_LINES = TableSpec("rejected_lines", _FILE | {"line_no": INT, "reason": TEXT, "raw": TEXT})
 
 
+def _own_measures(rows: DataFrame, platform: Platform) -> DataFrame:
+    """Blank the measure that a platform does not report, so that a stray value cannot make equal rows differ."""
+    return rows.withColumn(platform.lacks, F.expr("bigint(NULL)"))
+
+
 def refresh_history(run: Run, platform: Platform) -> DataFrame:
     """Replace each registered account's last stored day by its refetch, add later days and drop repeats.
 
@@ -34,7 +40,7 @@ def refresh_history(run: Run, platform: Platform) -> DataFrame:
     table, label = run.table(platform.history), run.label(f"refresh-{platform.name}")
     if table.holds(label):
         return table.read()
-    accounts, history = run.read(schemas.AD_ACCOUNTS), run.read_ad_history(platform)
+    accounts, history = run.read(schemas.AD_ACCOUNTS), _own_measures(run.read_ad_history(platform), platform)
     pages = registered_ad_pages(run.read(schemas.AD_PAGES), accounts)
     records = ad_records(pages, platform, context=[*CONTEXT, "slice_start", "slice_end"])
     marks = ad_marks(registered_ad_accounts(accounts), history).select(*AD_ACCOUNT, "mark")
@@ -133,7 +139,10 @@ def ad_history_backfill(spark: SparkSession, data_dir: str, archive: str | None
         history = run.read_ad_history(platform)
         own = in_load_order(lines.where(f"platform = {literal(platform.name)}"), history, "file_id", "line_no")
         added = join_on_equal(own, history.select(*account_day).distinct(), account_day, "left_anti")
-        return run.publish(platform.history, ad_history.extended_history(history, added))
+        return run.publish(
+            platform.history,
+            ad_history.extended_history(_own_measures(history, platform), _own_measures(added, platform)),
+        )
 
     social, search = concurrently(spark, partial(backfill, feeds.SOCIAL), partial(backfill, feeds.SEARCH))
     return social.union(search).drop("ingest_seq")

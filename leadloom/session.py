@@ -41,7 +41,6 @@ _STARTUP_SETTINGS = {
 
 # On one machine, inputs and tasks are small.
 _LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "2m",
     "spark.sql.ui.explainMode": "simple",
 }
@@ -69,6 +68,9 @@ def _is_local(master: str) -> bool:
 
 def apply_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> None:
     """Give a session those of the settings that its owner has left unset."""
+    context = spark.sparkContext
+    if _is_local(context.master):
+        defaults = defaults | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
