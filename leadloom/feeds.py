@@ -35,6 +35,7 @@ class Feed:
         return self.change_time and self.change_time.upper()
 
 
+# The service's endpoints and record paths. Its entity type 1 is a lead and 2 a deal.
 DEALS = Feed(
     "fact_deals",
     "crm.deal.list",

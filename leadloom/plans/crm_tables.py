@@ -114,6 +114,8 @@ def deals_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """
     run = Run(spark, data_dir, **options)
     table, label = run.table(CURRENT_DEALS), run.label("merge-deals")
+    if table.holds(label):
+        return table.read()
     pages = enabled_pages(run.read(schemas.CRM_PAGES), run.read(schemas.CRM_ACCOUNTS), feeds.DEALS)
 
     def staged_deals() -> DataFrame:

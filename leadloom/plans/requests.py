@@ -104,6 +104,7 @@ def crm_requests(run: Run, wanted: Sequence[Feed]) -> DataFrame:
         alike, params = [feed for feed in wanted if feed.load_mode == mode], {"'entityTypeId'": "entity_type_id"}
         if mode == "delta":
             rows = _crm_slices(run, alike)
+            # The service's parameters for an inclusive range, in order of change time and id.
             params |= {
                 "concat('filter[>=', delta_field, ']')": time_text("slice_start"),
                 "concat('filter[<=', delta_field, ']')": time_text("slice_end"),
@@ -126,6 +127,7 @@ def ad_requests(run: Run) -> DataFrame:
     slices = _ad_slices(run)
     fields = {name: ", ".join(paths) for name, paths in REPORT_FIELDS.items()}
     search_query = f"SELECT {fields[feeds.SEARCH.name]} FROM ad_group_ad WHERE segments.date BETWEEN '%s' AND '%s'"
+    # The parameters that each platform's report takes.
     social = {
         "fields": literal(fields[feeds.SOCIAL.name]),
         "time_range": "to_json(struct(slice_start AS since, slice_end AS until))",

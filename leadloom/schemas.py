@@ -48,6 +48,7 @@ LOAD_ORDER = {"ingest_seq": LONG}
 RECORD_PLACE = {"page_id": LONG, "position": INT}
 BY_PROJECT = ("project_id",)
 
+# The fields that are kept of each CRM entity, under the lower-cased names that the service gives them.
 DEAL = {
     "id": LONG,
     "stage_id": TEXT,
@@ -113,6 +114,7 @@ STATUS = {"id": LONG, "entity_id": TEXT, "status_id": TEXT, "name": TEXT, "sort"
 CATEGORY = {"id": TEXT, "name": TEXT, "sort": LONG, "entitytypeid": INT} | PROJECT
 USER = {"id": LONG, "name": TEXT, "last_name": TEXT, "uf_department": TEXT} | PROJECT
 
+# What identifies an ad account, and what a report says about one of its ads on one day.
 AD_ACCOUNT = {"project_name": TEXT, "platform": TEXT, "account_id": LONG, "source_id": LONG}
 AD_REPORT = {
     "ad_id": LONG,

@@ -63,7 +63,7 @@ class Commit(NamedTuple):
 
 
 class OutputFolder:
-    """The finished writes below one path. Only one job at a time may replace them."""
+    """The finished writes below one path. Appends may overlap each other, but nothing may overlap a replacement."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -95,8 +95,11 @@ class OutputFolder:
         """Give the block a new folder to fill, and announce it if the block ends without an error."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-', not {label!r}")
-        name = f"{len(self.commits()) + 1:08d}-{mode}-{label}-{uuid.uuid4().hex[:8]}"
+        earlier = set(self.commits())
+        name = f"{len(earlier) + 1:08d}-{mode}-{label}-{uuid.uuid4().hex[:8]}"
         yield self._folder(name)
+        if any(REPLACE in (mode, commit.mode) for commit in set(self.commits()) - earlier):
+            raise RuntimeError(f"another job wrote to {self.path} during {label}; one would hide the other's rows")
         Location(self.spark, f"{self.path}/_commits/{name}").make_file()
 
     def _folder(self, name: str) -> str:

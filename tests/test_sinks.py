@@ -56,6 +56,12 @@ def test_a_stopped_write_is_never_seen(table, numbers, monkeypatch):
     assert rows_of(table.read()) == []
 
 
+def test_a_replacement_fails_rather_than_hide_rows_that_were_appended_meanwhile(table, numbers):
+    with pytest.raises(RuntimeError, match="another job"), table.folder.writing("compaction"):
+        table.append(numbers(("1", 1)), "load")
+    assert rows_of(table.read()) == [("1", 1)]
+
+
 def test_a_keyed_table_folds_its_pieces_and_still_knows_their_labels(table, numbers):
     sums = KeyedTable(table, lambda rows: rows.groupBy("project_id").agg(*named(n="sum(n)")), check_every=3)
     for label in ["a", "b", "c", "a", "d"]:
