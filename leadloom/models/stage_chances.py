@@ -10,7 +10,7 @@ from leadloom.functions.stages import LOST, WON, is_open
 from leadloom.operators.joins import join_on_equal
 from leadloom.operators.moves import moves_with_next
 from leadloom.run import Run
-from leadloom.session import checkpoint, checkpoint_with, shipped
+from leadloom.session import checkpoint_with, scratch_table, shipped
 
 _STAGE = ["project_id", "stage_id"]
 _CHANCES = "project_id STRING, stage_id STRING, transitions BIGINT, win_probability DOUBLE, loss_probability DOUBLE"
@@ -80,24 +80,25 @@ def _solve_stepwise(exits: DataFrame) -> DataFrame:
     totals = exits.groupBy(*_STAGE).agg(
         *named(transitions="sum(moves)", win=ratio("sum(wins)", "sum(moves)"), loss=ratio("sum(losses)", "sum(moves)"))
     )
-    totals = checkpoint(totals.fillna(0.0))
-    shares = checkpoint(
-        join_on_equal(exits.where(filled("target")), totals, _STAGE).selectExpr(
-            *_STAGE, "target", "moves / transitions AS share"
-        )
-    )
+    totals = scratch_table(totals.fillna(0.0))
+    onward = join_on_equal(exits.where(filled("target")), totals, _STAGE)
+    shares = scratch_table(onward.selectExpr(*_STAGE, "target", "moves / transitions AS share"))
     chances = totals.selectExpr("*", "win AS win_probability", "loss AS loss_probability")
-    while True:
+    while not chances.where(f"win + loss >= {_TOLERANCE}").isEmpty():
         ahead = chances.selectExpr("project_id", "stage_id AS target", "win", "loss")
-        further = join_on_equal(shares, ahead, ["project_id", "target"]).groupBy(*_STAGE)
-        step = chances.drop("win", "loss").join(
-            further.agg(*named(win="sum(share * win)", loss="sum(share * loss)")), _STAGE, "left"
+        one_move_later = (
+            join_on_equal(shares, ahead, ["project_id", "target"])
+            .groupBy(*_STAGE)
+            .agg(*named(win="sum(share * win)", loss="sum(share * loss)"))
         )
-        summed = step.fillna(0.0).selectExpr(
-            "* EXCEPT (win_probability, loss_probability)",
-            "win_probability + win AS win_probability",
-            "loss_probability + loss AS loss_probability",
+        chances = scratch_table(
+            chances.drop("win", "loss")
+            .join(one_move_later, _STAGE, "left")
+            .fillna(0.0)
+            .selectExpr(
+                "* EXCEPT (win_probability, loss_probability)",
+                "win_probability + win AS win_probability",
+                "loss_probability + loss AS loss_probability",
+            )
         )
-        chances, added = checkpoint_with(summed, most="max(win + loss)")
-        if added["most"] < _TOLERANCE:
-            return chances.drop("win", "loss")
+    return chances.drop("win", "loss")

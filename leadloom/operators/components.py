@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import named
 from leadloom.operators.joins import join_on_equal
-from leadloom.session import checkpoint, shipped
+from leadloom.session import checkpoint, scratch_table, shipped
 
 _EDGE = "project_id STRING, id BIGINT, lower_id BIGINT"
 _NODE = ["project_id", "id"]
@@ -33,7 +33,7 @@ def smallest_connected(edges: DataFrame, edges_per_task: int = 2_000_000) -> Dat
 
     settled = []
     while True:
-        edges = checkpoint(edges.hint("rebalance", "project_id").mapInPandas(shipped(contract), _EDGE))
+        edges = scratch_table(edges.hint("rebalance", "project_id").mapInPandas(shipped(contract), _EDGE))
         unsettled = checkpoint(_unsettled_projects(edges))
         if unsettled.isEmpty():
             return reduce(DataFrame.union, [*settled, edges])

@@ -32,14 +32,8 @@ from leadloom.sources.registry import (
 REGISTRY_PROBLEMS = TableSpec("registry_problems", schemas.CRM_ACCOUNTS.columns | {"problem": TEXT})
 
 # What a client is told about a request. For an ad report, the feed is the platform.
-REQUEST = (
-    schemas.CRM_REQUEST | AD_ACCOUNT | {
-        "host": TEXT,
-        "endpoint": TEXT,
-        "params": "MAP<STRING, STRING>",
-        "record_path": TEXT,
-    }
-)
+_CALL = {"host": TEXT, "endpoint": TEXT, "params": "MAP<STRING, STRING>", "record_path": TEXT}
+REQUEST = schemas.CRM_REQUEST | AD_ACCOUNT | _CALL
 
 
 def crm_worklist(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -164,27 +158,27 @@ def remote_page_fetch(
 ) -> DataFrame:
     """Fetch every planned request, land each attempt, and return the attempts.
 
-    The landed pages replace those of the run before: what these held is either staged by now, or is
-    asked for again because no mark has moved. A restart skips the page tables that are complete.
+    Change and report pages replace those of the run before: what these held is either loaded by now, or
+    is asked for again because no mark has moved. Dictionary pages are added, so that a failed fetch
+    leaves the last complete one. A restart skips the page tables that are complete.
     """
     run = Run(spark, data_dir, **options)
+    dictionaries = [feed for feed in crm_feeds if feed.load_mode == "replace"]
+    incremental = [feed for feed in crm_feeds if feed not in dictionaries]
 
     def land(spec: TableSpec, requests: DataFrame) -> DataFrame:
         table, label = run.table(spec), run.label("fetch")
         if not table.holds(label):
             last_id = table.read().selectExpr("max(greatest(page_id, request_id))").first()[0] or 0
             columns = spec.columns | {name: REQUEST[name] for name in spec.columns if name in REQUEST}
-            table.replace(fetch_pages(requests, connect, columns, policy, last_id + 1), label)
-        return table.read().selectExpr(f"{literal(spec.name)} AS table_name", "*")
+            write = table.append if spec == schemas.DICTIONARY_PAGES else table.replace
+            write(fetch_pages(requests, connect, columns, policy, last_id + 1), label)
+        return table.written_by(label).selectExpr(f"{literal(spec.name)} AS table_name", "*")
 
     def land_crm() -> DataFrame:
         # One after the other, as both go to the same portals.
-        changes = land(
-            schemas.CRM_PAGES, crm_requests(run, [feed for feed in crm_feeds if feed.load_mode != "replace"])
-        )
-        whole = land(
-            schemas.DICTIONARY_PAGES, crm_requests(run, [feed for feed in crm_feeds if feed.load_mode == "replace"])
-        )
+        changes = land(schemas.CRM_PAGES, crm_requests(run, incremental))
+        whole = land(schemas.DICTIONARY_PAGES, crm_requests(run, dictionaries))
         return changes.unionByName(whole, allowMissingColumns=True)
 
     crm, ads = concurrently(spark, land_crm, partial(land, schemas.AD_PAGES, ad_requests(run)))

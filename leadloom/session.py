@@ -4,6 +4,7 @@ import math
 import sys
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -122,6 +123,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for the state of a loop, as Parquet files in the shared folder.
+
+    A checkpoint inherits its plan's size estimate. Every self-join squares that number, until after
+    some passes Spark spends its time on the digits. Files start again from their real size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """``checkpoint``, and the values of some aggregates over all of it."""
     saved = checkpoint(rows)

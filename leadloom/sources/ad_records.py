@@ -76,8 +76,7 @@ def _field(name: str, path: str | None) -> Field:
         micros, unreadable = typed_field(name, text, LONG)
         value = micros_to_currency(micros)
     else:
-        value, unreadable = typed_field(
-            name, json.number_text("record", literal(path), text) if name == "spend" else text, kind
-        )
+        plain = json.number_text("record", literal(path), text) if name == "spend" else text
+        value, unreadable = typed_field(name, plain, kind)
     holder = path.rpartition(".")[0]
     return Field(value, f"_row.{holder} IS NULL OR {unreadable or 'false'}" if holder else unreadable)

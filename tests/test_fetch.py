@@ -10,6 +10,7 @@ from leadloom import feeds
 from leadloom.audits.responses import crm_request_audit
 from leadloom.plans.ad_history import social_history_refresh
 from leadloom.plans.crm_loads import deals_delta_load
+from leadloom.plans.dictionaries import status_dictionary_refresh
 from leadloom.plans.requests import fetch_manifest, remote_page_fetch
 from leadloom.sources.fetch import FetchPolicy, Response
 from tests.helpers import AD_ACCOUNT, project, rows_of, write_inputs
@@ -71,6 +72,16 @@ def test_pages_are_followed_failures_retried_and_the_landing_can_be_loaded(spark
     assert rows_of(again) == rows_of(attempts)
 
 
+def test_a_failed_dictionary_fetch_leaves_the_one_before(spark, tmp_path):
+    inputs = registries(tmp_path, "a")
+    for day, response in enumerate(
+        [(200, '{"result":[{"NAME":"old"}]}'), (200, '{"result":[{"NAME":"new"}]}'), (400, "")], 1
+    ):
+        options = {"output": tmp_path, "run_time": datetime(2023, 7, day)}
+        remote_page_fetch(spark, inputs, lambda: lambda *_: response, NO_WAITING, [feeds.STATUSES], **options)
+    assert rows_of(status_dictionary_refresh(spark, inputs, output=tmp_path), "name") == [("new",)]
+
+
 def test_a_fault_in_the_client_fails_the_job(spark, tmp_path):
     with pytest.raises(PythonException, match="KeyError"):
         remote_page_fetch(spark, registries(tmp_path, "a"), lambda: lambda request, place: request["typo"], NO_WAITING)

@@ -96,12 +96,12 @@ def test_namesakes_agree_with_comparing_all_pairs(splitting_spark):
 
 
 def test_a_long_chain_is_followed_past_stray_pages_that_form_a_chain_of_their_own(spark):
-    pages = [
-        page(n, {"result": [{}], "next": n + 2 if n < 40 else None}, request_id=1, page_start=n) for n in range(45)
-    ]
+    last = 6000
+    bodies = [{"result": [{}], "next": offset + 2 if offset < last else None} for offset in range(last + 5)]
+    pages = [page(offset, body, request_id=1, page_start=offset) for offset, body in enumerate(bodies)]
     chain = walk_chains(frame(spark, schemas.CRM_PAGES.columns, pages)).where("on_chain")
     assert rows_of(chain, "step", "page_start", "records_before", "outcome") == [
-        (step, 2 * step, step, "end" if step == 20 else "more") for step in range(21)
+        (step, 2 * step, step, "end" if 2 * step == last else "more") for step in range(last // 2 + 1)
     ]
 
 
