@@ -23,7 +23,7 @@ from leadloom.plans.crm_loads import landed_pages
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
 from leadloom.session import cached, concurrently
-from leadloom.sources.crm_records import crm_records, crm_rejects
+from leadloom.sources.crm_records import crm_records
 from leadloom.sources.pages import well_formed
 
 _FEED = ["project_id", "feed"]
@@ -79,12 +79,7 @@ def _plan_batch(run: Run, label: str) -> None:
     ledger = run.table(LOADED_PAGES)
     loaded = ledger.read().where("page_start = 0").select(*REQUEST)
     pages = landed_pages(run, *feeds.CORE_DELTA_FEEDS).join(loaded, REQUEST, "left_anti")
-    walked, _ = concurrently(
-        run.spark,
-        lambda: walk_chains(pages, feeds.CORE_DELTA_FEEDS),
-        lambda: run.quarantine(crm_rejects(pages, feeds.CORE_DELTA_FEEDS), label),
-    )
-    chains = walked.where("on_chain")
+    chains = walk_chains(pages, feeds.CORE_DELTA_FEEDS).where("on_chain")
     requests = (
         pages.groupBy(*REQUEST)
         .agg(*named(slice_start="min(slice_start)", slice_end="max(slice_end)"))
@@ -99,12 +94,15 @@ def _plan_batch(run: Run, label: str) -> None:
 
 
 def _stage_batches(run: Run, feed: Feed) -> None:
+    """Append the records of every batch in the ledger that the feed's staging does not hold yet."""
     ledger, staging = run.table(LOADED_PAGES), run.table(feed.table)
     staged = {commit.label for commit in staging.folder.commits()}
     for batch in ledger.folder.commits():
         if batch.label not in staged:
             page_ids = ledger.written_by(batch.label).where(f"feed = {literal(feed.name)}").select("page_id")
             pages = run.read(schemas.CRM_PAGES).join(page_ids, "page_id", "left_semi")
-            with cached(well_formed(crm_records(pages, feed))) as records:
-                rows = in_load_order(records, staging.read()) if "ingest_seq" in feed.table.columns else records
+            with run.screened(crm_records(pages, feed), f"{batch.label}-{feed.name}") as records:
+                rows = well_formed(records)
+                if "ingest_seq" in feed.table.columns:
+                    rows = in_load_order(rows, staging.read())
                 staging.append(run.stamped(rows), batch.label)

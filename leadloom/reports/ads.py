@@ -1,4 +1,7 @@
-"""What the ads cost and delivered. Rows that differ only in their stored place count once."""
+"""What the ads cost and delivered. Rows that differ only in their stored place count once.
+
+The windows here run over sums per day or month, so the calendar bounds them however hot an ad is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

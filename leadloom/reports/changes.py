@@ -21,6 +21,7 @@ def ad_name_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     history = Run(spark, data_dir, **options).read_ad_history().where(filled("ad_id", "date", *names))
 
     def renames(rows: DataFrame, _: Groups) -> DataFrame:
+        """Even a hot ad is down to one row per day before its windows."""
         return periods(greatest_rows(rows, [*AD_KEY, "date"], ["ingest_seq"], names), Groups(AD_KEY), "date", names)
 
     return by_group(history, AD_KEY, renames).withColumnRenamed("observations", "days_seen")

@@ -84,6 +84,7 @@ def deals_month_end_snapshots(
     months = f"sequence(month, coalesce(add_months(next_month, -1), {last_month}), INTERVAL 1 MONTH)"
 
     def stays(rows: DataFrame, _: Groups) -> DataFrame:
+        """Even a hot deal is down to one row per month before its window."""
         standing = greatest_rows(rows, [*ENTITY, "month"], VERSION_RANK, ["stage_id", "opportunity"])
         return Groups(ENTITY).scan(standing, ["month"], next_month=following("month"))
 

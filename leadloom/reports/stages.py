@@ -76,6 +76,7 @@ def open_deals_daily(
     departure = f"struct(coalesce(next_day, {last} + 1) AS day, -1 AS change, false AS is_entry)"
 
     def stays(rows: DataFrame, _: Groups) -> DataFrame:
+        """Even a hot deal is down to one row per day before its window."""
         standing = greatest_rows(rows, [*DEAL_KEY, "day"], MOVE_ORDER, ["stage_id", "stage_semantic_id"])
         return Groups(DEAL_KEY).scan(standing, ["day"], next_day=following("day"))
 

@@ -40,10 +40,11 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, inputs and tasks are small.
-_LOCAL_SETTINGS = {
-    "spark.buffer.pageSize": "2m",
-    "spark.sql.ui.explainMode": "simple",
+# On one machine, inputs and tasks are small, and a hot key is worth splitting far sooner.
+_LOCAL_STARTUP_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.sql.ui.explainMode": "simple"}
+_LOCAL_SQL_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
 }
 
 # Spark reads up to this much in a single task, however many cores are idle.
@@ -57,7 +58,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session for the jobs. Under ``spark-submit``, leave ``master`` to the launcher."""
     builder = SparkSession.builder.appName("leadloom").config(map=_STARTUP_SETTINGS)
     if master:
-        builder = builder.master(master).config(map=_LOCAL_SETTINGS if _is_local(master) else {})
+        builder = builder.master(master).config(map=_LOCAL_STARTUP_SETTINGS if _is_local(master) else {})
     spark = builder.config(map=settings or {}).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -67,12 +68,17 @@ def _is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> None:
-    """Give a session those of the settings that its owner has left unset."""
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session the SQL settings that the jobs are written for."""
     context = spark.sparkContext
+    set_if_unset(spark, SQL_DEFAULTS)
     if _is_local(context.master):
-        defaults = defaults | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    for key, value in defaults.items():
+        set_if_unset(spark, _LOCAL_SQL_DEFAULTS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
+
+
+def set_if_unset(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Whatever the session's owner has set stays as it is."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

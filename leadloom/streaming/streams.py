@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from leadloom.functions.sql import named
 from leadloom.run import Run
 from leadloom.schemas import TableSpec, ddl
-from leadloom.session import apply_defaults, stored_bytes
+from leadloom.session import set_if_unset, stored_bytes
 from leadloom.sinks.folders import Location
 from leadloom.sinks.tables import Table
 from leadloom.sources.inputs import input_path, read_input
@@ -83,5 +83,5 @@ def catch_up_distinct(run: Run, target: Table, stream: DataFrame, apply: Callabl
             batch.write.format("noop").mode("append").save()
         apply(batch, label)
 
-    apply_defaults(run.spark, _STATE_DEFAULTS)
+    set_if_unset(run.spark, _STATE_DEFAULTS)
     catch_up(run, target.spec.name, first_arrivals, apply_and_remember)

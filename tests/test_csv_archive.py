@@ -22,6 +22,7 @@ CONTENTS = [
     '"date",clicks,ad_name\n2022-01-05,-3,5" pipe\n2022-01-05,-3,5" pipe\n2022-02-30,1,x\n,,""\n1,2\n1,2,3,4\n \n',
     f'ad_name,impressions\nbig,{2**63}\nok,{2**63 - 1}\n"cut off,1\nswallowed,2\n',
     f'Ad_Id,ad_name\n1,"{"long, " * 20000}"\n',
+    "ad_name" + ",x" * 20000 + '\n"' + 'a""' * 20000 + '"' + ',""' * 20000,
     "ad_id,ad_name\n",
     "",
 ]

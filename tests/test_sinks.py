@@ -71,7 +71,7 @@ def test_a_keyed_table_folds_its_pieces_and_still_knows_their_labels(table, numb
 
 
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
-    pieces = ['"', ";", ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "Ё", "🚗", "\u2028", "\ufeff", "null"]
+    pieces = [*"\";,\\\n\r \t#'aЁ🚗\u2028\ufeff\0", "\r\n", "null"]
     rng = random.Random(0)
     texts = [*pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(2000)), "x\n" * 20000]
     columns = {"first": TEXT, "n": LONG, "time": TIME, "last": TEXT, "folder": TEXT}

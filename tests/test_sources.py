@@ -54,6 +54,20 @@ def test_offsets_are_dropped_and_other_values_become_compact_json(spark):
     ]
 
 
+def test_extreme_json_fails_at_most_its_own_page(spark):
+    bodies = [
+        '{"result":[{"ID":1,"X":' + "[" * 5000 + "]" * 5000 + "}]}",
+        r'{"result":[{"ID":2,"STAGE_ID":"\u0000\ud83d","X":1e999,"":""}]}',
+        '{"result":[{"ID":3,"STAGE_ID":"' + r"\"" * 500_000 + '"}]}',
+    ]
+    records = deal_records(spark, *(page(number, body) for number, body in enumerate(bodies)))
+    assert rows_of(records, "page_id", "id", "length(stage_id)", "reason") == [
+        (0, None, None, "invalid_json"),
+        (1, 2, 2, None),
+        (2, 3, 500_000, None),
+    ]
+
+
 def test_unpivot_tells_types_apart_and_marks_repeated_keys(spark):
     records = frame(
         spark, "n INT, record STRING", [(1, '{"a":"0","b":0,"a":{"k":1,"k":2},"c":null,"d":"[]"}'), (2, "{}")]
