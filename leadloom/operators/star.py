@@ -11,16 +11,21 @@ from leadloom.operators.versions import least_rows
 
 SCOPE = ("project_name", "platform")
 AD_KEY = (*SCOPE, "ad_id")
+PLACED_AD = (*AD_KEY, "account_id", "source_id")
 ATTRIBUTES = ("ad_name", "campaign_name", "account_id", "source_id")
 
 
-def _first_seen(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return least_rows(rows, AD_KEY, order, [*order, *ATTRIBUTES])
+def _first_seen(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = AD_KEY) -> DataFrame:
+    return least_rows(rows, keys, order, [*order, *ATTRIBUTES])
 
 
-def ad_dimension(history: DataFrame) -> DataFrame:
-    """One row per project, platform and ad, as first stored. ``cons_ad_id`` numbers them from 0 in that order."""
-    ads = numbered(_first_seen(history, ["ingest_seq"]), SCOPE, ["ingest_seq"], "place", sized_by=history)
+def ad_dimension(history: DataFrame, key_per_account: bool = False) -> DataFrame:
+    """One row per project, platform and ad, as first stored. ``cons_ad_id`` numbers them from 0 in that order.
+
+    With ``key_per_account``, an ad gets a row for each account and source it ran under, so every fact has a key.
+    """
+    first = _first_seen(history, ["ingest_seq"], PLACED_AD if key_per_account else AD_KEY)
+    ads = numbered(first, SCOPE, ["ingest_seq"], "place", sized_by=history)
     return ads.selectExpr(*SCOPE, "place - 1 AS cons_ad_id", "ad_id", *ATTRIBUTES)
 
 
@@ -36,5 +41,4 @@ def new_dimension_rows(dimension: DataFrame, records: DataFrame) -> DataFrame:
 
 def marketing_fact(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every history row with its ``cons_ad_id``, which is null if the ad was first seen under another account."""
-    keys = (*AD_KEY, "account_id", "source_id")
-    return join_on_equal(history, dimension.select(*keys, "cons_ad_id"), keys, "left")
+    return join_on_equal(history, dimension.select(*PLACED_AD, "cons_ad_id"), PLACED_AD, "left")

@@ -42,10 +42,12 @@ def _write_per_project(rows: DataFrame, path: str, columns: Schema, file_format:
     raise ValueError(f"a star is written as parquet or csv, not {file_format!r}")
 
 
-def publish_star(run: Run, platform: Platform, history: DataFrame, file_format: str = "parquet") -> Star:
+def publish_star(
+    run: Run, platform: Platform, history: DataFrame, file_format: str = "parquet", key_per_account: bool = False
+) -> Star:
     """Publish a platform's ``dim_ad`` and ``fact_marketing`` in one commit, since keys hold within a build."""
     fact_columns = _KEY | pick(AD_DAY, "date", *platform.fact_measures, "project_name", "source_id")
-    dimension = checkpoint(star.ad_dimension(history))
+    dimension = checkpoint(star.ad_dimension(history, key_per_account))
     fact = star.marketing_fact(history, broadcast_if_small(dimension))
     with run.folder(f"ad_star_{platform.name}").writing(run.label("star")) as path:
         written = concurrently(
@@ -56,16 +58,20 @@ def publish_star(run: Run, platform: Platform, history: DataFrame, file_format:
     return Star(*written)
 
 
-def social_star_build(spark: SparkSession, data_dir: str, file_format: str = "parquet", **options) -> DataFrame:
+def social_star_build(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet", key_per_account: bool = False, **options
+) -> DataFrame:
     """Publish the social star and return its fact: every history row with its ad's surrogate key."""
     run = Run(spark, data_dir, **options)
-    return publish_star(run, feeds.SOCIAL, run.read_ad_history(feeds.SOCIAL), file_format).fact
+    return publish_star(run, feeds.SOCIAL, run.read_ad_history(feeds.SOCIAL), file_format, key_per_account).fact
 
 
-def search_star_build(spark: SparkSession, data_dir: str, file_format: str = "parquet", **options) -> DataFrame:
+def search_star_build(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet", key_per_account: bool = False, **options
+) -> DataFrame:
     """Publish the search star and return its fact: every history row with its ad's surrogate key."""
     run = Run(spark, data_dir, **options)
-    return publish_star(run, feeds.SEARCH, run.read_ad_history(feeds.SEARCH), file_format).fact
+    return publish_star(run, feeds.SEARCH, run.read_ad_history(feeds.SEARCH), file_format, key_per_account).fact
 
 
 def ad_dimension_publish(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -90,7 +96,9 @@ def ad_dimension_upsert(spark: SparkSession, data_dir: str, **options) -> DataFr
     return earlier.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
 
 
-def ads_full_run(spark: SparkSession, data_dir: str, file_format: str = "parquet", **options) -> DataFrame:
+def ads_full_run(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet", key_per_account: bool = False, **options
+) -> DataFrame:
     """Refresh and export both platforms' histories, publish their stars, and describe these as read back.
 
     Returns one row per project and platform. A run that was stopped and is started again with the
@@ -101,7 +109,7 @@ def ads_full_run(spark: SparkSession, data_dir: str, file_format: str = "parquet
     def run_platform(platform: Platform) -> DataFrame:
         history = refresh_history(run, platform)
         published, _ = concurrently(
-            spark, partial(publish_star, run, platform, history, file_format), partial(
+            spark, partial(publish_star, run, platform, history, file_format, key_per_account), partial(
                 export_history, run, platform, history
             )
         )

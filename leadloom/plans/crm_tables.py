@@ -1,5 +1,7 @@
 """Tables derived from CRM staging. Each is written beside its predecessor and swapped in when whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import feeds, schemas
@@ -17,7 +19,11 @@ from leadloom.sources.pages import well_formed
 from leadloom.sources.registry import enabled_pages, with_project
 
 # How a rebuild picks the current version of a deal or lead; see ``operators.versions``.
-VERSION_RULES = {"both_maxima": versions.holding_both_maxima, "latest": versions.latest_versions}
+VERSION_RULES = {
+    "both_maxima": versions.holding_both_maxima,
+    "both_maxima_per_project": partial(versions.holding_both_maxima, keys=versions.ENTITY),
+    "latest": versions.latest_versions,
+}
 DEFAULT_RULE = "both_maxima"
 
 _TRACKED = ("stage_id", "opportunity", "lead_id", "category_id", "utm_source")
@@ -122,7 +128,7 @@ def deals_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         return versions.latest_versions(run.read(schemas.DEALS_STAGING), schemas.DEAL, action="'kept'")
 
     with cached(crm_records(pages, feeds.DEALS)) as records:
-        concurrently(spark, lambda: table.start(staged_deals), lambda: run.quarantine(records, label))
+        concurrently(spark, partial(table.start, staged_deals), partial(run.quarantine, records, label))
         usable = well_formed(records).where(filled("id", "date_modify"))
         batch = versions.greatest_rows(usable, versions.ENTITY, ["date_modify", "page_id", "position"], schemas.DEAL)
         table.replace(versions.merge_versions(table.read(), batch, schemas.DEAL), label)

@@ -1,5 +1,6 @@
 """What the CRM jobs leave in storage over several runs, and after a stop."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote
@@ -53,6 +54,22 @@ def test_the_next_load_starts_at_the_mark_and_leaves_earlier_files_alone(spark,
     assert rows_of(deals_rebuild(spark, inputs, output=tmp_path), "id") == [(1,), (2,), (3,)]
 
 
+def test_daily_loads_end_in_the_same_deals_as_one_load_of_everything(spark, tmp_path):
+    rng = random.Random(7)
+    versions = [
+        deal(rng.randrange(20), day, hour, STAGE_ID=rng.choice("abc")) for day in (1, 2, 3) for hour in range(24)
+    ]
+    pages = [page(n, {"result": [version]}, project_id=rng.choice("12")) for n, version in enumerate(versions)]
+    inputs = write_inputs(tmp_path / "inputs", crm_accounts=[project("1"), project("2")], crm_pages=pages)
+
+    def final_deals(output: str, *days: int) -> list[tuple]:
+        for day in days:
+            deals_delta_load(spark, inputs, output=tmp_path / output, run_time=datetime(2023, 6, day, 18))
+        return rows_of(deals_rebuild(spark, inputs, "both_maxima_per_project", output=tmp_path / output))
+
+    assert final_deals("daily", 1, 2, 4) == final_deals("once", 4) != []
+
+
 def test_only_a_complete_fetch_replaces_a_dictionary_even_an_empty_one(spark, tmp_path):
     def refresh(run_time: datetime, **bodies: dict) -> list[tuple]:
         pages = [page(n, body, "dim_status", project_id=name) for n, (name, body) in enumerate(bodies.items())]

@@ -157,13 +157,15 @@ def test_new_rows_are_numbered_above_old_ones_in_page_and_position_order(spark,
     assert sequence == sorted(set(sequence)) and len(sequence) == 10
 
 
-def test_the_first_name_wins_and_an_ad_under_a_second_account_gets_no_key(spark):
+def test_the_first_name_wins_and_an_ad_under_a_second_account_gets_a_key_only_on_request(spark):
     seen = [(1, 9, "old"), (1, 4, "x"), (1, 9, "new"), (2, 9, "other"), (1, None, "unknown")]
     rows = [
         AD_ACCOUNT | {"ingest_seq": n, "account_id": account, "ad_id": ad, "ad_name": name}
         for n, (account, ad, name) in enumerate(seen)
     ]
     history = frame(spark, schemas.AD_HISTORY.columns, rows)
+    per_account = marketing_fact(history, ad_dimension(history, key_per_account=True))
+    assert rows_of(per_account, "ingest_seq", "cons_ad_id") == list(enumerate([0, 1, 0, 2, 3]))
     dimension = ad_dimension(history)
     assert rows_of(dimension, "cons_ad_id", "ad_name") == [(0, "old"), (1, "x"), (2, "unknown")]
     assert rows_of(
