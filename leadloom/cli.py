@@ -73,9 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if given.client is None:
             parser.error(f"{given.job} needs --client")
         options["connect"] = given.client
-    run = Run(
-        build_session(given.master), given.inputs, given.output, given.run_time or datetime.now().replace(microsecond=0)
-    )
+    run_time = given.run_time or datetime.now().replace(microsecond=0)
+    run = Run(build_session(given.master), given.inputs, given.output, run_time)
     print(f"{given.job} with --run-time {run.time.isoformat()}")
 
     result = job(run.spark, run.data_dir, output=run.output, run_time=run.time, **options)

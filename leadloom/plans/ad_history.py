@@ -64,14 +64,14 @@ def write_history_files(folder: OutputFolder, history: DataFrame, columns: schem
 def read_history_files(spark: SparkSession, path: str, columns: schemas.Schema = AD_DAY) -> DataFrame:
     """Read ``write_history_files`` back, with each line's place in its history as ``row_no``, from 1.
 
-    A file is read whole and in order by one task, so its lines get consecutive ids, the same in every
-    scan. Only the files are sorted and counted; the lines are not shuffled.
+    A file is read whole and in order by one task, so its lines get consecutive ids. Which ids depends
+    on the size of the cluster at that moment, so they are checkpointed. Only the files are then sorted
+    and counted; the lines are not shuffled.
     """
     rows = read_csv(spark, path, schemas.without(columns, "platform") | {"project": TEXT, "platform": TEXT})
     file = ["project", "platform", "file_no"]
-    lines = rows.selectExpr(
-        "*", "int(split_part(_metadata.file_name, '-', 2)) AS file_no", "monotonically_increasing_id() AS line_id"
-    )
+    file_no = "int(split_part(_metadata.file_name, '-', 2))"
+    lines = checkpoint(rows.selectExpr("*", f"{file_no} AS file_no", "monotonically_increasing_id() AS line_id"))
     sizes = lines.groupBy(*file).agg(*named(size="count(*)", last_id="max(line_id)"))
     ends = checkpoint(Groups(["project", "platform"]).scan(sizes, ["file_no"], last_row=running_sum("size")))
     return join_on_equal(lines, broadcast_if_small(ends), file).selectExpr(

@@ -21,11 +21,10 @@ AMOUNTS = ["100", "2.5", "-3.75", "1.234", "", "on request", "12 500,00", "5\n",
 LAST_NAMES = ["anna", "ana", "Anna ", "annna", "anno", "nna", "a", "b", "аnna", "an🚗a", "hanna", ""]
 LINKS = ["D_1", "D_2", "D_02", "D_99", "L_1", "L_77", "C_1", " D_1", "D_", "DX1", ""]
 TIMES = [
-    datetime(2023, 6, 10, 12), datetime(
-        2022, 12, 31, 23, 59, 59
-    ), datetime(2023, 1, 1), datetime(2023, 1, 31, 23, 59, 59),
-    datetime(2023, 2, 1), datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 11, 2, 30), datetime(2023, 5, 11, 12),
-    datetime(2023, 5, 27, 12), datetime(2023, 6, 3, 12), datetime(2023, 6, 10, 11, 59, 59), datetime(2023, 6, 10, 3),
+    datetime(2023, 6, 10, 12), datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 1, 1),
+    datetime(2023, 1, 31, 23, 59, 59), datetime(2023, 2, 1), datetime(2023, 3, 12, 2, 30),
+    datetime(2023, 3, 11, 2, 30), datetime(2023, 5, 11, 12), datetime(2023, 5, 27, 12),
+    datetime(2023, 6, 3, 12), datetime(2023, 6, 10, 11, 59, 59), datetime(2023, 6, 10, 3),
 ]
 FETCHED_TIMES = [
     "2023-06-20T10:00:00+06:00", "2023-06-10T12:00:00-04:00", "2023-06-10T11:59:59", "2023-06-30T15:00:00.5Z",
@@ -270,9 +269,8 @@ class _Maker:
             for _ in range(self.pick([1, 1, 2], 0)):
                 body = {"result": self.crm_content(feed), "total": self.pick([2, 3, "x"])}
                 if offset < length - 1 or self.chance(0.1):
-                    body["next"] = self.pick(
-                        [offset + 2, offset, 99, "x", 1.5], 0.2
-                    ) if self.chance(0.15) else offset + 1
+                    astray = [offset + 2, offset, 99, "x", 1.5]
+                    body["next"] = self.pick(astray, 0.2) if self.chance(0.15) else offset + 1
                 pages.append(request | self.attempt(body) | {"page_start": -1 if self.chance(0.02) else offset})
         return pages
 

@@ -96,6 +96,5 @@ def test_files_in_project_folders_fill_only_missing_days_and_change_no_key(spark
     for _ in range(2):
         history = ad_history_backfill(spark, inputs, str(tmp_path / "archive"), output=tmp_path)
         assert rows_of(history, "ad_id", "day(date)") == [(3, 1), (5, 2), (5, 31), (9, 1)]
-    assert rows_of(
-        ad_dimension_publish(spark, inputs, output=tmp_path), "cons_ad_id", "ad_id"
-    ) == [(0, 5), (1, 9), (2, 3)]
+    dimension = ad_dimension_publish(spark, inputs, output=tmp_path)
+    assert rows_of(dimension, "cons_ad_id", "ad_id") == [(0, 5), (1, 9), (2, 3)]

@@ -17,6 +17,13 @@ def lose_executor(spark) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def test_line_numbers_hold_when_files_are_dealt_out_anew_as_on_a_resized_cluster(spark, awkward_dir):
+    session = spark.newSession()
+    lines = all_jobs()["ad_history_rewrite"](session, awkward_dir)
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    assert_same_rows(rows_of(lines), duck(awkward_dir).sql(plain_sql.statement("ad_history_rewrite")).fetchall())
+
+
 @pytest.mark.parametrize(
     "name", ["deals_delta_load", "deal_changes_ordered", "ad_history_rewrite", "social_star_build", "customer_clusters"]
 )

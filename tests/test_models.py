@@ -79,12 +79,10 @@ def test_the_forecast_beats_the_four_week_mean(spark, data_root):
 
 def test_predictions_cover_the_right_rows_and_ignore_what_was_not_yet_known(spark, awkward_dir, tmp_path):
     later = {"spend": Decimal(500), "clicks": 77}
-    history = [
-        row | {
-            name: value for name, value in later.items() if row[name] is not None
-        } if (row["date"] or JUNE) >= JUNE else row
-        for row in awkward_tables(seed=1)["ad_history"]
-    ]
+    history = awkward_tables(seed=1)["ad_history"]
+    for row in history:
+        if (row["date"] or JUNE) >= JUNE:
+            row.update({name: value for name, value in later.items() if row[name] is not None})
     altered = write_inputs(tmp_path, ad_history=history)
     account = ("project_name", "platform", "account_id", "date")
     forecast = account_spend_forecast(spark, awkward_dir)

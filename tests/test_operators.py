@@ -137,9 +137,8 @@ def test_the_two_version_rules_on_late_loads_ties_and_shared_ids(spark):
 )
 def test_daily_slices(spark, cutoff, expected):
     slices = daily_slices(frame(spark, "mark TIMESTAMP_NTZ", [(datetime(2024, 1, 1, 10),)]), datetime(2024, 1, *cutoff))
-    assert [
-        tuple((time.day, time.hour) for time in row) for row in rows_of(slices, "slice_start", "slice_end")
-    ] == expected
+    bounds = rows_of(slices, "slice_start", "slice_end")
+    assert [tuple((time.day, time.hour) for time in row) for row in bounds] == expected
 
 
 def test_ad_slices(spark):
@@ -168,6 +167,5 @@ def test_the_first_name_wins_and_an_ad_under_a_second_account_gets_a_key_only_on
     assert rows_of(per_account, "ingest_seq", "cons_ad_id") == list(enumerate([0, 1, 0, 2, 3]))
     dimension = ad_dimension(history)
     assert rows_of(dimension, "cons_ad_id", "ad_name") == [(0, "old"), (1, "x"), (2, "unknown")]
-    assert rows_of(
-        marketing_fact(history, dimension), "ingest_seq", "cons_ad_id"
-    ) == list(enumerate([0, 1, 0, None, 2]))
+    fact = marketing_fact(history, dimension)
+    assert rows_of(fact, "ingest_seq", "cons_ad_id") == list(enumerate([0, 1, 0, None, 2]))
