@@ -1,12 +1,13 @@
-"""Connected components of each project's graph.
+"""Connected components of one graph, or of one graph per group.
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014), which needs O(log^2 n) passes on any graph. Between the
-steps each task also contracts the edges it happens to hold. That settles a project that fits into
+steps each task also contracts the edges it happens to hold. That settles a graph that fits into
 one partition in the first pass, and leaves the further passes to the large ones.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -15,55 +16,75 @@ from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import named
 from leadloom.operators.joins import join_on_equal
-from leadloom.session import checkpoint, scratch_table, shipped
+from leadloom.session import scratch_table, shipped
 
-_EDGE = "project_id STRING, id BIGINT, lower_id BIGINT"
-_NODE = ["project_id", "id"]
 
-
-def smallest_connected(edges: DataFrame, edges_per_task: int = 2_000_000) -> DataFrame:
+def smallest_connected(edges: DataFrame, within: Sequence[str] = (), edges_per_task: int = 2_000_000) -> DataFrame:
     """Point every node's ``lower_id`` at the smallest id of its component.
 
-    ``edges`` link an ``id`` to a smaller ``lower_id`` within a ``project_id``. The smallest node of
-    a component has no row in the result. A task holds about ``edges_per_task`` edges at a time.
+    ``edges`` link an ``id`` to a smaller ``lower_id``. Each value of the columns ``within``, which are
+    never null, has a graph of its own. The smallest node of a component has no row in the result. A
+    task holds about ``edges_per_task`` edges at a time.
     """
+    within = list(within)
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(_contracted, _portions(batches, edges_per_task))
+        return (_contracted(portion, within) for portion in _portions(batches, edges_per_task))
 
-    settled = []
+    edges, settled = edges.select(*within, "id", "lower_id"), []
     while True:
-        edges = scratch_table(edges.hint("rebalance", "project_id").mapInPandas(shipped(contract), _EDGE))
-        unsettled = checkpoint(_unsettled_projects(edges))
+        edges = scratch_table(_gathered(edges, within, edges_per_task).mapInPandas(shipped(contract), edges.schema))
+        unsettled = scratch_table(_inner_nodes(edges, within).selectExpr(*within, "true AS unsettled").distinct())
         if unsettled.isEmpty():
             return reduce(DataFrame.union, [*settled, edges])
-        settled.append(edges.join(unsettled, "project_id", "left_anti"))
-        edges = _small_star(_large_star(edges.join(unsettled, "project_id", "left_semi")))
+        if within:
+            settled.append(edges.join(unsettled, within, "left_anti"))
+            edges = edges.join(unsettled, within, "left_semi")
+        edges = _small_star(_large_star(edges, within), within)
+
+
+def lowest_roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes 0 to ``nodes - 1``, the lowest that each reaches along the edges in the columns of ``ends``.
+
+    Roots are hooked onto lower ones and the paths shortcut, until no edge joins two trees.
+    """
+    root = np.arange(nodes)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
+def _gathered(edges: DataFrame, within: list[str], edges_per_task: int) -> DataFrame:
+    """Give each task as many edges of one graph as it may hold, so that it has much to contract."""
+    if within:
+        return edges.hint("rebalance", *within)
+    stored = scratch_table(edges)
+    return stored.coalesce(max(math.ceil(stored.count() / edges_per_task), 1))
 
 
-def _unsettled_projects(edges: DataFrame) -> DataFrame:
-    """The projects whose edges are not yet stars: some node points to a lower one and has a further edge."""
+def _inner_nodes(edges: DataFrame, within: list[str]) -> DataFrame:
+    """The nodes that keep the edges from being stars: they point to a lower one and have a further edge."""
     ends = edges.selectExpr(
-        "project_id", "inline(array(struct(id, true AS points), struct(lower_id AS id, false AS points)))"
+        *within, "inline(array(struct(id, true AS points), struct(lower_id AS id, false AS points)))"
     )
-    nodes = ends.groupBy(*_NODE).agg(*named(is_inner="bool_or(points) AND count(*) > 1"))
-    return nodes.where("is_inner").select("project_id").distinct()
+    return ends.groupBy(*within, "id").agg(*named(is_inner="bool_or(points) AND count(*) > 1")).where("is_inner")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, within: list[str]) -> DataFrame:
     """Link each node's larger neighbours to the smallest among it and its neighbours."""
-    smallest = edges.groupBy(*_NODE).agg(*named(smallest="min(lower_id)")).withColumnRenamed("id", "lower_id")
-    linked = join_on_equal(edges, smallest, ["project_id", "lower_id"], "left")
-    return linked.selectExpr(*_NODE, "coalesce(smallest, lower_id) AS lower_id").distinct()
+    smallest = edges.groupBy(*within, "id").agg(*named(smallest="min(lower_id)")).withColumnRenamed("id", "lower_id")
+    linked = join_on_equal(edges, smallest, [*within, "lower_id"], "left")
+    return linked.selectExpr(*within, "id", "coalesce(smallest, lower_id) AS lower_id").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, within: list[str]) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy(*_NODE).agg(*named(smallest="min(lower_id)"))
-    linked = join_on_equal(edges, smallest, _NODE)
-    return linked.selectExpr(
-        "project_id", "IF(lower_id = smallest, id, lower_id) AS id", "smallest AS lower_id"
-    ).distinct()
+    smallest = edges.groupBy(*within, "id").agg(*named(smallest="min(lower_id)"))
+    linked = join_on_equal(edges, smallest, [*within, "id"])
+    return linked.selectExpr(*within, "IF(lower_id = smallest, id, lower_id) AS id", "smallest AS lower_id").distinct()
 
 
 def _portions(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -79,23 +100,13 @@ def _portions(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
         yield pd.concat(held)
 
 
-def _contracted(edges: pd.DataFrame) -> pd.DataFrame:
-    """The same connections as stars, by hooking roots onto smaller ones and shortcutting the paths."""
-    project_codes, projects = pd.factorize(edges["project_id"])
-    ids, id_codes = np.unique(np.concatenate([edges["id"], edges["lower_id"]]), return_inverse=True)
-    nodes, ends = np.unique(np.tile(project_codes, 2) * len(ids) + id_codes, return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-    members = np.flatnonzero(root != np.arange(len(nodes)))
-    return pd.DataFrame(
-        {
-            "project_id": projects[nodes[members] // len(ids)],
-            "id": ids[nodes[members] % len(ids)],
-            "lower_id": ids[nodes[root[members]] % len(ids)],
-        }
-    )
+def _contracted(edges: pd.DataFrame, within: list[str]) -> pd.DataFrame:
+    """The same connections as stars."""
+    graphs = edges.groupby(within).ngroup().to_numpy() if within else np.zeros(len(edges), np.int64)
+    ids = np.concatenate([edges["id"], edges["lower_id"]])
+    node_codes = np.tile(graphs, 2) * len(ids) + np.unique(ids, return_inverse=True)[1]
+    _, first_seen, ends = np.unique(node_codes, return_index=True, return_inverse=True)
+    root = lowest_roots(ends.reshape(2, -1), len(first_seen))
+    members = np.flatnonzero(root != np.arange(len(root)))
+    stars = edges[within].iloc[first_seen[members] % len(edges)].reset_index(drop=True)
+    return stars.assign(id=ids[first_seen[members]], lower_id=ids[first_seen[root[members]]])

@@ -93,7 +93,7 @@ def cluster_leads(leads: DataFrame) -> DataFrame:
     tie = ["project_id", "kind", "value"]
     ties = leads.selectExpr(*ENTITY, "posexplode(array(contact_id, company_id)) AS (kind, value)").where("value != ''")
     firsts = ties.groupBy(*tie).agg(*named(lower_id="min(id)"))
-    members = smallest_connected(join_on_equal(ties, firsts, tie).where("id > lower_id").select(*ENTITY, "lower_id"))
+    members = smallest_connected(join_on_equal(ties, firsts, tie).where("id > lower_id"), ["project_id"])
     sizes = members.groupBy("project_id", *named(cluster_id="lower_id")).agg(*named(others="count(*)"))
     placed = leads.join(members, list(ENTITY), "left").selectExpr(*ENTITY, "coalesce(lower_id, id) AS cluster_id")
     return join_on_equal(placed, sizes, ["project_id", "cluster_id"], "left").selectExpr(

@@ -168,6 +168,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def shipped(function: Callable) -> Callable:
-    """Send a task's function with its code, so that executors need not have this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    """Send a task's function with all the code it calls, so that executors need not have this package installed."""
+    for name in (function.__module__, __package__):
+        cloudpickle.register_pickle_by_value(sys.modules[name])
     return function

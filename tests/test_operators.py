@@ -69,7 +69,8 @@ def test_components_of_a_long_path_a_hub_and_a_twin_project(spark, edges_per_tas
     path = random.Random(3).sample(range(-60, 60), 120)
     edges = [("1", max(pair), min(pair)) for pair in zip(path, path[1:])]
     edges += [("1", 2**62, 1000 + n) for n in range(200)] * 2 + [("2", 5, 4), ("2", 9, 8)]
-    members = smallest_connected(frame(spark, "project_id STRING, id BIGINT, lower_id BIGINT", edges), edges_per_task)
+    graphs = frame(spark, "project_id STRING, id BIGINT, lower_id BIGINT", edges)
+    members = smallest_connected(graphs, ["project_id"], edges_per_task)
     expected = [("1", n, -60) for n in range(-59, 60)] + [("1", n, 1000) for n in [*range(1001, 1200), 2**62]]
     assert rows_of(members) == [*expected, ("2", 5, 4), ("2", 9, 8)]
 
