@@ -23,11 +23,11 @@ DECAYS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 # The carried spend at which a platform gives half its ceiling, in multiples of its mean daily spend.
 HALF_POINTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
 REFINEMENTS = tuple(round(2 ** (eighths / 8), 3) for eighths in range(-7, 8))
-CARRY_DAYS = 21
-# One week in this many is left out of the fit, to test it on.
+# One week in this many is left out of a trial fit, to test it on.
 HELD_OUT_WEEK = 5
 
 _PER_PLATFORM = f"PARTITION BY {', '.join(SCOPE)}"
+_FIT = [*SCOPE, "is_trial"]
 
 
 def marketing_mix_model(spark: SparkSession, data_dir: str, max_shift_percent: int = 20, **options) -> DataFrame:
@@ -41,12 +41,15 @@ def fit_marketing_mix(funnel: DataFrame, max_shift_percent: int = 20) -> DataFra
     ``daily_leads`` and ``daily_revenue`` are what the model credits to the present ``daily_spend``; a
     lead is worth the platform's mean revenue per lead. The proposal keeps the project's budget and
     changes no platform's share by more than ``max_shift_percent`` points. ``held_out_r_squared`` is
-    the share of a constant's squared error that the model removes on days it has not seen.
+    the share of a constant's squared error that a trial fit removes on weeks it has not seen. The
+    published fit uses all days.
     """
-    calendar = checkpoint(_calendar(funnel.repartition("project_name")))
-    with_decays = calendar.selectExpr("*", f"explode(CAST(array{DECAYS} AS ARRAY<DOUBLE>)) AS decay")
-    rough = _best_fit(with_decays, "daily_spend", HALF_POINTS).selectExpr(*SCOPE, "decay", "half_spend AS rough_half")
-    proposals = _best_split(_best_fit(calendar.join(rough, list(SCOPE)), "rough_half", REFINEMENTS), max_shift_percent)
+    calendar = checkpoint(_with_carried_spend(_calendar(funnel.repartition("project_name"))))
+    calendar = calendar.selectExpr("*", "explode(array(true, false)) AS is_trial")
+    rough = _best_fit(calendar, "daily_spend", HALF_POINTS).selectExpr(*_FIT, "decay", "half_spend AS rough_half")
+    fits = _best_fit(calendar.join(rough, [*_FIT, "decay"]), "rough_half", REFINEMENTS)
+    scored = fits.selectExpr("*", f"max(r_squared) OVER ({_PER_PLATFORM}) AS held_out_r_squared")
+    proposals = _best_split(scored.where("NOT is_trial"), max_shift_percent)
     outcomes = (
         f"{expression} AS {case}_{name}"
         for case in ("daily", "proposed")
@@ -69,17 +72,12 @@ def _leads_from(spend: str) -> str:
 
 
 def _calendar(funnel: DataFrame) -> DataFrame:
-    """Each platform's days without gaps, with their leads and the ``recent`` spends that carry into them.
-
-    The days after a project's last lead are left out: their leads have not been loaded yet.
-    """
-    last_lead = "max(IF(leads > 0, day, NULL)) OVER (PARTITION BY project_name)"
+    """Each platform's days without gaps, with their spend and their leads as ``y``."""
     until_next = f"coalesce(datediff(lead(day) OVER ({_PER_PLATFORM} ORDER BY day), day), 1)"
     worth = ratio(f"sum(revenue) OVER ({_PER_PLATFORM})", f"sum(leads) OVER ({_PER_PLATFORM})")
     return (
-        funnel.selectExpr("*", f"{last_lead} AS last_lead", f"{until_next} AS span", f"{worth} AS worth")
+        funnel.selectExpr("*", f"{until_next} AS span", f"{worth} AS worth")
         .selectExpr("*", "explode(sequence(0, span - 1)) AS later")
-        .where("last_lead IS NULL OR day + later <= last_lead")
         .selectExpr(
             *SCOPE,
             "day + later AS day",
@@ -91,11 +89,25 @@ def _calendar(funnel: DataFrame) -> DataFrame:
             "*",
             f"pmod(weekofyear(day), {HELD_OUT_WEEK}) = 0 AS is_held_out",
             f"greatest(avg(spend) OVER ({_PER_PLATFORM}), 0) AS daily_spend",
-            f"collect_list(spend) OVER ({_PER_PLATFORM} ORDER BY day ROWS {CARRY_DAYS - 1} PRECEDING) AS recent",
         )
     )
 
 
+def _with_carried_spend(days: DataFrame) -> DataFrame:
+    """A row per day and ``decay``, with ``carried = decay * carried the day before + (1 - decay) * spend``.
+
+    The recurrence is unrolled by doubling: each step adds the sum of as many earlier days again, until
+    their weight is exactly 0 in floating point.
+    """
+    days = days.selectExpr("*", f"explode(CAST(array{DECAYS} AS ARRAY<DOUBLE>)) AS decay")
+    days, reach = days.selectExpr("*", "(1 - decay) * spend AS carried"), 1
+    while max(DECAYS) ** reach > 0:
+        earlier = f"lag(carried, {reach}, 0) OVER ({_PER_PLATFORM}, decay ORDER BY day)"
+        days = days.selectExpr("* EXCEPT (carried)", f"carried + pow(decay, {reach}) * {earlier} AS carried")
+        reach *= 2
+    return days
+
+
 def _best_fit(days: DataFrame, spend: str, multiples: Sequence[float]) -> DataFrame:
     """Per platform, the best non-negative line for any ``decay`` of its days and any half-way multiple of ``spend``."""
 
@@ -108,7 +120,7 @@ def _best_fit(days: DataFrame, spend: str, multiples: Sequence[float]) -> DataFr
         squares = f"{on}.yy + pow({baseline}, 2) + pow({ceiling}, 2) * {on}.xx"
         return f"({squares} - 2 * ({baseline} * {on}.y + {ceiling} * {on}.xy - {baseline} * {ceiling} * {on}.x))"
 
-    carried = "aggregate(recent, double(0), (held, spent) -> decay * held + (1 - decay) * spent)"
+    is_unseen = "(is_trial AND is_held_out)"
     slope = "(seen.xy - seen.x * seen.y) / IF(seen.xx - seen.x * seen.x > 1e-9, seen.xx - seen.x * seen.x, NULL)"
     # The best non-negative line is the least-squares one, or else goes through the origin, or is flat.
     lines = f"""array(
@@ -116,24 +128,21 @@ def _best_fit(days: DataFrame, spend: str, multiples: Sequence[float]) -> DataFr
         struct(0 AS baseline_leads, try_divide(seen.xy, seen.xx) AS lead_ceiling),
         struct(coalesce(seen.y, 0) AS baseline_leads, 0 AS lead_ceiling))"""
     fits = (
-        days.selectExpr("* EXCEPT (recent)", f"{carried} AS carried")
-        .selectExpr(
+        days.selectExpr(
             "*", f"explode(array({', '.join(f'{multiple} * {spend}' for multiple in multiples)})) AS half_spend"
         )
         .selectExpr("*", f"{_saturated('carried')} AS x")
-        .groupBy(*SCOPE, "daily_spend", "lead_worth", "decay", "half_spend")
-        .agg(
-            *named(days="datediff(max(day), min(day)) + 1", seen=means("NOT is_held_out"), unseen=means("is_held_out"))
-        )
+        .groupBy(*_FIT, "daily_spend", "lead_worth", "decay", "half_spend")
+        .agg(*named(days="datediff(max(day), min(day)) + 1", seen=means(f"NOT {is_unseen}"), unseen=means(is_unseen)))
         .selectExpr("*", f"inline({lines})")
         .where("baseline_leads >= 0 AND lead_ceiling >= 0")
         .selectExpr(
             "* EXCEPT (seen, unseen)",
             f"round({error('seen')}, 9) AS error",
-            f"1 - {ratio(error('unseen'), error('unseen', 'seen.y', '0'))} AS held_out_r_squared",
+            f"1 - {ratio(error('unseen'), error('unseen', 'seen.y', '0'))} AS r_squared",
         )
     )
-    return least_rows(fits, SCOPE, ["error", "lead_ceiling > 0", "decay", "half_spend"], fits.columns)
+    return least_rows(fits, _FIT, ["error", "lead_ceiling > 0", "decay", "half_spend"], fits.columns)
 
 
 def _best_split(fits: DataFrame, max_shift_percent: int) -> DataFrame:

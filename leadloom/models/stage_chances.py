@@ -1,20 +1,22 @@
 """The chance of winning from each stage, as an absorbing Markov chain over the observed moves."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import schemas
-from leadloom.functions.sql import filled, named, ratio
+from leadloom.functions.sql import named
 from leadloom.functions.stages import LOST, WON, is_open
 from leadloom.operators.joins import join_on_equal
 from leadloom.operators.moves import moves_with_next
 from leadloom.run import Run
-from leadloom.session import checkpoint_with, scratch_table, shipped
+from leadloom.session import scratch_table, shipped
 
 _STAGE = ["project_id", "stage_id"]
-_CHANCES = "project_id STRING, stage_id STRING, transitions BIGINT, win_probability DOUBLE, loss_probability DOUBLE"
-_TOLERANCE = 1e-12
+_STEP = [*_STAGE, "target", "ending"]
+_VISITS = "project_id STRING, stage_id STRING, target STRING, share DOUBLE"
 
 
 def stage_win_probability(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -34,71 +36,66 @@ def stage_win_probability(spark: SparkSession, data_dir: str, **options) -> Data
     return absorption_chances(exits)
 
 
-def absorption_chances(exits: DataFrame, max_exits_in_task: int = 2000) -> DataFrame:
+def absorption_chances(exits: DataFrame, stages_per_block: int = 1000) -> DataFrame:
     """Solve each project's chain from its ``moves``, ``wins`` and ``losses`` per stage and open ``target``.
 
-    Spark has by now reduced the events to these counts. A project of ordinary size is one small linear
-    system; one with more than ``max_exits_in_task`` rows is solved by joins, step by step.
+    This is Gauss-Jordan elimination by blocks of stages, and exact for walks of any length. A pass works out
+    where walks leave one block, and sends every step into the block straight there. After the last pass all
+    steps lead to an ending.
     """
-    exits, size = checkpoint_with(exits, exits="count(*)")
-    large = exits.groupBy("project_id").count().where(f"count > {max_exits_in_task}")
-    if size["exits"] <= max_exits_in_task or large.isEmpty():
-        return exits.groupBy("project_id").applyInPandas(shipped(_solve_directly), _CHANCES)
-    ordinary = exits.join(large, "project_id", "left_anti").groupBy("project_id")
-    stepped = _solve_stepwise(exits.join(large, "project_id", "left_semi"))
-    return ordinary.applyInPandas(shipped(_solve_directly), _CHANCES).unionByName(stepped)
-
-
-def _solve_directly(exits: pd.DataFrame) -> pd.DataFrame:
-    totals = exits.groupby("stage_id")[["moves", "wins", "losses"]].sum()
-    onward = exits.dropna(subset="target")
-    counts = np.zeros((len(totals), len(totals)))
-    counts[totals.index.get_indexer(onward["stage_id"]), totals.index.get_indexer(onward["target"])] = onward["moves"]
-    endings = totals[["wins", "losses"]].to_numpy(float)
-
-    # Stages that cannot reach an ending have both chances 0, and would make the system singular.
-    can_end = reached = endings.any(axis=1)
-    while reached.any():
-        reached = counts[:, reached].any(axis=1) & ~can_end
-        can_end = can_end | reached
-    system = np.diag(totals["moves"].to_numpy(float)) - counts
-    chances = np.zeros_like(endings)
-    chances[can_end] = np.linalg.solve(system[np.ix_(can_end, can_end)], endings[can_end]).clip(0, 1)
-    return pd.DataFrame(
-        {
-            "project_id": exits["project_id"].iloc[0],
-            "stage_id": totals.index,
-            "transitions": totals["moves"].to_numpy(),
-            "win_probability": chances[:, 0],
-            "loss_probability": chances[:, 1],
-        }
+    exits = scratch_table(exits)
+    totals = exits.groupBy(*_STAGE).agg(*named(transitions="sum(moves)"))
+    ways = join_on_equal(exits, totals, _STAGE).selectExpr(
+        *_STAGE,
+        "transitions",
+        f"stack(3, target, NULL, moves, NULL, '{WON}', wins, NULL, '{LOST}', losses) AS (target, ending, count)",
     )
+    taken = ways.where("count > 0 AND coalesce(target, ending) IS NOT NULL")
+    steps = scratch_table(taken.selectExpr(*_STEP, "count / transitions AS share"))
 
-
-def _solve_stepwise(exits: DataFrame) -> DataFrame:
-    """Add up the chances of ending after exactly 1, 2, 3... moves until nothing more is added."""
-    totals = exits.groupBy(*_STAGE).agg(
-        *named(transitions="sum(moves)", win=ratio("sum(wins)", "sum(moves)"), loss=ratio("sum(losses)", "sum(moves)"))
-    )
-    totals = scratch_table(totals.fillna(0.0))
-    onward = join_on_equal(exits.where(filled("target")), totals, _STAGE)
-    shares = scratch_table(onward.selectExpr(*_STAGE, "target", "moves / transitions AS share"))
-    chances = totals.selectExpr("*", "win AS win_probability", "loss AS loss_probability")
-    while not chances.where(f"win + loss >= {_TOLERANCE}").isEmpty():
-        ahead = chances.selectExpr("project_id", "stage_id AS target", "win", "loss")
-        one_move_later = (
-            join_on_equal(shares, ahead, ["project_id", "target"])
-            .groupBy(*_STAGE)
-            .agg(*named(win="sum(share * win)", loss="sum(share * loss)"))
+    most_stages = totals.groupBy("project_id").count().agg(*named(most="coalesce(max(count), 0)")).first().most
+    blocks = math.ceil(most_stages / stages_per_block)
+    for block in range(blocks):
+        starts_inside, ends_inside = (
+            f"({stage} IS NOT NULL AND pmod(hash({stage}), {blocks}) = {block})" for stage in ("stage_id", "target")
         )
-        chances = scratch_table(
-            chances.drop("win", "loss")
-            .join(one_move_later, _STAGE, "left")
-            .fillna(0.0)
-            .selectExpr(
-                "* EXCEPT (win_probability, loss_probability)",
-                "win_probability + win AS win_probability",
-                "loss_probability + loss AS loss_probability",
-            )
+        inner = steps.where(starts_inside).groupBy(*_STAGE, *named(target=f"IF({ends_inside}, target, NULL)"))
+        visits = inner.agg(*named(share="sum(share)")).groupBy("project_id").applyInPandas(shipped(_visits), _VISITS)
+        leaving = _continued(visits, steps.where(f"{starts_inside} AND NOT {ends_inside}"))
+        others = steps.where(f"NOT {starts_inside}")
+        bypassing = others.where(f"NOT {ends_inside}").union(_continued(others.where(ends_inside), leaving))
+        steps = scratch_table(leaving.union(bypassing.groupBy(*_STEP).agg(*named(share="sum(share)"))))
+
+    chances = steps.groupBy(*_STAGE).agg(
+        *named(
+            win_probability=f"least(sum(IF(ending = '{WON}', share, 0)), 1)",
+            loss_probability=f"least(sum(IF(ending = '{LOST}', share, 0)), 1)",
         )
-    return chances.drop("win", "loss")
+    )
+    return totals.join(chances, _STAGE, "left").fillna(0.0)
+
+
+def _continued(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The steps that result from taking one of ``second`` after one of ``first``."""
+    arrivals = first.selectExpr(*_STAGE, "target AS via", "share AS arriving")
+    joined = arrivals.join(second.withColumnRenamed("stage_id", "via"), ["project_id", "via"])
+    return joined.groupBy(*_STEP).agg(*named(share="sum(arriving * share)"))
+
+
+def _visits(steps: pd.DataFrame) -> pd.DataFrame:
+    """How often a walk from each stage of a block visits each ``target`` before it leaves by a step without one."""
+    stages = pd.Index(steps["stage_id"].unique())
+    inner = steps[steps["target"].isin(stages)]
+    shares = np.zeros((len(stages), len(stages)))
+    shares[stages.get_indexer(inner["stage_id"]), stages.get_indexer(inner["target"])] = inner["share"]
+
+    # Walks from a stage that cannot reach the outside stay undecided, and would make the system singular.
+    can_leave = reached = stages.isin(steps["stage_id"][steps["target"].isna()])
+    while reached.any():
+        reached = shares[:, reached].any(axis=1) & ~can_leave
+        can_leave = can_leave | reached
+    stages = stages[can_leave]
+    visits = np.linalg.inv(np.eye(len(stages)) - shares[np.ix_(can_leave, can_leave)])
+    starts, ends = np.nonzero(visits > 0)
+    found = {"stage_id": stages[starts], "target": stages[ends], "share": visits[starts, ends]}
+    return pd.DataFrame({"project_id": steps["project_id"].iloc[0]} | found)

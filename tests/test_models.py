@@ -9,7 +9,7 @@ import pytest
 
 from leadloom import plain_sql
 from leadloom.models.ads import account_spend_forecast, ad_click_model, ad_segments
-from leadloom.models.marketing_mix import fit_marketing_mix, marketing_mix_model
+from leadloom.models.marketing_mix import _with_carried_spend, fit_marketing_mix, marketing_mix_model
 from leadloom.models.outcomes import deal_win_model, lead_conversion_model
 from leadloom.models.stage_chances import absorption_chances, stage_win_probability
 from tests.awkward_data import awkward_tables
@@ -145,8 +145,8 @@ def test_stage_chances_equal_those_of_a_very_long_walk(spark, awkward_dir):
     assert_same_rows(rows_of(stage_win_probability(spark, awkward_dir)), expected)
 
 
-@pytest.mark.parametrize("max_exits_in_task", [1, 100])
-def test_endless_loops_and_dead_ends_stay_undecided_in_either_solver(spark, max_exits_in_task):
+@pytest.mark.parametrize("stages_per_block", [1, 100])
+def test_endless_loops_and_dead_ends_stay_undecided_in_blocks_of_any_size(spark, stages_per_block):
     exits = [
         ("1", "new", "offer", 2, 0, 0),
         ("1", "new", "loop", 1, 0, 0),
@@ -157,7 +157,7 @@ def test_endless_loops_and_dead_ends_stay_undecided_in_either_solver(spark, max_
         ("2", "new", None, 0, 0, 0),
     ]
     columns = "project_id STRING, stage_id STRING, target STRING, moves BIGINT, wins BIGINT, losses BIGINT"
-    assert rows_of(absorption_chances(frame(spark, columns, exits), max_exits_in_task)) == [
+    assert rows_of(absorption_chances(frame(spark, columns, exits), stages_per_block)) == [
         ("1", "dead", 0, 0, 0),
         ("1", "loop", 5, 0, 0),
         ("1", "new", 4, 0.375, 0.125),
@@ -166,6 +166,35 @@ def test_endless_loops_and_dead_ends_stay_undecided_in_either_solver(spark, max_
     ]
 
 
+@pytest.mark.parametrize("stages_per_block", [700, 2500])
+def test_a_long_chain_of_sticky_stages_is_solved_exactly(spark, stages_per_block):
+    exits = [("1", "1999", None, 1, 1, 0)]
+    exits += [("1", str(stage), str(stage), 999, 0, 0) for stage in range(2000)]
+    exits += [("1", str(stage), str(min(stage + 40, 1999)), 1, 0, 0) for stage in range(1999)]
+    columns = "project_id STRING, stage_id STRING, target STRING, moves BIGINT, wins BIGINT, losses BIGINT"
+    chances = absorption_chances(frame(spark, columns, exits), stages_per_block)
+    assert rows_of(chances, "round(win_probability, 9)") == [(1.0,)] * 2000
+
+
+def test_the_mix_model_counts_leadless_days_and_all_earlier_spend(spark):
+    rows = [("One", "social", JUNE + timedelta(day), *((100, 5) if day < 30 else (1000, 0)), 0) for day in range(120)]
+    columns = "project_name STRING, platform STRING, day DATE, spend DOUBLE, leads BIGINT, revenue DOUBLE"
+    assert rows_of(fit_marketing_mix(frame(spark, columns, rows)), "days", "daily_spend") == [(120, 775)]
+    once = frame(spark, columns, [(*row[:3], float(row[2] == JUNE), 0, 0) for row in rows])
+    carried = rows_of(_with_carried_spend(once).where("decay = 0.8"), "day", "carried")
+    assert [value for _, value in carried] == pytest.approx([0.2 * 0.8**day for day in range(120)], rel=1e-9, abs=0)
+
+
+def test_the_forecast_learns_the_weekdays_from_the_whole_history(spark, tmp_path):
+    days = [JUNE - timedelta(back) for back in (*range(1, 8), *range(365, 400))]
+    history = [
+        AD_ACCOUNT | {"ad_id": 1, "date": day, "spend": Decimal(8 if day.year < 2023 and day.weekday() == 0 else 1)}
+        for day in days
+    ]
+    forecast = dict(rows_of(account_spend_forecast(spark, write_inputs(tmp_path, ad_history=history)), "date", "forecast"))
+    assert forecast[date(2023, 6, 5)] > 5 * forecast[date(2023, 6, 6)]
+
+
 def test_the_mix_model_recovers_a_planted_response_and_moves_budget_towards_it(spark):
     rng, rows = random.Random(6), []
     for platform, decay, ceiling in (("social", 0.5, 400), ("search", 0.0, 100)):
