@@ -6,15 +6,39 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 TIME_KEY_WORDS = ("date", "time", "deadline")
 TIME_TEXT_LENGTH = 19
 
+# A fraction that would not come back as it was from a double: long, tiny, or with a trailing zero.
+_FRAGILE = r"-?(?!0\d)(?:\d{8,}+\.\d++|0\.000\d++|\d++\.(?:\d+0|\d{9,}+))(?=\s*+[,\]}])"
+# Starts a string that stands for such a fraction. Unicode reserves this code point for internal use.
+_MARK = chr(0xFDD0)
+
+
+def parse(text: str, kind: str) -> str:
+    """``from_json``, whose texts keep their fractions as they were written once they are ``restored``.
+
+    Spark passes a fraction through a double even on its way to a string, so fragile ones are quoted first.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    quoted = rf"""regexp_replace({text}, r'({string})|(?<=[:,\[\s])({_FRAGILE})', '$1"{_MARK}$2"')"""
+    guarded = rf"""IF({text} RLIKE r'[:,\[]\s*+{_FRAGILE}', replace({quoted}, '"{_MARK}"'), {text})"""
+    return f"from_json({guarded}, '{kind}', {_STRICT})"
+
+
+def restored(text: str) -> str:
+    """A text out of ``parse``, with the fractions that it is or holds unquoted again."""
+    unquoted = rf"""regexp_replace({text}, r'\A{_MARK}(-?\d+\.\d+)\z|"{_MARK}(-?\d+\.\d+)"', '$1$2')"""
+    return f"IF(contains({text}, '{_MARK}'), {unquoted}, {text})"
+
 
 def parse_whole(text: str, kind: str) -> str:
-    """A struct of ``value``, the text parsed as ``kind``, and ``whole``, true only for valid JSON.
+    """A struct of ``value``, an object's text parsed as ``kind``, and ``whole``, true only for valid JSON.
 
-    ``from_json`` stops at the end of the first value and keeps what it read before an error. The
-    text is therefore wrapped in an object whose last member is reached only if all is in order.
+    ``from_json`` stops at the end of the first value and keeps what it read before an error. The text is
+    therefore wrapped in an object whose last member is reached only if all is in order. It must also fit
+    into a list, which no text does that merely adds members to the wrapper.
     """
     wrapped = f"""concat('{{"value":', {text}, ',"whole":true}}')"""
-    return f"from_json({wrapped}, 'value {kind}, whole BOOLEAN', {_STRICT})"
+    listed = f"from_json(concat('[', {text}, ',{{}}]'), 'ARRAY<STRUCT<>>', {_STRICT})"
+    return f"IF(size({listed}) <=> 2, {parse(wrapped, f'value {kind}, whole BOOLEAN')}, NULL)"
 
 
 def is_valid(text: str) -> str:
@@ -43,9 +67,9 @@ def number_text(record: str, key: str, text: str) -> str:
 
 
 def member_texts(record: str, members: str) -> str:
-    """The values of a record parsed as a map of texts, with ``number_text`` applied where it may matter."""
-    plain = f"transform_values({members}, (key, text) -> {number_text(record, 'key', 'text')})"
-    return rf"map_values(IF({record} RLIKE r'E-?\d+[,}}]', {plain}, {members}))"
+    """The values of a record that ``parse`` read as a map of texts, with its numbers spelled out."""
+    plain = f"transform_values({members}, (key, text) -> {restored(number_text(record, 'key', 'text'))})"
+    return rf"map_values(IF({record} RLIKE r'[.E]-?\d++[,\]}}]', {plain}, {members}))"
 
 
 def list_items(record: str, key: str, text: str) -> str:

@@ -10,7 +10,7 @@ from leadloom.feeds import SEARCH, SOCIAL, Platform
 from leadloom.functions import json
 from leadloom.functions.money import micros_to_currency
 from leadloom.functions.sql import literal
-from leadloom.schemas import AD_ACCOUNT, AD_REPORT, LONG
+from leadloom.schemas import AD_ACCOUNT, AD_REPORT, LONG, SPEND, TEXT
 from leadloom.sources.pages import Field, open_pages, split_records, type_records, typed_field
 
 CONTEXT = ("page_id", *AD_ACCOUNT)
@@ -54,7 +54,7 @@ def _platform_records(pages: DataFrame, platform: Platform, context: Sequence[st
     paths = _PATHS[platform.name]
     own = pages.where(f"platform = {literal(platform.name)}")
     records = split_records(open_pages(own, {platform.name: platform.record_path}, "platform"), context)
-    parsed = records.selectExpr("*", f"from_json(record, '{_text_shape(paths.values())}') AS _row")
+    parsed = records.selectExpr("*", f"{json.parse('record', _text_shape(paths.values()))} AS _row")
     return type_records(parsed, context, {name: _field(name, paths.get(name)) for name in AD_REPORT})
 
 
@@ -77,6 +77,6 @@ def _field(name: str, path: str | None) -> Field:
         value = micros_to_currency(micros)
     else:
         plain = json.number_text("record", literal(path), text) if name == "spend" else text
-        value, unreadable = typed_field(name, plain, kind)
+        value, unreadable = typed_field(name, json.restored(plain) if kind in (TEXT, SPEND) else plain, kind)
     holder = path.rpartition(".")[0]
     return Field(value, f"_row.{holder} IS NULL OR {unreadable or 'false'}" if holder else unreadable)

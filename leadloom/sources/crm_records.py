@@ -21,6 +21,7 @@ from leadloom.sources.pages import (
 )
 
 CONTEXT = ("page_id", "feed", "project_id")
+_MEMBERS = json.parse("record", "MAP<STRING, STRING>")
 
 
 def _last(name: str, among: str = "_names") -> str:
@@ -74,7 +75,7 @@ def _split(pages: DataFrame, feeds: Sequence[Feed], context: Sequence[str]) -> D
 
 def _with_members(records: DataFrame) -> DataFrame:
     """Add each record's keys and values, and its lower-cased keys last first, so that a search finds the last."""
-    members = f"IF({json.is_object('record')}, from_json(record, 'MAP<STRING, STRING>'), NULL)"
+    members = f"IF({json.is_object('record')}, {_MEMBERS}, NULL)"
     return records.selectExpr("*", f"{members} AS _members").selectExpr(
         "* EXCEPT (_members)",
         "map_keys(_members) AS _keys",
@@ -107,12 +108,12 @@ def task_change_records(pages: DataFrame) -> DataFrame:
     """The checked records on task history pages. Their keys are in exact case, and they need a time."""
     context = (*CONTEXT, "task_id")
     shape = "createdDate STRING, field STRING, value STRUCT<from: STRING, to: STRING>"
-    records = _split(pages, [TASK_CHANGES], context).selectExpr("*", f"from_json(record, '{shape}') AS _change")
+    records = _split(pages, [TASK_CHANGES], context).selectExpr("*", f"{json.parse('record', shape)} AS _change")
     fields = {
         "created_date": Field(day_first_time("_change.createdDate"), "created_date IS NULL"),
-        "field_name": Field("_change.field"),
-        "value_before": Field("_change.value.from"),
-        "value_after": Field("_change.value.to"),
+        "field_name": Field(json.restored("_change.field")),
+        "value_before": Field(json.restored("_change.value.from")),
+        "value_after": Field(json.restored("_change.value.to")),
     }
     return type_records(records, context, fields)
 
@@ -122,17 +123,19 @@ def field_metadata_records(pages: DataFrame) -> DataFrame:
     records = _split(pages, [CUSTOM_FIELDS], CONTEXT).selectExpr(
         "*", "from_json(record, 'key STRING, value STRING') AS _member"
     )
-    items = f"IF({json.is_object('_member.value')}, from_json(_member.value, 'items ARRAY<STRING>').items, NULL)"
+    listed = f"transform({json.parse('_member.value', 'items ARRAY<STRING>')}.items, item -> {json.restored('item')})"
+    items = f"IF({json.is_object('_member.value')}, {listed}, NULL)"
     return type_records(records, CONTEXT, {"uf_id": Field("_member.key"), "items": Field(items)})
 
 
 def enum_items(metadata: DataFrame) -> DataFrame:
     """One row per item of each enumeration field: ``project_id``, ``uf_id``, ``id`` and ``name``."""
-    item = f"IF({json.is_object('item')}, from_json(item, 'ID STRING, VALUE STRING'), NULL)"
+    item = f"IF({json.is_object('item')}, {json.parse('item', 'ID STRING, VALUE STRING')}, NULL)"
     return (
         well_formed(metadata)
         .selectExpr("project_id", "uf_id", "explode(items) AS item")
         .selectExpr("project_id", "uf_id", f"{evaluated_once(item)} AS (id, name)")
+        .selectExpr("project_id", "uf_id", f"{json.restored('id')} AS id", f"{json.restored('name')} AS name")
     )
 
 
@@ -149,16 +152,20 @@ def unpivot_record(records: DataFrame) -> DataFrame:
     """
     overridden = """IF(size(array_distinct(_keys)) = size(_keys), array(),
         transform(_keys, (key, place) -> array_contains(slice(_keys, place + 2, size(_keys)), key)))"""
-    described = struct(f"{json.type_name('_typed')} AS json_type", "_again <=> true AS is_overridden")
+    described = struct(
+        f"{json.restored('_text')} AS value",
+        f"{json.type_name('_typed')} AS json_type",
+        "_again <=> true AS is_overridden",
+    )
     return (
         records.selectExpr(
             "* EXCEPT (record)",
-            "from_json(record, 'MAP<STRING, STRING>') AS _members",
+            f"{_MEMBERS} AS _members",
             "map_values(from_json(record, 'MAP<STRING, VARIANT>')) AS _types",
         )
         .selectExpr("* EXCEPT (_members)", "map_keys(_members) AS _keys", "map_values(_members) AS _values")
         .selectExpr("* EXCEPT (_keys, _values, _types)", f"arrays_zip(_keys, _values, _types, {overridden}) AS _all")
-        .selectExpr("* EXCEPT (_all)", "inline_outer(_all) AS (field, value, _typed, _again)")
+        .selectExpr("* EXCEPT (_all)", "inline_outer(_all) AS (field, _text, _typed, _again)")
         .where("field IS NOT NULL")
-        .selectExpr("* EXCEPT (_typed, _again)", evaluated_once(described))
+        .selectExpr("* EXCEPT (_text, _typed, _again)", evaluated_once(described))
     )

@@ -53,7 +53,9 @@ def _record_texts(parsed: str, record_path: str) -> str:
     """The records of a parsed body as JSON text; each member of an object as its ``key`` and ``value``."""
     found = f"{parsed}.value.{record_path.removesuffix('.*')}"
     if record_path.endswith(".*"):
-        return f"transform(map_entries({found}), member -> to_json(member))"
+        member = struct("member.key", f"{json.restored('member.value')} AS value")
+        return f"transform(map_entries({found}), member -> to_json({member}))"
+    found = f"transform({found}, text -> {json.restored('text')})"
     # Read as text, a string that holds JSON looks like an object. The rare pages that may have
     # one are parsed again with types, to give such strings their quotes back.
     with_types = f"{_parse_body(record_path, 'VARIANT')}.value.{record_path}"
