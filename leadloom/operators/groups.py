@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named, one_of, struct
 from leadloom.operators.joins import join_on_equal
-from leadloom.session import SMALLEST_SPLIT_BYTES, checkpoint, shuffle_partitions, stored_bytes
+from leadloom.session import checkpoint, shuffle_partitions
 
 # The session setting for the size below which no group is worth splitting, and its default.
 MIN_HOT_ROWS = "spark.leadloom.minHotGroupRows"
@@ -157,10 +157,7 @@ class HotGroups(Groups):
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The key hashes of the groups above one task's fair share: at most one per shuffle partition."""
     spark = rows.sparkSession
-    configured = spark.conf.get(MIN_HOT_ROWS, None)
-    if configured is None and stored_bytes(rows) <= SMALLEST_SPLIT_BYTES:
-        return []
-    min_rows, partitions = int(configured or _DEFAULT_MIN_HOT_ROWS), shuffle_partitions(spark)
+    min_rows, partitions = int(spark.conf.get(MIN_HOT_ROWS, None) or _DEFAULT_MIN_HOT_ROWS), shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS / min_rows)
     sample = rows.sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS hash")
     sizes = sample.groupBy("hash").count().where(f"count >= {min_rows * fraction}")

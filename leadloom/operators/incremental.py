@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 
 from leadloom.feeds import SOCIAL
 from leadloom.functions.sql import literal, named
-from leadloom.operators.groups import numbered
+from leadloom.operators.groups import by_group, running_sum
+from leadloom.operators.joins import broadcast_if_small
 from leadloom.schemas import AD_ACCOUNT
+from leadloom.session import checkpoint, concurrently
 from leadloom.settings import AD_BACKFILL_START
 
 SOCIAL_SLICE_DAYS = 7
 
-# The most sequence numbers that one load may use up: a 64-bit sequence lasts for 65,536 such loads.
-_MAX_SEQUENCE_SPAN = 2**47
+# Page ids that agree but for so many low bits form a stretch.
+_STRETCH_BITS = 16
 
 
 def crm_marks(projects: DataFrame, changes: DataFrame) -> DataFrame:
@@ -70,14 +72,18 @@ def ad_slices(marks: DataFrame, today: date) -> DataFrame:
 def in_load_order(records: DataFrame, stored: DataFrame, page: str = "page_id", place: str = "position") -> DataFrame:
     """Give new records an ``ingest_seq`` above all ``stored`` ones that rises with their page and place on it.
 
-    The sequence may have gaps, so it is arithmetic on the two and needs no shuffle. Only page ids too
-    far apart for that are sorted and counted.
+    The sequence may have gaps, so within a stretch of page ids it is arithmetic on the two. Only the
+    stretches are sorted, and laid end to end.
     """
-    both = records.selectExpr("NULL AS ingest_seq", page, place).union(stored.selectExpr("ingest_seq", "NULL", "NULL"))
-    extremes = both.selectExpr("max(ingest_seq)", f"min({page})", f"max({page})", f"max({place})").first()
-    top, first_page, last_page, last_place = (value or 0 for value in extremes)
-    stride = last_place + 1
-    if (last_page - first_page + 1) * stride <= _MAX_SEQUENCE_SPAN:
-        return records.selectExpr("*", f"({page} - ({first_page})) * {stride} + {place} + {top + 1} AS ingest_seq")
-    counted = numbered(records.selectExpr("*", "true AS _all"), ["_all"], [page, place], "_count")
-    return counted.selectExpr(*records.columns, f"_count + {top} AS ingest_seq")
+    placed = records.selectExpr("*", f"shiftright({page}, {_STRETCH_BITS}) AS _stretch")
+    extents = placed.groupBy("_stretch").agg(
+        *named(_all="true", _pages=f"max({page}) - min({page}) + 1", _last=f"max({page})", _stride=f"max({place}) + 1")
+    )
+    stretches, (top,) = concurrently(
+        records.sparkSession, lambda: checkpoint(extents), stored.selectExpr("coalesce(max(ingest_seq), 0)").first
+    )
+    laid_out = by_group(
+        stretches, ["_all"], lambda rows, groups: groups.scan(rows, ["_stretch"], _end=running_sum("_pages * _stride"))
+    )
+    sequence = f"{top + 1} + _end - (_last - {page} + 1) * _stride + {place} AS ingest_seq"
+    return placed.join(broadcast_if_small(laid_out, stretches), "_stretch").selectExpr(*records.columns, sequence)

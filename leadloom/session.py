@@ -1,6 +1,5 @@
 """Session settings, the shared scratch folder, and helpers for reusing and overlapping work."""
 
-import math
 import sys
 import tempfile
 import threading
@@ -40,16 +39,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, inputs and tasks are small, and a hot key is worth splitting far sooner.
-_LOCAL_STARTUP_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.sql.ui.explainMode": "simple"}
-_LOCAL_SQL_DEFAULTS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-}
-
-# Spark reads up to this much in a single task, however many cores are idle.
-SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_PARSER = 64 << 10
+# The session setting for how many tasks parse JSON and CSV text. Unset, text is parsed where it is read.
+PARSER_TASKS = "spark.leadloom.parserTasks"
 
 _SCRATCH_LOCK = threading.Lock()
 
@@ -58,7 +49,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session for the jobs. Under ``spark-submit``, leave ``master`` to the launcher."""
     builder = SparkSession.builder.appName("leadloom").config(map=_STARTUP_SETTINGS)
     if master:
-        builder = builder.master(master).config(map=_LOCAL_STARTUP_SETTINGS if _is_local(master) else {})
+        builder = builder.master(master)
     spark = builder.config(map=settings or {}).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -70,10 +61,7 @@ def _is_local(master: str) -> bool:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give a session the SQL settings that the jobs are written for."""
-    context = spark.sparkContext
     set_if_unset(spark, SQL_DEFAULTS)
-    if _is_local(context.master):
-        set_if_unset(spark, _LOCAL_SQL_DEFAULTS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
 
 
 def set_if_unset(spark: SparkSession, settings: dict[str, str]) -> None:
@@ -94,15 +82,9 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to more cores if their files are too small to be split that far.
-
-    Compressed documents take far longer to parse than to read. A large input is left as it is.
-    """
-    if rows.isStreaming:
-        return rows
-    size = stored_bytes(rows)
-    tasks = min(size // _BYTES_WORTH_A_PARSER, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > math.ceil(size / SMALLEST_SPLIT_BYTES) else rows
+    """Deal rows out to ``PARSER_TASKS``, if that is set for inputs whose files Spark cannot split far enough."""
+    tasks = rows.sparkSession.conf.get(PARSER_TASKS, None)
+    return rows.repartition(int(tasks)) if tasks else rows
 
 
 def shared_folder(spark: SparkSession) -> str:
