@@ -93,7 +93,7 @@ def unregistered_ad_accounts(spark: SparkSession, data_dir: str, **options) -> D
         run.read_ad_history()
         .groupBy(*AD_ACCOUNT)
         .agg(*named(history_rows="count(*)", last_day="max(date)", spend=total_spend()))
-        .join(registered_ad_accounts(run.read(schemas.AD_ACCOUNTS)), list(AD_ACCOUNT), "left_anti")
+        .join(registered_ad_accounts(run.ad_accounts()), list(AD_ACCOUNT), "left_anti")
     )
 
 

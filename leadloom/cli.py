@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--run-time", type=datetime.fromisoformat, help="now if left out; repeat a stopped run's time to resume it")
     add("--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     add("--client", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="makes the client of a fetch")
+    add("--replay", action="store_true", help="answer a fetch from the input recorded_responses instead")
     add("--save", action="store_true", help="store the job's result as Parquet below the output folder")
     add("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
     add("--master", help="the Spark master, unless spark-submit names it")
@@ -70,8 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{given.job} needs --inputs")
     job, options = all_jobs()[given.job], dict(given.option)
     if "connect" in inspect.signature(job).parameters:
-        if given.client is None:
-            parser.error(f"{given.job} needs --client")
+        if given.client is None and not given.replay:
+            parser.error(f"{given.job} needs --client or --replay")
         options["connect"] = given.client
     run_time = given.run_time or datetime.now().replace(microsecond=0)
     run = Run(build_session(given.master), given.inputs, given.output, run_time)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from leadloom.functions.sql import literal, named
 from leadloom.operators.groups import by_group
 from leadloom.operators.incremental import in_load_order
-from leadloom.operators.joins import broadcast_if_small
+from leadloom.operators.joins import broadcast_if_small, join_on_equal
 from leadloom.schemas import AD_ACCOUNT, AD_DAY
 from leadloom.sources.pages import IS_GOOD_PAGE, well_formed
 
@@ -33,6 +33,21 @@ def refetched_days(marks: DataFrame, records: DataFrame) -> DataFrame:
     return covered.selectExpr(*AD_ACCOUNT, "mark AS date").distinct()
 
 
+def held_pages(pages: DataFrame) -> DataFrame:
+    """The ``page_id`` of each fetched page that must not be loaded yet.
+
+    A report that did not reach its end would replace a day by a part of it. It is held back, and so are the
+    account's reports that end after its start, which would move the mark past it.
+    """
+    fetched, request = pages.where("call_outcome IS NOT NULL"), [*AD_ACCOUNT, "request_id"]
+    reports = fetched.groupBy(*request).agg(
+        *named(is_whole="bool_or(call_outcome = 'end')", first_day="min(slice_start)", last_day="max(slice_end)")
+    )
+    gaps = reports.where("NOT is_whole").groupBy(*AD_ACCOUNT).agg(*named(gap="min(first_day)"))
+    held = join_on_equal(reports, gaps, list(AD_ACCOUNT)).where("NOT is_whole OR last_day > gap")
+    return join_on_equal(fetched, held, request, "left_semi").select("page_id")
+
+
 def extended_history(kept: DataFrame, added: DataFrame) -> DataFrame:
     """Kept rows, then added ones, without repeats. Rows of one ad and day that differ all stay."""
     columns = ("ingest_seq", *AD_DAY)

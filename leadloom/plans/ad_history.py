@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom import feeds, schemas
 from leadloom.feeds import Platform
-from leadloom.functions.sql import filled, literal, named
+from leadloom.functions.sql import literal, named
 from leadloom.operators import ad_history
 from leadloom.operators.groups import Groups, running_sum
 from leadloom.operators.incremental import ad_marks, in_load_order
@@ -19,7 +19,7 @@ from leadloom.session import cached, checkpoint, concurrently
 from leadloom.sinks.files import read_csv, write_csv
 from leadloom.sinks.folders import OutputFolder
 from leadloom.sources.ad_records import CONTEXT, ad_records
-from leadloom.sources.csv_archive import FILE, archive_lines, read_archive_folder
+from leadloom.sources.csv_archive import FILE, archive_lines, lines_of_contents, lines_of_folder
 from leadloom.sources.registry import registered_ad_accounts, registered_ad_pages
 
 _FILE = schemas.pick(schemas.AD_HISTORY_FILES.columns, *FILE)
@@ -32,20 +32,25 @@ def _own_measures(rows: DataFrame, platform: Platform) -> DataFrame:
     return rows.withColumn(platform.lacks, F.expr("bigint(NULL)"))
 
 
-def refresh_history(run: Run, platform: Platform) -> DataFrame:
+def refresh_history(run: Run, platform: Platform, keep_stray_measures: bool = False) -> DataFrame:
     """Replace each registered account's last stored day by its refetch, add later days and drop repeats.
 
-    Returns the stored history. The step is done once per run time, so a restart cannot trim twice.
+    Returns the stored history. The step is done once per run time, so a restart cannot trim twice. Of several
+    fetches since the last refresh, the newest counts, as it asked for the same days again.
     """
     table, label = run.table(platform.history), run.label(f"refresh-{platform.name}")
     if table.holds(label):
         return table.read()
-    accounts, history = run.read(schemas.AD_ACCOUNTS), _own_measures(run.read_ad_history(platform), platform)
-    pages = registered_ad_pages(run.read(schemas.AD_PAGES), accounts)
+    accounts, history = run.ad_accounts(), run.read_ad_history(platform)
+    if not keep_stray_measures:
+        history = _own_measures(history, platform)
+    pages = registered_ad_pages(run.unloaded_pages(schemas.AD_PAGES, table, label, newest_only=True), accounts)
     records = ad_records(pages, platform, context=[*CONTEXT, "slice_start", "slice_end"])
     marks = ad_marks(registered_ad_accounts(accounts), history).select(*AD_ACCOUNT, "mark")
     with cached(records):
         marks, _ = concurrently(run.spark, partial(checkpoint, marks), partial(run.quarantine, records, label))
+        if run.folder(schemas.AD_PAGES.name).commits():
+            records = records.join(ad_history.held_pages(pages), "page_id", "left_anti")
         is_distinct = bool(table.folder.commits())
         table.replace(ad_history.refreshed_history(history, marks, records, run.today, is_distinct), label)
     return table.read()
@@ -109,13 +114,14 @@ def ad_history_rewrite(spark: SparkSession, data_dir: str, **options) -> DataFra
     return read_history_files(spark, path)
 
 
-def import_archive(run: Run, archive: str | None = None) -> DataFrame:
+def import_archive(run: Run, archive: str | None = None, further_reason: str = "NULL") -> DataFrame:
     """Store the readable lines of archived files as a typed history, and the others as rejected lines.
 
     The files are those in the project folders below ``archive``, or else the rows of ``ad_history_files``.
+    ``further_reason`` is an expression for why a readable line is rejected all the same.
     """
-    files = read_archive_folder(run.spark, archive) if archive else run.read(schemas.AD_HISTORY_FILES)
-    with cached(archive_lines(files)) as lines:
+    found = lines_of_folder(run.spark, archive) if archive else lines_of_contents(run.read(schemas.AD_HISTORY_FILES))
+    with cached(archive_lines(found, further_reason)) as lines:
         run.publish(REJECTED_LINES, lines.where("reason IS NOT NULL"))
         return run.publish(IMPORTED_HISTORY, lines.where("reason IS NULL"))
 
@@ -129,10 +135,13 @@ def ad_history_backfill(spark: SparkSession, data_dir: str, archive: str | None
     """Import archived files and merge them into the histories that the refresh keeps, and return those.
 
     Only days that an account has no stored row for are taken, so the archive never overrides a later
-    restatement. They go behind the stored rows in file and line order, so no ad's key changes.
+    restatement. They go behind the stored rows in file and line order, so no ad's key changes. Lines without
+    an account, or in the folder of an unknown platform, are listed with the rejected lines.
     """
     run = Run(spark, data_dir, **options)
-    lines = import_archive(run, archive).where(filled("account_id"))
+    known = run.platform_of("platform")
+    unusable = f"CASE WHEN {known} IS NULL THEN 'unknown_platform' WHEN account_id IS NULL THEN 'no_account' END"
+    lines = import_archive(run, archive, unusable).withColumn("platform", F.expr(known))
     account_day = [*AD_ACCOUNT, "date"]
 
     def backfill(platform: Platform) -> DataFrame:

@@ -87,7 +87,7 @@ def ad_dimension_upsert(spark: SparkSession, data_dir: str, **options) -> DataFr
     """
     run = Run(spark, data_dir, **options)
     table, label = run.table(STABLE_DIMENSION), run.label("new-ads")
-    pages = registered_ad_pages(run.read(schemas.AD_PAGES), run.read(schemas.AD_ACCOUNTS))
+    pages = registered_ad_pages(run.read(schemas.AD_PAGES), run.ad_accounts())
     start = partial(table.start, lambda: star.ad_dimension(run.read_ad_history()))
     with cached(ad_records(pages, *feeds.PLATFORMS)) as records:
         concurrently(spark, start, partial(run.quarantine, records, label))

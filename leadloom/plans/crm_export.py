@@ -1,39 +1,46 @@
 """The CRM tables as semicolon-separated files, in one folder per registered project."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import feeds, schemas
-from leadloom.functions.sql import literal
 from leadloom.plans.crm_tables import DEFAULT_RULE, final_rows
 from leadloom.run import Run
 from leadloom.schemas import Schema
+from leadloom.session import concurrently
 from leadloom.sinks.files import read_csv, write_csv
 from leadloom.sources.registry import with_project
 
 EXPORTS = "exports"
-_LAYOUT = {"folder": schemas.TEXT, "table_name": schemas.TEXT}
 
 
 def export_tables(run: Run, tables: Mapping[str, DataFrame]) -> str:
-    """Write the tables to ``<path>/folder=<project folder>/table_name=<table>`` and return the path.
+    """Write the tables to ``<path>/table_name=<table>/folder=<project folder>`` and return the path.
 
     Every export has a new path, so no file of an earlier one can linger in it. A project gets no
     files for a table in which it has no rows.
     """
     accounts = run.read(schemas.CRM_ACCOUNTS)
+
+    def export(path: str, name: str, rows: DataFrame) -> None:
+        placed = with_project(rows, accounts, "folder").selectExpr(*rows.columns, "folder")
+        write_csv(placed, table_path(path, name), ["folder"], separator=";")
+
     with run.folder(EXPORTS).writing(run.label("export")) as path:
-        for name, rows in tables.items():
-            placed = with_project(rows, accounts, "folder", f"{literal(name)} AS table_name")
-            write_csv(placed.selectExpr(*rows.columns, *_LAYOUT), path, list(_LAYOUT), separator=";")
+        concurrently(run.spark, *(partial(export, path, name, rows) for name, rows in tables.items()))
     return path
 
 
-def read_export(spark: SparkSession, path: str, name: str, columns: Schema) -> DataFrame:
-    """One table of an export with each row's ``folder``. Only that table's files are opened."""
-    rows = read_csv(spark, path, columns | _LAYOUT, separator=";")
-    return rows.where(f"table_name = {literal(name)}").selectExpr("folder", *columns)
+def table_path(path: str, name: str) -> str:
+    return f"{path}/table_name={name}"
+
+
+def read_export(spark: SparkSession, path: str, name: str, columns: Schema, extras: Sequence[str] = ()) -> DataFrame:
+    """One table of an export with each row's ``folder``, and any ``extras``. Only that table's files are listed."""
+    rows = read_csv(spark, table_path(path, name), columns | {"folder": schemas.TEXT}, separator=";")
+    return rows.selectExpr("folder", *columns, *extras)
 
 
 def project_csv_export(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, **options) -> DataFrame:

@@ -1,7 +1,8 @@
 """Loads that append landed CRM responses to staging.
 
 Each parses its pages once, sets the bad input aside and appends the rest as one commit. Started
-again with the same run time, it does only what it had not finished.
+again with the same run time, it does only what it had not finished. What a fetch has landed is
+taken by one load per table.
 """
 
 from collections.abc import Callable, Sequence
@@ -64,11 +65,15 @@ def load_label(run: Run, spec: TableSpec) -> str:
     return run.label(f"load-{spec.name}")
 
 
-def _load(run: Run, spec: TableSpec, records: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> Table:
-    """Quarantine the bad records and append ``shape`` of the well-formed ones."""
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _load(run: Run, feed: Feed, spec: TableSpec, read: Step, shape: Step) -> Table:
+    """``read`` the feed's unloaded pages, quarantine the bad records and append ``shape`` of the well-formed ones."""
     table, label = run.table(spec), load_label(run, spec)
     if not table.holds(label):
-        with run.screened(records, label):
+        pages = enabled_pages(run.unloaded_pages(schemas.CRM_PAGES, table, label), run.read(schemas.CRM_ACCOUNTS), feed)
+        with run.screened(read(pages), label) as records:
             table.append(shape(well_formed(records)), label)
     return table
 
@@ -91,27 +96,29 @@ def load_delta(run: Run, feed: Feed) -> Table:
             changed = changed.selectExpr("* EXCEPT (ufcrmtask)", "explode(ufcrmtask) AS ufcrmtask")
         return run.stamped(changed).sortWithinPartitions("project_id", feed.change_time, "id")
 
-    return _load(run, feed.table, crm_records(landed_pages(run, feed), feed), shape)
+    return _load(run, feed, feed.table, partial(crm_records, feed=feed), shape)
 
 
 def load_task_changes(run: Run) -> Table:
     """Append the fetched changes of open tasks that the stored history does not hold yet."""
     stored = run.read(schemas.TASK_HISTORY)
     still_open = never_closed(run.read(schemas.TASKS_STAGING), stored).select(*TASK_KEY)
-    pages = join_on_equal(landed_pages(run, feeds.TASK_CHANGES), still_open, TASK_KEY, "left_semi")
+
+    def read(pages: DataFrame) -> DataFrame:
+        return task_change_records(join_on_equal(pages, still_open, TASK_KEY, "left_semi"))
 
     def shape(records: DataFrame) -> DataFrame:
         change = list(schemas.TASK_CHANGE)
         return join_on_equal(records.select(*change).distinct(), stored.distinct(), change, "left_anti")
 
-    return _load(run, schemas.TASK_HISTORY, task_change_records(pages), shape)
+    return _load(run, feeds.TASK_CHANGES, schemas.TASK_HISTORY, read, shape)
 
 
 def load_attributes(run: Run, feed: Feed) -> Table:
     """Append one row per filled field of each deal or lead record, so that new fields need no new column."""
     accounts = run.read(schemas.CRM_ACCOUNTS)
     identity = schemas.pick(feed.fields, "id", "date_modify")
-    records = crm_records(landed_pages(run, feed), feed, columns(identity) | {"whole": Field("record")})
+    read = partial(crm_records, feed=feed, fields=columns(identity) | {"whole": Field("record")})
     context = schemas.without(ATTRIBUTE, "field", "value")
 
     def shape(readable: DataFrame) -> DataFrame:
@@ -130,7 +137,7 @@ def load_attributes(run: Run, feed: Feed) -> Table:
         gained = ", ".join(f"{literal(name)}, {name}" for name in _GAINED_FIELDS)
         return own.union(wanted.selectExpr(*context, f"explode(map({gained})) AS (field, value)").where("value != ''"))
 
-    return _load(run, ATTRIBUTE_TABLES[feed.name], records, shape)
+    return _load(run, feed, ATTRIBUTE_TABLES[feed.name], read, shape)
 
 
 def deals_delta_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:

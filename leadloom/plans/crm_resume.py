@@ -24,6 +24,7 @@ from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
 from leadloom.session import cached, concurrently
 from leadloom.sources.crm_records import crm_records
+from leadloom.sources.inputs import no_rows
 from leadloom.sources.pages import well_formed
 
 _FEED = ["project_id", "feed"]
@@ -40,15 +41,18 @@ def load_requests(run: Run, staged_feeds: Sequence[Feed] = feeds.CORE_DELTA_FEED
     concurrently(run.spark, *(partial(_stage_batches, run, feed) for feed in staged_feeds))
 
 
-def crm_load_resume(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def crm_load_resume(spark: SparkSession, data_dir: str, inherit_staging: bool = False, **options) -> DataFrame:
     """Load complete requests in two sittings, and report how far each project and feed has come.
 
     The first sitting ends after the deals. The second knows only what the first has stored, skips
-    that and loads the rest, exactly as after a crash.
+    that and loads the rest, exactly as after a crash. Staging starts empty unless it is to
+    ``inherit_staging`` from the inputs.
     """
     first = Run(spark, data_dir, **options)
+    for feed in () if inherit_staging else feeds.CORE_DELTA_FEEDS:
+        first.table(feed.table).start(partial(no_rows, spark, feed.table.columns))
     load_requests(first, [feeds.DEALS])
-    second = Run(spark, data_dir, first.output, first.time)
+    second = Run(spark, data_dir, **options | {"output": first.output})
     load_requests(second)
     return load_progress(second)
 

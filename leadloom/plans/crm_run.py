@@ -1,20 +1,91 @@
-"""The regular CRM run, for all projects at once."""
+"""The CRM run, for all projects at once: load, rebuild, export, and announce the export in a manifest.
 
+The manifest is the plain Parquet folder ``<output>/export_manifest``. Each run adds one file to it once its
+export is whole, with a row per registered project and table that names the ``files``. Any tool finds the newest
+export in the rows with the highest ``export_no``.
+"""
+
+import zlib
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import feeds, schemas
 from leadloom.feeds import Feed
-from leadloom.functions.sql import literal, literal_rows, named
+from leadloom.functions.sql import literal, literal_rows, named, struct
+from leadloom.plans import crm_loads
 from leadloom.plans.crm_export import export_tables, read_export
-from leadloom.plans.crm_loads import load_delta, load_label
 from leadloom.plans.crm_tables import DEFAULT_RULE, rebuild
-from leadloom.plans.dictionaries import refresh_dictionary
+from leadloom.plans.dictionaries import refresh_dictionary, refresh_enum_dimensions
 from leadloom.run import Run
+from leadloom.schemas import INT, LOAD_TIME, LONG, TEXT, TIME, Schema, TableSpec, ddl
 from leadloom.session import concurrently
+from leadloom.sinks.folders import Location
+from leadloom.sources.inputs import no_rows, read_input
 from leadloom.sources.registry import registered_projects
 
+MANIFEST = "export_manifest"
+PAGE_TABLES = (schemas.CRM_PAGES, schemas.DICTIONARY_PAGES)
+
+TABLE_KEY = ["project_id", "table_name"]
+DESCRIPTION = {"row_count": LONG, "distinct_ids": LONG, "newest_change": TIME, "rows_loaded": LONG}
+_CHANGES = ("previous_rows", "rows_added", "rows_removed", "staged_rows")
+_MANIFEST_COLUMNS = (
+    {"export_no": INT, "run": TEXT, "path": TEXT, "project_id": TEXT, "table_name": TEXT, "folder": TEXT}
+    | {"files": "ARRAY<STRING>"}
+    | DESCRIPTION
+    | dict.fromkeys(_CHANGES, LONG)
+)
+
+
+@dataclass(frozen=True)
+class Exported:
+    """An exported table: its columns, how a run with some version rule brings it up to date, and its staging."""
+
+    columns: Schema
+    update: Callable[[Run, str], DataFrame]
+    staging: TableSpec | None = None
+    change_time: str | None = None
+    id_column: str = "id"
+
+
+def _rebuilt(feed: Feed) -> Exported:
+    def update(run: Run, rule: str) -> DataFrame:
+        staging = crm_loads.load_delta(run, feed)
+        return (rebuild(run, feed, rule) if feed.final else staging).read()
+
+    return Exported((feed.final or feed.table).columns, update, feed.table, feed.change_time)
+
+
+def _replaced(feed: Feed) -> Exported:
+    refresh = refresh_enum_dimensions if feed == feeds.CUSTOM_FIELDS else partial(refresh_dictionary, feed=feed)
+    return Exported(feed.table.columns, lambda run, _: refresh(run).read())
+
+
+def _attributes(feed: Feed) -> Exported:
+    spec = crm_loads.ATTRIBUTE_TABLES[feed.name]
+    return Exported(spec.columns, lambda run, _: crm_loads.load_attributes(run, feed).read(), spec, feed.change_time)
+
+
+def _task_changes(run: Run, _: str) -> DataFrame:
+    return crm_loads.load_task_changes(run).read().distinct()
+
+
+EXPORTED = (
+    {feed.name: _rebuilt(feed) for feed in feeds.ALL_FEEDS if feed.load_mode == "delta"}
+    | {feed.name: _replaced(feed) for feed in feeds.ALL_FEEDS if feed.load_mode == "replace"}
+    | {
+        "tasks_history": Exported(schemas.TASK_CHANGE, _task_changes, schemas.TASK_HISTORY, "created_date", "task_id"),
+        "deals_custom_fields": _attributes(feeds.DEALS),
+        "leads_custom_fields": _attributes(feeds.LEADS),
+    }
+)
+CORE_TABLES = tuple(feed.name for feed in feeds.CORE_FEEDS)
+ALL_TABLES = tuple(EXPORTED)
+
 
 def crm_full_run(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, **options) -> DataFrame:
     """Load changes and dictionaries, rebuild the final tables, export them, and describe the export.
@@ -23,43 +94,153 @@ def crm_full_run(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, *
     ``row_count``, ``distinct_ids`` and ``newest_change``, and the ``rows_loaded`` by this run. A run
     that was stopped and is started again with the same output and run time loads nothing twice.
     """
-    run = Run(spark, data_dir, **options)
-    tables = concurrently(spark, *(partial(_bring_up_to_date, run, feed, rule) for feed in feeds.CORE_FEEDS))
-    path = export_tables(run, {feed.name: rows for feed, rows in zip(feeds.CORE_FEEDS, tables)})
-    return _describe_export(run, path)
-
-
-def _bring_up_to_date(run: Run, feed: Feed, rule: str) -> DataFrame:
-    if feed.load_mode == "replace":
-        return refresh_dictionary(run, feed).read()
-    load_delta(run, feed)
-    return rebuild(run, feed, rule).read()
-
-
-def _describe_export(run: Run, path: str) -> DataFrame:
-    def exported(feed: Feed) -> DataFrame:
-        return read_export(run.spark, path, feed.name, (feed.final or feed.table).columns).selectExpr(
-            "project_id",
-            f"{literal(feed.name)} AS table_name",
-            "true AS is_exported",
-            f"{feed.load_mode == 'replace'} AS is_loaded",
-            "CAST(id AS STRING) AS id",
-            f"CAST({feed.change_time or 'NULL'} AS {schemas.TIME}) AS change_time",
+    return load_and_export(Run(spark, data_dir, **options), CORE_TABLES, rule).select(*TABLE_KEY, *DESCRIPTION)
+
+
+def crm_configured_run(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = ALL_TABLES, rule: str = DEFAULT_RULE, **options
+) -> DataFrame:
+    """Load and export the listed feeds in one run, which may include tasks, users and custom fields.
+
+    Nothing else is loaded or exported, and the order of the list does not matter. Describes the export as
+    ``crm_full_run`` does.
+    """
+    described = load_and_export(Run(spark, data_dir, **options), tables, rule)
+    return described.select(*TABLE_KEY, "row_count", "distinct_ids", "newest_change")
+
+
+def crm_export_manifest(
+    spark: SparkSession, data_dir: str, days_before: Sequence[int] = (3,), rule: str = DEFAULT_RULE, **options
+) -> DataFrame:
+    """Catch up on a backlog of pages in successive runs, and tell what the last export changed.
+
+    There is a run each of ``days_before`` the run time, which gets the pages fetched up to its cutoff, and one at
+    the run time, which gets the rest. Returns the newest manifest: per project and table the rows before and
+    now, those added and removed (whatever their load time), and the rows in staging.
+    """
+    options |= {"without_inputs": [spec.starts_from for spec in PAGE_TABLES]}
+    last = Run(spark, data_dir, **options)
+    times = sorted({last.time - timedelta(days) for days in (*days_before, 0)})
+    landed = "false"
+    for time in times:
+        run = Run(spark, data_dir, **options | {"output": last.output, "run_time": time})
+        fetched = "true" if time == times[-1] else f"fetched_at <= {literal(run.cutoff)}"
+        for spec in PAGE_TABLES:
+            pages = read_input(spark, run.data_dir, spec).where(f"{fetched} AND NOT ({landed})")
+            run.table(spec).append(pages, run.label("landing"))
+        manifest, landed = load_and_export(run, CORE_TABLES, rule, with_changes=True), fetched
+    return manifest.select(*TABLE_KEY, "folder", "previous_rows", "row_count", *_CHANGES[1:])
+
+
+def read_manifest(spark: SparkSession, output: str) -> DataFrame:
+    """The manifest rows of all exports below an output folder."""
+    path = f"{output}/{MANIFEST}"
+    if not Location(spark, path).exists():
+        return no_rows(spark, _MANIFEST_COLUMNS)
+    return spark.read.schema(ddl(_MANIFEST_COLUMNS)).parquet(path)
+
+
+def load_and_export(run: Run, names: Sequence[str], rule: str, with_changes: bool = False) -> DataFrame:
+    """Do a run over some tables unless the manifest shows it done, and return its manifest rows.
+
+    ``with_changes`` compares the export with the one before, which shuffles a hash of every row of both.
+    """
+    names = sorted(set(names))
+    if not names or set(names) - set(EXPORTED):
+        raise ValueError(f"list some of {', '.join(EXPORTED)}, not {names}")
+    label = run.label(f"{rule}-{zlib.crc32(repr((names, with_changes)).encode()):08x}")
+    earlier = read_manifest(run.spark, run.output)
+    number, is_done = earlier.selectExpr("coalesce(max(export_no), 0)", f"bool_or(run = {literal(label)})").first()
+    if not is_done:
+        path = export_tables(run, _updated(run, names, rule))
+        rows = _described(run, path, names)
+        if with_changes:
+            rows = _with_changes(run, rows, path, names, earlier)
+        rows = rows.selectExpr("*", f"{number + 1} AS export_no", f"{literal(label)} AS run", f"{literal(path)} AS path")
+        entry = no_rows(run.spark, _MANIFEST_COLUMNS).unionByName(rows, allowMissingColumns=True)
+        # A single file appears all at once. It has a row per project and table.
+        entry.repartition(1).write.mode("append").parquet(f"{run.output}/{MANIFEST}")
+    return read_manifest(run.spark, run.output).where(f"run = {literal(label)}")
+
+
+def _updated(run: Run, names: Sequence[str], rule: str) -> dict[str, DataFrame]:
+    """Bring the tables up to date side by side, but task histories last, since the tasks say which are open."""
+    tables = {}
+    for is_last in (False, True):
+        wave = [name for name in names if (name == feeds.TASK_CHANGES.name) == is_last]
+        tables |= zip(wave, concurrently(run.spark, *(partial(EXPORTED[name].update, run, rule) for name in wave)))
+    return tables
+
+
+def _described(run: Run, path: str, names: Sequence[str]) -> DataFrame:
+    def exported(name: str) -> DataFrame:
+        table = EXPORTED[name]
+        file = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file"
+        return read_export(run.spark, path, name, table.columns, [file]).selectExpr(
+            "coalesce(project_id, '') AS project_id",
+            f"{literal(name)} AS table_name",
+            "file",
+            f"{table.staging is None} AS is_loaded",
+            f"CAST({table.id_column} AS STRING) AS id",
+            f"CAST({table.change_time or 'NULL'} AS {TIME}) AS change_time",
         )
 
-    def appended(feed: Feed) -> DataFrame:
-        rows = run.table(feed.table).written_by(load_label(run, feed.table))
-        return rows.selectExpr("project_id", literal(feed.name), "false", "true", "NULL", "NULL")
+    def appended(name: str, staging: TableSpec) -> DataFrame:
+        rows = run.table(staging).written_by(crm_loads.load_label(run, staging))
+        return rows.selectExpr("project_id", literal(name), "NULL", "true", "NULL", "NULL")
 
-    rows = reduce(DataFrame.union, [*map(exported, feeds.CORE_FEEDS), *map(appended, feeds.CORE_DELTA_FEEDS)])
-    found = rows.fillna({"project_id": ""}).groupBy("project_id", "table_name").agg(
+    rows = reduce(DataFrame.union, [*map(exported, names), *(appended(*staged) for staged in _stagings(names))])
+    per_id = rows.groupBy(*TABLE_KEY, "id", "file").agg(
+        *named(exported="count(file)", loaded="count_if(is_loaded)", newest="max(change_time)")
+    )
+    found = per_id.groupBy(*TABLE_KEY).agg(
         *named(
-            row_count="count_if(is_exported)",
+            files="sort_array(collect_set(file))",
+            row_count="sum(exported)",
             distinct_ids="count(DISTINCT id)",
-            newest_change="max(change_time)",
-            rows_loaded="count_if(is_loaded)",
+            newest_change="max(newest)",
+            rows_loaded="sum(loaded)",
         )
     )
-    names = literal_rows({"table_name": feed.name} for feed in feeds.CORE_FEEDS)
-    expected = registered_projects(run.read(schemas.CRM_ACCOUNTS)).selectExpr("project_id", f"inline({names})")
-    return expected.join(found, ["project_id", "table_name"], "left").fillna(0)
+    listed = f"inline({literal_rows({'table_name': name} for name in names)})"
+    expected = registered_projects(run.read(schemas.CRM_ACCOUNTS)).selectExpr("project_id", "folder", listed)
+    return expected.join(found, TABLE_KEY, "left").fillna(0)
+
+
+def _with_changes(run: Run, described: DataFrame, path: str, names: Sequence[str], earlier: DataFrame) -> DataFrame:
+    """Compare each table, as a multiset of rows, with its newest export in the ``earlier`` manifest."""
+    paths = dict(earlier.groupBy("table_name").agg(*named(path="max_by(path, export_no)")).take(len(EXPORTED)))
+
+    def hashed(root: str, name: str) -> DataFrame:
+        columns = EXPORTED[name].columns
+        return read_export(run.spark, root, name, columns).selectExpr(
+            "coalesce(project_id, '') AS project_id",
+            f"{literal(name)} AS table_name",
+            f"unhex(sha2(to_json({struct(*schemas.without(columns, *LOAD_TIME))}), 256)) AS row",
+            f"{root == path} AS is_new",
+        )
+
+    both = [hashed(root, name) for name in names for root in (path, paths.get(name)) if root]
+    copies = reduce(DataFrame.union, both).groupBy(*TABLE_KEY, "row")
+    changes = (
+        copies.agg(*named(old="count_if(NOT is_new)", new="count_if(is_new)"))
+        .groupBy(*TABLE_KEY)
+        .agg(
+            *named(
+                previous_rows="sum(old)",
+                rows_added="sum(greatest(new - old, 0))",
+                rows_removed="sum(greatest(old - new, 0))",
+            )
+        )
+    )
+    projects = registered_projects(run.read(schemas.CRM_ACCOUNTS))
+    staged = [no_rows(run.spark, {"project_id": TEXT, "table_name": TEXT, "count": LONG})]
+    for name, staging in _stagings(names):
+        staged += [run.read(staging).selectExpr("project_id", literal(name), "1")]
+        staged += [projects.selectExpr("project_id", literal(name), "0")]
+    sizes = reduce(DataFrame.union, staged).groupBy(*TABLE_KEY).agg(*named(staged_rows="sum(count)"))
+    return described.join(changes, TABLE_KEY, "left").fillna(0).join(sizes, TABLE_KEY, "left")
+
+
+def _stagings(names: Sequence[str]) -> list[tuple[str, TableSpec]]:
+    return [(name, EXPORTED[name].staging) for name in names if EXPORTED[name].staging]

@@ -1,10 +1,10 @@
-"""What a run has to fetch, and the job that fetches it.
+"""What a run has to fetch.
 
 Loops over accounts, feeds and days are rows here, so one plan covers all projects.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,31 +16,31 @@ from leadloom.operators.incremental import ad_marks, ad_slices, crm_marks, daily
 from leadloom.operators.tasks import never_closed
 from leadloom.plans.crm_loads import staged_changes
 from leadloom.run import Run
-from leadloom.schemas import AD_ACCOUNT, TEXT, TableSpec
-from leadloom.session import concurrently
+from leadloom.schemas import AD_ACCOUNT, LONG, TEXT, TableSpec
 from leadloom.sources.ad_records import REPORT_FIELDS
-from leadloom.sources.fetch import Client, FetchPolicy, fetch_pages
-from leadloom.sources.inputs import no_rows
+from leadloom.sources.inputs import no_rows, with_unreadable_cells
 from leadloom.sources.registry import (
     broadcast_with_registry,
     enabled_feeds,
     registered_ad_accounts,
+    registered_ad_pages,
     registered_projects,
     registry_problems,
 )
 
 REGISTRY_PROBLEMS = TableSpec("registry_problems", schemas.CRM_ACCOUNTS.columns | {"problem": TEXT})
 
-# What a client is told about a request. For an ad report, the feed is the platform.
+# What a client is told about a request. For an ad report, the feed is the platform. Only listed ones have an id.
 _CALL = {"host": TEXT, "endpoint": TEXT, "params": "MAP<STRING, STRING>", "record_path": TEXT}
-REQUEST = schemas.CRM_REQUEST | AD_ACCOUNT | _CALL
+REQUEST = {"request_id": LONG} | schemas.CRM_REQUEST | AD_ACCOUNT | _CALL
 
 
 def crm_worklist(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List the feeds that a regular run loads for each project, and store the registry's faulty rows."""
     run = Run(spark, data_dir, **options)
     accounts = run.read(schemas.CRM_ACCOUNTS)
-    run.publish(REGISTRY_PROBLEMS, registry_problems(accounts))
+    unreadable = with_unreadable_cells(spark, run.data_dir, schemas.CRM_ACCOUNTS).selectExpr("*", "'unreadable_cell'")
+    run.publish(REGISTRY_PROBLEMS, registry_problems(accounts).union(unreadable))
     return enabled_feeds(accounts, feeds.CORE_FEEDS).select(
         "project_id", "feed", "load_mode", "target_table", "delta_field", "entity_type_id", "folder"
     )
@@ -87,17 +87,23 @@ def fetch_manifest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List every request that a fetch of all feeds would send, with its parameters as JSON: a dry run."""
     run = Run(spark, data_dir, **options)
     requests = crm_requests(run, feeds.ALL_FEEDS).union(ad_requests(run))
-    return requests.selectExpr("* EXCEPT (params, record_path)", "to_json(params) AS params")
+    return requests.selectExpr("* EXCEPT (request_id, params, record_path)", "to_json(params) AS params")
 
 
-def crm_requests(run: Run, wanted: Sequence[Feed]) -> DataFrame:
-    """A request per slice of each delta feed, per dictionary, and per open task for task histories."""
+def crm_requests(run: Run, wanted: Sequence[Feed], listed: DataFrame | None = None) -> DataFrame:
+    """A request per slice of each delta feed, per dictionary, and per open task for task histories.
+
+    Where rows of ``fetch_requests`` are ``listed``, those of enabled projects are the slices and dictionaries.
+    """
     accounts = run.read(schemas.CRM_ACCOUNTS)
     planned = [no_rows(run.spark, REQUEST)]
     for mode in dict.fromkeys(feed.load_mode for feed in wanted):
         alike, params = [feed for feed in wanted if feed.load_mode == mode], {"'entityTypeId'": "entity_type_id"}
+        rows = enabled = enabled_feeds(accounts, alike)
+        if listed is not None:
+            rows = listed.drop(*AD_ACCOUNT).join(broadcast_with_registry(enabled, accounts), ["project_id", "feed"])
         if mode == "delta":
-            rows = _crm_slices(run, alike)
+            rows = _crm_slices(run, alike) if listed is None else rows
             # The service's parameters for an inclusive range, in order of change time and id.
             params |= {
                 "concat('filter[>=', delta_field, ']')": time_text("slice_start"),
@@ -106,19 +112,15 @@ def crm_requests(run: Run, wanted: Sequence[Feed]) -> DataFrame:
                 "'order[ID]'": "'ASC'",
             }
         elif mode == "per_task":
-            rows = _open_tasks(run).join(
-                broadcast_with_registry(enabled_feeds(accounts, alike), accounts), "project_id"
-            )
+            rows = _open_tasks(run).join(broadcast_with_registry(enabled, accounts), "project_id")
             params |= {"'taskId'": "task_id"}
-        else:
-            rows = enabled_feeds(accounts, alike)
         planned.append(_as_requests(rows, params, host="url"))
     return reduce(DataFrame.union, planned)
 
 
-def ad_requests(run: Run) -> DataFrame:
-    """A request per date range of each ad account: daily figures for every ad."""
-    slices = _ad_slices(run)
+def ad_requests(run: Run, listed: DataFrame | None = None) -> DataFrame:
+    """A request per date range, planned or ``listed``, of each registered ad account: daily figures for every ad."""
+    slices = _ad_slices(run) if listed is None else registered_ad_pages(_as_ad_slices(listed), run.ad_accounts())
     fields = {name: ", ".join(paths) for name, paths in REPORT_FIELDS.items()}
     search_query = f"SELECT {fields[feeds.SEARCH.name]} FROM ad_group_ad WHERE segments.date BETWEEN '%s' AND '%s'"
     # The parameters that each platform's report takes.
@@ -148,41 +150,22 @@ def ad_requests(run: Run) -> DataFrame:
     return reduce(DataFrame.union, planned)
 
 
-def remote_page_fetch(
-    spark: SparkSession,
-    data_dir: str,
-    connect: Callable[[], Client],
-    policy: FetchPolicy = FetchPolicy(),
-    crm_feeds: Sequence[Feed] = feeds.CORE_FEEDS,
-    **options,
-) -> DataFrame:
-    """Fetch every planned request, land each attempt, and return the attempts.
-
-    Change and report pages replace those of the run before: what these held is either loaded by now, or
-    is asked for again because no mark has moved. Dictionary pages are added, so that a failed fetch
-    leaves the last complete one. A restart skips the page tables that are complete.
-    """
-    run = Run(spark, data_dir, **options)
-    dictionaries = [feed for feed in crm_feeds if feed.load_mode == "replace"]
-    incremental = [feed for feed in crm_feeds if feed not in dictionaries]
-
-    def land(spec: TableSpec, requests: DataFrame) -> DataFrame:
-        table, label = run.table(spec), run.label("fetch")
-        if not table.holds(label):
-            last_id = table.read().selectExpr("max(greatest(page_id, request_id))").first()[0] or 0
-            columns = spec.columns | {name: REQUEST[name] for name in spec.columns if name in REQUEST}
-            write = table.append if spec == schemas.DICTIONARY_PAGES else table.replace
-            write(fetch_pages(requests, connect, columns, policy, last_id + 1), label)
-        return table.written_by(label).selectExpr(f"{literal(spec.name)} AS table_name", "*")
+def since_crm_marks(run: Run, requests: DataFrame, wanted: Sequence[Feed]) -> DataFrame:
+    """The requests less the slices of delta feeds that do not reach into the time from their mark to the cutoff."""
+    sliced = [feed for feed in wanted if feed.load_mode == "delta"]
+    if not sliced:
+        return requests
+    accounts, key = run.read(schemas.CRM_ACCOUNTS), ["project_id", "feed"]
+    marks = crm_marks(enabled_feeds(accounts, sliced), staged_changes(run, sliced)).select(*key, "mark")
+    marked = requests.join(broadcast_with_registry(marks, accounts), key, "left")
+    return marked.where(f"mark IS NULL OR slice_end >= mark AND slice_start <= {literal(run.cutoff)}").select(*REQUEST)
 
-    def land_crm() -> DataFrame:
-        # One after the other, as both go to the same portals.
-        changes = land(schemas.CRM_PAGES, crm_requests(run, incremental))
-        whole = land(schemas.DICTIONARY_PAGES, crm_requests(run, dictionaries))
-        return changes.unionByName(whole, allowMissingColumns=True)
 
-    crm, ads = concurrently(spark, land_crm, partial(land, schemas.AD_PAGES, ad_requests(run)))
-    return crm.unionByName(ads, allowMissingColumns=True)
+def since_ad_marks(run: Run, requests: DataFrame) -> DataFrame:
+    """The requests whose dates reach into those from their account's mark to today."""
+    marks = broadcast_with_registry(_ad_marks(run), run.ad_accounts())
+    is_due = f"date(slice_end) >= mark AND date(slice_start) <= {literal(run.today)}"
+    return requests.join(marks, list(AD_ACCOUNT)).where(is_due).select(*REQUEST)
 
 
 def _crm_slices(run: Run, wanted: Sequence[Feed]) -> DataFrame:
@@ -190,9 +173,17 @@ def _crm_slices(run: Run, wanted: Sequence[Feed]) -> DataFrame:
     return daily_slices(crm_marks(projects, staged_changes(run, wanted)), run.cutoff)
 
 
+def _ad_marks(run: Run) -> DataFrame:
+    return ad_marks(registered_ad_accounts(run.ad_accounts()), run.read_ad_history())
+
+
 def _ad_slices(run: Run) -> DataFrame:
-    accounts = registered_ad_accounts(run.read(schemas.AD_ACCOUNTS))
-    return ad_slices(ad_marks(accounts, run.read_ad_history()), run.today)
+    return ad_slices(_ad_marks(run), run.today)
+
+
+def _as_ad_slices(listed: DataFrame) -> DataFrame:
+    days = (f"date({bound}) AS {bound}" for bound in ("slice_start", "slice_end"))
+    return listed.selectExpr("request_id", "project_name", "feed AS platform", "account_id", "source_id", *days)
 
 
 def _open_tasks(run: Run) -> DataFrame:

@@ -8,7 +8,7 @@ from leadloom.run import Run
 from leadloom.schemas import RECORD_PLACE
 from leadloom.sources.ad_records import ad_records
 from leadloom.sources.crm_records import crm_records
-from leadloom.sources.csv_archive import FILE, LINE_COLUMNS, archive_cells
+from leadloom.sources.csv_archive import FILE, LINE_COLUMNS, archive_cells, lines_of_contents
 from leadloom.sources.pages import well_formed
 
 
@@ -49,5 +49,5 @@ def scan_search_report(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def scan_history_text(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Read the archived history files with every cell as it was written, also where its type rejects it."""
-    cells = archive_cells(Run(spark, data_dir, **options).read(schemas.AD_HISTORY_FILES))
+    cells = archive_cells(lines_of_contents(Run(spark, data_dir, **options).read(schemas.AD_HISTORY_FILES)))
     return cells.where("reason IS NULL").selectExpr(*FILE, "line_no", *LINE_COLUMNS).fillna("")

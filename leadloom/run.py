@@ -1,11 +1,13 @@
 """What every job is given: its inputs, its output root and the time of the run."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.feeds import PLATFORMS, Platform
@@ -25,15 +27,26 @@ class Run:
     or below a new folder in ``spark.checkpoint.dir`` without one. Jobs that share an ``output`` see
     each other's tables, and a job started again with the same ``output`` and ``run_time`` goes on
     where it stopped.
+
+    ``source_names`` gives the platform for each name, in any case, by which the ad registry and archive
+    folders call it. The inputs named in ``without_inputs`` are taken to be absent.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output: str | None = None,
+        run_time: datetime = DEFAULT_RUN_TIME,
+        source_names: Mapping[str, str] | None = None,
+        without_inputs: Collection[str] = (),
     ):
         apply_defaults(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.time = run_time
+        self.source_names = source_names or {platform.name: platform.name for platform in PLATFORMS}
+        self.without_inputs = without_inputs
         self._output = output and str(output)
         self._scratch_name = f"run-{uuid.uuid4().hex}"
 
@@ -71,7 +84,30 @@ class Run:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows: those of its input, as extended or replaced by the jobs run so far."""
-        return self._table(spec).read() if self._output else read_input(self.spark, self.data_dir, spec)
+        return self._table(spec).read() if self._output else self._input(spec)
+
+    def platform_of(self, source_name: str) -> str:
+        """An expression for the platform that a source name stands for, or null."""
+        pairs = (f"{literal(name.lower())}, {literal(platform)}" for name, platform in self.source_names.items())
+        return f"try_element_at(map({', '.join(pairs)}), lower({source_name}))"
+
+    def ad_accounts(self) -> DataFrame:
+        """The ad registry, with its platform as each row's ``source_name``."""
+        return self.read(schemas.AD_ACCOUNTS).withColumn("source_name", F.expr(self.platform_of("source_name")))
+
+    def unloaded_pages(self, pages: TableSpec, target: Table, label: str, newest_only: bool = False) -> DataFrame:
+        """The pages for the load ``label`` into ``target``: the input's, and the landings that it has not taken yet.
+
+        The load notes the last landing that it was given. That note counts once the load has committed.
+        """
+        table, notes = self._table(pages), self.folder(f"landings_in_{target.spec.name}")
+        landings = table.folder.current()
+        if not landings:
+            return table.read()
+        given = dict(note.label.rsplit("-to-", 1) for note in notes.commits())
+        taken = max((int(given.get(load.label, 0)) for load in target.folder.commits()), default=0)
+        notes.note(f"{label}-to-{landings[-1].number}")
+        return table.read(after=max(taken, landings[-1].number - 1) if newest_only else taken)
 
     def read_ad_history(self, platform: Platform | None = None) -> DataFrame:
         """The history of one platform or all. Each platform replaces its own part of the input."""
@@ -107,4 +143,8 @@ class Run:
 
     def _table(self, spec: TableSpec) -> Table:
         path = f"{self.output}/{spec.name}"
-        return Table(self.spark, path, spec, lambda: read_input(self.spark, self.data_dir, spec))
+        return Table(self.spark, path, spec, lambda: self._input(spec))
+
+    def _input(self, spec: TableSpec) -> DataFrame:
+        is_absent = spec.starts_from in self.without_inputs
+        return read_input(self.spark, self.data_dir, replace(spec, starts_from=None) if is_absent else spec)

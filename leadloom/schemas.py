@@ -146,15 +146,24 @@ AD_ACCOUNTS = _input("ad_accounts", {"account_id": LONG, "source_id": LONG, "sou
 
 _ATTEMPT = {"page_id": LONG, "request_id": LONG}
 RESPONSE = {"fetched_at": TIME, "status": INT, "body": TEXT}
+# What a fetch notes about each of its calls. Pages that were landed by other means may lack these columns.
+CALL = {"page": TEXT, "attempt": INT, "call_outcome": TEXT}
 CRM_REQUEST = {"feed": TEXT, "project_id": TEXT, "task_id": LONG, "slice_start": TIME, "slice_end": TIME}
 
-CRM_PAGES = _input("crm_pages", _ATTEMPT | CRM_REQUEST | {"page_start": LONG} | RESPONSE)
+CRM_PAGES = _input("crm_pages", _ATTEMPT | CRM_REQUEST | {"page_start": LONG} | RESPONSE | CALL)
 DICTIONARY_PAGES = _input("dictionary_pages", without(CRM_PAGES.columns, "task_id", "slice_start", "slice_end"))
-AD_PAGES = _input("ad_pages", _ATTEMPT | AD_ACCOUNT | {"slice_start": DATE, "slice_end": DATE} | RESPONSE)
+AD_PAGES = _input("ad_pages", _ATTEMPT | AD_ACCOUNT | {"slice_start": DATE, "slice_end": DATE} | RESPONSE | CALL)
 AD_HISTORY = _input("ad_history", LOAD_ORDER | AD_DAY)
 AD_HISTORY_FILES = _input(
     "ad_history_files", {"file_id": LONG, "project_name": TEXT, "platform": TEXT, "content": TEXT}
 )
+FETCH_REQUESTS = _input(
+    "fetch_requests", {"request_id": LONG} | without(CRM_REQUEST, "task_id") | without(AD_ACCOUNT, "platform")
+)
+RECORDED_RESPONSES = _input(
+    "recorded_responses",
+    {"response_id": LONG, "request_id": LONG, "page": TEXT, "attempt": INT, "status": INT, "body": TEXT},
+)
 
 DEALS_STAGING = TableSpec("fact_deals_tmp", LOAD_ORDER | DEAL | LOAD_TIME, starts_from="deals_staging")
 LEADS_STAGING = TableSpec("fact_leads_tmp", LOAD_ORDER | LEAD | LOAD_TIME, starts_from="leads_staging")

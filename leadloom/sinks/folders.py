@@ -38,6 +38,10 @@ class Location:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When the file was last written, in milliseconds."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -102,5 +106,10 @@ class OutputFolder:
             raise RuntimeError(f"another job wrote to {self.path} during {label}; one would hide the other's rows")
         Location(self.spark, f"{self.path}/_commits/{name}").make_file()
 
+    def note(self, label: str) -> None:
+        """Announce a label without any content."""
+        with self.writing(label, APPEND):
+            pass
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/commit={name}"

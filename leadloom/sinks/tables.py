@@ -23,11 +23,12 @@ class Table:
         """Whether the step of that label has written to the table."""
         return any(commit.label == label for commit in self.folder.commits())
 
-    def read(self) -> DataFrame:
+    def read(self, after: int = 0) -> DataFrame:
+        """The content, less what the commits up to the number ``after`` wrote."""
         commits = self.folder.current()
         if not commits:
             return self._initial()
-        rows = self._read(commits)
+        rows = self._read([commit for commit in commits if commit.number > after])
         inherits = self.spec.starts_from and commits[0].mode == APPEND
         return self._initial().unionByName(rows) if inherits else rows
 

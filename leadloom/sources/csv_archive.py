@@ -1,15 +1,18 @@
 """Archived ad history files, each with a header of its own.
 
 Spark's CSV reader applies one column order to all files and cannot report the text of a line with
-an open quote, so the contents are cut into lines and cells by expressions instead.
+an open quote, so the contents are cut into lines and cells by expressions instead. A line here is one
+CSV record, which may hold line breaks inside quotes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import schemas
 from leadloom.functions.parsing import archive_value
-from leadloom.functions.sql import literal, struct
-from leadloom.session import spread
+from leadloom.functions.sql import literal, named, struct
+from leadloom.operators.groups import Groups, by_group, numbered, running_max, running_sum
+from leadloom.operators.joins import broadcast_if_small, join_on_equal
+from leadloom.session import scratch_table, spread
 from leadloom.sources.pages import evaluated_once
 
 FILE = ("file_id", "project_name", "platform")
@@ -20,18 +23,64 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
 _LINE = rf"(?!\z)({_CELL}(?:,{_CELL})*+)\n?"
 _OPEN_CELL = rf'\A"{_QUOTED_TEXT}\z'
+_ENDS_OPEN = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
 
 
-def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``<root>/<project name>/<platform>/*.csv``, one per row, as ``archive_lines`` takes them."""
-    files = spark.read.text(f"{root}/*/*/*.csv", wholetext=True)
-    parts = "split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/')"
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        f"element_at({parts}, -3) AS project_name",
-        f"element_at({parts}, -2) AS platform",
-        "value AS content",
+def lines_of_contents(files: DataFrame) -> DataFrame:
+    """The data lines of files that are each the ``content`` of one row, as ``archive_cells`` takes them."""
+    lines = f"array_remove(array_remove(regexp_extract_all(content, r'{_LINE}'), ''), '\\r')"
+    return (
+        _with_layout(spread(files).selectExpr(*FILE, f"{lines} AS lines"), "get(lines, 0)")
+        .selectExpr(*FILE, "width", "places", "posexplode_outer(lines) AS (line_no, line)")
+        .where("line_no > 0")
+    )
+
+
+def lines_of_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The data lines of the files ``<root>/<project name>/<platform>/*.csv``, as ``archive_cells`` takes them.
+
+    Files are numbered by their names below ``root``. They are read as splittable text, so a file of any size
+    is shared among tasks.
+    """
+    pattern = f"{root}/*/*/*.csv"
+    name = "slice(split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/'), -3, 3) AS name"
+    names = spark.read.format("binaryFile").load(pattern).selectExpr(name, "true AS is_listed")
+    files = broadcast_if_small(scratch_table(numbered(names, ["is_listed"], ["name"], "file_id")))
+    read = spark.read.text(pattern, lineSep="\n").selectExpr(
+        name, "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place", "value"
+    )
+    pieces = scratch_table(read.join(files, "name").select("file_id", "place", "value"))
+    lines = scratch_table(by_group(pieces, ["file_id"], _joined_at_open_quotes))
+    layouts = _with_layout(lines.where("line_no = 0"), "line").join(files, "file_id")
+    described = layouts.selectExpr("file_id", "name[0] AS project_name", "name[1] AS platform", "width", "places")
+    return join_on_equal(lines.where("line_no > 0"), described, ["file_id"])
+
+
+def _joined_at_open_quotes(pieces: DataFrame, files: Groups) -> DataFrame:
+    """Number the lines, putting together the pieces of text between which a quote stays open.
+
+    A piece either flips whether a quote is open, leaves that as it is, or settles it whatever came before. The
+    state after it is thus the last settled one, and the parity of the flips since.
+    """
+    judged = pieces.selectExpr(
+        "*", f"value RLIKE r'{_ENDS_OPEN}' AS opens", f"""concat('"', value) RLIKE r'{_ENDS_OPEN}' AS keeps_open"""
     )
+    counted = files.scan(judged, ["place"], flips=running_sum("int(opens AND NOT keeps_open)"))
+    settling = "IF(opens = keeps_open, struct(place, flips + int(opens) AS parity), NULL)"
+    states = files.scan(counted, ["place"], settled=running_max(settling))
+    ends = states.selectExpr("*", "1 - (flips + coalesce(settled.parity, 0)) % 2 AS ends_line")
+    placed = files.scan(ends.where("ends_line = 0 OR value NOT IN ('', '\\r')"), ["place"], ended=running_sum("ends_line"))
+    return placed.groupBy("file_id", *named(line_no="int(ended - ends_line)")).agg(
+        *named(line="array_join(sort_array(collect_list(struct(place, value))).value, '\\n')")
+    )
+
+
+def _with_layout(files: DataFrame, header_line: str) -> DataFrame:
+    """Add a header's ``width`` and the ``places`` of the history's columns in it."""
+    cells = _cells(_without_return(f"trim(LEADING '\\uFEFF' FROM {header_line})"))
+    places = struct(*(f"CAST(array_position(header, {literal(name)}) AS INT) - 1 AS {name}" for name in LINE_COLUMNS))
+    headed = files.selectExpr("*", f"transform({cells}, cell -> {_unquoted('cell')}) AS header")
+    return headed.selectExpr(*files.columns, "size(header) AS width", f"{places} AS places")
 
 
 def _cells(line: str) -> str:
@@ -47,41 +96,31 @@ def _unquoted(cell: str) -> str:
     return f"""IF(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
 
 
-def archive_cells(files: DataFrame) -> DataFrame:
+def archive_cells(lines: DataFrame) -> DataFrame:
     """One row per data line, with the history's columns as text, found by their header names.
 
     Adds ``line_no`` (the header is 0), the ``raw`` line, and a ``reason`` if it has an ``open_quote``
     or another ``cell_count`` than its header. Blank lines are skipped, and empty cells are null.
     """
-    lines = f"array_remove(array_remove(regexp_extract_all(content, r'{_LINE}'), ''), '\\r')"
-    header = _without_return("trim(LEADING '\\uFEFF' FROM get(lines, 0))")
-    places = struct(*(f"CAST(array_position(header, {literal(name)}) AS INT) - 1 AS {name}" for name in LINE_COLUMNS))
     reason = f"""CASE
         WHEN element_at(cells, -1) RLIKE r'{_OPEN_CELL}' THEN 'open_quote'
         WHEN size(cells) != width THEN 'cell_count' END"""
     texts = (f"nullif({_unquoted(f'get(cells, places.{name})')}, '') AS {name}" for name in LINE_COLUMNS)
     return (
-        spread(files)
-        .selectExpr(*FILE, f"{lines} AS lines")
-        .selectExpr("*", f"transform({_cells(header)}, cell -> {_unquoted('cell')}) AS header")
-        .selectExpr(*FILE, "lines", "size(header) AS width", f"{places} AS places")
-        .selectExpr(*FILE, "width", "places", "posexplode_outer(lines) AS (line_no, line)")
-        .where("line_no > 0")
-        .selectExpr("*", f"{_without_return('line')} AS raw")
+        lines.selectExpr("*", f"{_without_return('line')} AS raw")
         .selectExpr("*", f"{_cells('raw')} AS cells")
         .selectExpr(*FILE, "line_no", "raw", evaluated_once(struct(f"{reason} AS reason", *texts)))
     )
 
 
-def archive_lines(files: DataFrame) -> DataFrame:
+def archive_lines(lines: DataFrame, further_reason: str = "NULL") -> DataFrame:
     """``archive_cells`` with declared types. A line with an unreadable cell has the reason ``bad_value``."""
     values = struct(*(f"{archive_value(name, kind)} AS {name}" for name, kind in LINE_COLUMNS.items()))
     unreadable = " OR ".join(f"({name} IS NOT NULL AND typed.{name} IS NULL)" for name in LINE_COLUMNS)
+    reason = f"coalesce(reason, IF({unreadable}, 'bad_value', NULL), {further_reason})"
     return (
-        archive_cells(files)
+        archive_cells(lines)
         .selectExpr("*", f"explode(array({values})) AS typed")
-        .selectExpr(
-            *FILE, "line_no", "typed.*", f"coalesce(reason, IF({unreadable}, 'bad_value', NULL)) AS reason", "raw"
-        )
+        .selectExpr(*FILE, "line_no", "typed.*", f"{reason} AS reason", "raw")
         .selectExpr("* EXCEPT (raw)", "IF(reason IS NULL, NULL, raw) AS raw")
     )

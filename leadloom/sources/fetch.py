@@ -8,6 +8,7 @@ least once; write the rows before anything reads them.
 import itertools
 import json
 import logging
+import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadloom.functions.sql import named
 from leadloom.schemas import Schema, ddl
 from leadloom.session import shipped, shuffle_partitions
 from leadloom.sources.pages import HTTP_OK
@@ -32,31 +34,57 @@ _PAGES_PER_BATCH = 64
 
 
 class Response(NamedTuple):
-    """What a client returns. ``cursor`` continues an ad report; a CRM body carries its own ``next``."""
+    """What a client returns. ``cursor`` continues an ad report whose body has no ``next`` of its own."""
 
     status: int | None
     body: str | None
     cursor: str | None = None
 
 
-# A client takes a planned request and where to go on: None at first, then an offset or a cursor.
+# A client takes a request, with the ``page`` and ``attempt`` of this call, and where to go on: None at first,
+# then an offset or a cursor.
 Client = Callable[[dict, int | str | None], Response]
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard a service is pressed. ``lanes`` is the most requests an account has under way at once."""
+    """How hard a service is pressed. ``lanes`` is the most requests an account has under way, or None for any."""
 
     attempts: int = 10
     retry_seconds: float = 90
     pause_seconds: float = 2
-    lanes: int = 8
+    lanes: int | None = 8
+
+
+UNPACED = FetchPolicy(retry_seconds=0, pause_seconds=0, lanes=None)
+
+
+def with_recordings(requests: DataFrame, responses: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """Give each request the calls that were ``recorded`` for it, for ``replaying``. Of repeated ones the last counts."""
+    calls = responses.where(f"attempt <= {policy.attempts}").groupBy("request_id", "page", "attempt")
+    answers = calls.agg(*named(answer="max_by(struct(status, body), response_id)"))
+    recorded = "map_from_entries(collect_list(struct(concat(attempt, ' ', page), answer)))"
+    return requests.join(answers.groupBy("request_id").agg(*named(recorded=recorded)), "request_id", "left")
+
+
+def replaying() -> Client:
+    """A client that answers from a request's recorded calls, to rehearse a run. Any other call times out."""
+
+    def answer(request: dict, place: int | str | None) -> Response:
+        recorded = (request["recorded"] or {}).get(f"{request['attempt']} {request['page']}")
+        return Response(**recorded) if recorded else Response(None, None)
+
+    return answer
 
 
 def fetch_pages(
     requests: DataFrame, connect: Callable[[], Client], columns: Schema, policy: FetchPolicy, first_id: int
 ) -> DataFrame:
-    """One row of ``columns`` per attempt, with ids from ``first_id``. Each task calls ``connect`` once."""
+    """One row of ``columns`` per attempt, with ids from ``first_id``. Each task calls ``connect`` once.
+
+    A call's ``call_outcome`` is ``retry`` or, as the last one at its page, ``failed``. On a good page it is ``more``,
+    ``end``, or ``broken`` where ``next`` leads nowhere.
+    """
     tasks = shuffle_partitions(requests.sparkSession)
     schema = StructType.fromDDL(ddl(columns))
     arrow_schema = to_arrow_schema(schema)
@@ -64,39 +92,48 @@ def fetch_pages(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = connect()
         page_ids = itertools.count(first_id + TaskContext.get().partitionId(), tasks)
-        planned = (row | {"params": dict(row["params"])} for batch in batches for row in batch.to_pylist())
+        planned = (request for batch in batches for request in batch.to_pylist(maps_as_pydicts="strict"))
         pages = (page for request in planned for page in _attempts(client, request, policy, page_ids))
         while landed := list(itertools.islice(pages, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(landed, arrow_schema)
 
-    lane = F.expr(f"pmod(xxhash64(feed, slice_start, task_id), {policy.lanes})")
+    lane = "xxhash64(request_id, feed, slice_start, task_id)"
+    lane = F.expr(f"pmod({lane}, {policy.lanes})" if policy.lanes else lane)
     return requests.repartition(tasks, "host", "account_id", lane).mapInArrow(shipped(fetch), schema)
 
 
 def _attempts(client: Client, request: dict, policy: FetchPolicy, page_ids: Iterator[int]) -> Iterator[dict]:
     """Every attempt at a request, up to its last page or to a page that cannot be had."""
-    request_id, place, failures = None, None, 0
-    while failures < policy.attempts:
-        response = _send(client, request, place)
-        page_id = next(page_ids)
-        request_id = page_id if request_id is None else request_id
-        offset = place if isinstance(place, int) else 0
-        landed = {"page_id": page_id, "request_id": request_id, "page_start": offset, "fetched_at": datetime.now()}
-        yield request | landed | {"status": response.status, "body": response.body}
+    place, attempt, asked, outcome = None, 1, set(), "more"
+    while outcome in ("more", "retry"):
+        page_id, page = next(page_ids), str(place or 0)
+        if request["request_id"] is None:
+            request = request | {"request_id": page_id}
+        call = request | {"page": page, "attempt": attempt, "page_start": place if isinstance(place, int) else 0}
+        asked.add(page)
+        response = _send(client, call, place)
 
         content = _good_content(response, request["record_path"])
         if content is None:
-            failures = policy.attempts if response.status == HTTP_BAD_REQUEST else failures + 1
-            time.sleep(policy.retry_seconds if failures < policy.attempts else policy.pause_seconds)
-            continue
-        time.sleep(policy.pause_seconds)
-        if response.cursor not in (None, place):
-            # Each page of an ad report counts as a request of its own.
-            request_id, place, failures = None, response.cursor, 0
-        elif isinstance(content.get("next"), int) and content["next"] > offset:
-            place, failures = content["next"], 0
+            outcome = "failed" if attempt == policy.attempts or response.status == HTTP_BAD_REQUEST else "retry"
+            attempt += 1
+        elif (pointer := response.cursor or content.get("next")) is None:
+            outcome = "end"
         else:
-            return
+            place, attempt = _new_cursor(pointer, asked) if request["platform"] else _later_offset(pointer, place), 1
+            outcome = "broken" if place is None else "more"
+        yield call | response._asdict() | {"page_id": page_id, "fetched_at": datetime.now(), "call_outcome": outcome}
+        time.sleep(policy.retry_seconds if outcome == "retry" else policy.pause_seconds)
+
+
+def _later_offset(pointer: object, offset: int | None) -> int | None:
+    """A CRM page goes on at an integer, quoted or not, above its own offset, as in ``operators.chains``."""
+    digits = re.fullmatch(r"0*([0-9]{1,19})", str(pointer))
+    return int(digits[1]) if digits and (offset or 0) < int(digits[1]) < 2**63 else None
+
+
+def _new_cursor(pointer: object, asked: set[str]) -> str | None:
+    return pointer if isinstance(pointer, str) and pointer and pointer not in asked else None
 
 
 def _send(client: Client, request: dict, place: int | str | None) -> Response:
@@ -109,13 +146,13 @@ def _send(client: Client, request: dict, place: int | str | None) -> Response:
 
 
 def _good_content(response: Response, record_path: str) -> dict | None:
-    """The parsed body if it holds records where they belong."""
+    """The parsed body if it holds records where they belong. NaN and Infinity are no JSON, and fail as integers."""
     if response.status != HTTP_OK:
         return None
     try:
-        content = records = json.loads(response.body)
+        content = records = json.loads(response.body, parse_constant=int)
         for step in record_path.removesuffix(".*").split("."):
             records = records[step]
-    except (KeyError, TypeError, ValueError):
+    except (KeyError, RecursionError, TypeError, ValueError):
         return None
     return content if isinstance(records, dict if record_path.endswith(".*") else list) else None

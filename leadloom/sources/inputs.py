@@ -18,6 +18,10 @@ def input_path(data_dir: str, spec: TableSpec, suffix: str = "parquet") -> str:
     return f"{data_dir}/{spec.starts_from}.{suffix}"
 
 
+def has_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    return any(Location(spark, input_path(data_dir, spec, suffix)).exists() for suffix in ("parquet", "csv"))
+
+
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The rows that a table starts with, from the file or folder ``<name>.parquet``, or else ``<name>.csv``.
 
@@ -36,7 +40,19 @@ def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return no_rows(spark, spec.columns)
 
 
-def read_sheet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The declared columns of a sheet or database dump, by name. Others, such as tokens, are left behind."""
-    sheet = spark.read.csv(path, header=True, escape='"', multiLine=True)
-    return sheet.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+def read_sheet(spark: SparkSession, path: str, schema: Schema, only: str = "true") -> DataFrame:
+    """The declared columns of a sheet or database dump, by name. Others, such as tokens, are left behind.
+
+    A cell that its type cannot read is null. ``only`` is a condition on the cells as text.
+    """
+    sheet = spark.read.csv(path, header=True, escape='"', multiLine=True).where(only)
+    cells = {name: "NULL" if name in schemas.CALL and name not in sheet.columns else f"`{name}`" for name in schema}
+    return sheet.selectExpr(*(f"try_cast({cells[name]} AS {kind}) AS `{name}`" for name, kind in schema.items()))
+
+
+def with_unreadable_cells(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """The rows of ``read_input`` in which a sheet has text that its column's type cannot read."""
+    if Location(spark, input_path(data_dir, spec)).exists():
+        return no_rows(spark, spec.columns)
+    lost = (f"trim(`{name}`) != '' AND try_cast(`{name}` AS {kind}) IS NULL" for name, kind in spec.columns.items())
+    return read_sheet(spark, input_path(data_dir, spec, "csv"), spec.columns, only=" OR ".join(lost))

@@ -5,19 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import schemas
-from leadloom.functions.sql import filled, literal
+from leadloom.functions.sql import filled
 from leadloom.functions.times import day_of, seconds_between
 from leadloom.operators.versions import latest_versions
 from leadloom.run import Run
-from leadloom.schemas import DATE, LONG, TEXT, TIME, TableSpec
+from leadloom.schemas import LONG, TEXT, TIME, TableSpec
 from leadloom.sinks.tables import KeyedTable
-from leadloom.streaming.streams import catch_up, catch_up_distinct, read_stream
+from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_of, read_stream
 
 # A lead or a deal as far as matching is concerned. A lead has no ``deal_id``.
 _SIGHTING = {"project_id": TEXT, "lead_id": LONG, "deal_id": LONG, "created": TIME}
 
 LIVE_DEALS = TableSpec("live_deals", schemas.DEALS_STAGING.columns | {"versions_seen": LONG})
-SIGHTINGS = TableSpec("lead_and_deal_sightings", _SIGHTING | {"day": DATE})
+SIGHTINGS = by_month("lead_and_deal_sightings", _SIGHTING)
 MATCHES = TableSpec(
     "lead_deal_matches",
     {
@@ -36,7 +36,7 @@ def stream_current_deals(spark: SparkSession, data_dir: str, **options) -> DataF
     run = Run(spark, data_dir, **options)
     latest = partial(latest_versions, columns=schemas.DEALS_STAGING.columns, versions_seen="sum(versions_seen)")
     deals = KeyedTable(run.table(LIVE_DEALS), latest)
-    versions = read_stream(run, schemas.DEALS_STAGING).selectExpr("*", "1 AS versions_seen")
+    versions = read_stream(run, schemas.DEALS_STAGING, LIVE_DEALS.name).selectExpr("*", "1 AS versions_seen")
     catch_up(run, LIVE_DEALS.name, versions, deals.upsert)
     return deals.read().select(*schemas.DEAL, "versions_seen")
 
@@ -45,34 +45,35 @@ def stream_lead_deal_match(spark: SparkSession, data_dir: str, max_days: int = 3
     """Report once each deal that was created within ``max_days`` after its lead, whichever arrives first.
 
     A stream-to-stream join would keep all deals of one lead in one state partition. Both sides are
-    kept in a table instead, and each batch is joined to just the days it can match, with hot leads
-    split by adaptive execution.
+    kept in a table instead, and each batch is joined to just the months it can match. The join's key holds a
+    period of ``max_days``, and hot leads are split by adaptive execution.
     """
     run = Run(spark, data_dir, **options)
     sightings, matches = run.table(SIGHTINGS), run.table(MATCHES)
-    leads = read_stream(run, schemas.LEADS_STAGING).selectExpr("project_id", "id", "bigint(NULL)", "date_create")
-    deals = (
-        read_stream(run, schemas.DEALS_STAGING)
-        .where(filled("id"))
-        .select("project_id", "lead_id", "id", "date_create")
-    )
+    leads, deals = (read_stream(run, spec, SIGHTINGS.name) for spec in (schemas.LEADS_STAGING, schemas.DEALS_STAGING))
+    leads = leads.selectExpr("project_id", "id", "bigint(NULL)", "date_create")
+    deals = deals.where(filled("id")).select("project_id", "lead_id", "id", "date_create")
     both = leads.union(deals).toDF(*_SIGHTING).where(filled("project_id", "lead_id", "created"))
+    period = f"floor(unix_date({day_of('created')}) / {max(max_days, 1)})"
 
     def pairs(with_deals: DataFrame, with_leads: DataFrame) -> DataFrame:
-        born = with_leads.where("deal_id IS NULL").selectExpr("project_id", "lead_id", "created AS lead_created")
+        born = with_leads.where("deal_id IS NULL").selectExpr(
+            "project_id", "lead_id", "created AS lead_created", f"explode(array({period}, {period} + 1)) AS period"
+        )
         return (
             with_deals.where(filled("deal_id"))
-            .join(born, ["project_id", "lead_id"])
+            .selectExpr("*", f"{period} AS period")
+            .join(born, ["project_id", "lead_id", "period"])
             .where(f"created BETWEEN lead_created AND lead_created + INTERVAL {24 * max_days} HOURS")
             .selectExpr("*", "created AS deal_created", f"{seconds_between('lead_created', 'created')} AS wait_seconds")
         )
 
     def apply(batch: DataFrame, label: str) -> None:
-        sightings.append(batch.selectExpr("*", f"{day_of('created')} AS day").sortWithinPartitions("day"), label)
-        new = sightings.written_by(label)
-        first, last = new.selectExpr(f"min(day) - {max_days}", f"max(day) + {max_days}").first()
-        old = sightings.written_before(label).where(f"day BETWEEN {literal(first)} AND {literal(last)}")
+        new = append_unseen(sightings, batch, "created", label)
+        days = new.selectExpr(f"{day_of('created')} AS day").distinct()
+        nearby = days.selectExpr(f"explode(sequence(day - {max_days}, day + {max_days})) AS day")
+        old = sightings.written_before(label).where(in_months(nearby, month_of("day")))
         matches.append(pairs(new, old.union(new)).union(pairs(old, new)), label)
 
-    catch_up_distinct(run, sightings, both, apply)
+    catch_up(run, SIGHTINGS.name, both, apply)
     return matches.read()

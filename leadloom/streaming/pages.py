@@ -59,7 +59,7 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, **options) -> DataFra
             f"{'status_id' if feed == feeds.LEADS else 'stage_id'} AS stage",
         )
 
-    catch_up(run, "page_ingest", read_stream(run, schemas.CRM_PAGES), apply)
+    catch_up(run, "page_ingest", read_stream(run, schemas.CRM_PAGES, "page_ingest"), apply)
     return reduce(DataFrame.union, map(outline, feeds.CORE_DELTA_FEEDS))
 
 
@@ -79,7 +79,8 @@ def stream_current_leads(spark: SparkSession, data_dir: str, **options) -> DataF
     """Apply raw lead pages to a table of current leads that starts from staging. The newest change wins whole."""
     run = Run(spark, data_dir, **options)
     newest = partial(greatest_rows, keys=ENTITY, rank=["date_modify", *RECORD_PLACE], columns=LIVE_LEADS.columns)
-    pages = enabled_pages(read_stream(run, schemas.CRM_PAGES), run.read(schemas.CRM_ACCOUNTS), feeds.LEADS)
+    landed = read_stream(run, schemas.CRM_PAGES, LIVE_LEADS.name)
+    pages = enabled_pages(landed, run.read(schemas.CRM_ACCOUNTS), feeds.LEADS)
     staged = latest_versions(run.read(schemas.LEADS_STAGING), schemas.LEAD)
     table = KeyedTable(run.table(LIVE_LEADS), newest)
     return _upsert_records(run, table, staged, crm_records(pages, feeds.LEADS), filled("id", "date_modify"))
@@ -89,7 +90,7 @@ def stream_social_day_upsert(spark: SparkSession, data_dir: str, **options) -> D
     """Keep one row per social ad and day, starting from the history. The last landed figures replace earlier ones."""
     run = Run(spark, data_dir, **options)
     last_landed = partial(greatest_rows, keys=_AD_DAY_KEY, rank=list(RECORD_PLACE), columns=LIVE_SOCIAL_DAYS.columns)
-    pages = registered_ad_pages(read_stream(run, schemas.AD_PAGES), run.read(schemas.AD_ACCOUNTS))
+    pages = registered_ad_pages(read_stream(run, schemas.AD_PAGES, LIVE_SOCIAL_DAYS.name), run.ad_accounts())
     history = run.read_ad_history(feeds.SOCIAL).where(filled(*_AD_DAY_KEY))
     stored = greatest_rows(
         history, _AD_DAY_KEY, ["ingest_seq"], schemas.without(LIVE_SOCIAL_DAYS.columns, *RECORD_PLACE)
@@ -106,7 +107,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, **options) -> DataFra
     run = Run(spark, data_dir, **options)
     sums = {name: f"sum({name})" for name in _HEALTH_COUNTS}
     windows = KeyedTable(run.table(FEED_HEALTH), lambda rows: rows.groupBy(*_HEALTH_KEY).agg(*named(**sums)))
-    attempts = read_stream(run, schemas.CRM_PAGES).selectExpr(
+    attempts = read_stream(run, schemas.CRM_PAGES, FEED_HEALTH.name).selectExpr(
         "feed",
         "window(fetched_at, '1 hour', '15 minutes').start AS window_start",
         "project_id",

@@ -12,10 +12,10 @@ from leadloom.operators.joins import broadcast_if_small, join_on_equal
 from leadloom.operators.moves import DEAL_KEY, MOVE_ORDER, usable_events
 from leadloom.operators.versions import greatest_rows
 from leadloom.run import Run
-from leadloom.schemas import DATE, LONG, STAGE_EVENT, TEXT, TableSpec, pick
-from leadloom.session import checkpoint
+from leadloom.schemas import DATE, LONG, STAGE_EVENT, TEXT, TIME, TableSpec, pick
+from leadloom.session import cached
 from leadloom.sinks.tables import KeyedTable
-from leadloom.streaming.streams import catch_up, catch_up_distinct, read_stream
+from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_of, read_stream
 
 _COUNT_KEY = {"project_id": TEXT, "category_id": TEXT, "day": DATE}
 _COUNTED = {
@@ -25,18 +25,21 @@ _COUNTED = {
     "lost": f"stage_semantic_id = '{LOST}'",
 }
 
-LIVE_EVENTS = TableSpec("live_stage_events", STAGE_EVENT)
+LIVE_EVENTS = by_month("live_stage_events", STAGE_EVENT)
+COUNTED_EVENTS = by_month("counted_stage_events", STAGE_EVENT)
 STAGE_COUNTS = TableSpec("live_stage_counts", _COUNT_KEY | dict.fromkeys(_COUNTED, LONG))
 _MOVE = pick(STAGE_EVENT | {"event_no": LONG}, *DEAL_KEY, *MOVE_ORDER)
-DEAL_ALERTS = TableSpec("deal_alerts", _MOVE | {"is_stalled": "BOOLEAN"})
+DEAL_ALERTS = by_month("deal_alerts", _MOVE | {"is_stalled": "BOOLEAN"})
+PROJECT_CLOCKS = TableSpec("project_clocks", {"project_id": TEXT, "clock": TIME})
 
 
 def stream_stage_history_dedup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Append each stage event to the final table when its first copy arrives, so that it needs no rebuild."""
     run = Run(spark, data_dir, **options)
     events = run.table(LIVE_EVENTS)
-    catch_up_distinct(run, events, read_stream(run, schemas.DEAL_EVENTS_STAGING).select(*STAGE_EVENT), events.append)
-    return events.read()
+    staged = read_stream(run, schemas.DEAL_EVENTS_STAGING, LIVE_EVENTS.name).select(*STAGE_EVENT)
+    catch_up(run, LIVE_EVENTS.name, staged, lambda batch, label: append_unseen(events, batch, "created_time", label))
+    return events.read().drop("month")
 
 
 def stream_stage_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -47,10 +50,11 @@ def stream_stage_counts(spark: SparkSession, data_dir: str, **options) -> DataFr
     flags = [f"IF({condition}, 1, 0) AS {name}" for name, condition in _COUNTED.items()]
 
     def apply(batch: DataFrame, label: str) -> None:
-        counts.upsert(batch.selectExpr("project_id", "category_id", f"{day_of('created_time')} AS day", *flags), label)
+        new = append_unseen(run.table(COUNTED_EVENTS), batch, "created_time", label)
+        counts.upsert(new.selectExpr("project_id", "category_id", f"{day_of('created_time')} AS day", *flags), label)
 
-    dated = read_stream(run, schemas.DEAL_EVENTS_STAGING).where(filled("created_time")).select(*STAGE_EVENT)
-    catch_up_distinct(run, counts.table, dated, apply)
+    staged = read_stream(run, schemas.DEAL_EVENTS_STAGING, STAGE_COUNTS.name)
+    catch_up(run, STAGE_COUNTS.name, staged.where(filled("created_time")).select(*STAGE_EVENT), apply)
     return counts.read()
 
 
@@ -58,28 +62,35 @@ def stream_stalled_deals(spark: SparkSession, data_dir: str, idle_days: int = 14
     """Keep a list of the open deals whose last move is over ``idle_days`` older than their project's newest.
 
     Time is told by the events, so a project whose feed has stopped raises no false alerts. A batch
-    writes only its own moves and those stored ones that its clock has just made too old. The newest
-    move of a deal decides, which is what clears an alert.
+    writes only its own moves and those stored ones that its clock has just made too old, and reads only
+    their months. The newest move of a deal decides, which is what clears an alert.
     """
     run = Run(spark, data_dir, **options)
     rank = [*MOVE_ORDER, "is_stalled"]
-    alerts = KeyedTable(run.table(DEAL_ALERTS), partial(greatest_rows, keys=DEAL_KEY, rank=rank, columns=rank))
+    newest = partial(greatest_rows, keys=DEAL_KEY, rank=rank, columns=[*rank, "month"])
+    alerts = KeyedTable(run.table(DEAL_ALERTS), newest)
+    clocks = KeyedTable(run.table(PROJECT_CLOCKS), lambda rows: rows.groupBy("project_id").agg(*named(clock="max(clock)")))
+    idle = f"INTERVAL {24 * idle_days} HOURS"
 
     def is_stalled(clock: str) -> str:
-        return f"({is_open()} AND created_time < {clock} - INTERVAL {24 * idle_days} HOURS)"
+        return f"({is_open()} AND created_time < {clock} - {idle})"
 
     def apply(batch: DataFrame, label: str) -> None:
-        moves = alerts.table.read().selectExpr(*_MOVE, "false AS is_new").union(batch.selectExpr(*_MOVE, "true"))
-        clocks = moves.groupBy("project_id").agg(
-            *named(clock="max(created_time)", clock_before="max(created_time) FILTER (WHERE NOT is_new)")
-        )
-        changed = moves.join(broadcast_if_small(checkpoint(clocks)), "project_id").where(
-            f"is_new OR ({is_stalled('clock')} AND NOT {is_stalled('clock_before')})"
-        )
-        alerts.upsert(changed.selectExpr(*_MOVE, f"{is_stalled('clock')} AS is_stalled"), label)
-
-    catch_up(run, DEAL_ALERTS.name, usable_events(read_stream(run, schemas.DEAL_EVENTS_STAGING)), apply)
-    now = alerts.table.read().groupBy("project_id").agg(*named(clock="max(created_time)"))
-    return join_on_equal(alerts.read().where("is_stalled"), now, ["project_id"]).selectExpr(
+        times = clocks.table.read().selectExpr("*", "clock AS before")
+        times = times.union(batch.selectExpr("project_id", "created_time", "NULL"))
+        with cached(times.groupBy("project_id").agg(*named(clock="max(clock)", before="max(before)"))) as ticks:
+            first, last = (f"trunc({day_of(f'{clock} - {idle}')}, 'MM')" for clock in ("before", "clock"))
+            passed = ticks.where("clock > before").selectExpr(f"explode(sequence({first}, {last}, INTERVAL 1 MONTH))")
+            stored = alerts.table.read().where(in_months(passed, month_of("col")))
+            moves = stored.selectExpr(*_MOVE, "false AS is_new").union(batch.selectExpr(*_MOVE, "true"))
+            changed = moves.join(broadcast_if_small(ticks), "project_id").where(
+                f"is_new OR ({is_stalled('clock')} AND NOT {is_stalled('before')})"
+            )
+            judged = f"{is_stalled('clock')} AS is_stalled", f"{month_of('created_time')} AS month"
+            alerts.upsert(changed.selectExpr(*_MOVE, *judged), label)
+            clocks.upsert(ticks, label)
+
+    catch_up(run, DEAL_ALERTS.name, usable_events(read_stream(run, schemas.DEAL_EVENTS_STAGING, DEAL_ALERTS.name)), apply)
+    return join_on_equal(alerts.read().where("is_stalled"), clocks.read(), ["project_id"]).selectExpr(
         *DEAL_KEY, "stage_id", "created_time AS since", f"{seconds_between('created_time', 'clock')} AS idle_seconds"
     )

@@ -1,4 +1,4 @@
-"""Reading inputs as streams, and running a stream until it has caught up.
+"""Reading tables as streams, and running a stream until it has caught up.
 
 Every job here can be started again and again with the same ``output``. Spark's checkpoint remembers
 which files were read, and a batch writes under its number as a label, so a batch that is replayed
@@ -6,56 +6,85 @@ after a crash changes nothing. No job has an event-time watermark: rows may be a
 result is the same however the input is split and ordered.
 """
 
-from collections.abc import Callable
+import math
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from leadloom.functions.sql import named
+from leadloom.functions.sql import named, one_of
+from leadloom.operators.joins import join_on_equal
 from leadloom.run import Run
-from leadloom.schemas import TableSpec, ddl
-from leadloom.session import set_if_unset, stored_bytes
-from leadloom.sinks.folders import Location
+from leadloom.schemas import TEXT, Schema, TableSpec, ddl
+from leadloom.session import cached
+from leadloom.sinks.folders import APPEND, REPLACE, Location, OutputFolder
 from leadloom.sinks.tables import Table
 from leadloom.sources.inputs import input_path, read_input
 
-# A backlog is taken in about this many batches, or in more if these would exceed the most bytes per batch.
+# A table's backlog is taken in about this many batches, or in more if these would exceed the most bytes per batch.
 BACKLOG_BATCHES = 3
 MAX_BYTES_PER_BATCH = 128 << 30
 
-# State is kept on the executors' disks, since remembering every distinct row would outgrow their heaps.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+def read_stream(run: Run, spec: TableSpec, reader: str) -> DataFrame:
+    """A table as a stream of files: its content when ``reader`` first asks, and all that is added later.
 
-def read_stream(run: Run, spec: TableSpec) -> DataFrame:
-    """An input as a stream of files.
-
-    A folder is watched where it lies. A single file cannot be read in portions, so it is first cut
-    into several below the output root.
+    Rows are added by new files in the input and by the appends that jobs commit, all of which are read where
+    they lie. A later replacement, such as a compaction, holds no new rows and is passed over.
     """
-    path = input_path(run.data_dir, spec)
-    if Location(run.spark, path).is_file():
-        portions = run.folder(f"portions_of_{spec.starts_from}")
-        if not portions.commits():
-            with portions.writing("cut") as folder:
-                read_input(run.spark, run.data_dir, spec).repartition(BACKLOG_BATCHES).write.parquet(folder)
-        path = portions.commits()[0].path
-    backlog = stored_bytes(run.spark.read.schema(ddl(spec.columns)).parquet(path))
-    per_batch = min(backlog // BACKLOG_BATCHES + 1, MAX_BYTES_PER_BATCH)
+    table, start = run.folder(spec.name), run.folder(f"start_of_{reader}_in_{spec.name}")
+    commits = table.commits()
+    if not start.commits():
+        start.note(str(max((commit.number for commit in commits if commit.mode == REPLACE), default=0)))
+    first = int(start.commits()[0].label)
+    written = [each.path for each in commits if each.number == first or (each.number > first and each.mode == APPEND)]
+
+    given = Location(run.spark, input_path(run.data_dir, spec))
+    if first or spec.starts_from in run.without_inputs or not given.exists():
+        inherited = _watch(run, spec, run.data_dir, [])
+    elif given.is_file():
+        portions = _portions(run, spec, given)
+        inherited = _watch(run, spec, portions.path, [commit.path for commit in portions.commits()])
+    else:
+        inherited = _watch(run, spec, run.data_dir, [given.path])
+    return inherited.union(_watch(run, spec, table.path, written))
+
+
+def _watch(run: Run, spec: TableSpec, parent: str, folders: Sequence[str]) -> DataFrame:
+    """The files in just these folders of ``parent``, so that a write in progress beside them is not seen."""
+    names = ",".join(folder.rpartition("/")[2] for folder in folders) or "_none"
+    size = sum(location.size() for folder in folders if (location := Location(run.spark, folder)).exists())
     # A file that is moved in with an old modification time must not be ignored.
-    reader = run.spark.readStream.options(maxBytesPerTrigger=per_batch, maxFileAge="36500d")
-    return reader.schema(ddl(spec.columns)).parquet(path)
+    reader = run.spark.readStream.options(
+        maxBytesPerTrigger=min(size // BACKLOG_BATCHES + 1, MAX_BYTES_PER_BATCH), maxFileAge="36500d"
+    )
+    literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
+    return reader.schema(ddl(spec.columns)).parquet(f"{literal_parent}/{{{names}}}")
+
+
+def _portions(run: Run, spec: TableSpec, file: Location) -> OutputFolder:
+    """An input that is a single file, cut into several without a shuffle, since Spark streams whole files.
+
+    When the file has changed, the rows that it has gained become further portions. One that has lost rows
+    is refused, as a stream cannot take them back.
+    """
+    portions = run.table(TableSpec(f"portions_of_{spec.starts_from}", spec.columns))
+    version = f"{file.size()}-{file.modified()}"
+    if not portions.holds(version):
+        rows = read_input(run.spark, run.data_dir, spec)
+        if portions.folder.commits():
+            if not portions.read().exceptAll(rows).isEmpty():
+                raise ValueError(f"{file.path} has lost rows that were streamed; deliver new files to a folder instead")
+            rows = rows.exceptAll(portions.read())
+        with portions.folder.writing(version, APPEND) as path:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(path)
+    return portions.folder
 
 
 def catch_up(run: Run, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
     """Pass each batch of all that has arrived to ``apply``, with a label that is the same on a replay."""
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
         .option("checkpointLocation", f"{run.output}/progress_of_{name}")
         .trigger(availableNow=True)
         .start()
@@ -63,25 +92,25 @@ def catch_up(run: Run, name: str, stream: DataFrame, apply: Callable[[DataFrame,
     query.awaitTermination()
 
 
-def catch_up_distinct(run: Run, target: Table, stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
-    """``catch_up`` with each distinct row only in the batch of its first copy. ``apply`` writes to ``target``.
+def by_month(name: str, columns: Schema) -> TableSpec:
+    """A table that is partitioned by ``month_of`` some time, so that a batch reads only the months it concerns."""
+    return TableSpec(name, columns | {"month": TEXT}, ("month",))
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them first,
-    and a row is new for as long as only one batch time has been seen for it.
-    """
-    first_arrivals = (
-        stream.selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy(*stream.columns)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-        .drop("is_new")
-    )
 
-    def apply_and_remember(batch: DataFrame, label: str) -> None:
-        if target.holds(label):
-            # A replayed batch is not written again, but only computing it brings the state up to date.
-            batch.write.format("noop").mode("append").save()
-        apply(batch, label)
+def month_of(time: str) -> str:
+    return f"coalesce(left(string({time}), 7), '')"
+
+
+def in_months(rows: DataFrame, months: str) -> str:
+    """A condition on a ``by_month`` table for the ``months`` of some rows, of which the calendar has only so many."""
+    found = rows.selectExpr(f"{months} AS month").agg(*named(months="collect_set(month)"))
+    return one_of("month", found.first().months)
+
 
-    set_if_unset(run.spark, _STATE_DEFAULTS)
-    catch_up(run, target.spec.name, first_arrivals, apply_and_remember)
+def append_unseen(seen: Table, batch: DataFrame, time: str, label: str) -> DataFrame:
+    """Add the distinct rows of a batch that a ``by_month`` table lacks, and return them, on a replay as well."""
+    if not seen.holds(label):
+        with cached(batch.distinct().selectExpr("*", f"{month_of(time)} AS month")) as rows:
+            stored = seen.read().where(in_months(rows, "month"))
+            seen.append(join_on_equal(rows, stored, rows.columns, "left_anti"), label)
+    return seen.written_by(label)

@@ -126,11 +126,11 @@ class Stopped(Exception):
 
 
 def stop_at_commit(monkeypatch, folder_name: str, just_after: bool = False) -> None:
-    """Make a job fail just before, or just after, it announces a write to the named output folder."""
+    """Make a job fail just before, or just after, it announces a write to the named folder, or the named marker."""
     announce = Location.make_file
 
     def announce_or_stop(location: Location) -> None:
-        is_fatal = f"/{folder_name}/_commits/" in location.path
+        is_fatal = (folder_name if "_commits" in folder_name else f"/{folder_name}/_commits/") in location.path
         if just_after or not is_fatal:
             announce(location)
         if is_fatal:

@@ -151,8 +151,8 @@ def test_an_export_has_one_folder_per_project_and_no_stale_or_empty_files(spark,
         return {unquote(str(path.parent.relative_to(root))) for path in root.glob("*/*/*.csv")}
 
     assert export("first", [project("1", export_directory="../up"), project("2")]) == {
-        "folder=../up/Project 1/table_name=fact_deals",
-        "folder=../up/Project 1/table_name=fact_leads",
-        "folder=export/Project 2/table_name=fact_deals",
+        "table_name=fact_deals/folder=../up/Project 1",
+        "table_name=fact_leads/folder=../up/Project 1",
+        "table_name=fact_deals/folder=export/Project 2",
     }
-    assert export("second", [project("2")]) == {"folder=export/Project 2/table_name=fact_deals"}
+    assert export("second", [project("2")]) == {"table_name=fact_deals/folder=export/Project 2"}

@@ -10,6 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from leadloom import schemas
+from leadloom.operators.groups import MIN_HOT_ROWS
 from leadloom.plans.ad_history import REJECTED_LINES, ad_csv_import, ad_history_backfill
 from leadloom.plans.ad_star import ad_dimension_publish
 from leadloom.plans.scans import scan_history_text
@@ -98,3 +99,32 @@ def test_files_in_project_folders_fill_only_missing_days_and_change_no_key(spark
         assert rows_of(history, "ad_id", "day(date)") == [(3, 1), (5, 2), (5, 31), (9, 1)]
     dimension = ad_dimension_publish(spark, inputs, output=tmp_path)
     assert rows_of(dimension, "cons_ad_id", "ad_id") == [(0, 5), (1, 9), (2, 3)]
+
+
+@pytest.mark.parametrize("is_split", [False, True])
+def test_a_folder_is_read_in_pieces_and_in_name_order(spark, tmp_path, is_split):
+    folder = tmp_path / "archive" / "A" / "social"
+    folder.mkdir(parents=True)
+    contents = [*CONTENTS[:3], "ad_id,ad_name\n" + "".join(f'{n},"a\n\n"",b\n""\n"\n{n},"\n","\n"\n' for n in range(60))]
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    session.conf.set(MIN_HOT_ROWS, "2" if is_split else "100000")
+    expected = [(number, "A", "social", *line) for number, text in enumerate(contents, 1) for line in readable_lines(text)]
+    assert_same_rows(rows_of(ad_csv_import(session, tmp_path, str(tmp_path / "archive"))), expected)
+
+
+def test_a_backfill_knows_the_callers_source_names_and_lists_the_lines_it_cannot_use(spark, tmp_path):
+    files = [
+        {"file_id": n, "project_name": "A", "platform": name, "content": "account_id,ad_id\n1,5\n,6\n"}
+        for n, name in enumerate(["Feed", "radio"])
+    ]
+    inputs = write_inputs(tmp_path / "inputs", ad_history_files=files)
+    history = ad_history_backfill(spark, inputs, output=tmp_path, source_names={"feed": "social"})
+    assert rows_of(history, "platform", "ad_id") == [("social", 5)]
+    assert rows_of(Run(spark, inputs, tmp_path).read(REJECTED_LINES), "reason", "raw") == [
+        ("no_account", ",6"),
+        ("unknown_platform", ",6"),
+        ("unknown_platform", "1,5"),
+    ]

@@ -7,12 +7,16 @@ import pytest
 from pyspark.errors import PythonException
 
 from leadloom import feeds
+from leadloom.audits.blind_spots import crm_slice_gaps
 from leadloom.audits.responses import crm_request_audit
 from leadloom.plans.ad_history import social_history_refresh
 from leadloom.plans.crm_loads import deals_delta_load
 from leadloom.plans.dictionaries import status_dictionary_refresh
-from leadloom.plans.requests import fetch_manifest, remote_page_fetch
+from leadloom.plans.fetching import ads_fetch_to_history, remote_page_fetch
+from leadloom.plans.requests import fetch_manifest
 from leadloom.sources.fetch import FetchPolicy, Response
+from leadloom.streaming.deals import stream_current_deals
+from leadloom.streaming.pages import stream_page_ingest
 from tests.helpers import AD_ACCOUNT, project, rows_of, write_inputs
 
 NO_WAITING = FetchPolicy(retry_seconds=0, pause_seconds=0)
@@ -72,6 +76,42 @@ def test_pages_are_followed_failures_retried_and_the_landing_can_be_loaded(spark
     assert rows_of(again) == rows_of(attempts)
 
 
+def test_every_landing_stays_and_reaches_loads_and_streams_once(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs", crm_accounts=[project("a", start_date=datetime(2023, 6, 29))])
+
+    def answer(request, place):
+        day = request["slice_end"].date()
+        if request["slice_start"].day == 29:
+            return 400, None
+        deal = {"ID": day.day + (place or 0), "DATE_MODIFY": f"{day}T14:00:00"}
+        return 200, json.dumps({"result": [deal] * (request["slice_end"].hour == 15), "next": None if place else "50"})
+
+    for run_time, ids in [(datetime(2023, 6, 30, 18), [30, 80]), (datetime(2023, 7, 1, 18), [1, 30, 51, 80])]:
+        options = {"output": tmp_path, "run_time": run_time}
+        remote_page_fetch(spark, inputs, lambda: answer, NO_WAITING, [feeds.DEALS], **options)
+        assert rows_of(deals_delta_load(spark, inputs, **options), "id") == [(each,) for each in ids]
+        assert rows_of(stream_page_ingest(spark, inputs, **options), "int(id)") == [(each,) for each in ids]
+        assert rows_of(stream_current_deals(spark, inputs, **options), "id", "versions_seen") == [(each, 1) for each in ids]
+        assert crm_slice_gaps(spark, inputs, **options).count() == 1
+
+
+@pytest.mark.parametrize("second_page", [(503, None), (200, '{"data":[],"next":"a"}')], ids=["failed", "cycle"])
+def test_a_half_fetched_report_leaves_history_and_mark_alone(spark, tmp_path, second_page):
+    stored = [AD_ACCOUNT | {"ingest_seq": ad, "ad_id": ad, "date": date(2023, 6, 22)} for ad in (1, 2)]
+    inputs = write_inputs(tmp_path / "inputs", ad_accounts=[AD_ACCOUNT | {"source_name": "Feed"}], ad_history=stored)
+
+    def answer(request, place):
+        day = request["slice_start"].date()
+        report = {"data": [{"ad_id": 1, "date_start": str(day), "clicks": 9}], "next": "a" if day.day == 22 else None}
+        return second_page if place else (200, json.dumps(report))
+
+    history = ads_fetch_to_history(spark, inputs, lambda: answer, NO_WAITING, source_names={"FEED": "social"})
+    assert rows_of(history, "ad_id", "day(date)", "clicks") == [(1, 22, None), (2, 22, None)]
+    second_page = 200, '{"data":[]}'
+    history = ads_fetch_to_history(spark, inputs, lambda: answer, NO_WAITING, source_names={"FEED": "social"})
+    assert rows_of(history, "ad_id", "day(date)", "clicks") == [(1, 22, 9), (1, 29, 9)]
+
+
 def test_a_failed_dictionary_fetch_leaves_the_one_before(spark, tmp_path):
     inputs = registries(tmp_path, "a")
     for day, response in enumerate(

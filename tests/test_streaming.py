@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadloom import plain_sql
+from leadloom.plans.crm_tables import staging_compaction
 from leadloom.streaming import deals, pages, stages
 from tests.awkward_data import awkward_tables
 from tests.helpers import assert_same_rows, duck, land, rows_of, stop_at_commit, write_inputs
@@ -36,3 +37,21 @@ def test_a_stream_resumes_and_is_right_after_each_delivery(spark, tmp_path, monk
             job(spark, inputs, output=tmp_path)
         expected = duck(inputs).sql(plain_sql.statement(job.__name__)).fetchall()
         assert_same_rows(rows_of(job(spark, inputs, output=tmp_path)), expected)
+
+
+def test_a_single_file_may_gain_rows_but_not_lose_any(spark, tmp_path):
+    def stream(*ids: int) -> list[tuple]:
+        inputs = write_inputs(tmp_path / "inputs", deals_staging=[{"project_id": "1", "id": each} for each in ids])
+        return rows_of(deals.stream_current_deals(spark, inputs, output=tmp_path), "id", "versions_seen")
+
+    assert stream(1, 1) == [(1, 2)]
+    assert stream(1, 2, 1, 1) == [(1, 3), (2, 1)]
+    with pytest.raises(ValueError, match="lost rows"):
+        stream(2)
+
+
+def test_a_stream_begins_with_a_compacted_table_and_passes_over_later_compactions(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs", deals_staging=[{"project_id": "1", "id": 1, "ingest_seq": n} for n in (1, 2)])
+    for _ in range(2):
+        staging_compaction(spark, inputs, output=tmp_path)
+        assert rows_of(deals.stream_current_deals(spark, inputs, output=tmp_path), "versions_seen") == [(1,)]
