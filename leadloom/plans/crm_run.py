@@ -156,7 +156,9 @@ def load_and_export(run: Run, names: Sequence[str], rule: str, with_changes: boo
         rows = _described(run, path, names)
         if with_changes:
             rows = _with_changes(run, rows, path, names, earlier)
-        rows = rows.selectExpr("*", f"{number + 1} AS export_no", f"{literal(label)} AS run", f"{literal(path)} AS path")
+        rows = rows.selectExpr(
+            "*", f"{number + 1} AS export_no", f"{literal(label)} AS run", f"{literal(path)} AS path"
+        )
         entry = no_rows(run.spark, _MANIFEST_COLUMNS).unionByName(rows, allowMissingColumns=True)
         # A single file appears all at once. It has a row per project and table.
         entry.repartition(1).write.mode("append").parquet(f"{run.output}/{MANIFEST}")

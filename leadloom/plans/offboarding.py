@@ -74,7 +74,9 @@ def project_offboarding(
     moves += [partial(move, history.name, history, "NOT " + one_of("platform", (each.name for each in refreshed)))]
     moves += [partial(move, history.name, platform.history) for platform in refreshed]
     counted = reduce(DataFrame.union, concurrently(spark, *moves)).groupBy("table_name", "project")
-    return counted.agg(*named(rows_before="sum(before)", rows_handed_over="sum(handed_over)", rows_left="sum(remaining)"))
+    return counted.agg(
+        *named(rows_before="sum(before)", rows_handed_over="sum(handed_over)", rows_left="sum(remaining)")
+    )
 
 
 def _hand_over(rows: DataFrame, store: Table, handover: Table, census: Table, step: str) -> None:

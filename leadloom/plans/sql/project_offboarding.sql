@@ -14,7 +14,8 @@ WITH stored AS (
     EXCEPT
     SELECT project_name FROM crm_accounts WHERE project_id NOT IN ('7', '41')
 ), judged AS (
-    SELECT *, if(table_name LIKE 'ad%', project IN (FROM departing_names), project IN ('7', '41')) AS departs FROM stored
+    SELECT *, if(table_name LIKE 'ad%', project IN (FROM departing_names), project IN ('7', '41')) AS departs
+    FROM stored
 )
 SELECT table_name, project, count(*) AS rows_before, count(*) FILTER (departs) AS rows_handed_over,
        rows_before - rows_handed_over AS rows_left

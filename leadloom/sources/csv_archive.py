@@ -69,7 +69,9 @@ def _joined_at_open_quotes(pieces: DataFrame, files: Groups) -> DataFrame:
     settling = "IF(opens = keeps_open, struct(place, flips + int(opens) AS parity), NULL)"
     states = files.scan(counted, ["place"], settled=running_max(settling))
     ends = states.selectExpr("*", "1 - (flips + coalesce(settled.parity, 0)) % 2 AS ends_line")
-    placed = files.scan(ends.where("ends_line = 0 OR value NOT IN ('', '\\r')"), ["place"], ended=running_sum("ends_line"))
+    placed = files.scan(
+        ends.where("ends_line = 0 OR value NOT IN ('', '\\r')"), ["place"], ended=running_sum("ends_line")
+    )
     return placed.groupBy("file_id", *named(line_no="int(ended - ends_line)")).agg(
         *named(line="array_join(sort_array(collect_list(struct(place, value))).value, '\\n')")
     )

@@ -60,7 +60,7 @@ UNPACED = FetchPolicy(retry_seconds=0, pause_seconds=0, lanes=None)
 
 
 def with_recordings(requests: DataFrame, responses: DataFrame, policy: FetchPolicy) -> DataFrame:
-    """Give each request the calls that were ``recorded`` for it, for ``replaying``. Of repeated ones the last counts."""
+    """Give each request its ``recorded`` calls, for ``replaying``. Of repeated ones the last counts."""
     calls = responses.where(f"attempt <= {policy.attempts}").groupBy("request_id", "page", "attempt")
     answers = calls.agg(*named(answer="max_by(struct(status, body), response_id)"))
     recorded = "map_from_entries(collect_list(struct(concat(attempt, ' ', page), answer)))"

@@ -69,7 +69,9 @@ def stream_stalled_deals(spark: SparkSession, data_dir: str, idle_days: int = 14
     rank = [*MOVE_ORDER, "is_stalled"]
     newest = partial(greatest_rows, keys=DEAL_KEY, rank=rank, columns=[*rank, "month"])
     alerts = KeyedTable(run.table(DEAL_ALERTS), newest)
-    clocks = KeyedTable(run.table(PROJECT_CLOCKS), lambda rows: rows.groupBy("project_id").agg(*named(clock="max(clock)")))
+    clocks = KeyedTable(
+        run.table(PROJECT_CLOCKS), lambda rows: rows.groupBy("project_id").agg(*named(clock="max(clock)"))
+    )
     idle = f"INTERVAL {24 * idle_days} HOURS"
 
     def is_stalled(clock: str) -> str:
@@ -90,7 +92,9 @@ def stream_stalled_deals(spark: SparkSession, data_dir: str, idle_days: int = 14
             alerts.upsert(changed.selectExpr(*_MOVE, *judged), label)
             clocks.upsert(ticks, label)
 
-    catch_up(run, DEAL_ALERTS.name, usable_events(read_stream(run, schemas.DEAL_EVENTS_STAGING, DEAL_ALERTS.name)), apply)
+    catch_up(
+        run, DEAL_ALERTS.name, usable_events(read_stream(run, schemas.DEAL_EVENTS_STAGING, DEAL_ALERTS.name)), apply
+    )
     return join_on_equal(alerts.read().where("is_stalled"), clocks.read(), ["project_id"]).selectExpr(
         *DEAL_KEY, "stage_id", "created_time AS since", f"{seconds_between('created_time', 'clock')} AS idle_seconds"
     )

@@ -359,4 +359,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "tasks_staging": make.table(make.task_link, 200, make.loaded),
         "task_history_staging": make.table(make.task_change, 200),
         "ad_history": make.table(make.ad_day, 1200, make.loaded),
+        "ad_history_files": [
+            {"file_id": number, "project_name": name, "platform": "social", "content": "ad_id\n1\n"}
+            for number, name in enumerate(PROJECT_NAMES)
+        ],
     }

@@ -105,13 +105,17 @@ def test_files_in_project_folders_fill_only_missing_days_and_change_no_key(spark
 def test_a_folder_is_read_in_pieces_and_in_name_order(spark, tmp_path, is_split):
     folder = tmp_path / "archive" / "A" / "social"
     folder.mkdir(parents=True)
-    contents = [*CONTENTS[:3], "ad_id,ad_name\n" + "".join(f'{n},"a\n\n"",b\n""\n"\n{n},"\n","\n"\n' for n in range(60))]
+    contents = [
+        *CONTENTS[:3], "ad_id,ad_name\n" + "".join(f'{n},"a\n\n"",b\n""\n"\n{n},"\n","\n"\n' for n in range(60))
+    ]
     for number, content in enumerate(contents):
         (folder / f"{number}.csv").write_bytes(content.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
     session.conf.set(MIN_HOT_ROWS, "2" if is_split else "100000")
-    expected = [(number, "A", "social", *line) for number, text in enumerate(contents, 1) for line in readable_lines(text)]
+    expected = [
+        (number, "A", "social", *line) for number, text in enumerate(contents, 1) for line in readable_lines(text)
+    ]
     assert_same_rows(rows_of(ad_csv_import(session, tmp_path, str(tmp_path / "archive"))), expected)
 
 

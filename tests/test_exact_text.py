@@ -40,13 +40,17 @@ def inputs(tmp_path_factory):
 
 
 def test_deals_keep_long_amounts_and_text_that_only_looks_like_numbers(spark, inputs):
-    assert rows_of(scan_deals(spark, inputs), "opportunity", "utm_source") == [("1234567890123456.78", 'a ":1.50, [2.50]')]
+    assert rows_of(
+        scan_deals(spark, inputs), "opportunity", "utm_source"
+    ) == [("1234567890123456.78", 'a ":1.50, [2.50]')]
     fields = custom_fields_load(spark, inputs).where("field LIKE 'UF%' OR field = 'OPPORTUNITY'")
     assert rows_of(fields, "value") == [("1234567890123456.78",), ('[0.0005,{"x":-1.10},1.5]',)]
 
 
 def test_spend_keeps_all_its_digits(spark, inputs):
-    assert rows_of(scan_social_insights(spark, inputs), "ad_name", "spend") == [("2.50", Decimal("1234567890123.123456"))]
+    assert rows_of(
+        scan_social_insights(spark, inputs), "ad_name", "spend"
+    ) == [("2.50", Decimal("1234567890123.123456"))]
 
 
 def test_task_values_and_enumeration_items_become_text_as_they_were_written(spark, inputs):

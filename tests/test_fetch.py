@@ -91,7 +91,9 @@ def test_every_landing_stays_and_reaches_loads_and_streams_once(spark, tmp_path)
         remote_page_fetch(spark, inputs, lambda: answer, NO_WAITING, [feeds.DEALS], **options)
         assert rows_of(deals_delta_load(spark, inputs, **options), "id") == [(each,) for each in ids]
         assert rows_of(stream_page_ingest(spark, inputs, **options), "int(id)") == [(each,) for each in ids]
-        assert rows_of(stream_current_deals(spark, inputs, **options), "id", "versions_seen") == [(each, 1) for each in ids]
+        assert rows_of(
+            stream_current_deals(spark, inputs, **options), "id", "versions_seen"
+        ) == [(each, 1) for each in ids]
         assert crm_slice_gaps(spark, inputs, **options).count() == 1
 
 

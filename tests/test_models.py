@@ -191,7 +191,9 @@ def test_the_forecast_learns_the_weekdays_from_the_whole_history(spark, tmp_path
         AD_ACCOUNT | {"ad_id": 1, "date": day, "spend": Decimal(8 if day.year < 2023 and day.weekday() == 0 else 1)}
         for day in days
     ]
-    forecast = dict(rows_of(account_spend_forecast(spark, write_inputs(tmp_path, ad_history=history)), "date", "forecast"))
+    forecast = dict(
+        rows_of(account_spend_forecast(spark, write_inputs(tmp_path, ad_history=history)), "date", "forecast")
+    )
     assert forecast[date(2023, 6, 5)] > 5 * forecast[date(2023, 6, 6)]
 
 

@@ -64,9 +64,11 @@ def sample(data_root):
 def test_the_crm_command_equals_a_replay_followed_by_a_full_run(spark, sample, tmp_path, monkeypatch):
     data_dir, connection, recorded = sample
     due = f"""
-        SELECT fetch_requests.* FROM fetch_requests JOIN ({plain_sql.statement("enabled_marks")}) USING (project_id, feed)
+        SELECT fetch_requests.* FROM fetch_requests
+        JOIN ({plain_sql.statement("enabled_marks")}) USING (project_id, feed)
         WHERE feed IN ('dim_status', 'dim_deals_categories')
-           OR feed IN ('fact_deals', 'fact_leads', 'deals_stage_history') AND slice_end >= mark AND slice_start <= cutoff"""
+           OR feed IN ('fact_deals', 'fact_leads', 'deals_stage_history')
+              AND slice_end >= mark AND slice_start <= cutoff"""
     pages, counts = [], Counter()
     for request in dictionaries(connection, due):
         calls, is_complete = replayed(request, recorded)
@@ -88,7 +90,8 @@ def test_the_crm_command_equals_a_replay_followed_by_a_full_run(spark, sample, t
 
 def test_the_advertising_command_equals_a_refresh_from_the_reports_before_each_gap(spark, sample, tmp_path):
     data_dir, connection, recorded = sample
-    renamed = "SELECT * REPLACE (if(lower(source_name) = 'video', 'social', source_name) AS source_name) FROM ad_accounts"
+    platform = "if(lower(source_name) = 'video', 'social', source_name)"
+    renamed = f"SELECT * REPLACE ({platform} AS source_name) FROM ad_accounts"
     landed = write_inputs(
         tmp_path / "landed",
         ad_accounts=dictionaries(connection, renamed),
@@ -114,7 +117,9 @@ def test_the_advertising_command_equals_a_refresh_from_the_reports_before_each_g
     write_inputs(Path(landed), ad_pages=[each | {"page_id": number} for number, each in enumerate(pages)])
     refreshed = f"SELECT {', '.join(schemas.AD_DAY)} FROM ({plain_sql.statement('refreshed_ad_history')})"
     assert gaps
-    assert_same_rows(rows_of(ads_fetch_to_history(spark, data_dir, output=tmp_path)), duck(landed).sql(refreshed).fetchall())
+    assert_same_rows(
+        rows_of(ads_fetch_to_history(spark, data_dir, output=tmp_path)), duck(landed).sql(refreshed).fetchall()
+    )
     unmapped = rows_of(Run(spark, data_dir, tmp_path).read(UNMAPPED_AD_ACCOUNTS), "lower(source_name)")
     assert unmapped and not {("social",), ("video",), ("search",)} & set(unmapped)
 

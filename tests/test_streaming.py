@@ -51,7 +51,9 @@ def test_a_single_file_may_gain_rows_but_not_lose_any(spark, tmp_path):
 
 
 def test_a_stream_begins_with_a_compacted_table_and_passes_over_later_compactions(spark, tmp_path):
-    inputs = write_inputs(tmp_path / "inputs", deals_staging=[{"project_id": "1", "id": 1, "ingest_seq": n} for n in (1, 2)])
+    inputs = write_inputs(
+        tmp_path / "inputs", deals_staging=[{"project_id": "1", "id": 1, "ingest_seq": n} for n in (1, 2)]
+    )
     for _ in range(2):
         staging_compaction(spark, inputs, output=tmp_path)
         assert rows_of(deals.stream_current_deals(spark, inputs, output=tmp_path), "versions_seen") == [(1,)]
