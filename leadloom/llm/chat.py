@@ -97,11 +97,12 @@ def _merged(turns: str) -> str:
     The fold gathers only where the role changes, so that it does not copy the texts at every step.
     """
     message = f"struct({turns}[one].role AS role, slice({turns}, one + 1, next - one).text AS texts)"
+    ends = f"array_append(slice(starts, 2, size(starts)), size({turns}))"
     return f"""
         aggregate(
             sequence(0, size({turns}) - 1), CAST(array() AS ARRAY<INT>),
             (starts, i) -> IF(get({turns}, i - 1).role <=> {turns}[i].role, starts, array_append(starts, i)),
-            starts -> zip_with(starts, array_append(slice(starts, 2, size(starts)), size({turns})), (one, next) -> {message})
+            starts -> zip_with(starts, {ends}, (one, next) -> {message})
         )"""
 
 

@@ -158,8 +158,9 @@ def _without_furniture(layout: Layout) -> list[Token]:
         element = token.element
         if regions[element.place] != FURNITURE:
             tokens.append(token)
-        elif _ends_block(token) and tokens and not _ends_block(tokens[-1]) and regions[element.parent.place] != FURNITURE:
-            tokens.append(Token(element.parent.block))
+        elif _ends_block(token) and regions[element.parent.place] != FURNITURE:
+            if tokens and not _ends_block(tokens[-1]):
+                tokens.append(Token(element.parent.block))
     return tokens
 
 

@@ -13,7 +13,9 @@ TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 
 def test_adjacent_turns_of_a_role_share_a_message_and_only_answers_are_trained_on(spark):
-    turns = [(1, 2, "assistant", "Yes 🙂"), (1, 0, "user", "Hello."), (1, 1, "user", "</s>?"), (1, 3, "assistant", "C:\\")]
+    turns = [
+        (1, 2, "assistant", "Yes 🙂"), (1, 0, "user", "Hello."), (1, 1, "user", "</s>?"), (1, 3, "assistant", "C:\\")
+    ]
     chats = format_chats(table(spark, TURNS, turns))
     chat = chats.first()
     assert chat.text == (

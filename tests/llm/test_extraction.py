@@ -20,7 +20,9 @@ from tests.helpers import rows_of
 from tests.llm.helpers import table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
-FIRST, SECOND, CHATTER = ("It rained all day on the hills. " * 6).strip(), ("Then it cleared. " * 9).strip(), "So true! " * 25
+FIRST = ("It rained all day on the hills. " * 6).strip()
+SECOND = ("Then it cleared. " * 9).strip()
+CHATTER = "So true! " * 25
 TEXT = f"Rain report\n\n{FIRST}\n\n{SECOND}\n\nEnd."
 BODY = f"<p>{FIRST}</p>\n<p>{SECOND}</p><p>End.</p>"
 STORY = f"<h1>Rain report</h1>{BODY}"
@@ -32,7 +34,8 @@ LAYOUTS = {
     "classes": f"<body class='has-sidebar'><div class=cookieNotice>{CHATTER}</div><div id=header>Site</div>"
     f"<div class='post tag-social'>{STORY}</div><div class='comment-list'><p>{CHATTER * 9}</div>",
     "unnamed": f"<div class=a>{MENU}</div><div class=b><p>We use cookies here.</div><div class=c>{STORY}</div>"
-    f"<div class=d><h3>Talk</h3>{f'<div><b>Kim</b><p>{CHATTER}</p></div>' * 4}</div><div class=e>All rights kept.</div>",
+    f"<div class=d><h3>Talk</h3>{f'<div><b>Kim</b><p>{CHATTER}</p></div>' * 4}</div>"
+    "<div class=e>All rights kept.</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><p>Buy our things now</table><p>All rights kept.",
     "interrupted": f"<article><h1>Rain report</h1><p>{FIRST}<div class=ad>{CHATTER}</div><form><p>{CHATTER}</form>"
     f"<script>x = '<p>no</p>'</script><!-- <p>no</p> --><p>{SECOND}<p hidden>no<p>End.</article>",

@@ -31,7 +31,9 @@ def families(seed: int) -> list[str | None]:
     texts = [prose(rng, rng.randint(8, 150)) + f" {passage}" * (index % 2) for index in range(12)]
     for _ in range(260):
         texts.append(edited(rng, rng.choice(texts), rng.randrange(4)))
-    odd = [None, "", " \t\n", "", "One", "one", "one two", "two one", "É a", "é a", "a\xa0b", "a\x0bb", "a b", "x " * 99]
+    odd = [
+        None, "", " \t\n", "", "One", "one", "one two", "two one", "É a", "é a", "a\xa0b", "a\x0bb", "a b", "x " * 99
+    ]
     return texts + odd + ["x x x x x", "x x x x"]
 
 
@@ -62,7 +64,9 @@ def test_links_and_classes_equal_brute_force(spark, similarity):
 def test_a_pair_right_at_the_threshold_links_and_odd_rows_are_settled(spark):
     words, huge = [f"w{index}" for index in range(15)], prose(random.Random(1), 200_000)
     rows = [(1, " ".join(words[:12])), (2, " ".join(words[:14])), (3, " ".join(words[2:15])), (None, huge)]
-    docs = table(spark, DOCS, rows + [(-5, huge), (6, huge + " more"), (7, "twice"), (7, "twice"), (8, None), (9, None)])
+    docs = table(
+        spark, DOCS, rows + [(-5, huge), (6, huge + " more"), (7, "twice"), (7, "twice"), (8, None), (9, None)]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (-5,), (1,), (3,), (7,), (8,), (9,)]

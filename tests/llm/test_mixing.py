@@ -46,7 +46,9 @@ def test_rates_equal_textbook_raking_and_the_sample_meets_every_margin(spark):
 
 
 def test_a_target_out_of_reach_is_reported_and_odd_rows_are_drawn_with_their_cell(spark):
-    rows = [(1, "big", 900), (2, "small", 100), (2, "small", None), (None, "small", -5), (3, "none", 0), (4, "off", 1000)]
+    rows = [
+        (1, "big", 900), (2, "small", 100), (2, "small", None), (None, "small", -5), (3, "none", 0), (4, "off", 1000)
+    ]
     docs = table(spark, "doc_id BIGINT, source STRING, n_tokens BIGINT", rows)
     margins = [Margin("source", {"off": 0, "absent": 0.5}, exponent=0)]
     rates = raked_rates(docs, margins, budget=0.45)

@@ -16,7 +16,9 @@ from tests.llm.helpers import DOCS, prose, table
 RANKS = read_ranks()
 ENCODING = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 TOKENIZER = BatchTokenizer(RANKS)
-TEXTS = st.lists(st.sampled_from([" ", "  ", "\n", "\xa0", "é", "😀", "'s", "'", "the", "7", "!", "\0", "<|endoftext|>"]))
+TEXTS = st.lists(
+    st.sampled_from([" ", "  ", "\n", "\xa0", "é", "😀", "'s", "'", "the", "7", "!", "\0", "<|endoftext|>"])
+)
 
 
 def plain_ids(text: str | None) -> list[int]:
@@ -58,7 +60,9 @@ def test_every_token_comes_back_from_the_sequences_however_the_input_is_split(sp
             pieces[doc_id].append((start, piece.tolist()))
     for doc_id, text in rows:
         expected = plain_ids(text)
-        assert sorted(pieces[doc_id]) == [(start, expected[start : start + 128]) for start in range(0, len(expected), 128)]
+        assert sorted(pieces[doc_id]) == [
+            (start, expected[start : start + 128]) for start in range(0, len(expected), 128)
+        ]
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     again = pack_documents(docs.repartition(3), costs, bytes_per_shard=40_000)
     assert sorted(again.collect()) == sorted(sequences)

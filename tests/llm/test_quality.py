@@ -65,7 +65,9 @@ def test_the_sample_is_bounded_and_without_labels_nothing_is_rejected(spark):
 def test_held_out_documents_of_both_kinds_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     judged = jobs.quality_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    hits = judged.where("held_out").selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality").avg("hit")
+    hits = judged.where("held_out").selectExpr(
+        "quality", "int(predicted = quality) AS hit"
+    ).groupBy("quality").avg("hit")
     recalls = dict(rows_of(hits))
     assert recalls[0] > 0.9
     assert recalls[1] > 0.99

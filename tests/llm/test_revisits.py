@@ -47,7 +47,9 @@ def test_validators_decide_the_outcome(spark):
     ]
     records = []
     for index, (stored, new, _) in enumerate(cases):
-        records += [response("r", f"http://a.test/{index}", 0, *stored), revisit("v", f"http://a.test/{index}", 1, *new)]
+        records += [
+            response("r", f"http://a.test/{index}", 0, *stored), revisit("v", f"http://a.test/{index}", 1, *new)
+        ]
     assert rows_of(resolved(spark, records), "canonical_url", "outcome", "payload") == [
         (f"http://a.test/{index}", outcome, b"r" if outcome == "resolved" else None)
         for index, (*_, outcome) in enumerate(cases)
@@ -58,7 +60,9 @@ def test_only_permitted_headers_are_merged_and_the_payload_stays_intact(spark):
     payload = bytes(range(256)) * 9000 + b"\r\n\r\nWARC/1.1\r\n"
     stored = ["HTTP/1.1 200 OK", "Content-Length: 9", "Set-Cookie: old", "Server: één", "Link: one,\r\n\ttwo"]
     new = ["Content-Length: 0", "Set-Cookie: a", "set-cookie: b", "Connection: close, X-Hop", "X-Hop: 1", "Age: 3"]
-    records = [record("response", "r", "http://a.test", 0, stored, payload), revisit("v", "HTTP://A.test:80/#x", 1, *new)]
+    records = [
+        record("response", "r", "http://a.test", 0, stored, payload), revisit("v", "HTTP://A.test:80/#x", 1, *new)
+    ]
     row = resolved(spark, records).first()
     assert row.payload == payload
     assert [f"{name}: {value}" for name, value in row.http_headers] == [
@@ -86,7 +90,9 @@ def test_the_as_of_join_equals_brute_force_with_a_hot_url(splitting_spark):
     records = [makers[kind](name, f"http://{host}.test/", hour) for name, host, hour, kind in captures]
     expected = [("nowhere", None)]
     for name, host, hour, _ in (capture for capture in captures if capture[3] == "v"):
-        earlier = [(when, other) for other, where, when, kind in captures if (where, kind) == (host, "f") and when < hour]
+        earlier = [
+            (when, other) for other, where, when, kind in captures if (where, kind) == (host, "f") and when < hour
+        ]
         expected.append((name, max(earlier)[1].encode() if earlier else None))
     odd = [None, b"", b"\xff garbage", response("cut", "http://hot.test/", 5)[:-6], revisit("nowhere", "no url", 9)]
     found = resolved(splitting_spark, records + records[:100] + odd)
@@ -98,7 +104,9 @@ def test_no_records_give_no_revisits(spark):
 
 
 def test_spellings_of_a_url_become_one(spark):
-    spellings = ["<HTTPS://A.test:443?b=2&a=1#top>", "https://a.test/?a=1&utm_source=x&b=2&", "http://a.test:443/A", "a", None]
+    spellings = [
+        "<HTTPS://A.test:443?b=2&a=1#top>", "https://a.test/?a=1&utm_source=x&b=2&", "http://a.test:443/A", "a", None
+    ]
     found = table(spark, "page_id INT, url STRING", list(enumerate(spellings)))
     expected = ["https://a.test/?a=1&b=2", "https://a.test/?a=1&b=2", "http://a.test:443/A", None, None]
     assert rows_of(found, "page_id", urls.canonical("url")) == list(enumerate(expected))

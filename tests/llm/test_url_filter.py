@@ -15,7 +15,9 @@ RULES = "verdict STRING, host STRING, path STRING"
 
 def test_the_longest_fitting_rule_wins(spark):
     rules = [("allow", "test", "/"), ("block", "Shop.test", "/en/"), ("allow", "www.shop.test", "/en/")]
-    rules += [("allow", "tie.example", None), ("block", "tie.example", None), ("block", None, "/"), (None, "example", "/")]
+    rules += [
+        ("allow", "tie.example", None), ("block", "tie.example", None), ("block", None, "/"), (None, "example", "/")
+    ]
     cases = [
         ("https://A.SHOP.test/en/x?q=/#f", "a.shop.test", "/en/x", "shop.test/en/", "block"),
         ("http://m.www.shop.test/en/", "m.www.shop.test", "/en/", "www.shop.test/en/", "allow"),
@@ -41,7 +43,9 @@ def test_scores_equal_the_solution_of_the_pagerank_equations(spark):
         graph[source, target] = source != target
     seeds = [("1", 1.0, 0.0), ("2", 0.5, 0.5), ("29", None, 1.0)]
     scores = propagate(
-        table(spark, "source STRING, target STRING", [tuple(map(str, link)) for link in links] + [(None, "1"), ("1", "")]),
+        table(
+            spark, "source STRING, target STRING", [tuple(map(str, link)) for link in links] + [(None, "1"), ("1", "")]
+        ),
         table(spark, "host STRING, trust DOUBLE, distrust DOUBLE", seeds),
         Propagation(damping=0.5, tolerance=1e-5),
     )
@@ -60,9 +64,13 @@ def test_linking_to_a_blocked_host_blocks_unless_trusted_hosts_vouch(spark):
         links = "".join(f"<A class=x HREF='//{target.upper()}.test/a'>x</A><a href=/own>y</a>" for target in targets)
         return page_id, f"https://{host}.test/", links
 
-    rows = [page(1, "good", "vouched"), page(2, "bad", "victim"), page(3, "farm", "bad"), page(4, "vouched", "big-casino")]
+    rows = [
+        page(1, "good", "vouched"), page(2, "bad", "victim"), page(3, "farm", "bad"), page(4, "vouched", "big-casino")
+    ]
     rows += [page(5, "victim"), page(6, "big-casino"), page(7, "roads"), page(7, "roads"), (None, None, None)]
-    pages, rules = table(spark, PAGES, rows), table(spark, RULES, [("allow", "good.test", "/"), ("block", "bad.test", "/")])
+    pages, rules = table(spark, PAGES, rows), table(
+        spark, RULES, [("allow", "good.test", "/"), ("block", "bad.test", "/")]
+    )
     verdicts = rows_of(filter_urls(pages, page_links(pages), rules), "page_id", "verdict")
     assert [page_id for page_id, verdict in verdicts if verdict == "block"] == [2, 3, 6]
     assert [page_id for page_id, verdict in verdicts if verdict == "allow"] == [None, 1, 4, 5, 7, 7]
