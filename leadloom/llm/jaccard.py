@@ -1,9 +1,10 @@
 """A Jaccard self-join on word shingles, by adaptive multi-match prefixes.
 
 Put all shingles in one order, rarest first. Two sets that overlap in ``t`` shingles then share at least
-``m`` among the first ``size - t + m`` of each. Every document picks its own ``m``: a longer prefix costs more
-index entries to probe, but a partner must match it more often before the pair is verified. See Wang, Li
-and Feng, "Can we beat the prefix filtering?" (2012). The filter loses no pair.
+``m`` among the first ``size - t + m`` of each. An inverted index finds the pairs with a first match. Every
+document then has its own ``m``: a longer prefix costs more to compare, but a partner must match it more often
+before the whole sets are fetched and verified. See Wang, Li and Feng, "Can we beat the prefix filtering?"
+(2012). The filters lose no pair.
 
 Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is
 one shingle. A null or blank text has none and is similar to nothing. Rows that share an id count once,
@@ -27,15 +28,13 @@ from leadloom.session import scratch_table
 class Similarity:
     """Documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
-    The other fields only steer the work. ``max_matches`` is the largest ``m``, and ``verification_cost`` the
-    price of a candidate in index entries. A shingle in ``common_from`` documents is counted in many tasks, and
-    at most ``entries_per_tile`` of its index entries stay together.
+    The other fields only steer the work. ``max_matches`` is the largest ``m``. A shingle in ``common_from``
+    documents is counted in many tasks, and at most ``entries_per_tile`` of its index entries stay together.
     """
 
     threshold: float = 0.8
     width: int = 5
     max_matches: int = 8
-    verification_cost: float = 20.0
     common_from: int = 1000
     entries_per_tile: int = 100
 
@@ -132,34 +131,33 @@ def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
 
 
 def _cheapest_matches(similarity: Similarity) -> str:
-    """The number of matches for which a document's probes and expected candidates cost least.
+    """The number of matches for which comparing a document's prefix, and verifying who passes, costs least.
 
-    A holder of a bundle gets as many matches from it as the prefix has of its weight. The candidates
-    are at most all these matches, each bundle's cut off at the number needed, divided by that number.
+    Both cost as much as they have bundles. A holder of a bundle gets as many matches from it as the prefix has
+    of its weight. Those who pass are at most all these matches, cut off at ``m`` per bundle, divided by ``m``.
     """
     least = similarity.least_overlap("size")
-    in_prefix = f"least(each.weight, size - {least} + m - unshared - each.before)"
-    price = f"(each.holders - 1) * (1 + {similarity.verification_cost}D * least({in_prefix}, m) / m)"
-    cost = f"aggregate(bundles, 0D, (sum, each) -> sum + IF({in_prefix} > 0, {price}, 0))"
-    choices = f"sequence(1L, least({similarity.max_matches}, {least}))"
-    return f"array_min(transform({choices}, m -> named_struct('cost', {cost}, 'matches', m))).matches"
 
+    def summed(matches: str, value: str) -> str:
+        weight = f"least(each.weight, size - {least} + {matches} - unshared - each.before)"
+        return f"aggregate(bundles, 0D, (sum, each) -> sum + IF({weight} > 0, {value.format(weight=weight)}, 0))"
 
-def _entries(profiles: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
-    """The inverted index: a row per bundle in a document's prefix.
+    passing = summed("m", "(each.holders - 1) * least({weight}, m) / m")
+    cost = f"met * {summed('m', '1')} + least(met, {passing}) * size(bundles)"
+    costs = f"transform(sequence(1L, least({similarity.max_matches}, {least})), m -> struct({cost} AS cost, m AS m))"
+    return f"transform(array({summed('1', 'each.holders - 1')}), met -> array_min({costs}).m)[0]"
 
-    The prefix serves to probe smaller sets with the document's own number of matches, and to be found by
-    larger ones with theirs.
-    """
-    probing = f"size - {similarity.least_overlap('size')} + matches"
-    found = f"size - {similarity.needed_overlap('size', 'size')} + {similarity.max_matches}"
-    prefix = f"filter(bundles, each -> unshared + each.before < greatest({probing}, {found}))"
-    return profiles.selectExpr("*", f"inline({prefix})").selectExpr(
-        "bundle",
-        "doc_id",
-        "typicality",
-        "struct(size, doc_id, matches, unshared + before AS start, weight) AS entry",
-        *carried,
+
+def _prefix(similarity: Similarity, matches: str) -> str:
+    """A profile's bundles in the prefix for so many matches, each with the shingles ``remaining`` from it on."""
+    placed = "transform(bundles, each -> struct(each.bundle, each.weight, size - unshared - each.before AS remaining))"
+    return f"filter({placed}, each -> each.remaining + {matches} > {similarity.least_overlap('size')})"
+
+
+def _entries(profiles: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
+    """The inverted index: a row per bundle that can be a document's first match with a partner."""
+    return profiles.selectExpr("*", f"inline({_prefix(similarity, '1')})").selectExpr(
+        "bundle", "doc_id", "typicality", "struct(doc_id, size, remaining) AS entry", *carried
     )
 
 
@@ -167,17 +165,20 @@ def _across_classes(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """Meet each ``entry`` once with every ``other`` of its bundle that lies in another class.
 
     A bundle's list is cut into tiles. Only the entries outside its largest class visit them all, so that
-    class is never paired with itself.
+    class is never paired with itself. An entry with too few shingles remaining to link with even the smallest
+    set of a list stays out of it, as do those of the more distant variants of a much-copied text.
     """
-    classes = entries.groupBy("bundle", "class_id").count()
+    classes = entries.groupBy("bundle", "class_id").agg(*named(count="count(*)", smallest="min(entry.size)"))
     lists = classes.groupBy("bundle").agg(
         *named(
             classes="count(*)",
+            smallest="min(smallest)",
             largest="max_by(class_id, struct(count, class_id))",
             tiles=f"ceil(sum(count) / {similarity.entries_per_tile})",
         )
     )
-    mixed = scratch_table(join_on_equal(entries, lists.where("classes > 1"), ["bundle"]))
+    may_link = f"entry.remaining >= {similarity.needed_overlap('entry.size', 'smallest')}"
+    mixed = scratch_table(join_on_equal(entries, lists.where("classes > 1"), ["bundle"]).where(may_link))
     tiled = mixed.selectExpr("bundle", "pmod(xxhash64(doc_id), tiles) AS tile", "entry", "class_id", "largest")
     visitors = mixed.where("class_id != largest").selectExpr(
         "bundle", "explode(sequence(0, tiles - 1)) AS tile", "entry AS other", "class_id AS other_class"
@@ -186,36 +187,34 @@ def _across_classes(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(meetings: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Count the prefix matches of each pair that met, and intersect the sets of those with enough."""
-    sides = meetings.selectExpr("greatest(entry, other) AS probe", "least(entry, other) AS found")
-    slack = f"probe.matches - {similarity.needed_overlap('probe.size', 'found.size')}"
-    hits = sides.selectExpr(
-        "probe.doc_id AS doc_id",
-        "found.doc_id AS other_id",
-        "probe.matches AS matches",
-        f"least(probe.weight, probe.size - probe.start + {slack}, found.size - found.start + {slack}) AS hits",
-    )
-    counted = hits.where("hits > 0").groupBy("doc_id", "other_id", "matches").agg(*named(hits="sum(hits)"))
-
-    weights = profiles.selectExpr("doc_id", "size", "map_from_arrays(bundles.bundle, bundles.weight) AS weights")
-    others = weights.toDF("other_id", "other_size", "other_weights")
-    in_both = "map_values(map_zip_with(weights, other_weights, (bundle, one, other) -> IF(one = other, one, 0)))"
-    overlap = f"aggregate({in_both}, 0L, (sum, weight) -> sum + weight)"
-    # As a generator, the overlap is computed once and not again inside the join's condition.
-    compared = (
-        counted.where("hits >= matches")
-        .join(weights, "doc_id")
-        .join(others, "other_id")
-        .selectExpr("doc_id", "other_id", "size", "other_size", f"explode(array({overlap})) AS overlap")
+    """Of the pairs that met early enough, count the prefix matches, and intersect the sets of those with enough.
+
+    A pair needs as many matches as the shorter of its two prefixes was made for.
+    """
+    is_early = f"least(entry.remaining, other.remaining) >= {similarity.needed_overlap('entry.size', 'other.size')}"
+    pairs = meetings.where(is_early).selectExpr(
+        "least(entry.doc_id, other.doc_id) AS doc_id", "greatest(entry.doc_id, other.doc_id) AS other_id"
     )
-    return compared.where(f"overlap >= {similarity.needed_overlap('size', 'other_size')}").selectExpr(
-        "least(doc_id, other_id) AS doc_id",
-        "greatest(doc_id, other_id) AS other_id",
-        "overlap",
-        "overlap / (size + other_size - overlap) AS jaccard",
+    needed, matches = similarity.needed_overlap("one.size", "other.size"), "least(one.matches, other.matches)"
+    in_prefixes = f"greatest(least(a.weight, least(a.remaining, b.remaining) + {matches} - {needed}), 0)"
+    candidates = _summed_over_shared(pairs.distinct(), profiles, _prefix(similarity, "matches"), in_prefixes)
+    overlaps = _summed_over_shared(candidates.where(f"total >= {matches}"), profiles, "bundles", "a.weight")
+    return overlaps.where(f"total >= {needed}").selectExpr(
+        "doc_id", "other_id", "total AS overlap", "total / (one.size + other.size - total) AS jaccard"
     )
 
 
+def _summed_over_shared(pairs: DataFrame, profiles: DataFrame, bundles: str, value: str) -> DataFrame:
+    """The ``total`` of a value over the shared ``bundles``: ``a`` in ``one`` profile, ``b`` in the ``other``."""
+    keyed = f"map_from_entries(transform({bundles}, each -> struct(each.bundle, each)))"
+    sides = profiles.selectExpr("doc_id", f"struct(size, matches, {keyed} AS bundles) AS one")
+    values = f"map_zip_with(one.bundles, other.bundles, (bundle, a, b) -> IF(a.bundle = b.bundle, {value}, 0))"
+    total = f"aggregate(map_values({values}), 0L, (sum, value) -> sum + value)"
+    joined = pairs.select("doc_id", "other_id").join(sides, "doc_id").join(sides.toDF("other_id", "other"), "other_id")
+    # As a generator, the total is computed once and not again inside the join's condition.
+    return joined.selectExpr("*", f"explode(array({total})) AS total")
+
+
 def _rounded_up(factor: Fraction, count: str) -> str:
     """A fraction of a count, rounded up in integers so that a pair right at the threshold is never lost."""
     return f"((({count}) * {factor.numerator} + {factor.denominator - 1}) DIV {factor.denominator})"
