@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
