@@ -70,6 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.inputs is None:
         parser.error(f"{given.job} needs --inputs")
     job, options = all_jobs()[given.job], dict(given.option)
+    if "project_ids" in inspect.signature(job).parameters and "project_ids" not in options:
+        parser.error(f"{given.job} needs --option project_ids=[...]")
     if "connect" in inspect.signature(job).parameters:
         if given.client is None and not given.replay:
             parser.error(f"{given.job} needs --client or --replay")

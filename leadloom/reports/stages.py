@@ -10,6 +10,7 @@ from leadloom.functions.sql import filled, literal, named, ratio, struct
 from leadloom.functions.stages import WON, is_open
 from leadloom.functions.times import day_of, month_of
 from leadloom.operators.groups import Groups, by_group, following, running_max, running_sum
+from leadloom.operators.joins import join_on_equal
 from leadloom.operators.medians import median_seconds
 from leadloom.operators.moves import DEAL_KEY, MOVE_ORDER, moves_with_next, usable_events
 from leadloom.operators.versions import VERSION_RANK, greatest_rows
@@ -42,23 +43,13 @@ def stage_transitions(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 def stage_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """For each monthly cohort of deals, count how many reached each stage and how many of those were won."""
-    # A deal's set of stages is no larger than its project's stage dictionary, however often it moved.
-    deals = usable_events(_events(spark, data_dir, options)).groupBy(*DEAL_KEY).agg(
-        *named(
-            cohort=month_of("min(created_time)"),
-            is_won=f"max({struct(*MOVE_ORDER)}).stage_semantic_id = '{WON}'",
-            stages="collect_set(stage_id)",
-        )
-    )
-    return (
-        deals.selectExpr("project_id", "cohort", "is_won", "posexplode(stages) AS (place, stage_id)")
-        .groupBy("project_id", "cohort", "stage_id")
-        .agg(*named(deals_reached="count(*)", deals_won="count_if(is_won)", counted_here="count_if(place = 0)"))
-        .selectExpr(
-            "* EXCEPT (counted_here)", "sum(counted_here) OVER (PARTITION BY project_id, cohort) AS cohort_deals"
-        )
-        .selectExpr("*", f"{ratio('deals_reached', 'cohort_deals')} AS reach_rate")
-    )
+    events, cohort = usable_events(_events(spark, data_dir, options)), ["project_id", "cohort"]
+    is_won = f"max({struct(*MOVE_ORDER)}).stage_semantic_id = '{WON}'"
+    deals = checkpoint(events.groupBy(*DEAL_KEY).agg(*named(cohort=month_of("min(created_time)"), is_won=is_won)))
+    entered = events.select(*DEAL_KEY, "stage_id").distinct().join(deals, list(DEAL_KEY))
+    reached = entered.groupBy(*cohort, "stage_id").agg(*named(deals_reached="count(*)", deals_won="count_if(is_won)"))
+    sized = join_on_equal(reached, deals.groupBy(*cohort).agg(*named(cohort_deals="count(*)")), cohort)
+    return sized.selectExpr("*", f"{ratio('deals_reached', 'cohort_deals')} AS reach_rate")
 
 
 def open_deals_daily(

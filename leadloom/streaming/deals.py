@@ -11,7 +11,7 @@ from leadloom.operators.versions import latest_versions
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
 from leadloom.sinks.tables import KeyedTable
-from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_of, read_stream
+from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_key, read_stream
 
 # A lead or a deal as far as matching is concerned. A lead has no ``deal_id``.
 _SIGHTING = {"project_id": TEXT, "lead_id": LONG, "deal_id": LONG, "created": TIME}
@@ -72,7 +72,7 @@ def stream_lead_deal_match(spark: SparkSession, data_dir: str, max_days: int = 3
         new = append_unseen(sightings, batch, "created", label)
         days = new.selectExpr(f"{day_of('created')} AS day").distinct()
         nearby = days.selectExpr(f"explode(sequence(day - {max_days}, day + {max_days})) AS day")
-        old = sightings.written_before(label).where(in_months(nearby, month_of("day")))
+        old = sightings.written_before(label).where(in_months(nearby, month_key("day")))
         matches.append(pairs(new, old.union(new)).union(pairs(old, new)), label)
 
     catch_up(run, SIGHTINGS.name, both, apply)

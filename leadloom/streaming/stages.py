@@ -15,7 +15,7 @@ from leadloom.run import Run
 from leadloom.schemas import DATE, LONG, STAGE_EVENT, TEXT, TIME, TableSpec, pick
 from leadloom.session import cached
 from leadloom.sinks.tables import KeyedTable
-from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_of, read_stream
+from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_key, read_stream
 
 _COUNT_KEY = {"project_id": TEXT, "category_id": TEXT, "day": DATE}
 _COUNTED = {
@@ -83,12 +83,12 @@ def stream_stalled_deals(spark: SparkSession, data_dir: str, idle_days: int = 14
         with cached(times.groupBy("project_id").agg(*named(clock="max(clock)", before="max(before)"))) as ticks:
             first, last = (f"trunc({day_of(f'{clock} - {idle}')}, 'MM')" for clock in ("before", "clock"))
             passed = ticks.where("clock > before").selectExpr(f"explode(sequence({first}, {last}, INTERVAL 1 MONTH))")
-            stored = alerts.table.read().where(in_months(passed, month_of("col")))
+            stored = alerts.table.read().where(in_months(passed, month_key("col")))
             moves = stored.selectExpr(*_MOVE, "false AS is_new").union(batch.selectExpr(*_MOVE, "true"))
             changed = moves.join(broadcast_if_small(ticks), "project_id").where(
                 f"is_new OR ({is_stalled('clock')} AND NOT {is_stalled('before')})"
             )
-            judged = f"{is_stalled('clock')} AS is_stalled", f"{month_of('created_time')} AS month"
+            judged = f"{is_stalled('clock')} AS is_stalled", f"{month_key('created_time')} AS month"
             alerts.upsert(changed.selectExpr(*_MOVE, *judged), label)
             clocks.upsert(ticks, label)
 

@@ -93,11 +93,11 @@ def catch_up(run: Run, name: str, stream: DataFrame, apply: Callable[[DataFrame,
 
 
 def by_month(name: str, columns: Schema) -> TableSpec:
-    """A table that is partitioned by ``month_of`` some time, so that a batch reads only the months it concerns."""
+    """A table that is partitioned by the ``month_key`` of a time, so that a batch reads only its own months."""
     return TableSpec(name, columns | {"month": TEXT}, ("month",))
 
 
-def month_of(time: str) -> str:
+def month_key(time: str) -> str:
     return f"coalesce(left(string({time}), 7), '')"
 
 
@@ -110,7 +110,7 @@ def in_months(rows: DataFrame, months: str) -> str:
 def append_unseen(seen: Table, batch: DataFrame, time: str, label: str) -> DataFrame:
     """Add the distinct rows of a batch that a ``by_month`` table lacks, and return them, on a replay as well."""
     if not seen.holds(label):
-        with cached(batch.distinct().selectExpr("*", f"{month_of(time)} AS month")) as rows:
+        with cached(batch.distinct().selectExpr("*", f"{month_key(time)} AS month")) as rows:
             stored = seen.read().where(in_months(rows, "month"))
             seen.append(join_on_equal(rows, stored, rows.columns, "left_anti"), label)
     return seen.written_by(label)

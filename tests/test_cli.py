@@ -22,6 +22,12 @@ def test_a_fetch_needs_a_client(capsys):
     assert "needs --client" in capsys.readouterr().err
 
 
+def test_nobody_is_offboarded_by_default(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["project_offboarding", "--inputs", "in", "--output", "out"])
+    assert "needs --option project_ids" in capsys.readouterr().err
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
