@@ -1,9 +1,13 @@
 """Near-duplicate vectors, found by a forest of random-projection trees with spill.
 
 Every node of a tree splits its vectors by a random hyperplane through the origin, and those close to the
-plane spill into both children. The vectors of a leaf are compared exactly. The planes do not depend on the
-data, so a vector finds its leaves without a shuffle, and the chance that a pair meets follows from its angle
-alone. Trees get as deep as a label's size and spread demand, and as many as the recall then needs.
+plane spill into both children. The planes do not depend on the data, so a vector finds its leaves without a
+shuffle, and the chance that a pair meets follows from its angle alone. Trees get as deep as a label's size and
+spread demand, and as many as the recall then needs.
+
+A vector travels to its many leaves as a code of one byte per component. The codes of a leaf are compared with
+an allowance for the worst rounding, which loses no link. Only the vectors that may have a partner there follow
+in full, and are verified in double precision.
 
 Pairs are never listed. A pair counts in the first leaf that holds it, and a task passes on only each
 vector's number of links and its component.
@@ -24,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named
-from leadloom.llm.batches import as_lists, flat, run_starts, scrambled
+from leadloom.llm.batches import as_lists, flat, run_starts, scrambled, spelled
 from leadloom.llm.rows import one_row_per_id
 from leadloom.operators.components import lowest_roots, smallest_connected
 from leadloom.operators.joins import join_on_equal
@@ -35,6 +39,7 @@ _PLANES_PER_LEVEL = 8
 
 _SPACE = ["label", "dimensions"]
 _LEAF = [*_SPACE, "leaf"]
+_TILE = [*_LEAF, "row_block", "column_block"]
 
 
 @dataclass(frozen=True)
@@ -94,14 +99,20 @@ def near_duplicate_vectors(vectors: DataFrame, forest: Forest = DEFAULT_FOREST)
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector", "label")
     rows = one_row_per_id(typed.where("vec_id IS NOT NULL"), "vec_id")
     routed = scratch_table(_routed(_unit_vectors(rows), forest))
-    cliques = scratch_table(_cliques(routed, forest))
-    members = _in_leaves(routed.join(cliques, "vec_id", "left"))
+    units, crowds = routed.select("vec_id", "vector"), scratch_table(_in_crowded_leaves(routed, forest))
+    cliques = scratch_table(_cliques(crowds.join(units, "vec_id"), forest))
+    layouts = scratch_table(_layouts(crowds.join(cliques, "vec_id", "left"), forest))
+    tiles = _tiles(_in_leaves(routed.drop("vector").join(cliques, "vec_id", "left")), layouts)
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screened(tile, forest.threshold)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compared(tile, forest.threshold)
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verified(tile, forest.threshold)
 
-    tiles = _tiles(members, forest).groupBy(*_LEAF, "row_block", "column_block")
-    compared = tiles.applyInArrow(shipped(compare), "vec_id BIGINT, n_links BIGINT, lower_id BIGINT")
+    suspects = scratch_table(tiles.groupBy(*_TILE).applyInArrow(shipped(screen), tiles.drop("code").schema))
+    in_full = suspects.join(units, "vec_id").groupBy(*_TILE)
+    compared = in_full.applyInArrow(shipped(verify), "vec_id BIGINT, n_links BIGINT, lower_id BIGINT")
     sizes = cliques.groupBy("clique").agg(*named(n_links="count(*) - 1", lower_id="min(vec_id)"))
     found = scratch_table(compared.unionByName(join_on_equal(cliques, sizes, ["clique"]).drop("clique")))
 
@@ -137,19 +148,26 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _routed(points: DataFrame, forest: Forest) -> DataFrame:
-    """Add the sorted ``leaves`` that each vector reaches in all trees."""
+    """Add each vector's ``code``, and the sorted ``leaves`` that it reaches in all trees."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _alike(_alike(batches, "dimensions"), "depth"):
-            leaves = _leaves(_matrix(batch), batch["depth"][0].as_py(), forest)
-            yield batch.drop_columns(["depth"]).append_column("leaves", leaves)
+            vectors = _matrix(batch)
+            leaves = _leaves(vectors, batch["depth"][0].as_py(), forest)
+            yield batch.drop_columns(["depth"]).append_column("code", _codes(vectors)).append_column("leaves", leaves)
 
     spaces = points.groupBy(*_SPACE).agg(F.count("*").alias("count"), _mean_vector().alias("mean"))
     depths = scratch_table(spaces.selectExpr(*_SPACE, f"{forest.depth('count', _dot('mean', 'mean'))} AS depth"))
-    schema = f"{points.schema.toDDL()}, leaves ARRAY<BIGINT>"
+    schema = f"{points.schema.toDDL()}, code BINARY, leaves ARRAY<BIGINT>"
     return join_on_equal(points, depths, _SPACE).mapInArrow(shipped(route), schema)
 
 
+def _codes(vectors: np.ndarray) -> pa.Array:
+    """Each vector as signed bytes, scaled so that its largest component fills one."""
+    rounded = np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+    return pa.array(map(np.ndarray.tobytes, rounded), pa.binary())
+
+
 def _leaves(vectors: np.ndarray, depth: int, forest: Forest) -> pa.ListArray:
     """Send the vectors down every tree, a level at a time. A node is known by a hash of the way to it."""
     reached = []
@@ -174,16 +192,21 @@ def _in_leaves(routed: DataFrame) -> DataFrame:
     return members.selectExpr("*", "slice(leaves, 1, place) AS earlier").drop("leaves", "place")
 
 
-def _cliques(routed: DataFrame, forest: Forest) -> DataFrame:
+def _in_crowded_leaves(routed: DataFrame, forest: Forest) -> DataFrame:
+    """A row per vector and leaf that holds more than one block, with the leaf's ``count`` of vectors."""
+    places = routed.selectExpr("vec_id", *_SPACE, "explode(leaves) AS leaf")
+    crowded = scratch_table(places.groupBy(*_LEAF).count().where(f"count > {forest.block_rows}"))
+    return join_on_equal(places, crowded, _LEAF)
+
+
+def _cliques(crowds: DataFrame, forest: Forest) -> DataFrame:
     """The ``clique`` of each vector that lies within half the linking angle of a crowded leaf's centre.
 
     No plane parts a large group of close copies. By the triangle inequality those around one centre all
     link with each other, so they need not be compared. A vector joins the clique of its largest such leaf.
     """
-    places = _in_leaves(routed).select("vec_id", *_LEAF)
-    crowded = places.groupBy(*_LEAF).count().where(f"count > {forest.block_rows}")
-    members = scratch_table(join_on_equal(places, crowded, _LEAF)).join(routed.select("vec_id", "vector"), "vec_id")
-    centred = join_on_equal(members, members.groupBy(*_LEAF).agg(_mean_vector().alias("centre")), _LEAF)
+    centres = scratch_table(crowds.groupBy(*_LEAF).agg(_mean_vector().alias("centre")))
+    centred = join_on_equal(crowds, centres, _LEAF)
     half_angle_cosine = math.sqrt((1 + forest.threshold) / 2) + 1e-9
     near = centred.where(f"{_dot('vector', 'centre')} > {half_angle_cosine}D * sqrt({_dot('centre', 'centre')})")
     chosen = near.groupBy("vec_id").agg(*named(leaf=f"max(struct(count, {', '.join(_LEAF)}))"))
@@ -191,36 +214,59 @@ def _cliques(routed: DataFrame, forest: Forest) -> DataFrame:
     return join_on_equal(chosen, names, ["leaf"]).select("vec_id", "clique")
 
 
-def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
-    """Deal each leaf's vectors into blocks, and send a block to every tile that it is the row or column of.
-
-    The leaf's largest clique has blocks of its own, which need no tiles with each other.
-    """
+def _layouts(crowds: DataFrame, forest: Forest) -> DataFrame:
+    """How many blocks each crowded leaf needs for its ``largest`` clique, and how many for its other vectors."""
     in_clique = "IF(clique IS NULL, 0, count)"
-    by_clique = members.groupBy(*_LEAF, "clique").count()
-    leaves = by_clique.groupBy(*_LEAF).agg(
+    by_clique = crowds.groupBy(*_LEAF, "clique").count()
+    return by_clique.groupBy(*_LEAF).agg(
         *named(
-            size="sum(count)",
             largest=f"max_by(clique, struct({in_clique}, clique))",
             loose_blocks=f"ceil((sum(count) - max({in_clique})) / {forest.block_rows})",
             clique_blocks=f"ceil(max({in_clique}) / {forest.block_rows})",
         )
     )
+
+
+def _tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Deal each leaf's vectors into blocks, and send a block to every tile that it is the row or column of.
+
+    A leaf without a layout is one block. The blocks of a leaf's largest clique need no tiles with each other.
+    """
+    dealt = join_on_equal(members, layouts, _LEAF, "left").fillna({"loose_blocks": 1, "clique_blocks": 0})
     block = "IF(clique = largest, loose_blocks + pmod(hash(vec_id), clique_blocks), pmod(hash(vec_id), loose_blocks))"
-    dealt = join_on_equal(members, leaves.where("size > 1 AND loose_blocks > 0"), _LEAF)
     partners = "sequence(0, IF(block < loose_blocks, loose_blocks + clique_blocks, loose_blocks) - 1)"
-    paired = dealt.selectExpr("*", f"{block} AS block").selectExpr("*", f"explode({partners}) AS partner")
-    return paired.selectExpr(
+    in_blocks = dealt.where("loose_blocks > 0").selectExpr("*", f"{block} AS block")
+    return in_blocks.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
         *members.columns, "block", "least(block, partner) AS row_block", "greatest(block, partner) AS column_block"
     )
 
 
-def _compared(tile: pa.Table, threshold: float) -> pa.Table:
+def _screened(tile: pa.Table, threshold: float) -> pa.Table:
+    """The rows whose codes are close enough for a link that counts in this tile.
+
+    Rounding moves a code by at most half the diagonal of a unit cube, which bounds the angle that it turns by.
+    """
+    codes = spelled(tile["code"].combine_chunks())[0].view(np.int8).reshape(len(tile), -1).astype(np.float64)
+    lengths = np.linalg.norm(codes, axis=1, keepdims=True)
+    sine = math.sqrt(codes.shape[1]) / 2 / lengths.min()
+    widest = math.acos(threshold) + 2 * math.asin(min(sine, 1))
+    ends = _links(tile, codes / lengths, math.cos(min(widest, math.pi)) - 1e-9)
+    return tile.drop_columns(["code"]).take(np.unique(ends))
+
+
+def _verified(tile: pa.Table, threshold: float) -> pa.Table:
     """Each vector's links that count in this tile, and the lowest id that they lead to."""
     tile = tile.sort_by("vec_id")
-    vectors, blocks, ids = _matrix(tile), tile["block"].to_numpy(), tile["vec_id"].to_numpy()
+    ids, ends = tile["vec_id"].to_numpy(), _links(tile, _matrix(tile), threshold)
+    counts, roots = np.bincount(ends.ravel(), minlength=len(ids)), lowest_roots(ends, len(ids))
+    return pa.table({"vec_id": ids, "n_links": counts, "lower_id": ids[roots]}).filter(counts > 0)
+
+
+def _links(tile: pa.Table, units: np.ndarray, threshold: float) -> np.ndarray:
+    """Both ends, as row numbers, of the pairs that count in this tile and whose ``units`` reach the threshold."""
+    blocks = tile["block"].to_numpy()
     rows, columns = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("row_block", "column_block"))
-    links = vectors[rows] @ vectors[columns].T >= threshold
+    links = units[rows] @ units[columns].T >= threshold
     if np.array_equal(rows, columns):
         links = np.triu(links, 1)
     if links.any():
@@ -228,9 +274,7 @@ def _compared(tile: pa.Table, threshold: float) -> pa.Table:
         rows, columns, links = rows[has_row], columns[has_column], links[has_row][:, has_column]
         _unlink_counted(links, tile.take(rows), tile.take(columns))
     linked_rows, linked_columns = np.nonzero(links)
-    ends = np.stack([rows[linked_rows], columns[linked_columns]])
-    counts, roots = np.bincount(ends.ravel(), minlength=len(ids)), lowest_roots(ends, len(ids))
-    return pa.table({"vec_id": ids, "n_links": counts, "lower_id": ids[roots]}).filter(counts > 0)
+    return np.stack([rows[linked_rows], columns[linked_columns]])
 
 
 def _unlink_counted(links: np.ndarray, rows: pa.Table, columns: pa.Table) -> None:

@@ -40,6 +40,15 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert not links[1::2].any()
 
 
+def test_a_link_is_found_that_rests_on_components_too_small_for_the_codes(spark):
+    faint = [0.0039] * 2000
+    close, apart = [1.0, 0.4, *faint], [1.0, -0.4, *np.negative(faint).tolist()]
+    rows = [(1, [1.0, 0.0, *faint], 0), (2, close, 0), (3, apart, 0)]
+    assert unit(np.array(close[:2]))[0] < 0.93 < unit(np.array(close)) @ unit(np.array(rows[0][1]))
+    found = rows_of(near_duplicate_vectors(table(spark, VECTORS, rows)))
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(10 + index, vector, 1) for index, vector in enumerate(unusable)]
