@@ -12,7 +12,7 @@ from leadloom.functions.stages import LOST, WON, is_open
 from leadloom.operators.joins import join_on_equal
 from leadloom.operators.moves import moves_with_next
 from leadloom.run import Run
-from leadloom.session import scratch_table, shipped
+from leadloom.session import LoopState, scratch_table, shipped
 
 _STAGE = ["project_id", "stage_id"]
 _STEP = [*_STAGE, "target", "ending"]
@@ -51,7 +51,8 @@ def absorption_chances(exits: DataFrame, stages_per_block: int = 1000) -> DataFr
         f"stack(3, target, NULL, moves, NULL, '{WON}', wins, NULL, '{LOST}', losses) AS (target, ending, count)",
     )
     taken = ways.where("count > 0 AND coalesce(target, ending) IS NOT NULL")
-    steps = scratch_table(taken.selectExpr(*_STEP, "count / transitions AS share"))
+    state = LoopState()
+    steps = state.save(taken.selectExpr(*_STEP, "count / transitions AS share"))
 
     most_stages = totals.groupBy("project_id").count().agg(*named(most="coalesce(max(count), 0)")).first().most
     blocks = math.ceil(most_stages / stages_per_block)
@@ -64,7 +65,7 @@ def absorption_chances(exits: DataFrame, stages_per_block: int = 1000) -> DataFr
         leaving = _continued(visits, steps.where(f"{starts_inside} AND NOT {ends_inside}"))
         others = steps.where(f"NOT {starts_inside}")
         bypassing = others.where(f"NOT {ends_inside}").union(_continued(others.where(ends_inside), leaving))
-        steps = scratch_table(leaving.union(bypassing.groupBy(*_STEP).agg(*named(share="sum(share)"))))
+        steps = state.save(leaving.union(bypassing.groupBy(*_STEP).agg(*named(share="sum(share)"))))
 
     chances = steps.groupBy(*_STAGE).agg(
         *named(

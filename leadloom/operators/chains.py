@@ -15,7 +15,7 @@ from leadloom.functions.sql import named
 from leadloom.operators.groups import Groups, by_group, following, position, previous, running_min, running_sum
 from leadloom.operators.versions import greatest_rows
 from leadloom.schemas import LONG
-from leadloom.session import checkpoint, checkpoint_with, scratch_table
+from leadloom.session import LoopState, checkpoint, checkpoint_with
 from leadloom.sources.pages import open_pages
 
 REQUEST = ["project_id", "feed", "request_id"]
@@ -101,12 +101,13 @@ def _reachable(links: DataFrame) -> DataFrame:
     """The offsets on each chain, by pointer doubling: pass n adds the steps from 2^(n-1) up to 2^n."""
     page = [*REQUEST, "page_start"]
     leaps = links.where("next > page_start").select(*page, "next")
-    reached = links.where("page_start = 0").select(*page)
-    while True:
-        leaps = scratch_table(leaps)
-        further = leaps.join(reached, page, "left_semi").selectExpr(*REQUEST, "next AS page_start")
-        if further.isEmpty():
-            return reached
-        reached = scratch_table(reached.unionByName(further))
-        onward = leaps.selectExpr(*REQUEST, "page_start AS next", "next AS beyond")
-        leaps = leaps.join(onward, [*REQUEST, "next"]).selectExpr(*page, "beyond AS next")
+    reached, found = links.where("page_start = 0").select(*page), LoopState()
+    with LoopState() as doubled:
+        while True:
+            leaps = doubled.save(leaps)
+            further = leaps.join(reached, page, "left_semi").selectExpr(*REQUEST, "next AS page_start")
+            if further.isEmpty():
+                return reached
+            reached = found.save(reached.unionByName(further))
+            onward = leaps.selectExpr(*REQUEST, "page_start AS next", "next AS beyond")
+            leaps = leaps.join(onward, [*REQUEST, "next"]).selectExpr(*page, "beyond AS next")

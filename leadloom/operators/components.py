@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import named
 from leadloom.operators.joins import join_on_equal
-from leadloom.session import scratch_table, shipped
+from leadloom.session import LoopState, scratch_table, shipped
 
 
 def smallest_connected(edges: DataFrame, within: Sequence[str] = (), edges_per_task: int = 2_000_000) -> DataFrame:
@@ -31,16 +31,18 @@ def smallest_connected(edges: DataFrame, within: Sequence[str] = (), edges_per_t
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_contracted(portion, within) for portion in _portions(batches, edges_per_task))
 
-    edges, settled = edges.select(*within, "id", "lower_id"), []
-    while True:
-        edges = scratch_table(_gathered(edges, within, edges_per_task).mapInPandas(shipped(contract), edges.schema))
-        unsettled = scratch_table(_inner_nodes(edges, within).selectExpr(*within, "true AS unsettled").distinct())
-        if unsettled.isEmpty():
-            return reduce(DataFrame.union, [*settled, edges])
-        if within:
-            settled.append(edges.join(unsettled, within, "left_anti"))
-            edges = edges.join(unsettled, within, "left_semi")
-        edges = _small_star(_large_star(edges, within), within)
+    edges, settled, contracted = edges.select(*within, "id", "lower_id"), [], LoopState()
+    with LoopState() as counted, LoopState() as pending:
+        while True:
+            gathered = _gathered(edges, within, edges_per_task, counted)
+            edges = contracted.save(gathered.mapInPandas(shipped(contract), edges.schema))
+            unsettled = pending.save(_inner_nodes(edges, within).selectExpr(*within, "true AS unsettled").distinct())
+            if unsettled.isEmpty():
+                return reduce(DataFrame.union, [*settled, edges])
+            if within:
+                settled.append(scratch_table(edges.join(unsettled, within, "left_anti")))
+                edges = edges.join(unsettled, within, "left_semi")
+            edges = _small_star(_large_star(edges, within), within)
 
 
 def lowest_roots(ends: np.ndarray, nodes: int) -> np.ndarray:
@@ -57,11 +59,11 @@ def lowest_roots(ends: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
-def _gathered(edges: DataFrame, within: list[str], edges_per_task: int) -> DataFrame:
+def _gathered(edges: DataFrame, within: list[str], edges_per_task: int, counted: LoopState) -> DataFrame:
     """Give each task as many edges of one graph as it may hold, so that it has much to contract."""
     if within:
         return edges.hint("rebalance", *within)
-    stored = scratch_table(edges)
+    stored = counted.save(edges)
     return stored.coalesce(max(math.ceil(stored.count() / edges_per_task), 1))
 
 

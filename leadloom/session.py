@@ -112,14 +112,44 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """``checkpoint`` for the state of a loop, as Parquet files in the shared folder.
+    """``checkpoint`` for rows that are joined again and again, as Parquet files in the shared folder.
 
     A checkpoint inherits its plan's size estimate. Every self-join squares that number, until after
     some passes Spark spends its time on the digits. Files start again from their real size.
     """
-    path = f"{shared_folder(rows.sparkSession)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return LoopState().save(rows)
+
+
+class LoopState:
+    """A ``scratch_table`` that each pass of a loop writes anew, so that a loop of any length stores only two.
+
+    Used in a ``with`` block, it also removes its last table at the end. It removes only folders that it made.
+    """
+
+    def __init__(self) -> None:
+        self._written: tuple[SparkSession, str] | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and then remove the table saved before, which nothing but ``rows`` may still need."""
+        spark = rows.sparkSession
+        path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        self._remove_written()
+        self._written = spark, path
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "LoopState":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove_written()
+
+    def _remove_written(self) -> None:
+        if self._written:
+            spark, path = self._written
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written = None
 
 
 def checkpoint_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
