@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named, one_of, struct
 from leadloom.operators.joins import join_on_equal
-from leadloom.session import checkpoint, shuffle_partitions
+from leadloom.session import checkpoint, checkpoint_with, shuffle_partitions
 
 # The session setting for the size below which no group is worth splitting, and its default.
 MIN_HOT_ROWS = "spark.leadloom.minHotGroupRows"
@@ -24,6 +24,9 @@ _DEFAULT_MIN_HOT_ROWS = 100_000
 # How many rows the sample is expected to hold of the smallest group that can be hot.
 _SAMPLED_ROWS = 100
 
+# The summaries of chunks are broadcast up to this size, measured as JSON, and shuffled beyond it.
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class WindowFunction:
@@ -148,10 +151,15 @@ class HotGroups(Groups):
             across.append(f"{function.across.format(summary=carried, **outside)} AS {carried}")
             values.append(f"{function.value(inside, carried)} AS {name}")
 
-        # One row per chunk and hot group in it: at most twice the number of shuffle partitions.
-        corrections = chunks.groupBy(*chunk_keys).agg(*named(**summaries)).selectExpr(*chunk_keys, *across)
-        one_per_task = chunks.repartitionById(shuffle_partitions(rows.sparkSession), "_chunk")
-        return join_on_equal(one_per_task, F.broadcast(corrections), chunk_keys).selectExpr(*rows.columns, *values)
+        # At most two rows per shuffle partition, but each may carry a whole neighbouring row.
+        corrections, measured = checkpoint_with(
+            chunks.groupBy(*chunk_keys).agg(*named(**summaries)).selectExpr(*chunk_keys, *across),
+            size="coalesce(sum(octet_length(to_json(struct(*)))), 0)",
+        )
+        if measured["size"] <= MAX_BROADCAST_BYTES:
+            chunks = chunks.repartitionById(shuffle_partitions(rows.sparkSession), "_chunk")
+            corrections = F.broadcast(corrections)
+        return join_on_equal(chunks, corrections, chunk_keys).selectExpr(*rows.columns, *values)
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -15,7 +15,18 @@ from leadloom.operators.incremental import ad_slices, daily_slices, in_load_orde
 from leadloom.operators.medians import median_seconds
 from leadloom.operators.star import ad_dimension, marketing_fact
 from leadloom.reports.people import earlier_namesakes
-from tests.helpers import AD_ACCOUNT, frame, in_order, page, rows_of
+from tests.helpers import AD_ACCOUNT, frame, in_order, page, plan_of, rows_of
+
+
+@pytest.mark.parametrize("max_bytes", [100, groups.MAX_BROADCAST_BYTES])
+def test_wide_summaries_of_a_hot_group_are_not_broadcast(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", max_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(50).selectExpr("'hot' AS key", "id", "repeat('x', int(id) * 10) AS text")
+    scanned = groups.HotGroups(["key"]).scan(rows, ["id"], before=groups.previous("text"))
+    assert ("BroadcastExchange" in plan_of(scanned)) == (max_bytes > 100)
+    assert rows_of(scanned, "id", "length(before)") == [(0, None), *((n + 1, n * 10) for n in range(49))]
 
 
 @pytest.mark.parametrize("is_split", [False, True])
