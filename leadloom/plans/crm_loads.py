@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom import feeds, schemas
 from leadloom.feeds import Feed
 from leadloom.functions import json
-from leadloom.functions.sql import filled, literal, one_of
+from leadloom.functions.sql import filled, literal, named, one_of
 from leadloom.operators.incremental import crm_marks, in_load_order
 from leadloom.operators.joins import join_on_equal
 from leadloom.operators.tasks import TASK_KEY, never_closed
 from leadloom.plans.crm_tables import rebuild
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
-from leadloom.session import concurrently
+from leadloom.session import checkpoint, concurrently
 from leadloom.sinks.tables import Table
 from leadloom.sources.crm_records import columns, crm_records, task_change_records, unpivot_record
 from leadloom.sources.pages import Field, well_formed
@@ -52,13 +52,11 @@ def landed_pages(run: Run, *wanted: Feed) -> DataFrame:
 
 def staged_changes(run: Run, wanted: Sequence[Feed]) -> DataFrame:
     """The ``project_id``, ``feed`` and ``change_time`` of every staged row of some delta feeds."""
-    changes = (
-        run.read(feed.table).selectExpr(
-            "project_id", f"{literal(feed.name)} AS feed", f"{feed.change_time} AS change_time"
-        )
-        for feed in wanted
-    )
-    return reduce(DataFrame.union, changes)
+    return reduce(DataFrame.union, (_changes(run.read(feed.table), feed) for feed in wanted))
+
+
+def _changes(staged: DataFrame, feed: Feed) -> DataFrame:
+    return staged.selectExpr("project_id", f"{literal(feed.name)} AS feed", f"{feed.change_time} AS change_time")
 
 
 def load_label(run: Run, spec: TableSpec) -> str:
@@ -86,9 +84,13 @@ def load_delta(run: Run, feed: Feed) -> Table:
     accounts = run.read(schemas.CRM_ACCOUNTS)
 
     def shape(records: DataFrame) -> DataFrame:
+        staged = run.read(feed.table)
         if "ingest_seq" in feed.table.columns:
-            records = in_load_order(records, run.read(feed.table))
-        marks = crm_marks(enabled_feeds(accounts, [feed]), staged_changes(run, [feed])).select("project_id", "mark")
+            # The marks and the end of the sequence both come from this one scan.
+            newest = {column: f"max({column})" for column in (feed.change_time, "ingest_seq")}
+            staged = checkpoint(staged.groupBy("project_id").agg(*named(**newest)))
+            records = in_load_order(records, staged)
+        marks = crm_marks(enabled_feeds(accounts, [feed]), _changes(staged, feed)).select("project_id", "mark")
         changed = records.join(broadcast_with_registry(marks, accounts), "project_id").where(
             f"{feed.change_time} BETWEEN mark AND {literal(run.cutoff)}"
         )

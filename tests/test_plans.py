@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadloom import feeds, schemas
+from leadloom.jobs import all_jobs
 from leadloom.operators import joins
 from leadloom.operators.groups import hot_groups
 from leadloom.operators.versions import latest_versions
@@ -38,6 +40,20 @@ def test_deduplication_sums_and_windows_share_one_shuffle(spark, awkward_dir, jo
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(job(spark, awkward_dir)))) == 1
 
 
+@pytest.mark.parametrize("name", ["deals_delta_load", "deals_rebuild", "search_history_refresh", "social_star_build"])
+def test_what_a_job_writes_is_computed_without_all_pairs_or_python(spark, awkward_dir, monkeypatch, name):
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows) -> None:
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    all_jobs()[name](spark, awkward_dir)
+    assert plans
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
+
+
 def test_a_key_with_a_third_of_the_rows_is_found_from_a_sample(spark):
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, NULL, id % 40) AS key")
     assert hot_groups(rows, ["key"]) == [spark.sql("SELECT xxhash64(bigint(NULL))").first()[0]]
