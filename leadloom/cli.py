@@ -55,8 +55,8 @@ def _list_outputs(spark: SparkSession, output: str) -> None:
     """Print the folders that make up each table or export now, and those that are no longer needed."""
     for name in sorted(Location(spark, output).names()):
         folder = OutputFolder(spark, f"{output}/{name}")
-        for commit in folder.current():
-            print(name, "current", commit.path, sep="\t")
+        for path in folder.current_paths():
+            print(name, "current", path, sep="\t")
         for path in folder.superseded():
             print(name, "superseded", path, sep="\t")
 

@@ -128,7 +128,7 @@ class Platform:
 
     @property
     def history(self) -> TableSpec:
-        return TableSpec(f"ad_history_{self.name}", schemas.AD_HISTORY.columns)
+        return TableSpec(f"ad_history_{self.name}", schemas.AD_HISTORY.columns, by_month_of="date")
 
     @property
     def columns(self) -> Schema:

@@ -54,21 +54,34 @@ def extended_history(kept: DataFrame, added: DataFrame) -> DataFrame:
     return distinct_ad_days(kept.selectExpr(*columns).union(added.selectExpr(*columns)))
 
 
+def history_ends(history: DataFrame) -> DataFrame:
+    """Each account's last ``date`` and last ``ingest_seq``: all that a refresh needs to know of its older days."""
+    return history.groupBy(*AD_ACCOUNT).agg(*named(date="max(date)", ingest_seq="max(ingest_seq)"))
+
+
+def changed_days(marks: DataFrame, records: DataFrame, today: date) -> DataFrame:
+    """The ``date`` of everything that ``refreshed_history`` gives up or adds."""
+    marks = broadcast_if_small(marks)
+    added = _from_mark(well_formed(records), marks, today)
+    return refetched_days(marks, records).select("date").union(added.select("date"))
+
+
+def _from_mark(records: DataFrame, marks: DataFrame, today: date) -> DataFrame:
+    return records.join(marks, list(AD_ACCOUNT)).where(f"date BETWEEN mark AND {literal(today)}")
+
+
 def refreshed_history(
-    history: DataFrame, marks: DataFrame, records: DataFrame, today: date, is_distinct: bool
+    history: DataFrame, ends: DataFrame, marks: DataFrame, records: DataFrame, today: date, is_distinct: bool
 ) -> DataFrame:
     """The history without its refetched days, and with the marked accounts' records from their mark to today.
 
-    A new row can only repeat a stored one of its account's last day. If the history ``is_distinct``
-    already, all other days therefore pass through without a shuffle.
+    ``history`` need only hold the ``changed_days``, since new rows are numbered from the ``history_ends`` of
+    all of it. A new row can only repeat a stored one of its account's last day. If the history ``is_distinct``
+    already, all other days therefore pass through without being compared.
     """
     account_day = [*AD_ACCOUNT, "date"]
     marks = broadcast_if_small(marks)
-    added = (
-        in_load_order(well_formed(records), history)
-        .join(marks, list(AD_ACCOUNT))
-        .where(f"date BETWEEN mark AND {literal(today)}")
-    )
+    added = _from_mark(in_load_order(well_formed(records), ends), marks, today)
     refetched = broadcast_if_small(refetched_days(marks, records), no_more_than=marks)
     kept = history.join(refetched, account_day, "left_anti")
     if not is_distinct:

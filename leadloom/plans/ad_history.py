@@ -36,23 +36,34 @@ def refresh_history(run: Run, platform: Platform, keep_stray_measures: bool = Fa
     """Replace each registered account's last stored day by its refetch, add later days and drop repeats.
 
     Returns the stored history. The step is done once per run time, so a restart cannot trim twice. Of several
-    fetches since the last refresh, the newest counts, as it asked for the same days again.
+    fetches since the last refresh, the newest counts, as it asked for the same days again. The first refresh
+    stores the whole history; later ones rewrite only the months in which a day changes.
     """
     table, label = run.table(platform.history), run.label(f"refresh-{platform.name}")
     if table.holds(label):
         return table.read()
     accounts, history = run.ad_accounts(), run.read_ad_history(platform)
-    if not keep_stray_measures:
-        history = _own_measures(history, platform)
     pages = registered_ad_pages(run.unloaded_pages(schemas.AD_PAGES, table, label, newest_only=True), accounts)
     records = ad_records(pages, platform, context=[*CONTEXT, "slice_start", "slice_end"])
-    marks = ad_marks(registered_ad_accounts(accounts), history).select(*AD_ACCOUNT, "mark")
+
+    def find_marks() -> tuple[DataFrame, DataFrame]:
+        ends = checkpoint(ad_history.history_ends(history))
+        return ends, checkpoint(ad_marks(registered_ad_accounts(accounts), ends).select(*AD_ACCOUNT, "mark"))
+
     with cached(records):
-        marks, _ = concurrently(run.spark, partial(checkpoint, marks), partial(run.quarantine, records, label))
+        (ends, marks), _ = concurrently(run.spark, find_marks, partial(run.quarantine, records, label))
         if run.folder(schemas.AD_PAGES.name).commits():
             records = records.join(ad_history.held_pages(pages), "page_id", "left_anti")
-        is_distinct = bool(table.folder.commits())
-        table.replace(ad_history.refreshed_history(history, marks, records, run.today, is_distinct), label)
+
+        def refreshed(stored: DataFrame) -> DataFrame:
+            own = stored if keep_stray_measures else _own_measures(stored, platform)
+            return ad_history.refreshed_history(own, ends, marks, records, run.today, bool(table.folder.commits()))
+
+        if table.folder.partitions():
+            months = table.months_of(ad_history.changed_days(marks, records, run.today))
+            table.replace_months(refreshed(table.read_months(months)), months, label)
+        else:
+            table.replace(refreshed(history), label)
     return table.read()
 
 

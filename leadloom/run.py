@@ -16,7 +16,7 @@ from leadloom.schemas import TableSpec
 from leadloom.session import apply_defaults, cached, shared_folder
 from leadloom.settings import DEFAULT_RUN_TIME, SETTLING_TIME
 from leadloom.sinks.folders import OutputFolder
-from leadloom.sinks.tables import Table
+from leadloom.sinks.tables import MonthlyTable, Table
 from leadloom.sources.inputs import read_input
 
 
@@ -142,8 +142,8 @@ class Run:
             yield records
 
     def _table(self, spec: TableSpec) -> Table:
-        path = f"{self.output}/{spec.name}"
-        return Table(self.spark, path, spec, lambda: self._input(spec))
+        kind = MonthlyTable if spec.by_month_of else Table
+        return kind(self.spark, f"{self.output}/{spec.name}", spec, lambda: self._input(spec))
 
     def _input(self, spec: TableSpec) -> DataFrame:
         is_absent = spec.starts_from in self.without_inputs

@@ -30,12 +30,16 @@ def without(schema: Schema, *names: str) -> Schema:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table: its folder below the output root, and the input whose rows it starts with, if any."""
+    """A table: its folder below the output root, and the input whose rows it starts with, if any.
+
+    With ``by_month_of``, the name of a date column, it has a folder per month that can be replaced on its own.
+    """
 
     name: str
     columns: Schema
     partition_by: tuple[str, ...] = ()
     starts_from: str | None = None
+    by_month_of: str | None = None
 
 
 def _input(name: str, columns: Schema) -> TableSpec:

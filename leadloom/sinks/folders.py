@@ -14,9 +14,11 @@ from pyspark.sql import SparkSession
 
 APPEND = "append"
 REPLACE = "replace"
+# A patch replaces just the partition folders, such as ``month=202306``, that it has.
+PATCH = "patch"
 
 _LABEL = r"[\w.-]+"
-_MARKER = re.compile(rf"(?P<number>\d+)-(?P<mode>{APPEND}|{REPLACE})-(?P<label>{_LABEL})-[0-9a-f]{{8}}")
+_MARKER = re.compile(rf"(?P<number>\d+)-(?P<mode>{APPEND}|{REPLACE}|{PATCH})-(?P<label>{_LABEL})-[0-9a-f]{{8}}")
 
 
 class Location:
@@ -67,7 +69,7 @@ class Commit(NamedTuple):
 
 
 class OutputFolder:
-    """The finished writes below one path. Appends may overlap each other, but nothing may overlap a replacement."""
+    """The finished writes below one path. Only appends may run at the same time as each other."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -84,15 +86,31 @@ class OutputFolder:
         )
 
     def current(self) -> list[Commit]:
-        """The writes that make up the content: the last replacement and the appends since."""
+        """The writes that make up the content: the last replacement and all since."""
         commits = self.commits()
         start = max((index for index, commit in enumerate(commits) if commit.mode == REPLACE), default=0)
         return commits[start:]
 
+    def partitions(self) -> dict[str, list[str]]:
+        """The folders that make up each partition, by its folder name."""
+        found = {}
+        for commit in self.current():
+            for name, path in self._partitions_of(commit).items():
+                found[name] = [path] if commit.mode == PATCH else [*found.get(name, []), path]
+        return found
+
+    def current_paths(self) -> list[str]:
+        """The folders that make up the content: those of whole writes, or of partitions once it is patched."""
+        current = self.current()
+        if any(commit.mode == PATCH for commit in current):
+            return sorted(path for paths in self.partitions().values() for path in paths)
+        return [commit.path for commit in current]
+
     def superseded(self) -> list[str]:
         """The folders of replaced content, which a retention policy may clear."""
-        commits, current = self.commits(), set(self.current())
-        return [commit.path for commit in commits if commit not in current]
+        commits, current, in_use = self.commits(), self.current(), set(self.current_paths())
+        patched = (path for each in current if each.path not in in_use for path in self._partitions_of(each).values())
+        return [commit.path for commit in commits if commit not in current] + sorted(set(patched) - in_use)
 
     @contextmanager
     def writing(self, label: str, mode: str = REPLACE) -> Iterator[str]:
@@ -102,7 +120,7 @@ class OutputFolder:
         earlier = set(self.commits())
         name = f"{len(earlier) + 1:08d}-{mode}-{label}-{uuid.uuid4().hex[:8]}"
         yield self._folder(name)
-        if any(REPLACE in (mode, commit.mode) for commit in set(self.commits()) - earlier):
+        if any({mode, commit.mode} != {APPEND} for commit in set(self.commits()) - earlier):
             raise RuntimeError(f"another job wrote to {self.path} during {label}; one would hide the other's rows")
         Location(self.spark, f"{self.path}/_commits/{name}").make_file()
 
@@ -111,5 +129,8 @@ class OutputFolder:
         with self.writing(label, APPEND):
             pass
 
+    def _partitions_of(self, commit: Commit) -> dict[str, str]:
+        return {name: f"{commit.path}/{name}" for name in Location(self.spark, commit.path).names() if "=" in name}
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/commit={name}"

@@ -1,13 +1,13 @@
 """Parquet tables that are appended to exactly once and replaced in one step."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.schemas import TableSpec
 from leadloom.sinks.files import read_parquet, write_parquet
-from leadloom.sinks.folders import APPEND, REPLACE, Commit, Location, OutputFolder
+from leadloom.sinks.folders import APPEND, PATCH, REPLACE, Commit, Location, OutputFolder
 
 
 class Table:
@@ -55,15 +55,59 @@ class Table:
         self._write(rows, label, REPLACE, order_by)
 
     def _read(self, commits: list[Commit]) -> DataFrame:
-        if not commits:
+        return self._read_folders([commit.path for commit in commits])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self._initial().where("false")
-        folders = [commit.path for commit in commits]
         return read_parquet(self.spark, self.folder.path, self.spec.columns, self.spec.partition_by, folders)
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
+
     def _write(self, rows: DataFrame, label: str, mode: str, order_by: str | None = None) -> None:
-        declared = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
         with self.folder.writing(label, mode) as path:
-            write_parquet(declared, path, self.spec.partition_by, order_by)
+            write_parquet(self._declared(rows), path, self.spec.partition_by, order_by)
+
+
+class MonthlyTable(Table):
+    """A table with a folder per month, so that a change to some days leaves the other months' files alone.
+
+    A month is a number such as 202306, and 0 for the rows without a date.
+    """
+
+    def read(self) -> DataFrame:
+        return self._read_folders(self.folder.current_paths())
+
+    def months_of(self, rows: DataFrame) -> list[int]:
+        """The months in which ``rows`` would be stored."""
+        return sorted(rows.selectExpr(f"collect_set({self._month})").first()[0])
+
+    def read_months(self, months: Collection[int]) -> DataFrame:
+        partitions = self.folder.partitions()
+        return self._read_folders([path for month in months for path in partitions.get(f"month={month}", [])])
+
+    def replace_months(self, rows: DataFrame, months: Collection[int], label: str) -> None:
+        """Make ``rows`` the content of those months, in one step. A month that gets no row is emptied."""
+        with self.folder.writing(label, PATCH) as path:
+            self._write_months(rows, path)
+            wanted = {f"month={month}" for month in months}
+            if others := {name for name in Location(self.spark, path).names() if "=" in name} - wanted:
+                raise ValueError(f"{label} has rows outside the months that it replaces: {sorted(others)}")
+            for name in wanted:
+                Location(self.spark, f"{path}/{name}").make_folder()
+
+    @property
+    def _month(self) -> str:
+        return f"coalesce(year({self.spec.by_month_of}) * 100 + month({self.spec.by_month_of}), 0)"
+
+    def _write(self, rows: DataFrame, label: str, mode: str, order_by: str | None = None) -> None:
+        with self.folder.writing(label, mode) as path:
+            self._write_months(rows, path, order_by)
+
+    def _write_months(self, rows: DataFrame, path: str, order_by: str | None = None) -> None:
+        dated = self._declared(rows).selectExpr("*", f"{self._month} AS month")
+        write_parquet(dated, path, ["month", *self.spec.partition_by], order_by)
 
 
 class KeyedTable:

@@ -67,6 +67,29 @@ def test_each_refresh_replaces_only_a_refetched_last_day_and_keeps_the_order(spa
     assert refresh(5, repeat_outside_its_slice) == [(1, 1, 10), (1, 2, 9), (1, 3, 6), (1, 5, 1)]
 
 
+def test_a_later_refresh_rewrites_only_the_months_that_change(spark, tmp_path, monkeypatch):
+    days = [None, *(date(2022, month, 1) for month in range(1, 13)), date(2023, 6, 1)]
+    # The rows were stored newest first, so the end of the sequence lies in a month that is not rewritten.
+    history = [AD_ACCOUNT | {"ingest_seq": 100 - n, "ad_id": 5, "date": day} for n, day in enumerate(days)]
+
+    def refresh(day: int, *pages: dict) -> list[tuple]:
+        inputs = write_inputs(tmp_path / str(day), ad_accounts=REGISTRY, ad_history=history, ad_pages=list(pages))
+        social_history_refresh(spark, inputs, output=tmp_path, run_time=datetime(2023, 6, day))
+        rows = rows_of(Run(spark, inputs, tmp_path).read_ad_history(), "ingest_seq", "date", "spend")
+        return [row[1:] for row in rows]
+
+    refresh(2, ad_page(1, report((1, 3), (2, 4))))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at_commit(patch, "ad_history_social")
+        refresh(3, ad_page(2, report((2, 5), (3, 6))))
+    june = [(date(2023, 6, day), spend) for day, spend in ((1, 3), (2, 5), (3, 6))]
+    expected = [(day, None) for day in reversed(days[:-1])] + june
+    assert refresh(3, ad_page(2, report((2, 5), (3, 6)))) == expected
+    assert refresh(4) == expected
+    commits = Run(spark, tmp_path, tmp_path).folder("ad_history_social").commits()
+    assert [len(list(Path(commit.path).glob("month=*"))) for commit in commits] == [14, 1, 0]
+
+
 def test_a_star_leaves_the_other_platform_alone(spark, awkward_dir, tmp_path):
     social = social_star_build(spark, awkward_dir, output=tmp_path)
     before = rows_of(social), sorted((tmp_path / "ad_star_social").rglob("*"))

@@ -1,14 +1,16 @@
 import csv
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from leadloom.functions.sql import named
 from leadloom.run import Run
-from leadloom.schemas import BY_PROJECT, LONG, TEXT, TIME, TableSpec
+from leadloom.schemas import BY_PROJECT, DATE, LONG, TEXT, TIME, TableSpec
+from leadloom.session import LoopState, shared_folder
 from leadloom.sinks.files import read_csv, write_csv
+from leadloom.sinks.folders import Location
 from leadloom.sinks.tables import KeyedTable
 from tests.helpers import Stopped, frame, rows_of, stop_at_commit
 
@@ -85,3 +87,31 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
             lines += csv.DictReader(file, delimiter=";")
     assert {int(line["n"]): line["last"] for line in lines} == dict(enumerate([*texts, ""]))
     assert {line["time"] for line in lines} == {"2023-03-12T02:30:00"}
+
+
+def test_months_are_replaced_or_emptied_on_their_own(spark, tmp_path):
+    spec = TableSpec("days", {"day": DATE, "n": LONG}, by_month_of="day")
+    table = Run(spark, tmp_path, tmp_path / "a, b").table(spec)
+    april, may, june = (date(2023, month, 1) for month in (4, 5, 6))
+    table.replace(frame(spark, spec.columns, [(None, 0), (april, 1), (may, 2), (june, 3)]), "all")
+    assert rows_of(table.read_months([0, 202305, 202307])) == [(None, 0), (may, 2)]
+
+    table.replace_months(frame(spark, spec.columns, [(june, 4)]), [202305, 202306], "some")
+    with pytest.raises(ValueError, match="month=202304"):
+        table.replace_months(frame(spark, spec.columns, [(april, 5)]), [202306], "stray")
+    assert rows_of(table.read()) == [(None, 0), (april, 1), (june, 4)]
+    first = table.folder.commits()[0].path
+    assert table.folder.superseded() == [f"{first}/month=202305", f"{first}/month=202306"]
+
+
+def test_a_loop_stores_only_its_last_pass_and_keeps_that_if_the_next_fails(spark):
+    folder = Location(spark, shared_folder(spark))
+    before, rows = set(folder.names()), spark.range(2)
+    with LoopState() as state:
+        for _ in range(3):
+            rows = state.save(rows.selectExpr("id + 1 AS id"))
+        (last,) = set(folder.names()) - before
+        with pytest.raises(Exception, match="stopped"):
+            state.save(rows.where("assert_true(id < 0, 'stopped') IS NULL"))
+        assert rows_of(rows) == [(3,), (4,)]
+    assert last not in folder.names()
