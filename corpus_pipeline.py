@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.llm import exact_dedup, jaccard, jobs, mixing, packing, quality
-from leadloom.session import apply_defaults, build_session, scratch_table
+from leadloom.session import LoopState, apply_defaults, build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    rows = jobs.read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A result is removed once the next is written, so at most two copies of the corpus are stored.
+    """
+    rows, state = jobs.read_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        rows = scratch_table(stage(spark, rows, sf_dir))
+        rows = state.save(stage(spark, rows, sf_dir))
     return rows
 
 

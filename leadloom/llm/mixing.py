@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.sql import literal, named
 from leadloom.operators.joins import broadcast_if_small
-from leadloom.session import scratch_table
+from leadloom.session import LoopState, scratch_table
 
 # Lower-case strings that suggest a topic, for corpora that carry no topic of their own.
 TOPIC_CUES = {
@@ -88,13 +88,14 @@ def raked_rates(
     for margin, value in zip(margins, values):
         targets = _targets(cells, margin, value, budget * tokens)
         fitted = fitted.join(targets, F.expr(f"{value} <=> value"), "left").drop("value")
-    fitted = scratch_table(fitted)
+    state = LoopState()
+    fitted = state.save(fitted)
     for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_JOB)):
         fitted = fitted.coalesce(tasks).withColumn("earlier_rate", F.col("rate"))
         for value in values * _SWEEPS_PER_JOB:
             scaled = f"rate * coalesce(try_divide({value}_target, {sampled(value)}), 1)"
             fitted = fitted.withColumn("rate", F.expr(f"least({scaled}, {float(max_epochs)}D)"))
-        fitted = scratch_table(fitted)
+        fitted = state.save(fitted)
         moved = fitted.agg(*named(moved="coalesce(sum(tokens * abs(rate - earlier_rate)), 0)")).first().moved
         if moved <= tolerance * budget * tokens:
             break

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from leadloom.functions.sql import literal, named
 from leadloom.llm import urls
 from leadloom.operators.joins import join_on_equal
-from leadloom.session import scratch_table
+from leadloom.session import LoopState, scratch_table
 
 # Words in a host's name that mark gambling, adult, pharmacy, spam and advertising sites.
 SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "xxx")
@@ -120,12 +120,12 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = DEF
     scores = start = scratch_table(sides.where("score > 0").select(*node, "score"))
 
     steps = math.log(propagation.tolerance) / math.log(propagation.damping)
-    total = _total(start)
+    total, state = _total(start), LoopState()
     for _ in range(math.ceil(steps / _STEPS_PER_JOB)):
         for _ in range(_STEPS_PER_JOB):
             passed = join_on_equal(flows, scores, node).selectExpr("is_trust", "receiver", "score * share")
             scores = start.union(passed).groupBy(*node).agg(*named(score="sum(score)"))
-        scores = scratch_table(scores)
+        scores = state.save(scores)
         # Scores only grow, and each job adds at most a fixed part of what the one before added.
         earlier, total, decay = total, _total(scores), propagation.damping**_STEPS_PER_JOB
         if (total - earlier) * decay / (1 - decay) <= propagation.tolerance * total:
