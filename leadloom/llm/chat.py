@@ -147,31 +147,3 @@ def read_chats(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> D
         f"array_join(transform(loss_spans, span -> {masked}), '') AS loss_text",
         "CAST(length(text) AS BIGINT) AS formatted_chars",
     )
-
-
-def chat_digests(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Audit formatted conversations by what can be read back from them, one row per ``conv_id``.
-
-    ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` all text
-    under the loss mask. SHA-256 is sequential, so this gathers each conversation's parts.
-    """
-    parts = read_chats(chats, template).selectExpr(
-        "conv_id",
-        "size(turns) AS n_turns",
-        "formatted_chars",
-        r"""struct(
-            part IS NULL, part, loss_text,
-            array_join(transform(turns, each -> concat(each.role, '\n', each.text, '\n')), '') AS transcript
-        ) AS part""",
-    )
-    whole = parts.groupBy("conv_id").agg(
-        *named(n_turns="sum(n_turns)", formatted_chars="sum(formatted_chars)", parts="sort_array(collect_list(part))")
-    )
-    return whole.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(parts.transcript, ''), 256) AS turns_sha256",
-        "CAST(length(array_join(parts.loss_text, '')) AS BIGINT) AS loss_chars",
-        "sha2(array_join(parts.loss_text, ''), 256) AS loss_sha256",
-        "formatted_chars",
-    )

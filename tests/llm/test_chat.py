@@ -5,7 +5,8 @@ from hashlib import sha256
 
 import pytest
 
-from leadloom.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, chat_digests, format_chats, read_chats
+from leadloom.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_chats, read_chats
+from leadloom.llm.chat_audit import chat_digests
 from tests.helpers import plan_of, rows_of
 from tests.llm.helpers import table
 
@@ -72,3 +73,17 @@ def test_no_turns_give_no_chats(spark):
 def test_a_template_that_could_not_be_escaped_is_refused(reserved):
     with pytest.raises(ValueError, match="could overlap"):
         ChatTemplate(reserved=(reserved,))
+
+
+def test_a_long_conversation_is_hashed_in_order_across_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    # An assistant that counts, and whose last turn has no number.
+    turns = session.range(200).selectExpr(
+        "1 AS conv_id", "nullif(id, 199) AS turn", "'assistant' AS role", "concat('é', id) AS text"
+    )
+    said = "".join(f"é{number}" for number in range(200))
+    digests = chat_digests(format_chats(turns, turns_per_part=7))
+    assert rows_of(digests, "n_turns", "loss_chars", "loss_sha256") == [
+        (200, len(said), sha256(said.encode()).hexdigest())
+    ]
