@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches that a task works on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,6 +18,22 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = 8 << 20) -> Ite
             yield batch.slice(start, end - start)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``keys``, which are never null, into one batch per group.
+
+    Where groups are many and small, that costs far less than having Spark send each to Python on its own.
+    """
+    held = []
+    for arrived in filter(len, batches):
+        batch = pa.concat_batches([*held, arrived])
+        changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+        starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist()]
+        for start, end in pairwise(starts):
+            yield batch.slice(start, end - start)
+        held = [batch.slice(starts[-1])]
+    yield from held
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     is_new = np.ones(len(values), bool)

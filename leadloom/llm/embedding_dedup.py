@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named
-from leadloom.llm.batches import as_lists, flat, run_starts, scrambled, spelled
+from leadloom.llm.batches import as_lists, flat, run_starts, scrambled, sorted_groups, spelled
 from leadloom.llm.rows import one_row_per_id
 from leadloom.operators.components import lowest_roots, smallest_connected
 from leadloom.operators.joins import join_on_equal
@@ -38,7 +38,7 @@ from leadloom.session import scratch_table, shipped
 _PLANES_PER_LEVEL = 8
 
 _SPACE = ["label", "dimensions"]
-_LEAF = [*_SPACE, "leaf"]
+_LEAF = ["leaf", *_SPACE]
 _TILE = [*_LEAF, "row_block", "column_block"]
 
 
@@ -104,13 +104,16 @@ def near_duplicate_vectors(vectors: DataFrame, forest: Forest = DEFAULT_FOREST)
     layouts = scratch_table(_layouts(crowds.join(cliques, "vec_id", "left"), forest))
     tiles = _tiles(_in_leaves(routed.drop("vector").join(cliques, "vec_id", "left")), layouts)
 
-    def screen(tile: pa.Table) -> pa.Table:
-        return _screened(tile, forest.threshold)
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, _TILE):
+            if len(close := _screened(tile, forest.threshold)):
+                yield tile.drop_columns(["code"]).take(close)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verified(tile, forest.threshold)
 
-    suspects = scratch_table(tiles.groupBy(*_TILE).applyInArrow(shipped(screen), tiles.drop("code").schema))
+    by_tile = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    suspects = scratch_table(by_tile.mapInArrow(shipped(screen), tiles.drop("code").schema))
     in_full = suspects.join(units, "vec_id").groupBy(*_TILE)
     compared = in_full.applyInArrow(shipped(verify), "vec_id BIGINT, n_links BIGINT, lower_id BIGINT")
     sizes = cliques.groupBy("clique").agg(*named(n_links="count(*) - 1", lower_id="min(vec_id)"))
@@ -241,17 +244,16 @@ def _tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _screened(tile: pa.Table, threshold: float) -> pa.Table:
-    """The rows whose codes are close enough for a link that counts in this tile.
+def _screened(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """The numbers of the rows whose codes are close enough for a link that counts in this tile.
 
     Rounding moves a code by at most half the diagonal of a unit cube, which bounds the angle that it turns by.
     """
-    codes = spelled(tile["code"].combine_chunks())[0].view(np.int8).reshape(len(tile), -1).astype(np.float64)
+    codes = spelled(tile["code"])[0].view(np.int8).reshape(len(tile), -1).astype(np.float64)
     lengths = np.linalg.norm(codes, axis=1, keepdims=True)
     sine = math.sqrt(codes.shape[1]) / 2 / lengths.min()
     widest = math.acos(threshold) + 2 * math.asin(min(sine, 1))
-    ends = _links(tile, codes / lengths, math.cos(min(widest, math.pi)) - 1e-9)
-    return tile.drop_columns(["code"]).take(np.unique(ends))
+    return np.unique(_links(tile, codes / lengths, math.cos(min(widest, math.pi)) - 1e-9))
 
 
 def _verified(tile: pa.Table, threshold: float) -> pa.Table:
@@ -262,7 +264,7 @@ def _verified(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"vec_id": ids, "n_links": counts, "lower_id": ids[roots]}).filter(counts > 0)
 
 
-def _links(tile: pa.Table, units: np.ndarray, threshold: float) -> np.ndarray:
+def _links(tile: pa.RecordBatch | pa.Table, units: np.ndarray, threshold: float) -> np.ndarray:
     """Both ends, as row numbers, of the pairs that count in this tile and whose ``units`` reach the threshold."""
     blocks = tile["block"].to_numpy()
     rows, columns = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("row_block", "column_block"))
@@ -277,7 +279,7 @@ def _links(tile: pa.Table, units: np.ndarray, threshold: float) -> np.ndarray:
     return np.stack([rows[linked_rows], columns[linked_columns]])
 
 
-def _unlink_counted(links: np.ndarray, rows: pa.Table, columns: pa.Table) -> None:
+def _unlink_counted(links: np.ndarray, rows: pa.RecordBatch | pa.Table, columns: pa.RecordBatch | pa.Table) -> None:
     """Clear the pairs that share a clique or an earlier leaf, since they count there."""
 
     def by_place(side: pa.Table) -> dict[tuple[str, int], list[int]]:
