@@ -18,6 +18,19 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = 8 << 20) -> Ite
             yield batch.slice(start, end - start)
 
 
+def pooled(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """Put small batches together, in order and uncut, until they have ``min_rows``. None that comes out is empty."""
+    held, rows = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        rows += len(batch)
+        if rows >= min_rows:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``keys``, which are never null, into one batch per group.
 

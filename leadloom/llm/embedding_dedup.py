@@ -5,12 +5,12 @@ plane spill into both children. The planes do not depend on the data, so a vecto
 shuffle, and the chance that a pair meets follows from its angle alone. Trees get as deep as a label's size and
 spread demand, and as many as the recall then needs.
 
-A vector travels to its many leaves as a code of one byte per component. The codes of a leaf are compared with
-an allowance for the worst rounding, which loses no link. Only the vectors that may have a partner there follow
-in full, and are verified in double precision.
+A vector is routed, and travels to its many leaves, as a code of one byte per component. The codes of a leaf are
+compared with an allowance for the worst rounding, which loses no link. Only the vectors that may have a partner
+there follow as they are stored, and are verified in double precision.
 
-Pairs are never listed. A pair counts in the first leaf that holds it, and a task passes on only each
-vector's number of links and its component.
+Pairs are never listed. A pair counts in the first leaf that holds it, which a task tells by routing the two
+codes again, and a task passes on only each vector's number of links and its component.
 """
 
 import math
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named
-from leadloom.llm.batches import as_lists, flat, run_starts, scrambled, sorted_groups, spelled
+from leadloom.llm.batches import as_lists, flat, pooled, scrambled, sorted_groups, spelled
 from leadloom.llm.rows import one_row_per_id
 from leadloom.operators.components import lowest_roots, smallest_connected
 from leadloom.operators.joins import join_on_equal
@@ -36,6 +36,11 @@ from leadloom.session import scratch_table, shipped
 
 # The nodes of a tree's level draw their hyperplanes from so many.
 _PLANES_PER_LEVEL = 8
+# A plane's components are whole multiples of one over this, so that every machine projects a code exactly alike.
+_PLANE_STEPS = 1024
+
+# The codes that have a partner are routed again about so many at a time.
+_REROUTED_ROWS = 4096
 
 _SPACE = ["label", "dimensions"]
 _LEAF = ["leaf", *_SPACE]
@@ -96,25 +101,29 @@ def near_duplicate_vectors(vectors: DataFrame, forest: Forest = DEFAULT_FOREST)
     label is null, or if it is null, zero or holds a null or non-finite number. Rows that share an id count
     once, as in ``one_row_per_id``, and rows without one are not listed.
     """
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector", "label")
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", "label")
     rows = one_row_per_id(typed.where("vec_id IS NOT NULL"), "vec_id")
     routed = scratch_table(_routed(_unit_vectors(rows), forest))
-    units, crowds = routed.select("vec_id", "vector"), scratch_table(_in_crowded_leaves(routed, forest))
-    cliques = scratch_table(_cliques(crowds.join(units, "vec_id"), forest))
+    crowds = scratch_table(_in_crowded_leaves(routed, forest))
+    crowded_units = _unit_vectors(rows.join(crowds, "vec_id", "left_semi")).select("vec_id", "vector")
+    cliques = scratch_table(_cliques(crowds.join(crowded_units, "vec_id"), forest))
     layouts = scratch_table(_layouts(crowds.join(cliques, "vec_id", "left"), forest))
-    tiles = _tiles(_in_leaves(routed.drop("vector").join(cliques, "vec_id", "left")), layouts)
+    members = routed.join(cliques, "vec_id", "left").selectExpr("*", "explode(leaves) AS leaf").drop("leaves")
+    tiles = _tiles(members, layouts)
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in sorted_groups(batches, _TILE):
-            if len(close := _screened(tile, forest.threshold)):
-                yield tile.drop_columns(["code"]).take(close)
+        close = (_with_partner(tile, forest.threshold) for tile in sorted_groups(batches, _TILE))
+        for batch in _alike(_alike(pooled(close, _REROUTED_ROWS), "dimensions"), "depth"):
+            rerouted = sorted_groups([_with_earlier_leaves(batch, forest)], _TILE)
+            yield pa.concat_batches([_suspects(tile, forest.threshold) for tile in rerouted]).drop_columns(["code"])
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verified(tile, forest.threshold)
 
     by_tile = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
-    suspects = scratch_table(by_tile.mapInArrow(shipped(screen), tiles.drop("code").schema))
-    in_full = suspects.join(units, "vec_id").groupBy(*_TILE)
+    schema = f"{tiles.drop('code').schema.toDDL()}, earlier ARRAY<BIGINT>"
+    suspects = scratch_table(by_tile.mapInArrow(shipped(screen), schema))
+    in_full = suspects.join(rows.drop("label"), "vec_id").groupBy(*_TILE)
     compared = in_full.applyInArrow(shipped(verify), "vec_id BIGINT, n_links BIGINT, lower_id BIGINT")
     sizes = cliques.groupBy("clique").agg(*named(n_links="count(*) - 1", lower_id="min(vec_id)"))
     found = scratch_table(compared.unionByName(join_on_equal(cliques, sizes, ["clique"]).drop("clique")))
@@ -134,34 +143,40 @@ def near_duplicate_vectors(vectors: DataFrame, forest: Forest = DEFAULT_FOREST)
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
-    """The usable vectors at length 1. They are scaled down first, so that no square overflows."""
+    """The usable vectors at length 1."""
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _alike(batches, "dimensions"):
             vectors = _matrix(batch)
             is_usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-            scaled = vectors[is_usable] / np.abs(vectors[is_usable]).max(axis=1, keepdims=True)
-            units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+            units = _at_unit_length(vectors[is_usable])
             lists = as_lists(units.ravel(), np.arange(len(units)) * units.shape[1])
             yield batch.filter(is_usable).drop_columns(["vector"]).append_column("vector", lists)
 
-    filled = rows.where("label IS NOT NULL AND size(vector) > 0")
+    doubles = F.col("vector").cast("ARRAY<DOUBLE>")
+    filled = rows.where("label IS NOT NULL AND size(vector) > 0").withColumn("vector", doubles)
     sized = filled.selectExpr("vec_id", "CAST(label AS STRING) AS label", "size(vector) AS dimensions", "vector")
     return sized.mapInArrow(shipped(normalise), "vec_id BIGINT, label STRING, dimensions INT, vector ARRAY<DOUBLE>")
 
 
+def _at_unit_length(vectors: np.ndarray) -> np.ndarray:
+    """In double precision. The vectors are scaled down first, so that no square overflows."""
+    doubles = vectors.astype(np.float64, copy=False)
+    scaled = doubles / np.abs(doubles).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _routed(points: DataFrame, forest: Forest) -> DataFrame:
-    """Add each vector's ``code``, and the sorted ``leaves`` that it reaches in all trees."""
+    """Replace each vector by the ``depth`` of its trees, its ``code``, and the ``leaves`` that this reaches."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _alike(_alike(batches, "dimensions"), "depth"):
-            vectors = _matrix(batch)
-            leaves = _leaves(vectors, batch["depth"][0].as_py(), forest)
-            yield batch.drop_columns(["depth"]).append_column("code", _codes(vectors)).append_column("leaves", leaves)
+            coded = batch.drop_columns(["vector"]).append_column("code", _codes(_matrix(batch)))
+            yield coded.append_column("leaves", _by_row(*_leaves(coded, forest), len(coded)))
 
     spaces = points.groupBy(*_SPACE).agg(F.count("*").alias("count"), _mean_vector().alias("mean"))
     depths = scratch_table(spaces.selectExpr(*_SPACE, f"{forest.depth('count', _dot('mean', 'mean'))} AS depth"))
-    schema = f"{points.schema.toDDL()}, code BINARY, leaves ARRAY<BIGINT>"
+    schema = f"{points.drop('vector').schema.toDDL()}, depth INT, code BINARY, leaves ARRAY<BIGINT>"
     return join_on_equal(points, depths, _SPACE).mapInArrow(shipped(route), schema)
 
 
@@ -171,28 +186,38 @@ def _codes(vectors: np.ndarray) -> pa.Array:
     return pa.array(map(np.ndarray.tobytes, rounded), pa.binary())
 
 
-def _leaves(vectors: np.ndarray, depth: int, forest: Forest) -> pa.ListArray:
-    """Send the vectors down every tree, a level at a time. A node is known by a hash of the way to it."""
-    reached = []
+def _leaves(coded: pa.RecordBatch, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Send codes of one length and depth down every tree, and return row numbers with the leaves that they reach.
+
+    A node is known by a hash of the way to it.
+    """
+    codes, reached = _code_matrix(coded), []
+    margins = forest.margin * _PLANE_STEPS * np.sqrt(np.square(codes).sum(axis=1))
+    depth = coded["depth"][0].as_py()
     for tree in range(forest.trees(depth)):
         random = np.random.default_rng([forest.seed, tree])
-        rows, nodes = np.arange(len(vectors)), scrambled(np.full(len(vectors), tree))
+        rows, nodes = np.arange(len(codes)), scrambled(np.full(len(codes), tree))
         for _ in range(depth):
-            projections = vectors @ random.standard_normal((vectors.shape[1], _PLANES_PER_LEVEL))
-            side = projections[rows, nodes % np.uint64(_PLANES_PER_LEVEL)]
-            left, right = side < forest.margin, side >= -forest.margin
+            planes = np.rint(_PLANE_STEPS * random.standard_normal((codes.shape[1], _PLANES_PER_LEVEL)))
+            side = (codes @ planes)[rows, nodes % np.uint64(_PLANES_PER_LEVEL)]
+            left, right = side < margins[rows], side >= -margins[rows]
             rows = np.concatenate([rows[left], rows[right]])
             nodes = scrambled(np.concatenate([nodes[left], ~nodes[right]]))
         reached.append((rows, nodes.view(np.int64)))
     rows, leaves = map(np.concatenate, zip(*reached))
-    order = np.lexsort([leaves, rows])
-    return as_lists(leaves[order], run_starts(rows[order]))
+    return rows, leaves
+
+
+def _with_earlier_leaves(members: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
+    """Add the leaves that each code reaches before its ``leaf``. Sent along, they would cost their number squared."""
+    rows, leaves = _leaves(members, forest)
+    is_earlier = leaves < members["leaf"].to_numpy()[rows]
+    return members.append_column("earlier", _by_row(rows[is_earlier], leaves[is_earlier], len(members)))
 
 
-def _in_leaves(routed: DataFrame) -> DataFrame:
-    """A row per vector and leaf, with the vector's ``earlier`` leaves."""
-    members = routed.selectExpr("*", "posexplode(leaves) AS (place, leaf)")
-    return members.selectExpr("*", "slice(leaves, 1, place) AS earlier").drop("leaves", "place")
+def _by_row(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
+    order = np.argsort(rows, kind="stable")
+    return as_lists(values[order], np.searchsorted(rows[order], np.arange(count)))
 
 
 def _in_crowded_leaves(routed: DataFrame, forest: Forest) -> DataFrame:
@@ -244,39 +269,55 @@ def _tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _screened(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
-    """The numbers of the rows whose codes are close enough for a link that counts in this tile.
+def _with_partner(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """The rows whose codes are close enough to another's for a link."""
+    rows, columns, _ = _close(tile, *_screening(tile, threshold))
+    return tile.take(np.union1d(rows, columns)) if len(rows) else tile.slice(0, 0)
+
+
+def _suspects(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """The rows whose codes are close enough for a link that counts in this tile."""
+    return tile.take(np.unique(_links(tile, *_screening(tile, threshold))))
+
+
+def _screening(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, float]:
+    """The codes at length 1, and the cosine that those of two linked vectors are sure to reach.
 
     Rounding moves a code by at most half the diagonal of a unit cube, which bounds the angle that it turns by.
     """
-    codes = spelled(tile["code"])[0].view(np.int8).reshape(len(tile), -1).astype(np.float64)
+    codes = _code_matrix(tile)
     lengths = np.linalg.norm(codes, axis=1, keepdims=True)
     sine = math.sqrt(codes.shape[1]) / 2 / lengths.min()
     widest = math.acos(threshold) + 2 * math.asin(min(sine, 1))
-    return np.unique(_links(tile, codes / lengths, math.cos(min(widest, math.pi)) - 1e-9))
+    return codes / lengths, math.cos(min(widest, math.pi)) - 1e-9
 
 
 def _verified(tile: pa.Table, threshold: float) -> pa.Table:
     """Each vector's links that count in this tile, and the lowest id that they lead to."""
     tile = tile.sort_by("vec_id")
-    ids, ends = tile["vec_id"].to_numpy(), _links(tile, _matrix(tile), threshold)
+    ids, ends = tile["vec_id"].to_numpy(), _links(tile, _at_unit_length(_matrix(tile)), threshold)
     counts, roots = np.bincount(ends.ravel(), minlength=len(ids)), lowest_roots(ends, len(ids))
     return pa.table({"vec_id": ids, "n_links": counts, "lower_id": ids[roots]}).filter(counts > 0)
 
 
 def _links(tile: pa.RecordBatch | pa.Table, units: np.ndarray, threshold: float) -> np.ndarray:
     """Both ends, as row numbers, of the pairs that count in this tile and whose ``units`` reach the threshold."""
+    rows, columns, links = _close(tile, units, threshold)
+    places = tile.select(["clique", "earlier"])
+    _unlink_counted(links, places.take(rows), places.take(columns))
+    linked_rows, linked_columns = np.nonzero(links)
+    return np.stack([rows[linked_rows], columns[linked_columns]])
+
+
+def _close(tile: pa.RecordBatch | pa.Table, units: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """The row numbers in either block that have a partner in the other, and which of their pairs are partners."""
     blocks = tile["block"].to_numpy()
     rows, columns = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("row_block", "column_block"))
     links = units[rows] @ units[columns].T >= threshold
     if np.array_equal(rows, columns):
         links = np.triu(links, 1)
-    if links.any():
-        has_row, has_column = links.any(axis=1), links.any(axis=0)
-        rows, columns, links = rows[has_row], columns[has_column], links[has_row][:, has_column]
-        _unlink_counted(links, tile.take(rows), tile.take(columns))
-    linked_rows, linked_columns = np.nonzero(links)
-    return np.stack([rows[linked_rows], columns[linked_columns]])
+    has_row, has_column = links.any(axis=1), links.any(axis=0)
+    return rows[has_row], columns[has_column], links[has_row][:, has_column]
 
 
 def _unlink_counted(links: np.ndarray, rows: pa.RecordBatch | pa.Table, columns: pa.RecordBatch | pa.Table) -> None:
@@ -307,6 +348,10 @@ def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return flat(rows["vector"]).reshape(len(rows), -1)
 
 
+def _code_matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return spelled(rows["code"])[0].view(np.int8).reshape(len(rows), -1).astype(np.float64)
+
+
 def _mean_vector() -> Column:
     return vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadloom.llm.batches import sorted_groups
+from leadloom.llm.batches import pooled, sorted_groups
 
 
 @settings(deadline=None)
@@ -15,3 +15,10 @@ def test_groups_are_whole_wherever_the_batches_end(rows, batch_rows):
     groups = sorted_groups(table.to_batches(batch_rows), schema.names)
     found = [[tuple(row.values()) for row in group.to_pylist()] for group in groups]
     assert found == [list(group) for _, group in groupby(rows)]
+
+
+def test_pooling_cuts_no_batch_and_passes_on_no_empty_one():
+    schema = pa.schema({"number": pa.int64()})
+    batches = [pa.record_batch([numbers], schema=schema) for numbers in ([1], [], [2, 3, 4], [5, 6, 7], [8], [])]
+    assert [batch["number"].to_pylist() for batch in pooled(batches, 3)] == [[1, 2, 3, 4], [5, 6, 7], [8]]
+    assert list(pooled(batches[-1:], 3)) == []

@@ -49,6 +49,18 @@ def test_a_link_is_found_that_rests_on_components_too_small_for_the_codes(spark)
     assert found == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
+def test_vectors_stored_in_single_precision_are_verified_in_double(spark):
+    rng = np.random.default_rng(3)
+    bases, sideways = unit(rng.normal(size=(2, 60, 16)))
+    sideways = unit(sideways - bases * (bases * sideways).sum(axis=1, keepdims=True))
+    pairs = np.stack([bases, 0.93 * bases + math.sqrt(1 - 0.93**2) * sideways], axis=1).astype(np.float32)
+    is_linked = unit(pairs.astype(np.float64)).prod(axis=1).sum(axis=1) >= 0.93
+    assert 0 < is_linked.sum() < len(pairs)
+    rows = [(vec_id, vector, vec_id // 2) for vec_id, vector in enumerate(pairs.reshape(-1, 16).tolist())]
+    found = near_duplicate_vectors(table(spark, VECTORS.replace("DOUBLE", "FLOAT"), rows))
+    assert rows_of(found, "vec_id", "n_links") == list(enumerate(np.repeat(is_linked, 2).astype(int)))
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(10 + index, vector, 1) for index, vector in enumerate(unusable)]
