@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import literal, named
+from leadloom.operators.groups import numbered
+from leadloom.operators.joins import broadcast_if_small, join_on_equal
+from leadloom.session import scratch_table
 
 
 @dataclass(frozen=True)
@@ -63,27 +66,24 @@ def format_chats(
     trained_role: str = "assistant",
     turns_per_part: int = 1000,
 ) -> DataFrame:
-    """Format ``conv_id, turn, role, text`` rows as ``conv_id, part, n_turns, n_messages, text, loss_spans``.
+    """Format ``conv_id, turn, role, text`` rows as ``conv_id, part, n_parts, n_turns, n_messages, text, loss_spans``.
 
     ``loss_spans`` hold the ``start`` and ``length``, in code points from 0, of each text of the
-    ``trained_role``. A conversation is cut at every multiple of ``turns_per_part`` in ``turn``, so one that
-    holds much of the table is formatted by many tasks. Its parts, in order, make up the whole.
+    ``trained_role``. A conversation is cut after every ``turns_per_part`` rows, however they are numbered, so one
+    that holds much of the table is formatted by many tasks. Its parts, in order, make up the whole, and each
+    opens a new message.
 
     A null role or text is empty, and a null ``conv_id`` names one conversation. Turns without a number
-    come last, in a part whose number is null. Ties go by role and then text, and repeated rows all stay.
+    come last. Within a part, ties go by role and then text. Repeated rows all stay, and no rows give no chats.
     """
-    numbered = turns.selectExpr(
-        "conv_id",
-        f"turn DIV {turns_per_part} AS part",
-        "struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn",
-    )
     escaped = f"struct({template.escaped('each.role')} AS role, {template.escaped('each.text')} AS text)"
-    parts = numbered.groupBy("conv_id", "part").agg(
-        *named(turns=f"transform(sort_array(collect_list(turn)), each -> {escaped})")
-    )
+    by_part = _in_parts(turns, turns_per_part).groupBy("conv_id", "part", "n_parts")
+    in_order = "sort_array(collect_list(struct(is_unnumbered, turn, role, text)))"
+    parts = by_part.agg(*named(turns=f"transform({in_order}, each -> {escaped})"))
     return parts.selectExpr("*", f"{_merged('turns')} AS messages").selectExpr(
         "conv_id",
         "part",
+        "n_parts",
         "CAST(size(turns) AS BIGINT) AS n_turns",
         "CAST(size(messages) AS BIGINT) AS n_messages",
         f"{_rendered('messages', template)} AS text",
@@ -91,6 +91,24 @@ def format_chats(
     )
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each turn its ``part`` of ``n_parts``. Only the conversations that need several are sorted for that.
+
+    A sort samples its keys, so a text stands in them as its start and its hash. Equal rows are told apart by
+    the partition that they come from, which lets the sort spread any number of them.
+    """
+    filled = turns.selectExpr(
+        "conv_id", "turn IS NULL AS is_unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+    )
+    sizes = filled.groupBy("conv_id").agg(*named(n_parts=f"ceil(count(*) / {turns_per_part})"))
+    long = broadcast_if_small(scratch_table(sizes.where("n_parts > 1")))
+    whole = join_on_equal(filled, long, ["conv_id"], "left_anti").selectExpr("*", "1L AS n_parts", "0L AS part")
+
+    rank = "struct(is_unnumbered, turn, role, left(text, 100), xxhash64(text), spark_partition_id()) AS rank"
+    placed = numbered(join_on_equal(filled, long, ["conv_id"]).selectExpr("*", rank), ["conv_id"], ["rank"], "place")
+    return whole.union(placed.selectExpr(*filled.columns, "n_parts", f"(place - 1) DIV {turns_per_part}"))
+
+
 def _merged(turns: str) -> str:
     """Fold turns into messages, each with a role and the texts of its adjacent turns.
 
@@ -133,7 +151,7 @@ def _loss_spans(turns: str, template: ChatTemplate, trained_role: str) -> str:
 def read_chats(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Parse formatted ``text`` into its ``turns`` of role and text, and cut out the ``loss_text`` under its spans.
 
-    Returns ``conv_id, part, turns, loss_text, formatted_chars``, with all escaping undone.
+    Returns ``conv_id, part, n_parts, turns, loss_text, formatted_chars``, with all escaping undone.
     """
     _, message, next_turn, end = (literal(re.escape(marker)) for marker in template.controls[:4])
     messages = f"filter(split(text, {end}), each -> each != '')"
@@ -143,6 +161,7 @@ def read_chats(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> D
     return chats.selectExpr(
         "conv_id",
         "part",
+        "n_parts",
         f"flatten(transform({opened}, each -> transform(split(each[1], {next_turn}), body -> {turn}))) AS turns",
         f"array_join(transform(loss_spans, span -> {masked}), '') AS loss_text",
         "CAST(length(text) AS BIGINT) AS formatted_chars",

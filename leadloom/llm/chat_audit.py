@@ -19,23 +19,30 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     """Return ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars`` per conversation.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` all text under
-    the loss mask. SHA-256 is sequential, so a conversation's parts pass through one task in order. They are
-    hashed as they come and never joined, so its length does not bear on memory. A null id is one conversation.
+    the loss mask. A conversation of one part is hashed where it lies. SHA-256 is sequential, so the parts of a longer
+    one pass through one task in order. They are hashed as they come and never joined, so its length does not
+    bear on memory. A null id is one conversation.
     """
     transcript = r"array_join(transform(turns, each -> concat(each.role, '\n', each.text, '\n')), '')"
     parts = read_chats(chats, template).selectExpr(
         "conv_id",
         "part",
+        "n_parts",
         "bigint(size(turns)) AS n_turns",
         f"binary({transcript}) AS transcript",
         "bigint(length(loss_text)) AS loss_chars",
         "binary(loss_text) AS loss_text",
         "formatted_chars",
     )
-    schema = parts.selectExpr(
-        "conv_id", "n_turns", "'' AS turns_sha256", "loss_chars", "'' AS loss_sha256", "formatted_chars"
-    ).schema
-    arrow_schema = to_arrow_schema(schema)
+    whole = parts.where("n_parts = 1").selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(transcript, 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+    arrow_schema = to_arrow_schema(whole.schema)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (part for batch in batches for part in batch.to_pylist())
@@ -43,8 +50,8 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
         while done := list(islice(digests, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", parts["part"].asc_nulls_last())
-    return in_order.mapInArrow(shipped(digest), schema)
+    together = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(together.mapInArrow(shipped(digest), whole.schema))
 
 
 def _digest(conv_id: object, parts: Iterable[dict]) -> dict:

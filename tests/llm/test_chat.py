@@ -65,6 +65,21 @@ def test_a_long_conversation_is_formatted_in_parts_that_make_up_the_whole(spark)
     assert rows_of(chat_digests(parts)) == rows_of(chat_digests(format_chats(turns)))
 
 
+def test_repeated_and_missing_turn_numbers_do_not_overfill_a_part(splitting_spark):
+    turns = [(1, 5, "assistant", "again")] * 45 + [(1, None, "user", f"{number:02}") for number in range(50)]
+    parts = format_chats(table(splitting_spark, TURNS, turns[::-1] + [(2, 0, "user", "hi")]), turns_per_part=10)
+    read = read_chats(parts).orderBy("conv_id", "part").collect()
+    assert [(chat.n_parts, len(chat.turns)) for chat in read] == [(10, 10)] * 9 + [(10, 5), (1, 1)]
+    assert [tuple(turn) for chat in read[:-1] for turn in chat.turns] == [turn[2:] for turn in turns]
+
+
+def test_far_apart_turn_numbers_do_not_cut_a_conversation(spark):
+    turns = [(1, -5000, "user", "a"), (1, 1_700_000_000, "user", "b"), (1, None, "user", "c")]
+    assert rows_of(format_chats(table(spark, TURNS, turns)), "n_parts", "text") == [
+        (1, "<|start|>user<|message|>a<|continue|>b<|continue|>c<|end|>")
+    ]
+
+
 def test_no_turns_give_no_chats(spark):
     assert rows_of(chat_digests(format_chats(table(spark, TURNS, [])))) == []
 
