@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from leadloom.jobs import all_jobs, summary
 from leadloom.run import Run
-from leadloom.session import build_session
+from leadloom.session import build_session, scratch_scope
 from leadloom.sinks.folders import Location, OutputFolder
 
 OUTPUTS = "outputs"
@@ -80,11 +80,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = Run(build_session(given.master), given.inputs, given.output, run_time)
     print(f"{given.job} with --run-time {run.time.isoformat()}")
 
-    result = job(run.spark, run.data_dir, output=run.output, run_time=run.time, **options)
-    if given.save:
-        with run.folder(f"result_of_{given.job}").writing(run.label("result")) as path:
-            result.write.parquet(path)
-        print(f"saved to {path}")
-        result = run.spark.read.parquet(path)
-    if given.show:
-        result.show(given.show)
+    with scratch_scope():
+        result = job(run.spark, run.data_dir, output=run.output, run_time=run.time, **options)
+        if given.save:
+            with run.folder(f"result_of_{given.job}").writing(run.label("result")) as path:
+                result.write.parquet(path)
+            print(f"saved to {path}")
+            result = run.spark.read.parquet(path)
+        if given.show:
+            result.show(given.show)

@@ -6,7 +6,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from urllib.parse import urlsplit
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -43,6 +44,7 @@ _STARTUP_SETTINGS = {
 PARSER_TASKS = "spark.leadloom.parserTasks"
 
 _SCRATCH_LOCK = threading.Lock()
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -120,6 +122,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return LoopState().save(rows)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends or fails, the scratch tables and the tables of each ``LoopState`` begun in it.
+
+    A result that rests on them must be stored before that, for instance by a ``LoopState`` from outside.
+    """
+    with ExitStack() as begun:
+        begun.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(begun))
+        yield
+
+
 class LoopState:
     """A ``scratch_table`` that each pass of a loop writes anew, so that a loop of any length stores only two.
 
@@ -128,6 +141,8 @@ class LoopState:
 
     def __init__(self) -> None:
         self._written: tuple[SparkSession, str] | None = None
+        if scope := _SCRATCH_SCOPE.get():
+            scope.enter_context(self)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` and then remove the table saved before, which nothing but ``rows`` may still need."""
@@ -175,7 +190,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inherit(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -8,7 +8,7 @@ import pytest
 from leadloom.functions.sql import named
 from leadloom.run import Run
 from leadloom.schemas import BY_PROJECT, DATE, LONG, TEXT, TIME, TableSpec
-from leadloom.session import LoopState, shared_folder
+from leadloom.session import LoopState, concurrently, scratch_scope, scratch_table, shared_folder
 from leadloom.sinks.files import read_csv, write_csv
 from leadloom.sinks.folders import Location
 from leadloom.sinks.tables import KeyedTable
@@ -115,3 +115,18 @@ def test_a_loop_stores_only_its_last_pass_and_keeps_that_if_the_next_fails(spark
             state.save(rows.where("assert_true(id < 0, 'stopped') IS NULL"))
         assert rows_of(rows) == [(3,), (4,)]
     assert last not in folder.names()
+
+
+def test_a_scope_removes_only_the_tables_begun_in_it_even_if_it_fails(spark):
+    def tables() -> set[str]:
+        return {name for name in Location(spark, shared_folder(spark)).names() if name.startswith("scratch-")}
+
+    earlier, outside = scratch_table(spark.range(2)), LoopState()
+    before = tables()
+    with pytest.raises(Stopped), scratch_scope():
+        (on_a_thread,) = concurrently(spark, lambda: scratch_table(earlier))
+        result = outside.save(scratch_table(earlier).union(on_a_thread))
+        assert len(tables() - before) == 3
+        raise Stopped
+    assert len(tables() - before) == 1
+    assert rows_of(scratch_table(result.union(earlier))) == [(0,)] * 3 + [(1,)] * 3
