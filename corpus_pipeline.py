@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.llm import exact_dedup, jaccard, jobs, mixing, packing, quality
-from leadloom.session import LoopState, apply_defaults, build_session
+from leadloom.session import LoopState, apply_defaults, build_session, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +57,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
 
-    A result is removed once the next is written, so at most two copies of the corpus are stored.
+    Once a stage's result is written, its working tables and the result before it are removed.
     """
     rows, state = jobs.read_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        rows = state.save(stage(spark, rows, sf_dir))
+        with scratch_scope():
+            rows = state.save(stage(spark, rows, sf_dir))
     return rows
 
 
@@ -71,7 +72,8 @@ def main() -> None:
     parser.add_argument("output", help="a new folder for the packed sequences")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     given = parser.parse_args()
-    run(build_session(given.master), given.corpus).write.parquet(given.output)
+    with scratch_scope():
+        run(build_session(given.master), given.corpus).write.parquet(given.output)
 
 
 if __name__ == "__main__":

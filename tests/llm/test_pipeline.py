@@ -2,7 +2,8 @@ import random
 
 import corpus_pipeline
 from leadloom.llm import jobs
-from leadloom.session import scratch_table
+from leadloom.session import scratch_table, shared_folder
+from leadloom.sinks.folders import Location
 from tests.helpers import rows_of
 from tests.llm.helpers import table
 
@@ -40,8 +41,10 @@ def test_every_stage_takes_an_empty_table(spark, data_root):
         assert stage(spark, table(spark, DOCUMENTS, []), str(data_root / "sf0.001")).isEmpty()
 
 
-def test_a_run_packs_documents_that_are_no_copies_of_each_other(spark, data_root):
-    folder = str(data_root / "sf0.001")
+def test_a_run_packs_no_copies_and_leaves_only_its_result_stored(spark, data_root):
+    folder, shared = str(data_root / "sf0.001"), Location(spark, shared_folder(spark))
+    before = set(shared.names())
     packed = corpus_pipeline.run(spark, folder).selectExpr("explode(doc_ids) AS doc_id").distinct()
     texts = rows_of(packed.join(jobs.read_table(spark, folder, "documents"), "doc_id"), "lower(text)")
     assert 50 < len(texts) == len(set(texts))
+    assert len(set(shared.names()) - before) == 1
