@@ -25,6 +25,7 @@ _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article body html main section".split())
 _TEXT_GROUPS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
 
@@ -62,7 +63,7 @@ class Layout:
         name, place = element.name, element.place
         if name in ("html", "body"):
             return False
-        hints, is_hidden = _declared(element.attributes) if element.attributes else (frozenset(), False)
+        hints, is_hidden = _declared(element) if element.attributes else (frozenset(), False)
         if is_hidden:
             return True
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar beside it.
@@ -130,9 +131,14 @@ class Layout:
         return containers
 
 
-def _declared(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+def _declared(element: Element) -> tuple[frozenset[str], bool]:
+    """The words of an element's class, id and role, and whether it is hidden.
+
+    A heading's id, such as "related-work", is an anchor made of its own words and declares nothing.
+    """
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
+    if element.name in _HEADINGS:
+        values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names))
     is_unstyled = bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -63,6 +63,12 @@ def test_layouts_that_were_never_labelled_give_their_article(counts, layout):
     assert main_text(LAYOUTS[layout], TokenWeights(counts)) == TEXT
 
 
+def test_a_heading_stays_whose_anchor_sounds_like_furniture():
+    headings = "<h2 class=share>Tell a friend</h2><h2 id=related-work>Related work</h2>"
+    html = f"<article><p>{FIRST}</p>{headings}<p>{SECOND}</p></article>"
+    assert main_text(html, TokenWeights({})) == f"{FIRST}\n\nRelated work\n\n{SECOND}"
+
+
 def test_words_score_above_zero_and_tags_below(counts):
     weights = TokenWeights(counts)
     assert all((weights[feature] < 0) == (feature[1] == "tag") for feature in counts)
