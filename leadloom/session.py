@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -127,6 +127,7 @@ def scratch_scope() -> Iterator[None]:
     """Remove, when the block ends or fails, the scratch tables and the tables of each ``LoopState`` begun in it.
 
     A result that rests on them must be stored before that, for instance by a ``LoopState`` from outside.
+    Tables that other threads begin are not covered.
     """
     with ExitStack() as begun:
         begun.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(begun))
@@ -190,7 +191,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        futures = [pool.submit(inherit(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -8,7 +8,7 @@ import pytest
 from leadloom.functions.sql import named
 from leadloom.run import Run
 from leadloom.schemas import BY_PROJECT, DATE, LONG, TEXT, TIME, TableSpec
-from leadloom.session import LoopState, concurrently, scratch_scope, scratch_table, shared_folder
+from leadloom.session import LoopState, scratch_scope, scratch_table, shared_folder
 from leadloom.sinks.files import read_csv, write_csv
 from leadloom.sinks.folders import Location
 from leadloom.sinks.tables import KeyedTable
@@ -124,8 +124,7 @@ def test_a_scope_removes_only_the_tables_begun_in_it_even_if_it_fails(spark):
     earlier, outside = scratch_table(spark.range(2)), LoopState()
     before = tables()
     with pytest.raises(Stopped), scratch_scope():
-        (on_a_thread,) = concurrently(spark, lambda: scratch_table(earlier))
-        result = outside.save(scratch_table(earlier).union(on_a_thread))
+        result = outside.save(scratch_table(earlier).union(scratch_table(earlier)))
         assert len(tables() - before) == 3
         raise Stopped
     assert len(tables() - before) == 1
