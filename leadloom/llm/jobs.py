@@ -9,12 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm import embedding_dedup, exact_dedup, extraction, jaccard, mixing, packing, quality
+from leadloom.llm import (
+    collocations,
+    embedding_dedup,
+    exact_dedup,
+    extraction,
+    infilling,
+    jaccard,
+    languages,
+    mixing,
+    packing,
+    quality,
+)
 from leadloom.llm.rows import one_row_per_id
 from leadloom.session import apply_defaults, shipped
 
 # The third of the documents whose labels are kept from the quality model, so that it can be scored on them.
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
+# The quarter that is kept from the language model likewise.
+HELD_OUT_LANGUAGE = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
 
 # The training mix: half English, with small sources, languages and topics raised, in 60% of the corpus's tokens.
 MIX = (
@@ -90,3 +103,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every vector with its links and its class of near copies: equal labels, cosine from 0.93."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, and tell which ones were held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = languages.identify_languages(docs, languages.fit_language_model(docs.where(f"NOT {HELD_OUT_LANGUAGE}")))
+    return predicted.selectExpr("doc_id", f"{HELD_OUT_LANGUAGE} AS held_out", "* EXCEPT (doc_id)")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 tightest phrases among those of two to five words that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents for infilling, and digest each output and the text that is restored from it."""
+    examples = infilling.restore(infilling.fill_in_middle(read_table(spark, data_dir, "documents")))
+    return examples.selectExpr(
+        "* EXCEPT (output, text)", "sha2(output, 256) AS output_sha256", "sha2(text, 256) AS restored_sha256"
+    )
