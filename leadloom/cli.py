@@ -10,12 +10,15 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from leadloom.catalog import open_store
 from leadloom.jobs import all_jobs, summary
 from leadloom.run import Run
 from leadloom.session import build_session, scratch_scope
-from leadloom.sinks.folders import Location, OutputFolder
+from leadloom.sinks.folders import Location
+from leadloom.sinks.retention import clearable
+from leadloom.sinks.store import Store
 
-OUTPUTS = "outputs"
+OUTPUTS, SQL = "outputs", "sql"
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -36,9 +39,9 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     add = parser.add_argument
-    add(
-        "job", choices=[*jobs, OUTPUTS], metavar="JOB", help=f"a job, or '{OUTPUTS}' to list the folders written so far"
-    )
+    others = f"'{OUTPUTS}' to list the folders written so far, or '{SQL}' to query the tables by name"
+    add("job", choices=[*jobs, OUTPUTS, SQL], metavar="JOB", help=f"a job, {others}")
+    add("--query", default="SHOW VIEWS", help=f"the statement for '{SQL}'")
     add("--inputs", help="the folder with the registries and any landed pages or inherited tables")
     add("--output", required=True, help="the folder below which tables, exports and progress are kept")
     add("--run-time", type=datetime.fromisoformat, help="now if left out; repeat a stopped run's time to resume it")
@@ -52,13 +55,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_outputs(spark: SparkSession, output: str) -> None:
-    """Print the folders that make up each table or export now, and those that are no longer needed."""
-    for name in sorted(Location(spark, output).names()):
-        folder = OutputFolder(spark, f"{output}/{name}")
-        for path in folder.current_paths():
-            print(name, "current", path, sep="\t")
-        for path in folder.superseded():
-            print(name, "superseded", path, sep="\t")
+    """Print the folders of each table or export: current, held by a reader, needed by nobody, or never announced."""
+    store = Store(spark, output)
+    for folder in store.folders():
+        spare = clearable(store, folder)
+        states = {
+            "current": folder.current_paths(),
+            "held": [path for path in folder.superseded() if path not in spare],
+            "superseded": spare,
+            "unfinished": [commit.path for commit in folder.unfinished()],
+        }
+        for state, paths in states.items():
+            for path in filter(lambda path: Location(spark, path).exists(), paths):
+                print(folder.name, state, path, sep="\t")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -67,6 +76,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.job == OUTPUTS:
         _list_outputs(build_session(given.master), given.output)
         return
+    if given.job == SQL:
+        open_store(spark := build_session(given.master), given.output)
+        spark.sql(given.query).show(given.show, truncate=False)
+        return
     if given.inputs is None:
         parser.error(f"{given.job} needs --inputs")
     job, options = all_jobs()[given.job], dict(given.option)

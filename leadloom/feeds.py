@@ -1,6 +1,6 @@
-"""What each remote feed delivers and where it is stored. A new CRM entity needs only an entry here."""
+"""What each remote feed delivers and where it is stored. Further CRM feeds come from a ``specification``."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from leadloom import schemas
 from leadloom.schemas import LOAD_ORDER, LOAD_TIME, PROJECT, TEXT, Schema, TableSpec, without
@@ -12,17 +12,20 @@ class Feed:
 
     ``load_mode`` is ``delta`` (append what changed since the high-water mark of ``change_time``),
     ``replace`` (swap a project's rows for a whole new fetch) or ``per_task``. ``table`` receives
-    the loaded rows, and ``final`` is rebuilt from it.
+    the loaded rows, and ``final`` is rebuilt from it: with a ``key``, as each project's latest row per key.
+    ``name`` is the feed of its pages. ``read_from`` has the record's key for each column that is named differently.
     """
 
     name: str
-    endpoint: str
+    endpoint: str | None
     load_mode: str
     table: TableSpec
     final: TableSpec | None = None
     change_time: str | None = None
     record_path: str = "result"
     entity_type_id: int | None = None
+    key: tuple[str, ...] = ()
+    read_from: dict[str, str] = field(default_factory=dict)
 
     @property
     def fields(self) -> Schema:
@@ -32,7 +35,7 @@ class Feed:
     @property
     def delta_field(self) -> str | None:
         """The change time as requests spell it."""
-        return self.change_time and self.change_time.upper()
+        return self.change_time and self.read_from.get(self.change_time, self.change_time).upper()
 
 
 # The service's endpoints and record paths. Its entity type 1 is a lead and 2 a deal.
@@ -128,7 +131,11 @@ class Platform:
 
     @property
     def history(self) -> TableSpec:
-        return TableSpec(f"ad_history_{self.name}", schemas.AD_HISTORY.columns, by_month_of="date")
+        return replace(schemas.AD_HISTORY, name=f"ad_history_{self.name}", starts_from=None, by_month_of="date")
+
+    @property
+    def star_folder(self) -> str:
+        return f"ad_star_{self.name}"
 
     @property
     def columns(self) -> Schema:

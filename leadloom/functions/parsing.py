@@ -11,7 +11,7 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 SERVICE_FORMATS = {
     schemas.INT: r"-?\d+",
     schemas.LONG: r"-?\d+",
-    schemas.SPEND: r"-?\d+(\.\d+)?",
+    "DECIMAL": r"-?\d+(\.\d+)?",
     schemas.DATE: _DAY,
     schemas.TIME: _DAY + r"T\d\d:\d\d:\d\d",
 }
@@ -28,7 +28,7 @@ def cast_matching(text: str, pattern: str, kind: str) -> str:
 
 def service_value(text: str, kind: str) -> str:
     """A field of a service's record as ``kind``. Text is taken as it is."""
-    return text if kind == schemas.TEXT else cast_matching(text, SERVICE_FORMATS[kind], kind)
+    return text if kind == schemas.TEXT else cast_matching(text, SERVICE_FORMATS[kind.partition("(")[0]], kind)
 
 
 def archive_value(text: str, kind: str) -> str:

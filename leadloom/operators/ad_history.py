@@ -2,15 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import literal, named
 from leadloom.operators.groups import by_group
-from leadloom.operators.incremental import in_load_order
-from leadloom.operators.joins import broadcast_if_small, join_on_equal
 from leadloom.schemas import AD_ACCOUNT, AD_DAY
-from leadloom.sources.pages import IS_GOOD_PAGE, well_formed
+from leadloom.sources.pages import IS_GOOD_PAGE
+
+ACCOUNT_DAY = [*AD_ACCOUNT, "date"]
+
+
+class Change(NamedTuple):
+    """What a refresh does: the accounts' last days whose stored rows are ``given_up``, and the records ``added``."""
+
+    given_up: DataFrame
+    added: DataFrame
 
 
 def distinct_ad_days(history: DataFrame) -> DataFrame:
@@ -33,59 +41,26 @@ def refetched_days(marks: DataFrame, records: DataFrame) -> DataFrame:
     return covered.selectExpr(*AD_ACCOUNT, "mark AS date").distinct()
 
 
-def held_pages(pages: DataFrame) -> DataFrame:
-    """The ``page_id`` of each fetched page that must not be loaded yet.
-
-    A report that did not reach its end would replace a day by a part of it. It is held back, and so are the
-    account's reports that end after its start, which would move the mark past it.
-    """
-    fetched, request = pages.where("call_outcome IS NOT NULL"), [*AD_ACCOUNT, "request_id"]
-    reports = fetched.groupBy(*request).agg(
-        *named(is_whole="bool_or(call_outcome = 'end')", first_day="min(slice_start)", last_day="max(slice_end)")
-    )
-    gaps = reports.where("NOT is_whole").groupBy(*AD_ACCOUNT).agg(*named(gap="min(first_day)"))
-    held = join_on_equal(reports, gaps, list(AD_ACCOUNT)).where("NOT is_whole OR last_day > gap")
-    return join_on_equal(fetched, held, request, "left_semi").select("page_id")
-
-
 def extended_history(kept: DataFrame, added: DataFrame) -> DataFrame:
     """Kept rows, then added ones, without repeats. Rows of one ad and day that differ all stay."""
     columns = ("ingest_seq", *AD_DAY)
     return distinct_ad_days(kept.selectExpr(*columns).union(added.selectExpr(*columns)))
 
 
-def history_ends(history: DataFrame) -> DataFrame:
-    """Each account's last ``date`` and last ``ingest_seq``: all that a refresh needs to know of its older days."""
-    return history.groupBy(*AD_ACCOUNT).agg(*named(date="max(date)", ingest_seq="max(ingest_seq)"))
-
-
-def changed_days(marks: DataFrame, records: DataFrame, today: date) -> DataFrame:
-    """The ``date`` of everything that ``refreshed_history`` gives up or adds."""
-    marks = broadcast_if_small(marks)
-    added = _from_mark(well_formed(records), marks, today)
-    return refetched_days(marks, records).select("date").union(added.select("date"))
-
-
-def _from_mark(records: DataFrame, marks: DataFrame, today: date) -> DataFrame:
-    return records.join(marks, list(AD_ACCOUNT)).where(f"date BETWEEN mark AND {literal(today)}")
+def from_mark(rows: DataFrame, marks: DataFrame, today: date) -> DataFrame:
+    """The rows of marked accounts that are dated from their ``mark`` to today."""
+    return rows.join(marks, list(AD_ACCOUNT)).where(f"date BETWEEN mark AND {literal(today)}").select(*rows.columns)
 
 
-def refreshed_history(
-    history: DataFrame, ends: DataFrame, marks: DataFrame, records: DataFrame, today: date, is_distinct: bool
-) -> DataFrame:
-    """The history without its refetched days, and with the marked accounts' records from their mark to today.
+def refreshed_history(history: DataFrame, change: Change, marks: DataFrame, is_distinct: bool) -> DataFrame:
+    """The history after a ``change`` whose added records have their ``ingest_seq``.
 
-    ``history`` need only hold the ``changed_days``, since new rows are numbered from the ``history_ends`` of
-    all of it. A new row can only repeat a stored one of its account's last day. If the history ``is_distinct``
-    already, all other days therefore pass through without being compared.
+    ``history`` need only hold the days that change. A new row can only repeat a stored one of its account's last
+    day. If the history ``is_distinct`` already, all other days therefore pass through without being compared.
     """
-    account_day = [*AD_ACCOUNT, "date"]
-    marks = broadcast_if_small(marks)
-    added = _from_mark(in_load_order(well_formed(records), ends), marks, today)
-    refetched = broadcast_if_small(refetched_days(marks, records), no_more_than=marks)
-    kept = history.join(refetched, account_day, "left_anti")
+    kept = history.join(change.given_up, ACCOUNT_DAY, "left_anti")
     if not is_distinct:
-        return extended_history(kept, added)
+        return extended_history(kept, change.added)
     last_days = marks.withColumnRenamed("mark", "date")
-    settled = history.join(last_days, account_day, "left_anti")
-    return settled.unionByName(extended_history(kept.join(last_days, account_day, "left_semi"), added))
+    settled = history.join(last_days, ACCOUNT_DAY, "left_anti")
+    return settled.unionByName(extended_history(kept.join(last_days, ACCOUNT_DAY, "left_semi"), change.added))

@@ -1,7 +1,7 @@
 """High-water marks, the slices that are fetched from them, and the order of loaded rows.
 
-A mark is not stored anywhere. It is the newest time among the stored rows, so it moves exactly when
-a load commits.
+A mark is the newest time among the stored rows. Every write stores it in its table's summary, so it moves exactly
+when a load commits, and finding it takes no scan.
 """
 
 from datetime import date, datetime
@@ -25,9 +25,9 @@ _STRETCH_BITS = 16
 def crm_marks(projects: DataFrame, changes: DataFrame) -> DataFrame:
     """Add ``staged_rows``, ``mark`` and ``mark_source`` to rows of registered project and feed.
 
-    ``changes`` holds the ``project_id``, ``feed`` and ``change_time`` of the staged rows.
+    ``changes`` sums up the staged rows: their ``project_id``, ``feed``, ``row_count`` and newest ``change_time``.
     """
-    staged = changes.groupBy("project_id", "feed").agg(*named(_rows="count(*)", _newest="max(change_time)"))
+    staged = changes.groupBy("project_id", "feed").agg(*named(_rows="sum(row_count)", _newest="max(change_time)"))
     source = """CASE
         WHEN _newest IS NOT NULL THEN 'staging'
         WHEN start_date IS NOT NULL THEN 'registry'
@@ -69,14 +69,21 @@ def ad_slices(marks: DataFrame, today: date) -> DataFrame:
     )
 
 
-def in_load_order(records: DataFrame, stored: DataFrame, page: str = "page_id", place: str = "position") -> DataFrame:
+def in_load_order(
+    records: DataFrame,
+    stored: DataFrame,
+    page: str = "page_id",
+    place: str = "position",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """Give new records an ``ingest_seq`` above all ``stored`` ones that rises with their page and place on it.
 
     The sequence may have gaps, so within a stretch of page ids it is arithmetic on the two. Only the
-    stretches are sorted, and laid end to end.
+    stretches are sorted, and laid end to end. Where ``records`` are costly to compute, give cached ones that
+    include them as ``sized_by``.
     """
-    placed = records.selectExpr("*", f"shiftright({page}, {_STRETCH_BITS}) AS _stretch")
-    extents = placed.groupBy("_stretch").agg(
+    stretch = f"shiftright({page}, {_STRETCH_BITS})"
+    extents = (records if sized_by is None else sized_by).groupBy(*named(_stretch=stretch)).agg(
         *named(_all="true", _pages=f"max({page}) - min({page}) + 1", _last=f"max({page})", _stride=f"max({place}) + 1")
     )
     stretches, (top,) = concurrently(
@@ -86,4 +93,5 @@ def in_load_order(records: DataFrame, stored: DataFrame, page: str = "page_id",
         stretches, ["_all"], lambda rows, groups: groups.scan(rows, ["_stretch"], _end=running_sum("_pages * _stride"))
     )
     sequence = f"{top + 1} + _end - (_last - {page} + 1) * _stride + {place} AS ingest_seq"
+    placed = records.selectExpr("*", f"{stretch} AS _stretch")
     return placed.join(broadcast_if_small(laid_out, stretches), "_stretch").selectExpr(*records.columns, sequence)

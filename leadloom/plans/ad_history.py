@@ -1,6 +1,11 @@
-"""Jobs that keep the daily ad histories: refresh, rewrite and import."""
+"""Jobs that keep the daily ad histories: refresh, rewrite and import.
+
+Every export adds one JSON file to the folder ``<output>/ad_history_manifest`` once it is whole. Any tool finds the
+newest ``files`` of each project in the entry with the highest ``export_no`` of its ``platform``.
+"""
 
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +13,23 @@ from pyspark.sql import functions as F
 from leadloom import feeds, schemas
 from leadloom.feeds import Platform
 from leadloom.functions.sql import literal, named
-from leadloom.operators import ad_history
+from leadloom.operators import ad_history, landings
 from leadloom.operators.groups import Groups, running_sum
 from leadloom.operators.incremental import ad_marks, in_load_order
 from leadloom.operators.joins import broadcast_if_small, join_on_equal
 from leadloom.operators.star import SCOPE
 from leadloom.run import Run
-from leadloom.schemas import AD_ACCOUNT, AD_DAY, INT, TEXT, TableSpec
+from leadloom.schemas import AD_DAY, INT, LOAD_TIME, TEXT, TableSpec
 from leadloom.session import cached, checkpoint, concurrently
-from leadloom.sinks.files import read_csv, write_csv
-from leadloom.sinks.folders import OutputFolder
-from leadloom.sources.ad_records import CONTEXT, ad_records
+from leadloom.sinks.files import partition_value, read_csv, write_csv
+from leadloom.sinks.folders import Location, OutputFolder
+from leadloom.sources.ad_records import ad_records
 from leadloom.sources.csv_archive import FILE, archive_lines, lines_of_contents, lines_of_folder
-from leadloom.sources.registry import registered_ad_accounts, registered_ad_pages
+from leadloom.sources.registry import broadcast_with_registry, registered_ad_accounts, registered_ad_pages
+
+MANIFEST = "ad_history_manifest"
 
+UNSETTLED_DAYS = TableSpec("unsettled_ad_days", schemas.pick(AD_DAY, *ad_history.ACCOUNT_DAY) | LOAD_TIME)
 _FILE = schemas.pick(schemas.AD_HISTORY_FILES.columns, *FILE)
 IMPORTED_HISTORY = TableSpec("imported_ad_history", _FILE | {"line_no": INT} | AD_DAY, SCOPE)
 REJECTED_LINES = TableSpec("rejected_lines", _FILE | {"line_no": INT, "reason": TEXT, "raw": TEXT})
@@ -32,51 +40,72 @@ def _own_measures(rows: DataFrame, platform: Platform) -> DataFrame:
     return rows.withColumn(platform.lacks, F.expr("bigint(NULL)"))
 
 
-def refresh_history(run: Run, platform: Platform, keep_stray_measures: bool = False) -> DataFrame:
+def refresh_history(
+    run: Run, platform: Platform, keep_stray_measures: bool = False, day_by_day: bool = False
+) -> DataFrame:
     """Replace each registered account's last stored day by its refetch, add later days and drop repeats.
 
-    Returns the stored history. The step is done once per run time, so a restart cannot trim twice. Of several
-    fetches since the last refresh, the newest counts, as it asked for the same days again. The first refresh
-    stores the whole history; later ones rewrite only the months in which a day changes.
+    Returns the stored history. All landings that no refresh has taken count, as ``landings.regular_change`` or,
+    ``day_by_day``, as ``landings.settled_change`` has it. The step is done once per run time. The first refresh stores
+    the whole history; later ones rewrite only the months in which a day changes, and nothing without a new landing.
     """
     table, label = run.table(platform.history), run.label(f"refresh-{platform.name}")
     if table.holds(label):
         return table.read()
-    accounts, history = run.ad_accounts(), run.read_ad_history(platform)
-    pages = registered_ad_pages(run.unloaded_pages(schemas.AD_PAGES, table, label, newest_only=True), accounts)
-    records = ad_records(pages, platform, context=[*CONTEXT, "slice_start", "slice_end"])
+    accounts, is_stored = run.ad_accounts(), bool(table.folder.commits())
+    intake = run.pages(schemas.AD_PAGES).waiting_for(table)
+    if is_stored and not intake.arrivals:
+        return table.read()
+    # Whether a request was answered may show on a page that names its account differently.
+    pages = intake.numbered_pages() if day_by_day else registered_ad_pages(intake.numbered_pages(), accounts)
 
     def find_marks() -> tuple[DataFrame, DataFrame]:
-        ends = checkpoint(ad_history.history_ends(history))
-        return ends, checkpoint(ad_marks(registered_ad_accounts(accounts), ends).select(*AD_ACCOUNT, "mark"))
-
-    with cached(records):
-        (ends, marks), _ = concurrently(run.spark, find_marks, partial(run.quarantine, records, label))
-        if run.folder(schemas.AD_PAGES.name).commits():
-            records = records.join(ad_history.held_pages(pages), "page_id", "left_anti")
+        ends = checkpoint(run.ad_history_ends(platform))
+        return ends, broadcast_with_registry(checkpoint(ad_marks(registered_ad_accounts(accounts), ends)), accounts)
+
+    with cached(ad_records(pages, platform, context=landings.CONTEXT)) as records:
+        screen = partial(run.quarantine, registered_ad_pages(records, accounts) if day_by_day else records, label)
+        (ends, marks), _ = concurrently(run.spark, find_marks, screen)
+        if day_by_day:
+            change, unsettled = landings.settled_change(records, marks, run.today)
+            run.table(UNSETTLED_DAYS).append(run.stamped(unsettled), label)
+        elif len(intake.arrivals) > 1 or not all(arrival.delivery for arrival in intake.arrivals):
+            change = landings.regular_change(records, marks, run.today)
+        else:
+            change = landings.plain_change(records, marks, run.today)
+        change = ad_history.Change(
+            broadcast_with_registry(change.given_up, accounts), in_load_order(change.added, ends, sized_by=records)
+        )
 
         def refreshed(stored: DataFrame) -> DataFrame:
             own = stored if keep_stray_measures else _own_measures(stored, platform)
-            return ad_history.refreshed_history(own, ends, marks, records, run.today, bool(table.folder.commits()))
+            return ad_history.refreshed_history(own, change, marks, is_stored)
 
-        if table.folder.partitions():
-            months = table.months_of(ad_history.changed_days(marks, records, run.today))
-            table.replace_months(refreshed(table.read_months(months)), months, label)
+        if is_stored:
+            months = table.parts_of(change.given_up.select("date").union(change.added.select("date")))
+            table.replace_parts(refreshed(table.read_parts(months)), months, label, **intake.facts)
         else:
-            table.replace(refreshed(history), label)
+            table.replace(refreshed(run.read_ad_history(platform)), label, **intake.facts)
     return table.read()
 
 
-def write_history_files(folder: OutputFolder, history: DataFrame, columns: schemas.Schema, label: str) -> str:
+def write_history_files(
+    folder: OutputFolder, history: DataFrame, columns: schemas.Schema, label: str, **facts: object
+) -> str:
     """Write comma-separated files per project and platform whose names and lines are in stored order."""
     lines = history.selectExpr(
         "project_name AS project", "platform", "ingest_seq", *schemas.without(columns, "platform")
     )
-    with folder.writing(label) as path:
+    with folder.writing(label, facts=facts) as path:
         write_csv(lines, path, ["project", "platform"], order_by="ingest_seq")
     return path
 
 
+def history_lines(spark: SparkSession, path: str, columns: schemas.Schema = AD_DAY) -> DataFrame:
+    """The rows that ``write_history_files`` wrote, with the ``project`` of their folder."""
+    return read_csv(spark, path, schemas.without(columns, "platform") | {"project": TEXT, "platform": TEXT})
+
+
 def read_history_files(spark: SparkSession, path: str, columns: schemas.Schema = AD_DAY) -> DataFrame:
     """Read ``write_history_files`` back, with each line's place in its history as ``row_no``, from 1.
 
@@ -84,7 +113,7 @@ def read_history_files(spark: SparkSession, path: str, columns: schemas.Schema =
     on the size of the cluster at that moment, so they are checkpointed. Only the files are then sorted
     and counted; the lines are not shuffled.
     """
-    rows = read_csv(spark, path, schemas.without(columns, "platform") | {"project": TEXT, "platform": TEXT})
+    rows = history_lines(spark, path, columns)
     file = ["project", "platform", "file_no"]
     file_no = "int(split_part(_metadata.file_name, '-', 2))"
     lines = checkpoint(rows.selectExpr("*", f"{file_no} AS file_no", "monotonically_increasing_id() AS line_id"))
@@ -95,26 +124,58 @@ def read_history_files(spark: SparkSession, path: str, columns: schemas.Schema =
     )
 
 
-def export_history(run: Run, platform: Platform, history: DataFrame) -> str:
-    return write_history_files(
-        run.folder(f"ad_history_{platform.name}_csv"), history, platform.columns, run.label("export")
-    )
+def export_history(run: Run, platform: Platform) -> None:
+    """Write a platform's stored history as CSV, unless that is done, and announce the files in the manifest."""
+    folder, table = run.folder(f"ad_history_{platform.name}_csv"), run.stored(platform.history)
+    if folder.last_facts().get("built_from") != table.state():
+        write_history_files(folder, table.read(), platform.columns, run.label("export"), built_from=table.state())
+    newest = folder.commits()[-1]
+    entry = Location(run.spark, f"{run.output}/{MANIFEST}/{platform.name}-{newest.number:08d}.json")
+    if not entry.exists():
+        paths = (file.path for file in Location(run.spark, newest.path).files())
+        by_project = groupby(paths, lambda path: partition_value(path.split("/")[-3]))
+        projects = [{"project_name": name, "files": list(files)} for name, files in by_project]
+        entry.write_json({"platform": platform.name, "export_no": newest.number, "projects": projects})
 
 
 def _refresh_and_export(run: Run, platform: Platform) -> DataFrame:
     history = refresh_history(run, platform)
-    export_history(run, platform, history)
+    export_history(run, platform)
     return history.select(*platform.columns)
 
 
+def refresh_platforms(run: Run, day_by_day: bool = False) -> DataFrame:
+    """Refresh and export both histories side by side, and return them with their stored rows as they were."""
+
+    def refresh(platform: Platform) -> DataFrame:
+        history = refresh_history(run, platform, keep_stray_measures=True, day_by_day=day_by_day)
+        export_history(run, platform)
+        return history.select(*AD_DAY)
+
+    social, search = concurrently(run.spark, *(partial(refresh, each) for each in feeds.PLATFORMS))
+    return social.union(search)
+
+
+def ads_catch_up_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Bring the ad histories up to date from all waiting fetches, taking each day from one of them.
+
+    A restated day thus counts once, and a failed fetch hides no good one. The days that were asked for but that no
+    landing answers in full are added to the table ``unsettled_ad_days``. Returns both histories.
+    """
+    with Run(spark, data_dir, **options) as run:
+        return refresh_platforms(run, day_by_day=True)
+
+
 def social_history_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Bring the social ad history up to date, write it as CSV per project, and return it."""
-    return _refresh_and_export(Run(spark, data_dir, **options), feeds.SOCIAL)
+    with Run(spark, data_dir, **options) as run:
+        return _refresh_and_export(run, feeds.SOCIAL)
 
 
 def search_history_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Bring the search ad history up to date, write it as CSV per project, and return it."""
-    return _refresh_and_export(Run(spark, data_dir, **options), feeds.SEARCH)
+    with Run(spark, data_dir, **options) as run:
+        return _refresh_and_export(run, feeds.SEARCH)
 
 
 def ad_history_rewrite(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -153,7 +214,7 @@ def ad_history_backfill(spark: SparkSession, data_dir: str, archive: str | None
     known = run.platform_of("platform")
     unusable = f"CASE WHEN {known} IS NULL THEN 'unknown_platform' WHEN account_id IS NULL THEN 'no_account' END"
     lines = import_archive(run, archive, unusable).withColumn("platform", F.expr(known))
-    account_day = [*AD_ACCOUNT, "date"]
+    account_day = ad_history.ACCOUNT_DAY
 
     def backfill(platform: Platform) -> DataFrame:
         history = run.read_ad_history(platform)
@@ -164,5 +225,6 @@ def ad_history_backfill(spark: SparkSession, data_dir: str, archive: str | None
             ad_history.extended_history(_own_measures(history, platform), _own_measures(added, platform)),
         )
 
-    social, search = concurrently(spark, partial(backfill, feeds.SOCIAL), partial(backfill, feeds.SEARCH))
+    with run:
+        social, search = concurrently(spark, partial(backfill, feeds.SOCIAL), partial(backfill, feeds.SEARCH))
     return social.union(search).drop("ingest_seq")

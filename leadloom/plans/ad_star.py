@@ -13,17 +13,15 @@ from leadloom.operators import star
 from leadloom.operators.joins import broadcast_if_small
 from leadloom.plans.ad_history import export_history, refresh_history
 from leadloom.run import Run
-from leadloom.schemas import AD_DAY, LONG, TEXT, Schema, TableSpec, pick
+from leadloom.schemas import AD_DAY, AD_KEY, DIM_AD, TEXT, Schema, TableSpec, pick
 from leadloom.session import cached, checkpoint, concurrently
 from leadloom.sinks.files import read_csv, read_parquet, write_csv, write_parquet
 from leadloom.sources.ad_records import ad_records
 from leadloom.sources.pages import well_formed
 from leadloom.sources.registry import registered_ad_pages
 
-_KEY = {"cons_ad_id": LONG}
-DIM_AD = _KEY | pick(AD_DAY, "ad_id", "ad_name", "campaign_name", "project_name", "source_id")
 PUBLISHED_DIMENSION = TableSpec("dim_ad", DIM_AD | {"platform": TEXT}, star.SCOPE)
-STABLE_DIMENSION = TableSpec("ad_keys", pick(AD_DAY, *star.SCOPE) | _KEY | pick(AD_DAY, "ad_id", *star.ATTRIBUTES))
+STABLE_DIMENSION = TableSpec("ad_keys", pick(AD_DAY, *star.SCOPE) | AD_KEY | pick(AD_DAY, "ad_id", *star.ATTRIBUTES))
 
 
 class Star(NamedTuple):
@@ -46,10 +44,11 @@ def publish_star(
     run: Run, platform: Platform, history: DataFrame, file_format: str = "parquet", key_per_account: bool = False
 ) -> Star:
     """Publish a platform's ``dim_ad`` and ``fact_marketing`` in one commit, since keys hold within a build."""
-    fact_columns = _KEY | pick(AD_DAY, "date", *platform.fact_measures, "project_name", "source_id")
+    fact_columns = AD_KEY | pick(AD_DAY, "date", *platform.fact_measures, "project_name", "source_id")
     dimension = checkpoint(star.ad_dimension(history, key_per_account))
     fact = star.marketing_fact(history, broadcast_if_small(dimension))
-    with run.folder(f"ad_star_{platform.name}").writing(run.label("star")) as path:
+    facts = {"file_format": file_format, "columns": {"dim_ad": DIM_AD, "fact_marketing": fact_columns}}
+    with run.folder(platform.star_folder).writing(run.label("star"), facts=facts) as path:
         written = concurrently(
             run.spark,
             partial(_write_per_project, dimension, f"{path}/dim_ad", DIM_AD, file_format),
@@ -62,16 +61,16 @@ def social_star_build(
     spark: SparkSession, data_dir: str, file_format: str = "parquet", key_per_account: bool = False, **options
 ) -> DataFrame:
     """Publish the social star and return its fact: every history row with its ad's surrogate key."""
-    run = Run(spark, data_dir, **options)
-    return publish_star(run, feeds.SOCIAL, run.read_ad_history(feeds.SOCIAL), file_format, key_per_account).fact
+    with Run(spark, data_dir, **options) as run:
+        return publish_star(run, feeds.SOCIAL, run.read_ad_history(feeds.SOCIAL), file_format, key_per_account).fact
 
 
 def search_star_build(
     spark: SparkSession, data_dir: str, file_format: str = "parquet", key_per_account: bool = False, **options
 ) -> DataFrame:
     """Publish the search star and return its fact: every history row with its ad's surrogate key."""
-    run = Run(spark, data_dir, **options)
-    return publish_star(run, feeds.SEARCH, run.read_ad_history(feeds.SEARCH), file_format, key_per_account).fact
+    with Run(spark, data_dir, **options) as run:
+        return publish_star(run, feeds.SEARCH, run.read_ad_history(feeds.SEARCH), file_format, key_per_account).fact
 
 
 def ad_dimension_publish(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -87,11 +86,12 @@ def ad_dimension_upsert(spark: SparkSession, data_dir: str, **options) -> DataFr
     """
     run = Run(spark, data_dir, **options)
     table, label = run.table(STABLE_DIMENSION), run.label("new-ads")
-    pages = registered_ad_pages(run.read(schemas.AD_PAGES), run.ad_accounts())
+    intake = run.pages(schemas.AD_PAGES).waiting_for(table)
+    pages = registered_ad_pages(intake.pages(), run.ad_accounts())
     start = partial(table.start, lambda: star.ad_dimension(run.read_ad_history()))
-    with cached(ad_records(pages, *feeds.PLATFORMS)) as records:
+    with run, cached(ad_records(pages, *feeds.PLATFORMS)) as records:
         concurrently(spark, start, partial(run.quarantine, records, label))
-        table.append(star.new_dimension_rows(table.read(), well_formed(records)), label)
+        table.append(star.new_dimension_rows(table.read(), well_formed(records)), label, **intake.facts)
     earlier, added = table.written_before(label), table.written_by(label)
     return earlier.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
 
@@ -104,18 +104,19 @@ def ads_full_run(
     Returns one row per project and platform. A run that was stopped and is started again with the
     same output and run time neither loses history nor trims it twice.
     """
-    run = Run(spark, data_dir, **options)
+    with Run(spark, data_dir, **options) as run:
+        return refresh_and_publish(run, file_format, key_per_account)
+
+
+def refresh_and_publish(run: Run, file_format: str = "parquet", key_per_account: bool = False) -> DataFrame:
+    """The work of ``ads_full_run``, for both platforms side by side."""
 
     def run_platform(platform: Platform) -> DataFrame:
-        history = refresh_history(run, platform)
-        published, _ = concurrently(
-            spark, partial(publish_star, run, platform, history, file_format, key_per_account), partial(
-                export_history, run, platform, history
-            )
-        )
+        publish = partial(publish_star, run, platform, refresh_history(run, platform), file_format, key_per_account)
+        published, _ = concurrently(run.spark, publish, partial(export_history, run, platform))
         return _describe_star(published, platform)
 
-    return reduce(DataFrame.union, concurrently(spark, *(partial(run_platform, each) for each in feeds.PLATFORMS)))
+    return reduce(DataFrame.union, concurrently(run.spark, *(partial(run_platform, each) for each in feeds.PLATFORMS)))
 
 
 def _describe_star(published: Star, platform: Platform) -> DataFrame:

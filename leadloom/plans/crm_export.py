@@ -33,6 +33,11 @@ def export_tables(run: Run, tables: Mapping[str, DataFrame]) -> str:
     return path
 
 
+def export_path(run: Run) -> str:
+    """The path of the last export that was made at the run's time."""
+    return [each.path for each in run.store.folder(EXPORTS).commits() if each.label == run.label("export")][-1]
+
+
 def table_path(path: str, name: str) -> str:
     return f"{path}/table_name={name}"
 
@@ -45,6 +50,9 @@ def read_export(spark: SparkSession, path: str, name: str, columns: Schema, extr
 
 def project_csv_export(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, **options) -> DataFrame:
     """Export final deals, leads and stage events per project, and return the leads as read back."""
-    run = Run(spark, data_dir, **options)
-    tables = {feed.name: final_rows(run, feed, rule).selectExpr(*feed.final.columns) for feed in feeds.CORE_DELTA_FEEDS}
-    return read_export(spark, export_tables(run, tables), feeds.LEADS.name, schemas.LEAD)
+    with Run(spark, data_dir, **options) as run:
+        tables = {
+            feed.name: final_rows(run.read(feed.table), feed, rule).selectExpr(*feed.final.columns)
+            for feed in feeds.CORE_DELTA_FEEDS
+        }
+        return read_export(spark, export_tables(run, tables), feeds.LEADS.name, schemas.LEAD)

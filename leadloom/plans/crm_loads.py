@@ -1,8 +1,9 @@
 """Loads that append landed CRM responses to staging.
 
 Each parses its pages once, sets the bad input aside and appends the rest as one commit. Started
-again with the same run time, it does only what it had not finished. What a fetch has landed is
-taken by one load per table.
+again with the same run time, it does only what it had not finished. A page is taken by one
+load per table, so a load that finds nothing new reads and writes nothing. Records that are too young
+for their load's cutoff are not kept back: the next fetch asks for them again.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +21,7 @@ from leadloom.operators.tasks import TASK_KEY, never_closed
 from leadloom.plans.crm_tables import rebuild
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
-from leadloom.session import checkpoint, concurrently
+from leadloom.session import cached, concurrently
 from leadloom.sinks.tables import Table
 from leadloom.sources.crm_records import columns, crm_records, task_change_records, unpivot_record
 from leadloom.sources.pages import Field, well_formed
@@ -51,12 +52,13 @@ def landed_pages(run: Run, *wanted: Feed) -> DataFrame:
 
 
 def staged_changes(run: Run, wanted: Sequence[Feed]) -> DataFrame:
-    """The ``project_id``, ``feed`` and ``change_time`` of every staged row of some delta feeds."""
-    return reduce(DataFrame.union, (_changes(run.read(feed.table), feed) for feed in wanted))
+    """Per ``project_id`` and ``feed``, the ``row_count`` and newest ``change_time`` in the staging of delta feeds."""
+    return reduce(DataFrame.union, (_changes(run.summary(feed.table), feed) for feed in wanted))
 
 
-def _changes(staged: DataFrame, feed: Feed) -> DataFrame:
-    return staged.selectExpr("project_id", f"{literal(feed.name)} AS feed", f"{feed.change_time} AS change_time")
+def _changes(summary: DataFrame, feed: Feed) -> DataFrame:
+    newest = f"{feed.change_time} AS change_time"
+    return summary.selectExpr("project_id", f"{literal(feed.name)} AS feed", "row_count", newest)
 
 
 def load_label(run: Run, spec: TableSpec) -> str:
@@ -66,13 +68,13 @@ def load_label(run: Run, spec: TableSpec) -> str:
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _load(run: Run, feed: Feed, spec: TableSpec, read: Step, shape: Step) -> Table:
-    """``read`` the feed's unloaded pages, quarantine the bad records and append ``shape`` of the well-formed ones."""
-    table, label = run.table(spec), load_label(run, spec)
-    if not table.holds(label):
-        pages = enabled_pages(run.unloaded_pages(schemas.CRM_PAGES, table, label), run.read(schemas.CRM_ACCOUNTS), feed)
-        with run.screened(read(pages), label) as records:
-            table.append(shape(well_formed(records)), label)
+def _load(run: Run, feed: Feed, table: Table, read: Step, shape: Step, quarantines: bool = True) -> Table:
+    """``read`` the feed's waiting pages, quarantine the bad records and append ``shape`` of the well-formed ones."""
+    label = load_label(run, table.spec)
+    if not table.holds(label) and (intake := run.pages(schemas.CRM_PAGES).waiting_for(table)).arrivals:
+        records = read(enabled_pages(intake.pages(), run.read(schemas.CRM_ACCOUNTS), feed))
+        with run.screened(records, label) if quarantines else cached(records):
+            table.append(shape(well_formed(records)), label, **intake.facts)
     return table
 
 
@@ -81,14 +83,11 @@ def load_delta(run: Run, feed: Feed) -> Table:
 
     Both bounds are included, so the record at the mark is staged again; rebuilds remove such repeats.
     """
-    accounts = run.read(schemas.CRM_ACCOUNTS)
+    accounts, table = run.read(schemas.CRM_ACCOUNTS), run.table(feed.table)
 
     def shape(records: DataFrame) -> DataFrame:
-        staged = run.read(feed.table)
+        staged = table.summary()
         if "ingest_seq" in feed.table.columns:
-            # The marks and the end of the sequence both come from this one scan.
-            newest = {column: f"max({column})" for column in (feed.change_time, "ingest_seq")}
-            staged = checkpoint(staged.groupBy("project_id").agg(*named(**newest)))
             records = in_load_order(records, staged)
         marks = crm_marks(enabled_feeds(accounts, [feed]), _changes(staged, feed)).select("project_id", "mark")
         changed = records.join(broadcast_with_registry(marks, accounts), "project_id").where(
@@ -96,9 +95,9 @@ def load_delta(run: Run, feed: Feed) -> Table:
         )
         if feed == feeds.TASKS:
             changed = changed.selectExpr("* EXCEPT (ufcrmtask)", "explode(ufcrmtask) AS ufcrmtask")
-        return run.stamped(changed).sortWithinPartitions("project_id", feed.change_time, "id")
+        return run.stamped(changed).sortWithinPartitions("project_id", feed.change_time, *feed.fields.keys() & {"id"})
 
-    return _load(run, feed, feed.table, partial(crm_records, feed=feed), shape)
+    return _load(run, feed, table, partial(crm_records, feed=feed), shape)
 
 
 def load_task_changes(run: Run) -> Table:
@@ -113,11 +112,14 @@ def load_task_changes(run: Run) -> Table:
         change = list(schemas.TASK_CHANGE)
         return join_on_equal(records.select(*change).distinct(), stored.distinct(), change, "left_anti")
 
-    return _load(run, feeds.TASK_CHANGES, schemas.TASK_HISTORY, read, shape)
+    return _load(run, feeds.TASK_CHANGES, run.table(schemas.TASK_HISTORY), read, shape)
+
 
+def load_attributes(run: Run, feed: Feed, quarantines: bool = True) -> Table:
+    """Append one row per filled field of each deal or lead record, so that new fields need no new column.
 
-def load_attributes(run: Run, feed: Feed) -> Table:
-    """Append one row per filled field of each deal or lead record, so that new fields need no new column."""
+    What this load ``quarantines`` is a part of what the feed's delta load does, so beside that it need not.
+    """
     accounts = run.read(schemas.CRM_ACCOUNTS)
     identity = schemas.pick(feed.fields, "id", "date_modify")
     read = partial(crm_records, feed=feed, fields=columns(identity) | {"whole": Field("record")})
@@ -139,43 +141,49 @@ def load_attributes(run: Run, feed: Feed) -> Table:
         gained = ", ".join(f"{literal(name)}, {name}" for name in _GAINED_FIELDS)
         return own.union(wanted.selectExpr(*context, f"explode(map({gained})) AS (field, value)").where("value != ''"))
 
-    return _load(run, feed, ATTRIBUTE_TABLES[feed.name], read, shape)
+    return _load(run, feed, run.table(ATTRIBUTE_TABLES[feed.name]), read, shape, quarantines)
 
 
 def deals_delta_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Stage the deal versions changed since each project's mark, and return the staging table."""
-    return load_delta(Run(spark, data_dir, **options), feeds.DEALS).read().drop("ingest_seq")
+    with Run(spark, data_dir, **options) as run:
+        return load_delta(run, feeds.DEALS).read().drop("ingest_seq")
 
 
 def leads_delta_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Stage the lead versions changed since each project's mark, and return the staging table."""
-    return load_delta(Run(spark, data_dir, **options), feeds.LEADS).read().drop("ingest_seq")
+    with Run(spark, data_dir, **options) as run:
+        return load_delta(run, feeds.LEADS).read().drop("ingest_seq")
 
 
 def stage_history_delta_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Stage the deal stage events created since each project's mark, and return the staging table."""
-    return load_delta(Run(spark, data_dir, **options), feeds.DEAL_EVENTS).read()
+    with Run(spark, data_dir, **options) as run:
+        return load_delta(run, feeds.DEAL_EVENTS).read()
 
 
 def lead_stage_history_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Stage the lead stage events, and return their final table, rebuilt without repeats."""
-    run = Run(spark, data_dir, **options)
-    load_delta(run, feeds.LEAD_EVENTS)
-    return rebuild(run, feeds.LEAD_EVENTS).read()
+    with Run(spark, data_dir, **options) as run:
+        load_delta(run, feeds.LEAD_EVENTS)
+        return rebuild(run, feeds.LEAD_EVENTS).read()
 
 
 def task_links_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Stage changed tasks, one row per link to a CRM entity, and return the staging table."""
-    return load_delta(Run(spark, data_dir, **options), feeds.TASKS).read()
+    with Run(spark, data_dir, **options) as run:
+        return load_delta(run, feeds.TASKS).read()
 
 
 def task_history_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Merge the fetched histories of open tasks into the stored one, and return its distinct changes."""
-    return load_task_changes(Run(spark, data_dir, **options)).read().distinct()
+    with Run(spark, data_dir, **options) as run:
+        return load_task_changes(run).read().distinct()
 
 
 def custom_fields_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load every filled field of raw deals and leads into two attribute tables, and return both."""
-    run = Run(spark, data_dir, **options)
-    deals, leads = concurrently(spark, *(partial(load_attributes, run, feed) for feed in (feeds.DEALS, feeds.LEADS)))
-    return deals.read().union(leads.read())
+    with Run(spark, data_dir, **options) as run:
+        loads = (partial(load_attributes, run, feed) for feed in (feeds.DEALS, feeds.LEADS))
+        deals, leads = concurrently(spark, *loads)
+        return deals.read().union(leads.read())

@@ -23,6 +23,7 @@ from leadloom.plans.crm_loads import landed_pages
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
 from leadloom.session import cached, concurrently
+from leadloom.sinks.folders import APPEND
 from leadloom.sources.crm_records import crm_records
 from leadloom.sources.inputs import no_rows
 from leadloom.sources.pages import well_formed
@@ -52,9 +53,9 @@ def crm_load_resume(spark: SparkSession, data_dir: str, inherit_staging: bool =
     for feed in () if inherit_staging else feeds.CORE_DELTA_FEEDS:
         first.table(feed.table).start(partial(no_rows, spark, feed.table.columns))
     load_requests(first, [feeds.DEALS])
-    second = Run(spark, data_dir, **options | {"output": first.output})
-    load_requests(second)
-    return load_progress(second)
+    with Run(spark, data_dir, **options | {"output": first.output}) as second:
+        load_requests(second)
+        return load_progress(second)
 
 
 def load_progress(run: Run) -> DataFrame:
@@ -63,7 +64,7 @@ def load_progress(run: Run) -> DataFrame:
     progress = progress.union(
         run.read(LOADED_PAGES).where("page_start = 0").selectExpr(*_FEED, "'loaded'", "slice_end")
     )
-    batches = [batch.label for batch in run.folder(LOADED_PAGES.name).commits()]
+    batches = [batch.label for batch in run.stored(LOADED_PAGES).folder.commits() if batch.mode == APPEND]
     for feed in feeds.CORE_DELTA_FEEDS:
         rows = run.table(feed.table).written_by(*batches)
         progress = progress.union(rows.selectExpr("project_id", literal(feed.name), "'row'", "NULL"))
@@ -102,11 +103,11 @@ def _stage_batches(run: Run, feed: Feed) -> None:
     ledger, staging = run.table(LOADED_PAGES), run.table(feed.table)
     staged = {commit.label for commit in staging.folder.commits()}
     for batch in ledger.folder.commits():
-        if batch.label not in staged:
+        if batch.mode == APPEND and batch.label not in staged:
             page_ids = ledger.written_by(batch.label).where(f"feed = {literal(feed.name)}").select("page_id")
             pages = run.read(schemas.CRM_PAGES).join(page_ids, "page_id", "left_semi")
             with run.screened(crm_records(pages, feed), f"{batch.label}-{feed.name}") as records:
                 rows = well_formed(records)
                 if "ingest_seq" in feed.table.columns:
-                    rows = in_load_order(rows, staging.read())
+                    rows = in_load_order(rows, staging.summary())
                 staging.append(run.stamped(rows), batch.label)

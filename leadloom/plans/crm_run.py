@@ -6,7 +6,7 @@ export in the rows with the highest ``export_no``.
 """
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import feeds, schemas
 from leadloom.feeds import Feed
-from leadloom.functions.sql import literal, literal_rows, named, struct
+from leadloom.functions.sql import literal, literal_rows, named, one_of, struct
 from leadloom.plans import crm_loads
-from leadloom.plans.crm_export import export_tables, read_export
+from leadloom.plans.crm_export import EXPORTS, export_tables, read_export
 from leadloom.plans.crm_tables import DEFAULT_RULE, rebuild
 from leadloom.plans.dictionaries import refresh_dictionary, refresh_enum_dimensions
 from leadloom.run import Run
@@ -26,6 +26,7 @@ from leadloom.session import concurrently
 from leadloom.sinks.folders import Location
 from leadloom.sources.inputs import no_rows, read_input
 from leadloom.sources.registry import registered_projects
+from leadloom.specification import read_feeds
 
 MANIFEST = "export_manifest"
 PAGE_TABLES = (schemas.CRM_PAGES, schemas.DICTIONARY_PAGES)
@@ -41,52 +42,76 @@ _MANIFEST_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class Loading:
+    """How a run loads: the ``names`` of its tables, its version ``rule``, and whether dictionaries use all pages."""
+
+    names: Collection[str]
+    rule: str = DEFAULT_RULE
+    from_all_pages: bool = False
+
+
 @dataclass(frozen=True)
 class Exported:
-    """An exported table: its columns, how a run with some version rule brings it up to date, and its staging."""
+    """An exported table: its columns, how a run brings it up to date, the feed that it comes from, and its staging."""
 
     columns: Schema
-    update: Callable[[Run, str], DataFrame]
+    update: Callable[[Run, Loading], DataFrame]
+    feed: Feed
     staging: TableSpec | None = None
     change_time: str | None = None
     id_column: str = "id"
 
 
-def _rebuilt(feed: Feed) -> Exported:
-    def update(run: Run, rule: str) -> DataFrame:
-        staging = crm_loads.load_delta(run, feed)
-        return (rebuild(run, feed, rule) if feed.final else staging).read()
+def exported_feed(feed: Feed) -> Exported:
+    """The table of a delta feed or a dictionary."""
 
-    return Exported((feed.final or feed.table).columns, update, feed.table, feed.change_time)
+    def load(run: Run, how: Loading) -> DataFrame:
+        staging = crm_loads.load_delta(run, feed)
+        return (rebuild(run, feed, how.rule) if feed.final else staging).read()
 
+    def refresh(run: Run, how: Loading) -> DataFrame:
+        if feed == feeds.CUSTOM_FIELDS:
+            return refresh_enum_dimensions(run).read()
+        return refresh_dictionary(run, feed, how.from_all_pages).read()
 
-def _replaced(feed: Feed) -> Exported:
-    refresh = refresh_enum_dimensions if feed == feeds.CUSTOM_FIELDS else partial(refresh_dictionary, feed=feed)
-    return Exported(feed.table.columns, lambda run, _: refresh(run).read())
+    if feed.load_mode == "replace":
+        return Exported(feed.table.columns, refresh, feed)
+    return Exported((feed.final or feed.table).columns, load, feed, feed.table, feed.change_time)
 
 
 def _attributes(feed: Feed) -> Exported:
+    def load(run: Run, how: Loading) -> DataFrame:
+        return crm_loads.load_attributes(run, feed, quarantines=feed.name not in how.names).read()
+
     spec = crm_loads.ATTRIBUTE_TABLES[feed.name]
-    return Exported(spec.columns, lambda run, _: crm_loads.load_attributes(run, feed).read(), spec, feed.change_time)
+    return Exported(spec.columns, load, feed, spec, feed.change_time)
 
 
-def _task_changes(run: Run, _: str) -> DataFrame:
+def _task_changes(run: Run, _: Loading) -> DataFrame:
     return crm_loads.load_task_changes(run).read().distinct()
 
 
-EXPORTED = (
-    {feed.name: _rebuilt(feed) for feed in feeds.ALL_FEEDS if feed.load_mode == "delta"}
-    | {feed.name: _replaced(feed) for feed in feeds.ALL_FEEDS if feed.load_mode == "replace"}
-    | {
-        "tasks_history": Exported(schemas.TASK_CHANGE, _task_changes, schemas.TASK_HISTORY, "created_date", "task_id"),
-        "deals_custom_fields": _attributes(feeds.DEALS),
-        "leads_custom_fields": _attributes(feeds.LEADS),
-    }
-)
+EXPORTED = {feed.name: exported_feed(feed) for feed in feeds.ALL_FEEDS if feed != feeds.TASK_CHANGES} | {
+    "tasks_history": Exported(
+        schemas.TASK_CHANGE, _task_changes, feeds.TASK_CHANGES, schemas.TASK_HISTORY, "created_date", "task_id"
+    ),
+    "deals_custom_fields": _attributes(feeds.DEALS),
+    "leads_custom_fields": _attributes(feeds.LEADS),
+}
 CORE_TABLES = tuple(feed.name for feed in feeds.CORE_FEEDS)
 ALL_TABLES = tuple(EXPORTED)
 
 
+def choose_tables(run: Run, names: Sequence[str], specification: str | None = None) -> dict[str, Exported]:
+    """The built-in tables of those names, and all that a ``specification`` file describes."""
+    specified = read_feeds(run, specification, taken=[*ALL_TABLES, EXPORTS, MANIFEST]) if specification else {}
+    if not (names or specified) or set(names) - set(EXPORTED) - set(specified):
+        raise ValueError(f"list some of {', '.join(EXPORTED)}, not {names}")
+    tables = {name: EXPORTED[name] for name in names if name in EXPORTED}
+    return dict(sorted((tables | {name: exported_feed(feed) for name, feed in specified.items()}).items()))
+
+
 def crm_full_run(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, **options) -> DataFrame:
     """Load changes and dictionaries, rebuild the final tables, export them, and describe the export.
 
@@ -94,19 +119,27 @@ def crm_full_run(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, *
     ``row_count``, ``distinct_ids`` and ``newest_change``, and the ``rows_loaded`` by this run. A run
     that was stopped and is started again with the same output and run time loads nothing twice.
     """
-    return load_and_export(Run(spark, data_dir, **options), CORE_TABLES, rule).select(*TABLE_KEY, *DESCRIPTION)
+    with Run(spark, data_dir, **options) as run:
+        return load_and_export(run, choose_tables(run, CORE_TABLES), rule).select(*TABLE_KEY, *DESCRIPTION)
 
 
 def crm_configured_run(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = ALL_TABLES, rule: str = DEFAULT_RULE, **options
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str] = ALL_TABLES,
+    rule: str = DEFAULT_RULE,
+    specification: str | None = None,
+    **options,
 ) -> DataFrame:
     """Load and export the listed feeds in one run, which may include tasks, users and custom fields.
 
-    Nothing else is loaded or exported, and the order of the list does not matter. Describes the export as
-    ``crm_full_run`` does.
+    Nothing else is loaded or exported but the feeds of a ``specification`` file, and the order of the list does not
+    matter. Describes the export as ``crm_full_run`` does. Run it on a schedule with the same input folder and output:
+    each run takes just the pages that have arrived since the last.
     """
-    described = load_and_export(Run(spark, data_dir, **options), tables, rule)
-    return described.select(*TABLE_KEY, "row_count", "distinct_ids", "newest_change")
+    with Run(spark, data_dir, **options) as run:
+        described = load_and_export(run, choose_tables(run, tables, specification), rule)
+        return described.select(*TABLE_KEY, "row_count", "distinct_ids", "newest_change")
 
 
 def crm_export_manifest(
@@ -123,12 +156,14 @@ def crm_export_manifest(
     times = sorted({last.time - timedelta(days) for days in (*days_before, 0)})
     landed = "false"
     for time in times:
-        run = Run(spark, data_dir, **options | {"output": last.output, "run_time": time})
-        fetched = "true" if time == times[-1] else f"fetched_at <= {literal(run.cutoff)}"
-        for spec in PAGE_TABLES:
-            pages = read_input(spark, run.data_dir, spec).where(f"{fetched} AND NOT ({landed})")
-            run.table(spec).append(pages, run.label("landing"))
-        manifest, landed = load_and_export(run, CORE_TABLES, rule, with_changes=True), fetched
+        with last.at(time) as run:
+            fetched = "true" if time == times[-1] else f"fetched_at <= {literal(run.cutoff)}"
+            for spec in PAGE_TABLES:
+                pages = read_input(spark, run.data_dir, spec).where(f"{fetched} AND NOT ({landed})")
+                run.table(spec).append(pages, run.label("landing"))
+            # A cut by time may part the pages of one dictionary fetch.
+            tables = choose_tables(run, CORE_TABLES)
+            manifest, landed = load_and_export(run, tables, rule, with_changes=True, from_all_pages=True), fetched
     return manifest.select(*TABLE_KEY, "folder", "previous_rows", "row_count", *_CHANGES[1:])
 
 
@@ -140,22 +175,22 @@ def read_manifest(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(ddl(_MANIFEST_COLUMNS)).parquet(path)
 
 
-def load_and_export(run: Run, names: Sequence[str], rule: str, with_changes: bool = False) -> DataFrame:
+def load_and_export(
+    run: Run, tables: Mapping[str, Exported], rule: str, with_changes: bool = False, from_all_pages: bool = False
+) -> DataFrame:
     """Do a run over some tables unless the manifest shows it done, and return its manifest rows.
 
     ``with_changes`` compares the export with the one before, which shuffles a hash of every row of both.
     """
-    names = sorted(set(names))
-    if not names or set(names) - set(EXPORTED):
-        raise ValueError(f"list some of {', '.join(EXPORTED)}, not {names}")
+    names = sorted(tables)
     label = run.label(f"{rule}-{zlib.crc32(repr((names, with_changes)).encode()):08x}")
     earlier = read_manifest(run.spark, run.output)
     number, is_done = earlier.selectExpr("coalesce(max(export_no), 0)", f"bool_or(run = {literal(label)})").first()
     if not is_done:
-        path = export_tables(run, _updated(run, names, rule))
-        rows = _described(run, path, names)
+        path = export_tables(run, _updated(run, tables, Loading(names, rule, from_all_pages)))
+        rows = _described(run, path, tables)
         if with_changes:
-            rows = _with_changes(run, rows, path, names, earlier)
+            rows = _with_changes(run, rows, path, tables, earlier)
         rows = rows.selectExpr(
             "*", f"{number + 1} AS export_no", f"{literal(label)} AS run", f"{literal(path)} AS path"
         )
@@ -165,25 +200,25 @@ def load_and_export(run: Run, names: Sequence[str], rule: str, with_changes: boo
     return read_manifest(run.spark, run.output).where(f"run = {literal(label)}")
 
 
-def _updated(run: Run, names: Sequence[str], rule: str) -> dict[str, DataFrame]:
+def _updated(run: Run, tables: Mapping[str, Exported], how: Loading) -> dict[str, DataFrame]:
     """Bring the tables up to date side by side, but task histories last, since the tasks say which are open."""
-    tables = {}
+    updated = {}
     for is_last in (False, True):
-        wave = [name for name in names if (name == feeds.TASK_CHANGES.name) == is_last]
-        tables |= zip(wave, concurrently(run.spark, *(partial(EXPORTED[name].update, run, rule) for name in wave)))
-    return tables
+        wave = [name for name in tables if (name == feeds.TASK_CHANGES.name) == is_last]
+        updated |= zip(wave, concurrently(run.spark, *(partial(tables[name].update, run, how) for name in wave)))
+    return updated
 
 
-def _described(run: Run, path: str, names: Sequence[str]) -> DataFrame:
+def _described(run: Run, path: str, tables: Mapping[str, Exported]) -> DataFrame:
     def exported(name: str) -> DataFrame:
-        table = EXPORTED[name]
+        table = tables[name]
         file = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file"
         return read_export(run.spark, path, name, table.columns, [file]).selectExpr(
             "coalesce(project_id, '') AS project_id",
             f"{literal(name)} AS table_name",
             "file",
             f"{table.staging is None} AS is_loaded",
-            f"CAST({table.id_column} AS STRING) AS id",
+            f"CAST({table.id_column if table.id_column in table.columns else 'NULL'} AS STRING) AS id",
             f"CAST({table.change_time or 'NULL'} AS {TIME}) AS change_time",
         )
 
@@ -191,7 +226,7 @@ def _described(run: Run, path: str, names: Sequence[str]) -> DataFrame:
         rows = run.table(staging).written_by(crm_loads.load_label(run, staging))
         return rows.selectExpr("project_id", literal(name), "NULL", "true", "NULL", "NULL")
 
-    rows = reduce(DataFrame.union, [*map(exported, names), *(appended(*staged) for staged in _stagings(names))])
+    rows = reduce(DataFrame.union, [*map(exported, tables), *(appended(*staged) for staged in _stagings(tables))])
     per_id = rows.groupBy(*TABLE_KEY, "id", "file").agg(
         *named(exported="count(file)", loaded="count_if(is_loaded)", newest="max(change_time)")
     )
@@ -204,17 +239,20 @@ def _described(run: Run, path: str, names: Sequence[str]) -> DataFrame:
             rows_loaded="sum(loaded)",
         )
     )
-    listed = f"inline({literal_rows({'table_name': name} for name in names)})"
+    listed = f"inline({literal_rows({'table_name': name} for name in tables)})"
     expected = registered_projects(run.read(schemas.CRM_ACCOUNTS)).selectExpr("project_id", "folder", listed)
     return expected.join(found, TABLE_KEY, "left").fillna(0)
 
 
-def _with_changes(run: Run, described: DataFrame, path: str, names: Sequence[str], earlier: DataFrame) -> DataFrame:
+def _with_changes(
+    run: Run, described: DataFrame, path: str, tables: Mapping[str, Exported], earlier: DataFrame
+) -> DataFrame:
     """Compare each table, as a multiset of rows, with its newest export in the ``earlier`` manifest."""
-    paths = dict(earlier.groupBy("table_name").agg(*named(path="max_by(path, export_no)")).take(len(EXPORTED)))
+    compared = earlier.where(one_of("table_name", tables)).groupBy("table_name")
+    paths = dict(compared.agg(*named(path="max_by(path, export_no)")).take(len(tables)))
 
     def hashed(root: str, name: str) -> DataFrame:
-        columns = EXPORTED[name].columns
+        columns = tables[name].columns
         return read_export(run.spark, root, name, columns).selectExpr(
             "coalesce(project_id, '') AS project_id",
             f"{literal(name)} AS table_name",
@@ -222,7 +260,7 @@ def _with_changes(run: Run, described: DataFrame, path: str, names: Sequence[str
             f"{root == path} AS is_new",
         )
 
-    both = [hashed(root, name) for name in names for root in (path, paths.get(name)) if root]
+    both = [hashed(root, name) for name in tables for root in (path, paths.get(name)) if root]
     copies = reduce(DataFrame.union, both).groupBy(*TABLE_KEY, "row")
     changes = (
         copies.agg(*named(old="count_if(NOT is_new)", new="count_if(is_new)"))
@@ -237,12 +275,12 @@ def _with_changes(run: Run, described: DataFrame, path: str, names: Sequence[str
     )
     projects = registered_projects(run.read(schemas.CRM_ACCOUNTS))
     staged = [no_rows(run.spark, {"project_id": TEXT, "table_name": TEXT, "count": LONG})]
-    for name, staging in _stagings(names):
+    for name, staging in _stagings(tables):
         staged += [run.read(staging).selectExpr("project_id", literal(name), "1")]
         staged += [projects.selectExpr("project_id", literal(name), "0")]
     sizes = reduce(DataFrame.union, staged).groupBy(*TABLE_KEY).agg(*named(staged_rows="sum(count)"))
     return described.join(changes, TABLE_KEY, "left").fillna(0).join(sizes, TABLE_KEY, "left")
 
 
-def _stagings(names: Sequence[str]) -> list[tuple[str, TableSpec]]:
-    return [(name, EXPORTED[name].staging) for name in names if EXPORTED[name].staging]
+def _stagings(tables: Mapping[str, Exported]) -> list[tuple[str, TableSpec]]:
+    return [(name, table.staging) for name, table in tables.items() if table.staging]

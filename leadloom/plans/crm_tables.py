@@ -1,5 +1,6 @@
 """Tables derived from CRM staging. Each is written beside its predecessor and swapped in when whole."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from leadloom.feeds import Feed
 from leadloom.functions.sql import filled, literal
 from leadloom.operators import versions
 from leadloom.operators.groups import Groups, by_group, numbered
+from leadloom.operators.joins import broadcast_if_small
 from leadloom.operators.periods import periods
 from leadloom.run import Run
 from leadloom.schemas import BY_PROJECT, INT, LONG, TEXT, TIME, TableSpec, pick
-from leadloom.session import cached, concurrently
-from leadloom.sinks.tables import Table
+from leadloom.session import concurrently, scratch_table
+from leadloom.sinks.tables import BucketedTable, Table
 from leadloom.sources.crm_records import crm_records
 from leadloom.sources.pages import well_formed
 from leadloom.sources.registry import enabled_pages, with_project
@@ -28,7 +30,11 @@ DEFAULT_RULE = "both_maxima"
 
 _TRACKED = ("stage_id", "opportunity", "lead_id", "category_id", "utm_source")
 
-CURRENT_DEALS = TableSpec("current_deals", schemas.DEAL | {"action": TEXT})
+# A project's deals are numbered as they are created, and mostly the young ones change. Neighbouring ids therefore share
+# a bucket, so that the buckets of a batch follow its projects rather than its deals.
+CURRENT_DEALS = TableSpec(
+    "current_deals", schemas.DEAL | {"action": TEXT, "merged_at": TIME}, bucket_by="project_id, shiftright(id, 12)"
+)
 DEAL_PERIODS = TableSpec(
     "deal_version_history",
     pick(schemas.DEAL, *versions.ENTITY)
@@ -46,20 +52,23 @@ DEAL_CHANGES = TableSpec(
 )
 
 
-def final_rows(run: Run, feed: Feed, rule: str = DEFAULT_RULE) -> DataFrame:
-    """What a feed's final table should hold: current versions of deals and leads, or distinct events."""
-    staging = run.read(feed.table)
-    if "date_modify" in feed.fields:
+def final_rows(staging: DataFrame, feed: Feed, rule: str = DEFAULT_RULE) -> DataFrame:
+    """What a feed's final table should hold: the latest row per key, current deals and leads, or distinct rows."""
+    if feed.key:
+        rank = (feed.change_time, *versions.LOAD_RANK)
+        keyed = staging.where(filled(*feed.key))
+        return versions.greatest_rows(keyed, [*BY_PROJECT, *feed.key], rank, feed.final.columns)
+    if feed in (feeds.DEALS, feeds.LEADS):
         return VERSION_RULES[rule](staging, feed.final.columns)
     return staging.selectExpr(*feed.final.columns).distinct()
 
 
 def rebuild(run: Run, feed: Feed, rule: str = DEFAULT_RULE) -> Table:
-    """Replace a feed's final table, unless this run has already built it from the same staging."""
-    table = run.table(feed.final)
-    label = run.label(f"{rule}-of-{len(run.folder(feed.table.name).commits())}")
-    if [commit.label for commit in table.folder.current()] != [label]:
-        table.replace(final_rows(run, feed, rule), label)
+    """Replace a feed's final table, unless it was last built in the same way from the same staging."""
+    table, staging = run.table(feed.final), run.stored(feed.table)
+    built_from = [rule, *feed.key, *feed.final.columns, *staging.state()]
+    if table.folder.last_facts().get("built_from") != built_from:
+        table.replace(final_rows(staging.read(), feed, rule), run.label(rule), built_from=built_from)
     return table
 
 
@@ -74,87 +83,107 @@ def compact_staging(run: Run, feed: Feed) -> DataFrame:
 
     The last loaded copy stays, so no mark and no rebuild changes.
     """
-    counted = TableSpec(feed.table.name, feed.table.columns | {"copies": LONG})
+    counted = replace(feed.table, columns=feed.table.columns | {"copies": LONG})
     return run.publish(counted, versions.without_refetches(run.read(feed.table), feed.final.columns))
 
 
 def deals_rebuild(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, **options) -> DataFrame:
     """Rebuild the final deals: the staged rows that hold their id's newest change and newest load time."""
-    return rebuild(Run(spark, data_dir, **options), feeds.DEALS, rule).read()
+    with Run(spark, data_dir, **options) as run:
+        return rebuild(run, feeds.DEALS, rule).read()
 
 
 def leads_rebuild(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, **options) -> DataFrame:
     """Rebuild the final leads: the staged rows that hold their id's newest change and newest load time."""
-    return rebuild(Run(spark, data_dir, **options), feeds.LEADS, rule).read()
+    with Run(spark, data_dir, **options) as run:
+        return rebuild(run, feeds.LEADS, rule).read()
 
 
 def stage_history_rebuild(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rebuild the final deal stage events without their refetched copies."""
-    return rebuild(Run(spark, data_dir, **options), feeds.DEAL_EVENTS).read()
+    with Run(spark, data_dir, **options) as run:
+        return rebuild(run, feeds.DEAL_EVENTS).read()
 
 
 def deals_latest_version(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish exactly one current row per project and deal, with its number of staged rows."""
-    return publish_latest(Run(spark, data_dir, **options), feeds.DEALS)
+    with Run(spark, data_dir, **options) as run:
+        return publish_latest(run, feeds.DEALS)
 
 
 def leads_latest_version(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish exactly one current row per project and lead, with its number of staged rows."""
-    return publish_latest(Run(spark, data_dir, **options), feeds.LEADS)
+    with Run(spark, data_dir, **options) as run:
+        return publish_latest(run, feeds.LEADS)
 
 
 def staging_compaction(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Shrink deal staging by removing refetched copies, without changing anything built from it."""
-    return compact_staging(Run(spark, data_dir, **options), feeds.DEALS)
+    with Run(spark, data_dir, **options) as run:
+        return compact_staging(run, feeds.DEALS)
 
 
 def lead_staging_compaction(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Shrink lead staging by removing refetched copies, without changing anything built from it."""
-    return compact_staging(Run(spark, data_dir, **options), feeds.LEADS)
+    with Run(spark, data_dir, **options) as run:
+        return compact_staging(run, feeds.LEADS)
 
 
 def deals_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Merge landed deal versions into the table of current deals, which starts from staging.
 
-    ``action`` says whether this merge inserted, updated or kept a deal.
+    ``action`` says whether this merge inserted, updated or kept a deal. Only the buckets that the batch has deals
+    in are read, and only those in which a deal changes are rewritten.
     """
-    run = Run(spark, data_dir, **options)
-    table, label = run.table(CURRENT_DEALS), run.label("merge-deals")
-    if table.holds(label):
-        return table.read()
-    pages = enabled_pages(run.read(schemas.CRM_PAGES), run.read(schemas.CRM_ACCOUNTS), feeds.DEALS)
+    with Run(spark, data_dir, **options) as run:
+        table, label = run.table(CURRENT_DEALS), run.label("merge-deals")
+        if not table.holds(label):
+            _merge_deals(run, table, label)
+        return table.read().selectExpr(*schemas.DEAL, f"IF(merged_at = {literal(run.time)}, action, 'kept') AS action")
 
-    def staged_deals() -> DataFrame:
-        return versions.latest_versions(run.read(schemas.DEALS_STAGING), schemas.DEAL, action="'kept'")
 
-    with cached(crm_records(pages, feeds.DEALS)) as records:
-        concurrently(spark, partial(table.start, staged_deals), partial(run.quarantine, records, label))
-        usable = well_formed(records).where(filled("id", "date_modify"))
-        batch = versions.greatest_rows(usable, versions.ENTITY, ["date_modify", "page_id", "position"], schemas.DEAL)
-        table.replace(versions.merge_versions(table.read(), batch, schemas.DEAL), label)
-    return table.read()
+def _merge_deals(run: Run, table: BucketedTable, label: str) -> None:
+    def staged_deals() -> DataFrame:
+        return versions.latest_versions(run.read(schemas.DEALS_STAGING), schemas.DEAL, action="NULL", merged_at="NULL")
+
+    landed = run.pages(schemas.CRM_PAGES)
+    intake, _ = concurrently(run.spark, partial(landed.waiting_for, table), partial(table.start, staged_deals))
+    if not intake.arrivals:
+        return
+    pages = enabled_pages(intake.pages(), run.read(schemas.CRM_ACCOUNTS), feeds.DEALS)
+    with run.screened(crm_records(pages, feeds.DEALS), label) as records:
+        usable, rank = well_formed(records).where(filled("id", "date_modify")), ["date_modify", "page_id", "position"]
+        batch = scratch_table(versions.greatest_rows(usable, versions.ENTITY, rank, schemas.DEAL))
+
+    deals = list(versions.ENTITY)
+    rivals = table.read_parts(table.parts_of(batch)).join(broadcast_if_small(batch.select(*deals)), deals, "left_semi")
+    merged = versions.merge_versions(rivals, batch, schemas.DEAL).where("action != 'kept'")
+    changed = scratch_table(merged.selectExpr("*", f"{literal(run.time)} AS merged_at"))
+    buckets = table.parts_of(changed)
+    unchanged = table.read_parts(buckets).join(broadcast_if_small(changed.select(*deals)), deals, "left_anti")
+    table.replace_parts(unchanged.unionByName(changed), buckets, label, **intake.facts)
 
 
 def deal_version_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each deal's validity periods: one per real change of stage, amount, lead, category or source."""
-    run = Run(spark, data_dir, **options)
 
     def history(staged: DataFrame, deals: Groups) -> DataFrame:
         return periods(versions.distinct_changes(staged, _TRACKED), deals, "date_modify", _TRACKED)
 
-    staging = run.read(schemas.DEALS_STAGING).where(filled("id"))
-    return run.publish(DEAL_PERIODS, by_group(staging, versions.ENTITY, history))
+    with Run(spark, data_dir, **options) as run:
+        staging = run.read(schemas.DEALS_STAGING).where(filled("id"))
+        return run.publish(DEAL_PERIODS, by_group(staging, versions.ENTITY, history))
 
 
 def deal_changes_ordered(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each registered project's staged deal changes as a feed numbered by change time and id."""
-    run = Run(spark, data_dir, **options)
-    staging = run.read(schemas.DEALS_STAGING)
-    changes = (
-        with_project(staging, run.read(schemas.CRM_ACCOUNTS), "load_start")
-        .where(f"date_modify BETWEEN load_start AND {literal(run.cutoff)}")
-        .selectExpr(*schemas.without(DEAL_CHANGES.columns, "change_no"), "id IS NULL AS lacks_id")
-    )
-    order = ["date_modify", "lacks_id", "id", "ingest_seq"]
-    feed = numbered(changes, BY_PROJECT, order, "change_no", sized_by=staging)
-    return run.publish(DEAL_CHANGES, feed, order_by="change_no")
+    with Run(spark, data_dir, **options) as run:
+        staging = run.read(schemas.DEALS_STAGING)
+        changes = (
+            with_project(staging, run.read(schemas.CRM_ACCOUNTS), "load_start")
+            .where(f"date_modify BETWEEN load_start AND {literal(run.cutoff)}")
+            .selectExpr(*schemas.without(DEAL_CHANGES.columns, "change_no"), "id IS NULL AS lacks_id")
+        )
+        order = ["date_modify", "lacks_id", "id", "ingest_seq"]
+        feed = numbered(changes, BY_PROJECT, order, "change_no", sized_by=staging)
+        return run.publish(DEAL_CHANGES, feed, order_by="change_no")

@@ -34,14 +34,24 @@ def _refresh(
     feed: Feed,
     read: Callable[[DataFrame], DataFrame],
     shape: Callable[[DataFrame], DataFrame],
+    from_all_pages: bool,
     replaces: str = "true",
+    **facts: object,
 ) -> Table:
-    """Replace the rows that meet ``replaces`` in every project that has a complete fetch."""
-    table, label = run.table(feed.table), run.label(f"refresh-{feed.name}")
-    pages = enabled_pages(run.read(schemas.DICTIONARY_PAGES), run.read(schemas.CRM_ACCOUNTS), feed)
+    """Replace the rows that meet ``replaces`` in every project that has a complete fetch among the waiting pages.
+
+    ``from_all_pages`` looks for it among the pages that earlier refreshes took as well.
+    """
+    table, label = run.table(feed.table), run.label(f"refresh-{feed.table.name}")
+    intake, accounts = run.pages(schemas.DICTIONARY_PAGES).waiting_for(table), run.read(schemas.CRM_ACCOUNTS)
+    if not intake.arrivals and not from_all_pages:
+        return table
+    waiting = enabled_pages(intake.pages(), accounts, feed)
+    pages = enabled_pages(intake.table.read(), accounts, feed) if from_all_pages else waiting
     with cached(read(pages)) as records:
+        unscreened = read(waiting) if from_all_pages else records
         chains, _ = concurrently(
-            run.spark, partial(newest_complete_chains, pages, [feed]), partial(run.quarantine, records, label)
+            run.spark, partial(newest_complete_chains, pages, [feed]), partial(run.quarantine, unscreened, label)
         )
         refreshed = chains.selectExpr("project_id", "true AS is_replaced").distinct()
         kept = (
@@ -50,46 +60,55 @@ def _refresh(
             .join(refreshed, refreshed.columns, "left_anti")
         )
         fresh = shape(records.join(chains.select("page_id"), "page_id", "left_semi"))
-        table.replace(kept.select(*feed.table.columns).union(fresh.select(*feed.table.columns)), label)
+        rows = kept.select(*feed.table.columns).union(fresh.select(*feed.table.columns))
+        table.replace(rows, label, **intake.facts, **facts)
     return table
 
 
-def refresh_dictionary(run: Run, feed: Feed) -> Table:
-    return _refresh(
-        run, feed, lambda pages: crm_records(pages, feed), lambda records: run.stamped(well_formed(records))
-    )
+def refresh_dictionary(run: Run, feed: Feed, from_all_pages: bool = False) -> Table:
+    read = partial(crm_records, feed=feed)
+    return _refresh(run, feed, read, lambda records: run.stamped(well_formed(records)), from_all_pages)
 
 
 def refresh_enum_dimensions(run: Run, fields: EnumFields = feeds.ENUM_FIELDS) -> Table:
-    """Refresh the dimensions named in ``fields`` from the items of their custom fields; others stay."""
-    pairs = ({"dim_name": name, "uf_id": field} for name in fields for field in dict.fromkeys(fields[name]))
+    """Refresh the dimensions named in ``fields`` from the items of their custom fields; others stay.
+
+    If the ``fields`` differ from those of the last refresh, the pages that it took are read again.
+    """
+    pairs = [{"dim_name": name, "uf_id": field} for name in fields for field in dict.fromkeys(fields[name])]
     mapping = run.spark.sql(f"SELECT inline({literal_rows(pairs)})")
     return _refresh(
         run,
         feeds.CUSTOM_FIELDS,
         field_metadata_records,
         lambda metadata: enum_items(metadata).join(mapping, "uf_id"),
+        from_all_pages=run.stored(feeds.CUSTOM_FIELDS.table).folder.recall("mapping", pairs) != pairs,
         replaces=one_of("dim_name", fields),
+        mapping=pairs,
     )
 
 
 def status_dictionary_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Refresh and return the dictionary of lead statuses, deal stages and sources."""
-    return refresh_dictionary(Run(spark, data_dir, **options), feeds.STATUSES).read()
+    with Run(spark, data_dir, **options) as run:
+        return refresh_dictionary(run, feeds.STATUSES).read()
 
 
 def category_dictionary_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Refresh and return the dictionary of deal categories."""
-    return refresh_dictionary(Run(spark, data_dir, **options), feeds.CATEGORIES).read()
+    with Run(spark, data_dir, **options) as run:
+        return refresh_dictionary(run, feeds.CATEGORIES).read()
 
 
 def user_dictionary_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Refresh and return the dictionary of users, each with their departments as comma-separated text."""
-    return refresh_dictionary(Run(spark, data_dir, **options), feeds.USERS).read()
+    with Run(spark, data_dir, **options) as run:
+        return refresh_dictionary(run, feeds.USERS).read()
 
 
 def enum_dimensions_refresh(
     spark: SparkSession, data_dir: str, fields: EnumFields = feeds.ENUM_FIELDS, **options
 ) -> DataFrame:
     """Refresh and return the enumeration dimensions, given the custom fields that feed each."""
-    return refresh_enum_dimensions(Run(spark, data_dir, **options), fields).read()
+    with Run(spark, data_dir, **options) as run:
+        return refresh_enum_dimensions(run, fields).read()

@@ -5,6 +5,7 @@ The requests are those of the input ``fetch_requests`` if there is one, and are
 rehearses a run without any service.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -12,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import feeds, schemas
 from leadloom.feeds import Feed
-from leadloom.functions.sql import literal, named
+from leadloom.functions.sql import named, one_of
 from leadloom.plans import crm_run
-from leadloom.plans.ad_history import export_history, refresh_history
+from leadloom.plans.ad_history import refresh_platforms
 from leadloom.plans.crm_tables import DEFAULT_RULE
 from leadloom.plans.requests import REQUEST, ad_requests, crm_requests, since_ad_marks, since_crm_marks
 from leadloom.run import Run
-from leadloom.schemas import TableSpec
-from leadloom.session import concurrently
-from leadloom.sources.fetch import UNPACED, Client, FetchPolicy, fetch_pages, replaying, with_recordings
+from leadloom.schemas import TEXT, TableSpec
+from leadloom.session import concurrently, shuffle_partitions
+from leadloom.sinks.arrivals import batch_label
+from leadloom.sinks.tables import Table
+from leadloom.sources import fetch
+from leadloom.sources.fetch import Client, FetchPolicy
 from leadloom.sources.inputs import has_input
 
 Connect = Callable[[], Client] | None
@@ -30,9 +34,6 @@ UNMAPPED_AD_ACCOUNTS = TableSpec("unmapped_ad_accounts", schemas.AD_ACCOUNTS.col
 # The platform that reports on each source of the ad registry, unless a run is given other ``source_names``.
 FETCHED_SOURCES = {"social": "social", "video": "social", "search": "search"}
 
-# The tables that are loaded from the pages of another feed.
-_FED_BY = {"deals_custom_fields": feeds.DEALS.name, "leads_custom_fields": feeds.LEADS.name}
-
 
 def remote_page_fetch(
     spark: SparkSession,
@@ -44,14 +45,22 @@ def remote_page_fetch(
 ) -> DataFrame:
     """Fetch every request of the registries that there are, land each attempt, and return the attempts.
 
-    Pages are added to those of earlier fetches. A restart skips the page tables that are complete.
+    Pages are added to those of earlier fetches, a batch of requests at a time, so a restart repeats only the batch
+    that was under way. Returns each call's number in its request, page, attempt, response, records and outcome.
     """
     run, steps = Run(spark, data_dir, **options), []
+
+    def land_reports() -> DataFrame:
+        pages = land(run, schemas.AD_PAGES, ad_requests(run, listed_requests(run)), connect, policy)
+        return pages.withColumnRenamed("platform", "feed")
+
     if has_input(spark, run.data_dir, schemas.AD_ACCOUNTS):
-        steps.append(partial(_land, run, schemas.AD_PAGES, ad_requests(run, _listed(run)), connect, policy))
-    if has_input(spark, run.data_dir, schemas.CRM_ACCOUNTS) or not steps:
-        steps.insert(0, partial(_land_crm, run, crm_feeds, connect, policy))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), concurrently(spark, *steps))
+        steps.append(land_reports)
+    if crm_feeds and has_input(spark, run.data_dir, schemas.CRM_ACCOUNTS) or not steps:
+        steps.append(partial(_land_crm, run, crm_feeds, connect, policy))
+    columns = "request_id", "feed", "call_no", "page", "attempt", "status", "body", "call_records", "call_outcome"
+    calls = reduce(DataFrame.union, (pages.select(*columns) for pages in concurrently(spark, *steps)))
+    return calls.withColumnsRenamed({"call_records": "records", "call_outcome": "outcome"})
 
 
 def crm_fetch_to_export(
@@ -61,25 +70,32 @@ def crm_fetch_to_export(
     policy: FetchPolicy | None = None,
     tables: Sequence[str] = crm_run.CORE_TABLES,
     rule: str = DEFAULT_RULE,
+    specification: str | None = None,
     **options,
 ) -> DataFrame:
     """The CRM job in one command: fetch what is new since the marks, load it, rebuild and export.
 
     Returns the description of ``crm_full_run``, with the ``requests`` and ``calls`` of each project and table, and
     the requests that stayed ``incomplete``. Their good pages are staged, but change no dictionary. Page tables
-    in the input folder are not read.
+    in the input folder are not read. The feeds of a ``specification`` file are fetched and loaded as well.
     """
     run = Run(spark, data_dir, without_inputs=[spec.starts_from for spec in crm_run.PAGE_TABLES], **options)
-    fetched = {_FED_BY.get(name, name) for name in tables}
-    calls = _land_crm(run, [feed for feed in feeds.ALL_FEEDS if feed.name in fetched], connect, policy, from_marks=True)
+    chosen = crm_run.choose_tables(run, tables, specification)
+    # Tables that share their pages are fetched once, from the marks of the built-in one if there is any.
+    built_in_last = sorted((table.feed for table in chosen.values()), key=lambda feed: feed in feeds.ALL_FEEDS)
+    fetched = {feed.name: feed for feed in built_in_last}
+    if unknown := [name for name, feed in fetched.items() if not feed.endpoint]:
+        raise ValueError(f"the specification names no endpoint for {', '.join(unknown)}")
+    calls = _land_crm(run, list(fetched.values()), connect, policy, from_marks=True)
     counts = calls.groupBy("project_id", *named(table_name="feed")).agg(
         *named(
             requests="count_if(page_start = 0 AND attempt = 1)",
             calls="count(*)",
-            incomplete="count_if(call_outcome IN ('failed', 'broken'))",
+            incomplete=f"count_if({one_of('call_outcome', fetch.GIVEN_UP)})",
         )
     )
-    described = crm_run.load_and_export(run, tables, rule).join(counts, crm_run.TABLE_KEY, "left")
+    with run:
+        described = crm_run.load_and_export(run, chosen, rule).join(counts, crm_run.TABLE_KEY, "left")
     return described.select(*counts.columns, *crm_run.DESCRIPTION).fillna(0)
 
 
@@ -93,17 +109,12 @@ def ads_fetch_to_history(
     """
     run = Run(spark, data_dir, without_inputs=[schemas.AD_PAGES.name], **{"source_names": FETCHED_SOURCES} | options)
     run.publish(UNMAPPED_AD_ACCOUNTS, run.read(schemas.AD_ACCOUNTS).where(f"{run.platform_of('source_name')} IS NULL"))
-    _land(run, schemas.AD_PAGES, since_ad_marks(run, ad_requests(run, _listed(run))), connect, policy)
-
-    def refresh(platform: feeds.Platform) -> DataFrame:
-        history = refresh_history(run, platform, keep_stray_measures=True)
-        export_history(run, platform, history)
-        return history.select(*schemas.AD_DAY)
+    with run:
+        land(run, schemas.AD_PAGES, since_ad_marks(run, ad_requests(run, listed_requests(run))), connect, policy)
+        return refresh_platforms(run)
 
-    return reduce(DataFrame.union, concurrently(spark, *(partial(refresh, each) for each in feeds.PLATFORMS)))
 
-
-def _listed(run: Run) -> DataFrame | None:
+def listed_requests(run: Run) -> DataFrame | None:
     return run.read(schemas.FETCH_REQUESTS) if has_input(run.spark, run.data_dir, schemas.FETCH_REQUESTS) else None
 
 
@@ -111,26 +122,51 @@ def _land_crm(
     run: Run, wanted: Sequence[Feed], connect: Connect, policy: FetchPolicy | None, from_marks: bool = False
 ) -> DataFrame:
     """Changes and dictionaries one after the other, as both go to the same portals."""
-    dictionaries, listed = [feed for feed in wanted if feed.load_mode == "replace"], _listed(run)
+    dictionaries, listed = [feed for feed in wanted if feed.load_mode == "replace"], listed_requests(run)
     incremental = [feed for feed in wanted if feed not in dictionaries]
     requests = crm_requests(run, incremental, listed)
     if from_marks and listed is not None:
         requests = since_crm_marks(run, requests, incremental)
-    changes = _land(run, schemas.CRM_PAGES, requests, connect, policy)
-    whole = _land(run, schemas.DICTIONARY_PAGES, crm_requests(run, dictionaries, listed), connect, policy)
+    changes = land(run, schemas.CRM_PAGES, requests, connect, policy)
+    whole = land(run, schemas.DICTIONARY_PAGES, crm_requests(run, dictionaries, listed), connect, policy)
     return changes.unionByName(whole, allowMissingColumns=True)
 
 
-def _land(run: Run, spec: TableSpec, requests: DataFrame, connect: Connect, policy: FetchPolicy | None) -> DataFrame:
-    """Append every attempt at the requests to a page table, once per run, and return them."""
+def land(run: Run, spec: TableSpec, requests: DataFrame, connect: Connect, policy: FetchPolicy | None) -> DataFrame:
+    """Append every attempt at the requests to a page table, once per run, and return them.
+
+    The requests are stored first, dealt into batches, so that a restart works on the same ones. Each batch is a write
+    of its own. Loads wait for the last, since a part of a fetch would move their marks past slices still to come.
+    """
     table, label = run.table(spec), run.label("fetch")
     if not table.holds(label):
-        policy = policy or (FetchPolicy() if connect else UNPACED)
+        policy = policy or (FetchPolicy() if connect else fetch.UNPACED)
         if connect is None:
             if not has_input(run.spark, run.data_dir, schemas.RECORDED_RESPONSES):
                 raise ValueError("a fetch needs a client, or the input recorded_responses")
-            requests, connect = with_recordings(requests, run.read(schemas.RECORDED_RESPONSES), policy), replaying
-        last_id = table.read().selectExpr("max(greatest(page_id, request_id))").first()[0] or 0
+            requests = fetch.with_recordings(requests, run.read(schemas.RECORDED_RESPONSES), policy)
+        # What lies in the input by now is older than this landing.
+        table.receive()
+        plan, batches = _planned(run, spec, requests, policy, label)
         columns = spec.columns | {name: REQUEST[name] for name in spec.columns if name in REQUEST}
-        table.append(fetch_pages(requests, connect, columns, policy, last_id + 1), label)
-    return table.written_by(label).selectExpr(f"{literal(spec.name)} AS page_table", "*")
+        landed, last_id = table.read(), 0
+        for batch in range(1, batches + 1):
+            step = label if batch == batches else batch_label(label, batch)
+            if not table.holds(step):
+                last_id = max(last_id, landed.selectExpr("max(greatest(page_id, request_id))").first()[0] or 0)
+                due = plan.written_by(label).where(f"batch = '{batch}' AND {run.staying(REQUEST)}").drop("batch")
+                table.append(fetch.fetch_pages(due, connect or fetch.replaying, columns, policy, last_id + 1), step)
+                landed = table.written_by(step)
+    return table.pages_of([label])
+
+
+def _planned(run: Run, spec: TableSpec, requests: DataFrame, policy: FetchPolicy, label: str) -> tuple[Table, int]:
+    """The table with a fetch's requests, each in a ``batch`` from 1, and the number of batches."""
+    columns = dict(requests.dtypes) | {"batch": TEXT}
+    plan = run.table(TableSpec(f"requests_for_{spec.name}", columns, ("batch",), is_named=False))
+    if not plan.holds(label):
+        batches = max(math.ceil(requests.count() / (policy.requests_per_task * shuffle_partitions(run.spark))), 1)
+        batch = f"pmod(hash({fetch.REQUEST_HASH}), {batches}) + 1 AS batch"
+        plan.replace(requests.selectExpr("*", batch), label, batches=batches)
+    (written,) = (commit for commit in plan.folder.commits() if commit.label == label)
+    return plan, plan.folder.facts(written)["batches"]

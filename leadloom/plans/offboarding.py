@@ -1,7 +1,7 @@
 """Handing departing clients their data and taking it out of the shared tables."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,14 @@ from leadloom.functions.sql import filled, literal, named, one_of
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TableSpec
 from leadloom.session import concurrently
-from leadloom.sinks.tables import Table
-from leadloom.sources.registry import broadcast_with_registry
+from leadloom.sinks.files import partition_value
+from leadloom.sinks.folders import Commit, Location, OutputFolder
+from leadloom.sinks.retention import free_superseded
+from leadloom.sinks.store import Projects
+from leadloom.sinks.tables import Table, stored_spec
+from leadloom.sources.registry import registered_projects
 
+# The tables that all others are derived from.
 STORE = (
     schemas.CRM_PAGES,
     schemas.DICTIONARY_PAGES,
@@ -27,59 +32,109 @@ STORE = (
     schemas.AD_HISTORY_FILES,
 )
 
+_PROJECT_COLUMNS = ("project_id", "project_name", "project")
+
+
+class DepartedRowsRemain(RuntimeError):
+    """An offboarding is complete but for some ``folders`` of earlier jobs, which it may not remove."""
+
+    def __init__(self, folders: list[str]):
+        listed = "".join(f"\n  {folder}" for folder in folders)
+        super().__init__(f"no table shows the departed projects any more, but clear these folders too:{listed}")
+        self.folders = folders
+
 
 def project_offboarding(
     spark: SparkSession, data_dir: str, project_ids: Sequence[str] = ("7", "41"), **options
 ) -> DataFrame:
-    """Move all pages, staging and ad history of departing projects to a handover, and account for every row.
+    """Move all rows of departing projects from every stored table to a handover, and load no more of theirs.
 
     The ad tables know a project by its name, which departs if the registry gives it to departing ids alone. The
     handover has a folder per table and project below ``handover_<key>``. A table loses its rows only after they
-    are all there, and a repeated or resumed run moves nothing twice. Returns per table and project the
-    ``rows_before``, and the ``rows_handed_over`` and ``rows_left`` as read back.
+    are all there, and a repeated or resumed run moves nothing twice. The store remembers the departure: later runs
+    neither fetch for these projects nor take their pages, and go on with everyone else's. Returns, for the pages,
+    staging and ad history, each project's ``rows_before``, and its ``rows_handed_over`` and ``rows_left`` as read back.
 
-    Inputs are never changed and no file is deleted. Where earlier runs wrote to the same output, clear the
-    folders that the ``outputs`` command lists as superseded, and run the jobs again that derive other tables.
+    Inputs are never changed, and no file of another job is removed. If such files may hold a departed row, as replaced
+    versions and the projects' own export folders do, the job ends with ``DepartedRowsRemain``, which names them. Once
+    they are cleared, running it again succeeds.
     """
     if isinstance(project_ids, str):
         raise TypeError("project_ids is a list of ids")
-    run, ids = Run(spark, data_dir, **options), sorted(set(map(str, project_ids)))
+    ids = sorted(set(map(str, project_ids)))
     key = hashlib.sha256(repr(ids).encode()).hexdigest()[:12]
-    accounts = run.read(schemas.CRM_ACCOUNTS)
-    owners = accounts.where(filled("project_id", "project_name")).groupBy(*named(project="project_name"))
-    names = owners.agg(*named(departs=f"bool_and({one_of('project_id', ids)})"))
+    with Run(spark, data_dir, **options) as run:
+        leaving = Projects(ids, _names_of(run, ids))
+        counted = _move_sources(run, leaving, key)
+        concurrently(spark, *(partial(_move_derived, run, spec, leaving, key) for spec in _derived_tables(run)))
+    departure = _remember(run, leaving, key)
+    free_superseded(run.store, run.label(f"offboard-{key}"))
+    if remaining := [path for folder in run.store.folders() for path in _remaining(folder, departure)]:
+        raise DepartedRowsRemain(remaining)
+    return counted
+
+
+def _names_of(run: Run, ids: Sequence[str]) -> list[str]:
+    return _only_theirs(run.read(schemas.CRM_ACCOUNTS).where(filled("project_id")), "project_name", ids)
+
 
-    def judged(rows: DataFrame) -> DataFrame:
-        if "project_id" in rows.columns:
-            return rows.selectExpr("*", "project_id AS project", f"{one_of('project_id', ids)} AS departs")
-        named_rows = rows.selectExpr("*", "project_name AS project")
-        return named_rows.join(broadcast_with_registry(names, accounts), "project", "left")
+def _only_theirs(registry: DataFrame, column: str, ids: Sequence[str]) -> list[str]:
+    """The values of a registry's column that go with some of the ids and with no other."""
+    owners = registry.groupBy(column).agg(*named(departs=f"bool_and({one_of('project_id', ids)})"))
+    return sorted(owners.where("departs").selectExpr(f"collect_set({column})").first()[0])
 
+
+def _move_sources(run: Run, leaving: Projects, key: str) -> DataFrame:
     def move(name: str, spec: TableSpec, part: str = "true") -> DataFrame:
-        store, root = run.table(spec), f"handover_{key}/{spec.starts_from or spec.name}"
-        handover = run.table(TableSpec(root, spec.columns | {"project": TEXT}, ("project",)))
-        census = run.table(TableSpec(f"offboarding_{key}_{spec.name}", {"project": TEXT, "count": LONG}))
-        _hand_over(judged(store.read().where(part)), store, handover, census, f"offboard-{key}")
+        store, handover = run.table(spec), _handover(run, spec, key)
+        census = run.table(TableSpec(f"offboarding_{key}/{spec.name}", {"owner": TEXT, "count": LONG}, is_named=False))
+        _hand_over(store, handover, leaving, f"offboard-{key}", census, part)
         counts = [
-            census.read().selectExpr("project", "count AS before", "0 AS handed_over", "0 AS remaining"),
-            handover.read().selectExpr("project", "0", "1", "0"),
-            judged(store.read()).selectExpr("project", "0", "0", "1"),
+            census.read().selectExpr("owner AS project", "count AS before", "0 AS handed_over", "0 AS remaining"),
+            handover.read().selectExpr("owner", "0", "1", "0"),
+            store.read().selectExpr(_owner(spec), "0", "0", "1"),
         ]
         return reduce(DataFrame.union, counts).selectExpr(f"{literal(name)} AS table_name", "*")
 
     # A platform that has been refreshed keeps its history in a table of its own.
     history = schemas.AD_HISTORY
-    refreshed = [platform for platform in feeds.PLATFORMS if run.folder(platform.history.name).commits()]
+    refreshed = [platform for platform in feeds.PLATFORMS if run.stored(platform.history).folder.commits()]
     moves = [partial(move, spec.starts_from, spec) for spec in STORE if spec != history]
     moves += [partial(move, history.name, history, "NOT " + one_of("platform", (each.name for each in refreshed)))]
     moves += [partial(move, history.name, platform.history) for platform in refreshed]
-    counted = reduce(DataFrame.union, concurrently(spark, *moves)).groupBy("table_name", "project")
+    counted = reduce(DataFrame.union, concurrently(run.spark, *moves)).groupBy("table_name", "project")
     return counted.agg(
         *named(rows_before="sum(before)", rows_handed_over="sum(handed_over)", rows_left="sum(remaining)")
     )
 
 
-def _hand_over(rows: DataFrame, store: Table, handover: Table, census: Table, step: str) -> None:
+def _derived_tables(run: Run) -> list[TableSpec]:
+    """Every other table in the store whose rows name a project, whichever job or specification made it."""
+    sources = {spec.name for spec in STORE} | {platform.history.name for platform in feeds.PLATFORMS}
+    specs = (stored_spec(folder) for folder in run.store.folders() if folder.name not in sources)
+    return [spec for spec in specs if spec and _owner(spec)]
+
+
+def _move_derived(run: Run, spec: TableSpec, leaving: Projects, key: str) -> None:
+    table = run.table(spec) if spec.name in run.store.shown().versions else run.stored(spec)
+    if not table.read().where(leaving.own(spec.columns)).isEmpty():
+        _hand_over(table, _handover(run, spec, key), leaving, f"offboard-{key}")
+
+
+def _owner(spec: TableSpec) -> str | None:
+    """An expression for the project of a table's row, if it has one."""
+    columns = [name for name in _PROJECT_COLUMNS if name in spec.columns]
+    return f"coalesce({', '.join(columns)})" if columns else None
+
+
+def _handover(run: Run, spec: TableSpec, key: str) -> Table:
+    name = f"handover_{key}/{spec.starts_from or spec.name}"
+    return run.table(TableSpec(name, spec.columns | {"owner": TEXT}, ("owner",), is_named=False))
+
+
+def _hand_over(
+    store: Table, handover: Table, leaving: Projects, step: str, census: Table | None = None, part: str = "true"
+) -> None:
     """Write the handover, then replace the store, unless that was the last thing done to it.
 
     Both writes bear one label. A handover whose label the store lacks was interrupted, and is made anew.
@@ -89,7 +144,52 @@ def _hand_over(rows: DataFrame, store: Table, handover: Table, census: Table, st
         return
     done = [label for label in labels if label.startswith(step)]
     label = f"{step}-{len(handover.folder.commits())}"
-    earlier = handover.written_by(*done[-1:])
-    census.replace(rows.select("project").union(earlier.select("project")).groupBy("project").count(), label)
-    handover.replace(earlier.unionByName(rows.where("departs").drop("departs")), label)
-    store.replace(rows.where("departs IS NOT TRUE"), label)
+    rows, departs = store.read().where(part), leaving.own(store.spec.columns)
+    rows, earlier = rows.selectExpr("*", f"{_owner(store.spec)} AS owner"), handover.written_by(*done[-1:])
+    if census:
+        census.replace(rows.select("owner").union(earlier.select("owner")).groupBy("owner").count(), label)
+    if not done or not rows.where(departs).isEmpty():
+        handover.replace(earlier.unionByName(rows.where(departs)), label)
+        store.keep(f"({part}) AND NOT {departs}", label)
+
+
+def _remember(run: Run, leaving: Projects, key: str) -> dict:
+    """Note the departure, with the projects' export folders and the versions that are older than it."""
+    notes = run.store.departures()
+    if all(note.label != key for note in notes.commits()):
+        folders = _only_theirs(registered_projects(run.read(schemas.CRM_ACCOUNTS)), "folder", leaving.ids)
+        versions = {folder.name: folder.version() for folder in run.store.folders()}
+        notes.note(key, **leaving._asdict(), folders=folders, versions=versions)
+    return next(notes.facts(note) for note in notes.commits() if note.label == key)
+
+
+def _remaining(folder: OutputFolder, departure: dict) -> Iterator[str]:
+    """The folders of a table or export that were written before a departure and may hold one of its rows."""
+    spec, version = stored_spec(folder), departure["versions"].get(folder.name)
+    if version is None or (spec and not _owner(spec)):
+        return
+    older = folder.at(version)
+    yield from (path for path in folder.superseded() if path.startswith(tuple(_replaced_by(older, spec))))
+    yield from (commit.path for commit in folder.unfinished() if commit.number <= version + 1)
+    if not spec:
+        for commit in set(folder.current()) & set(older.commits()):
+            yield from _folders_of_departed(folder, commit, departure)
+
+
+def _replaced_by(folder: OutputFolder, spec: TableSpec | None) -> list[str]:
+    """The writes that an offboarding found: all of an export, and those of a table that it did not leave current."""
+    return [commit.path for commit in folder.commits() if not (spec and commit.path in folder.current_paths())]
+
+
+def _folders_of_departed(folder: OutputFolder, commit: Commit, departure: dict) -> list[str]:
+    """In files that are laid out by project, the folders of the departed. Any other layout has to go whole."""
+    theirs = {"folder": departure["folders"], "project": departure["names"], "project_name": departure["names"]}
+    found = set()
+    for file in Location(folder.spark, commit.path).files():
+        steps = file.path.partition(f"/commit={commit.name}/")[2].split("/")[:-1]
+        depth = next((index for index, step in enumerate(steps) if step.partition("=")[0] in theirs), None)
+        if depth is None:
+            found.update([commit.path] if not steps and file.path.endswith(".parquet") else [])
+        elif partition_value(steps[depth]) in theirs[steps[depth].partition("=")[0]]:
+            found.add("/".join([commit.path, *steps[: depth + 1]]))
+    return sorted(found)

@@ -115,7 +115,7 @@ def crm_requests(run: Run, wanted: Sequence[Feed], listed: DataFrame | None = No
             rows = _open_tasks(run).join(broadcast_with_registry(enabled, accounts), "project_id")
             params |= {"'taskId'": "task_id"}
         planned.append(_as_requests(rows, params, host="url"))
-    return reduce(DataFrame.union, planned)
+    return reduce(DataFrame.union, planned).where(run.staying(REQUEST))
 
 
 def ad_requests(run: Run, listed: DataFrame | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def ad_requests(run: Run, listed: DataFrame | None = None) -> DataFrame:
         )
         for platform, endpoint, params in described
     )
-    return reduce(DataFrame.union, planned)
+    return reduce(DataFrame.union, planned).where(run.staying(REQUEST))
 
 
 def since_crm_marks(run: Run, requests: DataFrame, wanted: Sequence[Feed]) -> DataFrame:
@@ -174,7 +174,7 @@ def _crm_slices(run: Run, wanted: Sequence[Feed]) -> DataFrame:
 
 
 def _ad_marks(run: Run) -> DataFrame:
-    return ad_marks(registered_ad_accounts(run.ad_accounts()), run.read_ad_history())
+    return ad_marks(registered_ad_accounts(run.ad_accounts()), run.ad_history_ends())
 
 
 def _ad_slices(run: Run) -> DataFrame:

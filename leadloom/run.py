@@ -1,23 +1,28 @@
 """What every job is given: its inputs, its output root and the time of the run."""
 
+import copy
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import replace
 from datetime import date, datetime
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom import schemas
+from leadloom import catalog, schemas
 from leadloom.feeds import PLATFORMS, Platform
 from leadloom.functions.sql import literal, one_of
 from leadloom.schemas import TableSpec
 from leadloom.session import apply_defaults, cached, shared_folder
 from leadloom.settings import DEFAULT_RUN_TIME, SETTLING_TIME
-from leadloom.sinks.folders import OutputFolder
-from leadloom.sinks.tables import MonthlyTable, Table
-from leadloom.sources.inputs import read_input
+from leadloom.sinks import tables
+from leadloom.sinks.arrivals import PageTable
+from leadloom.sinks.folders import Location, OutputFolder
+from leadloom.sinks.retention import Holds
+from leadloom.sinks.store import Projects, Store
+from leadloom.sinks.tables import Table
+from leadloom.sources.inputs import Input
 
 
 class Run:
@@ -26,7 +31,8 @@ class Run:
     ``data_dir`` holds the inputs, which are only ever read. Everything is written below ``output``,
     or below a new folder in ``spark.checkpoint.dir`` without one. Jobs that share an ``output`` see
     each other's tables, and a job started again with the same ``output`` and ``run_time`` goes on
-    where it stopped.
+    where it stopped. Used in a ``with`` block, a run is finished when the block ends without an error: only then
+    do the names of its tables show what it wrote.
 
     ``source_names`` gives the platform for each name, in any case, by which the ad registry and archive
     folders call it. The inputs named in ``without_inputs`` are taken to be absent.
@@ -36,7 +42,7 @@ class Run:
         self,
         spark: SparkSession,
         data_dir: str,
-        output: str | None = None,
+        output: str | Store | None = None,
         run_time: datetime = DEFAULT_RUN_TIME,
         source_names: Mapping[str, str] | None = None,
         without_inputs: Collection[str] = (),
@@ -47,14 +53,36 @@ class Run:
         self.time = run_time
         self.source_names = source_names or {platform.name: platform.name for platform in PLATFORMS}
         self.without_inputs = without_inputs
-        self._output = output and str(output)
-        self._scratch_name = f"run-{uuid.uuid4().hex}"
+        self.after_catching_up: list[Callable[[], None]] = []
+        self._stores = [output if isinstance(output, Store) else Store(spark, output)] if output else []
+        self._page_tables: dict[str, PageTable] = {}
+        self._opened: set[str] = set()
+
+    def __enter__(self) -> "Run":
+        return self
+
+    def __exit__(self, error: type | None, *_: object) -> None:
+        if error is None:
+            versions = {name: self.store.folder(name).version() for name in self._opened}
+            inputs = Location(self.spark, self.data_dir).qualified()
+            shown = self.store.show(lambda shown: shown._replace(versions=shown.versions | versions, inputs=inputs))
+            catalog.follow(self.store, shown)
+
+    def at(self, time: datetime) -> "Run":
+        """A further pass of the same job, at another time. It may free what the passes before it wrote."""
+        later = copy.copy(self)
+        later.time, later._opened = time, set()
+        return later
+
+    @property
+    def store(self) -> Store:
+        if not self._stores:
+            self._stores.append(Store(self.spark, f"{shared_folder(self.spark)}/run-{uuid.uuid4().hex}"))
+        return self._stores[0]
 
     @property
     def output(self) -> str:
-        if not self._output:
-            self._output = f"{shared_folder(self.spark)}/{self._scratch_name}"
-        return self._output
+        return self.store.root
 
     @property
     def today(self) -> date:
@@ -74,17 +102,53 @@ class Run:
         return f"{self.time:%Y%m%dT%H%M%S}-{step}"
 
     def folder(self, name: str) -> OutputFolder:
-        return OutputFolder(self.spark, f"{self.output}/{name}")
+        """A folder for writing files that are no table."""
+        self._opened.add(name)
+        return self.store.folder(name)
 
     def table(self, spec: TableSpec) -> Table:
         """A table for writing, created if it is absent."""
-        table = self._table(spec)
+        table = self.stored(spec)
         table.folder.create()
+        self._opened.add(spec.name)
         return table
 
+    def stored(self, spec: TableSpec) -> Table:
+        """A table for reading."""
+        if spec.name in schemas.PAGE_TABLES:
+            return self.pages(spec)
+        return _kind_of(spec)(self.store.folder(spec.name), spec, self.input(spec))
+
+    def pages(self, spec: TableSpec) -> PageTable:
+        """A table of landed pages. All steps of the run share it, so that only one enters a delivery."""
+        return self._page_tables.setdefault(spec.name, PageTable(self.store.folder(spec.name), spec, self.input(spec)))
+
+    def input(self, spec: TableSpec) -> Input:
+        """A table's input, less the rows of projects that have departed. The registries keep theirs."""
+        is_registry = spec in (schemas.CRM_ACCOUNTS, schemas.AD_ACCOUNTS)
+        condition = self.staying(spec.columns) if any(self.departed) and not is_registry else None
+        return Input(self.spark, self.data_dir, spec, condition, spec.starts_from not in self.without_inputs)
+
+    @cached_property
+    def departed(self) -> Projects:
+        return self.store.departed() if self._stores else Projects()
+
+    def staying(self, columns: Collection[str]) -> str:
+        """A condition for the rows, in a table of those columns, that belong to no departed project."""
+        return f"NOT {self.departed.own(columns)}"
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows: those of its input, as extended or replaced by the jobs run so far."""
-        return self._table(spec).read() if self._output else self._input(spec)
+        return self.stored(spec).read() if self._stores else self.input(spec).read()
+
+    def read_held(self, spec: TableSpec, reader: str, version: int | None = None) -> DataFrame:
+        """A version of a table, by default the current one. It is kept until ``reader`` releases its ``Holds``."""
+        folder = self.store.folder(spec.name)
+        return _kind_of(spec)(folder.at(Holds(folder).hold(reader, version)), spec, self.input(spec)).read()
+
+    def summary(self, spec: TableSpec) -> DataFrame:
+        """The counts and extremes of a table's rows, without reading them if the last write has stored these."""
+        return self.stored(spec).summary() if self._is_written(spec) else tables.summarise(self.read(spec), spec)
 
     def platform_of(self, source_name: str) -> str:
         """An expression for the platform that a source name stands for, or null."""
@@ -95,28 +159,14 @@ class Run:
         """The ad registry, with its platform as each row's ``source_name``."""
         return self.read(schemas.AD_ACCOUNTS).withColumn("source_name", F.expr(self.platform_of("source_name")))
 
-    def unloaded_pages(self, pages: TableSpec, target: Table, label: str, newest_only: bool = False) -> DataFrame:
-        """The pages for the load ``label`` into ``target``: the input's, and the landings that it has not taken yet.
-
-        The load notes the last landing that it was given. That note counts once the load has committed.
-        """
-        table, notes = self._table(pages), self.folder(f"landings_in_{target.spec.name}")
-        landings = table.folder.current()
-        if not landings:
-            return table.read()
-        given = dict(note.label.rsplit("-to-", 1) for note in notes.commits())
-        taken = max((int(given.get(load.label, 0)) for load in target.folder.commits()), default=0)
-        notes.note(f"{label}-to-{landings[-1].number}")
-        return table.read(after=max(taken, landings[-1].number - 1) if newest_only else taken)
-
     def read_ad_history(self, platform: Platform | None = None) -> DataFrame:
         """The history of one platform or all. Each platform replaces its own part of the input."""
-        platforms = [platform] if platform else PLATFORMS
-        refreshed = [each for each in platforms if self._output and self._table(each.history).folder.commits()]
-        rows = self.read(schemas.AD_HISTORY).where("NOT " + one_of("platform", (each.name for each in refreshed)))
-        for each in refreshed:
-            rows = rows.unionByName(self.read(each.history))
-        return rows.where(f"platform = {literal(platform.name)}") if platform else rows
+        return self._of_ad_history(self.read, platform)
+
+    def ad_history_ends(self, platform: Platform | None = None) -> DataFrame:
+        """Rows among which each account has its last ``date`` and last ``ingest_seq``, from the summaries."""
+        spec = schemas.AD_HISTORY
+        return self._of_ad_history(lambda each: self.summary(each).select(*spec.summary_by, *spec.extremes_of), platform)
 
     def publish(self, spec: TableSpec, rows: DataFrame, order_by: str | None = None) -> DataFrame:
         """Replace a table with ``rows`` and return it as stored."""
@@ -130,9 +180,10 @@ class Run:
 
     def quarantine(self, records: DataFrame, label: str) -> None:
         """Set aside the failed pages and malformed records among ``records``, with their raw text."""
-        rejects = records.where("reason IS NOT NULL")
-        names = {"platform": "feed", "project_id": "project", "project_name": "project"}
-        self.table(schemas.QUARANTINE).append(self.stamped(rejects.withColumnsRenamed(names)), label)
+        feed, project = ("feed", "project_id") if "project_id" in records.columns else ("platform", "project_name")
+        kept = schemas.without(schemas.QUARANTINE.columns, "feed", "project", *schemas.LOAD_TIME)
+        rejects = records.where("reason IS NOT NULL").selectExpr(*kept, f"{feed} AS feed", f"{project} AS project")
+        self.table(schemas.QUARANTINE).append(self.stamped(rejects), label)
 
     @contextmanager
     def screened(self, records: DataFrame, label: str) -> Iterator[DataFrame]:
@@ -141,10 +192,20 @@ class Run:
             self.quarantine(records, label)
             yield records
 
-    def _table(self, spec: TableSpec) -> Table:
-        kind = MonthlyTable if spec.by_month_of else Table
-        return kind(self.spark, f"{self.output}/{spec.name}", spec, lambda: self._input(spec))
+    def _is_written(self, spec: TableSpec) -> bool:
+        return bool(self._stores and self.store.folder(spec.name).commits())
+
+    def _of_ad_history(self, read: Callable[[TableSpec], DataFrame], platform: Platform | None) -> DataFrame:
+        refreshed = [each for each in ([platform] if platform else PLATFORMS) if self._is_written(each.history)]
+        if platform:
+            return read(platform.history if refreshed else schemas.AD_HISTORY).where(one_of("platform", [platform.name]))
+        others = read(schemas.AD_HISTORY).where("NOT " + one_of("platform", (each.name for each in refreshed)))
+        return reduce(DataFrame.unionByName, (read(each.history) for each in refreshed), others)
+
 
-    def _input(self, spec: TableSpec) -> DataFrame:
-        is_absent = spec.starts_from in self.without_inputs
-        return read_input(self.spark, self.data_dir, replace(spec, starts_from=None) if is_absent else spec)
+def _kind_of(spec: TableSpec) -> type[Table]:
+    if spec.by_month_of:
+        return tables.MonthlyTable
+    if spec.bucket_by:
+        return tables.BucketedTable
+    return tables.ClusteredTable if schemas.FILE in spec.summary_by else Table

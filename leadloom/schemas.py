@@ -33,6 +33,9 @@ class TableSpec:
     """A table: its folder below the output root, and the input whose rows it starts with, if any.
 
     With ``by_month_of``, the name of a date column, it has a folder per month that can be replaced on its own.
+    With ``bucket_by``, some expressions, it has one per hash bucket of these. With ``summary_by``, each write also
+    stores the table's rows and the ``extremes_of`` some columns for every value of these keys. A table that
+    ``is_named`` can be read by its name in SQL, and one that ``is_specified`` was declared in a file.
     """
 
     name: str
@@ -40,10 +43,25 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     starts_from: str | None = None
     by_month_of: str | None = None
+    bucket_by: str | None = None
+    summary_by: tuple[str, ...] = ()
+    extremes_of: tuple[str, ...] = ()
+    is_named: bool = True
+    is_specified: bool = False
 
 
-def _input(name: str, columns: Schema) -> TableSpec:
-    return TableSpec(name, columns, starts_from=name)
+# As a key of a summary, the file in which a row is stored.
+FILE = "stored_file"
+
+
+def _input(name: str, columns: Schema, **summary: tuple[str, ...]) -> TableSpec:
+    return TableSpec(name, columns, starts_from=name, is_named=False, **summary)
+
+
+def staging(name: str, columns: Schema, change_time: str, starts_from: str | None = None, **more) -> TableSpec:
+    """The staging of a delta feed. Its summary holds each project's high-water mark and the end of the load order."""
+    extremes = (change_time, *(name for name in LOAD_ORDER if name in columns))
+    return TableSpec(name, columns | LOAD_TIME, (), starts_from, summary_by=BY_PROJECT, extremes_of=extremes, **more)
 
 
 PROJECT = {"project_id": TEXT}
@@ -134,6 +152,10 @@ AD_REPORT = {
 }
 AD_DAY = AD_ACCOUNT | AD_REPORT
 
+AD_KEY = {"cons_ad_id": LONG}
+DIM_AD = AD_KEY | pick(AD_DAY, "ad_id", "ad_name", "campaign_name", "project_name", "source_id")
+FACT_MARKETING = AD_KEY | pick(AD_DAY, "date", "impressions", "reach", "clicks", "spend", "project_name", "source_id")
+
 CRM_ACCOUNTS = _input(
     "crm_accounts",
     {
@@ -151,29 +173,38 @@ AD_ACCOUNTS = _input("ad_accounts", {"account_id": LONG, "source_id": LONG, "sou
 _ATTEMPT = {"page_id": LONG, "request_id": LONG}
 RESPONSE = {"fetched_at": TIME, "status": INT, "body": TEXT}
 # What a fetch notes about each of its calls. Pages that were landed by other means may lack these columns.
-CALL = {"page": TEXT, "attempt": INT, "call_outcome": TEXT}
+CALL = {"call_no": INT, "page": TEXT, "attempt": INT, "call_records": LONG, "call_outcome": TEXT}
 CRM_REQUEST = {"feed": TEXT, "project_id": TEXT, "task_id": LONG, "slice_start": TIME, "slice_end": TIME}
 
 CRM_PAGES = _input("crm_pages", _ATTEMPT | CRM_REQUEST | {"page_start": LONG} | RESPONSE | CALL)
 DICTIONARY_PAGES = _input("dictionary_pages", without(CRM_PAGES.columns, "task_id", "slice_start", "slice_end"))
 AD_PAGES = _input("ad_pages", _ATTEMPT | AD_ACCOUNT | {"slice_start": DATE, "slice_end": DATE} | RESPONSE | CALL)
-AD_HISTORY = _input("ad_history", LOAD_ORDER | AD_DAY)
+# What a repair fetches is kept apart from the pages that regular loads take.
+REPAIR_PAGES = TableSpec("crm_repair_pages", CRM_PAGES.columns, is_named=False)
+PAGE_TABLES = tuple(spec.name for spec in (CRM_PAGES, DICTIONARY_PAGES, AD_PAGES, REPAIR_PAGES))
+
+AD_HISTORY = _input("ad_history", LOAD_ORDER | AD_DAY, summary_by=tuple(AD_ACCOUNT), extremes_of=("date", "ingest_seq"))
 AD_HISTORY_FILES = _input(
     "ad_history_files", {"file_id": LONG, "project_name": TEXT, "platform": TEXT, "content": TEXT}
 )
 FETCH_REQUESTS = _input(
     "fetch_requests", {"request_id": LONG} | without(CRM_REQUEST, "task_id") | without(AD_ACCOUNT, "platform")
 )
+MARKET_DAYS = _input(
+    "market_days",
+    {"row_id": LONG, "market_id": LONG, "project_name": TEXT, "day": DATE}
+    | {"social_spend": SPEND, "search_spend": SPEND, "leads": LONG, "revenue": SPEND},
+)
 RECORDED_RESPONSES = _input(
     "recorded_responses",
     {"response_id": LONG, "request_id": LONG, "page": TEXT, "attempt": INT, "status": INT, "body": TEXT},
 )
 
-DEALS_STAGING = TableSpec("fact_deals_tmp", LOAD_ORDER | DEAL | LOAD_TIME, starts_from="deals_staging")
-LEADS_STAGING = TableSpec("fact_leads_tmp", LOAD_ORDER | LEAD | LOAD_TIME, starts_from="leads_staging")
-DEAL_EVENTS_STAGING = TableSpec("deals_stage_history_tmp", STAGE_EVENT | LOAD_TIME, starts_from="stage_history_staging")
-LEAD_EVENTS_STAGING = TableSpec("leads_stage_history_tmp", STAGE_EVENT | LOAD_TIME)
-TASKS_STAGING = TableSpec("tasks_tmp", TASK_LINK | LOAD_TIME, starts_from="tasks_staging")
+DEALS_STAGING = staging("fact_deals_tmp", LOAD_ORDER | DEAL, "date_modify", "deals_staging")
+LEADS_STAGING = staging("fact_leads_tmp", LOAD_ORDER | LEAD, "date_modify", "leads_staging")
+DEAL_EVENTS_STAGING = staging("deals_stage_history_tmp", STAGE_EVENT, "created_time", "stage_history_staging")
+LEAD_EVENTS_STAGING = staging("leads_stage_history_tmp", STAGE_EVENT, "created_time")
+TASKS_STAGING = staging("tasks_tmp", TASK_LINK, "changeddate", "tasks_staging")
 TASK_HISTORY = TableSpec("tasks_history_tmp", TASK_CHANGE, starts_from="task_history_staging")
 
 QUARANTINE = TableSpec(

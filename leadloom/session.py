@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from leadloom.functions.sql import named
 
@@ -174,6 +174,14 @@ def checkpoint_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
     return saved, saved.agg(*named(**aggregates)).first().asDict()
 
 
+@contextmanager
+def observed(rows: DataFrame, **aggregates: str) -> Iterator[tuple[DataFrame, dict]]:
+    """Give the block ``rows`` to write, and a dictionary that afterwards holds some aggregates over them."""
+    observation, found = Observation(), {}
+    yield rows.observe(observation, *named(**aggregates)), found
+    found.update(observation.get)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block."""

@@ -1,6 +1,7 @@
 """Parquet and CSV files in one folder per project."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,12 @@ CSV_DIALECT = {
 }
 
 
+def partition_value(folder_name: str) -> str:
+    """The text that a folder such as ``project=A%2FB`` stands for."""
+    value = folder_name.partition("=")[2]
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
 def _arranged(rows: DataFrame, partition_by: Sequence[str], order_by: str | None) -> DataFrame:
     """Bring each folder's rows together, in several tasks and files where a folder is large.
 

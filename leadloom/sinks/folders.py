@@ -1,12 +1,14 @@
 """Output folders that become visible all at once.
 
-Every write goes to a new folder, and an empty marker file then announces it. Nothing is overwritten
-or removed, so a job can stop at any moment, and can read the very table it is replacing.
+Every write goes to a new folder, and an empty marker file then announces it. Nothing is overwritten, so a job can
+stop at any moment, and can read the very table it is replacing. What a write wants remembered, such as the input
+that it took, is stored as its facts before the marker, and so counts exactly when the write does.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -21,11 +23,27 @@ _LABEL = r"[\w.-]+"
 _MARKER = re.compile(rf"(?P<number>\d+)-(?P<mode>{APPEND}|{REPLACE}|{PATCH})-(?P<label>{_LABEL})-[0-9a-f]{{8}}")
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job has written to the same folder meanwhile, and this write was not announced."""
+
+
+class File(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+def literal_path(path: str) -> str:
+    """A path as Spark's readers want it, which take any for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A path on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,20 +54,41 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def qualified(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def modified(self) -> int:
-        """When the file was last written, in milliseconds."""
-        return self._files.getFileStatus(self._path).getModificationTime()
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def make_file(self) -> None:
         self._files.create(self._path, False).close()
 
+    def write_json(self, content: dict) -> None:
+        """Make a new file that appears whole. Until then it has a hidden name."""
+        draft = Location(self._spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")._path
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(json.dumps(content), "ascii"))
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._path):
+            raise OSError(f"cannot write {self.path}")
+
+    def read_json(self) -> dict:
+        stream = self._files.open(self._path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The names in a folder, which must hold no commas. They are fetched in one call however many they are."""
         if not self.exists():
@@ -58,32 +97,73 @@ class Location:
         listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return re.findall(rf"/{re.escape(self._path.getName())}/([^/,]+)(?:,|}}$)", listed)
 
+    def files(self) -> list[File]:
+        """The file, or all below the folder, less those that Spark takes for hidden or unfinished."""
+        found, pending = [], [self._path] if self.exists() else []
+        while pending:
+            for status in self._files.listStatus(pending.pop()):
+                path = status.getPath()
+                text = path.toString()
+                if re.search(r"/[_.][^/]*$|\._COPYING_$", text):
+                    continue
+                if status.isDirectory():
+                    pending.append(path)
+                else:
+                    found.append(File(text, status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
 
 class Commit(NamedTuple):
-    """A finished write. ``label`` names the step that made it, so that a restart can tell it is done."""
+    """A write. ``label`` names the step that made it, so that a restart can tell it is done."""
 
     number: int
     mode: str
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("=")[2]
+
+
+def summary_path(commit_path: str) -> str:
+    """Where a write keeps its summary: beside its folder, so that no reader takes the summary for rows."""
+    folder, _, name = commit_path.rpartition("/commit=")
+    return f"{folder}/_summaries/{name}"
+
 
 class OutputFolder:
-    """The finished writes below one path. Only appends may run at the same time as each other."""
+    """The finished writes below one path. Only appends may run at the same time as each other.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A *version* is the content as it was after the write of some number, and 0 before the first. The paths that
+    are handed out for writing are added to ``made``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, made: set[str] | None = None, through: int | None = None):
         self.spark = spark
         self.path = path
+        self._made = set() if made is None else made
+        self._through = through
+        self._facts: dict[Commit, dict] = {}
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     def create(self) -> None:
         Location(self.spark, f"{self.path}/_commits").make_folder()
 
+    def at(self, version: int) -> "OutputFolder":
+        """The folder as it was at a version, for reading."""
+        return OutputFolder(self.spark, self.path, through=version)
+
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, Location(self.spark, f"{self.path}/_commits").names()))
-        return sorted(
-            Commit(int(each["number"]), each["mode"], each["label"], self._folder(each[0])) for each in markers
-        )
+        commits = self._parsed(Location(self.spark, f"{self.path}/_commits").names())
+        return [commit for commit in commits if self._through is None or commit.number <= self._through]
+
+    def version(self) -> int:
+        return max((commit.number for commit in self.commits()), default=0)
 
     def current(self) -> list[Commit]:
         """The writes that make up the content: the last replacement and all since."""
@@ -91,6 +171,22 @@ class OutputFolder:
         start = max((index for index, commit in enumerate(commits) if commit.mode == REPLACE), default=0)
         return commits[start:]
 
+    def facts(self, commit: Commit) -> dict:
+        if commit not in self._facts:
+            file = Location(self.spark, f"{self.path}/_commits/{commit.name}.json")
+            self._facts[commit] = file.read_json() if file.exists() else {}
+        return self._facts[commit]
+
+    def last_facts(self) -> dict:
+        """The facts of the newest write."""
+        commits = self.commits()
+        return self.facts(commits[-1]) if commits else {}
+
+    def recall(self, fact: str, default: object = None) -> object:
+        """A fact as the newest write that has it stated it."""
+        stated = (self.facts(commit) for commit in reversed(self.commits()))
+        return next((facts[fact] for facts in stated if fact in facts), default)
+
     def partitions(self) -> dict[str, list[str]]:
         """The folders that make up each partition, by its folder name."""
         found = {}
@@ -106,29 +202,56 @@ class OutputFolder:
             return sorted(path for paths in self.partitions().values() for path in paths)
         return [commit.path for commit in current]
 
-    def superseded(self) -> list[str]:
-        """The folders of replaced content, which a retention policy may clear."""
-        commits, current, in_use = self.commits(), self.current(), set(self.current_paths())
-        patched = (path for each in current if each.path not in in_use for path in self._partitions_of(each).values())
-        return [commit.path for commit in commits if commit not in current] + sorted(set(patched) - in_use)
+    def superseded(self, kept_versions: Iterable[int] = ()) -> list[str]:
+        """The folders that are still there, although neither the content nor a kept version needs them."""
+        commits, present = self.commits(), self._present()
+        kept = {*kept_versions, *(commit.number for commit in commits[-1:])}
+        needed = {path for version in kept for path in self.at(version).current_paths()}
+        partly_needed, spare = {path.rpartition("/")[0] for path in needed}, []
+        summarised = self._parsed(Location(self.spark, f"{self.path}/_summaries").names())
+        for commit in commits:
+            if commit.path not in needed and commit in present:
+                pieces = self._partitions_of(commit).values() if commit.path in partly_needed else [commit.path]
+                spare += sorted(set(pieces) - needed)
+        return spare + [summary_path(commit.path) for commit in sorted(set(summarised) & set(commits[:-1]))]
+
+    def unfinished(self) -> list[Commit]:
+        """The writes that were never announced: they were stopped, or are still under way."""
+        return sorted(self._present() - set(self.commits()))
 
     @contextmanager
-    def writing(self, label: str, mode: str = REPLACE) -> Iterator[str]:
-        """Give the block a new folder to fill, and announce it if the block ends without an error."""
+    def writing(self, label: str, mode: str = REPLACE, facts: dict | None = None) -> Iterator[str]:
+        """Give the block a new folder to fill, and announce it if the block ends without an error.
+
+        The block may still add to the ``facts``.
+        """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-', not {label!r}")
         earlier = set(self.commits())
         name = f"{len(earlier) + 1:08d}-{mode}-{label}-{uuid.uuid4().hex[:8]}"
-        yield self._folder(name)
+        path = self._folder(name)
+        self._made.update([path, summary_path(path)])
+        yield path
+        if facts:
+            Location(self.spark, f"{self.path}/_commits/{name}.json").write_json(facts)
         if any({mode, commit.mode} != {APPEND} for commit in set(self.commits()) - earlier):
-            raise RuntimeError(f"another job wrote to {self.path} during {label}; one would hide the other's rows")
+            raise ConcurrentWrite(f"another job wrote to {self.path} during {label}; one would hide the other's rows")
         Location(self.spark, f"{self.path}/_commits/{name}").make_file()
 
-    def note(self, label: str) -> None:
-        """Announce a label without any content."""
-        with self.writing(label, APPEND):
+    def note(self, label: str, **facts: object) -> None:
+        """Announce a label and some facts, without any content."""
+        with self.writing(label, APPEND, facts):
             pass
 
+    def _parsed(self, names: Iterable[str]) -> list[Commit]:
+        markers = filter(None, map(_MARKER.fullmatch, names))
+        return sorted(
+            Commit(int(each["number"]), each["mode"], each["label"], self._folder(each[0])) for each in markers
+        )
+
+    def _present(self) -> set[Commit]:
+        return set(self._parsed(name.removeprefix("commit=") for name in Location(self.spark, self.path).names()))
+
     def _partitions_of(self, commit: Commit) -> dict[str, str]:
         return {name: f"{commit.path}/{name}" for name in Location(self.spark, commit.path).names() if "=" in name}
 

@@ -1,36 +1,69 @@
 """Parquet tables that are appended to exactly once and replaced in one step."""
 
-from collections.abc import Callable, Collection
+import math
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from leadloom.schemas import TableSpec
+from leadloom.functions.sql import named, one_of
+from leadloom.schemas import FILE, INT, TableSpec
+from leadloom.session import checkpoint, stored_bytes
 from leadloom.sinks.files import read_parquet, write_parquet
-from leadloom.sinks.folders import APPEND, PATCH, REPLACE, Commit, Location, OutputFolder
+from leadloom.sinks.folders import APPEND, PATCH, REPLACE, Commit, Location, OutputFolder, summary_path
+from leadloom.sources.inputs import Input, no_rows
+
+
+def stored_spec(folder: OutputFolder) -> TableSpec | None:
+    """How the newest write declared its table, if the folder is one."""
+    declared = folder.last_facts().get("table")
+    return declared and TableSpec(**{key: tuple(each) if type(each) is list else each for key, each in declared.items()})
+
+
+def summarise(rows: DataFrame, spec: TableSpec, *more_keys: str) -> DataFrame:
+    """Per ``summary_by`` of a table, its ``row_count``, and each of its ``extremes_of`` at its greatest and least."""
+    extremes = {name: f"max({name})" for name in spec.extremes_of}
+    extremes |= {f"least_{name}": f"min({name})" for name in spec.extremes_of}
+    if FILE in spec.summary_by:
+        rows = rows.selectExpr("*", f"substring_index(_metadata.file_path, '/commit=', -1) AS {FILE}")
+    return rows.groupBy(*more_keys, *spec.summary_by).agg(*named(row_count="count(*)", **extremes))
 
 
 class Table:
-    """A stored table. Until it is first replaced, it also holds the ``initial`` rows, read where they lie."""
+    """A stored table. Until it is first replaced, it also holds the rows of its ``initial`` input, where they lie."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: Callable[[], DataFrame]):
-        self.spark = spark
+    # The columns that name the folders of a write, beside the declared ones.
+    _parts: tuple[str, ...] = ()
+
+    def __init__(self, folder: OutputFolder, spec: TableSpec, initial: Input):
+        self.spark = folder.spark
         self.spec = spec
-        self.folder = OutputFolder(spark, path)
+        self.folder = folder
         self._initial = initial
+        self._scanned: tuple[list, DataFrame] | None = None
 
     def holds(self, label: str) -> bool:
         """Whether the step of that label has written to the table."""
         return any(commit.label == label for commit in self.folder.commits())
 
-    def read(self, after: int = 0) -> DataFrame:
-        """The content, less what the commits up to the number ``after`` wrote."""
-        commits = self.folder.current()
-        if not commits:
-            return self._initial()
-        rows = self._read([commit for commit in commits if commit.number > after])
-        inherits = self.spec.starts_from and commits[0].mode == APPEND
-        return self._initial().unionByName(rows) if inherits else rows
+    def inherits(self) -> bool:
+        return bool(self.spec.starts_from) and all(commit.mode == APPEND for commit in self.folder.commits())
+
+    def state(self) -> list:
+        """A value that changes whenever the content may have."""
+        return [len(self.folder.commits()), self._initial.version() if self.inherits() else None]
+
+    def read(self) -> DataFrame:
+        if not self.folder.commits():
+            return self._initial.read()
+        rows = self._read_folders(self.folder.current_paths())
+        return self._initial.read().unionByName(rows) if self.inherits() else rows
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows in some of the files that a summary names."""
+        return self._read_folders([f"{self.folder.path}/commit={file}" for file in files])
 
     def written_by(self, *labels: str) -> DataFrame:
         """The rows that the steps of those labels wrote."""
@@ -40,74 +73,167 @@ class Table:
         """The current rows that were written before the step of that label."""
         return self._read(list(takewhile(lambda commit: commit.label != label, self.folder.current())))
 
+    def summary(self) -> DataFrame:
+        """``summarise`` of the content, as the last write stored it.
+
+        The rows are scanned only if that summary does not cover them: before the first write, or after the
+        inherited input has changed.
+        """
+        state = self.state()
+        if self.folder.last_facts().get("summarises") == [*state, *self.spec.extremes_of]:
+            columns = self.spec.columns | dict.fromkeys(self._parts, INT) | {FILE: "STRING"}
+            schema = {name: columns[name] for name in (*self._parts, *self.spec.summary_by)} | {"row_count": "BIGINT"}
+            schema |= {prefix + name: columns[name] for prefix in ("", "least_") for name in self.spec.extremes_of}
+            return read_parquet(self.spark, summary_path(self.folder.commits()[-1].path), schema)
+        if not self._scanned or self._scanned[0] != state:
+            rows = self._with_parts(self.folder.current_paths())
+            rows = self._initial.read().unionByName(rows) if self.inherits() else rows
+            self._scanned = state, checkpoint(summarise(rows, self.spec, *self._parts))
+        return self._scanned[1]
+
     def start(self, rows: Callable[[], DataFrame]) -> None:
         """Give the table its first content, unless it has been written to before."""
         if not self.folder.commits():
             self.replace(rows(), "start")
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, **facts: object) -> None:
         """Add rows without touching earlier ones. A label that was appended before is skipped."""
         if not self.holds(label):
-            self._write(rows, label, APPEND)
+            with self.writing(label, APPEND, facts) as path:
+                self._write_files(rows, path)
 
-    def replace(self, rows: DataFrame, label: str, order_by: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str, order_by: str | None = None, **facts: object) -> None:
         """Make ``rows`` the content. The previous content stays readable until they are all written."""
-        self._write(rows, label, REPLACE, order_by)
+        with self.writing(label, REPLACE, facts) as path:
+            self._write_files(rows, path, order_by)
+
+    def keep(self, condition: str, label: str) -> None:
+        """Replace the table by its rows that meet a condition."""
+        self.replace(self.read().where(condition), label)
 
     def _read(self, commits: list[Commit]) -> DataFrame:
         return self._read_folders([commit.path for commit in commits])
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
+        return self._with_parts(folders).drop(*self._parts) if self._parts else self._with_parts(folders)
+
+    def _with_parts(self, folders: list[str]) -> DataFrame:
+        columns = self.spec.columns | dict.fromkeys(self._parts, INT)
         if not folders:
-            return self._initial().where("false")
-        return read_parquet(self.spark, self.folder.path, self.spec.columns, self.spec.partition_by, folders)
+            return no_rows(self.spark, columns)
+        return read_parquet(self.spark, self.folder.path, columns, self.spec.partition_by, folders)
+
+    def _declared(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()), *more)
+
+    def _write_files(self, rows: DataFrame, path: str, order_by: str | None = None) -> None:
+        write_parquet(self._declared(rows), path, self.spec.partition_by, order_by)
+
+    @contextmanager
+    def writing(self, label: str, mode: str, facts: dict | None = None, stays: str = "true") -> Iterator[str]:
+        """A write that also stores the table's spec, and its summary: that of the new files, and what ``stays``."""
+        facts = (facts or {}) | {"table": asdict(self.spec)}
+        with self.folder.writing(label, mode, facts) as path:
+            count, inherited = self.state() if self.spec.summary_by else (0, None)
+            earlier = self.summary().where(stays) if mode != REPLACE and (count or inherited) else None
+            yield path
+            if self.spec.summary_by:
+                summary = summarise(self._with_parts([path]), self.spec, *self._parts)
+                write_parquet(summary if earlier is None else self._merged(earlier, summary), summary_path(path))
+                facts["summarises"] = [count + 1, inherited if mode == APPEND else None, *self.spec.extremes_of]
+
+    def _merged(self, one: DataFrame, other: DataFrame) -> DataFrame:
+        merged = {"row_count": "sum(row_count)"} | {name: f"max({name})" for name in self.spec.extremes_of}
+        merged |= {f"least_{name}": f"min(least_{name})" for name in self.spec.extremes_of}
+        return one.unionByName(other).groupBy(*self._parts, *self.spec.summary_by).agg(*named(**merged))
+
+
+class PatchedTable(Table):
+    """A table of numbered parts, each in a folder of its own, so that a change to some leaves the others alone."""
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts in which ``rows`` would be stored."""
+        return sorted(rows.selectExpr(f"collect_set({self._part_of_row()})").first()[0])
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        return self._read_folders(self._folders_of(parts))
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[int], label: str, **facts: object) -> None:
+        """Make ``rows`` the content of those parts, in one step. A part that gets no row is emptied."""
+        with self.writing(label, PATCH, facts, stays=f"NOT {one_of(self._parts[0], parts)}") as path:
+            self._write_files(rows, path)
+            wanted = {f"{self._parts[0]}={part}" for part in parts}
+            written = {name for name in Location(self.spark, path).names() if "=" in name}
+            if written - wanted:
+                raise ValueError(f"{label} has rows outside the parts that it replaces: {sorted(written - wanted)}")
+            for name in wanted - written:
+                Location(self.spark, f"{path}/{name}").make_folder()
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
+    def _part_of_row(self) -> str:
+        raise NotImplementedError
 
-    def _write(self, rows: DataFrame, label: str, mode: str, order_by: str | None = None) -> None:
-        with self.folder.writing(label, mode) as path:
-            write_parquet(self._declared(rows), path, self.spec.partition_by, order_by)
+    def _folders_of(self, parts: Collection[int]) -> list[str]:
+        partitions = self.folder.partitions()
+        return [path for part in parts for path in partitions.get(f"{self._parts[0]}={part}", [])]
 
+    def _write_files(self, rows: DataFrame, path: str, order_by: str | None = None) -> None:
+        placed = self._declared(rows).selectExpr("*", f"{self._part_of_row()} AS {self._parts[0]}")
+        write_parquet(placed, path, [*self._parts, *self.spec.partition_by], order_by)
 
-class MonthlyTable(Table):
-    """A table with a folder per month, so that a change to some days leaves the other months' files alone.
 
-    A month is a number such as 202306, and 0 for the rows without a date.
-    """
+class MonthlyTable(PatchedTable):
+    """A part per month, numbered like 202306, and part 0 for the rows without a date."""
 
-    def read(self) -> DataFrame:
-        return self._read_folders(self.folder.current_paths())
+    _parts = ("month",)
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The months in which ``rows`` would be stored."""
-        return sorted(rows.selectExpr(f"collect_set({self._month})").first()[0])
+    def _part_of_row(self) -> str:
+        return f"coalesce(year({self.spec.by_month_of}) * 100 + month({self.spec.by_month_of}), 0)"
 
-    def read_months(self, months: Collection[int]) -> DataFrame:
-        partitions = self.folder.partitions()
-        return self._read_folders([path for month in months for path in partitions.get(f"month={month}", [])])
-
-    def replace_months(self, rows: DataFrame, months: Collection[int], label: str) -> None:
-        """Make ``rows`` the content of those months, in one step. A month that gets no row is emptied."""
-        with self.folder.writing(label, PATCH) as path:
-            self._write_months(rows, path)
-            wanted = {f"month={month}" for month in months}
-            if others := {name for name in Location(self.spark, path).names() if "=" in name} - wanted:
-                raise ValueError(f"{label} has rows outside the months that it replaces: {sorted(others)}")
-            for name in wanted:
-                Location(self.spark, f"{path}/{name}").make_folder()
 
-    @property
-    def _month(self) -> str:
-        return f"coalesce(year({self.spec.by_month_of}) * 100 + month({self.spec.by_month_of}), 0)"
+class BucketedTable(PatchedTable):
+    """A part per hash bucket of a key. Every replacement chooses their number so that each has ``BUCKET_BYTES``."""
+
+    MIN_BUCKETS = 16
+    BUCKET_BYTES = 64 << 20
+
+    _parts = ("bucket",)
+    _chosen: int | None = None
+
+    def buckets(self) -> int:
+        return self._chosen or self.folder.last_facts().get("buckets", self.MIN_BUCKETS)
+
+    def replace(self, rows: DataFrame, label: str, order_by: str | None = None, **facts: object) -> None:
+        self._chosen = max(self.MIN_BUCKETS, math.ceil(stored_bytes(rows) / self.BUCKET_BYTES))
+        try:
+            super().replace(rows, label, order_by, buckets=self._chosen, **facts)
+        finally:
+            self._chosen = None
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[int], label: str, **facts: object) -> None:
+        """Once the buckets have grown to four times their size, the table is also dealt out anew."""
+        super().replace_parts(rows, parts, label, buckets=self.buckets(), **facts)
+        limit = 4 * self.BUCKET_BYTES
+        if stored_bytes(self.read_parts(parts)) > limit * len(parts) > 0:
+            if stored_bytes(self.read()) > limit * self.buckets():
+                self.replace(self.read(), f"{label}-dealt-anew")
+
+    def _part_of_row(self) -> str:
+        return f"pmod(xxhash64({self.spec.bucket_by}), {self.buckets()})"
+
+
+class ClusteredTable(Table):
+    """A table whose files each hold a short stretch of its sort order, and whose summary says which.
+
+    It is summarised by ``FILE`` and some columns, and sorted by these columns and then by its ``extremes_of``.
+    """
 
-    def _write(self, rows: DataFrame, label: str, mode: str, order_by: str | None = None) -> None:
-        with self.folder.writing(label, mode) as path:
-            self._write_months(rows, path, order_by)
+    FILE_ROWS = 250_000
 
-    def _write_months(self, rows: DataFrame, path: str, order_by: str | None = None) -> None:
-        dated = self._declared(rows).selectExpr("*", f"{self._month} AS month")
-        write_parquet(dated, path, ["month", *self.spec.partition_by], order_by)
+    def _write_files(self, rows: DataFrame, path: str, order_by: str | None = None) -> None:
+        spec = self.spec
+        order = [*spec.partition_by, *(name for name in spec.summary_by if name != FILE), *spec.extremes_of]
+        clustered = self._declared(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        clustered.write.option("maxRecordsPerFile", self.FILE_ROWS).partitionBy(*spec.partition_by).parquet(path)
 
 
 class KeyedTable:

@@ -41,12 +41,13 @@ def _exact_text(key: str) -> str:
     return f"get(_values, {_last(key, among='reverse(_keys)')})"
 
 
-def column(name: str, kind: str) -> Field:
-    """A declared column. Times lose their offset."""
-    text = _text(name)
-    if any(word in name for word in json.TIME_KEY_WORDS):
+def column(name: str, kind: str, key: str | None = None) -> Field:
+    """A declared column, from the lower-cased ``key`` of its name unless another is given. Times lose their offset."""
+    key = key or name
+    text = _text(key)
+    if any(word in key for word in json.TIME_KEY_WORDS):
         clipped = json.clip_time(text)
-        text = f"IF({json.is_unquoted('record', _key(name), text)}, {text}, {clipped})" if kind == TEXT else clipped
+        text = f"IF({json.is_unquoted('record', _key(key), text)}, {text}, {clipped})" if kind == TEXT else clipped
     return typed_field(name, text, kind)
 
 
@@ -61,8 +62,8 @@ def item_ids(name: str) -> str:
 
 # The two columns that are not a plain field of their record. Task links need their key in exact case.
 _LIST_COLUMNS = {
-    TASKS.name: {"ufcrmtask": Field(json.list_items("record", "'ufCrmTask'", _exact_text("ufCrmTask")))},
-    USERS.name: {
+    TASKS.table.name: {"ufcrmtask": Field(json.list_items("record", "'ufCrmTask'", _exact_text("ufCrmTask")))},
+    USERS.table.name: {
         "uf_department": Field(joined(json.list_items("record", _key("uf_department"), _text("uf_department")), ","))
     },
 }
@@ -89,7 +90,8 @@ def crm_records(
 ) -> DataFrame:
     """The checked records on a feed's pages, with the feed's columns or else with ``fields``."""
     if fields is None:
-        fields = columns(feed.fields) | _LIST_COLUMNS.get(feed.name, {})
+        fields = {name: column(name, kind, feed.read_from.get(name)) for name, kind in feed.fields.items()}
+        fields |= _LIST_COLUMNS.get(feed.table.name, {})
     return type_records(_with_members(_split(pages, [feed], context)), context, fields)
 
 

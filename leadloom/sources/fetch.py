@@ -30,6 +30,11 @@ from leadloom.sources.pages import HTTP_OK
 # The service will never answer a request that it rejects with this status.
 HTTP_BAD_REQUEST = 400
 
+# The outcomes of the last call of a request that did not reach its end.
+GIVEN_UP = ("refused", "exhausted", "broken")
+
+REQUEST_HASH = "xxhash64(request_id, feed, project_id, project_name, account_id, source_id, slice_start, task_id)"
+
 _PAGES_PER_BATCH = 64
 
 
@@ -48,12 +53,18 @@ Client = Callable[[dict, int | str | None], Response]
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard a service is pressed. ``lanes`` is the most requests an account has under way, or None for any."""
+    """How hard a service is pressed.
+
+    A request's first page may fail ``attempts`` times, and all its later pages together as often. ``lanes`` is the
+    most requests an account has under way, or None for any. Pages are landed whenever each shuffle partition has had
+    about ``requests_per_task``, which is all that a stop can lose.
+    """
 
     attempts: int = 10
     retry_seconds: float = 90
     pause_seconds: float = 2
     lanes: int | None = 8
+    requests_per_task: int = 250
 
 
 UNPACED = FetchPolicy(retry_seconds=0, pause_seconds=0, lanes=None)
@@ -82,8 +93,8 @@ def fetch_pages(
 ) -> DataFrame:
     """One row of ``columns`` per attempt, with ids from ``first_id``. Each task calls ``connect`` once.
 
-    A call's ``call_outcome`` is ``retry`` or, as the last one at its page, ``failed``. On a good page it is ``more``,
-    ``end``, or ``broken`` where ``next`` leads nowhere.
+    A failed call's ``call_outcome`` is ``retry``, or else ``refused`` or ``exhausted``, which end its request. On a good
+    page it is ``more``, ``end``, or ``broken`` where ``next`` leads nowhere, and ``call_records`` counts the records.
     """
     tasks = shuffle_partitions(requests.sparkSession)
     schema = StructType.fromDDL(ddl(columns))
@@ -97,26 +108,31 @@ def fetch_pages(
         while landed := list(itertools.islice(pages, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(landed, arrow_schema)
 
-    lane = "xxhash64(request_id, feed, slice_start, task_id)"
-    lane = F.expr(f"pmod({lane}, {policy.lanes})" if policy.lanes else lane)
-    return requests.repartition(tasks, "host", "account_id", lane).mapInArrow(shipped(fetch), schema)
+    lane = F.expr(f"pmod({REQUEST_HASH}, {policy.lanes})" if policy.lanes else REQUEST_HASH)
+    queues = requests.repartition(tasks, "host", "account_id", lane).sortWithinPartitions(F.expr(REQUEST_HASH))
+    return queues.mapInArrow(shipped(fetch), schema)
 
 
 def _attempts(client: Client, request: dict, policy: FetchPolicy, page_ids: Iterator[int]) -> Iterator[dict]:
     """Every attempt at a request, up to its last page or to a page that cannot be had."""
-    place, attempt, asked, outcome = None, 1, set(), "more"
+    place, attempt, asked, outcome, call_numbers = None, 1, set(), "more", itertools.count(1)
+    failures_on = {"first page": 0, "later pages": 0}
     while outcome in ("more", "retry"):
         page_id, page = next(page_ids), str(place or 0)
         if request["request_id"] is None:
             request = request | {"request_id": page_id}
         call = request | {"page": page, "attempt": attempt, "page_start": place if isinstance(place, int) else 0}
+        call["call_no"] = next(call_numbers)
         asked.add(page)
         response = _send(client, call, place)
 
-        content = _good_content(response, request["record_path"])
-        if content is None:
-            outcome = "failed" if attempt == policy.attempts or response.status == HTTP_BAD_REQUEST else "retry"
-            attempt += 1
+        content, call["call_records"] = _good_content(response, request["record_path"])
+        if response.status == HTTP_BAD_REQUEST:
+            outcome = "refused"
+        elif content is None:
+            part, attempt = "first page" if place is None else "later pages", attempt + 1
+            failures_on[part] += 1
+            outcome = "exhausted" if failures_on[part] >= policy.attempts else "retry"
         elif (pointer := response.cursor or content.get("next")) is None:
             outcome = "end"
         else:
@@ -145,14 +161,15 @@ def _send(client: Client, request: dict, place: int | str | None) -> Response:
         return Response(None, None)
 
 
-def _good_content(response: Response, record_path: str) -> dict | None:
-    """The parsed body if it holds records where they belong. NaN and Infinity are no JSON, and fail as integers."""
+def _good_content(response: Response, record_path: str) -> tuple[dict, int] | tuple[None, None]:
+    """The parsed body and its number of records, if it has a place for them. NaN is no JSON, and fails as an integer."""
     if response.status != HTTP_OK:
-        return None
+        return None, None
     try:
         content = records = json.loads(response.body, parse_constant=int)
         for step in record_path.removesuffix(".*").split("."):
             records = records[step]
     except (KeyError, RecursionError, TypeError, ValueError):
-        return None
-    return content if isinstance(records, dict if record_path.endswith(".*") else list) else None
+        return None, None
+    is_good = isinstance(records, dict if record_path.endswith(".*") else list)
+    return (content, len(records)) if is_good else (None, None)

@@ -1,51 +1,94 @@
 """The tables in a job's input folder."""
 
+import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import schemas
 from leadloom.schemas import Schema, TableSpec, ddl
-from leadloom.sinks.folders import Location
+from leadloom.sinks.folders import File, Location, literal_path
 
 _REGISTRIES = (schemas.CRM_ACCOUNTS, schemas.AD_ACCOUNTS)
 
+# CSV as spreadsheets and database tools save it.
+SHEET_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
+
+
+def null_columns(schema: Schema) -> str:
+    return ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
+    return spark.sql(f"SELECT {null_columns(schema)} WHERE false")
 
 
 def input_path(data_dir: str, spec: TableSpec, suffix: str = "parquet") -> str:
     return f"{data_dir}/{spec.starts_from}.{suffix}"
 
 
+def find_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> Location | None:
+    """The file or folder ``<name>.parquet``, or else ``<name>.csv``, if there is one."""
+    places = (Location(spark, input_path(data_dir, spec, suffix)) for suffix in ("parquet", "csv"))
+    return next((place for place in places if place.exists()), None) if spec.starts_from else None
+
+
 def has_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
-    return any(Location(spark, input_path(data_dir, spec, suffix)).exists() for suffix in ("parquet", "csv"))
+    return find_input(spark, data_dir, spec) is not None
 
 
-def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """The rows that a table starts with, from the file or folder ``<name>.parquet``, or else ``<name>.csv``.
+def read_input(spark: SparkSession, data_dir: str, spec: TableSpec, files: Sequence[File] | None = None) -> DataFrame:
+    """The rows that a table starts with, or those in some of their ``files``.
 
     A registry must exist. Any other input may be absent, as before a first run, and is then empty. An
     input that is there but unreadable fails.
     """
-    if spec.starts_from is None:
-        return no_rows(spark, spec.columns)
-    table, sheet = input_path(data_dir, spec), input_path(data_dir, spec, "csv")
-    if Location(spark, table).exists():
-        return spark.read.schema(ddl(spec.columns)).parquet(table)
-    if spec in _REGISTRIES or Location(spark, sheet).exists():
-        return read_sheet(spark, sheet, spec.columns)
-    if not Location(spark, data_dir).exists():
+    found = find_input(spark, data_dir, spec)
+    if found is None and spec.starts_from and not Location(spark, data_dir).exists():
         raise FileNotFoundError(f"there is no input folder {data_dir}")
-    return no_rows(spark, spec.columns)
+    if found is None and spec in _REGISTRIES:
+        return read_sheet(spark, input_path(data_dir, spec, "csv"), spec.columns)
+    if found is None or files == []:
+        return no_rows(spark, spec.columns)
+    paths = [literal_path(each.path) for each in files or [found]]
+    if found.path.endswith(".csv"):
+        return read_sheet(spark, paths, spec.columns)
+    base = {"basePath": found.path} if files and not found.is_file() else {}
+    return spark.read.schema(ddl(spec.columns)).options(**base).parquet(*paths)
+
+
+@dataclass(frozen=True)
+class Input:
+    """A table's input as one run sees it: the rows that meet ``condition``, or none unless it ``is_read``."""
+
+    spark: SparkSession
+    data_dir: str
+    spec: TableSpec
+    condition: str | None = None
+    is_read: bool = True
+
+    def read(self, files: Sequence[File] | None = None) -> DataFrame:
+        if not self.is_read:
+            return no_rows(self.spark, self.spec.columns)
+        rows = read_input(self.spark, self.data_dir, self.spec, files)
+        return rows.where(self.condition) if self.condition else rows
+
+    def files(self) -> list[File]:
+        found = self.is_read and find_input(self.spark, self.data_dir, self.spec)
+        return found.files() if found else []
+
+    def version(self) -> str:
+        """A text that changes when a file is added, changed or removed."""
+        return hashlib.sha256(repr(self.files()).encode()).hexdigest()[:16]
 
 
-def read_sheet(spark: SparkSession, path: str, schema: Schema, only: str = "true") -> DataFrame:
+def read_sheet(spark: SparkSession, path: str | list[str], schema: Schema, only: str = "true") -> DataFrame:
     """The declared columns of a sheet or database dump, by name. Others, such as tokens, are left behind.
 
     A cell that its type cannot read is null. ``only`` is a condition on the cells as text.
     """
-    sheet = spark.read.csv(path, header=True, escape='"', multiLine=True).where(only)
+    sheet = spark.read.options(**SHEET_DIALECT).csv(path).where(only)
     cells = {name: "NULL" if name in schemas.CALL and name not in sheet.columns else f"`{name}`" for name in schema}
     return sheet.selectExpr(*(f"try_cast({cells[name]} AS {kind}) AS `{name}`" for name, kind in schema.items()))
 

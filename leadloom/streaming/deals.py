@@ -11,13 +11,13 @@ from leadloom.operators.versions import latest_versions
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
 from leadloom.sinks.tables import KeyedTable
-from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_key, read_stream
+from leadloom.streaming.streams import append_unseen, catch_up, in_months, month_key, read_stream, seen_rows
 
 # A lead or a deal as far as matching is concerned. A lead has no ``deal_id``.
 _SIGHTING = {"project_id": TEXT, "lead_id": LONG, "deal_id": LONG, "created": TIME}
 
 LIVE_DEALS = TableSpec("live_deals", schemas.DEALS_STAGING.columns | {"versions_seen": LONG})
-SIGHTINGS = by_month("lead_and_deal_sightings", _SIGHTING)
+SIGHTINGS = seen_rows("lead_and_deal_sightings", _SIGHTING)
 MATCHES = TableSpec(
     "lead_deal_matches",
     {

@@ -15,7 +15,7 @@ from leadloom.run import Run
 from leadloom.schemas import DATE, LONG, STAGE_EVENT, TEXT, TIME, TableSpec, pick
 from leadloom.session import cached
 from leadloom.sinks.tables import KeyedTable
-from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_key, read_stream
+from leadloom.streaming.streams import append_unseen, by_month, catch_up, in_months, month_key, read_stream, seen_rows
 
 _COUNT_KEY = {"project_id": TEXT, "category_id": TEXT, "day": DATE}
 _COUNTED = {
@@ -25,8 +25,8 @@ _COUNTED = {
     "lost": f"stage_semantic_id = '{LOST}'",
 }
 
-LIVE_EVENTS = by_month("live_stage_events", STAGE_EVENT)
-COUNTED_EVENTS = by_month("counted_stage_events", STAGE_EVENT)
+LIVE_EVENTS = seen_rows("live_stage_events", STAGE_EVENT)
+COUNTED_EVENTS = seen_rows("counted_stage_events", STAGE_EVENT)
 STAGE_COUNTS = TableSpec("live_stage_counts", _COUNT_KEY | dict.fromkeys(_COUNTED, LONG))
 _MOVE = pick(STAGE_EVENT | {"event_no": LONG}, *DEAL_KEY, *MOVE_ORDER)
 DEAL_ALERTS = by_month("deal_alerts", _MOVE | {"is_stalled": "BOOLEAN"})
@@ -39,7 +39,7 @@ def stream_stage_history_dedup(spark: SparkSession, data_dir: str, **options) ->
     events = run.table(LIVE_EVENTS)
     staged = read_stream(run, schemas.DEAL_EVENTS_STAGING, LIVE_EVENTS.name).select(*STAGE_EVENT)
     catch_up(run, LIVE_EVENTS.name, staged, lambda batch, label: append_unseen(events, batch, "created_time", label))
-    return events.read().drop("month")
+    return events.read().select(*STAGE_EVENT)
 
 
 def stream_stage_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -7,47 +7,64 @@ result is the same however the input is split and ordered.
 """
 
 import math
-import re
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import named, one_of
 from leadloom.operators.joins import join_on_equal
 from leadloom.run import Run
-from leadloom.schemas import TEXT, Schema, TableSpec, ddl
+from leadloom.schemas import FILE, INT, PAGE_TABLES, TEXT, Schema, TableSpec, ddl
 from leadloom.session import cached
-from leadloom.sinks.folders import APPEND, REPLACE, Location, OutputFolder
+from leadloom.sinks.folders import APPEND, REPLACE, Location, OutputFolder, literal_path
+from leadloom.sinks.retention import Holds
 from leadloom.sinks.tables import Table
-from leadloom.sources.inputs import input_path, read_input
+from leadloom.sources.inputs import input_path
 
 # A table's backlog is taken in about this many batches, or in more if these would exceed the most bytes per batch.
 BACKLOG_BATCHES = 3
 MAX_BYTES_PER_BATCH = 128 << 30
 
+# The hash buckets into which the rows of one hour fall, in a table of ``seen_rows``.
+_HASH_BUCKETS = 4096
+
 
 def read_stream(run: Run, spec: TableSpec, reader: str) -> DataFrame:
     """A table as a stream of files: its content when ``reader`` first asks, and all that is added later.
 
     Rows are added by new files in the input and by the appends that jobs commit, all of which are read where
-    they lie. A later replacement, such as a compaction, holds no new rows and is passed over.
+    they lie. A later replacement, such as a compaction, holds no new rows and is passed over. Rows of projects that
+    have departed are left out.
     """
-    table, start = run.folder(spec.name), run.folder(f"start_of_{reader}_in_{spec.name}")
-    commits = table.commits()
-    if not start.commits():
-        start.note(str(max((commit.number for commit in commits if commit.mode == REPLACE), default=0)))
-    first = int(start.commits()[0].label)
-    written = [each.path for each in commits if each.number == first or (each.number > first and each.mode == APPEND)]
-
+    first, written = _written(run, spec, run.store.folder(spec.name), reader)
     given = Location(run.spark, input_path(run.data_dir, spec))
-    if first or spec.starts_from in run.without_inputs or not given.exists():
+    if (first and spec.name not in PAGE_TABLES) or spec.starts_from in run.without_inputs or not given.exists():
         inherited = _watch(run, spec, run.data_dir, [])
     elif given.is_file():
-        portions = _portions(run, spec, given)
-        inherited = _watch(run, spec, portions.path, [commit.path for commit in portions.commits()])
+        _, inherited = _written(run, spec, _portions(run, spec), reader)
     else:
         inherited = _watch(run, spec, run.data_dir, [given.path])
-    return inherited.union(_watch(run, spec, table.path, written))
+    if first and spec.name in PAGE_TABLES:
+        inherited = run.pages(spec).not_stored_by(first, inherited)
+    return inherited.union(written).where(run.staying(spec.columns))
+
+
+def _written(run: Run, spec: TableSpec, table: OutputFolder, reader: str) -> tuple[int, DataFrame]:
+    """The replacement with which a reader began, or 0, and the stream of it and of all later appends.
+
+    The reader holds these writes against retention until it has caught up with them.
+    """
+    start, commits = run.store.folder(f"start_of_{reader}_in_{table.name}"), table.commits()
+    if not start.commits():
+        first = max((commit.number for commit in commits if commit.mode == REPLACE), default=0)
+        Holds(table).follow(reader, after=max(first - 1, 0))
+        start.note(str(first))
+    first = int(start.commits()[0].label)
+    run.after_catching_up.append(partial(Holds(table).follow, reader, after=commits[-1].number if commits else 0))
+    paths = [each.path for each in commits if each.number == first or (each.number > first and each.mode == APPEND)]
+    return first, _watch(run, spec, table.path, paths)
 
 
 def _watch(run: Run, spec: TableSpec, parent: str, folders: Sequence[str]) -> DataFrame:
@@ -58,25 +75,23 @@ def _watch(run: Run, spec: TableSpec, parent: str, folders: Sequence[str]) -> Da
     reader = run.spark.readStream.options(
         maxBytesPerTrigger=min(size // BACKLOG_BATCHES + 1, MAX_BYTES_PER_BATCH), maxFileAge="36500d"
     )
-    literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
-    return reader.schema(ddl(spec.columns)).parquet(f"{literal_parent}/{{{names}}}")
+    return reader.schema(ddl(spec.columns)).parquet(f"{literal_path(parent)}/{{{names}}}")
 
 
-def _portions(run: Run, spec: TableSpec, file: Location) -> OutputFolder:
+def _portions(run: Run, spec: TableSpec) -> OutputFolder:
     """An input that is a single file, cut into several without a shuffle, since Spark streams whole files.
 
     When the file has changed, the rows that it has gained become further portions. One that has lost rows
     is refused, as a stream cannot take them back.
     """
-    portions = run.table(TableSpec(f"portions_of_{spec.starts_from}", spec.columns))
-    version = f"{file.size()}-{file.modified()}"
-    if not portions.holds(version):
-        rows = read_input(run.spark, run.data_dir, spec)
+    portions, given = run.table(TableSpec(f"portions_of_{spec.starts_from}", spec.columns)), run.input(spec)
+    if not portions.holds(version := given.version()):
+        rows, (file,) = given.read(), given.files()
         if portions.folder.commits():
             if not portions.read().exceptAll(rows).isEmpty():
                 raise ValueError(f"{file.path} has lost rows that were streamed; deliver new files to a folder instead")
             rows = rows.exceptAll(portions.read())
-        with portions.folder.writing(version, APPEND) as path:
+        with portions.writing(version, APPEND) as path:
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(path)
     return portions.folder
 
@@ -90,6 +105,8 @@ def catch_up(run: Run, name: str, stream: DataFrame, apply: Callable[[DataFrame,
         .start()
     )
     query.awaitTermination()
+    while run.after_catching_up:
+        run.after_catching_up.pop()()
 
 
 def by_month(name: str, columns: Schema) -> TableSpec:
@@ -107,10 +124,36 @@ def in_months(rows: DataFrame, months: str) -> str:
     return one_of("month", found.first().months)
 
 
+def seen_rows(name: str, columns: Schema) -> TableSpec:
+    """A ``by_month`` table for ``append_unseen``. Its summary has the hash buckets of each hour in each file."""
+    placed = by_month(name, columns | {"hour": TEXT, "hash_bucket": INT})
+    return replace(placed, summary_by=(FILE, "hour"), extremes_of=("hash_bucket",))
+
+
+def files_to_compare(seen: Table, rows: DataFrame) -> list[str]:
+    """The files of a ``seen_rows`` table that could hold a copy of one of the rows: those with its hour and bucket."""
+    if not seen.folder.commits():
+        return []
+    probes = rows.selectExpr("hour", "hash_bucket AS probe").distinct()
+    hits = probes.join(seen.summary(), "hour").where("probe BETWEEN least_hash_bucket AND hash_bucket")
+    return sorted(hits.selectExpr(f"collect_set({FILE})").first()[0])
+
+
 def append_unseen(seen: Table, batch: DataFrame, time: str, label: str) -> DataFrame:
-    """Add the distinct rows of a batch that a ``by_month`` table lacks, and return them, on a replay as well."""
+    """Add the distinct rows of a batch that a ``seen_rows`` table lacks, and return them, on a replay as well.
+
+    A copy has the hour and the hash of its original. Each write is sorted by the two into files of bounded size, so a
+    row is compared with about one file of each earlier write that had its hour. A row of a new hour opens none.
+    """
     if not seen.holds(label):
-        with cached(batch.distinct().selectExpr("*", f"{month_key(time)} AS month")) as rows:
-            stored = seen.read().where(in_months(rows, "month"))
-            seen.append(join_on_equal(rows, stored, rows.columns, "left_anti"), label)
+        placed = batch.distinct().selectExpr(
+            "*",
+            f"{month_key(time)} AS month",
+            f"coalesce(left(string({time}), 13), '') AS hour",
+            f"pmod(hash({', '.join(batch.columns)}), {_HASH_BUCKETS}) AS hash_bucket",
+        )
+        with cached(placed) as rows:
+            stored = seen.read_files(files_to_compare(seen, rows))
+            with cached(join_on_equal(rows, stored, batch.columns, "left_anti")) as unseen:
+                seen.append(unseen, label)
     return seen.written_by(label)

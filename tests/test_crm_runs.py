@@ -48,6 +48,7 @@ def test_the_next_load_starts_at_the_mark_and_leaves_earlier_files_alone(spark,
     run = Run(spark, inputs, tmp_path)
     assert rows_of(run.read(schemas.QUARANTINE), "page_id", "reason") == [(1, "bad_value"), (2, "http_status")]
 
+    write_inputs(Path(inputs), crm_pages=[*pages, pages[0] | {"page_id": 3}])
     deals_delta_load(spark, inputs, output=tmp_path, run_time=NEXT_DAY)
     assert [deal_id for _, deal_id in rows_of(run.read(schemas.DEALS_STAGING), "ingest_seq", "id")] == [1, 2, 2, 3]
     assert files and all(path.read_bytes() == content for path, content in files.items())
@@ -60,10 +61,11 @@ def test_daily_loads_end_in_the_same_deals_as_one_load_of_everything(spark, tmp_
         deal(rng.randrange(20), day, hour, STAGE_ID=rng.choice("abc")) for day in (1, 2, 3) for hour in range(24)
     ]
     pages = [page(n, {"result": [version]}, project_id=rng.choice("12")) for n, version in enumerate(versions)]
-    inputs = write_inputs(tmp_path / "inputs", crm_accounts=[project("1"), project("2")], crm_pages=pages)
+    inputs = write_inputs(tmp_path / "inputs", crm_accounts=[project("1"), project("2")])
 
     def final_deals(output: str, *days: int) -> list[tuple]:
         for day in days:
+            write_inputs(Path(inputs), crm_pages=[each | {"page_id": 100 * day + each["page_id"]} for each in pages])
             deals_delta_load(spark, inputs, output=tmp_path / output, run_time=datetime(2023, 6, day, 18))
         return rows_of(deals_rebuild(spark, inputs, "both_maxima_per_project", output=tmp_path / output))
 

@@ -1,12 +1,14 @@
 """The fetch against scripted clients. Hosts and responses are made up; nothing is sent anywhere."""
 
 import json
+from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PythonException
 
-from leadloom import feeds
+from leadloom import feeds, schemas
 from leadloom.audits.blind_spots import crm_slice_gaps
 from leadloom.audits.responses import crm_request_audit
 from leadloom.plans.ad_history import social_history_refresh
@@ -14,10 +16,11 @@ from leadloom.plans.crm_loads import deals_delta_load
 from leadloom.plans.dictionaries import status_dictionary_refresh
 from leadloom.plans.fetching import ads_fetch_to_history, remote_page_fetch
 from leadloom.plans.requests import fetch_manifest
+from leadloom.run import Run
 from leadloom.sources.fetch import FetchPolicy, Response
 from leadloom.streaming.deals import stream_current_deals
 from leadloom.streaming.pages import stream_page_ingest
-from tests.helpers import AD_ACCOUNT, project, rows_of, write_inputs
+from tests.helpers import AD_ACCOUNT, Stopped, project, rows_of, stop_at_commit, write_inputs
 
 NO_WAITING = FetchPolicy(retry_seconds=0, pause_seconds=0)
 LAST_SLICE = datetime(2023, 6, 30)
@@ -61,7 +64,8 @@ def test_pages_are_followed_failures_retried_and_the_landing_can_be_loaded(spark
 
     inputs = registries(tmp_path, "flaky", "down", "refusing", "looping")
     attempts = remote_page_fetch(spark, inputs, connect, NO_WAITING, [feeds.DEALS], output=tmp_path)
-    flaky = rows_of(attempts.where("project_id = 'flaky'"), "page_id", "page_start", "status")
+    landed = Run(spark, inputs, tmp_path).read(schemas.CRM_PAGES)
+    flaky = rows_of(landed.where("project_id = 'flaky'"), "page_id", "page_start", "status")
     assert [row[1:] for row in flaky] == [(0, None), (0, 200), (0, 200), (50, 429), (50, 200), (50, 200)]
     assert rows_of(crm_request_audit(spark, inputs, output=tmp_path), "project_id", "attempts", "verdict") == [
         ("down", 10, "failed"),
@@ -124,6 +128,41 @@ def test_a_failed_dictionary_fetch_leaves_the_one_before(spark, tmp_path):
     assert rows_of(status_dictionary_refresh(spark, inputs, output=tmp_path), "name") == [("new",)]
 
 
+def test_a_stopped_fetch_repeats_one_batch_and_no_load_takes_a_part_of_it(spark, tmp_path, monkeypatch):
+    inputs = write_inputs(tmp_path / "inputs", crm_accounts=[project("a", start_date=datetime(2023, 6, 1))])
+    log, policy = tmp_path / "calls.txt", replace(NO_WAITING, requests_per_task=1)
+
+    def client(request, place):
+        day = request["slice_start"].date()
+        with log.open("a") as file:
+            file.write(f"{day}\n")
+        return 200, json.dumps({"result": [{"ID": day.day, "DATE_MODIFY": f"{day}T01:00:00"}]})
+
+    def fetch():
+        return remote_page_fetch(spark, inputs, lambda: client, policy, [feeds.DEALS], output=tmp_path)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at_commit(patch, "/crm_pages/_commits/00000003")
+        fetch()
+    sent, kept = len(log.read_text().split()), Run(spark, inputs, tmp_path).read(schemas.CRM_PAGES).count()
+    assert 0 < kept < sent < 30
+    assert deals_delta_load(spark, inputs, output=tmp_path).isEmpty()
+
+    assert fetch().select("request_id").distinct().count() == 30
+    assert Counter(Counter(log.read_text().split()).values()) == {2: sent - kept, 1: 30 - sent + kept}
+    assert rows_of(deals_delta_load(spark, inputs, output=tmp_path), "id") == [(day,) for day in range(1, 31)]
+
+
+def test_later_pages_share_one_allowance_of_failures(spark, tmp_path):
+    def client(request, place):
+        return (200, json.dumps({"result": [], "next": (place or 0) + 1})) if request["attempt"] == 3 else (500, None)
+
+    inputs = write_inputs(tmp_path, crm_accounts=[project("a", start_date=LAST_SLICE)])
+    calls = remote_page_fetch(spark, inputs, lambda: client, replace(NO_WAITING, attempts=3), [feeds.DEALS])
+    outcomes = [outcome for _, outcome in rows_of(calls, "call_no", "outcome")]
+    assert outcomes == ["retry", "retry", "more"] * 2 + ["exhausted"]
+
+
 def test_a_fault_in_the_client_fails_the_job(spark, tmp_path):
     with pytest.raises(PythonException, match="KeyError"):
         remote_page_fetch(spark, registries(tmp_path, "a"), lambda: lambda request, place: request["typo"], NO_WAITING)

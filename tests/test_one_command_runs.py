@@ -1,8 +1,8 @@
 """Runs that fetch, load and export, against a plain replay of the recorded responses. Small inputs are made up."""
 
-import json
-import re
+import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,52 +13,31 @@ from leadloom import feeds, plain_sql, schemas
 from leadloom.plans.crm_export import EXPORTS
 from leadloom.plans.crm_loads import deals_delta_load
 from leadloom.plans.crm_run import MANIFEST, crm_configured_run, crm_export_manifest
-from leadloom.plans.fetching import UNMAPPED_AD_ACCOUNTS, ads_fetch_to_history, crm_fetch_to_export
-from leadloom.plans.offboarding import project_offboarding
+from leadloom.plans.fetching import UNMAPPED_AD_ACCOUNTS, ads_fetch_to_history, crm_fetch_to_export, remote_page_fetch
+from leadloom.plans.offboarding import DepartedRowsRemain, project_offboarding
 from leadloom.run import Run
+from leadloom.sources.fetch import UNPACED
 from tests.helpers import Stopped, assert_same_rows, duck, page, project, rows_of, stop_at_commit, write_inputs
-
-RECORD_PATHS = {feed.name: feed.record_path for feed in (*feeds.ALL_FEEDS, *feeds.PLATFORMS)}
-
-
-def dictionaries(connection: duckdb.DuckDBPyConnection, query: str) -> list[dict]:
-    result = connection.sql(query)
-    return [dict(zip(result.columns, row)) for row in result.fetchall()]
-
-
-def replayed(request: dict, recorded: dict) -> tuple[list[dict], bool]:
-    """A request's calls, and whether it reached its end."""
-    calls, asked = [], ["0"]
-    while True:
-        for attempt in range(1, 11):
-            status, body = recorded.get((request["request_id"], asked[-1], attempt), (None, None))
-            offset = 0 if request["project_id"] is None else int(asked[-1])
-            calls.append(request | {"status": status, "body": body, "page_start": offset})
-            try:
-                records = content = json.loads(body)
-                for step in RECORD_PATHS[request["feed"]].split("."):
-                    records = records[step]
-            except (KeyError, TypeError, ValueError):
-                records = None
-            if status == 200 and isinstance(records, list):
-                break
-            if status == 400 or attempt == 10:
-                return calls, False
-        pointer = content.get("next")
-        if request["project_id"] is None:
-            goes_on = isinstance(pointer, str) and pointer not in ("", *asked)
-        else:
-            goes_on = re.fullmatch(r"\d+", str(pointer)) and int(pointer) > offset
-        if not goes_on:
-            return calls, pointer is None
-        asked.append(str(pointer))
+from tests.replay import dictionaries, recordings, replayed
 
 
 @pytest.fixture(scope="module")
 def sample(data_root):
     connection = duck(data_root / "sf0.01")
-    responses = connection.sql("SELECT * EXCLUDE (response_id) FROM recorded_responses ORDER BY response_id").fetchall()
-    return data_root / "sf0.01", connection, {row[:3]: row[3:] for row in responses}
+    return data_root / "sf0.01", connection, recordings(connection)
+
+
+def test_a_fetch_in_several_batches_makes_the_calls_of_a_plain_replay(spark, sample):
+    data_dir, connection, recorded = sample
+    due = f"""
+        FROM fetch_requests SEMI JOIN ({plain_sql.statement("crm_worklist")}) USING (project_id, feed)
+        UNION ALL
+        FROM fetch_requests SEMI JOIN (SELECT *, platform AS feed FROM ({plain_sql.statement("registered_ad_accounts")}))
+        USING (project_name, feed, account_id, source_id)"""
+    calls = [call for request in dictionaries(connection, due) for call in replayed(request, recorded)[0]]
+    fetched = remote_page_fetch(spark, data_dir, policy=replace(UNPACED, requests_per_task=15))
+    assert {call["outcome"] for call in calls} == {"more", "end", "broken", "retry", "refused", "exhausted"}
+    assert_same_rows(rows_of(fetched), [tuple(map(call.get, fetched.columns)) for call in calls])
 
 
 def test_the_crm_command_equals_a_replay_followed_by_a_full_run(spark, sample, tmp_path, monkeypatch):
@@ -183,6 +162,10 @@ def test_offboarding_that_is_stopped_and_overtaken_by_a_load_loses_and_doubles_n
         stop_at_commit(patch, f"{tmp_path.name}/crm_pages")
         project_offboarding(spark, inputs, output=tmp_path)
     deals_delta_load(spark, inputs, output=tmp_path)
+    with pytest.raises(DepartedRowsRemain, match="fact_deals_tmp/commit=00000001-append") as error:
+        project_offboarding(spark, inputs, output=tmp_path)
+    for folder in error.value.folders:
+        shutil.rmtree(folder)
     for _ in range(2):
         assert rows_of(project_offboarding(spark, inputs, output=tmp_path)) == [
             ("ad_history", "Project 7", 1, 1, 0),

@@ -94,11 +94,11 @@ def test_months_are_replaced_or_emptied_on_their_own(spark, tmp_path):
     table = Run(spark, tmp_path, tmp_path / "a, b").table(spec)
     april, may, june = (date(2023, month, 1) for month in (4, 5, 6))
     table.replace(frame(spark, spec.columns, [(None, 0), (april, 1), (may, 2), (june, 3)]), "all")
-    assert rows_of(table.read_months([0, 202305, 202307])) == [(None, 0), (may, 2)]
+    assert rows_of(table.read_parts([0, 202305, 202307])) == [(None, 0), (may, 2)]
 
-    table.replace_months(frame(spark, spec.columns, [(june, 4)]), [202305, 202306], "some")
+    table.replace_parts(frame(spark, spec.columns, [(june, 4)]), [202305, 202306], "some")
     with pytest.raises(ValueError, match="month=202304"):
-        table.replace_months(frame(spark, spec.columns, [(april, 5)]), [202306], "stray")
+        table.replace_parts(frame(spark, spec.columns, [(april, 5)]), [202306], "stray")
     assert rows_of(table.read()) == [(None, 0), (april, 1), (june, 4)]
     first = table.folder.commits()[0].path
     assert table.folder.superseded() == [f"{first}/month=202305", f"{first}/month=202306"]
