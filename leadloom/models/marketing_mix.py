@@ -1,168 +1,144 @@
-"""How each platform's spend drives a project's leads and revenue, and how to split its budget.
+"""How each platform's spend drives the leads and revenue of a local market, and how to split its budget.
 
-Spend carries over into later days with a daily ``decay``. A platform's leads of a day are
-``baseline_leads + lead_ceiling * x / (x + half_spend)`` for the carried spend x, so they saturate. For
-every decay and half-way point on a grid, baseline and ceiling follow in closed form from a few averages
-over the days. The grid point with the least squared error is kept, and refined on a finer grid.
+A platform's *stock* is the day's spend plus ``carry`` times the stock of the day before. An outcome is predicted as
+``base`` plus, for each platform, ``ceiling * stock / (stock + half)``.
 
-All windows here run over one project's calendar or over a fixed number of budget steps.
+Spark sums the books per market and day and fits every market on its own, so a task holds one calendar at a time
+however many rows a market has. For given carries and half-way points, base and ceilings have a closed form. Only
+those four numbers are searched for, on a grid that closes in on its best point.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.functions.sql import named, ratio, struct
-from leadloom.operators.star import SCOPE
-from leadloom.operators.versions import least_rows
-from leadloom.reports.marketing import daily_funnel
+from leadloom import schemas
+from leadloom.functions.sql import filled, named
 from leadloom.run import Run
-from leadloom.session import checkpoint
+from leadloom.session import shipped
 
-DECAYS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
-# The carried spend at which a platform gives half its ceiling, in multiples of its mean daily spend.
-HALF_POINTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
-REFINEMENTS = tuple(round(2 ** (eighths / 8), 3) for eighths in range(-7, 8))
-# One week in this many is left out of a trial fit, to test it on.
-HELD_OUT_WEEK = 5
+MARKET = ("project_name", "market_id")
+PLATFORMS = ("social", "search")
+TARGETS = ("leads", "revenue")
 
-_PER_PLATFORM = f"PARTITION BY {', '.join(SCOPE)}"
-_FIT = [*SCOPE, "is_trial"]
+# The range of a carry, and of the logarithm of a half-way point in multiples of the platform's mean stock.
+_LOWEST, _HIGHEST = np.array([0.0, -3.0]), np.array([0.95, 3.0])
+_GRID_POINTS, _PASSES, _SHRINKAGE = 7, 14, 0.65
 
+_MEASURES = (
+    "base",
+    *(f"{platform}_{name}" for platform in PLATFORMS for name in ("carry", "half", "ceiling")),
+    "test_error",
+    "baseline_error",
+    "budget",
+    "social_share",
+)
 
-def marketing_mix_model(spark: SparkSession, data_dir: str, max_shift_percent: int = 20, **options) -> DataFrame:
-    """Fit each registered project's response to each platform, and propose a split of its daily budget."""
-    return fit_marketing_mix(daily_funnel(Run(spark, data_dir, **options)), max_shift_percent)
 
+class Response(NamedTuple):
+    """A fitted outcome. All but the ``base`` have an entry per platform."""
 
-def fit_marketing_mix(funnel: DataFrame, max_shift_percent: int = 20) -> DataFrame:
-    """One row per project and platform, from their ``spend``, ``leads`` and ``revenue`` per ``day``.
+    base: float
+    carry: np.ndarray
+    half: np.ndarray
+    ceiling: np.ndarray
 
-    ``daily_leads`` and ``daily_revenue`` are what the model credits to the present ``daily_spend``; a
-    lead is worth the platform's mean revenue per lead. The proposal keeps the project's budget and
-    changes no platform's share by more than ``max_shift_percent`` points. ``held_out_r_squared`` is
-    the share of a constant's squared error that a trial fit removes on weeks it has not seen. The
-    published fit uses all days.
+    def gain(self, stocks: np.ndarray) -> np.ndarray:
+        return self.ceiling @ (stocks / (stocks + self.half[:, None]))
+
+
+def marketing_mix_model(
+    spark: SparkSession, data_dir: str, test_days: int = 28, min_days: int = 56, **options
+) -> DataFrame:
+    """Fit each market's response of leads and revenue to both platforms, and propose a split of its daily budget."""
+    return fit_markets(Run(spark, data_dir, **options).read(schemas.MARKET_DAYS), test_days, min_days)
+
+
+def fit_markets(books: DataFrame, test_days: int = 28, min_days: int = 56) -> DataFrame:
+    """One row per market that lists ``min_days`` and target, from rows like those of ``market_days``.
+
+    The last ``test_days`` listed days are kept from the fit. On them, ``test_error`` is its mean absolute error and
+    ``baseline_error`` that of the mean of the other days. ``social_share`` is the split of the mean daily ``budget``
+    that gains most if it is kept up. Missing or negative spend counts as 0, and so does that of a day not listed.
     """
-    calendar = checkpoint(_with_carried_spend(_calendar(funnel.repartition("project_name"))))
-    calendar = calendar.selectExpr("*", "explode(array(true, false)) AS is_trial")
-    rough = _best_fit(calendar, "daily_spend", HALF_POINTS).selectExpr(*_FIT, "decay", "half_spend AS rough_half")
-    fits = _best_fit(calendar.join(rough, [*_FIT, "decay"]), "rough_half", REFINEMENTS)
-    scored = fits.selectExpr("*", f"max(r_squared) OVER ({_PER_PLATFORM}) AS held_out_r_squared")
-    proposals = _best_split(scored.where("NOT is_trial"), max_shift_percent)
-    outcomes = (
-        f"{expression} AS {case}_{name}"
-        for case in ("daily", "proposed")
-        for name, expression in (
-            ("spend", f"{case}_spend"),
-            ("leads", _leads_from(f"{case}_spend")),
-            ("revenue", f"lead_worth * {_leads_from(f'{case}_spend')}"),
-        )
-    )
-    fit = ("days", "decay", "half_spend", "lead_ceiling", "baseline_leads", "held_out_r_squared")
-    return proposals.selectExpr(*SCOPE, *fit, *outcomes)
-
-
-def _saturated(spend: str) -> str:
-    return f"IF({spend} > 0 AND half_spend > 0, ({spend}) / ({spend} + half_spend), 0)"
-
-
-def _leads_from(spend: str) -> str:
-    return f"lead_ceiling * {_saturated(spend)}"
-
-
-def _calendar(funnel: DataFrame) -> DataFrame:
-    """Each platform's days without gaps, with their spend and their leads as ``y``."""
-    until_next = f"coalesce(datediff(lead(day) OVER ({_PER_PLATFORM} ORDER BY day), day), 1)"
-    worth = ratio(f"sum(revenue) OVER ({_PER_PLATFORM})", f"sum(leads) OVER ({_PER_PLATFORM})")
-    return (
-        funnel.selectExpr("*", f"{until_next} AS span", f"{worth} AS worth")
-        .selectExpr("*", "explode(sequence(0, span - 1)) AS later")
-        .selectExpr(
-            *SCOPE,
-            "day + later AS day",
-            "double(IF(later = 0, spend, 0)) AS spend",
-            "double(IF(later = 0, leads, 0)) AS y",
-            "coalesce(worth, 0) AS lead_worth",
-        )
-        .selectExpr(
-            "*",
-            f"pmod(weekofyear(day), {HELD_OUT_WEEK}) = 0 AS is_held_out",
-            f"greatest(avg(spend) OVER ({_PER_PLATFORM}), 0) AS daily_spend",
-        )
-    )
-
-
-def _with_carried_spend(days: DataFrame) -> DataFrame:
-    """A row per day and ``decay``, with ``carried = decay * carried the day before + (1 - decay) * spend``.
-
-    The recurrence is unrolled by doubling: each step adds the sum of as many earlier days again, until
-    their weight is exactly 0 in floating point.
+    if not 0 < test_days < min_days:
+        raise ValueError("a market needs days to test on, and more days than these")
+
+    def fit(days: pd.DataFrame) -> pd.DataFrame:
+        days, rows = days.sort_values("day"), []
+        spend, gaps = days[list(PLATFORMS)].to_numpy().T, np.diff(days["day"], prepend=days["day"].iloc[0])
+        for target in TARGETS if len(days) >= min_days else ():
+            outcome, seen, unseen = days[target].to_numpy(), slice(-test_days), slice(-test_days, None)
+            response = fit_response(spend[:, seen], gaps[seen], outcome[seen])
+            predicted = response.base + response.gain(stocks(spend, gaps, response.carry))
+            errors = [np.abs(outcome - guess)[unseen].mean() for guess in (predicted, outcome[seen].mean())]
+            budget = spend[:, seen].sum(axis=0).mean()
+            measures = [response.base, *np.column_stack(response[1:]).flat, *errors, budget, best_share(response, budget)]
+            rows.append([*(days[key].iloc[0] for key in MARKET), target, *measures])
+        return pd.DataFrame(rows, columns=[*MARKET, "target", *_MEASURES])
+
+    sums = {name: f"double(greatest(sum({name}_spend), 0))" for name in PLATFORMS}
+    sums |= {name: f"double(coalesce(sum({name}), 0))" for name in TARGETS}
+    calendar = books.where(filled(*MARKET, "day")).groupBy(*MARKET, *named(day="unix_date(day)")).agg(*named(**sums))
+    columns = schemas.pick(schemas.MARKET_DAYS.columns, *MARKET) | {"target": schemas.TEXT}
+    return calendar.groupBy(*MARKET).applyInPandas(shipped(fit), schemas.ddl(columns | dict.fromkeys(_MEASURES, "DOUBLE")))
+
+
+def stocks(spend: np.ndarray, gaps: np.ndarray, carries: np.ndarray) -> np.ndarray:
+    """A row of daily stocks per carry. ``gaps`` counts the days since each listed day's predecessor.
+
+    The recurrence is unrolled by doubling: each step adds what is left of as many earlier days again.
     """
-    days = days.selectExpr("*", f"explode(CAST(array{DECAYS} AS ARRAY<DOUBLE>)) AS decay")
-    days, reach = days.selectExpr("*", "(1 - decay) * spend AS carried"), 1
-    while max(DECAYS) ** reach > 0:
-        earlier = f"lag(carried, {reach}, 0) OVER ({_PER_PLATFORM}, decay ORDER BY day)"
-        days = days.selectExpr("* EXCEPT (carried)", f"carried + pow(decay, {reach}) * {earlier} AS carried")
+    kept = carries[:, None] ** gaps
+    stock, reach = spend + np.zeros_like(kept), 1
+    while reach < len(gaps):
+        stock[:, reach:] += kept[:, reach:] * stock[:, :-reach]
+        kept[:, reach:] = kept[:, reach:] * kept[:, :-reach]
         reach *= 2
-    return days
-
-
-def _best_fit(days: DataFrame, spend: str, multiples: Sequence[float]) -> DataFrame:
-    """Per platform, the best non-negative line for any ``decay`` of its days and any half-way multiple of ``spend``."""
-
-    def means(condition: str) -> str:
-        products = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
-        return struct(*(f"avg(IF({condition}, {product}, NULL)) AS {name}" for name, product in products.items()))
-
-    def error(on: str, baseline: str = "baseline_leads", ceiling: str = "lead_ceiling") -> str:
-        """The mean of (y - baseline - ceiling * x) squared, multiplied out."""
-        squares = f"{on}.yy + pow({baseline}, 2) + pow({ceiling}, 2) * {on}.xx"
-        return f"({squares} - 2 * ({baseline} * {on}.y + {ceiling} * {on}.xy - {baseline} * {ceiling} * {on}.x))"
-
-    is_unseen = "(is_trial AND is_held_out)"
-    slope = "(seen.xy - seen.x * seen.y) / IF(seen.xx - seen.x * seen.x > 1e-9, seen.xx - seen.x * seen.x, NULL)"
-    # The best non-negative line is the least-squares one, or else goes through the origin, or is flat.
-    lines = f"""array(
-        struct(seen.y - {slope} * seen.x AS baseline_leads, {slope} AS lead_ceiling),
-        struct(0 AS baseline_leads, try_divide(seen.xy, seen.xx) AS lead_ceiling),
-        struct(coalesce(seen.y, 0) AS baseline_leads, 0 AS lead_ceiling))"""
-    fits = (
-        days.selectExpr(
-            "*", f"explode(array({', '.join(f'{multiple} * {spend}' for multiple in multiples)})) AS half_spend"
-        )
-        .selectExpr("*", f"{_saturated('carried')} AS x")
-        .groupBy(*_FIT, "daily_spend", "lead_worth", "decay", "half_spend")
-        .agg(*named(days="datediff(max(day), min(day)) + 1", seen=means(f"NOT {is_unseen}"), unseen=means(is_unseen)))
-        .selectExpr("*", f"inline({lines})")
-        .where("baseline_leads >= 0 AND lead_ceiling >= 0")
-        .selectExpr(
-            "* EXCEPT (seen, unseen)",
-            f"round({error('seen')}, 9) AS error",
-            f"1 - {ratio(error('unseen'), error('unseen', 'seen.y', '0'))} AS r_squared",
-        )
-    )
-    return least_rows(fits, _FIT, ["error", "lead_ceiling > 0", "decay", "half_spend"], fits.columns)
-
-
-def _best_split(fits: DataFrame, max_shift_percent: int) -> DataFrame:
-    """Add each platform's ``proposed_spend``.
-
-    Budget moves in steps of one percent. The steps that platforms could give up are pooled and handed
-    out again by the revenue, then the leads, that each adds. As returns diminish, that is the optimum.
+    return stock
+
+
+def fit_response(spend: np.ndarray, gaps: np.ndarray, outcome: np.ndarray) -> Response:
+    """Least squares in which, since larger outcomes vary more, a day weighs less the more the pass before predicts."""
+    steps = np.stack(np.meshgrid(*[np.linspace(-1, 1, _GRID_POINTS)] * 2), axis=-1).reshape(-1, 2)
+    centres, reach, weights = [(_LOWEST + _HIGHEST) / 2] * 2, (_HIGHEST - _LOWEST) / 2, np.ones(len(outcome))
+    for _ in range(_PASSES):
+        grids = [np.clip(centre + reach * steps, _LOWEST, _HIGHEST) for centre in centres]
+        halves = [np.exp(grid[:, 1]) * (own.mean() or 1) / (1 - grid[:, 0]) for own, grid in zip(spend, grids)]
+        held = [stocks(own, gaps, grid[:, 0]) for own, grid in zip(spend, grids)]
+        curves = [stock / (stock + half[:, None]) for stock, half in zip(held, halves)]
+        best, ceilings = _best_pair(*curves, outcome, weights / weights.sum())
+
+        gain = ceilings @ [curve[index] for curve, index in zip(curves, best)]
+        base = np.average(outcome - gain, weights=weights)
+        centres, reach = [grid[index] for grid, index in zip(grids, best)], reach * _SHRINKAGE
+        weights = 1 / np.maximum(base + gain, np.abs(outcome).mean() / 4 or 1) ** 2
+    carries = np.array(centres)[:, 0]
+    return Response(base, carries, np.array([half[index] for half, index in zip(halves, best)]), ceilings)
+
+
+def _best_pair(one: np.ndarray, other: np.ndarray, outcome: np.ndarray, weights: np.ndarray) -> tuple[tuple, np.ndarray]:
+    """Which curve of each platform explains most with ceilings that are not negative, and these ceilings.
+
+    The best such ceilings are the unconstrained ones, or else leave one of the two platforms out.
     """
-    start = "daily_spend + step * unit"
-    gain = f"{_leads_from(f'{start} + unit')} - {_leads_from(start)}"
-    order = "is_possible DESC, lead_worth * gain DESC, gain DESC, step, platform"
-    steps = (
-        fits.selectExpr("*", "sum(daily_spend) OVER (PARTITION BY project_name) / 100 AS unit")
-        .selectExpr("*", f"explode(sequence(-{max_shift_percent}, {max_shift_percent})) AS step")
-        .selectExpr("*", f"{start} >= 0 AND step < {max_shift_percent} AS is_possible", f"{gain} AS gain")
-        .selectExpr(
-            "*",
-            f"row_number() OVER (PARTITION BY project_name ORDER BY {order}) AS place",
-            "count_if(is_possible AND step < 0) OVER (PARTITION BY project_name) AS pool",
-        )
-    )
-    moved = "count_if(place <= pool) - count_if(is_possible AND step < 0)"
-    return steps.groupBy(*fits.columns, "unit").agg(*named(proposed_spend=f"daily_spend + unit * ({moved})"))
+    one, other, outcome = ((each - (each @ weights)[..., None]) * np.sqrt(weights) for each in (one, other, outcome))
+    # The small addition leaves a platform without spend, whose curve is flat, at a ceiling of 0.
+    aa, bb, ab = (one**2).sum(axis=1)[:, None] + 1e-12, (other**2).sum(axis=1) + 1e-12, one @ other.T
+    ay, by = (one @ outcome)[:, None], other @ outcome
+    together = np.array([ay * bb - by * ab, by * aa - ay * ab]) / np.maximum(aa * bb - ab**2, 1e-9 * aa * bb)
+    alone = [np.broadcast_arrays(ay / aa, 0 * ab), np.broadcast_arrays(0 * ab, by / bb)]
+    first, second = np.maximum([together, *alone], 0).swapaxes(0, 1)
+    explained = 2 * (first * ay + second * by - first * second * ab) - first**2 * aa - second**2 * bb
+    best = np.unravel_index(explained.argmax(), explained.shape)
+    return best[1:], np.array([first[best], second[best]])
+
+
+def best_share(response: Response, budget: float) -> float:
+    """The first platform's share, to a thousandth. Of shares that gain the same, the nearest to a half."""
+    shares = np.linspace(0, 1, 1001)
+    shares = shares[np.argsort(np.abs(shares - 0.5), kind="stable")]
+    lasting_stocks = budget * np.array([shares, 1 - shares]) / (1 - response.carry[:, None])
+    return shares[response.gain(lasting_stocks).argmax()]

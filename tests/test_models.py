@@ -9,7 +9,7 @@ import pytest
 
 from leadloom import plain_sql
 from leadloom.models.ads import account_spend_forecast, ad_click_model, ad_segments
-from leadloom.models.marketing_mix import _with_carried_spend, fit_marketing_mix, marketing_mix_model
+from leadloom.models.funnel_mix import _with_carried_spend, fit_marketing_mix, funnel_mix_model
 from leadloom.models.outcomes import deal_win_model, lead_conversion_model
 from leadloom.models.stage_chances import absorption_chances, stage_win_probability
 from tests.awkward_data import awkward_tables
@@ -218,7 +218,7 @@ def test_the_mix_model_recovers_a_planted_response_and_moves_budget_towards_it(s
 
 
 def test_no_proposal_changes_the_budget_or_expects_less_revenue(spark, awkward_dir):
-    mix = marketing_mix_model(spark, awkward_dir).toArrow().to_pandas()
+    mix = funnel_mix_model(spark, awkward_dir).toArrow().to_pandas()
     totals = mix.groupby("project_name").sum(numeric_only=True)
     assert len(mix) == 4 and mix.drop(columns="held_out_r_squared").notna().all(axis=None)
     assert np.allclose(totals.proposed_spend, totals.daily_spend)
