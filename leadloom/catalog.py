@@ -49,10 +49,11 @@ def open_store(spark: SparkSession, output: str, database: str = DEFAULT_DATABAS
     if not re.fullmatch(r"[a-z][a-z0-9_]*", database):
         raise ValueError(f"a database's name holds only small letters, digits and '_', not {database!r}")
     store = Store(spark, output)
+    home = literal(_home(store))
     for name in (database, f"{database}_files"):
         if spark.catalog.databaseExists(name) and not _serves(store, name):
             raise ValueError(f"the database {name} is in use for something else than {output}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} COMMENT {literal(_home(store))} LOCATION {literal(_home(store))}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} COMMENT {home} LOCATION {home}")
     shown = store.show(lambda shown: shown._replace(databases=sorted({*shown.databases, database})))
     names = _point_views(store, shown, database)
     spark.catalog.setCurrentDatabase(database)
@@ -85,7 +86,8 @@ def _point_views(store: Store, shown: Shown, database: str) -> list[str]:
             needed.add(table)
             if table not in existing:
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {database}_files.{table} {source.definition}")
-            cells = (f"try_cast({source.cells.get(each, 'NULL')} AS {kind}) AS `{each}`" for each, kind in columns.items())
+            values = dict.fromkeys(columns, "NULL") | source.cells
+            cells = (f"try_cast({values[column]} AS {kind}) AS `{column}`" for column, kind in columns.items())
             selects.append(f"SELECT {', '.join(cells)} FROM {database}_files.{table} WHERE {source.condition}")
         verb = "ALTER" if spark.catalog.tableExists(f"{database}.{name}") else "CREATE"
         query = " UNION ALL ".join(selects) or f"SELECT {null_columns(columns)} WHERE false"

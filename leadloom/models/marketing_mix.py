@@ -75,7 +75,8 @@ def fit_markets(books: DataFrame, test_days: int = 28, min_days: int = 56) -> Da
             predicted = response.base + response.gain(stocks(spend, gaps, response.carry))
             errors = [np.abs(outcome - guess)[unseen].mean() for guess in (predicted, outcome[seen].mean())]
             budget = spend[:, seen].sum(axis=0).mean()
-            measures = [response.base, *np.column_stack(response[1:]).flat, *errors, budget, best_share(response, budget)]
+            parameters = [response.base, *np.column_stack(response[1:]).flat]
+            measures = [*parameters, *errors, budget, best_share(response, budget)]
             rows.append([*(days[key].iloc[0] for key in MARKET), target, *measures])
         return pd.DataFrame(rows, columns=[*MARKET, "target", *_MEASURES])
 
@@ -83,7 +84,8 @@ def fit_markets(books: DataFrame, test_days: int = 28, min_days: int = 56) -> Da
     sums |= {name: f"double(coalesce(sum({name}), 0))" for name in TARGETS}
     calendar = books.where(filled(*MARKET, "day")).groupBy(*MARKET, *named(day="unix_date(day)")).agg(*named(**sums))
     columns = schemas.pick(schemas.MARKET_DAYS.columns, *MARKET) | {"target": schemas.TEXT}
-    return calendar.groupBy(*MARKET).applyInPandas(shipped(fit), schemas.ddl(columns | dict.fromkeys(_MEASURES, "DOUBLE")))
+    columns |= dict.fromkeys(_MEASURES, "DOUBLE")
+    return calendar.groupBy(*MARKET).applyInPandas(shipped(fit), schemas.ddl(columns))
 
 
 def stocks(spend: np.ndarray, gaps: np.ndarray, carries: np.ndarray) -> np.ndarray:
@@ -119,7 +121,7 @@ def fit_response(spend: np.ndarray, gaps: np.ndarray, outcome: np.ndarray) -> Re
     return Response(base, carries, np.array([half[index] for half, index in zip(halves, best)]), ceilings)
 
 
-def _best_pair(one: np.ndarray, other: np.ndarray, outcome: np.ndarray, weights: np.ndarray) -> tuple[tuple, np.ndarray]:
+def _best_pair(one: np.ndarray, other: np.ndarray, outcome: np.ndarray, weights: np.ndarray) -> tuple:
     """Which curve of each platform explains most with ceilings that are not negative, and these ceilings.
 
     The best such ceilings are the unconstrained ones, or else leave one of the two platforms out.

@@ -5,21 +5,23 @@ when a load commits, and finding it takes no scan.
 """
 
 from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from leadloom.feeds import SOCIAL
 from leadloom.functions.sql import literal, named
-from leadloom.operators.groups import by_group, running_sum
+from leadloom.operators.groups import Groups, by_group, running_sum
 from leadloom.operators.joins import broadcast_if_small
 from leadloom.schemas import AD_ACCOUNT
-from leadloom.session import checkpoint, concurrently
+from leadloom.session import checkpoint
 from leadloom.settings import AD_BACKFILL_START
 
 SOCIAL_SLICE_DAYS = 7
 
 # Page ids that agree but for so many low bits form a stretch.
 _STRETCH_BITS = 16
+_FEW_STRETCHES = 16
 
 
 def crm_marks(projects: DataFrame, changes: DataFrame) -> DataFrame:
@@ -69,29 +71,45 @@ def ad_slices(marks: DataFrame, today: date) -> DataFrame:
     )
 
 
-def in_load_order(
-    records: DataFrame,
-    stored: DataFrame,
-    page: str = "page_id",
-    place: str = "position",
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Give new records an ``ingest_seq`` above all ``stored`` ones that rises with their page and place on it.
+class LoadOrder:
+    """The order of some new records by their page and their place on it.
 
-    The sequence may have gaps, so within a stretch of page ids it is arithmetic on the two. Only the
-    stretches are sorted, and laid end to end. Where ``records`` are costly to compute, give cached ones that
-    include them as ``sized_by``.
+    The sequence may have gaps, so within a stretch of page ids it is arithmetic on the two. Only the stretches are
+    sorted, and laid end to end: as a constant in the plan if they are few, and else as a table.
     """
-    stretch = f"shiftright({page}, {_STRETCH_BITS})"
-    extents = (records if sized_by is None else sized_by).groupBy(*named(_stretch=stretch)).agg(
-        *named(_all="true", _pages=f"max({page}) - min({page}) + 1", _last=f"max({page})", _stride=f"max({place}) + 1")
-    )
-    stretches, (top,) = concurrently(
-        records.sparkSession, lambda: checkpoint(extents), stored.selectExpr("coalesce(max(ingest_seq), 0)").first
-    )
-    laid_out = by_group(
-        stretches, ["_all"], lambda rows, groups: groups.scan(rows, ["_stretch"], _end=running_sum("_pages * _stride"))
-    )
-    sequence = f"{top + 1} + _end - (_last - {page} + 1) * _stride + {place} AS ingest_seq"
-    placed = records.selectExpr("*", f"{stretch} AS _stretch")
-    return placed.join(broadcast_if_small(laid_out, stretches), "_stretch").selectExpr(*records.columns, sequence)
+
+    def __init__(self, records: DataFrame, page: str = "page_id", place: str = "position"):
+        self._page, self._place, self._stretch = page, place, f"shiftright({page}, {_STRETCH_BITS})"
+        size = f"(max({page}) - min({page}) + 1) * (max({place}) + 1)"
+        self._stretches = records.groupBy(*named(_stretch=self._stretch)).agg(
+            *named(_size=size, _last=f"max({page})", _stride=f"max({place}) + 1")
+        )
+        self._first = self._stretches.dropna().take(_FEW_STRETCHES + 1)
+
+    def after(self, stored: DataFrame, records: DataFrame) -> DataFrame:
+        """Give the records, or some of them, a rising ``ingest_seq`` above all ``stored`` ones."""
+        (top,) = stored.selectExpr("coalesce(max(ingest_seq), 0)").first()
+        sequence = f"{top + 1}L + _end - (_last - {self._page} + 1) * _stride + {self._place} AS ingest_seq"
+        return self._with_stretch(records).selectExpr(*records.columns, sequence)
+
+    def _with_stretch(self, records: DataFrame) -> DataFrame:
+        if len(self._first) <= _FEW_STRETCHES:
+            stretches = sorted(map(tuple, self._first)) or [(0, 0, 0, 0)]
+            ends = accumulate(size for _, size, _, _ in stretches)
+            entries = (
+                f"{key}L, array({end}L, {last}L, {stride}L)" for (key, _, last, stride), end in zip(stretches, ends)
+            )
+            found = records.selectExpr("*", f"map({', '.join(entries)})[{self._stretch}] AS _own")
+            return found.selectExpr("*", "_own[0] AS _end", "_own[1] AS _last", "_own[2] AS _stride")
+
+        def lay_out(rows: DataFrame, groups: Groups) -> DataFrame:
+            return groups.scan(rows, ["_stretch"], _end=running_sum("_size"))
+
+        stretches = checkpoint(self._stretches.selectExpr("*", "true AS _all"))
+        laid_out = broadcast_if_small(by_group(stretches, ["_all"], lay_out), stretches)
+        return records.selectExpr("*", f"{self._stretch} AS _stretch").join(laid_out, "_stretch")
+
+
+def in_load_order(records: DataFrame, stored: DataFrame, page: str = "page_id", place: str = "position") -> DataFrame:
+    """Give new records an ``ingest_seq`` above all ``stored`` ones that rises with their page and place on it."""
+    return LoadOrder(records, page, place).after(stored, records)

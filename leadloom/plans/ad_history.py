@@ -15,7 +15,7 @@ from leadloom.feeds import Platform
 from leadloom.functions.sql import literal, named
 from leadloom.operators import ad_history, landings
 from leadloom.operators.groups import Groups, running_sum
-from leadloom.operators.incremental import ad_marks, in_load_order
+from leadloom.operators.incremental import LoadOrder, ad_marks, in_load_order
 from leadloom.operators.joins import broadcast_if_small, join_on_equal
 from leadloom.operators.star import SCOPE
 from leadloom.run import Run
@@ -65,7 +65,7 @@ def refresh_history(
 
     with cached(ad_records(pages, platform, context=landings.CONTEXT)) as records:
         screen = partial(run.quarantine, registered_ad_pages(records, accounts) if day_by_day else records, label)
-        (ends, marks), _ = concurrently(run.spark, find_marks, screen)
+        (ends, marks), order, _ = concurrently(run.spark, find_marks, partial(LoadOrder, records), screen)
         if day_by_day:
             change, unsettled = landings.settled_change(records, marks, run.today)
             run.table(UNSETTLED_DAYS).append(run.stamped(unsettled), label)
@@ -73,9 +73,7 @@ def refresh_history(
             change = landings.regular_change(records, marks, run.today)
         else:
             change = landings.plain_change(records, marks, run.today)
-        change = ad_history.Change(
-            broadcast_with_registry(change.given_up, accounts), in_load_order(change.added, ends, sized_by=records)
-        )
+        change = ad_history.Change(broadcast_with_registry(change.given_up, accounts), order.after(ends, change.added))
 
         def refreshed(stored: DataFrame) -> DataFrame:
             own = stored if keep_stray_measures else _own_measures(stored, platform)

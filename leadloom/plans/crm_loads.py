@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom import feeds, schemas
 from leadloom.feeds import Feed
 from leadloom.functions import json
-from leadloom.functions.sql import filled, literal, named, one_of
-from leadloom.operators.incremental import crm_marks, in_load_order
+from leadloom.functions.sql import filled, literal, one_of
+from leadloom.operators.incremental import LoadOrder, crm_marks
 from leadloom.operators.joins import join_on_equal
 from leadloom.operators.tasks import TASK_KEY, never_closed
 from leadloom.plans.crm_tables import rebuild
 from leadloom.run import Run
 from leadloom.schemas import LONG, TEXT, TIME, TableSpec
-from leadloom.session import cached, concurrently
+from leadloom.session import cached, checkpoint, concurrently
 from leadloom.sinks.tables import Table
 from leadloom.sources.crm_records import columns, crm_records, task_change_records, unpivot_record
 from leadloom.sources.pages import Field, well_formed
@@ -72,9 +72,10 @@ def _load(run: Run, feed: Feed, table: Table, read: Step, shape: Step, quarantin
     """``read`` the feed's waiting pages, quarantine the bad records and append ``shape`` of the well-formed ones."""
     label = load_label(run, table.spec)
     if not table.holds(label) and (intake := run.pages(schemas.CRM_PAGES).waiting_for(table)).arrivals:
-        records = read(enabled_pages(intake.pages(), run.read(schemas.CRM_ACCOUNTS), feed))
-        with run.screened(records, label) if quarantines else cached(records):
-            table.append(shape(well_formed(records)), label, **intake.facts)
+        with cached(read(enabled_pages(intake.pages(), run.read(schemas.CRM_ACCOUNTS), feed))) as records:
+            screening = [partial(run.quarantine, records, label)] if quarantines else []
+            rows, *_ = concurrently(run.spark, partial(shape, well_formed(records)), *screening)
+            table.append(rows, label, **intake.facts)
     return table
 
 
@@ -85,11 +86,15 @@ def load_delta(run: Run, feed: Feed) -> Table:
     """
     accounts, table = run.read(schemas.CRM_ACCOUNTS), run.table(feed.table)
 
+    def find_marks() -> DataFrame:
+        marks = crm_marks(enabled_feeds(accounts, [feed]), _changes(table.summary(), feed))
+        return checkpoint(marks.select("project_id", "mark"))
+
     def shape(records: DataFrame) -> DataFrame:
-        staged = table.summary()
-        if "ingest_seq" in feed.table.columns:
-            records = in_load_order(records, staged)
-        marks = crm_marks(enabled_feeds(accounts, [feed]), _changes(staged, feed)).select("project_id", "mark")
+        ordering = [partial(LoadOrder, records)] if "ingest_seq" in feed.table.columns else []
+        marks, *orders = concurrently(run.spark, find_marks, *ordering)
+        for order in orders:
+            records = order.after(table.summary(), records)
         changed = records.join(broadcast_with_registry(marks, accounts), "project_id").where(
             f"{feed.change_time} BETWEEN mark AND {literal(run.cutoff)}"
         )

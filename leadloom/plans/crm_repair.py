@@ -13,7 +13,7 @@ from leadloom import feeds, schemas
 from leadloom.feeds import Feed
 from leadloom.functions.sql import literal, named, one_of
 from leadloom.operators.chains import REQUEST, walk_chains
-from leadloom.operators.incremental import in_load_order
+from leadloom.operators.incremental import LoadOrder
 from leadloom.operators.joins import join_on_equal
 from leadloom.operators.ranges import touching
 from leadloom.operators.versions import least_rows
@@ -89,7 +89,7 @@ def _stage_missing(run: Run, feed: Feed, staging: Table, calls: DataFrame, gaps:
             found = scratch_table(least_rows(in_gaps, columns, list(RECORD_PLACE), RECORD_PLACE))
         missing = join_on_equal(found, _staged_around(staging, found, feed.change_time), columns, "left_anti")
         if "ingest_seq" in feed.table.columns:
-            missing = in_load_order(missing, staging.summary(), sized_by=found)
+            missing = LoadOrder(found).after(staging.summary(), missing)
         staging.append(run.stamped(missing), label)
     return staging.written_by(label).selectExpr(
         f"{literal(feed.name)} AS feed",

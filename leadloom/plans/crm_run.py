@@ -212,11 +212,11 @@ def _updated(run: Run, tables: Mapping[str, Exported], how: Loading) -> dict[str
 def _described(run: Run, path: str, tables: Mapping[str, Exported]) -> DataFrame:
     def exported(name: str) -> DataFrame:
         table = tables[name]
-        file = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file"
+        file = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file"
         return read_export(run.spark, path, name, table.columns, [file]).selectExpr(
             "coalesce(project_id, '') AS project_id",
             f"{literal(name)} AS table_name",
-            "file",
+            "_file AS file",
             f"{table.staging is None} AS is_loaded",
             f"CAST({table.id_column if table.id_column in table.columns else 'NULL'} AS STRING) AS id",
             f"CAST({table.change_time or 'NULL'} AS {TIME}) AS change_time",

@@ -126,7 +126,7 @@ def _accounted(runs: Mapping[int, Run]) -> DataFrame:
     log = last.store.folder(RETENTION_LOG)
     freed_in = {path: numbers.get(note.label) for note in log.commits() for path in log.facts(note)["freed"]}
     paths = {(table, number): _written(run, table).path for number, run in runs.items() for table in _REBUILT}
-    fates = (f"{literal(f'{table} {number}')}, int({literal(freed_in.get(path))})" for (table, number), path in paths.items())
+    fates = (f"'{table} {number}', int({literal(freed_in.get(path))})" for (table, number), path in paths.items())
 
     published = last.stored(PUBLISHED_ROWS).written_by(*numbers).selectExpr("*", "0L AS rows_left")
     still_there = (version for version, path in paths.items() if Location(last.spark, path).exists())

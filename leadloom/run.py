@@ -165,8 +165,8 @@ class Run:
 
     def ad_history_ends(self, platform: Platform | None = None) -> DataFrame:
         """Rows among which each account has its last ``date`` and last ``ingest_seq``, from the summaries."""
-        spec = schemas.AD_HISTORY
-        return self._of_ad_history(lambda each: self.summary(each).select(*spec.summary_by, *spec.extremes_of), platform)
+        columns = *schemas.AD_HISTORY.summary_by, *schemas.AD_HISTORY.extremes_of
+        return self._of_ad_history(lambda spec: self.summary(spec).select(*columns), platform)
 
     def publish(self, spec: TableSpec, rows: DataFrame, order_by: str | None = None) -> DataFrame:
         """Replace a table with ``rows`` and return it as stored."""
@@ -198,7 +198,8 @@ class Run:
     def _of_ad_history(self, read: Callable[[TableSpec], DataFrame], platform: Platform | None) -> DataFrame:
         refreshed = [each for each in ([platform] if platform else PLATFORMS) if self._is_written(each.history)]
         if platform:
-            return read(platform.history if refreshed else schemas.AD_HISTORY).where(one_of("platform", [platform.name]))
+            rows = read(platform.history if refreshed else schemas.AD_HISTORY)
+            return rows.where(f"platform = {literal(platform.name)}")
         others = read(schemas.AD_HISTORY).where("NOT " + one_of("platform", (each.name for each in refreshed)))
         return reduce(DataFrame.unionByName, (read(each.history) for each in refreshed), others)
 

@@ -9,7 +9,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import named, one_of
-from leadloom.schemas import FILE, INT, TableSpec
+from leadloom.schemas import FILE, INT, LONG, TEXT, Schema, TableSpec, pick
 from leadloom.session import checkpoint, stored_bytes
 from leadloom.sinks.files import read_parquet, write_parquet
 from leadloom.sinks.folders import APPEND, PATCH, REPLACE, Commit, Location, OutputFolder, summary_path
@@ -18,17 +18,27 @@ from leadloom.sources.inputs import Input, no_rows
 
 def stored_spec(folder: OutputFolder) -> TableSpec | None:
     """How the newest write declared its table, if the folder is one."""
-    declared = folder.last_facts().get("table")
-    return declared and TableSpec(**{key: tuple(each) if type(each) is list else each for key, each in declared.items()})
+    declared = folder.last_facts().get("table", {})
+    fields = {name: tuple(value) if isinstance(value, list) else value for name, value in declared.items()}
+    return TableSpec(**fields) if fields else None
 
 
-def summarise(rows: DataFrame, spec: TableSpec, *more_keys: str) -> DataFrame:
-    """Per ``summary_by`` of a table, its ``row_count``, and each of its ``extremes_of`` at its greatest and least."""
-    extremes = {name: f"max({name})" for name in spec.extremes_of}
-    extremes |= {f"least_{name}": f"min({name})" for name in spec.extremes_of}
-    if FILE in spec.summary_by:
-        rows = rows.selectExpr("*", f"substring_index(_metadata.file_path, '/commit=', -1) AS {FILE}")
-    return rows.groupBy(*more_keys, *spec.summary_by).agg(*named(row_count="count(*)", **extremes))
+def summarise(rows: DataFrame, spec: TableSpec, *more_keys: str, beside: DataFrame | None = None) -> DataFrame:
+    """Per ``summary_by`` of a table, its ``row_count``, and each of its ``extremes_of`` at its greatest and least.
+
+    ``beside`` is the summary of further rows, which are counted in.
+    """
+    keys, greatest, least = [*more_keys, *spec.summary_by], spec.extremes_of, _least_of(spec)
+    sources = {FILE: f"substring_index(_metadata.file_path, '/commit=', -1) AS {FILE}"}
+    single = rows.selectExpr(*(sources.get(key, key) for key in keys), "1L", *greatest, *greatest)
+    single = single.toDF(*keys, "row_count", *greatest, *least)
+    extremes = {name: f"max({name})" for name in greatest} | {name: f"min({name})" for name in least}
+    together = single if beside is None else single.unionByName(beside)
+    return together.groupBy(*keys).agg(*named(row_count="sum(row_count)", **extremes))
+
+
+def _least_of(spec: TableSpec) -> Schema:
+    return {f"least_{name}": spec.columns[name] for name in spec.extremes_of}
 
 
 class Table:
@@ -81,9 +91,9 @@ class Table:
         """
         state = self.state()
         if self.folder.last_facts().get("summarises") == [*state, *self.spec.extremes_of]:
-            columns = self.spec.columns | dict.fromkeys(self._parts, INT) | {FILE: "STRING"}
-            schema = {name: columns[name] for name in (*self._parts, *self.spec.summary_by)} | {"row_count": "BIGINT"}
-            schema |= {prefix + name: columns[name] for prefix in ("", "least_") for name in self.spec.extremes_of}
+            spec = self.spec
+            columns = spec.columns | dict.fromkeys(self._parts, INT) | {FILE: TEXT, "row_count": LONG}
+            schema = pick(columns, *self._parts, *spec.summary_by, "row_count", *spec.extremes_of) | _least_of(spec)
             return read_parquet(self.spark, summary_path(self.folder.commits()[-1].path), schema)
         if not self._scanned or self._scanned[0] != state:
             rows = self._with_parts(self.folder.current_paths())
@@ -124,7 +134,8 @@ class Table:
         return read_parquet(self.spark, self.folder.path, columns, self.spec.partition_by, folders)
 
     def _declared(self, rows: DataFrame, *more: str) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()), *more)
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
+        return rows.selectExpr(*casts, *more)
 
     def _write_files(self, rows: DataFrame, path: str, order_by: str | None = None) -> None:
         write_parquet(self._declared(rows), path, self.spec.partition_by, order_by)
@@ -138,15 +149,10 @@ class Table:
             earlier = self.summary().where(stays) if mode != REPLACE and (count or inherited) else None
             yield path
             if self.spec.summary_by:
-                summary = summarise(self._with_parts([path]), self.spec, *self._parts)
-                write_parquet(summary if earlier is None else self._merged(earlier, summary), summary_path(path))
+                summary = summarise(self._with_parts([path]), self.spec, *self._parts, beside=earlier)
+                write_parquet(summary, summary_path(path))
                 facts["summarises"] = [count + 1, inherited if mode == APPEND else None, *self.spec.extremes_of]
 
-    def _merged(self, one: DataFrame, other: DataFrame) -> DataFrame:
-        merged = {"row_count": "sum(row_count)"} | {name: f"max({name})" for name in self.spec.extremes_of}
-        merged |= {f"least_{name}": f"min(least_{name})" for name in self.spec.extremes_of}
-        return one.unionByName(other).groupBy(*self._parts, *self.spec.summary_by).agg(*named(**merged))
-
 
 class PatchedTable(Table):
     """A table of numbered parts, each in a folder of its own, so that a change to some leaves the others alone."""

@@ -93,8 +93,8 @@ def fetch_pages(
 ) -> DataFrame:
     """One row of ``columns`` per attempt, with ids from ``first_id``. Each task calls ``connect`` once.
 
-    A failed call's ``call_outcome`` is ``retry``, or else ``refused`` or ``exhausted``, which end its request. On a good
-    page it is ``more``, ``end``, or ``broken`` where ``next`` leads nowhere, and ``call_records`` counts the records.
+    A failed call's ``call_outcome`` is ``retry``, or else ``refused`` or ``exhausted``, which end its request. A good
+    page's is ``more``, ``end``, or ``broken`` where ``next`` leads nowhere, and ``call_records`` counts its records.
     """
     tasks = shuffle_partitions(requests.sparkSession)
     schema = StructType.fromDDL(ddl(columns))
@@ -162,7 +162,7 @@ def _send(client: Client, request: dict, place: int | str | None) -> Response:
 
 
 def _good_content(response: Response, record_path: str) -> tuple[dict, int] | tuple[None, None]:
-    """The parsed body and its number of records, if it has a place for them. NaN is no JSON, and fails as an integer."""
+    """The parsed body and its number of records, if it is a good page. NaN is no JSON, and fails as an integer."""
     if response.status != HTTP_OK:
         return None, None
     try:

@@ -42,7 +42,7 @@ def ids(result) -> list[int]:
     return [each for (each,) in rows_of(result, "bigint(id)")]
 
 
-def test_an_idle_run_parses_and_writes_nothing_and_a_new_file_is_taken_once(spark, inputs, daily, tmp_path, monkeypatch):
+def test_an_idle_run_parses_nothing_and_a_new_file_is_taken_once(spark, inputs, daily, tmp_path, monkeypatch):
     tables = ["fact_deals", "deals_custom_fields", "dim_status"]
     land(inputs, "crm_pages", [changed(1), page(2, None, status=503), page(3, {"result": [{"ID": "x"}]})])
     land(inputs, "dictionary_pages", [page(1, {"result": [{"ID": 1}, 7]}, "dim_status")])

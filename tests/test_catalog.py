@@ -23,7 +23,8 @@ def deliver(inputs: Path, day: int) -> None:
 
 def test_names_show_the_newest_finished_run_to_a_session_that_does_nothing(spark, tmp_path, monkeypatch):
     def seen() -> list:
-        days = {"fact_deals": "date_modify", "fact_deals_tmp": "date_modify", "ad_history": "date", "fact_marketing": "date"}
+        days = dict.fromkeys(["fact_deals", "fact_deals_tmp"], "date_modify")
+        days |= dict.fromkeys(["ad_history", "fact_marketing"], "date")
         return [[day for (day,) in rows_of(analyst.sql(f"SELECT day({days[name]}) FROM {name}"))] for name in days]
 
     inputs, store, analyst = tmp_path / "inputs", tmp_path / "the store", spark.newSession()

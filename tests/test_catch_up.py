@@ -42,7 +42,8 @@ def caught_up(data_dir, scratch) -> tuple[set, set]:
     due = f"""
         SELECT * REPLACE (slice_start::DATE AS slice_start, slice_end::DATE AS slice_end)
         FROM (SELECT *, feed AS platform FROM fetch_requests)
-        SEMI JOIN ({plain_sql.statement("registered_ad_accounts")}) USING (project_name, platform, account_id, source_id)"""
+        SEMI JOIN ({plain_sql.statement("registered_ad_accounts")})
+        USING (project_name, platform, account_id, source_id)"""
     recorded = recordings(given)
     calls = numbered([call for request in dictionaries(given, due) for call in replayed(request, recorded)[0]])
     good = given.sql(f"SELECT request_id FROM ({plain_sql.statement('opened_ad_pages')}) WHERE is_good").fetchall()

@@ -25,9 +25,11 @@ def repaired(data_dir, scratch) -> tuple[list, list]:
     """The appended records and the requests that fail again, by joining every request and record to every gap."""
     given = duck(data_dir)
     given.execute(f"""
-        CREATE TABLE gaps AS SELECT project_id, feed, min(slice_start) AS gap_start, max(slice_end) AS gap_end, load_start
+        CREATE TABLE gaps AS
+        SELECT project_id, feed, min(slice_start) AS gap_start, max(slice_end) AS gap_end, load_start
         FROM crm_pages JOIN ({plain_sql.statement("enabled_feeds")}) USING (project_id, feed)
-        ANTI JOIN (FROM ({plain_sql.statement("chain_pages")}) WHERE outcome = 'end') USING (project_id, feed, request_id)
+        ANTI JOIN (FROM ({plain_sql.statement("chain_pages")}) WHERE outcome = 'end')
+             USING (project_id, feed, request_id)
         WHERE feed IN {tuple(STATEMENTS)} GROUP BY project_id, feed, request_id, load_start""")
     due = """
         SELECT DISTINCT fetch_requests.* FROM fetch_requests JOIN gaps USING (project_id, feed)
@@ -49,7 +51,7 @@ def repaired(data_dir, scratch) -> tuple[list, list]:
     return appended, [(calls[0]["request_id"],) for calls, has_ended in fetched if not has_ended]
 
 
-def test_a_stopped_repair_appends_what_a_plain_replay_finds_and_a_second_nothing(spark, data_root, tmp_path, monkeypatch):
+def test_a_stopped_repair_equals_a_plain_one_and_a_second_adds_nothing(spark, data_root, tmp_path, monkeypatch):
     data_dir, store = data_root / "sf0.01", tmp_path / "store"
     appended, failed = repaired(data_dir, tmp_path / "fetched")
     with monkeypatch.context() as patch, pytest.raises(Stopped):

@@ -25,7 +25,8 @@ def predicted(parameters: list[float], spend: list[tuple]) -> np.ndarray:
 def books(market_id: int, spend: np.ndarray) -> list[dict]:
     return [
         {"project_name": "One", "market_id": market_id, "day": date(2022, 1, 1) + timedelta(day), "leads": 3}
-        | {"social_spend": Decimal(int(social)), "search_spend": Decimal(int(search)), "revenue": round(Decimal(revenue), 6)}
+        | {"social_spend": Decimal(int(social)), "search_spend": Decimal(int(search))}
+        | {"revenue": round(Decimal(revenue), 6)}
         for day, ((social, search), revenue) in enumerate(zip(spend, predicted(PLANTED, spend)))
     ]
 
@@ -34,7 +35,7 @@ def test_a_planted_response_is_recovered_across_gaps_and_test_days_teach_nothing
     spend = np.random.default_rng(1).integers(0, 200, (150, 2)) * (np.arange(150) % 10 > 1)[:, None]
     listed = [row for row, paid in zip(books(1, spend), spend.any(axis=1)) if paid]
     other_ending = [row | {"market_id": 2} | ({"revenue": Decimal(0)} if row in listed[-28:] else {}) for row in listed]
-    search_only = [row | {"social_spend": Decimal(-5) if n % 2 else None} for n, row in enumerate(books(3, spend * [0, 1]))]
+    search_only = [row | {"social_spend": -5 if row["day"].day % 2 else None} for row in books(3, spend * [0, 1])]
     rows = [*listed, *other_ending, *search_only, *books(4, spend * 0), *books(5, spend[:55]) * 2]
     fits = fit_markets(frame(spark, schemas.MARKET_DAYS.columns, rows)).toPandas().set_index(["market_id", "target"])
 

@@ -32,7 +32,8 @@ def test_a_fetch_in_several_batches_makes_the_calls_of_a_plain_replay(spark, sam
     due = f"""
         FROM fetch_requests SEMI JOIN ({plain_sql.statement("crm_worklist")}) USING (project_id, feed)
         UNION ALL
-        FROM fetch_requests SEMI JOIN (SELECT *, platform AS feed FROM ({plain_sql.statement("registered_ad_accounts")}))
+        FROM fetch_requests
+        SEMI JOIN (SELECT *, platform AS feed FROM ({plain_sql.statement("registered_ad_accounts")}))
         USING (project_name, feed, account_id, source_id)"""
     calls = [call for request in dictionaries(connection, due) for call in replayed(request, recorded)[0]]
     fetched = remote_page_fetch(spark, data_dir, policy=replace(UNPACED, requests_per_task=15))

@@ -160,12 +160,12 @@ def test_ad_slices(spark):
     assert rows_of(slices, "platform", "day(slice_start)", "day(slice_end)") == expected
 
 
-@pytest.mark.parametrize("pages", [(3, 4, 9), (-(2**63), 0, 2**63 - 1)])
+@pytest.mark.parametrize("pages", [(3, 4, 9), (-(2**63), 0, 2**63 - 1), range(0, 2_000_000, 50_000)])
 def test_new_rows_are_numbered_above_old_ones_in_page_and_position_order(spark, pages):
     records = frame(spark, schemas.RECORD_PLACE, [(page_id, position) for position in (49, 0, 1) for page_id in pages])
     numbered = in_load_order(records, frame(spark, schemas.LOAD_ORDER, [(70,), (5,)]))
     sequence = [70, *(number for *_, number in rows_of(numbered))]
-    assert sequence == sorted(set(sequence)) and len(sequence) == 10
+    assert sequence == sorted(set(sequence)) and len(sequence) == 3 * len(pages) + 1
 
 
 def test_the_first_name_wins_and_an_ad_under_a_second_account_gets_a_key_only_on_request(spark):

@@ -83,7 +83,8 @@ def test_an_upsert_reads_only_its_buckets_and_rewrites_only_those_that_change(sp
 
     table = Run(spark, inputs, store).stored(CURRENT_DEALS)
     (changed,), (stale,) = (table.parts_of(table.read().where(f"id = {each}")) for each in (0, 5000))
-    spoilt = spoil(*(each for each in store.glob("current_deals/*/bucket=*") if int(each.name[7:]) not in (changed, stale)))
+    touched = {f"bucket={changed}", f"bucket={stale}"}
+    spoilt = spoil(*(each for each in store.glob("current_deals/*/bucket=*") if each.name not in touched))
     land(inputs, "crm_pages", [deal(1, 0, 7), deal(2, 1, 7), deal(3, 5000, 1)])
     merged = deals_upsert(spark, inputs, output=store, run_time=datetime(2023, 6, 8))
     assert changed != stale

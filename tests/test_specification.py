@@ -20,7 +20,8 @@ CONTACTS = {
     "load_mode": "delta",
     "change_field": "updated",
     "key": ["code"],
-    "columns": {"code": "string", "job": "string", "born": "date", "credit": "decimal(6, 2)", "updated": "timestamp_ntz"},
+    "columns": {"code": "string", "job": "string", "born": "date"}
+    | {"credit": "decimal(6, 2)", "updated": "timestamp_ntz"},
     "read_from": {"job": "POSITION"},
 }
 
