@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import literal, named
-from leadloom.operators.groups import numbered
+from leadloom.operators.groups import Groups, by_group, previous, running_sum
 from leadloom.operators.joins import broadcast_if_small, join_on_equal
 from leadloom.session import scratch_table
 
@@ -59,6 +59,9 @@ class ChatTemplate:
 
 DEFAULT_TEMPLATE = ChatTemplate()
 
+# Where a conversation is cut into parts, so many bytes of a text count as one more turn.
+_BYTES_PER_TURN = 16 << 10
+
 
 def format_chats(
     turns: DataFrame,
@@ -68,45 +71,57 @@ def format_chats(
 ) -> DataFrame:
     """Format ``conv_id, turn, role, text`` rows as ``conv_id, part, n_parts, n_turns, n_messages, text, loss_spans``.
 
-    ``loss_spans`` hold the ``start`` and ``length``, in code points from 0, of each text of the
-    ``trained_role``. A conversation is cut after every ``turns_per_part`` rows, however they are numbered, so one
-    that holds much of the table is formatted by many tasks. Its parts, in order, make up the whole, and each
-    opens a new message.
+    ``loss_spans`` hold the ``start`` and ``length`` of each text of the ``trained_role``, in code points from 0, and
+    the same in UTF-8 as ``byte_start`` and ``byte_length``. A conversation is cut after every ``turns_per_part`` rows,
+    however they are numbered, or sooner if they are very long, so that one that holds much of the table is formatted
+    by many tasks. Its parts, in order, make up exactly the text that it would have uncut. A part's ``open_role`` is
+    that of the message that the part before it leaves open, and ``n_messages`` counts those that it opens itself.
 
-    A null role or text is empty, and a null ``conv_id`` names one conversation. Turns without a number
-    come last. Within a part, ties go by role and then text. Repeated rows all stay, and no rows give no chats.
+    A null role or text is empty, and a null ``conv_id`` names one conversation. Turns without a number come last, and
+    ties go by role, then by the start of the text and then by its hash. Repeated rows all stay, no rows give no chats,
+    and other columns are ignored.
     """
-    escaped = f"struct({template.escaped('each.role')} AS role, {template.escaped('each.text')} AS text)"
+    escaped = f"struct({template.escaped('each.rank.role')} AS role, {template.escaped('each.text')} AS text)"
+    in_order = f"transform(sort_array(collect_list(struct(rank, text))), each -> {escaped})"
     by_part = _in_parts(turns, turns_per_part).groupBy("conv_id", "part", "n_parts")
-    in_order = "sort_array(collect_list(struct(is_unnumbered, turn, role, text)))"
-    parts = by_part.agg(*named(turns=f"transform({in_order}, each -> {escaped})"))
+    parts = by_part.agg(*named(turns=in_order, open_role=template.escaped("max(open_role)")))
     return parts.selectExpr("*", f"{_merged('turns')} AS messages").selectExpr(
         "conv_id",
         "part",
         "n_parts",
         "CAST(size(turns) AS BIGINT) AS n_turns",
-        "CAST(size(messages) AS BIGINT) AS n_messages",
+        "size(messages) - bigint(messages[0].role <=> open_role) AS n_messages",
         f"{_rendered('messages', template)} AS text",
         f"{_loss_spans('turns', template, trained_role)} AS loss_spans",
+        "open_role",
     )
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Give each turn its ``part`` of ``n_parts``. Only the conversations that need several are sorted for that.
+    """Give each turn its ``part`` of ``n_parts``, and a part's first turn the ``open_role`` of the turn before.
 
-    A sort samples its keys, so a text stands in them as its start and its hash. Equal rows are told apart by
-    the partition that they come from, which lets the sort spread any number of them.
+    Only the conversations that need several parts are sorted for that. A sort samples its keys, so a text stands in
+    them as its start and its hash. Equal rows are told apart by where they were read, which lets the sort spread any
+    number of them.
     """
-    filled = turns.selectExpr(
-        "conv_id", "turn IS NULL AS is_unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+    filled = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text").selectExpr(
+        "conv_id",
+        "struct(turn IS NULL, turn, role, left(text, 32), xxhash64(text)) AS rank",
+        "text",
+        f"least(1 + octet_length(text) DIV {_BYTES_PER_TURN}, {turns_per_part}) AS weight",
     )
-    sizes = filled.groupBy("conv_id").agg(*named(n_parts=f"ceil(count(*) / {turns_per_part})"))
+    sizes = filled.groupBy("conv_id").agg(*named(n_parts=f"ceil(sum(weight) / {turns_per_part})"))
     long = broadcast_if_small(scratch_table(sizes.where("n_parts > 1")))
-    whole = join_on_equal(filled, long, ["conv_id"], "left_anti").selectExpr("*", "1L AS n_parts", "0L AS part")
+    whole = join_on_equal(filled, long, ["conv_id"], "left_anti")
 
-    rank = "struct(is_unnumbered, turn, role, left(text, 100), xxhash64(text), spark_partition_id()) AS rank"
-    placed = numbered(join_on_equal(filled, long, ["conv_id"]).selectExpr("*", rank), ["conv_id"], ["rank"], "place")
-    return whole.union(placed.selectExpr(*filled.columns, "n_parts", f"(place - 1) DIV {turns_per_part}"))
+    def cut(rows: DataFrame, conversations: Groups) -> DataFrame:
+        placed = conversations.scan(rows, ["rank", "origin"], place=running_sum("weight"), before=previous("rank.role"))
+        part, part_before = (f"({place} - 1) DIV {turns_per_part}" for place in ("place", "place - weight"))
+        return placed.selectExpr(*filled.columns, "n_parts", part, f"IF({part} > {part_before}, before, NULL)")
+
+    rest = join_on_equal(filled, long, ["conv_id"]).selectExpr("*", "monotonically_increasing_id() AS origin")
+    uncut = whole.selectExpr("*", "1L AS n_parts", "0L AS part", "string(NULL) AS open_role")
+    return uncut.union(by_group(scratch_table(rest), ["conv_id"], cut))
 
 
 def _merged(turns: str) -> str:
@@ -124,26 +139,33 @@ def _merged(turns: str) -> str:
         )"""
 
 
-def _rendered(messages: str, template: ChatTemplate) -> str:
+def _lead_in(before: str, role: str, template: ChatTemplate) -> str:
+    """The markers between a turn of the role ``before``, which is null at the start, and one of ``role``."""
     start, message, next_turn, end = map(literal, template.controls[:4])
-    one = f"concat({start}, each.role, {message}, array_join(each.texts, {next_turn}), {end})"
-    return f"array_join(transform({messages}, each -> {one}), '')"
+    return f"IF({before} = {role}, {next_turn}, concat(IF({before} IS NULL, '', {end}), {start}, {role}, {message}))"
+
+
+def _rendered(messages: str, template: ChatTemplate) -> str:
+    one = f"{_lead_in('before', 'each.role', template)} || array_join(each.texts, {literal(template.next_turn)})"
+    roles_before = f"slice(array_prepend({messages}.role, open_role), 1, size({messages}))"
+    texts = f"zip_with({messages}, {roles_before}, (each, before) -> {one})"
+    return f"array_join({texts}, '') || IF(part = n_parts - 1, {literal(template.end)}, '')"
 
 
 def _loss_spans(turns: str, template: ChatTemplate, trained_role: str) -> str:
     """Walk the turns, adding up the lengths of their texts and of the markers before each."""
-    header = f"length(turn.role) + {len(template.start) + len(template.message)}"
-    start = f"""
-        seen.length + CASE WHEN seen.role IS NULL THEN {header}
-                           WHEN seen.role = turn.role THEN {len(template.next_turn)}
-                           ELSE {len(template.end)} + {header} END"""
-    span = f"named_struct('start', {start}, 'length', length(turn.text))"
+    markers = _lead_in("seen.role", "turn.role", template)
+    start, byte_start = f"seen.chars + length({markers})", f"seen.bytes + octet_length({markers})"
+    span = f"""named_struct('start', {start}, 'length', length(turn.text),
+                            'byte_start', {byte_start}, 'byte_length', octet_length(turn.text))"""
     spans = f"IF(turn.role = {template.escaped(literal(trained_role))}, array_append(seen.spans, {span}), seen.spans)"
-    state = "STRUCT<role: STRING, length: INT, spans: ARRAY<STRUCT<start: INT, length: INT>>>"
+    state = """STRUCT<role: STRING, chars: INT, bytes: INT,
+                      spans: ARRAY<STRUCT<start: INT, length: INT, byte_start: INT, byte_length: INT>>>"""
     return f"""
         aggregate(
-            {turns}, CAST(struct(NULL, 0, array()) AS {state}),
-            (seen, turn) -> named_struct('role', turn.role, 'length', {start} + length(turn.text), 'spans', {spans}),
+            {turns}, CAST(struct(open_role, 0, 0, array()) AS {state}),
+            (seen, turn) -> named_struct('role', turn.role, 'chars', {start} + length(turn.text),
+                                         'bytes', {byte_start} + octet_length(turn.text), 'spans', {spans}),
             seen -> seen.spans
         )"""
 
@@ -151,18 +173,22 @@ def _loss_spans(turns: str, template: ChatTemplate, trained_role: str) -> str:
 def read_chats(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Parse formatted ``text`` into its ``turns`` of role and text, and cut out the ``loss_text`` under its spans.
 
-    Returns ``conv_id, part, n_parts, turns, loss_text, formatted_chars``, with all escaping undone.
+    Returns ``conv_id, part, n_parts, turns, loss_text, formatted_chars``, with all escaping undone. A part that goes on
+    from another is read behind an empty turn of its ``open_role``. Spans are cut by bytes, which needs no scan.
     """
     _, message, next_turn, end = (literal(re.escape(marker)) for marker in template.controls[:4])
-    messages = f"filter(split(text, {end}), each -> each != '')"
+    reopened = f"concat_ws('', concat({literal(template.start)}, open_role, {literal(template.message)}), text)"
+    messages = f"filter(split({reopened}, {end}), each -> each != '')"
     opened = f"transform({messages}, each -> split(substring(each, {len(template.start) + 1}), {message}))"
     turn = f"struct({template.unescaped('each[0]')} AS role, {template.unescaped('body')} AS text)"
-    masked = template.unescaped("substring(text, span.start + 1, span.length)")
+    turns = f"flatten(transform({opened}, each -> transform(split(each[1], {next_turn}), body -> {turn})))"
+    masked = template.unescaped("string(substring(bytes, span.byte_start + 1, span.byte_length))")
+    spans = f"transform(loss_spans, span -> {masked})"
     return chats.selectExpr(
         "conv_id",
         "part",
         "n_parts",
-        f"flatten(transform({opened}, each -> transform(split(each[1], {next_turn}), body -> {turn}))) AS turns",
-        f"array_join(transform(loss_spans, span -> {masked}), '') AS loss_text",
+        f"filter({turns}, (each, place) -> place > 0 OR open_role IS NULL) AS turns",
+        f"transform(array(binary(text)), bytes -> array_join({spans}, ''))[0] AS loss_text",
         "CAST(length(text) AS BIGINT) AS formatted_chars",
     )

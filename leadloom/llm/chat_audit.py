@@ -1,65 +1,30 @@
-"""Audit formatted conversations by digests of what can be read back from them."""
+"""Audit formatted conversations by digests of what can be read back from them, with Spark expressions alone."""
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from leadloom.functions.sql import named
 from leadloom.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, read_chats
-from leadloom.session import shipped
-
-_BATCH_ROWS = 10_000
 
 
 def chat_digests(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Return ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars`` per conversation.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` all text under
-    the loss mask. A conversation of one part is hashed where it lies. SHA-256 is sequential, so the parts of a longer
-    one pass through one task in order. They are hashed as they come and never joined, so its length does not
-    bear on memory. A null id is one conversation.
+    the loss mask. A null id is one conversation. SHA-256 cannot be put together from pieces, so a conversation's parts
+    are joined for it, and a conversation beyond the 2 GB of a string can be formatted but not digested. One that has a
+    single part is not shuffled for that.
     """
-    transcript = r"array_join(transform(turns, each -> concat(each.role, '\n', each.text, '\n')), '')"
-    parts = read_chats(chats, template).selectExpr(
-        "conv_id",
-        "part",
-        "n_parts",
-        "bigint(size(turns)) AS n_turns",
-        f"binary({transcript}) AS transcript",
-        "bigint(length(loss_text)) AS loss_chars",
-        "binary(loss_text) AS loss_text",
-        "formatted_chars",
-    )
-    whole = parts.where("n_parts = 1").selectExpr(
+    transcript = r"array_join(transform(turns, each -> concat(each.role, '\n', each.text, '\n')), '') AS transcript"
+    parts = read_chats(chats, template).selectExpr("* EXCEPT (turns)", "bigint(size(turns)) AS n_turns", transcript)
+    whole = {name: f"sum({name})" for name in ("n_turns", "formatted_chars")}
+    for name in ("transcript", "loss_text"):
+        whole[name] = f"array_join(sort_array(collect_list(struct(part, {name}))).{name}, '')"
+    joined = parts.where("n_parts > 1").groupBy("conv_id").agg(*named(**whole))
+    return joined.union(parts.where("n_parts = 1").select(*joined.columns)).selectExpr(
         "conv_id",
         "n_turns",
         "sha2(transcript, 256) AS turns_sha256",
-        "loss_chars",
+        "bigint(length(loss_text)) AS loss_chars",
         "sha2(loss_text, 256) AS loss_sha256",
         "formatted_chars",
     )
-    arrow_schema = to_arrow_schema(whole.schema)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (part for batch in batches for part in batch.to_pylist())
-        digests = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
-        while done := list(islice(digests, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(done, arrow_schema)
-
-    together = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return whole.union(together.mapInArrow(shipped(digest), whole.schema))
-
-
-def _digest(conv_id: object, parts: Iterable[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
-    for part in parts:
-        turns.update(part["transcript"])
-        loss.update(part["loss_text"])
-        for name in totals:
-            totals[name] += part[name]
-    return totals | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}

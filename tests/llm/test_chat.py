@@ -2,6 +2,8 @@
 
 import random
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
@@ -65,6 +67,37 @@ def test_a_long_conversation_is_formatted_in_parts_that_make_up_the_whole(spark)
     assert rows_of(chat_digests(parts)) == rows_of(chat_digests(format_chats(turns)))
 
 
+def plainly_formatted(turns: list[tuple]) -> tuple[str, list[tuple]]:
+    text, spans = "", []
+    for role, adjacent in groupby(turns, itemgetter(2)):
+        text += f"<|start|>{role}<|message|>"
+        for place, (*_, said) in enumerate(adjacent):
+            text, said = text + "<|continue|>" * (place > 0), said.replace("</s>", "<\\/s>")
+            spans += [(len(text), len(said))] * (role == "assistant")
+            text += said
+        text += "<|end|>"
+    return text, spans
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 7, 1000])
+def test_text_and_spans_equal_a_plain_formatter_for_any_part_size(splitting_spark, turns_per_part):
+    rng = random.Random(2)
+    texts = ["", "é😀", "</s> ok", "long " * 10_000]
+    turns = [(1, turn, rng.choice(["user", "assistant", ""]), rng.choice(texts)) for turn in range(60)]
+    chats = format_chats(table(splitting_spark, TURNS, turns), turns_per_part=turns_per_part)
+    text, spans, messages = "", [], 0
+    for chat in chats.orderBy("part").collect():
+        spans += [(len(text) + span.start, span.length) for span in chat.loss_spans]
+        text, messages = text + chat.text, messages + chat.n_messages
+        assert chat.text.count("long " * 10_000) <= turns_per_part // 4 + 1
+    assert (text, spans) == plainly_formatted(turns)
+    assert messages == text.count("<|start|>")
+    digests = chat_digests(chats)
+    transcript = "".join(f"{role}\n{said}\n" for *_, role, said in turns)
+    assert rows_of(digests, "turns_sha256", "formatted_chars") == [(sha256(transcript.encode()).hexdigest(), len(text))]
+    assert not any(word in plan_of(digests) for word in ("Python", "MapInArrow"))
+
+
 def test_repeated_and_missing_turn_numbers_do_not_overfill_a_part(splitting_spark):
     turns = [(1, 5, "assistant", "again")] * 45 + [(1, None, "user", f"{number:02}") for number in range(50)]
     parts = format_chats(table(splitting_spark, TURNS, turns[::-1] + [(2, 0, "user", "hi")]), turns_per_part=10)
