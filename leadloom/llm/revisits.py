@@ -38,6 +38,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Of responses at the same time, the greatest ``record_id`` counts. Records that agree in id, type, URL and
     date are copies and count once. Payloads are shuffled once, and a URL may have any number of captures.
+    Rows of nulls are passed over, no records give no rows, and other columns are ignored.
     """
     stored = scratch_table(
         records.selectExpr(

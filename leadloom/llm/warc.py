@@ -3,7 +3,6 @@
 Headers are arrays of ``name`` and ``value`` in their order, with lower-case names, since names may repeat.
 """
 
-import gzip
 import io
 import re
 import zlib
@@ -17,6 +16,7 @@ from leadloom.functions.sql import literal
 from leadloom.session import shipped
 
 _BATCH_BYTES = 16 << 20
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,9})\s*$", re.IGNORECASE | re.MULTILINE)
 
 
@@ -28,18 +28,21 @@ def header(headers: str, name: str) -> str:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The raw ``record`` and the ``file`` of every record in plain or gzipped WARC files.
 
-    A gzip stream cannot be split, so a task holds one file as stored, which by custom is at most 1 GB. A
-    damaged file gives its records up to the damage.
+    A gzip stream cannot be split, so a task holds one file as stored, which by custom is at most 1 GB. A gzip
+    member that is corrupt or cut off gives one row with a null record, whose ``damage`` says where and why, and
+    reading goes on at the next member. An empty file gives no rows.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for records in _in_batches(_records(content.as_py())):
-                    yield pa.record_batch({"file": [file] * len(records), "record": records})
+                for found in _in_batches(_file_records(content.as_py())):
+                    records, damage = zip(*found)
+                    columns = [[file] * len(found), pa.array(records, pa.binary()), pa.array(damage, pa.string())]
+                    yield pa.record_batch(columns, ["file", "record", "damage"])
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(shipped(split), "file STRING, record BINARY")
+    return files.mapInArrow(shipped(split), "file STRING, record BINARY, damage STRING")
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -88,28 +91,65 @@ def _opened(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _records(content: bytes) -> Iterator[bytes]:
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for first in stream:
-            if first.startswith(b"WARC/"):
-                lines = [first]
-                while lines[-1].strip():
-                    lines.append(stream.readline())
-                head = b"".join(lines)
-                length = _CONTENT_LENGTH.search(head)
-                yield head + stream.read(int(length[1]) if length else 0)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        return
+class _Member(io.RawIOBase):
+    """What one gzip member unpacks to. When that has all been read, its checksum holds and ``end`` is its end."""
+
+    def __init__(self, content: bytes, start: int):
+        self._content, self.end = content, start
+        self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+    def readable(self) -> bool:
+        return True
 
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and not self._inflater.eof:
+            packed = self._content[self.end : self.end + len(buffer)]
+            data = self._inflater.decompress(packed, len(buffer))
+            self.end += len(packed) - len(self._inflater.unused_data or self._inflater.unconsumed_tail)
+            if not packed and not data:
+                raise EOFError("the file ends inside the member")
+        buffer[: len(data)] = data
+        return len(data)
 
-def _in_batches(records: Iterator[bytes]) -> Iterator[list[bytes]]:
+
+def _file_records(content: bytes) -> Iterator[tuple[bytes | None, str | None]]:
+    """Each record, or else the damage that stands in its place. A member's last record waits for its checksum."""
+    if content.lstrip(b"\r\n").startswith(b"WARC/") or _GZIP_MAGIC not in content:
+        yield from ((record, None) for record in _records(io.BytesIO(content)))
+        return
+    start, is_lost = 0, False
+    while 0 <= start < len(content):
+        member, last = _Member(content, start), []
+        try:
+            for record in _records(io.BufferedReader(member)):
+                yield from last
+                last = [(record, None)]
+        except (EOFError, zlib.error) as error:
+            if not is_lost:
+                yield None, f"gzip member at byte {start}: {error}"
+            start, is_lost = content.find(_GZIP_MAGIC, start + 1), True
+        else:
+            yield from last
+            start, is_lost = member.end, False
+
+
+def _records(stream: BinaryIO) -> Iterator[bytes]:
+    for first in stream:
+        if first.startswith(b"WARC/"):
+            lines = [first]
+            while lines[-1].strip():
+                lines.append(stream.readline())
+            head = b"".join(lines)
+            length = _CONTENT_LENGTH.search(head)
+            yield head + stream.read(int(length[1]) if length else 0)
+
+
+def _in_batches(found: Iterator[tuple]) -> Iterator[list[tuple]]:
     held, size = [], 0
-    for record in records:
-        held.append(record)
-        size += len(record)
+    for record, damage in found:
+        held.append((record, damage))
+        size += len(record or damage)
         if size >= _BATCH_BYTES:
             yield held
             held, size = [], 0

@@ -4,6 +4,8 @@ import gzip
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from leadloom.llm import urls
 from leadloom.llm.revisits import resolve_revisits
 from leadloom.llm.warc import parse_records, read_warc
@@ -117,4 +119,22 @@ def test_plain_gzipped_and_damaged_files_are_read(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(records[:2]))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:4])))
     (tmp_path / "c.warc.gz").write_bytes(b"".join(map(gzip.compress, records[4:]))[:-60])
-    assert rows_of(parse_records(read_warc(spark, str(tmp_path))), "payload") == [(b"r%d" % n,) for n in range(5)]
+    read = read_warc(spark, str(tmp_path))
+    assert rows_of(parse_records(read.where("damage IS NULL")), "payload") == [(b"r%d" % n,) for n in range(5)]
+    assert rows_of(read.where("damage LIKE '%ends inside%'"), "right(file, 9)") == [("c.warc.gz",)]
+
+
+@pytest.mark.parametrize("member, place", [(3, 60), (3, -6), (0, 0)], ids=["data", "checksum", "magic"])
+def test_a_flipped_byte_costs_one_record_and_the_other_revisits_resolve(spark, tmp_path, member, place):
+    noise = f"X-Noise: {random.Random(1).randbytes(20_000).hex()}"
+    records = [response(f"r{page}", f"http://a.test/{page}", 1, noise) for page in range(50)]
+    records += [revisit(f"v{page}", f"http://a.test/{page}", 2) for page in range(50)]
+    members = [bytearray(gzip.compress(each)) for each in records]
+    members[member][place] ^= 0xFF
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+
+    read = read_warc(spark, str(tmp_path))
+    ((damage,),) = rows_of(read.where("record IS NULL"), "damage")
+    assert read.count() == 100 and damage.startswith(f"gzip member at byte {sum(map(len, members[:member]))}:")
+    payloads = dict(rows_of(resolve_revisits(parse_records(read)), "record_id", "string(payload)"))
+    assert payloads == {f"v{page}": None if page == member else f"r{page}" for page in range(50)}
