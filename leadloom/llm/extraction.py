@@ -2,8 +2,11 @@
 
 Every word scores above 0 and every tag below, by how often its like stood inside the main text of labelled
 pages. One scan finds the stretch with the highest sum. See Pasternack and Roth, "Extracting article text
-from the web with maximum subsequence segmentation" (2009). What a page declares as furniture, such as an
-advert between two paragraphs, is taken out before the scan.
+from the web with maximum subsequence segmentation" (2009).
+
+Menus, headers, footers, sidebars and comments all go through the scan, which decides where the text begins and ends.
+Taken out before it are only what is never text to read (scripts, forms, hidden elements and declared adverts), and
+declared furniture between two paragraphs, which no contiguous stretch could leave out.
 """
 
 import math
@@ -15,20 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named
-from leadloom.llm.html_layout import CORE, FURNITURE, REST, TITLE, Layout
+from leadloom.llm.html_layout import CORE, FURNITURE, INERT, LINK_LIST, REST, TITLE, Layout
 from leadloom.llm.html_tokens import BLOCKS, Page, Token
 from leadloom.session import shipped
 
-# A token's region, whether it is a "tag", "word" or "link" text, and the name of its tag or block.
-Feature = tuple[str, str, str]
+# A token's region, whether it is a "tag", "word" or "link" text, its hint, and the name of its tag or block.
+# Each comes from a fixed list, so there are at most some tens of thousands of features.
+Feature = tuple[str, str, str, str]
 # How many tokens with each feature stood inside the main text, and how many there were.
 Counts = Mapping[Feature, tuple[int, int]]
 
 # The chance that a token of each region is main text, before any page is seen, and how many tokens that is worth.
-_PRIOR = {CORE: 0.99, TITLE: 0.95, REST: 0.05}
+_PRIOR = {CORE: 0.99, TITLE: 0.95, REST: 0.05, FURNITURE: 0.001}
 _PRIOR_TOKENS = 20
+# What is left of that chance under a suspect word, and in a list of links.
+_HINTED, _IN_LINK_LIST = 0.6, 0.3
+
+# A stretch must outweigh one word that is as likely inside as not, or else the page has no main text.
+_ONE_LIKELY_WORD = math.log(2)
 
-_MAX_FEATURES = 10_000
+_KNOWN_TAGS = BLOCKS | frozenset("a b br code em i img small span strong sub sup time u".split())
 _HTML = "make_valid_utf8(html) AS html"
 
 
@@ -36,7 +45,7 @@ class TokenWeights(dict):
     """The score of a tag or of one word, by feature.
 
     With ``p`` the chance of lying inside the main text, a word scores ``-log(1 - p)`` and a tag ``log(p)``.
-    A rare feature leans on all tokens of its kind in its region, and those lean on a prior.
+    A rare feature leans on all tokens of its region, kind and hint, and those lean on a prior.
     """
 
     def __init__(self, counts: Counts):
@@ -44,19 +53,19 @@ class TokenWeights(dict):
         self._counts = counts
 
     def __missing__(self, feature: Feature) -> float:
-        region, kind, _ = feature
-        alike = [counts for other, counts in self._counts.items() if other[:2] == (region, kind)]
-        chance = _PRIOR[region]
+        region, kind, hint, _ = feature
+        alike = [counts for other, counts in self._counts.items() if other[:3] == feature[:3]]
+        chance = _PRIOR[region] * {"": 1, LINK_LIST: _IN_LINK_LIST}.get(hint, _HINTED)
         for inside, total in (map(sum, zip((0, 0), *alike)), self._counts.get(feature, (0, 0))):
             chance = (inside + _PRIOR_TOKENS * chance) / (total + _PRIOR_TOKENS)
-        chance = min(max(chance, 0.01), 0.999)
+        chance = min(max(chance, 1e-9), 0.999)
         self[feature] = math.log(chance) if kind == "tag" else -math.log(1 - chance)
         return self[feature]
 
 
-def best_stretch(scores: Iterable[float]) -> slice:
-    """The contiguous stretch with the highest positive sum; of equal ones the first and shortest."""
-    best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
+def best_stretch(scores: Iterable[float], above: float = 0.0) -> slice:
+    """The contiguous stretch with the highest sum ``above`` a bound; of equal ones the first and shortest."""
+    best, best_sum, start, running = slice(0, 0), above, 0, 0.0
     for index, score in enumerate(scores):
         if running <= 0:
             start, running = index, 0.0
@@ -68,9 +77,9 @@ def best_stretch(scores: Iterable[float]) -> slice:
 
 def main_text(html: str | None, weights: TokenWeights) -> str:
     layout = Layout(Page(html or ""))
-    tokens = _without_furniture(layout)
+    tokens = _scanned_tokens(layout)
     scores = (weights[_feature(token, layout)] * _size(token) for token in tokens)
-    return "\n\n".join(text for text, _ in _blocks(tokens[best_stretch(scores)]))
+    return "\n\n".join(text for text, _ in _blocks(tokens[best_stretch(scores, _ONE_LIKELY_WORD)]))
 
 
 def extract_main_text(pages: DataFrame, counts: Counts) -> DataFrame:
@@ -78,6 +87,7 @@ def extract_main_text(pages: DataFrame, counts: Counts) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
     an empty line. A line break is white space. A page that is null or has no main text gives an empty text.
+    A page of any length is read whole, in linear time. No pages give no rows, and other columns are ignored.
     """
 
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -108,7 +118,7 @@ def count_features(labelled: DataFrame) -> Counts:
     """Learn the weights' counts from rows of ``html, main_text``.
 
     A page's main text reaches from the first to the last of its blocks that are paragraphs of ``main_text``.
-    Rows with a null in either column teach nothing. The 10,000 most frequent features are kept.
+    Rows with a null in either column teach nothing.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,51 +135,47 @@ def count_features(labelled: DataFrame) -> Counts:
     pages = labelled.selectExpr(_HTML, "main_text")
     counted = pages.mapInArrow(shipped(count), "feature ARRAY<STRING>, inside BIGINT, total BIGINT")
     summed = counted.groupBy("feature").agg(*named(inside="sum(inside)", total="sum(total)"))
-    frequent = summed.orderBy(["total", "feature"], ascending=False).take(_MAX_FEATURES)
-    return {tuple(row.feature): (row.inside, row.total) for row in frequent}
+    return {tuple(row["feature"]): (row["inside"], row["total"]) for row in summed.toArrow().to_pylist()}
 
 
 def _declared_text(html: str) -> str | None:
     layout = Layout(Page(html))
     if len(set(layout.articles) - {None}) != 1:
         return None
-    tokens = [token for token in _without_furniture(layout) if layout.articles[token.element.place]]
+    tokens = [token for token in _scanned_tokens(layout) if layout.articles[token.element.place]]
     return "\n\n".join(text for text, _ in _blocks(tokens))
 
 
 def _labelled_tokens(html: str, text: str) -> Iterator[tuple[Feature, int, bool]]:
-    """Each token's feature, size and label. Furniture shows what boilerplate is like where it is not declared."""
+    """Each token's feature, size and label."""
     layout = Layout(Page(html))
-    tokens = _without_furniture(layout)
+    tokens = _scanned_tokens(layout)
     paragraphs = {_tidied(paragraph) for paragraph in text.split("\n\n")}
     spans = [span for block, span in _blocks(tokens) if block in paragraphs]
     inside = range(spans[0].start - 1, spans[-1].stop + 1) if spans else range(0)
     for index, token in enumerate(tokens):
         yield _feature(token, layout), _size(token), index in inside
-    for token in layout.page.tokens:
-        if layout.regions[token.element.place] == FURNITURE:
-            yield (REST, *_feature(token, layout)[1:]), _size(token), False
 
 
-def _without_furniture(layout: Layout) -> list[Token]:
-    """The tokens to scan. Where a block of furniture stood, a tag of the block around it keeps the texts apart."""
-    regions, tokens = layout.regions, []
-    for token in layout.page.tokens:
-        element = token.element
-        if regions[element.place] != FURNITURE:
+def _scanned_tokens(layout: Layout) -> list[Token]:
+    """The tokens to scan. Where a block is taken out, a tag of the block around it keeps the texts apart."""
+    regions = [layout.regions[token.element.place] for token in layout.page.tokens]
+    prose = [index for index, token in enumerate(layout.page.tokens) if token.words and regions[index] in (TITLE, CORE)]
+    interior, tokens = range(prose[0], prose[-1]) if prose else range(0), []
+    for index, (token, region) in enumerate(zip(layout.page.tokens, regions)):
+        if region != INERT and not (region == FURNITURE and index in interior):
             tokens.append(token)
-        elif _ends_block(token) and regions[element.parent.place] != FURNITURE:
-            if tokens and not _ends_block(tokens[-1]):
-                tokens.append(Token(element.parent.block))
+        elif _ends_block(token) and tokens and not _ends_block(tokens[-1]):
+            tokens.append(Token(tokens[-1].element.block))
     return tokens
 
 
 def _feature(token: Token, layout: Layout) -> Feature:
     element = token.element
-    region = layout.regions[element.place]
+    region, hint = layout.regions[element.place], layout.hints[element.place]
     if token.text is None:
-        return region, "tag", element.name[:20]
-    return region, "link" if element.in_link else "word", element.block.name
+        return region, "tag", hint, element.name if element.name in _KNOWN_TAGS else "other"
+    return region, "link" if element.in_link else "word", hint, element.block.name
 
 
 def _size(token: Token) -> int:

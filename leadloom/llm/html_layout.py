@@ -5,17 +5,31 @@ from collections import Counter
 
 from leadloom.llm.html_tokens import BLOCKS, Element, Page
 
-# The regions of a page: declared furniture, the main heading, the container richest in prose, and all else.
-FURNITURE, TITLE, CORE, REST = "furniture", "title", "core", "rest"
+# The regions of a page: what is never text to read, declared furniture, the main heading, the container richest in
+# prose, and all else.
+INERT, FURNITURE, TITLE, CORE, REST = "inert", "furniture", "title", "core", "rest"
+
+# The hint of a block that is nearly all links. Any other hint is one of the words below.
+LINK_LIST = "links"
 
 # Tags, and words in a class, id or role, by which pages declare what is not their article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies dialog foot footer gdpr login masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_INERT_TAGS = frozenset("audio button canvas form object select svg video".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+_FURNITURE_WORDS = frozenset(
+    "alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr "
+    "login masthead menu menubar modal nav navbar navigation newsletter pager pagination popup promo share sharing "
+    "sidebar signup subscribe toolbar topbar widget".split()
+).union(_ADVERT_WORDS, _COMMENT_WORDS)
+# These mean furniture only when no other word in their name says more.
+_DOUBTFUL_WORDS = frozenset("alert foot notice recommended related responses search side social sponsor".split())
+_SUSPECT_WORDS = _FURNITURE_WORDS | _DOUBTFUL_WORDS
+# These only say where or how something is laid out.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons col column container content form icons inline inner item "
+    "items left links list main outer page panel post posts primary right secondary section site slot stories thread "
+    "tools top unit wrap wrapper".split()
 )
 _HEADER_WORDS = frozenset(["head", "header"])
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
@@ -26,12 +40,17 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset("blockquote dd dt figcaption li p pre".split())
 _CONTAINERS = frozenset("article body html main section".split())
 _TEXT_GROUPS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
 
 
 class Layout:
-    """``regions`` and ``articles`` hold, by an element's place, its region and the outermost article around it."""
+    """``regions``, ``hints`` and ``articles`` hold, by an element's place, its region, hint and outermost article.
+
+    A hint is a reason to suspect a block, or one around it, that is no declaration: a word such as the first in
+    "related-work", or ``LINK_LIST``. It is empty where there is none.
+    """
 
     def __init__(self, page: Page):
         self.page = page
@@ -48,42 +67,47 @@ class Layout:
                 totals[element.parent.place] += totals[element.place]
 
         self.articles: list[Element | None] = [None] * len(elements)
-        self.regions = [REST] * len(elements)
+        self.regions, self.hints = [REST] * len(elements), [""] * len(elements)
         in_content = [False] * len(elements)
         for element in elements[1:]:
             place, above = element.place, element.parent.place
             in_content[place] = in_content[above] or element.name in ("article", "main")
-            if self.regions[above] == FURNITURE or self._is_furniture(element, in_content[above]):
-                self.regions[place] = FURNITURE
-            else:
+            region, hint = self._judged(element, in_content[above])
+            self.regions[place] = min(region, self.regions[above], key=(INERT, FURNITURE, REST).index)
+            if self.regions[place] == REST:
+                self.hints[place] = self.hints[above] or hint
                 self.articles[place] = self.articles[above] or (element if element.name == "article" else None)
         self._mark_title_and_core()
 
-    def _is_furniture(self, element: Element, in_content: bool) -> bool:
+    def _judged(self, element: Element, in_content: bool) -> tuple[str, str]:
+        """The region that an element declares for itself, or ``REST``, and its hint."""
         name, place = element.name, element.place
         if name in ("html", "body"):
-            return False
-        hints, is_hidden = _declared(element) if element.attributes else (frozenset(), False)
+            return REST, ""
+        declared, mentioned, is_hidden = _described(element, in_content)
         if is_hidden:
-            return True
+            return INERT, ""
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar beside it.
         is_wrapper = self._landmarks[place] and 2 * self._words[place] > self._words[0]
-        if is_wrapper and name not in ("aside", "footer", "nav") and not hints & _COMMENT_WORDS:
-            return False
-        is_header = name == "header" or hints & _HEADER_WORDS
-        is_link_list = name in BLOCKS and name != "p" and self._links[place] > 1 and not self._landmarks[place]
-        return bool(
-            name in _FURNITURE_TAGS
-            or (hints & _FURNITURE_WORDS and element.block.name != "pre")
-            or (is_header and not in_content and not hints & _ARTICLE_WORDS)
-            or (is_link_list and 4 * self._link_words[place] > 3 * self._words[place])
-        )
+        if is_wrapper and name not in ("aside", "footer", "nav") and not declared & _COMMENT_WORDS:
+            return REST, ""
+        if name in _INERT_TAGS or (declared & _ADVERT_WORDS and element.block.name != "pre"):
+            return INERT, ""
+        if name not in BLOCKS and element.block.name in _PARAGRAPHS:
+            return REST, ""
+        is_header = name == "header" or mentioned & _HEADER_WORDS
+        if name in _FURNITURE_TAGS or declared or (is_header and not in_content and not mentioned & _ARTICLE_WORDS):
+            return FURNITURE, ""
+        is_link_list = self._links[place] > 2 and name in BLOCKS and name not in _PARAGRAPHS
+        hints = [LINK_LIST] * (is_link_list and 4 * self._link_words[place] > 3 * self._words[place])
+        hints += sorted(mentioned & _SUSPECT_WORDS)
+        return REST, hints[0] if hints and not self._landmarks[place] else ""
 
     def _mark_title_and_core(self) -> None:
         """Siblings of the same kind as the core belong to it too, as where an advert cuts a text in two."""
         prose: Counter[Element] = Counter()
         for token in self.page.tokens:
-            if token.words and self.regions[token.element.place] != FURNITURE:
+            if token.words and self.regions[token.element.place] == REST:
                 prose[token.element.block] += token.words * (not token.element.in_link)
         if not prose:
             return
@@ -91,9 +115,9 @@ class Layout:
         title = min(headings, key=lambda block: (not self.articles[block.place], not prose[block]), default=None)
         core = self._core(prose, title)
         repeats = core.name == "section" or (core.name != "article" and "class" in core.attributes)
-        kind = core.parent, core.name, core.attributes
+        kind, shared_hint = (core.parent, core.name, core.attributes), self.hints[core.place]
         for element in self.page.elements:
-            if self.regions[element.place] == FURNITURE:
+            if self.regions[element.place] != REST:
                 continue
             if element is core or (repeats and (element.parent, element.name, element.attributes) == kind):
                 self.regions[element.place] = CORE
@@ -101,18 +125,21 @@ class Layout:
                 self.regions[element.place] = TITLE
             elif element.parent:
                 self.regions[element.place] = self.regions[element.parent.place]
+            if self.regions[element.place] != REST and self.hints[element.place] == shared_hint:
+                self.hints[element.place] = ""
 
     def _core(self, prose: Counter[Element], title: Element | None) -> Element:
         """The container, or article, whose own paragraphs hold the most words outside links.
 
-        An article counts threefold, and so does the container that opens the text below the main heading.
+        An article counts threefold, and so does the container that opens the text below the main heading. Words
+        under a hint count a fifth.
         """
         containers = self._containers()
         credit: Counter[Element] = Counter()
         opening = title and self.articles[title.place]
         for block, words in prose.items():
             container = self.articles[block.place] or containers[block.place]
-            credit[container] += words
+            credit[container] += words / (5 if self.hints[block.place] else 1)
             if title and not opening and block.place > title.place and words >= 10:
                 opening = container
         return max(credit, key=lambda each: credit[each] * 3 ** ((each is opening) + (each.name == "article")))
@@ -131,15 +158,24 @@ class Layout:
         return containers
 
 
-def _declared(element: Element) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden.
+def _described(element: Element, in_content: bool) -> tuple[set[str], set[str], bool]:
+    """The words by which an element's class, id and role declare furniture, all their words, and whether it is hidden.
 
-    A heading's id, such as "related-work", is an anchor made of its own words and declares nothing.
+    A name says what it is by its last word that is not about layout: "reader-comments-list" is comments, and
+    "comments-open" is not. The id of a heading, or of a section of the content, is an anchor made of its own words.
     """
+    if not element.attributes:
+        return set(), set(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
-    if element.name in _HEADINGS:
-        values.pop("id", None)
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names))
+    is_anchored = element.name in _HEADINGS or (element.name == "section" and in_content)
+    declared, mentioned = set(), set()
+    for attribute in ("class", "id", "role"):
+        for name in _MODIFIER.sub("", values.get(attribute, "")).split():
+            words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+            mentioned.update(words)
+            telling = [word for word in words if word not in _LAYOUT_WORDS]
+            is_plain = set(telling) <= _SUSPECT_WORDS
+            meant = set(telling) if is_plain else set(telling[-1:]) & _FURNITURE_WORDS
+            declared |= meant & _COMMENT_WORDS if attribute == "id" and is_anchored else meant
     is_unstyled = bool(_HIDING_STYLE.search(values.get("style", "")))
-    return frozenset(map(str.lower, words)), is_unstyled or "hidden" in values or values.get("aria-hidden") == "true"
+    return declared, mentioned, is_unstyled or "hidden" in values or values.get("aria-hidden") == "true"

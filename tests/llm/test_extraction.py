@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadloom.llm import jobs
+from leadloom.llm import extraction, jobs
 from leadloom.llm.extraction import (
     TokenWeights,
     best_stretch,
@@ -69,6 +69,38 @@ def test_a_heading_stays_whose_anchor_sounds_like_furniture():
     assert main_text(html, TokenWeights({})) == f"{FIRST}\n\nRelated work\n\n{SECOND}"
 
 
+@pytest.mark.parametrize("ending", ["", f"<p>{SECOND}</p>"], ids=["last", "inside"])
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("<section id=related-work><h2>Earlier</h2><p>Others saw rain.</p></section>", "Earlier\n\nOthers saw rain."),
+        ("<section id=cookies><p>Bake them for ten minutes.</p></section>", "Bake them for ten minutes."),
+        ("<div class=side-by-side><p>It is wet.</p><p>It is dry.</p></div>", "It is wet.\n\nIt is dry."),
+        ("<p>We looked for <span class=search-term>rain</span> there.</p>", "We looked for rain there."),
+        ("<ul><li><a href=/a>Hill report</a> <a href=/b>Dale report</a></li></ul>", "Hill report Dale report"),
+    ],
+)
+def test_parts_of_an_article_stay_whose_names_only_sound_like_furniture(counts, markup, text, ending):
+    article = f"<article class='post comments-open'><p>{FIRST}</p>{markup}{ending}"
+    html = f"<nav>{MENU}</nav>{article}<div class=reader-comments-list><p>{CHATTER * 9}</div></article>"
+    assert main_text(html, TokenWeights(counts)) == "\n\n".join([FIRST, text, *[SECOND] * bool(ending)])
+
+
+def test_the_scan_and_its_weights_decide_on_the_sample_pages(spark, data_root, counts, monkeypatch):
+    pages = [html for (html,) in rows_of(jobs.read_table(spark, str(data_root / "sf0.01"), "pages"), "html")]
+    texts = [main_text(html, TokenWeights(counts)) for html in pages]
+    opposite = TokenWeights({feature: (total - inside, total) for feature, (inside, total) in counts.items()})
+    assert all(main_text(html, opposite) != text for html, text in zip(pages, texts))
+    monkeypatch.setattr(extraction, "best_stretch", lambda *_: slice(None))
+    assert all(main_text(html, TokenWeights(counts)) != text for html, text in zip(pages, texts))
+
+
+def test_any_number_of_invented_tags_share_one_feature(spark):
+    html = "<p>Text</p>" + "".join(f"<invented-{number}/>" for number in range(20_000))
+    counted = count_features(table(spark, "html STRING, main_text STRING", [(html, "Text")]))
+    assert {feature[-1] for feature in counted} == {"p", "other"}
+
+
 def test_words_score_above_zero_and_tags_below(counts):
     weights = TokenWeights(counts)
     assert all((weights[feature] < 0) == (feature[1] == "tag") for feature in counts)
