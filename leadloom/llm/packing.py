@@ -6,10 +6,12 @@ shard has the same mix of lengths, and each shard is packed by one task.
 
 import math
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
+from itertools import accumulate, pairwise
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +50,8 @@ def pack_documents(
     padding. ``vocabulary`` is a file on the submitting machine; see ``tokens.read_ranks``.
 
     Every row is packed, also one without an id, and a repeated row as often as it comes. Each ends with an
-    end-of-text token, which is all there is of a null or empty text. Invalid UTF-8 becomes U+FFFD.
+    end-of-text token, which is all there is of a null or empty text. Invalid UTF-8 becomes U+FFFD. Pieces of equal
+    length go by id. No rows give no sequences, and other columns are ignored.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("packing needs at least one length, and lengths and costs above 0")
@@ -75,27 +78,54 @@ def pack_documents(
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, list[int]]]:
     """Pack ``lengths``, longest first, and return each bin's capacity and the places of its items.
 
-    An item goes to the fullest bin of any size that has room for it. Failing that, it opens a bin of the
-    size that costs least per token among those that hold it. At the end every bin shrinks to the cheapest
-    size that holds its contents.
+    An item goes to the fullest bin of any size that has room for it. Failing that, it opens a bin of the size that
+    costs least for each token that it and the items still to come could put there. At the end every bin shrinks to
+    the cheapest size that holds its contents.
+
+    That forecast may promise the same small items to many bins. The items are therefore also packed once for each
+    size, opening that size wherever they fit it, and the cheapest wins. It never costs more than one size alone.
     """
-    by_unit_cost = sorted(costs, key=lambda size: (costs[size] / size, size))
-    by_cost = sorted(costs, key=lambda size: (costs[size], size))
+    order = sorted(range(len(lengths)), key=lambda item: -lengths[item])
+    falling = [lengths[item] for item in order]
+    ends = [0, *accumulate(falling)]
+
+    @cache
+    def cheapest_to_fill(place: int) -> int:
+        fitting = (size for size in sorted(costs) if size >= falling[place])
+        return min(fitting, key=lambda size: costs[size] / max(_greedy_fill(falling, ends, place, size), 1))
+
+    def packed(favourite: int) -> list[tuple[int, list[int]]]:
+        bins = _filled_bins(falling, lambda at: favourite if falling[at] <= favourite else cheapest_to_fill(at))
+        contents = (sum(falling[place] for place in places) for places in bins)
+        sizes = (min((size for size in sorted(costs) if size >= used), key=costs.get) for used in contents)
+        return [(size, [order[place] for place in places]) for size, places in zip(sizes, bins)]
+
+    return min(map(packed, [-1, *sorted(costs)]), key=lambda bins: sum(costs[size] for size, _ in bins))
+
+
+def _greedy_fill(falling: list[int], ends: list[int], place: int, size: int) -> int:
+    """The tokens that a bin gets by taking, from ``place`` on, every item that still fits. Runs are taken at once."""
+    room = size
+    while (place := bisect_left(falling, -room, place, key=neg)) < len(falling):
+        stop = bisect_right(ends, ends[place] + room) - 1
+        room, place = room - (ends[stop] - ends[place]), stop
+    return size - room
+
+
+def _filled_bins(falling: list[int], size_to_open: Callable[[int], int]) -> list[list[int]]:
     bins: list[list[int]] = []
     rooms: list[tuple[int, int]] = []
-    for item in sorted(range(len(lengths)), key=lambda item: -lengths[item]):
-        length = lengths[item]
+    for place, length in enumerate(falling):
         tightest = bisect_left(rooms, (length, 0))
         if tightest < len(rooms):
             room, chosen = rooms.pop(tightest)
         else:
-            room, chosen = next(size for size in by_unit_cost if size >= length), len(bins)
+            room, chosen = size_to_open(place), len(bins)
             bins.append([])
-        bins[chosen].append(item)
+        bins[chosen].append(place)
         if room > length:
             insort(rooms, (room - length, chosen))
-    filled = (sum(lengths[item] for item in items) for items in bins)
-    return [(next(size for size in by_cost if size >= used), items) for used, items in zip(filled, bins)]
+    return bins
 
 
 def _pieces(doc_ids: list, ids: np.ndarray, ends: np.ndarray, longest: int, seen: Counter) -> pa.RecordBatch:

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,46 @@ def test_items_take_the_tightest_bin_of_any_size_and_bins_shrink_to_their_conten
     assert best_fit([2, 13, 8, 7, 3, 4, 1], costs) == [(16, [1, 4]), (10, [2, 0]), (10, [3, 6]), (4, [5])]
 
 
+def naive_packing(lengths: list[int], costs: dict, favourite: int) -> list[tuple[int, list[int]]]:
+    """Best-fit decreasing that looks at every bin and every later item."""
+    waiting, bins = sorted(range(len(lengths)), key=lambda item: -lengths[item]), []
+
+    def used(items: list[int]) -> int:
+        return sum(lengths[item] for item in items)
+
+    def unit_cost(size: int) -> float:
+        filled = reduce(lambda held, item: held + lengths[item] * (held + lengths[item] <= size), waiting, 0)
+        return costs[size] / filled
+
+    while waiting:
+        length = lengths[waiting[0]]
+        if not any(used(items) + length <= size for size, items in bins):
+            fitting = [size for size in costs if size >= length]
+            bins.append((favourite if favourite in fitting else min(fitting, key=unit_cost), []))
+        roomy = (each for each in bins if used(each[1]) + length <= each[0])
+        min(roomy, key=lambda each: each[0] - used(each[1]))[1].append(waiting.pop(0))
+    return [(min((size for size in costs if size >= used(items)), key=costs.get), items) for _, items in bins]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(1, 32), max_size=40), st.lists(st.integers(1, 50), min_size=3, max_size=3))
+def test_packing_equals_a_naive_one_and_costs_no_more_than_any_single_length(lengths, prices):
+    costs = dict(zip([8, 20, 32], prices))
+
+    def cost(bins: list[tuple]) -> int:
+        return sum(costs[size] for size, _ in bins)
+
+    packed = best_fit(lengths, costs)
+    assert packed == min((naive_packing(lengths, costs, favourite) for favourite in (0, *costs)), key=cost)
+    for size in (size for size in costs if size >= max(lengths, default=0)):
+        assert cost(packed) <= cost(naive_packing(lengths, {size: costs[size]}, size))
+
+
+def test_a_length_that_its_items_would_leave_half_empty_is_not_opened():
+    bins = best_fit([1100] * 700, DEFAULT_COSTS)
+    assert Counter(size for size, _ in bins) == {8192: 100}
+
+
 def test_several_lengths_cost_less_than_the_longest_alone():
     lengths = np.minimum(np.random.default_rng(1).lognormal(6.5, 1.2, 3000).astype(int) + 1, 8192).tolist()
     bins = best_fit(lengths, DEFAULT_COSTS)
