@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.functions.sql import literal_rows
 from leadloom.llm import (
     collocations,
     embedding_dedup,
@@ -20,6 +21,7 @@ from leadloom.llm import (
     mixing,
     packing,
     quality,
+    url_filter,
 )
 from leadloom.llm.rows import one_row_per_id
 from leadloom.session import apply_defaults, shipped
@@ -37,6 +39,15 @@ MIX = (
 )
 MIX_BUDGET = 0.6
 
+# Each rule's verdict, host and path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_defaults(spark)
@@ -49,6 +60,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_main_text(pages, extraction.count_features(extraction.label_by_markup(pages)))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by the rules, or else by trust and distrust along links and copied titles."""
+    pages = read_table(spark, data_dir, "pages")
+    rules = literal_rows(dict(zip(("verdict", "host", "path"), rule)) for rule in URL_RULES)
+    links = url_filter.page_links(pages).union(url_filter.copied_title_links(pages))
+    return url_filter.filter_urls(pages, links, spark.sql(f"SELECT inline({rules})"))
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """Fit the quality model on the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
@@ -91,7 +110,10 @@ def draw_training_mix(docs: DataFrame) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of sources, languages and topics, and list those drawn."""
+    """Sample the documents to the target shares of sources, languages and topics, and list those drawn.
+
+    ``miss`` is how far, as a share of it, the worst of a document's three targets could not be met.
+    """
     return mixing.sample_rows(draw_training_mix(read_table(spark, data_dir, "documents")).drop("document"))
 
 

@@ -33,8 +33,8 @@ class Propagation:
 
     damping: float = 0.85
     tolerance: float = 0.02
-    min_distrust: float = 0.5
-    distrust_ratio: float = 3.0
+    min_distrust: float = 0.1
+    distrust_ratio: float = 1.2
 
     def __post_init__(self) -> None:
         if not (0 < self.damping < 1 and 0 < self.tolerance < 1):
@@ -45,10 +45,27 @@ DEFAULT_PROPAGATION = Propagation()
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """The ``source`` and ``target`` hosts of the absolute links in rows of ``url, html``."""
+    """The ``source`` and ``target`` hosts of the absolute links in rows of ``url, html``, each of ``weight`` 1."""
     targets = f"array_distinct(regexp_extract_all(html, {literal(_LINKED_HOST)}, 1))"
     found = pages.selectExpr(f"{urls.host('url')} AS source", f"explode({targets}) AS target")
-    return found.selectExpr("source", f"{urls.ascii_lower('target')} AS target")
+    return found.selectExpr("source", f"{urls.ascii_lower('target')} AS target", "1D AS weight")
+
+
+def copied_title_links(pages: DataFrame, prior_titles: int = 10) -> DataFrame:
+    """Links that a host leaves unsaid: to the hosts that had its titles first, by ``page_id``.
+
+    A host that republishes another stands for it as if it linked there. The ``weight`` is the share of the host's
+    titles that it has from the other. The first one counts as chance, and the host is credited with ``prior_titles``
+    more of its own, so that the weight nears 1 only for a large host that copies nearly everything.
+    """
+    title = "xxhash64(nullif(regexp_extract(html, '(?i)<title>([^<]*)', 1), '')) AS title"
+    found = pages.selectExpr("page_id", f"{urls.host('url')} AS source", title)
+    titles = found.groupBy("source", "title").agg(*named(first_page="min(page_id)"))
+    titles = scratch_table(titles).where("title != xxhash64(NULL)")
+    originals = titles.groupBy("title").agg(*named(target="min(struct(first_page, source)).source"))
+    copies = join_on_equal(titles, originals, ["title"]).groupBy("source", "target").agg(*named(copies="count(*)"))
+    weighed = join_on_equal(copies.where("copies > 1"), titles.groupBy("source").count(), ["source"])
+    return weighed.selectExpr("source", "target", f"(copies - 1) / (count + {prior_titles}) AS weight")
 
 
 def filter_urls(
@@ -61,21 +78,21 @@ def filter_urls(
     """Return ``page_id, host, path, rule, verdict, trust, distrust`` for every row of ``page_id, url``.
 
     The verdict is that of ``apply_rules``, or else that of the host's scores over ``links``. A host seeds trust
-    by the share of its pages that rules allow, and distrust by the share that they block. With one of the
-    ``suspect_words`` in its name it is a full seed of distrust, which no trust clears. A URL that is null or has no
-    ``://`` has an empty host, scores 0 and is allowed, like any host of which nothing is known. Repeated rows all stay.
+    by the share of its pages that rules allow. It seeds distrust instead if a rule blocks it as a whole, rather than
+    some path on it, or if it has one of the ``suspect_words`` in its name. Enough trust clears such a name.
+
+    A URL that is null or has no ``://`` has an empty host, scores 0 and is allowed, like any host of which nothing is
+    known. Repeated rows all stay, no rows give none, and other columns are ignored.
     """
     ruled = scratch_table(apply_rules(pages, rules))
     word = "|".join(map(re.escape, suspect_words)) or "(?!)"
     is_suspect = f"host RLIKE {literal(f'(?<![a-z])({word})(?![a-z])')}"
-    shares = named(
-        trust="count_if(verdict = 'allow') / count(*)",
-        distrust=f"IF({is_suspect}, 1, count_if(verdict = 'block') / count(*))",
-    )
+    is_seed = f"{is_suspect} OR count_if(verdict = 'block' AND rule RLIKE '^[^/]*/?$') > 0"
+    shares = named(trust=f"IF({is_seed}, 0, count_if(verdict = 'allow') / count(*))", distrust=f"IF({is_seed}, 1, 0)")
     scores = propagate(links, ruled.where("host != ''").groupBy("host").agg(*shares), propagation)
     is_blocked = f"distrust >= {propagation.min_distrust} AND distrust > {propagation.distrust_ratio} * trust"
     scored = join_on_equal(ruled, scores, ["host"], "left").fillna(0, ["trust", "distrust"])
-    verdict = f"coalesce(verdict, IF({is_suspect} OR {is_blocked}, 'block', 'allow')) AS verdict"
+    verdict = f"coalesce(verdict, IF({is_blocked}, 'block', 'allow')) AS verdict"
     return scored.selectExpr("page_id", "host", "path", "rule", verdict, "trust", "distrust")
 
 
@@ -104,16 +121,19 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = DEFAULT_PROPAGATION) -> DataFrame:
     """Spread the ``trust`` and ``distrust`` of seed hosts, and return both for every ``host`` that they reach.
 
-    A score is the host's seed plus the damped scores of its neighbours, each divided evenly among their
-    links. That is personalised PageRank up to a constant factor. Links between two hosts count once, and those
+    A score is the host's seed plus the damped scores of its neighbours, each divided among their links
+    by ``weight``, which is 1 without that column. That is personalised PageRank up to a constant factor. Links that
+    weigh less than 1 together pass on only that part. Of the links between two hosts the heaviest counts, and those
     with an empty or null end, or to the host itself, not at all.
     """
-    edges = links.where("source != '' AND target != '' AND source != target").select("source", "target").distinct()
-    both_ways = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (is_trust, host, receiver)")
+    usable = links.where("source != '' AND target != '' AND source != target").groupBy("source", "target")
+    edges = usable.agg(*named(weight="max(weight)" if "weight" in links.columns else "max(1)")).where("weight > 0")
+    ends = "stack(2, true, source, target, false, target, source) AS (is_trust, host, receiver)"
+    both_ways = edges.selectExpr(ends, "weight")
     node = ["is_trust", "host"]
     flows = scratch_table(
-        join_on_equal(both_ways, both_ways.groupBy(*node).count(), node).selectExpr(
-            *node, "receiver", f"{propagation.damping}D / count AS share"
+        join_on_equal(both_ways, both_ways.groupBy(*node).agg(*named(total="sum(weight)")), node).selectExpr(
+            *node, "receiver", f"{propagation.damping}D * weight / greatest(total, 1) AS share"
         )
     )
     sides = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, score)")

@@ -1,12 +1,14 @@
 """URL filtering. All hosts are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
-from leadloom.llm.url_filter import Propagation, apply_rules, filter_urls, page_links, propagate
-from tests.helpers import rows_of
+from leadloom.llm import jobs, url_filter
+from leadloom.llm.url_filter import Propagation, apply_rules, copied_title_links, filter_urls, page_links, propagate
+from tests.helpers import assert_same_rows, duck, rows_of
 from tests.llm.helpers import table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -76,6 +78,40 @@ def test_linking_to_a_blocked_host_blocks_unless_trusted_hosts_vouch(spark):
     assert [page_id for page_id, verdict in verdicts if verdict == "allow"] == [None, 1, 4, 5, 7, 7]
 
 
+def test_a_link_farm_and_a_mirror_are_blocked_but_no_host_for_a_path_rule_or_a_chance_copy(spark):
+    def page(host: str, title: object, *targets: str, path: str = "/") -> tuple:
+        links = "".join(f"<a href='https://{target}.test/'>x</a>" for target in targets)
+        return f"https://{host}.test{path}", f"<title>{title}</title>{links}"
+
+    farm, guides = [f"farm{number}" for number in range(20)], [f"guide{number}" for number in range(3)]
+    rows = [page(host, number) for host in ("pills", "mirror") for number in range(30)]
+    rows += [page(host, host, "bad", *farm) for host in farm] + [page(host, "", "casino-history") for host in guides]
+    rows += [page("bad", "")] + [page("ordinary", title) for title in (0, 1, *range(100, 120))]
+    rows += [page("casino-history", ""), page("mixed", "", path="/es/"), page("mixed", ""), page("fan", "", "mixed")]
+    rules = [("block", "bad.test", "/"), ("block", "test", "/es/")]
+    rules += [("allow", f"{host}.test", "/") for host in guides]
+    pages = table(spark, PAGES, [(page_id, *row) for page_id, row in enumerate(rows)])
+    verdicts = filter_urls(pages, page_links(pages).union(copied_title_links(pages)), table(spark, RULES, rules))
+    blocked = set(rows_of(verdicts.where("rule IS NULL AND verdict = 'block'"), "host"))
+    assert blocked == {(f"{host}.test",) for host in (*farm, "pills", "mirror")}
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_in_the_job_rules_decide_where_they_fit_and_ordinary_hosts_stay_allowed(spark, data_root, sample):
+    folder = str(data_root / sample)
+    expected = duck(folder).sql(f"""
+        SELECT page_id, max_by(rules.host || rules.path, length(rules.host || rules.path)),
+               max_by(verdict, length(rules.host || rules.path))
+        FROM pages JOIN (VALUES {str(jobs.URL_RULES)[1:-1]}) AS rules(verdict, host, path)
+          ON ends_with('.' || split_part(url, '/', 3), '.' || rules.host)
+         AND starts_with(regexp_extract(url, '://[^/]*(.*)', 1), rules.path)
+        GROUP BY page_id""")
+    verdicts = jobs.url_verdicts(spark, folder)
+    assert_same_rows(rows_of(verdicts.where("rule IS NOT NULL"), "page_id", "rule", "verdict"), expected.fetchall())
+    for host, verdict in set(rows_of(verdicts.where("rule IS NULL"), "host", "verdict")):
+        assert (verdict == "allow") == set(url_filter.SUSPECT_WORDS).isdisjoint(re.split(r"\W", host))
+
+
 def test_no_pages_give_no_verdicts(spark):
     pages = table(spark, PAGES, [])
     assert rows_of(filter_urls(pages, page_links(pages), table(spark, RULES, []))) == []
