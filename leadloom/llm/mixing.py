@@ -73,7 +73,7 @@ def raked_rates(
     ends when the expected sample moves by less than ``tolerance`` of its size. Targets that contradict each
     other or need more epochs are met as far as possible, the last margin first. ``miss`` tells by how much:
     it is the largest relative distance of one of the cell's values from its target. Null and negative
-    token counts are 0.
+    token counts are 0, repeated rows all count, no rows give no cells, and other columns are ignored.
     """
     values = [f"value_{index}" for index in range(len(margins))]
     sized = docs.select(_cell(margins).alias("cell"), F.expr("greatest(CAST(n_tokens AS BIGINT), 0) AS tokens"))
@@ -126,17 +126,17 @@ def _targets(cells: DataFrame, margin: Margin, value: str, sample_tokens: float)
 
 
 def draw(docs: DataFrame, margins: Sequence[Margin], rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Give every row its cell's ``rate`` and its number of ``copies`` in the sample, replacing such columns.
+    """Give every row its cell's ``rate`` and ``miss`` and its ``copies`` in the sample, replacing such columns.
 
     A rate of 2.3 gives two copies, and a third with probability 0.3. The draw is a hash of ``seed`` and
     ``doc_id``, so a retried task repeats it, and rows that share an id, or lack one, share a draw. A row
     whose cell has no rate gets 0.
     """
     wrapped = docs.select(F.struct("*").alias("row"), _cell(margins).alias("cell"))
-    rated = wrapped.join(broadcast_if_small(rates.select("cell", "rate")), "cell", "left").fillna(0, ["rate"])
+    rated = wrapped.join(broadcast_if_small(rates.select("cell", "rate", "miss")), "cell", "left").fillna(0, "rate")
     uniform = f"shiftrightunsigned(xxhash64({seed}L, CAST(row.doc_id AS STRING)), 11) / {float(1 << 53)}D"
-    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("rate", "copies"))
-    return rated.select(*kept, "rate", F.expr(f"floor(rate) + CAST({uniform} < rate % 1 AS INT) AS copies"))
+    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("rate", "copies", "miss"))
+    return rated.select(*kept, "rate", F.expr(f"floor(rate) + CAST({uniform} < rate % 1 AS INT) AS copies"), "miss")
 
 
 def sample_rows(drawn: DataFrame) -> DataFrame:
