@@ -99,7 +99,8 @@ def near_duplicate_vectors(vectors: DataFrame, forest: Forest = DEFAULT_FOREST)
     Only vectors of equal label and length are compared, in double precision, and no link lies below the
     threshold. A component is named by its smallest id, which is kept. A vector links with nothing if its
     label is null, or if it is null, zero or holds a null or non-finite number. Rows that share an id count
-    once, as in ``one_row_per_id``, and rows without one are not listed.
+    once, as in ``one_row_per_id``, and rows without one are not listed. No rows give none, and other columns
+    are ignored.
     """
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", "label")
     rows = one_row_per_id(typed.where("vec_id IS NOT NULL"), "vec_id")

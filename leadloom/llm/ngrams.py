@@ -40,6 +40,8 @@ _BASE = 0x9FB21C651E98DF25
 _SLOT_BYTES = 3
 # A longer text is cut at its next break, so that many blocks share it.
 _CHUNK_CHARS = 1 << 18
+# A task takes its blocks one after the other: a few of them, or more where there would be too many tasks otherwise.
+_BLOCKS_PER_TASK, _MANY_TASKS = 4, 50_000
 
 _BLOCK, _SHARD = ["lang", "block"], ["lang", "shard"]
 
@@ -135,7 +137,7 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     dealt = chunks.join(broadcast_if_small(sizes), "lang").selectExpr(
         "lang", "pmod(xxhash64(doc_id, place, text), blocks) AS block", "blocks", "binary(text) AS text"
     )
-    return dealt, max(shuffle_partitions(docs.sparkSession), total // 4)
+    return dealt, max(shuffle_partitions(docs.sparkSession), min(total // _BLOCKS_PER_TASK, _MANY_TASKS))
 
 
 def read_block(texts: pa.ChunkedArray) -> Block:

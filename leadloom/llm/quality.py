@@ -80,7 +80,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
 
     The score is the mean label of the ``neighbours`` most similar labelled texts, and of any that tie with
     the last, weighted by their cosines. It depends on the text alone. A text without words scores 0, and
-    one that resembles no labelled text 0.5. ``predicted`` is 1 from 0.5 on.
+    one that resembles no labelled text 0.5. ``predicted`` is 1 from 0.5 on. A text of any length is
+    scored whole. No rows give none, and other columns are ignored.
     """
     scored = docs.select("doc_id", _score(docs.sparkSession, model, neighbours).alias("score"))
     return scored.selectExpr("*", "CAST(score >= 0.5 AS INT) AS predicted")

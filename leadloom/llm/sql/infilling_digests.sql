@@ -13,7 +13,8 @@ WITH drawn AS (
     FROM drawn
 )
 SELECT doc_id, n, form,
-       if(form = 'plain', NULL, length(prefix)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
        sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
                         WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
                         ELSE whole END) AS output_sha256,

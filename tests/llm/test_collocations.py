@@ -47,7 +47,7 @@ def ranked(counts: Counter, min_count: int, absorbed_percent: int, top: int) ->
         longer = (f for (other, text), f in candidates.items() if other == lang and f" {phrase} " in f" {text} ")
         if sum(100 * f >= absorbed_percent * a for f in longer) == 1:
             words, n = phrase.split(" "), counts[lang, ""]
-            cuts = [(counts[lang, " ".join(words[:k])], counts[lang, " ".join(words[k:])]) for k in range(1, len(words))]
+            cuts = [[counts[lang, " ".join(part)] for part in (words[:k], words[k:])] for k in range(1, len(words))]
             left, right = min(cuts, key=lambda cut: 1000 * a * n // (cut[0] * cut[1]))
             found.setdefault(lang, []).append((phrase, a, left, right, n, 1000 * a * n // (left * right)))
     return [

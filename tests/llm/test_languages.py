@@ -53,8 +53,8 @@ def test_features_do_not_depend_on_neighbours_windows_or_what_lies_between_words
 
 def test_unseen_texts_mixed_texts_and_texts_without_letters(spark, model):
     long_tail = "Der Hund bellt. " + "the children walk through the street today " * 30_000
-    texts = ["Wir haben einen Hund.", "the children have a dog", "समय नहीं है", "нет собаки на улице", "我们在街上", long_tail]
-    rows = [*enumerate(texts), (6, None), (7, ""), (8, "12 + 3 😀"), (None, texts[3]), (None, texts[3])]
+    texts = ["Wir haben einen Hund.", "the children have a dog", "समय नहीं है", "нет собаки на улице", "我们在街上"]
+    rows = [*enumerate([*texts, long_tail]), (6, None), (7, ""), (8, "12 + 3 😀"), (None, texts[3]), (None, texts[3])]
     found = rows_of(identify_languages(table(spark, DOCS, rows), model), "doc_id", "lang_pred", "score > 0.5")
     assert [row[1] for row in found] == ["ru", "ru", *SENTENCES, "en", "und", "und", "und"]
     assert [row[2] for row in found] == [True] * 8 + [False] * 3
