@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import named
-from leadloom.llm.rows import one_row_per_id, without_ids
+from leadloom.llm.rows import one_row_per_id, sifted, without_few_ids
 from leadloom.operators.joins import join_on_equal
 from leadloom.session import scratch_table, shipped
 
@@ -31,15 +31,16 @@ def exact_copies(
     """Return ``doc_id, keep_id, group_size, kept`` per document. Of equal texts, the largest ``doc_id`` stays.
 
     With ``fold_case``, A to Z equal a to z; nothing else is normalised. Null and empty texts are equal.
-    Rows that share an id count once, as in ``one_row_per_id``, and rows without one are not listed.
+    Rows that share an id count once, as in ``one_row_per_id``, and rows without one are not listed. A text of any
+    length is compared whole. No rows give none, and other columns are ignored.
     """
     return _classes(one_row_per_id(docs.select("doc_id", "text"), "doc_id"), fold_case, chunk_bytes, polynomials)
 
 
 def drop_exact_copies(docs: DataFrame, fold_case: bool = True, chunk_bytes: int = 32 << 10) -> DataFrame:
-    """``docs`` without the copies that ``exact_copies`` finds. Rows without an id stay."""
+    """``docs`` without the copies that ``exact_copies`` finds. Rows without an id stay, and so do all columns."""
     docs = one_row_per_id(docs, "doc_id")
-    return without_ids(docs, _classes(docs, fold_case, chunk_bytes, POLYNOMIALS).where("NOT kept"), "doc_id")
+    return without_few_ids(docs, _classes(docs, fold_case, chunk_bytes, POLYNOMIALS).where("NOT kept"), "doc_id")
 
 
 def fingerprints(
@@ -73,7 +74,8 @@ def _classes(docs: DataFrame, fold_case: bool, chunk_bytes: int, polynomials: Se
     docs = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     hashed = scratch_table(fingerprints(docs, fold_case, chunk_bytes, polynomials))
     classes = scratch_table(_grouped(hashed, "fingerprint"))
-    suspects = docs.join(classes.where("group_size > 1").select("doc_id", "keep_id"), "doc_id")
+    grouped = classes.where("group_size > 1").select("doc_id", "keep_id")
+    suspects = sifted(docs, grouped, "doc_id")[0].join(grouped, "doc_id")
 
     # Equal chunks collapse before the shuffle, so a group of any size sends a chunk once per task.
     variants = _compared_chunks(suspects, fold_case, chunk_bytes).select("keep_id", "place", "chunk").distinct()

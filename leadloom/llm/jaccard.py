@@ -8,7 +8,7 @@ before the whole sets are fetched and verified. See Wang, Li and Feng, "Can we b
 
 Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is
 one shingle. A null or blank text has none and is similar to nothing. Rows that share an id count once,
-as in ``one_row_per_id``, and rows without one are not listed.
+as in ``one_row_per_id``, and rows without one are not listed. No rows give none, and other columns are ignored.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import named
-from leadloom.llm.rows import one_row_per_id, without_ids
+from leadloom.llm.rows import one_row_per_id, without_few_ids
 from leadloom.llm.shingles import shingle_profiles
 from leadloom.operators.components import smallest_connected
 from leadloom.operators.joins import join_on_equal
@@ -78,7 +78,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPIES
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """``docs`` with only the smallest id of each of the ``near_duplicate_classes``. Rows without an id stay."""
     docs = one_row_per_id(docs, "doc_id")
-    return without_ids(docs, _classes(docs, similarity).where("doc_id != component_id"), "doc_id")
+    return without_few_ids(docs, _classes(docs, similarity).where("doc_id != component_id"), "doc_id")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

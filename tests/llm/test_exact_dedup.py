@@ -6,6 +6,7 @@ import pytest
 from leadloom import plain_sql
 from leadloom.llm import jobs
 from leadloom.llm.exact_dedup import POLYNOMIALS, drop_exact_copies, exact_copies, fingerprints
+from leadloom.llm.rows import sifted
 from tests.helpers import assert_same_rows, duck, rows_of
 from tests.llm.helpers import DOCS, prose, table
 
@@ -42,6 +43,14 @@ def test_dropping_keeps_columns_and_settles_repeated_and_missing_ids(spark):
     assert rows_of(kept, "doc_id", "right(text, 2)") == [(None, "a"), (2, "T "), (3, "t!"), (4, "a"), (5, "c")]
 
 
+@pytest.mark.parametrize("words, most_doubtful", [(1 << 21, 1010), (4, 10_001)], ids=["roomy", "saturated"])
+def test_sifting_misses_no_id_and_loses_no_row(spark, words, most_doubtful):
+    docs = table(spark, DOCS, [(doc_id, None) for doc_id in (None, *range(10_000))])
+    doubtful, others = sifted(docs, spark.range(0, 10_000, 10).selectExpr("int(id) AS doc_id"), "doc_id", words)
+    assert doubtful.where("doc_id % 10 = 0").count() == 1000 and doubtful.count() <= most_doubtful
+    assert rows_of(doubtful.union(others)) == rows_of(docs)
+
+
 def test_case_counts_if_asked_and_an_empty_table_stays_empty(spark):
     assert rows_of(exact_copies(table(spark, DOCS, [(1, "a"), (2, "A")]), fold_case=False), "kept") == [(True,)] * 2
     assert rows_of(exact_copies(table(spark, DOCS, []))) == []
