@@ -64,7 +64,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, seen = BatchTokenizer(ranks.value), Counter()
-        for batch in portions(batches, 16 << 20):
+        for batch in portions(batches, 2 << 20):
             yield _pieces(batch["doc_id"].to_pylist(), *tokenizer.encode(batch["text"]), longest, seen)
 
     def pack(pieces: pa.Table) -> pa.Table:
