@@ -5,7 +5,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the
 last return rows of their input unchanged, with all their columns. Null and empty texts fail the quality
 stage; later stages treat them as their operators state. In both deduplications, rows that share an id count
-once, and rows without one stay.
+once, and rows without one stay. Every stage reads whole texts of any length, and gives no rows for none.
 """
 
 import argparse
