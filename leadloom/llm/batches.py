@@ -1,6 +1,8 @@
 """Helpers for the Arrow batches that a task works on."""
 
+import ctypes
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +18,14 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = 8 << 20) -> Ite
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         for start, end in pairwise([*run_starts(ends // max_bytes), len(ends)]):
             yield batch.slice(start, end - start)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Give back what Arrow and, where it is glibc, the C library have kept. A worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def pooled(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
