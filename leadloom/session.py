@@ -197,9 +197,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results in order. All steps are waited for before the first failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inherit(step)) for step in steps]
+        # Each step needs its own copy of the caller's local properties, in which Spark keeps its query's id.
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 
