@@ -21,9 +21,10 @@ from leadloom.llm import (
     mixing,
     packing,
     quality,
+    topics,
     url_filter,
 )
-from leadloom.llm.rows import one_row_per_id
+from leadloom.llm.rows import one_row_per_id, without_few_ids
 from leadloom.session import apply_defaults, shipped
 
 # The third of the documents whose labels are kept from the quality model, so that it can be scored on them.
@@ -32,12 +33,14 @@ HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 HELD_OUT_LANGUAGE = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
 
 # The training mix: half English, with small sources, languages and topics raised, in 60% of the corpus's tokens.
+# A topic's number is its rank by size within its language, so its margin does not work against the languages'.
 MIX = (
     mixing.Margin("topic", exponent=0.9),
     mixing.Margin("lang", {"en": 0.5}, exponent=0.7),
     mixing.Margin("source", exponent=0.5),
 )
 MIX_BUDGET = 0.6
+_MIX_COLUMNS = ("doc_id", "source", "lang", "text")
 
 # Each rule's verdict, host and path.
 URL_RULES = (
@@ -97,24 +100,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draw_training_mix(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as ``document``, with its cell, its words, and its rate and copies in the training mix."""
-    described = docs.select(
-        "doc_id",
-        "source",
-        "lang",
-        mixing.cued_topic().alias("topic"),
-        mixing.word_count().alias("n_tokens"),
-        F.struct("*").alias("document"),
-    )
+    """Each row of ``docs`` without its text, with its learned topic, its words, and its rate and copies in the mix."""
+    described = topics.learn_topics(docs.withColumn("n_tokens", mixing.word_count()))
     return mixing.draw(described, MIX, mixing.raked_rates(described, MIX, MIX_BUDGET))
 
 
+def keep_training_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the training mix draws, unchanged. It draws none twice."""
+    row_hash = F.xxhash64(*_MIX_COLUMNS).alias("row_hash")
+    left_out = draw_training_mix(docs.select(*_MIX_COLUMNS, row_hash)).where("copies = 0")
+    hashed = docs.select(F.struct("*").alias("document"), row_hash)
+    return without_few_ids(hashed, left_out.select("row_hash").distinct(), "row_hash").select("document.*")
+
+
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample the documents to the target shares of sources, languages and topics, and list those drawn.
 
     ``miss`` is how far, as a share of it, the worst of a document's three targets could not be met.
     """
-    return mixing.sample_rows(draw_training_mix(read_table(spark, data_dir, "documents")).drop("document"))
+    return mixing.sample_rows(draw_training_mix(read_table(spark, data_dir, "documents").select(*_MIX_COLUMNS)))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

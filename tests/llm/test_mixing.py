@@ -77,3 +77,5 @@ def test_the_job_runs_no_python_and_repeats_no_document(spark, data_root):
     ids = rows_of(mix, "doc_id")
     assert 450 < len(set(ids)) == len(ids) < 750
     assert not any(word in plan_of(mix) for word in ("Python", "Arrow", "Pandas", "RDD"))
+    topics = Counter(topic for (topic,) in rows_of(mix, "topic"))
+    assert len(topics) >= 8 and max(topics.values()) < len(ids) / 2
