@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.llm import exact_dedup, jaccard, jobs, mixing, packing, quality
+from leadloom.llm import exact_dedup, jaccard, jobs, packing, quality
 from leadloom.session import LoopState, apply_defaults, build_session, scratch_scope
 
 
@@ -34,9 +34,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of sources, languages and topics, repeating no document."""
+    """Sample to the target shares of sources, languages and learned topics, repeating no document."""
     apply_defaults(spark)
-    return mixing.sample_rows(jobs.draw_training_mix(docs).select("document", "copies")).select("document.*")
+    return jobs.keep_training_mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
