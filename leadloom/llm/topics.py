@@ -6,19 +6,16 @@ step assigns a fresh part of the corpus to them and adds its words to their coun
 once, and none is held in a topic by its own words. Counts and scores are integers, so no partitioning changes them.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named
-from leadloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_on_equal
+from leadloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from leadloom.session import LoopState, scratch_table
 
 WORD = r"[\p{L}\p{M}]{3,}"
 
 _WEIGHT_UNIT = 1_000_000
-_TERMS_PER_TASK = 1_000_000
 
 
 def learn_topics(
@@ -41,83 +38,101 @@ def learn_topics(
     """
     if min(topics, steps) < 1:
         raise ValueError("there must be at least one topic and one step")
-    bags = scratch_table(_bags(docs, word, steps, seed))
     numbers = range(1, topics + 1)
-    with LoopState() as state:
-        counts = state.save(_vocabulary(bags, min_share, max_share, numbers))
-        terms = counts.count()
-        tasks = max(math.ceil(terms / _TERMS_PER_TASK), 1)
-        weights = counts.selectExpr("term", *(f"hash(term, {seed}L, {k}) AS weight_{k}" for k in numbers))
+    with LoopState() as corpus, LoopState() as fitted, LoopState() as ranked:
+        bags = corpus.save(_bags(docs, word, steps, seed))
+        model = fitted.save(_at_random(_vocabulary(bags, min_share, max_share), numbers, seed))
+        is_small = model.count() <= MAX_BROADCAST_ROWS
+
+        def spread(model: DataFrame) -> DataFrame:
+            return F.broadcast(model) if is_small else model
+
         for step in range(1, steps + 1):
             part = bags.where(f"step = {step}")
-            assigned = part.join(_nearest(part, weights, terms, numbers), "row_no")
-            counts = state.save(_counted(counts, assigned, step**2, numbers).repartition(tasks))
-            weights = _directions(counts, numbers)
-        nearest = scratch_table(_nearest(bags, weights, terms, numbers))
-    return _numbered_by_size(bags.select("row_no", "lang", "row").join(nearest, "row_no", "left"))
+            assigned = part.join(_nearest(part, spread(model), numbers).drop("language"), "row_no")
+            held = _terms(assigned, "topic").join(spread(model), "term", "left_semi")
+            model = fitted.save(_with_directions(_counted(model, held, step**2, numbers), numbers))
+        nearest = fitted.save(_nearest(bags, spread(model), numbers))
+        ranks = nearest.join(broadcast_if_small(ranked.save(_ranks_by_size(nearest))), ["language", "topic"])
+        rows = bags.select("row_no", "row").join(ranks, "row_no", "left")
+        return scratch_table(rows.selectExpr("row.*", "coalesce(rank, 0) AS topic"))
 
 
 def _bags(docs: DataFrame, word: str, steps: int, seed: int) -> DataFrame:
-    """Each document's distinct ``terms``, which are hashes of its language and a word, and the step that counts it."""
-    whole = F.struct("*")
-    kept = (whole[name].alias(name) for name in docs.columns if name.lower() not in ("text", "topic"))
+    """Each document's distinct ``terms``, which are hashes of its language and a word, and the step that counts it.
+
+    Rows are in the order of their steps, so that a step can skip the pages of the others.
+    """
+    others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name.lower() not in ("text", "topic"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(word), 0)
-    return docs.select(F.struct(*kept).alias("row"), "lang", words.alias("words")).selectExpr(
-        "monotonically_increasing_id() AS row_no",
-        "row",
-        "lang",
-        "array_distinct(transform(words, word -> hash(lang, word))) AS terms",
-        f"1 + pmod(hash({seed}L, words), {steps}) AS step",
+    dealt = docs.select(
+        F.struct(*others).alias("row"),
+        F.hash("lang").alias("language"),
+        F.expr(f"1 + pmod(xxhash64({seed}L, text), {steps}) AS step"),
+        "text",
     )
+    terms = F.array_distinct(F.transform(words, lambda found: F.hash("language", found)))
+    bags = dealt.withColumns({"row_no": F.monotonically_increasing_id(), "terms": terms})
+    return bags.drop("text").sortWithinPartitions("step")
+
+
+def _terms(bags: DataFrame, *columns: str) -> DataFrame:
+    return bags.select("language", *columns, F.explode("terms").alias("term"))
 
 
-def _vocabulary(bags: DataFrame, min_share: float, max_share: float, numbers: range) -> DataFrame:
-    """The terms that are neither rare nor everywhere in their language, each with a count of 0 per topic."""
-    sizes = broadcast_if_small(bags.groupBy("lang").agg(*named(documents="count(*)")))
-    found = bags.selectExpr("lang", "explode(terms) AS term").groupBy("lang", "term").agg(*named(holders="count(*)"))
-    telling = f"holders BETWEEN greatest(2, documents * {float(min_share)}D) AND documents * {float(max_share)}D"
-    kept = join_on_equal(found, sizes, ["lang"]).where(telling)
-    return kept.selectExpr("lang", "term", *(f"0L AS count_{k}" for k in numbers))
+def _vocabulary(bags: DataFrame, min_share: float, max_share: float) -> DataFrame:
+    """The terms that are neither rare nor everywhere in their language."""
+    sizes = bags.groupBy("language").agg(*named(documents="count(*)"))
+    found = _terms(bags).groupBy("language", "term").agg(*named(holders="count(*)")).where("holders > 1")
+    telling = f"holders BETWEEN documents * {float(min_share)}D AND documents * {float(max_share)}D"
+    return found.join(broadcast_if_small(sizes), "language").where(telling).select("language", "term")
 
 
-def _nearest(bags: DataFrame, weights: DataFrame, terms: int, numbers: range) -> DataFrame:
-    """The best-scoring ``topic`` of each ``row_no`` that holds one of the ``terms`` rows of ``weights``."""
-    known = F.broadcast(weights) if terms <= MAX_BROADCAST_ROWS else weights
-    weighted = bags.selectExpr("row_no", "explode(terms) AS term").join(known, "term")
+def _at_random(vocabulary: DataFrame, numbers: range, seed: int) -> DataFrame:
+    """A model that has counted nothing: per term and topic a count of 0 and a random weight."""
+    weights = (f"hash(term, {seed}L, {k}) AS weight_{k}" for k in numbers)
+    return vocabulary.selectExpr("*", *(f"0L AS count_{k}" for k in numbers), *weights)
+
+
+def _nearest(bags: DataFrame, model: DataFrame, numbers: range) -> DataFrame:
+    """The ``language`` and best-scoring ``topic`` of each ``row_no`` that holds a term of the model."""
+    weighted = _terms(bags, "row_no").join(model.drop("language"), "term")
     scores = F.array(*(F.sum(f"weight_{k}") for k in numbers)).alias("scores")
-    scored = weighted.groupBy("row_no").agg(scores)
-    return scored.selectExpr("row_no", "int(array_position(scores, array_max(scores))) AS topic")
+    scored = weighted.groupBy("row_no", "language").agg(scores)
+    return scored.selectExpr("row_no", "language", "int(array_position(scores, array_max(scores))) AS topic")
 
 
-def _counted(counts: DataFrame, assigned: DataFrame, weight: int, numbers: range) -> DataFrame:
-    """``counts`` with the terms of the ``assigned`` documents added ``weight`` times, so that early guesses fade."""
-    held = assigned.selectExpr("topic", "explode(terms) AS term")
-    added = held.groupBy("term").agg(*named(**{f"added_{k}": f"count_if(topic = {k})" for k in numbers}))
-    sums = (f"count_{k} + {weight} * coalesce(added_{k}, 0) AS count_{k}" for k in numbers)
-    return counts.join(added, "term", "left").selectExpr("lang", "term", *sums)
+def _counted(model: DataFrame, held: DataFrame, times: int, numbers: range) -> DataFrame:
+    """The model's counts, with each ``held`` term added to its topic's several ``times``, so early guesses fade."""
+    counts = [f"count_{k}" for k in numbers]
+    added = held.selectExpr("language", "term", *(f"IF(topic = {k}, {times}L, 0L)" for k in numbers))
+    both = model.select("language", "term", *counts).union(added)
+    return both.groupBy("language", "term").agg(*(F.sum(count).alias(count) for count in counts))
 
 
-def _directions(counts: DataFrame, numbers: range) -> DataFrame:
-    """Each term's weight per topic: how far its share there exceeds that in the language, scaled to unit variance."""
-    summed = counts.selectExpr("*", f"double({' + '.join(f'count_{k}' for k in numbers)}) AS uses")
-    moments = {}
-    for k in numbers:
-        moments[f"size_{k}"] = f"double(sum(count_{k}))"
-        moments[f"square_{k}"] = f"double(sum(CAST(try_divide(pow(count_{k}, 2), uses) AS DECIMAL(28, 6))))"
-    languages = summed.groupBy("lang").agg(*named(**moments))
-    languages = languages.selectExpr("*", f"{' + '.join(f'size_{k}' for k in numbers)} AS all_uses")
+def _with_directions(counts: DataFrame, numbers: range) -> DataFrame:
+    """Add a term's weight per topic: how far its share there exceeds that in the language, scaled to unit variance.
+
+    A window holds a language's vocabulary, which is at most its documents' mean number of terms over ``min_share``.
+    """
+
+    def in_language(value: str) -> str:
+        return f"double(sum({value}) OVER (PARTITION BY language))"
 
     def weight(k: int) -> str:
         excess = f"try_divide(count_{k} * all_uses, size_{k} * uses) - 1"
         variance = f"greatest(try_divide(square_{k} * all_uses, size_{k} * size_{k}) - 1, 0)"
         return f"coalesce(bigint({_WEIGHT_UNIT} * try_divide({excess}, sqrt({variance}))), 0) AS weight_{k}"
 
-    return join_on_equal(summed, languages, ["lang"]).selectExpr("term", *map(weight, numbers))
+    moments = {"all_uses": in_language("uses")}
+    for k in numbers:
+        moments[f"size_{k}"] = in_language(f"count_{k}")
+        moments[f"square_{k}"] = in_language(f"CAST(try_divide(pow(count_{k}, 2), uses) AS DECIMAL(28, 6))")
+    summed = counts.selectExpr("*", " + ".join(f"count_{k}" for k in numbers) + " AS uses")
+    return summed.select("*", *named(**moments)).selectExpr(*counts.columns, *map(weight, numbers))
 
 
-def _numbered_by_size(rows: DataFrame) -> DataFrame:
-    """Unpack each ``row`` beside its topic's rank in its language, or 0 if it has none."""
-    sizes = rows.where("topic IS NOT NULL").groupBy("lang", "topic").agg(*named(documents="count(*)"))
-    rank = "row_number() OVER (PARTITION BY lang ORDER BY documents DESC, topic) AS rank"
-    ranks = broadcast_if_small(scratch_table(sizes.selectExpr("lang", "topic", rank)))
-    return join_on_equal(rows, ranks, ["lang", "topic"], "left").selectExpr("row.*", "coalesce(rank, 0) AS topic")
+def _ranks_by_size(nearest: DataFrame) -> DataFrame:
+    sizes = nearest.groupBy("language", "topic").agg(*named(documents="count(*)"))
+    rank = "row_number() OVER (PARTITION BY language ORDER BY documents DESC, topic) AS rank"
+    return sizes.selectExpr("language", "topic", rank)
