@@ -4,7 +4,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -145,11 +145,14 @@ class LoopState:
         if scope := _SCRATCH_SCOPE.get():
             scope.enter_context(self)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` and then remove the table saved before, which nothing but ``rows`` may still need."""
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` and then remove the table saved before, which nothing but ``rows`` may still need.
+
+        A filter on the columns of ``partition_by`` opens only the files of the rows that it keeps.
+        """
         spark = rows.sparkSession
         path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
         self._remove_written()
         self._written = spark, path
         return spark.read.schema(rows.schema).parquet(path)

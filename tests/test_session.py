@@ -1,7 +1,8 @@
 import threading
 from functools import partial
 
-from leadloom.session import concurrently
+from leadloom.session import LoopState, concurrently
+from tests.helpers import rows_of
 
 
 def test_concurrent_steps_inherit_local_properties_but_do_not_share_them(spark):
@@ -17,3 +18,12 @@ def test_concurrent_steps_inherit_local_properties_but_do_not_share_them(spark):
         assert concurrently(spark, partial(step, "a"), partial(step, "b")) == [("test", "a"), ("test", "b")]
     finally:
         context.setLocalProperty("caller", None)
+
+
+def test_a_partitioned_scratch_table_keeps_each_value_in_files_of_its_own(spark):
+    numbers = spark.range(6).selectExpr("id", "id % 3 AS step")
+    with LoopState() as state:
+        part = state.save(numbers, partition_by=["step"]).where("step = 1")
+        assert rows_of(part, "id", "input_file_name() LIKE '%/step=1/%'") == [(1, True), (4, True)]
+        nothing = state.save(numbers.where("false"), partition_by=["step"])
+        assert nothing.dtypes == numbers.dtypes and nothing.isEmpty()
