@@ -80,6 +80,7 @@ def raked_rates(
     cells = scratch_table(sized.groupBy("cell").agg(*named(tokens="sum(tokens)")).select("cell.*", "tokens"))
     count, tokens = cells.agg(*named(cells="count(*)", tokens="coalesce(sum(tokens), 0)")).first()
     tasks = max(math.ceil(count / _CELLS_PER_TASK), 1)
+    cells = cells.coalesce(tasks)
 
     def sampled(value: str) -> str:
         return f"sum(tokens * rate) OVER (PARTITION BY {value})"

@@ -6,6 +6,8 @@ step assigns a fresh part of the corpus to them and adds its words to their coun
 once, and none is held in a topic by its own words. Counts and scores are integers, so no partitioning changes them.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from leadloom.session import LoopState, scratch_table
 WORD = r"[\p{L}\p{M}]{3,}"
 
 _WEIGHT_UNIT = 1_000_000
+_TERMS_PER_TASK = 20_000
 
 
 def learn_topics(
@@ -40,18 +43,19 @@ def learn_topics(
         raise ValueError("there must be at least one topic and one step")
     numbers = range(1, topics + 1)
     with LoopState() as corpus, LoopState() as fitted, LoopState() as ranked:
-        bags = corpus.save(_bags(docs, word, steps, seed))
+        bags = corpus.save(_bags(docs, word, steps, seed), partition_by=["step"])
         model = fitted.save(_at_random(_vocabulary(bags, min_share, max_share), numbers, seed))
-        is_small = model.count() <= MAX_BROADCAST_ROWS
+        terms = model.count()
+        tasks = max(math.ceil(terms / _TERMS_PER_TASK), 1)
 
         def spread(model: DataFrame) -> DataFrame:
-            return F.broadcast(model) if is_small else model
+            return F.broadcast(model) if terms <= MAX_BROADCAST_ROWS else model
 
         for step in range(1, steps + 1):
             part = bags.where(f"step = {step}")
             assigned = part.join(_nearest(part, spread(model), numbers).drop("language"), "row_no")
-            held = _terms(assigned, "topic").join(spread(model), "term", "left_semi")
-            model = fitted.save(_with_directions(_counted(model, held, step**2, numbers), numbers))
+            held = _terms(assigned.sortWithinPartitions("language"), "topic").join(spread(model), "term", "left_semi")
+            model = fitted.save(_with_directions(_counted(model, held, step**2, numbers), numbers).coalesce(tasks))
         nearest = fitted.save(_nearest(bags, spread(model), numbers))
         ranks = nearest.join(broadcast_if_small(ranked.save(_ranks_by_size(nearest))), ["language", "topic"])
         rows = bags.select("row_no", "row").join(ranks, "row_no", "left")
@@ -61,7 +65,7 @@ def learn_topics(
 def _bags(docs: DataFrame, word: str, steps: int, seed: int) -> DataFrame:
     """Each document's distinct ``terms``, which are hashes of its language and a word, and the step that counts it.
 
-    Rows are in the order of their steps, so that a step can skip the pages of the others.
+    The rows of a step are in the order of their languages, so that a task looks up one vocabulary at a time.
     """
     others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name.lower() not in ("text", "topic"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(word), 0)
@@ -73,17 +77,25 @@ def _bags(docs: DataFrame, word: str, steps: int, seed: int) -> DataFrame:
     )
     terms = F.array_distinct(F.transform(words, lambda found: F.hash("language", found)))
     bags = dealt.withColumns({"row_no": F.monotonically_increasing_id(), "terms": terms})
-    return bags.drop("text").sortWithinPartitions("step")
+    return bags.drop("text").sortWithinPartitions("step", "language")
 
 
 def _terms(bags: DataFrame, *columns: str) -> DataFrame:
     return bags.select("language", *columns, F.explode("terms").alias("term"))
 
 
+def _per_term(held: DataFrame, **aggregates: str) -> DataFrame:
+    """Aggregate by ``language`` and ``term``. Spark finds a group sooner by one number than by two."""
+    keyed = held.groupBy(F.expr("shiftleft(bigint(language), 32) | (term & 4294967295) AS key"))
+    return keyed.agg(*named(**aggregates)).selectExpr(
+        "int(shiftright(key, 32)) AS language", "int(shiftright(shiftleft(key, 32), 32)) AS term", *aggregates
+    )
+
+
 def _vocabulary(bags: DataFrame, min_share: float, max_share: float) -> DataFrame:
     """The terms that are neither rare nor everywhere in their language."""
     sizes = bags.groupBy("language").agg(*named(documents="count(*)"))
-    found = _terms(bags).groupBy("language", "term").agg(*named(holders="count(*)")).where("holders > 1")
+    found = _per_term(_terms(bags), holders="count(*)").where("holders > 1")
     telling = f"holders BETWEEN documents * {float(min_share)}D AND documents * {float(max_share)}D"
     return found.join(broadcast_if_small(sizes), "language").where(telling).select("language", "term")
 
@@ -105,8 +117,8 @@ def _nearest(bags: DataFrame, model: DataFrame, numbers: range) -> DataFrame:
 def _counted(model: DataFrame, held: DataFrame, times: int, numbers: range) -> DataFrame:
     """The model's counts, with each ``held`` term added to its topic's several ``times``, so early guesses fade."""
     counts = [f"count_{k}" for k in numbers]
-    added = held.selectExpr("language", "term", *(f"IF(topic = {k}, {times}L, 0L)" for k in numbers))
-    both = model.select("language", "term", *counts).union(added)
+    added = _per_term(held, **{f"count_{k}": f"{times} * count_if(topic = {k})" for k in numbers})
+    both = model.select("language", "term", *counts).union(added).repartition("language")
     return both.groupBy("language", "term").agg(*(F.sum(count).alias(count) for count in counts))
 
 
