@@ -5,10 +5,11 @@ before ``test_from`` (by default the month before the run's) and closed since ar
 closed ones are held out as ``test``.
 """
 
+import uuid
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from leadloom.functions.stages import bare_stage
 from leadloom.functions.text import tidy
 from leadloom.operators.versions import ENTITY, first_version, latest_versions
 from leadloom.run import Run
-from leadloom.session import checkpoint_with
+from leadloom.session import checkpoint_with, shared_folder
+from leadloom.sinks.folders import Location
 
 _HASHED_FEATURES = 1 << 14
 
@@ -86,5 +88,18 @@ def _scored(labelled: DataFrame, features: Mapping[str, str], test_from: date, *
     regression = LogisticRegression(
         regParam=_PRIOR_PRECISION / seen["examples"], standardization=False, maxIter=40, tol=1e-4
     )
-    model = regression.fit(hashed.where("split = 'train'"))
+    model = _without_summary(rows.sparkSession, regression.fit(hashed.where("split = 'train'")))
     return model.transform(hashed).select(*kept, vector_to_array("probability")[1].alias("probability"))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as saved and loaded again, which tasks can always be sent.
+
+    A fresh model's training summary holds the session, and a session that has observed a query is not serialisable.
+    """
+    saved = Location(spark, f"{shared_folder(spark)}/model-{uuid.uuid4().hex}")
+    model.write().session(spark).save(saved.path)
+    try:
+        return LogisticRegressionModel.read().session(spark).load(saved.path)
+    finally:
+        saved.remove()

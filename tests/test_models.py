@@ -1,7 +1,7 @@
 """The models on held-out rows, against planted truths, and on inputs with nothing to learn from."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -12,6 +12,7 @@ from leadloom.models.ads import account_spend_forecast, ad_click_model, ad_segme
 from leadloom.models.funnel_mix import _with_carried_spend, fit_marketing_mix, funnel_mix_model
 from leadloom.models.outcomes import deal_win_model, lead_conversion_model
 from leadloom.models.stage_chances import absorption_chances, stage_win_probability
+from leadloom.session import observed
 from tests.awkward_data import awkward_tables
 from tests.helpers import AD_ACCOUNT, assert_same_rows, duck, frame, rows_of, write_inputs
 
@@ -61,6 +62,23 @@ def test_every_row_is_labelled_split_and_scored(spark, awkward_dir, model, table
     assert_same_rows(scored, expected.fetchall())
 
 
+def chances_after_an_observation(spark, folder, model, table: str, outcome: str, *ends: str) -> list[float]:
+    """The chance per label, where one source always ends badly and the other well."""
+    times = dict.fromkeys(["date_create", "date_modify", "insert_date"], datetime(2023, 1, 1))
+    staged = [times | {"project_id": "1", "id": n, "utm_source": "ab"[n % 2], outcome: ends[n % 2]} for n in range(80)]
+    session = spark.newSession()
+    with observed(session.range(1), size="count(*)") as (rows, _):
+        rows.collect()
+    scored = model(session, write_inputs(folder, **{table: staged}))
+    return [chance for _, chance in sorted(set(rows_of(scored, "label", "probability")))]
+
+
+def test_leads_are_scored_in_a_session_that_has_observed_a_query(spark, tmp_path):
+    leads = lead_conversion_model, "leads_staging", "status_id", "JUNK", "CONVERTED"
+    junk, converted = chances_after_an_observation(spark, tmp_path, *leads)
+    assert junk < 0.3 and converted > 0.7
+
+
 def test_clicks_are_predicted_far_better_than_by_the_general_rate(spark, data_root):
     days = ad_click_model(spark, data_root / "sf0.01").toArrow().to_pandas()
     ((rate,),) = duck(data_root / "sf0.01").sql(
