@@ -79,6 +79,12 @@ def test_leads_are_scored_in_a_session_that_has_observed_a_query(spark, tmp_path
     assert junk < 0.3 and converted > 0.7
 
 
+def test_deals_are_scored_in_a_session_that_has_observed_a_query(spark, tmp_path):
+    deals = deal_win_model, "deals_staging", "stage_id", "C1:LOSE", "C1:WON"
+    lost, won = chances_after_an_observation(spark, tmp_path, *deals)
+    assert lost < 0.3 and won > 0.7
+
+
 def test_clicks_are_predicted_far_better_than_by_the_general_rate(spark, data_root):
     days = ad_click_model(spark, data_root / "sf0.01").toArrow().to_pandas()
     ((rate,),) = duck(data_root / "sf0.01").sql(
