@@ -13,6 +13,9 @@ from leadloom.sources.pages import IS_GOOD_PAGE
 
 ACCOUNT_DAY = [*AD_ACCOUNT, "date"]
 
+# A task holds each of its rows in the hash table of every aggregate that it runs, about a kilobyte in all.
+ROWS_PER_TASK = 200_000
+
 
 class Change(NamedTuple):
     """What a refresh does: the accounts' last days whose stored rows are ``given_up``, and the records ``added``."""
@@ -28,7 +31,7 @@ def distinct_ad_days(history: DataFrame) -> DataFrame:
 
 def summarise_ad_days(history: DataFrame, keys: Sequence[str], summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``summary`` of the distinct rows, in a single shuffle, if all that it groups by includes ``keys``."""
-    return by_group(history, keys, lambda rows, _: summary(distinct_ad_days(rows)))
+    return by_group(history, keys, lambda rows, _: summary(distinct_ad_days(rows)), rows_per_task=ROWS_PER_TASK)
 
 
 def refetched_days(marks: DataFrame, records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ map-side combining, and their windows run over range-partitioned chunks, each co
 summary of the chunks around it. The result is the same whichever way a group goes.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -164,14 +165,19 @@ class HotGroups(Groups):
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The key hashes of the groups above one task's fair share: at most one per shuffle partition."""
+    return _sizes(rows, keys)[1]
+
+
+def _sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[float, list[int]]:
+    """From one sample, about how many the rows are, and their ``hot_groups``."""
     spark = rows.sparkSession
     min_rows, partitions = int(spark.conf.get(MIN_HOT_ROWS, None) or _DEFAULT_MIN_HOT_ROWS), shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS / min_rows)
     sample = rows.sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS hash")
-    sizes = sample.groupBy("hash").count().where(f"count >= {min_rows * fraction}")
-    largest = sizes.orderBy("count", ascending=False).take(partitions)
-    fair_share = sample.count() / partitions if largest else 0
-    return [group["hash"] for group in largest if group["count"] > fair_share]
+    large = f"collect_list(struct(count, hash)) FILTER (WHERE count >= {min_rows * fraction})"
+    found = named(sampled="coalesce(sum(count), 0)", largest=f"slice(sort_array({large}, false), 1, {partitions})")
+    sampled, largest = sample.groupBy("hash").count().agg(*found).first()
+    return sampled / fraction, [group["hash"] for group in largest if group["count"] > sampled / partitions]
 
 
 def by_group(
@@ -179,16 +185,21 @@ def by_group(
     keys: Sequence[str],
     work: Callable[[DataFrame, Groups], DataFrame],
     sized_by: DataFrame | None = None,
+    rows_per_task: float = math.inf,
 ) -> DataFrame:
     """Apply ``work``, which must treat each group on its own, to the ordinary and to the hot groups.
 
     Where ``rows`` are costly to compute, give the stored table that they come from as ``sized_by``.
+    Spark sizes tasks by their compressed bytes, and makes no more than the session's shuffle partitions. If ``work``
+    holds its rows in memory, give ``rows_per_task``, and the ordinary groups get as many tasks as that takes.
     """
-    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    size, hot = _sizes(rows if sized_by is None else sized_by, keys)
+    needed = math.ceil(size / rows_per_task)
+    tasks = [max(needed, rows.sparkSession.sparkContext.defaultParallelism)] if needed > 1 else []
     if not hot:
-        return work(rows.repartition(*keys), Groups(keys))
+        return work(rows.repartition(*tasks, *keys), Groups(keys))
     is_hot = one_of(_key_hash(keys), hot)
-    ordinary = work(rows.where(f"NOT {is_hot}").repartition(*keys), Groups(keys))
+    ordinary = work(rows.where(f"NOT {is_hot}").repartition(*tasks, *keys), Groups(keys))
     return ordinary.unionByName(work(rows.where(is_hot), HotGroups(keys)))
 
 
