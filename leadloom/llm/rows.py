@@ -1,14 +1,11 @@
 """Rows and their ids."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named
+from leadloom.operators.joins import sifted
 from leadloom.session import scratch_table
 
-# A Bloom filter of ids has at most this many words of 64 bits, which bounds its broadcast to some tens of megabytes.
-_FILTER_WORDS = 1 << 21
-
 
 def one_row_per_id(rows: DataFrame, id_column: str, ids_from: DataFrame | None = None) -> DataFrame:
     """Of rows that share an id, keep the one whose JSON sorts last. Rows without an id all stay.
@@ -31,23 +28,6 @@ def without_ids(rows: DataFrame, dropped: DataFrame, id_column: str) -> DataFram
     return rows.join(ids, rows[id_column] == ids["dropped_id"], "left_anti")
 
 
-def sifted(rows: DataFrame, ids: DataFrame, id_column: str, words: int = _FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Part ``rows``, without a shuffle, into those whose integer id may be among the ``ids`` and those whose is not.
-
-    Only the first need to be shuffled to meet the ids. A Bloom filter decides, so some others come with them: few up
-    to ten million ids, and nearly all beyond a few hundred million.
-    """
-
-    def probe(key: str) -> list[str]:
-        bits = " | ".join(f"shiftleft(1L, hash(bigint({key}), {number}) & 63)" for number in range(3))
-        return [f"pmod(xxhash64(bigint({key})), {words}) AS word", f"{bits} AS bits"]
-
-    bloom = scratch_table(ids.selectExpr(*probe(id_column)).groupBy("word").agg(*named(set_bits="bit_or(bits)")))
-    probed = rows.selectExpr("struct(*) AS row", *probe(id_column)).join(F.broadcast(bloom), "word", "left")
-    passes = "(set_bits & bits) <=> bits"
-    return probed.where(passes).select("row.*"), probed.where(f"NOT {passes}").select("row.*")
-
-
 def without_few_ids(rows: DataFrame, dropped: DataFrame, id_column: str) -> DataFrame:
     """``without_ids`` for wide rows of which most stay. Those are read twice rather than shuffled."""
     ids = scratch_table(dropped.select(id_column))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import literal, named
 from leadloom.operators.groups import by_group
+from leadloom.operators.star import AD_KEY
 from leadloom.schemas import AD_ACCOUNT, AD_DAY
 from leadloom.sources.pages import IS_GOOD_PAGE
 
@@ -26,7 +27,17 @@ class Change(NamedTuple):
 
 def distinct_ad_days(history: DataFrame) -> DataFrame:
     """The history with rows that differ only in ``ingest_seq`` counted once, at their first place."""
-    return history.groupBy(*AD_DAY).agg(*named(ingest_seq="min(ingest_seq)"))
+    # Below a plain min, Spark would drop the sort of distinct_by_ad as needless.
+    return history.groupBy(*AD_DAY).agg(*named(ingest_seq="min_by(ingest_seq, ingest_seq)"))
+
+
+def distinct_by_ad(history: DataFrame) -> DataFrame:
+    """``distinct_ad_days`` with each ad's days side by side, for a history that is to be written.
+
+    These differ only in a few numbers, so this shuffle, later ones and the files all compress far better.
+    """
+    in_ad_order = history.sortWithinPartitions("ad_id", "date")
+    return by_group(in_ad_order, AD_KEY, lambda rows, _: distinct_ad_days(rows), history, ROWS_PER_TASK)
 
 
 def summarise_ad_days(history: DataFrame, keys: Sequence[str], summary: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.sql import filled, named
+from leadloom.session import scratch_table
+
 MAX_BROADCAST_ROWS = 200_000
 
+# A Bloom filter of ids has at most this many words of 64 bits, which bounds its broadcast to some tens of megabytes.
+_FILTER_WORDS = 1 << 21
+
 
 def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, with null equal to null. The keys come out once.
@@ -31,3 +37,35 @@ def broadcast_if_small(rows: DataFrame, no_more_than: DataFrame | None = None) -
     """
     is_small = (rows if no_more_than is None else no_more_than).count() <= MAX_BROADCAST_ROWS
     return F.broadcast(rows) if is_small else rows
+
+
+def sifted(rows: DataFrame, ids: DataFrame, id_column: str, words: int = _FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose integer id may be among the ``ids`` and those whose is not.
+
+    Only the first need to be shuffled to meet the ids. A Bloom filter decides, so some others come with them: few up
+    to ten million ids, and nearly all beyond a few hundred million.
+    """
+
+    def probe(key: str) -> list[str]:
+        bits = " | ".join(f"shiftleft(1L, hash(bigint({key}), {number}) & 63)" for number in range(3))
+        return [f"pmod(xxhash64(bigint({key})), {words}) AS word", f"{bits} AS bits"]
+
+    bloom = scratch_table(ids.selectExpr(*probe(id_column)).groupBy("word").agg(*named(set_bits="bit_or(bits)")))
+    probed = rows.selectExpr("struct(*) AS row", *probe(id_column)).join(F.broadcast(bloom), "word", "left")
+    passes = "(set_bits & bits) <=> bits"
+    return probed.where(passes).select("row.*"), probed.where(f"NOT {passes}").select("row.*")
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """An exact semi-join for wide ``rows``, in two parts: rows known to be alone with their keys, and all others.
+
+    A Bloom filter drops most rows without a match. Only the keys of the rest are shuffled, to find those that repeat
+    or have passed by mistake. A second filter sends the rows of these through a join, and leaves the first part where
+    it was read.
+    """
+    hashed, wanted = f"xxhash64({', '.join(keys)}) AS _key_hash", scratch_table(wanted.select(*keys))
+    likely, _ = sifted(rows.where(filled(*keys)).selectExpr("*", hashed), wanted.selectExpr(hashed), "_key_hash")
+    both = likely.selectExpr(*keys, "true AS _is_row").union(wanted.selectExpr(*keys, "false"))
+    judged = both.groupBy(*keys).agg(*named(_is_unclear="count_if(_is_row) > 1 OR bool_and(_is_row)"))
+    doubtful, alone = sifted(likely, judged.where("_is_unclear").selectExpr(hashed), "_key_hash")
+    return alone.select(*rows.columns), doubtful.join(wanted, list(keys), "left_semi").select(*rows.columns)

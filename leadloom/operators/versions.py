@@ -9,6 +9,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from leadloom.functions.sql import filled, named, struct
+from leadloom.operators.joins import matching_rows
+from leadloom.session import is_small
 
 ENTITY = ("project_id", "id")
 LOAD_RANK = ("insert_date", "ingest_seq")
@@ -67,9 +69,13 @@ def holding_both_maxima(staging: DataFrame, columns: Iterable[str], keys: Sequen
 
     A key gives no row if an older version was loaded last, and several if tied rows differ. With the
     default key, projects that share an id displace each other. ``latest_versions`` does none of this.
+    Of a large table little more than the keys, the two times and the tied rows is shuffled.
     """
-    holders = staging.join(version_maxima(staging, keys), [*keys, "date_modify", "insert_date"], "left_semi")
-    return holders.selectExpr(*columns).distinct()
+    columns, maxima = list(columns), version_maxima(staging, keys)
+    if is_small(staging) or not set(keys) <= set(columns):
+        return staging.join(maxima, maxima.columns, "left_semi").selectExpr(*columns).distinct()
+    alone, others = matching_rows(staging, maxima, maxima.columns)
+    return alone.selectExpr(*columns).union(others.selectExpr(*columns).distinct())
 
 
 def without_refetches(staging: DataFrame, columns: Iterable[str]) -> DataFrame:

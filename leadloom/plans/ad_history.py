@@ -179,7 +179,7 @@ def search_history_refresh(spark: SparkSession, data_dir: str, **options) -> Dat
 def ad_history_rewrite(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Write every history as ordered CSV without repeated rows, and return the files with each ``row_no``."""
     run = Run(spark, data_dir, **options)
-    distinct = ad_history.distinct_ad_days(run.read_ad_history())
+    distinct = ad_history.distinct_by_ad(run.read_ad_history())
     path = write_history_files(run.folder("ad_history_csv"), distinct, AD_DAY, run.label("rewrite"))
     return read_history_files(spark, path)
 

@@ -14,7 +14,7 @@ from leadloom.operators.joins import broadcast_if_small
 from leadloom.operators.periods import periods
 from leadloom.run import Run
 from leadloom.schemas import BY_PROJECT, INT, LONG, TEXT, TIME, TableSpec, pick
-from leadloom.session import concurrently, scratch_table
+from leadloom.session import concurrently, scratch_scope, scratch_table
 from leadloom.sinks.tables import BucketedTable, Table
 from leadloom.sources.crm_records import crm_records
 from leadloom.sources.pages import well_formed
@@ -68,7 +68,8 @@ def rebuild(run: Run, feed: Feed, rule: str = DEFAULT_RULE) -> Table:
     table, staging = run.table(feed.final), run.stored(feed.table)
     built_from = [rule, *feed.key, *feed.final.columns, *staging.state()]
     if table.folder.last_facts().get("built_from") != built_from:
-        table.replace(final_rows(staging.read(), feed, rule), run.label(rule), built_from=built_from)
+        with scratch_scope():
+            table.replace(final_rows(staging.read(), feed, rule), run.label(rule), built_from=built_from)
     return table
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import feeds
 from leadloom.functions.sql import literal, named
-from leadloom.operators.ad_history import distinct_ad_days
+from leadloom.operators.ad_history import distinct_by_ad
 from leadloom.plans.ad_history import history_lines, write_history_files
 from leadloom.plans.ad_star import refresh_and_publish
 from leadloom.plans.crm_run import CORE_TABLES, choose_tables, load_and_export
 from leadloom.plans.crm_tables import DEFAULT_RULE, final_rows
 from leadloom.run import Run
 from leadloom.schemas import AD_DAY, INT, LONG, PROJECT, TEXT, TableSpec
-from leadloom.session import concurrently
+from leadloom.session import concurrently, scratch_scope
 from leadloom.sinks.files import read_parquet
 from leadloom.sinks.folders import Commit, Location
 from leadloom.sinks.retention import RETENTION_LOG, Holds, free_superseded
@@ -93,13 +93,14 @@ def _publish_round(run: Run, number: int, readers: Mapping[str, Reader], rule: s
     def rebuild(feed: feeds.Feed) -> None:
         if not (table := run.table(feed.final)).holds(label):
             staged = run.read(feed.table).where(f"insert_date <= {literal(run.time)}")
-            table.replace(final_rows(staged, feed, rule), label)
+            with scratch_scope():
+                table.replace(final_rows(staged, feed, rule), label)
 
     def rewrite() -> None:
         folder = run.folder(_REBUILT[_AD_HISTORY])
         if all(commit.label != label for commit in folder.commits()):
             known = run.read_ad_history().where(f"date IS NULL OR date <= {literal(run.today)}")
-            write_history_files(folder, distinct_ad_days(known), AD_DAY, label)
+            write_history_files(folder, distinct_by_ad(known), AD_DAY, label)
 
     with run:
         concurrently(run.spark, rewrite, *(partial(rebuild, feed) for feed in feeds.CORE_DELTA_FEEDS))

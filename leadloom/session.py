@@ -43,6 +43,10 @@ _STARTUP_SETTINGS = {
 # The session setting for how many tasks parse JSON and CSV text. Unset, text is parsed where it is read.
 PARSER_TASKS = "spark.leadloom.parserTasks"
 
+# The session setting for the stored size up to which a shuffle costs less than avoiding it, and its default.
+SMALL_TABLE_BYTES = "spark.leadloom.smallTableBytes"
+_DEFAULT_SMALL_TABLE_BYTES = 4 << 20
+
 _SCRATCH_LOCK = threading.Lock()
 _SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -83,6 +87,11 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` hold at most ``SMALL_TABLE_BYTES``."""
+    return stored_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_TABLE_BYTES, None) or _DEFAULT_SMALL_TABLE_BYTES)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to ``PARSER_TASKS``, if that is set for inputs whose files Spark cannot split far enough."""
     tasks = rows.sparkSession.conf.get(PARSER_TASKS, None)

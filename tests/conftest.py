@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from leadloom.operators.groups import MIN_HOT_ROWS
-from leadloom.session import apply_defaults, build_session
+from leadloom.session import SMALL_TABLE_BYTES, apply_defaults, build_session
 from tests.awkward_data import awkward_tables
 from tests.helpers import write_inputs
 
@@ -37,6 +37,16 @@ def splitting_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def sparing_spark(spark):
+    """A session in which no table is small enough to be shuffled whole."""
+    session = spark.newSession()
+    apply_defaults(session)
+    session.conf.set(SMALL_TABLE_BYTES, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

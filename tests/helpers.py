@@ -89,6 +89,23 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute a result, and return how much its shuffles wrote."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    plan = result._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return below(plan)
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted with nulls first. Floats count last, since they may differ in their final digits."""
 
