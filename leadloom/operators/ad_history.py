@@ -58,7 +58,7 @@ def refetched_days(marks: DataFrame, records: DataFrame) -> DataFrame:
 def extended_history(kept: DataFrame, added: DataFrame) -> DataFrame:
     """Kept rows, then added ones, without repeats. Rows of one ad and day that differ all stay."""
     columns = ("ingest_seq", *AD_DAY)
-    return distinct_ad_days(kept.selectExpr(*columns).union(added.selectExpr(*columns)))
+    return distinct_by_ad(kept.selectExpr(*columns).union(added.selectExpr(*columns)))
 
 
 def from_mark(rows: DataFrame, marks: DataFrame, today: date) -> DataFrame:

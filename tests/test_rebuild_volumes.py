@@ -50,3 +50,10 @@ def test_repeated_ad_days_are_dropped_with_half_the_shuffle(history):
     plain = history.groupBy(*schemas.AD_DAY).min("ingest_seq")
     assert rows_of(ad_history.distinct_by_ad(history)) == rows_of(plain, "*")
     assert shuffled_bytes(ad_history.distinct_by_ad(history)) < shuffled_bytes(plain) / 2
+
+
+def test_a_history_is_extended_with_half_the_shuffle(history):
+    plain = history.groupBy(*schemas.AD_DAY).min("ingest_seq")
+    extended = ad_history.extended_history(history.where("day(date) < 20"), history.where("day(date) = 20"))
+    assert shuffled_bytes(extended) < shuffled_bytes(plain) / 2
+    assert rows_of(extended) == rows_of(plain)
