@@ -9,7 +9,7 @@ from leadloom import feeds, schemas
 from leadloom.plans.crm_tables import DEFAULT_RULE, final_rows
 from leadloom.run import Run
 from leadloom.schemas import Schema
-from leadloom.session import concurrently
+from leadloom.session import concurrently, is_small
 from leadloom.sinks.files import read_csv, write_csv
 from leadloom.sources.registry import with_project
 
@@ -20,13 +20,14 @@ def export_tables(run: Run, tables: Mapping[str, DataFrame]) -> str:
     """Write the tables to ``<path>/table_name=<table>/folder=<project folder>`` and return the path.
 
     Every export has a new path, so no file of an earlier one can linger in it. A project gets no
-    files for a table in which it has no rows.
+    files for a table in which it has no rows. A large table is not shuffled, so a project gets a file from
+    each task that reads some of its rows.
     """
     accounts = run.read(schemas.CRM_ACCOUNTS)
 
     def export(path: str, name: str, rows: DataFrame) -> None:
         placed = with_project(rows, accounts, "folder").selectExpr(*rows.columns, "folder")
-        write_csv(placed, table_path(path, name), ["folder"], separator=";")
+        write_csv(placed, table_path(path, name), ["folder"], separator=";", gathers=is_small(rows))
 
     with run.folder(EXPORTS).writing(run.label("export")) as path:
         concurrently(run.spark, *(partial(export, path, name, rows) for name, rows in tables.items()))

@@ -41,10 +41,19 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def write_csv(
-    rows: DataFrame, path: str, partition_by: Sequence[str], separator: str = ",", order_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    separator: str = ",",
+    order_by: str | None = None,
+    gathers: bool = True,
 ) -> None:
-    """Add CSV files below ``path``. The partition columns and ``order_by`` are left out of the lines."""
-    lines = _arranged(rows, partition_by, order_by)
+    """Add CSV files below ``path``. The partition columns and ``order_by`` are left out of the lines.
+
+    Unless the write ``gathers`` or orders each folder's rows, nothing is shuffled, and every task writes its own file
+    to each folder that it has rows for.
+    """
+    lines = _arranged(rows, partition_by, order_by) if gathers or order_by else rows
     if order_by:
         lines = lines.drop(order_by)
     writer = lines.write.options(**CSV_DIALECT, sep=separator, emptyValue="").partitionBy(*partition_by)
