@@ -18,10 +18,10 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = 8 << 20) -> Ite
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         for start, end in pairwise([*run_starts(ends // max_bytes), len(ends)]):
             yield batch.slice(start, end - start)
-    _release_memory()
+    release_memory()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Give back what Arrow and, where it is glibc, the C library have kept. A worker outlives its task."""
     pa.default_memory_pool().release_unused()
     with suppress(AttributeError, OSError, TypeError):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.sql import named
-from leadloom.llm.batches import as_lists, flat, hash_strings, portions, scrambled, spelled, split_words
+from leadloom.llm.batches import as_lists, flat, hash_strings, portions, release_memory, scrambled, spelled, split_words
 from leadloom.session import shipped
 
 # The hash buckets for words, word shapes and pairs of shapes. Recurrences need one each for their 16 patterns.
@@ -42,8 +42,9 @@ def fit_quality_model(
     """Learn from ``docs`` of ``doc_id, text`` and ``labels`` of ``doc_id, quality``, where 1 is good and 0 bad.
 
     At most ``max_labelled`` documents are used, drawn by a hash of their ids; this bounds the memory for
-    fitting (4 KB each) and the broadcast. Null labels and texts without words teach nothing. Several labels
-    of one document, or of copies of one text, count as one with their mean.
+    fitting (4 KB each) and the broadcast. A task does the fitting, and only the model is collected. Null labels and
+    texts without words teach nothing. Several labels of one document, or of copies of one text, count as one with
+    their mean.
     """
     votes = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(*named(label="avg(quality)"))
     present = votes.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -56,9 +57,27 @@ def fit_quality_model(
             terms = as_lists(term_frequencies(batch["text"]).ravel(), np.arange(len(batch)) * TERMS)
             yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "label": batch["label"], "terms": terms})
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _fitted(*_in_id_order(list(batches)), dimensions)
+        release_memory()
+        yield pa.record_batch({name: as_lists(part.ravel(), np.zeros(1)) for name, part in model._asdict().items()})
+
     described = sample.mapInArrow(shipped(describe), "doc_id BIGINT, label DOUBLE, terms ARRAY<FLOAT>")
-    rows = described.toArrow().sort_by("doc_id")
-    return _fitted(flat(rows["terms"]).reshape(-1, TERMS), rows["label"].to_numpy(), dimensions)
+    parts = ", ".join(f"{name} ARRAY<DOUBLE>" for name in QualityModel._fields)
+    fitted = described.repartition(1).mapInArrow(shipped(fit), parts).toArrow()
+    if not len(fitted):
+        return _fitted(*_in_id_order([]), dimensions)
+    projection, vectors, means = map(flat, fitted.columns)
+    width = len(projection) // TERMS
+    return QualityModel(projection.reshape(-1, width), vectors.reshape(-1, width), means)
+
+
+def _in_id_order(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The term frequencies and labels of the sample, in an order that no partitioning changes."""
+    if not batches:
+        return np.empty((0, TERMS), np.float32), np.empty(0)
+    rows = pa.Table.from_batches(batches).sort_by("doc_id")
+    return flat(rows["terms"]).reshape(-1, TERMS), rows["label"].to_numpy()
 
 
 def _fitted(terms: np.ndarray, labels: np.ndarray, dimensions: int) -> QualityModel:

@@ -71,3 +71,17 @@ def test_held_out_documents_of_both_kinds_are_told_apart(spark, data_root):
     recalls = dict(rows_of(hits))
     assert recalls[0] > 0.9
     assert recalls[1] > 0.99
+
+
+def test_only_the_model_is_collected_and_not_the_terms_of_the_sample(spark, monkeypatch):
+    docs, labels = table(spark, DOCS, corpus(600)), table(spark, LABELS, [(n, int(n % 3 > 0)) for n in range(600)])
+    collected, to_arrow = [], type(docs).toArrow
+
+    def collect(rows) -> pa.Table:
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", collect)
+    fitted = fit_quality_model(docs, labels)
+    assert len(fitted.vectors) > 400
+    assert 0 < sum(each.nbytes for each in collected) < 1.1 * sum(part.nbytes for part in fitted)
