@@ -227,14 +227,16 @@ def _described(run: Run, path: str, tables: Mapping[str, Exported]) -> DataFrame
         return rows.selectExpr("project_id", literal(name), "NULL", "true", "NULL", "NULL")
 
     rows = reduce(DataFrame.union, [*map(exported, tables), *(appended(*staged) for staged in _stagings(tables))])
-    per_id = rows.groupBy(*TABLE_KEY, "id", "file").agg(
+    # A row counts once under its file and once under its bare id, so that no path is shuffled with each id.
+    twice = "stack(2, NULL, file, is_loaded, change_time, id, NULL, false, NULL) AS (id, file, is_loaded, change_time)"
+    per_id_or_file = rows.selectExpr(*TABLE_KEY, twice).groupBy(*TABLE_KEY, "id", "file").agg(
         *named(exported="count(file)", loaded="count_if(is_loaded)", newest="max(change_time)")
     )
-    found = per_id.groupBy(*TABLE_KEY).agg(
+    found = per_id_or_file.groupBy(*TABLE_KEY).agg(
         *named(
             files="sort_array(collect_set(file))",
             row_count="sum(exported)",
-            distinct_ids="count(DISTINCT id)",
+            distinct_ids="count(id)",
             newest_change="max(newest)",
             rows_loaded="sum(loaded)",
         )
@@ -251,16 +253,18 @@ def _with_changes(
     compared = earlier.where(one_of("table_name", tables)).groupBy("table_name")
     paths = dict(compared.agg(*named(path="max_by(path, export_no)")).take(len(tables)))
 
-    def hashed(root: str, name: str) -> DataFrame:
+    def hashed(root: str, name: str, is_new: bool) -> DataFrame:
+        """Rows need only be told apart where there are two exports to compare."""
         columns = tables[name].columns
+        digest = f"unhex(sha2(to_json({struct(*schemas.without(columns, *LOAD_TIME))}), 256))"
         return read_export(run.spark, root, name, columns).selectExpr(
             "coalesce(project_id, '') AS project_id",
             f"{literal(name)} AS table_name",
-            f"unhex(sha2(to_json({struct(*schemas.without(columns, *LOAD_TIME))}), 256)) AS row",
-            f"{root == path} AS is_new",
+            f"{digest if paths.get(name, path) != path else 'binary(NULL)'} AS row",
+            f"{is_new} AS is_new",
         )
 
-    both = [hashed(root, name) for name in tables for root in (path, paths.get(name)) if root]
+    both = [hashed(path, name, True) for name in tables] + [hashed(root, name, False) for name, root in paths.items()]
     copies = reduce(DataFrame.union, both).groupBy(*TABLE_KEY, "row")
     changes = (
         copies.agg(*named(old="count_if(NOT is_new)", new="count_if(is_new)"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from leadloom import schemas
 from leadloom.plans.crm_export import export_tables, read_export
+from leadloom.plans.crm_run import crm_export_manifest
 from leadloom.run import Run
 from tests.helpers import land, project, rows_of, shuffled_bytes, write_inputs
 
@@ -42,3 +43,11 @@ def test_a_large_table_is_exported_whole_without_shuffling_it(sparing_spark, inp
     assert shuffled_bytes(written[-1]) < DEALS
     exported = rows_of(read_export(sparing_spark, path, "deals", schemas.DEAL), "id", "folder")
     assert exported == [(n, f"export/Project {n % 2 + 1}") for n in range(DEALS)]
+
+
+def test_the_manifest_of_a_first_export_shuffles_little_more_than_the_ids(spark, inputs, written):
+    manifest = crm_export_manifest(spark, inputs, days_before=()).where("table_name = 'fact_deals'")
+    counts = rows_of(manifest, "previous_rows", "row_count", "rows_added", "rows_removed")
+    assert counts == [(0, DEALS // 2, DEALS // 2, 0)] * 2
+    (entry,) = (rows for rows in written if "export_no" in rows.columns)
+    assert shuffled_bytes(entry) < 20 * DEALS
