@@ -11,32 +11,43 @@ from leadloom.run import Run
 from leadloom.schemas import Schema
 from leadloom.session import concurrently, is_small
 from leadloom.sinks.files import read_csv, write_csv
+from leadloom.sinks.folders import Location
 from leadloom.sources.registry import with_project
 
 EXPORTS = "exports"
 
 
-def export_tables(run: Run, tables: Mapping[str, DataFrame]) -> str:
+def export_tables(run: Run, tables: Mapping[str, DataFrame], state: list | None = None) -> str:
     """Write the tables to ``<path>/table_name=<table>/folder=<project folder>`` and return the path.
 
     Every export has a new path, so no file of an earlier one can linger in it. A project gets no
     files for a table in which it has no rows. A large table is not shuffled, so a project gets a file from
     each task that reads some of its rows.
+
+    ``state`` is a value that changes whenever the tables may have. While it and the registry are as at the last
+    export, and that still has all its files, it stays current and its path is returned.
     """
-    accounts = run.read(schemas.CRM_ACCOUNTS)
+    accounts, folder, label = run.read(schemas.CRM_ACCOUNTS), run.folder(EXPORTS), run.label("export")
+    facts = {"built_from": state and [*state, run.stored(schemas.CRM_ACCOUNTS).state()]}
+    if state and folder.last_facts().get("built_from") == facts["built_from"]:
+        last = folder.commits()[-1]
+        files = Location(run.spark, last.path)
+        if last.label <= label and files.exists() and files.size() == folder.facts(last)["bytes"]:
+            return last.path
 
     def export(path: str, name: str, rows: DataFrame) -> None:
         placed = with_project(rows, accounts, "folder").selectExpr(*rows.columns, "folder")
         write_csv(placed, table_path(path, name), ["folder"], separator=";", gathers=is_small(rows))
 
-    with run.folder(EXPORTS).writing(run.label("export")) as path:
+    with folder.writing(label, facts=facts) as path:
         concurrently(run.spark, *(partial(export, path, name, rows) for name, rows in tables.items()))
+        facts["bytes"] = state and Location(run.spark, path).size()
     return path
 
 
 def export_path(run: Run) -> str:
-    """The path of the last export that was made at the run's time."""
-    return [each.path for each in run.store.folder(EXPORTS).commits() if each.label == run.label("export")][-1]
+    """The path of the last export that was made up to the run's time."""
+    return [each.path for each in run.store.folder(EXPORTS).commits() if each.label <= run.label("export")][-1]
 
 
 def table_path(path: str, name: str) -> str:

@@ -2,7 +2,7 @@
 
 The manifest is the plain Parquet folder ``<output>/export_manifest``. Each run adds one file to it once its
 export is whole, with a row per registered project and table that names the ``files``. Any tool finds the newest
-export in the rows with the highest ``export_no``.
+export in the rows with the highest ``export_no``. A run that changes no table names the same files again.
 """
 
 import zlib
@@ -187,7 +187,8 @@ def load_and_export(
     earlier = read_manifest(run.spark, run.output)
     number, is_done = earlier.selectExpr("coalesce(max(export_no), 0)", f"bool_or(run = {literal(label)})").first()
     if not is_done:
-        path = export_tables(run, _updated(run, tables, Loading(names, rule, from_all_pages)))
+        updated = _updated(run, tables, Loading(names, rule, from_all_pages))
+        path = export_tables(run, updated, [[name, *_state(run, tables[name])] for name in names])
         rows = _described(run, path, tables)
         if with_changes:
             rows = _with_changes(run, rows, path, tables, earlier)
@@ -209,6 +210,12 @@ def _updated(run: Run, tables: Mapping[str, Exported], how: Loading) -> dict[str
     return updated
 
 
+def _state(run: Run, table: Exported) -> list:
+    """A value that changes whenever a table's export may have to."""
+    sources = filter(None, [table.staging or table.feed.table, table.feed.final])
+    return [ddl(table.columns), run.staying(table.columns), *(run.stored(spec).state() for spec in sources)]
+
+
 def _described(run: Run, path: str, tables: Mapping[str, Exported]) -> DataFrame:
     def exported(name: str) -> DataFrame:
         table = tables[name]

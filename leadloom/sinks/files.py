@@ -37,7 +37,9 @@ def _arranged(rows: DataFrame, partition_by: Sequence[str], order_by: str | None
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: str | None = None) -> None:
-    _arranged(rows, partition_by, order_by).write.partitionBy(*partition_by).parquet(path)
+    """Stored tables are kept for long, so they are compressed with Zstandard unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    _arranged(rows, partition_by, order_by).write.partitionBy(*partition_by).parquet(path, compression=codec)
 
 
 def write_csv(

@@ -1,15 +1,16 @@
 """How much an export shuffles and writes. All rows are made up."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from leadloom import schemas
-from leadloom.plans.crm_export import export_tables, read_export
-from leadloom.plans.crm_run import crm_export_manifest
+from leadloom.plans.crm_export import export_path, export_tables, read_export
+from leadloom.plans.crm_run import crm_configured_run, crm_export_manifest
 from leadloom.run import Run
-from tests.helpers import land, project, rows_of, shuffled_bytes, write_inputs
+from tests.helpers import land, page, project, rows_of, shuffled_bytes, write_inputs
 
 DEALS = 6000
 
@@ -51,3 +52,19 @@ def test_the_manifest_of_a_first_export_shuffles_little_more_than_the_ids(spark,
     assert counts == [(0, DEALS // 2, DEALS // 2, 0)] * 2
     (entry,) = (rows for rows in written if "export_no" in rows.columns)
     assert shuffled_bytes(entry) < 20 * DEALS
+
+
+def test_an_export_is_written_again_only_when_it_is_no_longer_current(spark, inputs, tmp_path):
+    def export(day: int, deals: int) -> Path:
+        options = {"output": tmp_path / "store", "run_time": datetime(2023, 7, day)}
+        assert rows_of(crm_configured_run(spark, inputs, ["fact_deals"], **options), "sum(row_count)") == [(deals,)]
+        return Path(export_path(Run(spark, inputs, **options)))
+
+    first = export(1, DEALS)
+    assert export(2, DEALS) == first
+    next(first.rglob("*.csv")).unlink()
+    assert export(3, DEALS) != first
+    write_inputs(inputs, crm_accounts=[project("1")])
+    export(4, DEALS // 2)
+    land(inputs, "crm_pages", [page(1, {"result": [{"ID": DEALS, "DATE_MODIFY": "2023-07-04T00:00:00"}]})])
+    export(5, DEALS // 2 + 1)
