@@ -36,9 +36,11 @@ def _arranged(rows: DataFrame, partition_by: Sequence[str], order_by: str | None
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: str | None = None, codec: str = "zstd"
+) -> None:
     """Stored tables are kept for long, so they are compressed with Zstandard unless the session names a codec."""
-    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or codec
     _arranged(rows, partition_by, order_by).write.partitionBy(*partition_by).parquet(path, compression=codec)
 
 

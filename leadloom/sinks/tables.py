@@ -157,6 +157,8 @@ class Table:
 class PatchedTable(Table):
     """A table of numbered parts, each in a folder of its own, so that a change to some leaves the others alone."""
 
+    _codec = "zstd"
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts in which ``rows`` would be stored."""
         return sorted(rows.selectExpr(f"collect_set({self._part_of_row()})").first()[0])
@@ -184,7 +186,7 @@ class PatchedTable(Table):
 
     def _write_files(self, rows: DataFrame, path: str, order_by: str | None = None) -> None:
         placed = self._declared(rows).selectExpr("*", f"{self._part_of_row()} AS {self._parts[0]}")
-        write_parquet(placed, path, [*self._parts, *self.spec.partition_by], order_by)
+        write_parquet(placed, path, [*self._parts, *self.spec.partition_by], order_by, self._codec)
 
 
 class MonthlyTable(PatchedTable):
@@ -202,6 +204,8 @@ class BucketedTable(PatchedTable):
     MIN_BUCKETS = 16
     BUCKET_BYTES = 64 << 20
 
+    # BUCKET_BYTES counts stored bytes, so a denser codec would make each upsert rewrite more rows.
+    _codec = "snappy"
     _parts = ("bucket",)
     _chosen: int | None = None
 
