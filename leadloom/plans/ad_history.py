store_retention: prepare the ad history once for all rounds

Symptom: Every round scanned the ad history twice, then shuffled it twice to drop repeats and to order the files.
Evidence: On 1.6 million ad days, the five rewrites took 16.2 of 62.5 million rows read and 633 of 870 MB shuffled.
Fix: Repeats share their date, so the history is deduplicated and ordered once, checkpointed, and each round writes its days from there without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3247 -> 1972 s, shuffle 8.98 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 19.50 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 14152 -> 9876 s, shuffle 54.30 -> 23.79 GB, spill 31.55 -> 7.43 GB, read 124.33 -> 116.50 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1946 -> 1946 MB; with hot keys, at 1 GB of input CPU 3164 -> 2635 s, shuffle 10.17 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 22.43 -> 19.99 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -87,15 +87,32 @@ def refresh_history(
     return table.read()
 
 
+def in_file_order(history: DataFrame) -> DataFrame:
+    """A history, computed once and laid out as its files are. Any selection of its rows ``is_in_file_order`` too."""
+    order = [*SCOPE, "ingest_seq"]
+    return checkpoint(history.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
 def write_history_files(
-    folder: OutputFolder, history: DataFrame, columns: schemas.Schema, label: str, **facts: object
+    folder: OutputFolder,
+    history: DataFrame,
+    columns: schemas.Schema,
+    label: str,
+    is_in_file_order: bool = False,
+    **facts: object,
 ) -> str:
     """Write comma-separated files per project and platform whose names and lines are in stored order."""
     lines = history.selectExpr(
         "project_name AS project", "platform", "ingest_seq", *schemas.without(columns, "platform")
     )
+    folders = ["project", "platform"]
     with folder.writing(label, facts=facts) as path:
-        write_csv(lines, path, ["project", "platform"], order_by="ingest_seq")
+        if is_in_file_order:
+            # Left to itself, the writer would sort each task's lines by their folder alone.
+            ordered = lines.sortWithinPartitions(*folders, "ingest_seq").drop("ingest_seq")
+            write_csv(ordered, path, folders, gathers=False)
+        else:
+            write_csv(lines, path, folders, order_by="ingest_seq")
     return path
 
 

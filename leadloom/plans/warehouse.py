@@ -1,8 +1,8 @@
 """Jobs on the store as a whole: one run for all its named tables, and rebuilds that keep its size bounded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom import feeds
 from leadloom.functions.sql import literal, named
 from leadloom.operators.ad_history import distinct_by_ad
-from leadloom.plans.ad_history import history_lines, write_history_files
+from leadloom.plans.ad_history import history_lines, in_file_order, write_history_files
 from leadloom.plans.ad_star import refresh_and_publish
 from leadloom.plans.crm_run import CORE_TABLES, choose_tables, load_and_export
 from leadloom.plans.crm_tables import DEFAULT_RULE, final_rows
@@ -75,15 +75,28 @@ def store_retention(
     """
     last = Run(spark, data_dir, **options)
     runs = {number: last.at(last.time - timedelta(days_apart * (rounds - number))) for number in range(1, rounds + 1)}
+
+    @cache
+    def ad_days() -> DataFrame:
+        """Repeats share their date, so every round's history is a part of the newest one, in the same order."""
+        newest = max(runs.values(), key=lambda run: run.time)
+        return in_file_order(distinct_by_ad(newest.read_ad_history().where(_is_known(newest))))
+
     for number, run in runs.items():
         is_done = run.stored(PUBLISHED_ROWS).holds(run.label("round"))
         if not is_done or number == rounds:
-            _publish_round(run, number, {name: Reader(*reader) for name, reader in readers.items()}, rule)
+            _publish_round(run, number, {name: Reader(*reader) for name, reader in readers.items()}, rule, ad_days)
             free_superseded(run.store, run.label("round"), _REBUILT.values())
     return _accounted(runs)
 
 
-def _publish_round(run: Run, number: int, readers: Mapping[str, Reader], rule: str) -> None:
+def _is_known(run: Run) -> str:
+    return f"date IS NULL OR date <= {literal(run.today)}"
+
+
+def _publish_round(
+    run: Run, number: int, readers: Mapping[str, Reader], rule: str, ad_days: Callable[[], DataFrame]
+) -> None:
     label = run.label("round")
     holds = {name: Holds(run.store.folder(_REBUILT[reader.table])) for name, reader in readers.items()}
     for name, reader in readers.items():
@@ -99,8 +112,7 @@ def _publish_round(run: Run, number: int, readers: Mapping[str, Reader], rule: s
     def rewrite() -> None:
         folder = run.folder(_REBUILT[_AD_HISTORY])
         if all(commit.label != label for commit in folder.commits()):
-            known = run.read_ad_history().where(f"date IS NULL OR date <= {literal(run.today)}")
-            write_history_files(folder, distinct_by_ad(known), AD_DAY, label)
+            write_history_files(folder, ad_days().where(_is_known(run)), AD_DAY, label, is_in_file_order=True)
 
     with run:
         concurrently(run.spark, rewrite, *(partial(rebuild, feed) for feed in feeds.CORE_DELTA_FEEDS))

@@ -2,7 +2,10 @@
 
 import json
 import math
+import re
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -106,6 +109,29 @@ def shuffled_bytes(result: DataFrame) -> int:
     return below(plan)
 
 
+@contextmanager
+def scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Give the block a list that afterwards names the first path of every file scan that its queries planned."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def queries() -> list:
+        bus.waitUntilEmpty()
+        listed = store.executionsList()
+        return [listed.apply(index) for index in range(listed.size())]
+
+    found, before = [], max((query.executionId() for query in queries()), default=-1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        yield found
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for query in queries():
+        if query.executionId() > before:
+            nodes = store.planGraph(query.executionId()).allNodes()
+            for index in range(nodes.size()):
+                found += re.findall(r"^FileScan .*Location: \w+\(\d+ paths\)\[([^,\]]*)", nodes.apply(index).desc())
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted with nulls first. Floats count last, since they may differ in their final digits."""
 
