@@ -8,6 +8,7 @@ from leadloom.functions.sql import named
 from leadloom.operators.groups import numbered
 from leadloom.operators.joins import join_on_equal
 from leadloom.operators.versions import least_rows
+from leadloom.session import checkpoint
 
 SCOPE = ("project_name", "platform")
 AD_KEY = (*SCOPE, "ad_id")
@@ -24,8 +25,9 @@ def ad_dimension(history: DataFrame, key_per_account: bool = False) -> DataFrame
 
     With ``key_per_account``, an ad gets a row for each account and source it ran under, so every fact has a key.
     """
-    first = _first_seen(history, ["ingest_seq"], PLACED_AD if key_per_account else AD_KEY)
-    ads = numbered(first, SCOPE, ["ingest_seq"], "place", sized_by=history)
+    # Numbering reads its rows up to three times. They are one per ad, so they are stored and the history is read once.
+    first = checkpoint(_first_seen(history, ["ingest_seq"], PLACED_AD if key_per_account else AD_KEY))
+    ads = numbered(first, SCOPE, ["ingest_seq"], "place")
     return ads.selectExpr(*SCOPE, "place - 1 AS cons_ad_id", "ad_id", *ATTRIBUTES)
 
 

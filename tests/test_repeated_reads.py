@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from leadloom.operators.groups import MIN_HOT_ROWS
+from leadloom.operators.star import ad_dimension
 from leadloom.plans.ad_history import read_history_files
 from leadloom.plans.warehouse import store_retention
 from leadloom.run import Run
@@ -44,3 +45,19 @@ def test_further_rounds_do_not_read_the_ad_history_again_and_keep_its_order(spar
 def test_rounds_over_no_rows_publish_nothing(spark, tmp_path):
     inputs = write_inputs(tmp_path, ad_history=[AD_ACCOUNT | {"date": date(2023, 7, 1)}])
     assert rows_of(store_retention(spark, inputs, rounds=2, run_time=datetime(2023, 6, 30))) == []
+
+
+@pytest.mark.parametrize("hot_rows", [2, 100_000])
+def test_the_ad_dimension_reads_the_history_once(spark, tmp_path, hot_rows):
+    ads = [None, *range(30, 0, -1)]
+    days = [AD_ACCOUNT | {"ad_id": ad, "ad_name": name} for name in (None, "renamed") for ad in ads]
+    days += [AD_ACCOUNT | {"project_name": None, "ad_id": 1, "ad_name": "unowned"}]
+    stored = [row | {"ingest_seq": place} for place, row in enumerate(days)]
+    session = spark.newSession()
+    session.conf.set(MIN_HOT_ROWS, str(hot_rows))
+    history = Run(session, write_inputs(tmp_path, ad_history=stored[::-1] + stored[:5])).read_ad_history()
+    with scans(session) as paths:
+        found = rows_of(ad_dimension(history), "project_name", "cons_ad_id", "ad_id", "ad_name")
+    assert found == [(None, 0, 1, "unowned"), *(("One", key, ad, None) for key, ad in enumerate(ads))]
+    assert len(paths) == 1
+    assert rows_of(ad_dimension(history.where("false"))) == []
