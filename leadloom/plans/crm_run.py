@@ -180,16 +180,22 @@ def load_and_export(
 ) -> DataFrame:
     """Do a run over some tables unless the manifest shows it done, and return its manifest rows.
 
-    ``with_changes`` compares the export with the one before, which shuffles a hash of every row of both.
+    An export that stays current is not read back again. ``with_changes`` compares the export with the one before,
+    which shuffles a hash of every row of both.
     """
     names = sorted(tables)
     label = run.label(f"{rule}-{zlib.crc32(repr((names, with_changes)).encode()):08x}")
     earlier = read_manifest(run.spark, run.output)
-    number, is_done = earlier.selectExpr("coalesce(max(export_no), 0)", f"bool_or(run = {literal(label)})").first()
+    number, is_done, last_path = earlier.selectExpr(
+        "coalesce(max(export_no), 0)", f"bool_or(run = {literal(label)})", "max_by(path, export_no)"
+    ).first()
     if not is_done:
         updated = _updated(run, tables, Loading(names, rule, from_all_pages))
         path = export_tables(run, updated, [[name, *_state(run, tables[name])] for name in names])
-        rows = _described(run, path, tables)
+        if path == last_path:
+            rows = _described_again(run, earlier.where(f"export_no = {number} AND path = {literal(path)}"), tables)
+        else:
+            rows = _described(run, path, tables)
         if with_changes:
             rows = _with_changes(run, rows, path, tables, earlier)
         rows = rows.selectExpr(
@@ -253,6 +259,24 @@ def _described(run: Run, path: str, tables: Mapping[str, Exported]) -> DataFrame
     return expected.join(found, TABLE_KEY, "left").fillna(0)
 
 
+def _described_again(run: Run, entry: DataFrame, tables: Mapping[str, Exported]) -> DataFrame:
+    """``_described`` for an export that was read back for an earlier manifest ``entry``, and has not changed since."""
+    appended = [no_rows(run.spark, dict.fromkeys(TABLE_KEY, TEXT))]
+    for name, staging in _stagings(tables):
+        rows = run.table(staging).written_by(crm_loads.load_label(run, staging))
+        appended += [rows.selectExpr("project_id", literal(name))]
+    loaded = reduce(DataFrame.union, appended).groupBy(*TABLE_KEY).count()
+    is_staged = one_of("table_name", dict(_stagings(tables)))
+    # Runs that overlap may have given their entries the same number.
+    return entry.dropDuplicates(TABLE_KEY).join(loaded, TABLE_KEY, "left").selectExpr(
+        *TABLE_KEY,
+        "folder",
+        "CASE WHEN row_count > 0 THEN files WHEN count > 0 THEN array() END AS files",
+        *schemas.without(DESCRIPTION, "rows_loaded"),
+        f"IF({is_staged}, coalesce(count, 0), row_count) AS rows_loaded",
+    )
+
+
 def _with_changes(
     run: Run, described: DataFrame, path: str, tables: Mapping[str, Exported], earlier: DataFrame
 ) -> DataFrame:

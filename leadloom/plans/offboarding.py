@@ -147,12 +147,21 @@ def _hand_over(
     rows, departs = store.read().where(part), leaving.own(store.spec.columns)
     rows, earlier = rows.selectExpr("*", f"{_owner(store.spec)} AS owner"), handover.written_by(*done[-1:])
     if census:
-        census.replace(rows.select("owner").union(earlier.select("owner")).groupBy("owner").count(), label)
+        stored = _with_counts(store).where(part).selectExpr(f"{_owner(store.spec)} AS owner", "row_count")
+        owners = stored.union(earlier.selectExpr("owner", "1L")).groupBy("owner")
+        census.replace(owners.agg(*named(count="sum(row_count)")), label)
     if not done or not rows.where(departs).isEmpty():
         handover.replace(earlier.unionByName(rows.where(departs)), label)
         store.keep(f"({part}) AND NOT {departs}", label)
 
 
+def _with_counts(store: Table) -> DataFrame:
+    """A table's summary, if its writes have kept one, or else its rows with a ``row_count`` of 1."""
+    if store.spec.summary_by and store.folder.commits():
+        return store.summary()
+    return store.read().selectExpr("*", "1L AS row_count")
+
+
 def _remember(run: Run, leaving: Projects, key: str) -> dict:
     """Note the departure, with the projects' export folders and the versions that are older than it."""
     notes = run.store.departures()

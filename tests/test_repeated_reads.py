@@ -5,12 +5,17 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from leadloom.feeds import SOCIAL
 from leadloom.operators.groups import MIN_HOT_ROWS
 from leadloom.operators.star import ad_dimension
-from leadloom.plans.ad_history import read_history_files
+from leadloom.plans.ad_history import read_history_files, refresh_history
+from leadloom.plans.crm_loads import deals_delta_load
+from leadloom.plans.crm_run import crm_configured_run, read_manifest
+from leadloom.plans.offboarding import project_offboarding
 from leadloom.plans.warehouse import store_retention
 from leadloom.run import Run
-from tests.helpers import AD_ACCOUNT, in_order, rows_of, scans, write_inputs
+from leadloom.sinks.store import Store
+from tests.helpers import AD_ACCOUNT, in_order, page, project, rows_of, scans, write_inputs
 
 
 @pytest.mark.parametrize("hot_rows", [2, 100_000])
@@ -61,3 +66,67 @@ def test_the_ad_dimension_reads_the_history_once(spark, tmp_path, hot_rows):
     assert found == [(None, 0, 1, "unowned"), *(("One", key, ad, None) for key, ad in enumerate(ads))]
     assert len(paths) == 1
     assert rows_of(ad_dimension(history.where("false"))) == []
+
+
+@pytest.fixture
+def crm_inputs(tmp_path) -> str:
+    """Deals with repeats and null keys. Project 2 loads a deal that project 1 displaces, and project 3 has none."""
+    times = dict.fromkeys(["date_modify", "insert_date"], datetime(2023, 6, 1))
+    deals = [("1", 1), ("1", 1), ("1", None), (None, 2), ("", 3)]
+    staged = [times | {"project_id": owner, "id": deal, "ingest_seq": 0} for owner, deal in deals]
+    pages = [
+        page(number, {"result": [{"ID": 9, "DATE_MODIFY": f"2023-06-{day}T00:00:00"}]}, project_id=str(number))
+        for number, day in [(1, 20), (2, 10)]
+    ]
+    return write_inputs(
+        tmp_path / "inputs",
+        crm_accounts=[project("1"), project("2"), project("3")],
+        deals_staging=staged,
+        crm_pages=pages,
+        dictionary_pages=[page(1, {"result": [{"ID": 1}, {"ID": 1}, {"ID": None}]}, "dim_status")],
+    )
+
+
+def test_an_export_that_stays_current_is_not_read_back_again(spark, crm_inputs, tmp_path):
+    output = str(tmp_path / "store")
+
+    def export_reads(day: int, *tables: str) -> int:
+        with scans(spark) as paths:
+            crm_configured_run(spark, crm_inputs, tables, output=output, run_time=datetime(2023, 7, day))
+        return sum("/exports/" in path for path in paths)
+
+    def entry(number: int, *columns: str) -> list[tuple]:
+        rows = read_manifest(spark, output).where(f"export_no = {number}")
+        return rows_of(rows, "table_name", "project_id", *columns)
+
+    assert export_reads(1, "fact_deals", "dim_status") == 2
+    assert export_reads(2, "fact_deals", "dim_status") == 0
+    unchanged = "folder", "path", "IF(row_count > 0, string(files), NULL)", "row_count", "distinct_ids", "newest_change"
+    assert entry(2, *unchanged) == entry(1, *unchanged)
+    assert [row[2:] for row in entry(1, "rows_loaded")] == [(3,), (0,), (0,), (1,), (1,), (0,)]
+    assert [row[2:] for row in entry(2, "rows_loaded", "files IS NULL")] == [
+        (3, False), (0, True), (0, True), (0, False), (0, True), (0, True)
+    ]
+    assert export_reads(3, "dim_status") == 1
+    assert export_reads(4, "dim_status") == 0
+    assert entry(4, "rows_loaded", *unchanged) == entry(3, "rows_loaded", *unchanged)
+
+
+def test_an_offboarding_takes_its_first_counts_from_the_summaries(spark, crm_inputs, tmp_path):
+    days = [AD_ACCOUNT | {"project_name": name, "ingest_seq": 0} for name in ("Project 1", "Project 1", "Project 2")]
+    write_inputs(tmp_path / "inputs", ad_accounts=[], ad_history=days + [days[0] | {"platform": "search"}])
+    store = Store(spark, tmp_path / "store")
+    deals_delta_load(spark, crm_inputs, output=store)
+    refresh_history(Run(spark, crm_inputs, store), SOCIAL)
+    with scans(spark) as paths:
+        counted = project_offboarding(spark, crm_inputs, ["1"], output=store)
+    assert rows_of(counted.where("table_name IN ('ad_history', 'deals_staging')")) == [
+        ("ad_history", "Project 1", 2, 2, 0),
+        ("ad_history", "Project 2", 1, 0, 1),
+        ("deals_staging", None, 1, 0, 1),
+        ("deals_staging", "", 1, 0, 1),
+        ("deals_staging", "1", 4, 4, 0),
+        ("deals_staging", "2", 1, 0, 1),
+    ]
+    # Once for the handover, and once for the rows that stay.
+    assert sum(path.endswith("deals_staging.parquet") for path in paths) == 2
